@@ -13,8 +13,11 @@ def from_epoch_seconds(seconds: Column) -> Column:
 
 def nearest_week(time: str) -> Column:
     """The Sunday whose midnight is nearest to the time; Wednesday noon rounds up."""
-    half_a_week_earlier = F.col(time) - F.expr("INTERVAL 84 HOURS")
-    return F.next_day(half_a_week_earlier.cast("date"), "Sunday")
+    day = f"date({time})"
+    # Counting from Thursday, Wednesday is day 6, the only one on which the hour matters.
+    since_thursday = f"pmod(unix_date({day}), 7)"
+    rounds_up = f"{since_thursday} = 6 AND hour({time}) >= 12"
+    return F.expr(f"date_add({day}, if({rounds_up}, 4, 3 - {since_thursday}))")
 
 
 def midnight_seconds(date: str) -> Column:

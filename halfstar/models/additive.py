@@ -9,18 +9,20 @@ without a time, takes no part in the later ones.
 import json
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
-from functools import cache, reduce
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.functions.dates import midnight_seconds, nearest_week
+from halfstar.concurrency import shared_property
+from halfstar.functions.dates import nearest_week
 from halfstar.functions.measures import double, rating_rate
-from halfstar.models.effects import fit_movie_effects, fit_user_effects
+from halfstar.models.effects import Baseline, fit_movie_effects, fit_user_effects
+from halfstar.models.trends import fill_weeks
 from halfstar.operators.joins import lookup
 from halfstar.operators.totals import add_up, totals_by
 from halfstar.parameters import ModelParameters
-from halfstar.smoothing.axis import build_axis
+from halfstar.smoothing.axis import attach_smoothed, build_axis
 from halfstar.smoothing.neighbours import chosen_neighbours, neighbour_means, tune_neighbours
 from halfstar.sources.tables import small_table, with_stars
 from halfstar.storage.scratch import materialize
@@ -37,6 +39,9 @@ TERMS = {
     "genres": ("genres", "b_g"),
 }
 
+# A saved model's parameters and the tag of each of its tables, both as JSON.
+MANIFEST = "parameters string, tags string"
+
 
 @dataclass(frozen=True)
 class AdditiveModel:
@@ -51,73 +56,165 @@ class AdditiveModel:
 
     def effects(self) -> DataFrame:
         """All fitted effects as rows of ``term``, ``term_key``, ``n`` and ``effect``."""
-        parts = (
-            self.tables[term].selectExpr(
-                f"'{term}' AS term", f"string({key}) AS term_key" if key else "'' AS term_key", "n", f"{effect} AS effect"
-            )
-            for term, (key, effect) in TERMS.items()
-        )
-        return reduce(DataFrame.unionByName, parts).where("n > 0")
+        parts = []
+        for term, (key, effect) in TERMS.items():
+            label = f"string({key})" if key else "''"
+            columns = (f"'{term}' AS term", f"{label} AS term_key", "n", f"{effect} AS effect")
+            parts.append(self.tables[term].where("n > 0").selectExpr(*columns))
+        return reduce(DataFrame.unionByName, parts)
 
 
-def fit_model(
-    ratings: DataFrame, movies: DataFrame, parameters: ModelParameters = ModelParameters(), stages: Stages | None = None
-) -> AdditiveModel:
-    """Fit the model in five passes over ``ratings``, none of which shuffles more than totals when lookups are small.
+class ModelFit:
+    """The fit of the model, term by term. A term is fitted when it is first asked for, and stored in ``stages``.
 
-    Given ``stages``, every term is stored there as it is fitted, so that a stopped fit resumes and ``load_model`` can
-    read the result. The stages' fingerprint must stand for ``ratings`` and ``movies``.
+    A term that is found there with the same inputs and parameters is read instead, so a stopped fit resumes. The
+    stages' fingerprint must stand for ``ratings`` and ``movies``. The whole fit reads the ratings five times.
     """
-    ratings = with_stars(ratings).select("user_id", "movie_id", "rating", "rated_at")
-    stage = _term_stages(stages or Stages.temporary(ratings.sparkSession), parameters)
-    tables: dict[str, DataFrame] = {}
-
-    def fit_term(term: str, build: Callable[[], DataFrame]) -> None:
-        tables[term] = stage[term].table(term, build)
-
-    def choose_neighbours(term: str, choices: tuple[int, ...], points: Callable[[], DataFrame]) -> int:
-        def trials() -> DataFrame:
-            return tune_neighbours(points(), TERMS[term][0], choices, parameters.resamples, parameters.seed)
-
-        return chosen_neighbours(stage[term].table(f"{term}_neighbours", trials)) if len(choices) > 1 else choices[0]
 
-    fit_term("mu", lambda: ratings.selectExpr("count(*) AS n", "avg(rating) AS mu"))
-    mu = double(tables["mu"].first().mu)
-    fit_term("movie", lambda: fit_movie_effects(ratings, mu, parameters.movie_penalty))
-    fit_term("user", lambda: fit_user_effects(ratings, mu, tables["movie"], parameters.user_penalty))
-
-    # These are worked out at most once, and not at all if the terms that need them are found stored.
-    leftovers = cache(lambda: _without_user_effects(ratings, mu, tables["user"]))
-    rates = cache(lambda: materialize(_rate_points(leftovers(), tables["movie"], movies, parameters.as_of_year)))
-    cells = cache(lambda: materialize(_genre_week_totals(leftovers(), tables["movie"], tables["rate"], movies)))
-    weeks = cache(lambda: materialize(_week_points(cells())))
-
-    k_rate = choose_neighbours("rate", parameters.rate_neighbours, rates)
-    fit_term("rate", lambda: _rate_effects(rates(), k_rate))
-    k_week = choose_neighbours("week", parameters.week_neighbours, weeks)
-    fit_term("week", lambda: _week_effects(weeks(), k_week))
-    fit_term("genres", lambda: _genre_effects(cells(), tables["week"], parameters.min_genre_support))
-
-    chosen = replace(parameters, rate_neighbours=(k_rate,), week_neighbours=(k_week,))
-    if stages:
-        stage["genres"].table("manifest", lambda: _manifest(ratings.sparkSession, chosen, stage))
-    return AdditiveModel(chosen, tables)
+    def __init__(
+        self,
+        ratings: DataFrame,
+        movies: DataFrame,
+        parameters: ModelParameters = ModelParameters(),
+        stages: Stages | None = None,
+    ) -> None:
+        self.ratings = with_stars(ratings).select("user_id", "movie_id", "rating", "rated_at")
+        self.movies = movies
+        self.parameters = parameters
+        self._stages = _term_stages(stages or Stages.temporary(ratings.sparkSession), parameters)
+
+    @shared_property
+    def model(self) -> AdditiveModel:
+        """All six terms. The manifest, written last, is what makes them a model that ``load_model`` will read."""
+        tables = {
+            "mu": self.mean,
+            "movie": self.movie_effects,
+            "user": self.user_effects,
+            "rate": self.rate_effects,
+            "week": self.week_effects,
+            "genres": self.genre_effects,
+        }
+        chosen = replace(self.parameters, rate_neighbours=(self.k_rate,), week_neighbours=(self.k_week,))
+        tags = {term: stages.fingerprint for term, stages in self._stages.items()}
+        manifest = [(json.dumps(asdict(chosen)), json.dumps(tags))]
+        self._stages["genres"].table("manifest", lambda: small_table(self.ratings.sparkSession, manifest, MANIFEST))
+        return AdditiveModel(chosen, tables)
+
+    @shared_property
+    def mean(self) -> DataFrame:
+        return self._store("mu", lambda: self.ratings.selectExpr("count(*) AS n", "avg(rating) AS mu"))
+
+    @shared_property
+    def mu(self) -> float | None:
+        return self.mean.first().mu
+
+    @shared_property
+    def movie_effects(self) -> DataFrame:
+        return self._store("movie", lambda: fit_movie_effects(self.ratings, self.mu, self.parameters.movie_penalty))
+
+    @shared_property
+    def user_effects(self) -> DataFrame:
+        penalty = self.parameters.user_penalty
+        return self._store("user", lambda: fit_user_effects(self.ratings, self.mu, self.movie_effects, penalty))
+
+    @property
+    def baseline(self) -> Baseline:
+        return Baseline(self.mu, self.movie_effects, self.user_effects)
+
+    @shared_property
+    def k_rate(self) -> int:
+        return self._choose_neighbours("rate", self.parameters.rate_neighbours, lambda: self._rate_points)
+
+    @shared_property
+    def rate_effects(self) -> DataFrame:
+        """``b_r`` for each movie that has a rate, with the ``b_i`` and ``genres`` that the later terms need."""
+
+        def smooth() -> DataFrame:
+            points = self._rate_points
+            smoothed = attach_smoothed(points, neighbour_means(build_axis(points), self.k_rate))
+            return smoothed.withColumnsRenamed({"x": "rate", "y": "mean_residual", "knn": "b_r"})
+
+        return self._store("rate", smooth)
+
+    def four_term_residuals(self, rows: DataFrame) -> DataFrame:
+        """Add ``genres`` and the ``residual`` after the mean, movie, user and rate terms; null if one is missing."""
+        terms = lookup(
+            rows,
+            user_id=self.user_effects.select("user_id", "b_u"),
+            movie_id=self.rate_effects.select("movie_id", "b_i", "b_r", "genres"),
+        )
+        residual = F.expr("rating - b_i - b_u - b_r") - double(self.mu)
+        return terms.select(*rows.columns, "genres", residual.alias("residual"))
+
+    @shared_property
+    def k_week(self) -> int:
+        return self._choose_neighbours("week", self.parameters.week_neighbours, lambda: self._weeks.where("n > 0"))
+
+    @shared_property
+    def week_effects(self) -> DataFrame:
+        def smooth() -> DataFrame:
+            weeks = self._weeks
+            smoothed = attach_smoothed(weeks, neighbour_means(build_axis(weeks), self.k_week))
+            return smoothed.selectExpr("week", "n", "y AS mean_residual", "knn AS b_d")
+
+        return self._store("week", smooth)
+
+    @property
+    def genre_residuals(self) -> DataFrame:
+        """For each genre combination, the number ``n`` and the ``total`` of the residuals after five terms."""
+        cells = lookup(self._cells.where("genres IS NOT NULL"), week=self.week_effects.select("week", "b_d"))
+        return add_up(cells.withColumn("total", F.expr("total - n * b_d")), "genres")
+
+    @shared_property
+    def genre_effects(self) -> DataFrame:
+        def average() -> DataFrame:
+            supported = self.genre_residuals.where(F.col("n") >= self.parameters.min_genre_support)
+            return supported.selectExpr("genres", "n", "total / n AS b_g")
+
+        return self._store("genres", average)
+
+    @shared_property
+    def _rate_points(self) -> DataFrame:
+        rows = lookup(self.ratings, user_id=self.user_effects.select("user_id", "b_u"))
+        points = (
+            totals_by(rows, "movie_id", value=F.expr("rating - b_u") - double(self.mu))
+            .join(self.movie_effects.select("movie_id", "b_i"), "movie_id")
+            .join(self.movies, "movie_id")
+            .withColumn("x", rating_rate(self.parameters.as_of_year))
+            .selectExpr("movie_id", "n", "x", "total / n - b_i AS y", "b_i", "genres")
+        )
+        return materialize(points.where("x IS NOT NULL"))
+
+    @shared_property
+    def _cells(self) -> DataFrame:
+        """Totals of the four-term residuals by genres and week, which serve both of the remaining terms."""
+        residuals = self.four_term_residuals(self.ratings.where("rated_at IS NOT NULL"))
+        return materialize(totals_by(residuals, "genres", nearest_week("rated_at").alias("week"), value="residual"))
+
+    @shared_property
+    def _weeks(self) -> DataFrame:
+        weeks = fill_weeks(add_up(self._cells, "week")).fillna(0, ["n"])
+        return materialize(weeks.selectExpr("week", "n", "x", "try_divide(total, n) AS y"))
+
+    def _store(self, term: str, build: Callable[[], DataFrame]) -> DataFrame:
+        return self._stages[term].table(term, build)
+
+    def _choose_neighbours(self, term: str, choices: tuple[int, ...], points: Callable[[], DataFrame]) -> int:
+        if len(choices) == 1:
+            return choices[0]
+        key, resamples, seed = TERMS[term][0], self.parameters.resamples, self.parameters.seed
+        trials = self._stages[term].table(
+            f"{term}_neighbours", lambda: tune_neighbours(points(), key, choices, resamples, seed)
+        )
+        return chosen_neighbours(trials)
 
 
 def load_model(spark: SparkSession, folder: str) -> AdditiveModel:
     """The last model whose fit in the folder was finished. Tables of a later, unfinished fit are not mixed in."""
-    manifest = StoredTable(spark, f"{folder}/manifest").latest().first()
-    settings = json.loads(manifest.parameters)
-    return AdditiveModel(
-        ModelParameters(**{name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}),
-        {term: StoredTable(spark, f"{folder}/{term}").latest(tag) for term, tag in json.loads(manifest.tags).items()},
-    )
-
-
-def every_week(points: DataFrame) -> DataFrame:
-    """The ``week`` and its time ``x`` for every Sunday from the first of the weekly points to the last."""
-    span = points.selectExpr("sequence(min(week), max(week), INTERVAL 7 DAYS) AS weeks")
-    return span.select(F.explode("weeks").alias("week")).withColumn("x", midnight_seconds("week"))
+    settings, tags = map(json.loads, StoredTable(spark, f"{folder}/manifest").latest().first())
+    settings = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
+    tables = {term: StoredTable(spark, f"{folder}/{term}").latest(tag) for term, tag in tags.items()}
+    return AdditiveModel(ModelParameters(**settings), tables)
 
 
 def _term_stages(stages: Stages, parameters: ModelParameters) -> dict[str, Stages]:
@@ -133,60 +230,3 @@ def _term_stages(stages: Stages, parameters: ModelParameters) -> dict[str, Stage
     week = rate.given(week_neighbours=parameters.week_neighbours)
     genres = week.given(min_genre_support=parameters.min_genre_support)
     return {"mu": stages, "movie": movie, "user": user, "rate": rate, "week": week, "genres": genres}
-
-
-def _manifest(spark: SparkSession, parameters: ModelParameters, stage: dict[str, Stages]) -> DataFrame:
-    tags = {term: stages.fingerprint for term, stages in stage.items()}
-    return small_table(spark, [(json.dumps(asdict(parameters)), json.dumps(tags))], "parameters string, tags string")
-
-
-def _without_user_effects(ratings: DataFrame, mu: Column, user_effects: DataFrame) -> DataFrame:
-    rows = lookup(ratings, user_id=user_effects.select("user_id", "b_u"))
-    return rows.select("movie_id", "rated_at", (F.expr("rating - b_u") - mu).alias("leftover"))
-
-
-def _rate_points(leftovers: DataFrame, movie_effects: DataFrame, movies: DataFrame, as_of_year: int) -> DataFrame:
-    return (
-        totals_by(leftovers, "movie_id", value="leftover")
-        .join(movie_effects.select("movie_id", "b_i"), "movie_id")
-        .join(movies, "movie_id")
-        .select("movie_id", "n", rating_rate(as_of_year).alias("x"), F.expr("total / n - b_i AS y"))
-        .where("x IS NOT NULL")
-    )
-
-
-def _rate_effects(points: DataFrame, k: int) -> DataFrame:
-    smoothed = lookup(points, x=materialize(neighbour_means(build_axis(points), k)))
-    return smoothed.selectExpr("movie_id", "n", "x AS rate", "y AS mean_residual", "knn AS b_r")
-
-
-def _genre_week_totals(
-    leftovers: DataFrame, movie_effects: DataFrame, rate_effects: DataFrame, movies: DataFrame
-) -> DataFrame:
-    """Totals of what four terms leave over, by genres and week. They serve both of the remaining terms."""
-    per_movie = (
-        rate_effects.join(movie_effects.select("movie_id", "b_i"), "movie_id")
-        .join(movies, "movie_id")
-        .selectExpr("movie_id", "b_i + b_r AS movie_terms", "genres")
-    )
-    rows = lookup(leftovers.where("rated_at IS NOT NULL"), movie_id=materialize(per_movie))
-    return totals_by(rows, "genres", nearest_week("rated_at").alias("week"), value=F.expr("leftover - movie_terms"))
-
-
-def _week_points(cells: DataFrame) -> DataFrame:
-    return add_up(cells, "week").select("week", "n", midnight_seconds("week").alias("x"), F.expr("total / n AS y"))
-
-
-def _week_effects(points: DataFrame, k: int) -> DataFrame:
-    weeks = every_week(points)
-    return (
-        weeks.join(neighbour_means(build_axis(points, weeks), k), "x")
-        .join(points.drop("x"), "week", "left")
-        .selectExpr("week", "coalesce(n, 0) AS n", "y AS mean_residual", "knn AS b_d")
-    )
-
-
-def _genre_effects(cells: DataFrame, week_effects: DataFrame, min_support: int) -> DataFrame:
-    cells = lookup(cells.where("genres IS NOT NULL"), week=week_effects.select("week", "b_d"))
-    totals = add_up(cells.withColumn("total", F.expr("total - n * b_d")), "genres")
-    return totals.where(F.col("n") >= min_support).selectExpr("genres", "n", "total / n AS b_g")

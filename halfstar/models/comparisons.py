@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from halfstar.concurrency import concurrently
 from halfstar.functions.dates import midnight_seconds, nearest_week
 from halfstar.functions.measures import double, pooled_rmse, rating_rate, sum_or_zero
+from halfstar.models.additive import ModelFit
 from halfstar.models.effects import Baseline
-from halfstar.models.scoring import Scorer
 from halfstar.models.sides import TEST_TOTALS, side_totals
 from halfstar.parameters import AS_OF_YEAR
 from halfstar.smoothing.curves import SMOOTHERS, smooth_three_ways
@@ -34,18 +34,18 @@ def rate_smoother_scores(
     return alone.unionByName(stacked)
 
 
-def week_smoother_scores(rows: DataFrame, scorer: Scorer) -> DataFrame:
-    """Each smoother's week effect added to the mean alone, and to four terms of a model fitted on the train rows."""
+def week_smoother_scores(rows: DataFrame, fit: ModelFit) -> DataFrame:
+    """Each smoother's week effect added to the mean alone, and to four terms of a fit on the train rows."""
 
     def score(base: str, residuals: DataFrame) -> DataFrame:
         by_week = residuals.where("residual IS NOT NULL").groupBy(nearest_week("rated_at").alias("week"))
-        return _score_smoothers(base, by_week.agg(*side_totals("residual")).withColumn("x", midnight_seconds("week")), rows)
+        totals = by_week.agg(*side_totals("residual"))
+        return _score_smoothers(base, totals.withColumn("x", midnight_seconds("week")), rows)
 
-    leftovers = scorer.attach(rows).withColumn("residual", F.expr("rating - (mu + b_i + b_u + b_r)"))
     alone, stacked = concurrently(
         rows.sparkSession,
-        lambda: score("mu", _without_mean(rows, scorer.mu)),
-        lambda: score("mu+b_i+b_u+b_r", leftovers),
+        lambda: score("mu", _without_mean(rows, fit.mu)),
+        lambda: score("mu+b_i+b_u+b_r", fit.four_term_residuals(rows)),
     )
     return alone.unionByName(stacked)
 
@@ -58,7 +58,7 @@ def _score_smoothers(base: str, totals: DataFrame, rows: DataFrame) -> DataFrame
     """Smooth the train means of ``totals`` against ``x``, each an unweighted point, and score the test side."""
     totals = materialize(totals.where("x IS NOT NULL").selectExpr("x", "try_divide(total, n) AS y", *TEST_TOTALS))
     tested = totals.where("n_test > 0").groupBy("x").agg(*(F.sum(name).alias(name) for name in TEST_TOTALS))
-    scores = tested.join(smooth_three_ways(totals, tested), "x").agg(
+    scores = tested.join(smooth_three_ways(totals), "x").agg(
         sum_or_zero("n_test").alias("n_scored"),
         *(pooled_rmse(F.col(smoother)).alias(f"rmse_{smoother}") for smoother in SMOOTHERS),
     )

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import double, shrunk_effect
@@ -35,20 +35,20 @@ def fit_baseline(
     ratings: DataFrame, movie_penalty: float = MOVIE_PENALTY, user_penalty: float = USER_PENALTY
 ) -> Baseline:
     mu = ratings.agg(F.avg("rating")).first()[0]
-    movies = materialize(fit_movie_effects(ratings, double(mu), movie_penalty))
-    return Baseline(mu, movies, materialize(fit_user_effects(ratings, double(mu), movies, user_penalty)))
+    movies = materialize(fit_movie_effects(ratings, mu, movie_penalty))
+    return Baseline(mu, movies, materialize(fit_user_effects(ratings, mu, movies, user_penalty)))
 
 
-def fit_movie_effects(ratings: DataFrame, mu: Column, penalty: float) -> DataFrame:
+def fit_movie_effects(ratings: DataFrame, mu: float | None, penalty: float) -> DataFrame:
     """For each rated movie, ``n`` and ``b_i = sum(rating - mu) / (n + penalty)``."""
-    return totals_by(ratings, "movie_id").select("movie_id", "n", shrunk_effect(penalty, mu).alias("b_i"))
+    return totals_by(ratings, "movie_id").select("movie_id", "n", shrunk_effect(penalty, double(mu)).alias("b_i"))
 
 
-def fit_user_effects(ratings: DataFrame, mu: Column, movie_effects: DataFrame, penalty: float) -> DataFrame:
+def fit_user_effects(ratings: DataFrame, mu: float | None, movie_effects: DataFrame, penalty: float) -> DataFrame:
     """For each user, ``n`` and ``b_u = sum(rating - mu - b_i) / (n + penalty)``."""
     rows = lookup(ratings, movie_id=movie_effects.select("movie_id", "b_i"))
     totals = totals_by(rows, "user_id", value=F.expr("rating - b_i"))
-    return totals.select("user_id", "n", shrunk_effect(penalty, mu).alias("b_u"))
+    return totals.select("user_id", "n", shrunk_effect(penalty, double(mu)).alias("b_u"))
 
 
 def with_movie_effects(totals: DataFrame, penalty: float = MOVIE_PENALTY) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.genres import count_genres, split_genres
 from halfstar.functions.measures import pooled_rmse, rmse, root_mean, squared_error, sum_or_zero
+from halfstar.models.additive import ModelFit
 from halfstar.models.scoring import Scorer
 from halfstar.models.sides import SIDE_TOTALS, MovieSides, side_totals
 from halfstar.operators.genres import with_genres
@@ -20,8 +21,6 @@ from halfstar.operators.totals import add_up, mean_rating, totals_by
 from halfstar.parameters import MIN_GENRE_SUPPORT
 from halfstar.storage.scratch import materialize
 
-FIVE_TERMS = "(mu + b_i + b_u + b_r + b_d)"
-
 
 def combination_scores(sides: MovieSides, movies: DataFrame, min_support: int = MIN_GENRE_SUPPORT) -> DataFrame:
     """The effect ``b_g`` of each combination with enough train ratings, and the test RMSE of ``mu + b_g``."""
@@ -46,10 +45,9 @@ def genre_effects_on_mean(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return _single_genre_effects(with_genres(totals_by(ratings, "movie_id"), movies), mean_rating(ratings))
 
 
-def genre_effects_on_five_terms(ratings: DataFrame, scorer: Scorer) -> DataFrame:
-    """The same two effects on what the first five terms of a model leave of the ratings."""
-    totals = totals_by(scorer.attach(ratings), "genres", value=F.expr(f"rating - {FIVE_TERMS}"))
-    return _single_genre_effects(totals, F.lit(0.0))
+def genre_effects_on_five_terms(fit: ModelFit) -> DataFrame:
+    """The same two effects on what the first five terms of a fit leave of its ratings."""
+    return _single_genre_effects(fit.genre_residuals, F.lit(0.0))
 
 
 def genre_scores_on_mean(sides: MovieSides, movies: DataFrame) -> DataFrame:
@@ -64,20 +62,21 @@ def genre_scores_on_mean(sides: MovieSides, movies: DataFrame) -> DataFrame:
     return lookup(totals, genres=effects).agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
-def genre_scores_on_five_terms(rows: DataFrame, scorer: Scorer) -> DataFrame:
-    """The test RMSE, at both grains, of five terms fitted on the train rows plus summed single-genre effects.
+def genre_scores_on_five_terms(test: DataFrame, fit: ModelFit) -> DataFrame:
+    """The test RMSE, at both grains, of the first five terms of a fit plus summed single-genre effects.
 
     At movie grain the summed effect is added to the rating rather than to the prediction.
     """
     tested = (
-        scorer.attach(rows.where("is_test"))
-        .withColumn("five_terms", F.expr(FIVE_TERMS))
+        Scorer(fit.model, fit.movies)
+        .attach(test)
+        .withColumns({"five_terms": F.expr("mu + b_i + b_u + b_r + b_d"), "is_test": F.lit(True)})
         .where("five_terms IS NOT NULL AND genres IS NOT NULL")
         .groupBy("movie_id", "genres")
         .agg(*side_totals("rating - five_terms"), F.expr("min_by(rating, user_id) - avg(five_terms) AS first_error"))
     )
     tested = materialize(tested)
-    effects = _combine(tested, genre_effects_on_five_terms(rows.where("NOT is_test"), scorer))
+    effects = _combine(tested, genre_effects_on_five_terms(fit))
     scores = _grain_scores(F.col("shared_sum"), F.expr("first_error + n_test * shared_sum"))
     used = lookup(tested, genres=effects).where("shared_sum IS NOT NULL")
     return used.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))

@@ -61,21 +61,21 @@ def fit_jointly(
     while largest_gap > tolerance and iterations < max_iterations:
         state = state.withColumn("direction", gap + momentum * F.col("direction"))
         with scratch_scope(spark):
-            moved = totals_by(lookup(ratings, movie_id=state.select("movie_id", "direction")), "user_id", value="direction")
+            rows = lookup(ratings, movie_id=state.select("movie_id", "direction"))
+            moved = totals_by(rows, "user_id", value="direction")
             response = materialize(moved.select("user_id", shrunk_effect(user_penalty).alias("b_u")))
             state = state.join(_sum_over_raters(ratings, response), "movie_id")
             state = states.write(state.withColumn("change", diagonal * F.col("direction") - F.col("user_terms")))
         states.release_superseded()
 
         step = energy / state.selectExpr("sum(direction * change)").first()[0]
-        state = state.selectExpr(
-            "movie_id", "n", f"b_i + {step}D * direction AS b_i", f"residual - {step}D * change AS residual", "direction"
-        )
+        advanced = (f"b_i + {step}D * direction AS b_i", f"residual - {step}D * change AS residual")
+        state = state.selectExpr("movie_id", "n", "direction", *advanced)
         previous_energy, (energy, largest_gap) = energy, _progress(state, gap)
         iterations, momentum = iterations + 1, energy / previous_energy
 
     movies = state.select("movie_id", "n", "b_i")
-    users = materialize(fit_user_effects(ratings, double(start.mu), movies, user_penalty))
+    users = materialize(fit_user_effects(ratings, start.mu, movies, user_penalty))
     return JointFit(Baseline(start.mu, movies, users), iterations, largest_gap, largest_gap <= tolerance)
 
 

@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame
 
 from halfstar.functions.dates import midnight_seconds
-from halfstar.models.additive import every_week
-from halfstar.operators.joins import lookup
 from halfstar.operators.profiles import movie_rates, weekly_means
 from halfstar.operators.totals import mean_rating
 from halfstar.parameters import AS_OF_YEAR
+from halfstar.smoothing.axis import attach_smoothed
 from halfstar.smoothing.curves import smooth_three_ways, trend_curve
 from halfstar.storage.scratch import materialize
 
@@ -24,6 +23,13 @@ def week_points(ratings: DataFrame) -> DataFrame:
     return materialize(weeks.selectExpr("week", "x", "mean_residual AS y"))
 
 
+def fill_weeks(weekly: DataFrame) -> DataFrame:
+    """One row for every ``week`` from the first to the last, with its time ``x``; added rows are otherwise null."""
+    span = weekly.selectExpr("sequence(min(week), max(week), INTERVAL 7 DAYS) AS weeks")
+    weeks = span.selectExpr("explode(weeks) AS week")
+    return weeks.join(weekly, "week", "left").withColumn("x", midnight_seconds("week"))
+
+
 def rate_trend(ratings: DataFrame, movies: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """The trend of a movie's mean rating against its ratings per year."""
     points = movie_rates(ratings, movies, as_of_year).selectExpr("rate AS x", "mean_rating AS y")
@@ -38,8 +44,7 @@ def weekly_trend(ratings: DataFrame) -> DataFrame:
 
 def smoothed_weeks(ratings: DataFrame) -> DataFrame:
     """The week effect on the mean by each smoother, for all weeks from the first to the last, empty ones included."""
-    points = week_points(ratings)
-    weeks = every_week(points)
-    return lookup(weeks, x=smooth_three_ways(points, weeks), week=points.drop("x")).selectExpr(
+    weeks = materialize(fill_weeks(week_points(ratings)))
+    return attach_smoothed(weeks, smooth_three_ways(weeks)).selectExpr(
         "week", "y AS mean_residual", "linear AS b_d_linear", "loess AS b_d_loess", "knn AS b_d_knn"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from halfstar.operators.joins import lookup
 from halfstar.operators.totals import activity
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, materialize_few
 
 ACTIVITY_BINS = 25
 
@@ -51,7 +51,7 @@ def _extents(values: DataFrame) -> DataFrame:
 def _count_in_bins(values: DataFrame, layouts: DataFrame) -> DataFrame:
     """``layouts`` has one row for each series: ``bins`` bins of a ``width``, numbered from 1 at ``origin``."""
     bin_of_value = f"int(least(bins, greatest(1, ceil(try_divide(value - {EDGE_TOLERANCE} - origin, width)))))"
-    layouts = materialize(layouts)
+    layouts = materialize_few(layouts)
     counts = (
         lookup(values, series=layouts)
         .groupBy("series", F.expr(bin_of_value).alias("bin"))

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DatetimeType, NumericType
 
-# The most that a table may take up, once decoded, to be sent to every executor.
-BROADCAST_LIMIT_BYTES = 128 * 2**20
+from halfstar.storage.sizes import fits_in_broadcast
 
 # The smallest share of the rows for which Spark's frequent-items sketch can look.
 MIN_HOT_SHARE = 1e-4
@@ -43,29 +41,6 @@ def outer_join(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataF
     return stored.join(F.broadcast(incoming), keys, "left").unionByName(only_incoming, allowMissingColumns=True)
 
 
-def fits_in_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's broadcast threshold or, measured, within this module's limit."""
-    threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    stored_bytes = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    if threshold < 0 or stored_bytes > max(threshold, BROADCAST_LIMIT_BYTES):
-        return False
-    return stored_bytes <= threshold or _decoded_bytes(table) <= BROADCAST_LIMIT_BYTES
-
-
-def _decoded_bytes(table: DataFrame) -> int:
-    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum(8L + {row_bytes}), 0)").first()[0]
-
-
-def _value_bytes(value: str, kind: DataType) -> str:
-    if isinstance(kind, (NumericType, BooleanType, DatetimeType)):
-        return "8"
-    if isinstance(kind, ArrayType):
-        element = _value_bytes("element", kind.elementType)
-        return f"coalesce(aggregate({value}, 24L, (so_far, element) -> so_far + {element}), 8)"
-    return f"16 + coalesce(octet_length(string({value})), 0)"
-
-
 def _shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 

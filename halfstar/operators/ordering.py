@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.storage.scratch import materialize
+from halfstar.storage.sizes import is_below_one_partition
 
 # Up to this many distinct values, such as half stars, quantiles are read straight off their counts.
 FEW_VALUES = 1000
@@ -29,18 +30,22 @@ def running_sums(
     is summed in its own task and raised by the totals of the ranges before it.
     """
     addends = {f"_add_{name}": value for name, value in sums.items()}
+    inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    partial_sums = {name: F.sum(f"_add_{name}").over(inside) for name in sums}
+    if is_below_one_partition(rows):
+        one_range = rows.coalesce(1).withColumns({"_range": F.spark_partition_id(), **addends})
+        return one_range.withColumns(partial_sums).select(*rows.columns, *sums)
+
     ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged).withColumns(addends)
-
-    inside = Window.partitionBy(*by, "_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    summed = ranged.withColumns({name: F.sum(f"_add_{name}").over(inside) for name in sums})
-    if len(ranged.inputFiles()) > 1:
-        earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-        totals = ranged.groupBy(*by, "_range").agg(*(F.sum(f"_add_{name}").alias(name) for name in sums))
-        offsets = totals.select(*by, "_range", *(F.sum(name).over(earlier).alias(f"_from_{name}") for name in sums))
-        summed = summed.join(offsets, [*by, "_range"])
-        summed = summed.withColumns({name: F.expr(f"{name} + coalesce(_from_{name}, 0)") for name in sums})
-    return summed.select(*rows.columns, *sums)
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy(*by, "_range").agg(*(F.sum(f"_add_{name}").alias(name) for name in sums))
+    offsets = totals.select(*by, "_range", *(F.sum(name).over(earlier).alias(f"_from_{name}") for name in sums))
+    return (
+        ranged.withColumns(partial_sums)
+        .join(offsets, [*by, "_range"])
+        .select(*rows.columns, *(F.expr(f"{name} + coalesce(_from_{name}, 0)").alias(name) for name in sums))
+    )
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from halfstar.functions.draws import draw_index, draw_order
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import number_rows
 from halfstar.parameters import RESAMPLES, SEED
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, materialize_few
 
 # A group with more rows than this is never sorted whole.
 LARGE_GROUP_ROWS = 10_000
@@ -28,7 +28,7 @@ def pick_share(rows: DataFrame, group: str, draw: Column, share: Fraction) -> Da
     left to ``pick_share_of_large_groups``.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("group_size"))
-    sizes = materialize(sizes.where(F.col("group_size") > LARGE_GROUP_ROWS))
+    sizes = materialize_few(sizes.where(F.col("group_size") > LARGE_GROUP_ROWS))
     if sizes.isEmpty():
         return _pick_by_rank(rows, group, draw, share)
     sized = lookup(rows, **{group: sizes})
@@ -54,7 +54,7 @@ def pick_share_of_large_groups(
         tallies = screened.groupBy(group).agg(
             (_quota(F.count("*"), share) - F.count_if("picked")).alias("_owed"), F.count("_draw").alias("_open")
         )
-        tallies = materialize(tallies)
+        tallies = materialize_few(tallies)
         if tallies.where("_owed NOT BETWEEN 0 AND _open").isEmpty():
             break
         deviations *= 4
@@ -107,7 +107,8 @@ def _brackets(sizes: DataFrame, group: str, share: Fraction, deviations: float)
 
     size = F.col("group_size")
     margin = deviations * F.sqrt(float(share * (1 - share)) / size) + deviations**2 / size
-    return sizes.select(group, as_draw(float(share) - margin).alias("_low"), as_draw(float(share) + margin).alias("_high"))
+    low, high = as_draw(float(share) - margin), as_draw(float(share) + margin)
+    return sizes.select(group, low.alias("_low"), high.alias("_high"))
 
 
 def _screen(rows: DataFrame, group: str, brackets: DataFrame, draw: Column) -> DataFrame:

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently
 from halfstar.functions.draws import draw_index, draw_order
-from halfstar.operators.joins import fits_in_broadcast, lookup
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import exact_quantiles
 from halfstar.operators.sampling import pick_share, pick_share_of_large_groups
 from halfstar.parameters import SplitParameters
 from halfstar.sources.tables import PAIR, small_table, with_stars
 from halfstar.storage.scratch import materialize
+from halfstar.storage.sizes import fits_in_broadcast
 
 QUARTILES = [Fraction(quarter, 4) for quarter in range(5)]
 
@@ -76,7 +77,8 @@ def stable_holdout(ratings: DataFrame, parameters: SplitParameters = SplitParame
 def mark_test_rows(ratings: DataFrame, parameters: SplitParameters = SplitParameters()) -> DataFrame:
     """Add ``is_test``, true for an exact share of each user's ratings, rounded up."""
     draw = draw_order(parameters.test_seed, *PAIR)
-    return pick_share(with_stars(ratings), "user_id", draw, parameters.test_share).withColumnRenamed("picked", "is_test")
+    marked = pick_share(with_stars(ratings), "user_id", draw, parameters.test_share)
+    return marked.withColumnRenamed("picked", "is_test")
 
 
 def split_train_test(ratings: DataFrame, parameters: SplitParameters = SplitParameters()) -> DataFrame:
@@ -114,7 +116,7 @@ def _split_bands(ratings: DataFrame, bands: list[Band], parameters: SplitParamet
     unpicked = drawn.where("NOT picked").select(
         *columns, F.lit("development").alias("subset"), F.lit(False).alias("moved_back")
     )
-    return unpicked.unionByName(materialize(picked))
+    return unpicked.unionByName(picked)
 
 
 def _wholly_picked(drawn: DataFrame, key: str, flag: str) -> DataFrame:

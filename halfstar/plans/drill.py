@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.models.additive import TERMS
 from halfstar.plans.study import Study, stages_for_tables
 from halfstar.sources.tables import read_movies, read_ratings
+from halfstar.storage.filesystem import SUCCESS_MARKER_OPTION
 from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.stages import Stages
-from halfstar.storage.stored import SUCCESS_MARKER_OPTION, StoredTable
+from halfstar.storage.stored import StoredTable
 
 
 class _Stopped(Exception):

@@ -1,12 +1,10 @@
 """The production run: hold out some ratings, fit the six-term model on the rest, and score it."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently
-from halfstar.models.additive import fit_model
+from halfstar.models.additive import ModelFit
 from halfstar.models.evaluation import coverage
 from halfstar.models.scoring import Scorer
 from halfstar.parameters import NEIGHBOUR_CHOICES, ModelParameters, SplitParameters
@@ -54,9 +52,16 @@ def score_files(
     return study.results.table("summary", lambda: summary)
 
 
-def coverage_before_and_after_refit(study: Study, train_scorer: Callable[[], Scorer] | None = None) -> DataFrame:
-    """How much of the holdout can be scored by a model fitted on train only, and by the final one."""
-    train_scorer = train_scorer or (lambda: Scorer(fit_model(study.train, study.movies, study.parameters), study.movies))
+def coverage_before_and_after_refit(study: Study, tuned: bool = False) -> DataFrame:
+    """How much of the holdout can be scored by a model fitted on train only, and by the final one.
+
+    Penalties make no difference to coverage, so a study that fits its ``tuned`` model anyway can use that one.
+    """
+
+    def train_scorer() -> Scorer:
+        fit = study.tuned_fit if tuned else ModelFit(study.train, study.movies, study.parameters)
+        return Scorer(fit.model, study.movies)
+
     holdout, *scorers = concurrently(study.spark, lambda: study.holdout, train_scorer, lambda: study.final_scorer)
     before, after = (
         coverage(scorer.attach(holdout)).select(F.lit(side).alias("fitted_on"), "*")

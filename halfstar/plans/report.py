@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from halfstar.concurrency import concurrently
 from halfstar.models.baselines import best_shrunk_movies, outstanding_movies
 from halfstar.models.comparisons import rate_smoother_scores, week_smoother_scores
-from halfstar.models.effects import Baseline, effect_series
+from halfstar.models.effects import effect_series
 from halfstar.models.genres import combination_scores, genre_scores_on_five_terms, genre_scores_on_mean
 from halfstar.models.trends import rate_trend, weekly_trend
 from halfstar.operators.genres import combination_error_bars, genre_counts, genre_error_bars
@@ -76,9 +76,7 @@ def _analysis(study: Study) -> Tables:
     movies, parameters = study.movies, study.parameters
 
     def rate_smoothers() -> DataFrame:
-        tables = study.tuned_model.tables
-        baseline = Baseline(study.tuned_scorer.mu, tables["movie"], tables["user"])
-        return rate_smoother_scores(study.train_and_test, movies, baseline, parameters.as_of_year)
+        return rate_smoother_scores(study.train_and_test, movies, study.tuned_fit.baseline, parameters.as_of_year)
 
     return {
         "effect_histograms": lambda: value_histogram(effect_series(study.train)),
@@ -89,13 +87,13 @@ def _analysis(study: Study) -> Tables:
         "combination_scores": lambda: combination_scores(study.movie_sides, movies, parameters.min_genre_support),
         "genre_scores": lambda: genre_scores_on_mean(study.movie_sides, movies),
         "rate_smoothers": rate_smoothers,
-        "week_smoothers": lambda: week_smoother_scores(study.train_and_test, study.tuned_scorer),
-        "stacked_genre_scores": lambda: genre_scores_on_five_terms(study.train_and_test, study.tuned_scorer),
+        "week_smoothers": lambda: week_smoother_scores(study.train_and_test, study.tuned_fit),
+        "stacked_genre_scores": lambda: genre_scores_on_five_terms(study.test, study.tuned_fit),
     }
 
 
 def _results(study: Study) -> Tables:
     return {
         "leaderboard": lambda: leaderboard(study),
-        "holdout_coverage": lambda: coverage_before_and_after_refit(study, lambda: study.tuned_scorer),
+        "holdout_coverage": lambda: coverage_before_and_after_refit(study, tuned=True),
     }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently, shared_property
 from halfstar.functions.measures import double, rmse
-from halfstar.models.additive import AdditiveModel, fit_model
+from halfstar.models.additive import AdditiveModel, ModelFit
 from halfstar.models.penalties import best_penalty, movie_penalty_curve, user_penalty_curve
 from halfstar.models.scoring import Scorer
 from halfstar.models.sides import MovieSides, movie_sides
@@ -103,19 +103,19 @@ class Study:
         return best_penalty(self.user_penalty_curve)
 
     @shared_property
-    def tuned_model(self) -> AdditiveModel:
-        """The model fitted on train with the tuned penalties."""
+    def tuned_fit(self) -> ModelFit:
+        """The fit on train with the tuned penalties."""
         tuned = replace(self.parameters, movie_penalty=self.movie_penalty, user_penalty=self.user_penalty)
-        return fit_model(self.train, self.movies, tuned, self._inner.within("tuned_model"))
+        return ModelFit(self.train, self.movies, tuned, self._inner.within("tuned_model"))
 
     @shared_property
     def tuned_scorer(self) -> Scorer:
-        return Scorer(self.tuned_model, self.movies)
+        return Scorer(self.tuned_fit.model, self.movies)
 
     @shared_property
     def final_model(self) -> AdditiveModel:
         """The model fitted on development with the study's parameters."""
-        return fit_model(self.development, self.movies, self.parameters, self._outer.within("model"))
+        return ModelFit(self.development, self.movies, self.parameters, self._outer.within("model")).model
 
     @shared_property
     def final_scorer(self) -> Scorer:

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.models import genres as genre_models
-from halfstar.models.additive import fit_model
-from halfstar.models.scoring import Scorer
+from halfstar.models.additive import ModelFit
 from halfstar.models.sides import movie_sides
 from halfstar.operators.genres import combination_error_bars, explode_genres, genre_counts, genre_error_bars
 from halfstar.operators.splits import mark_test_rows, train_and_test_rows
@@ -137,9 +136,8 @@ GROUP BY method, grain
 
 def stacked_single_genre_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each single genre still adds after the mean, movie, user, rate and week terms."""
-    ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
-    effects = genre_models.genre_effects_on_five_terms(ratings, Scorer(fit_model(ratings, movies), movies))
-    return effects.drop("duplicated_effect")
+    fit = ModelFit(read_ratings(spark, data_dir), read_movies(spark, data_dir))
+    return genre_models.genre_effects_on_five_terms(fit).drop("duplicated_effect")
 
 
 STACKED_SINGLE_GENRE_EFFECTS_SQL = f"""
@@ -150,8 +148,9 @@ SELECT genre, n, shared_effect FROM ({GENRE_EFFECTS})
 
 def stacked_single_genre_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well five terms plus summed single-genre effects predict test ratings."""
-    rows, movies = train_and_test_rows(read_ratings(spark, data_dir)), read_movies(spark, data_dir)
-    return genre_models.genre_scores_on_five_terms(rows, Scorer(fit_model(rows.where("NOT is_test"), movies), movies))
+    rows = train_and_test_rows(read_ratings(spark, data_dir))
+    fit = ModelFit(rows.where("NOT is_test"), read_movies(spark, data_dir))
+    return genre_models.genre_scores_on_five_terms(rows.where("is_test"), fit)
 
 
 STACKED_SINGLE_GENRE_SCORE_SQL = f"""

@@ -3,22 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.measures import double
-from halfstar.models.additive import fit_model
+from halfstar.models.additive import ModelFit
 from halfstar.models.comparisons import rate_smoother_scores, week_smoother_scores
 from halfstar.models.effects import fit_baseline
-from halfstar.models.scoring import Scorer
 from halfstar.models.trends import rate_points, rate_trend, smoothed_weeks, week_points, weekly_trend
-from halfstar.operators.joins import lookup
 from halfstar.operators.splits import train_and_test_rows
 from halfstar.plans.models import tune_and_refit
 from halfstar.queries import sql
 from halfstar.queries.profiles import MOVIE_RATING_RATE_SQL, WEEKLY_MEAN_RATING_SQL
-from halfstar.smoothing.axis import build_axis
+from halfstar.smoothing.axis import attach_smoothed, build_axis
 from halfstar.smoothing.linear import fit_line
 from halfstar.smoothing.loess import local_fits
 from halfstar.smoothing.neighbours import neighbour_means
 from halfstar.sources.tables import read_movies, read_ratings, read_stars
-from halfstar.storage.scratch import materialize, scratch_folder
+from halfstar.storage.scratch import scratch_folder
 
 RATE_POINT_COLUMNS = ("movie_id", "x AS rate", "y AS mean_residual")
 
@@ -47,7 +45,7 @@ SELECT movie_id, x AS rate, y AS mean_residual, slope, intercept, intercept + sl
 def rate_effect_loess(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same effect by local linear regression over the nearer half of the movies."""
     points = rate_points(read_ratings(spark, data_dir), read_movies(spark, data_dir))
-    smoothed = lookup(points, x=materialize(local_fits(build_axis(points))))
+    smoothed = attach_smoothed(points, local_fits(build_axis(points)))
     return smoothed.selectExpr(*RATE_POINT_COLUMNS, "loess AS b_r")
 
 
@@ -60,7 +58,7 @@ SELECT movie_id, x AS rate, y AS mean_residual, loess AS b_r FROM points JOIN fi
 def rate_effect_knn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same effect as the mean of the nine movies that are nearest in rate."""
     points = rate_points(read_ratings(spark, data_dir), read_movies(spark, data_dir))
-    smoothed = lookup(points, x=materialize(neighbour_means(build_axis(points))))
+    smoothed = attach_smoothed(points, neighbour_means(build_axis(points)))
     return smoothed.selectExpr(*RATE_POINT_COLUMNS, "n_neighbours", "knn AS b_r")
 
 
@@ -151,8 +149,8 @@ FROM alone UNION ALL FROM stacked
 
 def compare_week_smoothers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which smoother gives the best week effect, on its own and after movie, user and rate effects."""
-    rows, movies = train_and_test_rows(read_ratings(spark, data_dir)), read_movies(spark, data_dir)
-    return week_smoother_scores(rows, Scorer(fit_model(rows.where("NOT is_test"), movies), movies))
+    rows = train_and_test_rows(read_ratings(spark, data_dir))
+    return week_smoother_scores(rows, ModelFit(rows.where("NOT is_test"), read_movies(spark, data_dir)))
 
 
 COMPARE_WEEK_SMOOTHERS_SQL = f"""

@@ -5,26 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import running_sums
+from halfstar.storage.scratch import materialize
+from halfstar.storage.sizes import fits_in_broadcast
 
 
-def build_axis(points: DataFrame, at: DataFrame | None = None) -> DataFrame:
-    """Line up ``points`` (``x``, ``y``) with the places ``at`` (``x``) where a smoothed value is wanted.
+def build_axis(places: DataFrame) -> DataFrame:
+    """Line up rows of ``x`` and ``y``. Values are wanted at every ``x``; the rows that have a ``y`` are the points.
 
-    Without ``at``, values are wanted at the points themselves. Points that share an ``x`` become one row, so a
-    crowd of equal values costs no more than a single one. See ``order_axis`` for the columns.
+    Rows that share an ``x`` become one, so a crowd of equal values costs no more than a single one. See ``order_axis``
+    for the columns.
     """
-    entries = points.where("x IS NOT NULL AND y IS NOT NULL").selectExpr(
-        "double(x) AS x", "1L AS weight", "double(y) AS total", f"{at is None} AS wanted"
-    )
-    if at is not None:
-        places = at.where("x IS NOT NULL").selectExpr("double(x) AS x", "0L AS weight", "0D AS total", "true AS wanted")
-        entries = entries.unionByName(places)
-    return order_axis(
-        entries.groupBy("x").agg(
-            F.sum("weight").alias("weight"), F.sum("total").alias("total"), F.bool_or("wanted").alias("wanted")
-        )
-    )
+    entries = places.where("x IS NOT NULL").selectExpr("double(x) AS x", "double(y) AS y")
+    collapsed = entries.groupBy("x").agg(F.count("y").alias("weight"), F.expr("coalesce(sum(y), 0D) AS total"))
+    return order_axis(collapsed.withColumn("wanted", F.lit(True)))
 
 
 def order_axis(places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -35,3 +30,13 @@ def order_axis(places: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     distinct ``x`` among those.
     """
     return running_sums(places, ["x"], {"rank": F.col("weight"), "position": F.expr("if(weight > 0, 1, 0)")}, by)
+
+
+def attach_smoothed(places: DataFrame, smoothed: DataFrame) -> DataFrame:
+    """Give each row of a stored table the values that were smoothed at its ``x``.
+
+    There is at most one row of values for each place, so the size of ``places`` bounds theirs.
+    """
+    if fits_in_broadcast(places):
+        return places.join(F.broadcast(smoothed), "x", "left")
+    return lookup(places, x=materialize(smoothed))

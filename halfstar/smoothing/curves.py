@@ -20,14 +20,12 @@ TREND_POINTS = 80
 TREND_SPAN = Fraction(3, 4)
 
 
-def smooth_three_ways(
-    points: DataFrame, at: DataFrame | None = None, k: int = NEIGHBOURS, span: Fraction = DEFAULT_SPAN
-) -> DataFrame:
-    """A materialized table of ``x`` and one column for each of ``SMOOTHERS``; see ``build_axis`` for the inputs."""
-    axis = build_axis(points, at)
-    line, local = concurrently(points.sparkSession, lambda: fit_line(points), lambda: local_fits(axis, span))
+def smooth_three_ways(places: DataFrame, k: int = NEIGHBOURS, span: Fraction = DEFAULT_SPAN) -> DataFrame:
+    """For each distinct ``x``, one column for each of ``SMOOTHERS``. See ``build_axis`` for the input."""
+    axis = build_axis(places)
+    line, local = concurrently(places.sparkSession, lambda: fit_line(places), lambda: local_fits(axis, span))
     both = local.join(neighbour_means(axis, k), "x")
-    return materialize(both.select("x", line.at("x").alias("linear"), "loess", "knn"))
+    return both.select("x", line.at("x").alias("linear"), "loess", "knn")
 
 
 def trend_curve(points: DataFrame, n: int = TREND_POINTS, span: Fraction = TREND_SPAN) -> DataFrame:
@@ -38,4 +36,5 @@ def trend_curve(points: DataFrame, n: int = TREND_POINTS, span: Fraction = TREND
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
         .selectExpr("step", f"first_x + step * (last_x - first_x) / {max(n - 1, 1)} AS x")
     )
-    return grid.join(local_fits(build_axis(points, grid), span), "x").selectExpr("step", "x", "loess AS trend")
+    axis = build_axis(points.unionByName(grid.select("x"), allowMissingColumns=True))
+    return grid.join(local_fits(axis, span), "x").selectExpr("step", "x", "loess AS trend")

@@ -1,19 +1,19 @@
 """Local linear regression with tricube weights (Cleveland 1979), exact and without comparing all pairs of points.
 
 The fit at ``x`` weighs a point at distance ``d < h`` by ``(1 - (d / h)^3)^3``, where ``h`` is the distance to the
-``q``-th nearest point. On either side of ``x`` this weight is a polynomial in the point's place, so all the weighted
-sums follow from running power sums, read at three *gaps* between the sorted points: where the weighted points
-start, at ``x``, and where they end. Gap ``g`` lies between the distinct points number ``g`` and ``g + 1``.
+``q``-th nearest point. On either side of ``x`` that weight is a polynomial in the point's place. So what a whole
+block of neighbouring points adds to the fit follows from the block's power sums, whatever ``x`` and ``h`` are.
 
-High powers of far-off points would drown those of near ones. So the sums run outwards from *anchors*, points
-``q / 2`` ranks apart. The anchor nearest to ``x`` is always within ``h`` of it, and so are all points in the sums used.
+The sorted points are summed once in blocks of 1, 2, 4, ... points, as in a segment tree. The weighted points on each
+side of ``x`` are then covered by at most two blocks of each size.
 """
 
 import math
+from collections import Counter
 from fractions import Fraction
-from itertools import pairwise, product
+from itertools import product
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently
@@ -25,7 +25,10 @@ DEFAULT_SPAN = Fraction(1, 2)
 
 # The weight has degree 9, and a line's normal equations multiply it by up to the square of the place.
 WEIGHT_DEGREE = 9
-POWER_SUMS = {"weight": WEIGHT_DEGREE + 3, "total": WEIGHT_DEGREE + 2}
+POWERS = {"weight": range(WEIGHT_DEGREE + 3), "total": range(WEIGHT_DEGREE + 2)}
+
+# Block number ``nth`` of a ``level`` holds the 2^level distinct points after position nth * 2^level.
+BLOCK_KEY = "nth * 64 + level AS block"
 
 
 def local_fits(axis: DataFrame, span: Fraction = DEFAULT_SPAN) -> DataFrame:
@@ -37,133 +40,141 @@ def local_fits(axis: DataFrame, span: Fraction = DEFAULT_SPAN) -> DataFrame:
         raise ValueError("the span is a share of the points, above 0 and at most 1")
     axis = materialize(axis)
     points = axis.where("weight > 0")
-    n_points = points.agg(F.max("rank")).first()[0]
+    n_points, n_distinct = points.selectExpr("max(rank)", "max(position)").first()
     if n_points is None:
         return points.selectExpr("x", "double(NULL) AS loess")
 
     q = max(1, math.floor(span * n_points))
-    anchors = _anchors(points, spacing=max(1, q // 2))
-    places, gaps = concurrently(
-        axis.sparkSession, lambda: _weighted_ranges(axis, q), lambda: materialize(_power_sums(points, anchors))
+    every_level = f"explode(sequence(0, {n_distinct.bit_length() - 1})) AS level"
+    places, blocks = concurrently(
+        axis.sparkSession,
+        lambda: materialize(_neighbourhoods(_weighted_ranges(axis, q), points)),
+        lambda: materialize(_power_sums(points, every_level)),
     )
-
-    nearest_anchor = sum(((F.col("x") > (a + b) / 2).cast("int") for a, b in pairwise(anchors)), F.lit(0))
-    ends = ("low", "mid", "high")
-    places = places.withColumn("zone", nearest_anchor).select(
-        "x",
-        F.get(F.lit(anchors), "zone").alias("anchor"),
-        F.expr("high_gap - low_gap AS n_weighted"),
-        *(_gap_key(f"{end}_gap", anchors).alias(f"{end}_key") for end in ends),
+    lines = _fit_lines(lookup(_covering_blocks(places.where("high - low >= 2"), every_level), block=blocks))
+    return places.join(lines, "x", "left").selectExpr(
+        "x", "coalesce(intercept + slope * try_divide(x - closest_x, h), closest_mean) AS loess"
     )
-    tables = {f"{end}_key": gaps.toDF(*(f"{end}_{name}" for name in gaps.columns)) for end in ends}
-    return _solve(lookup(places, **tables))
-
-
-def _anchors(points: DataFrame, spacing: int) -> list[float]:
-    """The ``x`` of every rank that is a multiple of ``spacing``: a few for each span's worth of points."""
-    marked = points.where(f"rank div {spacing} > (rank - weight) div {spacing}")
-    return sorted(row.x for row in marked.select("x").collect())
-
-
-def _gap_key(gap: str, anchors: list[float]) -> Column:
-    return F.col(gap) * len(anchors) + F.col("zone")
 
 
 def _weighted_ranges(axis: DataFrame, q: int) -> DataFrame:
-    """For each wanted ``x``, its own gap and the two between which the points have weight.
+    """For each wanted ``x``, the points after position ``low`` and up to ``high`` have weight; ``mid`` is its own.
 
     As ``x`` moves up, a point gains weight halfway from the point ``q - 1`` ranks below it and loses it halfway to
-    the point ``q - 1`` ranks above. Counting those events up to ``x`` gives the two gaps.
+    the point ``q - 1`` ranks above. Counting those events up to ``x`` gives both ends.
     """
     points = axis.where("weight > 0")
-    ranks = points.selectExpr(
-        "x",
-        f"stack(3, 'first', rank - weight + 1, 'gain', rank - {q - 1}, 'loss', rank - weight + {q}) AS (event, target)",
-    )
+    targets = f"'first', rank - weight + 1, 'gain', rank - {q - 1}, 'loss', rank - weight + {q}"
+    ranks = points.selectExpr("x", f"stack(3, {targets}) AS (event, target)")
     partners = running_sums(ranks, ["target", "event"], {"position": F.expr("int(event = 'first')")})
     events = (
-        partners.where("event <> 'first'")
-        .join(points.selectExpr("position", "x AS partner_x", "rank"), "position", "left")
+        lookup(partners.where("event <> 'first'"), position=points.selectExpr("position", "x AS partner_x", "rank"))
         .where("position = 0 OR target <= rank")
         .selectExpr("x", "event", "coalesce((x + partner_x) / 2, double('-inf')) AS at")
     )
-    visits = axis.where("wanted").selectExpr("x", "'visit' AS event", "x AS at", "position AS mid_gap")
+    visits = axis.where("wanted").selectExpr("x", "'visit' AS event", "x AS at", "position AS mid")
 
     # A point exactly at distance h has no weight, so at equal places losses come before a visit and gains after it.
     tie_order = F.expr("CASE event WHEN 'loss' THEN 0 WHEN 'visit' THEN 1 ELSE 2 END")
     sweep = events.unionByName(visits, allowMissingColumns=True).withColumn("tie_order", tie_order)
-    counts = {"low_gap": F.expr("int(event = 'loss')"), "high_gap": F.expr("int(event = 'gain')")}
+    counts = {"low": F.expr("int(event = 'loss')"), "high": F.expr("int(event = 'gain')")}
     return running_sums(sweep, ["at", "tie_order", "x"], counts).where("event = 'visit'")
 
 
-def _power_sums(points: DataFrame, anchors: list[float]) -> DataFrame:
-    """For each anchor and gap, the points on either side of the gap and the power sums from the anchor to the gap.
+def _neighbourhoods(ranges: DataFrame, points: DataFrame) -> DataFrame:
+    """Add ``h``, from the points just outside the range, and the closest point or two, from those around ``x``."""
+    positions = {"before": "low", "after": "high + 1", "left": "mid", "right": "mid + 1"}
+    details = ("position", "x", "weight", "total")
+    tables = (points.selectExpr(*(f"{name} AS {role}_{name}" for name in details)) for role in positions)
+    around = lookup(
+        ranges.selectExpr("*", *(f"{position} AS {role}_position" for role, position in positions.items())),
+        **{table.columns[0]: table for table in tables},
+    )
+    return around.selectExpr(
+        "*",
+        "x - left_x = least(x - left_x, right_x - x) AS left_is_closest",
+        "right_x - x = least(x - left_x, right_x - x) AS right_is_closest",
+    ).selectExpr(
+        *("x", "low", "mid", "high"),
+        "least(x - before_x, after_x - x) AS h",
+        "if(left_is_closest, left_x, right_x) AS closest_x",
+        """(if(left_is_closest, left_total, 0) + if(right_is_closest, right_total, 0))
+           / (if(left_is_closest, left_weight, 0) + if(right_is_closest, right_weight, 0)) AS closest_mean""",
+    )
+
+
+def _power_sums(points: DataFrame, every_level: str) -> DataFrame:
+    """For each block, sums of powers of the distance from its first point, ``origin``, which keeps them accurate."""
+    members = (
+        points.selectExpr("*", every_level)
+        .withColumn("nth", F.expr("shiftright(position - 1, level)"))
+        .selectExpr("x", "weight", "total", BLOCK_KEY, "shiftleft(nth, level) + 1 AS position")
+    )
+    sums = [F.expr(f"sum({name} * pow(x - origin, {k})) AS {name}{k}") for name in POWERS for k in POWERS[name]]
+    return lookup(members, position=points.selectExpr("position", "x AS origin")).groupBy("block", "origin").agg(*sums)
+
+
+def _covering_blocks(places: DataFrame, every_level: str) -> DataFrame:
+    """The largest blocks that tile the weighted points below each ``x`` (``side`` -1) and above it (``side`` 1).
 
-    Sums below the anchor are negated, so that the sum between any two gaps is the difference of their entries.
+    Of a level's blocks that lie inside a stretch, only the first and the last can lack their sibling. The point next
+    to ``x`` on each side is a stretch of its own: if it is an outlier, its weight would drown the rest of a block.
     """
-    sides = points.selectExpr("x", "weight", "total", "stack(2, 'left', position, 'right', position - 1) AS (side, gap)")
-    neighbours = [f"{side}_{name}" for side in ("left", "right") for name in ("x", "weight", "total")]
-    gaps = (
-        sides.groupBy("gap")
-        .pivot("side", ["left", "right"])
-        .agg(*(F.max(name).alias(name) for name in ("x", "weight", "total")))
-        .select("*", F.posexplode(F.lit(anchors)).alias("zone", "anchor"))
-        .withColumn("direction", F.expr("CASE WHEN left_x > anchor THEN 1 WHEN right_x <= anchor THEN -1 ELSE 0 END"))
-        .selectExpr(
-            "*",
-            "direction * gap AS steps_out",
-            "if(direction < 0, right_x, left_x) - anchor AS offset",
-            "direction * if(direction < 0, right_weight, left_weight) AS weight",
-            "direction * if(direction < 0, right_total, left_total) AS total",
-        )
+    stretches = "-1, low, near_low, -1, near_low, mid, 1, mid, near_high, 1, near_high, high"
+    return (
+        places.selectExpr("*", "greatest(low, mid - 1) AS near_low", "least(high, mid + 1) AS near_high")
+        .selectExpr("*", f"stack(4, {stretches}) AS (side, start, stop)")
+        .selectExpr("*", every_level)
+        .selectExpr("*", "-shiftright(-start, level) AS first_nth", "shiftright(stop, level) - 1 AS last_nth")
+        .where("first_nth <= last_nth")
+        .selectExpr("*", "stack(2, first_nth, 1, last_nth, 0) AS (nth, parity_when_alone)")
+        .where("getbit(nth, 0) = parity_when_alone")
+        .selectExpr("x", "h", "closest_x", "side", BLOCK_KEY)
     )
-    powers = {
-        f"{name}{power}": F.expr(f"{name} * pow(offset, {power})")
-        for name, count in POWER_SUMS.items()
-        for power in range(count)
-    }
-    summed = running_sums(gaps, ["steps_out"], powers, by=["zone", "direction"])
-    arrays = [F.array(*(f"{name}{k}" for k in range(count))).alias(f"{name}s") for name, count in POWER_SUMS.items()]
-    return summed.select(_gap_key("gap", anchors).alias("key"), *neighbours, *arrays)
 
 
-def _solve(places: DataFrame) -> DataFrame:
-    """Fit the weighted line in ``t``, a point's distance from the anchor in units of ``h``; ``x`` is at ``t = a``."""
-    closest = "least(x - mid_left_x, mid_right_x - x)"
+def _fit_lines(pieces: DataFrame) -> DataFrame:
+    """Add up each ``x``'s blocks and solve for its line, which is measured from the closest point in units of ``h``.
 
-    def of_closest(name: str) -> str:
-        left, right = f"x - mid_left_x = {closest}", f"mid_right_x - x = {closest}"
-        return f"(if({left}, mid_left_{name}, 0) + if({right}, mid_right_{name}, 0))"
+    Within a block, ``t`` is the distance from its origin in those units, and ``x`` lies at ``t = a``. The weight is
+    then the cube of the cubic ``1 - side * (t - a)^3``.
+    """
+    cubic = ["1 + side * a * a * a", "-3 * side * a * a", "3 * side * a", "-side"]
 
     def weighted(name: str, power: int) -> str:
-        """The sum of ``name`` times ``t`` to the power, times the tricube weight."""
-        low, mid, high = (f"{end}_{name}s[k + {power}]" for end in ("low", "mid", "high"))
-        term = f"(below[k] * ({mid} - {low}) + above[k] * ({high} - {mid})) / pow(h, k + {power})"
-        return f"aggregate(sequence(0, {WEIGHT_DEGREE}), 0D, (so_far, k) -> so_far + {term})"
+        return " + ".join(f"c{k} * {name}{k + power}" for k in range(WEIGHT_DEGREE + 1))
 
-    return (
-        places.withColumn("h", F.expr("if(n_weighted >= 2, least(x - low_left_x, high_right_x - x), NULL)"))
-        .withColumn("a", F.expr("(x - anchor) / h"))
-        .selectExpr("*", f"{_tricube_coefficients(1)} AS below", f"{_tricube_coefficients(-1)} AS above")
+    moments = (
+        pieces.selectExpr("*", "(x - origin) / h AS a", "(origin - closest_x) / h AS shift")
+        .selectExpr("*", *(f"{coefficient} AS p{k}" for k, coefficient in enumerate(cubic)))
         .selectExpr(
             "x",
-            "a",
-            f"{of_closest('total')} / {of_closest('weight')} AS closest_mean",
+            "shift",
+            *(f"{_coefficient_of_cube(k)} AS c{k}" for k in range(WEIGHT_DEGREE + 1)),
+            *(f"{name}{k} / pow(h, {k}) AS {name}{k}" for name in POWERS for k in POWERS[name]),
+        )
+        .selectExpr(
+            "x",
+            "shift",
             *(f"{weighted('weight', power)} AS w{power}" for power in range(3)),
             *(f"{weighted('total', power)} AS y{power}" for power in range(2)),
         )
-        .withColumn("slope", F.expr("try_divide(w0 * y1 - w1 * y0, w0 * w2 - w1 * w1)"))
-        .selectExpr("x", "coalesce(try_divide(y0 - slope * w1, w0) + slope * a, closest_mean) AS loess")
+    )
+    return (
+        moments.groupBy("x")
+        .agg(
+            F.expr("sum(w0) AS w"),
+            F.expr("sum(w1 + shift * w0) AS wu"),
+            F.expr("sum(w2 + shift * (2 * w1 + shift * w0)) AS wuu"),
+            F.expr("sum(y0) AS wy"),
+            F.expr("sum(y1 + shift * y0) AS wuy"),
+        )
+        .withColumn("slope", F.expr("try_divide(w * wuy - wu * wy, w * wuu - wu * wu)"))
+        .selectExpr("x", "slope", "try_divide(wy - slope * wu, w) AS intercept")
     )
 
 
-def _tricube_coefficients(sign: int) -> str:
-    """The coefficients, by rising power of ``t``, of ``(1 + sign * (t - a)^3)^3``.
-
-    They are multiplied out from the inner cubic's own, which keeps weights near zero accurate.
-    """
-    cubic = [f"(1 - {sign} * a * a * a)", f"({3 * sign} * a * a)", f"({-3 * sign} * a)", f"({sign}D)"]
-    terms: list[list[str]] = [[] for _ in range(WEIGHT_DEGREE + 1)]
-    for powers in product(range(len(cubic)), repeat=3):
-        terms[sum(powers)].append(" * ".join(cubic[power] for power in powers))
-    return f"array({', '.join(' + '.join(summands) for summands in terms)})"
+def _coefficient_of_cube(power: int) -> str:
+    """The coefficient of ``t`` to the power in ``(p0 + p1 t + p2 t^2 + p3 t^3)^3``."""
+    terms = Counter(tuple(sorted(picks)) for picks in product(range(4), repeat=3) if sum(picks) == power)
+    return " + ".join(f"{times} * p{i} * p{j} * p{k}" for (i, j, k), times in terms.items())

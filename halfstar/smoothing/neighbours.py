@@ -72,13 +72,15 @@ def chosen_neighbours(trials: DataFrame) -> int:
 
 
 def _candidates(axis: DataFrame, k: int, by: Sequence[str] = (), carried: Sequence[str] = ()) -> DataFrame:
-    """Pair each wanted ``x`` with the ``k`` distinct points on either side, which must include its neighbours.
+    """Pair each wanted ``x`` with the ``k`` nearest points on either side, which must include its neighbours.
 
     ``n_closer`` counts the points that are strictly nearer than the candidate.
     """
-    points = axis.where("weight > 0").selectExpr(*by, "position", "x AS point_x", "weight", "total")
+    points = axis.where("weight > 0").selectExpr(*by, "position", "x AS point_x", "rank", "weight", "total")
     reach = f"explode(sequence(position - {k - 1}, position + {k})) AS position"
-    pairs = axis.where("wanted").selectExpr(*by, *carried, "x", reach).join(points, [*by, "position"])
+    places = axis.where("wanted").selectExpr(*by, *carried, "x", "rank AS own_rank", reach)
+    points_between = F.expr("if(point_x <= x, own_rank - rank, rank - weight - own_rank)")
+    pairs = places.join(points, [*by, "position"]).where(points_between < k)
     outwards = Window.partitionBy(*by, "x").orderBy("distance")
     within = F.sum("weight").over(outwards.rangeBetween(Window.unboundedPreceding, Window.currentRow))
     tied = F.sum("weight").over(outwards.rangeBetween(Window.currentRow, Window.currentRow))

@@ -7,10 +7,13 @@ from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from halfstar.storage.filesystem import OwnedFolder
+from halfstar.storage.filesystem import SUCCESS_MARKER_OPTION, OwnedFolder
+from halfstar.storage.sizes import is_below_one_partition
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+FEW_ROWS = 1000
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[tuple[str, str], str] = {}
@@ -23,8 +26,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "table")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    rows.write.option(SUCCESS_MARKER_OPTION, False).parquet(folder)
+    return read_back(spark, folder, rows.schema)
+
+
+def materialize_few(rows: DataFrame) -> DataFrame:
+    """``materialize`` for a table that is expected to be tiny. Up to ``FEW_ROWS`` rows become part of the plan."""
+    head = rows.limit(FEW_ROWS + 1).toArrow()
+    return rows.sparkSession.createDataFrame(head, rows.schema) if len(head) <= FEW_ROWS else materialize(rows)
+
+
+def read_back(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    """Read a table that was just written. A tiny one is declared a single partition, which spares it all shuffles."""
+    table = spark.read.schema(schema).parquet(folder)
+    return table.coalesce(1) if is_below_one_partition(table) else table
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:

@@ -27,7 +27,7 @@ class Stages:
     @classmethod
     def for_inputs(cls, spark: SparkSession, folder: str, *inputs: str) -> "Stages":
         """Stages in ``folder`` that hold for as long as no file under the input paths changes."""
-        return cls(spark, folder).given(inputs=[_describe_files(spark, path) for path in inputs])
+        return cls(spark, folder).given(inputs=inputs, files=_describe_files(spark, list(inputs)))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Stages":
@@ -55,7 +55,7 @@ class Stages:
         return table.read([part]) if current else table.write(build(), self.fingerprint)
 
 
-def _describe_files(spark: SparkSession, path: str) -> tuple:
-    """A digest of the names, sizes and times of the files under a path. Their contents are not read."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+def _describe_files(spark: SparkSession, paths: list[str]) -> tuple:
+    """A digest of the names, sizes and times of the files under the paths. Their contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
     return tuple(files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())

@@ -5,10 +5,10 @@ from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.storage.filesystem import OwnedFolder, exists, list_names
+from halfstar.storage.filesystem import SUCCESS_MARKER_OPTION, OwnedFolder, exists, list_names
+from halfstar.storage.scratch import read_back
 
 PART_NAME = re.compile(r"(?P<number>[0-9]{8})-(?P<tag>[\w.-]+)")
-SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 def tag_of(part: str) -> str:
@@ -65,7 +65,7 @@ class StoredTable:
         part = OwnedFolder(self.spark, self.next_location(tag))
         rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(part.location)
         self._written.append(part)
-        return self.spark.read.schema(rows.schema).parquet(part.location)
+        return read_back(self.spark, part.location, rows.schema)
 
     def write_once(self, rows: DataFrame, tag: str) -> DataFrame:
         """Like ``write``, but a finished part with the same tag stands and is returned instead."""

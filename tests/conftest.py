@@ -5,31 +5,36 @@ import pytest
 from pyspark.sql import SparkSession
 
 from halfstar.session import build_session
-from tests.support import session_settings
+from tests.support import AS_IF_LARGE, session_settings
+
+# Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
+LOCAL_SETTINGS = {
+    "spark.master": "local[*]",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+}
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session(
-        "halfstar-tests",
-        {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"},
-    )
+    session = build_session("halfstar-tests", LOCAL_SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     # A zone far from UTC, with daylight saving, exposes any result that depends on the session's zone.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+def sample_dir() -> str:
+    """The smallest of the sample data sets."""
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Make small inputs take the paths of large ones: nothing is broadcast and no partitions are merged."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, large):
+    with session_settings(spark, AS_IF_LARGE):
         yield

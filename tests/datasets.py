@@ -23,7 +23,7 @@ ODD_MOVIES = [
     (-7, "a, The, The", 1999, "Drama"),
     (0, "Up, Then Down", 2022, "Drama|Drama"),
     (2**40, None, 1950, ""),
-    (2**40 + 1, "Line break, The", 1987, "Drama|"),
+    (2**40 + 1, "Line\u2028break, The", 1987, "Drama|"),
     (101, "", None, "Farce|Drama"),
     (102, "Same", 2023, "Drama|Farce"),
     (103, "Same", 2030, " drama"),
@@ -46,7 +46,8 @@ def awkward() -> dict[str, list[tuple]]:
     """A movie that everyone rates and a user who rates everything, with nulls, ties and extreme ids and times."""
     draw = random.Random(11)
     genres = ["Drama"] * 5 + ["Farce", "Farce|Épopée|Heist"]
-    movies = ODD_MOVIES + [(200 + 3 * n, f"Film {n}", draw.randint(2010, 2022), draw.choice(genres)) for n in range(150)]
+    films = [(200 + 3 * n, f"Film {n}", draw.randint(2010, 2022), draw.choice(genres)) for n in range(150)]
+    movies = ODD_MOVIES + films
     movie_ids = [movie[0] for movie in movies if movie[1] != "Never rated"] + [900_001, 900_002]
     users = [-3, 2**45, *range(1, 1100)]
 
@@ -59,7 +60,8 @@ def awkward() -> dict[str, list[tuple]]:
 
     def time() -> datetime | None:
         special = [None, WEDNESDAY_NOON, WEDNESDAY_NOON - timedelta(seconds=1), datetime(2019, 9, 29, 2, 30)]
-        ordinary = WEDNESDAY_NOON + timedelta(weeks=draw.choice([*range(30), *range(45, 60)]), hours=draw.randint(0, 99))
+        week = draw.choice([*range(30), *range(45, 60)])
+        ordinary = WEDNESDAY_NOON + timedelta(weeks=week, hours=draw.randint(0, 99))
         return draw.choice(special) if draw.random() < 0.05 else ordinary
 
     ratings = [(user, movie, stars(), time()) for user, movie in sorted(pairs)]

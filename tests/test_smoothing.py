@@ -34,6 +34,7 @@ SCATTERS = {
     "a third share one x": scatter([5] * 40 + [x / 7 for x in range(80)]),
     "most share one x": scatter([5] * 90 + list(range(20))),
     "heavy tail": scatter(heavy_tailed(400)),
+    "one far outlier": scatter([*heavy_tailed(100), 1e7]),
 }
 
 
@@ -44,7 +45,7 @@ def places(points):
 
 
 def axis_of(spark, points, at):
-    return build_axis(small_table(spark, points, "x double, y double"), small_table(spark, list(zip(at)), "x double"))
+    return build_axis(small_table(spark, points + [(x, None) for x in at], "x double, y double"))
 
 
 def nearest_values(points, x0, k):
@@ -77,7 +78,7 @@ def test_neighbour_means_match_brute_force(spark, as_if_large, name):
 
 def test_neighbours_tied_with_the_last_all_count(spark):
     axis = axis_of(spark, [(1.0, 10.0), (2.0, 20.0), (3.0, 60.0), (9.0, 0.0)], [2.0])
-    assert_same_rows(neighbour_means(axis, 2).collect(), [(2.0, 3, 30.0)])
+    assert_same_rows(neighbour_means(axis, 2).where("x = 2").collect(), [(2.0, 3, 30.0)])
 
 
 @pytest.mark.parametrize("span", [Fraction(1, 2), Fraction(3, 4)], ids=str)
@@ -107,7 +108,7 @@ def test_line_through_one_distinct_x_is_level(spark):
 
 def test_no_points_give_no_values(spark):
     points = small_table(spark, [(None, 1.0), (1.0, None)], "x double, y double")
-    assert smooth_three_ways(points, small_table(spark, [(1.0,)], "x double")).isEmpty()
+    assert smooth_three_ways(points).isEmpty()
     assert trend_curve(points).isEmpty()
 
 
@@ -119,7 +120,8 @@ def test_tuning_matches_brute_force_on_the_same_resamples(spark):
     def out_of_bag_rmse(replicate, k):
         own = [row for row in drawn if row.replicate == replicate]
         bag = [(row.x, row.y) for row in own for _ in range(row.times_drawn)]
-        return math.sqrt(mean([(row.y - mean(nearest_values(bag, row.x, k))) ** 2 for row in own if not row.times_drawn]))
+        errors = [row.y - mean(nearest_values(bag, row.x, k)) for row in own if not row.times_drawn]
+        return math.sqrt(mean([error**2 for error in errors]))
 
     errors = {k: mean([out_of_bag_rmse(replicate, k) for replicate in range(1, 5)]) for k in (1, 5, 9)}
     expected = [(k, len(rows), error, error == min(errors.values())) for k, error in errors.items()]
