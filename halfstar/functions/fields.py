@@ -1,8 +1,10 @@
-"""Strict parsing of text fields: anything but plain ASCII digits gives null, never an error or a guess."""
+"""Parsing and checking fields. Anything but plain ASCII digits gives null, never an error or a guess."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from halfstar.parameters import MAX_RATING, MIN_RATING
+
 # Eighteen digits always fit a 64-bit integer.
 MAX_DIGITS = 18
 
@@ -15,3 +17,17 @@ def parse_integer(field: Column, max_digits: int = MAX_DIGITS) -> Column:
 def parse_decimal(field: Column) -> Column:
     """An integer that may go on with a point and more digits."""
     return F.when(field.rlike(rf"\A *-?[0-9]{{1,{MAX_DIGITS}}}(\.[0-9]+)? *\z"), field.try_cast("double"))
+
+
+def on_scale(rating: str = "rating") -> Column:
+    """Whether the rating is present and within the rating scale; never null."""
+    return F.coalesce(F.col(rating).between(MIN_RATING, MAX_RATING), F.lit(False))
+
+
+def rating_fault() -> Column:
+    """The first reason why a typed rating is unusable, or null if there is none."""
+    return (
+        F.when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
+        .when(~on_scale(), "bad_rating")
+        .when(F.isnull("rated_at"), "bad_time")
+    )

@@ -54,7 +54,7 @@ def backtest_by_year(
         .withColumn("fold_year", F.get(F.lit(years).cast("array<int>"), "fold"))
         .where("year <= fold_year")
         .withColumn("mu", F.get(F.lit(means).cast("array<double>"), "fold"))
-        .selectExpr("user_id", "fold", "b_i", "year = fold_year AS is_test", "rating - mu - coalesce(b_i, 0) AS residual")
+        .selectExpr("*", "year = fold_year AS is_test", "rating - mu - coalesce(b_i, 0) AS residual")
         .groupBy("user_id", "fold")
         .agg(*side_totals("residual"), F.expr("count_if(is_test AND b_i IS NULL) AS n_new_movies"))
     )

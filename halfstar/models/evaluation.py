@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import percent_label, rmse
@@ -30,6 +30,29 @@ def cumulative_scores(terms: DataFrame) -> DataFrame:
     return terms.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
 
 
+def term_gains(predictions: DataFrame) -> DataFrame:
+    """What each term contributes, measured on the same rows for all: those that have a prediction.
+
+    ``rmse_before`` and ``rmse_after`` are the scores of the earlier terms without and with it. ``rmse_without`` is the
+    score of the whole model with only this term left out, and nothing refitted.
+    """
+
+    def score(effects: Sequence[str]) -> Column:
+        return rmse(F.expr(" - ".join(["rating", "mu", *effects])))
+
+    gains = (
+        F.struct(
+            F.lit(effect).alias("term"),
+            F.count("*").alias("n_scored"),
+            score(EFFECTS[:index]).alias("rmse_before"),
+            score(EFFECTS[: index + 1]).alias("rmse_after"),
+            score(EFFECTS[:index] + EFFECTS[index + 1 :]).alias("rmse_without"),
+        )
+        for index, effect in enumerate(EFFECTS)
+    )
+    return predictions.where("prediction IS NOT NULL").agg(F.array(*gains).alias("gains")).select(F.inline("gains"))
+
+
 def coverage(terms: DataFrame) -> DataFrame:
     """One row that counts the rows with all terms and, for the others, the first term that they lack."""
     first_gap = " ".join(f"WHEN {effect} IS NULL THEN '{gap}'" for effect, gap in GAPS.items())

@@ -17,6 +17,8 @@ JOINT_PENALTY_GRID = tuple(range(11))
 # RMSEs closer than this differ by the order of summation alone, and count as tied.
 RMSE_NOISE = 1e-14
 
+SCORE = "n_scored bigint, rmse double, best boolean"
+
 
 def movie_penalty_curve(movies: MovieSides, grid: Sequence[float] = PENALTY_GRID) -> DataFrame:
     """The test RMSE of ``mu + b_i`` for each penalty of an ascending grid; ``best`` marks the first least one."""
@@ -29,7 +31,7 @@ def movie_penalty_curve(movies: MovieSides, grid: Sequence[float] = PENALTY_GRID
         squared_error(movies.mu).alias("test_squares"),
     )
     rows = [(step, float(grid[step]), *score) for (_, step), score in _sweep(centred, 1, grid).items()]
-    return small_table(centred.sparkSession, rows, "step int, penalty double, n_scored bigint, rmse double, best boolean")
+    return small_table(centred.sparkSession, rows, f"step int, penalty double, {SCORE}")
 
 
 def user_penalty_curve(
@@ -40,7 +42,7 @@ def user_penalty_curve(
     return small_table(
         rows.sparkSession,
         [(step, float(movie_penalty), float(grid[step]), *score) for (_, step), score in scores.items()],
-        "step int, movie_penalty double, penalty double, n_scored bigint, rmse double, best boolean",
+        f"step int, movie_penalty double, penalty double, {SCORE}",
     )
 
 
@@ -50,7 +52,7 @@ def penalty_surface(rows: DataFrame, movies: MovieSides, grid: Sequence[int] = J
     return small_table(
         rows.sparkSession,
         [(grid[variant], grid[step], *score) for (variant, step), score in scores.items()],
-        "movie_penalty int, user_penalty int, n_scored bigint, rmse double, best boolean",
+        f"movie_penalty int, user_penalty int, {SCORE}",
     )
 
 

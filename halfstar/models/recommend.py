@@ -30,7 +30,8 @@ def best_unrated(ratings: DataFrame, movies: DataFrame, baseline: Baseline, k: i
     ranked = materialize(ranked.selectExpr("rank - 1 AS slot", "movie_id", "b_i"))
     first_page = ranked.where(F.col("slot") < PAGE)
 
-    users = materialize(baseline.users.join(_taken(ratings, first_page), "user_id", "left").fillna(0, ["page", "taken"]))
+    users = baseline.users.join(_taken(ratings, first_page), "user_id", "left")
+    users = materialize(users.fillna(0, ["page", "taken"]))
     crowded = F.bit_count("taken") > PAGE - k
     early = _free_slots(users.where(~crowded), k).selectExpr("user_id", "b_u", "nth + 1 AS place", "slot")
 
@@ -44,7 +45,8 @@ def best_unrated(ratings: DataFrame, movies: DataFrame, baseline: Baseline, k: i
     late = _free_slots(open_pages, k).select("user_id", "b_u", place.alias("place"), "slot").where(F.col("place") <= k)
 
     chosen = lookup(early, slot=first_page).unionByName(lookup(late, slot=ranked)).where("movie_id IS NOT NULL")
-    return chosen.select("user_id", "place", "movie_id", (double(baseline.mu) + F.col("b_i") + F.col("b_u")).alias("prediction"))
+    prediction = double(baseline.mu) + F.col("b_i") + F.col("b_u")
+    return chosen.select("user_id", "place", "movie_id", prediction.alias("prediction"))
 
 
 def _taken(ratings: DataFrame, ranked: DataFrame, *carried: str) -> DataFrame:
@@ -61,4 +63,5 @@ def _free_slots(pages: DataFrame, k: int) -> DataFrame:
     """The first ``k`` slots of each page that are not taken, numbered from 0 by ``nth``."""
     bits_needed = f"least({PAGE}, {k} + bit_count(taken))"
     free_bits = f"slice(filter(sequence(0, {bits_needed} - 1), bit -> getbit(taken, bit) = 0), 1, {k})"
-    return pages.selectExpr("*", f"posexplode({free_bits}) AS (nth, bit)").withColumn("slot", F.expr(f"page * {PAGE} + bit"))
+    bits = pages.selectExpr("*", f"posexplode({free_bits}) AS (nth, bit)")
+    return bits.withColumn("slot", F.expr(f"page * {PAGE} + bit"))

@@ -51,7 +51,8 @@ class Scorer:
         terms = lookup(
             rows.withColumn("fitted_week", week), user_id=self._users, movie_id=self._movies, fitted_week=self._weeks
         )
-        return terms.select(*rows.columns, "genres", "movie_support", "user_support", double(self.mu).alias("mu"), *EFFECTS)
+        added = ("genres", "movie_support", "user_support", double(self.mu).alias("mu"), *EFFECTS)
+        return terms.select(*rows.columns, *added)
 
     def predict(self, rows: DataFrame, time: str = "rated_at", missing_as_zero: bool = False) -> DataFrame:
         """``attach`` the terms and add their unclipped sum, ``prediction``, and whether they are ``complete``.

@@ -60,6 +60,7 @@ def _error_bars(moments: DataFrame, key: str, min_support: int) -> DataFrame:
     bars = (
         moments.where(F.col("n") >= min_support)
         .selectExpr(key, "n", "total / n AS mean_rating", f"sqrt({variance} / n) AS std_error")
-        .selectExpr("*", f"mean_rating - {ERROR_BAR} * std_error AS low", f"mean_rating + {ERROR_BAR} * std_error AS high")
+        .withColumn("low", F.expr(f"mean_rating - {ERROR_BAR} * std_error"))
+        .withColumn("high", F.expr(f"mean_rating + {ERROR_BAR} * std_error"))
     )
     return number_rows(bars, ["mean_rating", key], "place").withColumn("place", F.expr("int(place)"))

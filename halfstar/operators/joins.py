@@ -8,6 +8,9 @@ from halfstar.storage.sizes import fits_in_broadcast
 # The smallest share of the rows for which Spark's frequent-items sketch can look.
 MIN_HOT_SHARE = 1e-4
 
+# With few partitions, more salts than partitions even out the load.
+MIN_SALTS = 64
+
 
 def lookup(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     """Left-join each table on the key column that names it, as in ``lookup(ratings, movie_id=movies)``.
@@ -18,9 +21,10 @@ def lookup(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     """
     large = [key for key, table in tables.items() if not fits_in_broadcast(table)]
     hot_keys = _frequent_values(rows, large) if large else {}
+    ids = [name for name in rows.columns if name.endswith("_id")]
     for key, table in tables.items():
         if key in large:
-            rows = _salted_join(rows, table, key, hot_keys[key])
+            rows = _salted_join(rows, table, key, hot_keys[key], ids)
         else:
             rows = rows.join(F.broadcast(table), key, "left")
     return rows
@@ -51,11 +55,11 @@ def _frequent_values(rows: DataFrame, keys: list[str]) -> dict[str, list]:
     return dict(zip(keys, rows.freqItems(keys, share).first()))
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_values: list) -> DataFrame:
-    # The salt is the input partition, which splits even identical rows and is the same when a task is retried.
-    salts = _shuffle_partitions(rows)
+def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_values: list, ids: list[str]) -> DataFrame:
+    # The input partition splits even identical rows. Unlike a random salt, this one is the same when a task is retried.
+    salts = max(_shuffle_partitions(rows), MIN_SALTS)
+    spread = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
     hot = F.col(key).isin([value for value in hot_values if value is not None])
-    salt = F.when(hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
-    copies = table.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
+    salted = rows.withColumn("_salt", F.when(hot | F.isnull(key), spread).otherwise(0))
+    return salted.join(copies, [key, "_salt"], "left").drop("_salt")

@@ -75,8 +75,8 @@ def rating_blocks(ratings: DataFrame, width: int = BLOCK_WIDTH) -> DataFrame:
     return (
         with_stars(ratings)
         .groupBy("user_id", block)
-        .agg(cells)
-        .selectExpr("user_id", "block", "bigint(size(cells)) AS n", "cells.movie_id AS movie_ids", "cells.rating AS stars")
+        .agg(F.count("*").alias("n"), cells)
+        .selectExpr("user_id", "block", "n", "cells.movie_id AS movie_ids", "cells.rating AS stars")
     )
 
 

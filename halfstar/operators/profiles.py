@@ -13,6 +13,7 @@ from halfstar.operators.ordering import first_rows, top_with_ties
 from halfstar.operators.totals import mean_rating, totals_by
 from halfstar.parameters import AS_OF_YEAR, MIN_GENRE_SUPPORT
 from halfstar.sources.tables import PAIR, with_stars
+from halfstar.storage.scratch import materialize_few
 
 PREVIEW_ROWS = 10
 TOP_MOVIES = 4
@@ -46,9 +47,8 @@ def summarize(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 def preview(ratings: DataFrame, movies: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` ratings by user and movie, numbered by ``place``, with their movie details."""
-    return describe_movies(first_rows(ratings, PAIR, n), movies).select(
-        "place", *ratings.columns, "title", "release_year", "genres"
-    )
+    first = materialize_few(first_rows(ratings, PAIR, n))
+    return describe_movies(first, movies).select("place", *ratings.columns, "title", "release_year", "genres")
 
 
 def describe_movies(shortlist: DataFrame, movies: DataFrame) -> DataFrame:

@@ -95,6 +95,21 @@ def train_and_test_rows(ratings: DataFrame, parameters: SplitParameters = SplitP
     return split_train_test(ratings, parameters).where("kept").drop("kept")
 
 
+def set_sizes(ratings: DataFrame, parameters: SplitParameters = SplitParameters()) -> DataFrame:
+    """The size and mean of the holdout and, within development, of train and test and what each side drops."""
+    outer = split_holdout(ratings, parameters)
+    inner = split_train_test(materialize(subset(outer, "development")), parameters)
+    label = F.expr("concat(if(kept, '', 'dropped_'), if(is_test, 'test', 'train'))")
+    holdout = outer.where("subset = 'holdout'")
+    labelled = inner.withColumn("subset", label).unionByName(holdout, allowMissingColumns=True)
+    return labelled.groupBy("subset").agg(
+        F.count("*").alias("n_ratings"),
+        F.count_distinct("user_id").alias("n_users"),
+        F.count_distinct("movie_id").alias("n_movies"),
+        F.avg("rating").alias("mean_rating"),
+    )
+
+
 def _split_bands(ratings: DataFrame, bands: list[Band], parameters: SplitParameters) -> DataFrame:
     spark = ratings.sparkSession
     band = sum(((F.col("rating") > lower.high).cast("int") for lower in bands[:-1]), F.lit(1))

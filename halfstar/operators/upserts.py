@@ -57,7 +57,7 @@ def _upsert(stored: DataFrame, incoming: DataFrame, keys: list[str], replaces: s
         incoming.selectExpr(*keys, *(f"{name} AS new_{name}" for name in values), "true AS is_incoming"),
         keys,
     )
-    outcome = f"CASE WHEN is_stored IS NULL THEN 'inserted' WHEN is_incoming AND ({replaces}) THEN 'updated' ELSE 'kept' END"
-    return both.withColumn("outcome", F.expr(outcome)).selectExpr(
+    outcome = F.when(F.isnull("is_stored"), "inserted").when(F.col("is_incoming") & F.expr(replaces), "updated")
+    return both.withColumn("outcome", outcome.otherwise("kept")).selectExpr(
         *keys, *(f"if(outcome = 'kept', {name}, new_{name}) AS {name}" for name in values), "outcome"
     )

@@ -11,8 +11,7 @@ from halfstar.operators.splits import split_holdout, split_train_test, subset
 from halfstar.parameters import SplitParameters
 from halfstar.plans.checks import require
 from halfstar.plans.ingest import ingest
-from halfstar.sources.tables import PAIR
-from halfstar.sources.text_files import RATING_COLUMNS
+from halfstar.sources.tables import PAIR, RATING_COLUMNS
 from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.stages import Stages
 

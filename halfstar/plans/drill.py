@@ -57,12 +57,12 @@ def describe_build(study: Study) -> DataFrame:
     """
     score, tables, reused = study.holdout_score, study.final_model.tables, study.results.reused
 
-    def row(table: DataFrame, stage: str, was_reused: bool, n_rows: str, figure: str) -> DataFrame:
-        return table.selectExpr(f"'{stage}' AS stage", f"{was_reused} AS reused", f"{n_rows} AS n_rows", f"{figure} AS figure")
+    def row(table: DataFrame, stage: str, kept: bool, figure: str, n_rows: str = "count(*)") -> DataFrame:
+        return table.selectExpr(f"'{stage}'", str(kept), n_rows, figure).toDF("stage", "reused", "n_rows", "figure")
 
+    split = row(study.holdout, "split", reused["split/development"] and reused["split/holdout"], "double(NULL)")
     terms = [
-        row(tables[term].where("n > 0"), term, reused[f"model/{term}"], "count(*)", f"sqrt(avg({effect} * {effect}))")
+        row(tables[term].where("n > 0"), term, reused[f"model/{term}"], f"sqrt(avg({effect} * {effect}))")
         for term, (_, effect) in TERMS.items()
     ]
-    split = row(study.holdout, "split", reused["split/development"] and reused["split/holdout"], "count(*)", "double(NULL)")
-    return reduce(DataFrame.unionByName, [split, *terms, row(score, "score", reused["score"], "n_scored", "rmse")])
+    return reduce(DataFrame.unionByName, [split, *terms, row(score, "score", reused["score"], "rmse", "n_scored")])

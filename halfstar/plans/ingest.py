@@ -10,21 +10,14 @@ from halfstar.concurrency import concurrently
 from halfstar.functions.measures import sum_or_zero
 from halfstar.operators.joins import enrich
 from halfstar.plans.checks import require
-from halfstar.sources.tables import PAIR, small_table
-from halfstar.sources.text_files import (
-    MOVIE_COLUMNS,
-    RATING_COLUMNS,
-    file_name,
-    parse_movie_lines,
-    parse_rating_lines,
-    read_lines,
-    read_movie_files,
-    read_rating_files,
-    reject_conflicts,
-)
+from halfstar.sources.screening import rejected_rating_lines, screen_movie_lines, screen_rating_lines
+from halfstar.sources.tables import MOVIE_COLUMNS, RATING_COLUMNS, small_table
+from halfstar.sources.text_files import file_name, read_lines, read_movie_files, read_rating_files
 from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.stages import Stages
 
+RECONCILIATION = "n_lines bigint, n_rejected bigint, n_superseded bigint, n_ratings bigint"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -53,22 +46,27 @@ def load_movies(spark: SparkSession, movies_dir: str, output_dir: str) -> DataFr
 
 
 def validate_files(spark: SparkSession, ratings_dir: str, movies_dir: str, output_dir: str) -> DataFrame:
-    """Write and return the unusable lines of a delivery with their reasons, and write how many each reason has."""
+    """Write the unusable lines of a delivery with their reasons, and how many each reason has."""
     stages = Stages.for_inputs(spark, output_dir, ratings_dir, movies_dir)
     with scratch_scope(spark):
-        rating_lines, movie_lines = _screen(stages, ratings_dir, movies_dir)
-        return quarantine_lines(stages, ratings=rating_lines, movies=movie_lines)
+        rating_lines = rejected_rating_lines(read_lines(spark.read, ratings_dir))
+        return quarantine_lines(stages, ratings=rating_lines, movies=screened_movies(stages, movies_dir))
 
 
 def ingest_files(spark: SparkSession, ratings_dir: str, movies_dir: str, output_dir: str) -> DataFrame:
-    """Write and return one validated rating for each user and movie, with title, year and genres."""
+    """Write one validated rating for each user and movie, with title, year and genres."""
     with scratch_scope(spark):
         return ingest(Stages.for_inputs(spark, output_dir, ratings_dir, movies_dir), ratings_dir, movies_dir).ratings
 
 
 def ingest(stages: Stages, ratings_dir: str, movies_dir: str) -> Delivery:
     """The steps of ``ingest_files``, for jobs that go on from there. Fails if the line counts do not add up."""
-    rating_lines, movie_lines = _screen(stages, ratings_dir, movies_dir)
+    raw_lines = read_lines(stages.spark.read, ratings_dir)
+    rating_lines, movie_lines = concurrently(
+        stages.spark,
+        lambda: stages.table("screened/ratings", lambda: screen_rating_lines(raw_lines)),
+        lambda: screened_movies(stages, movies_dir),
+    )
 
     def accept() -> tuple[DataFrame, DataFrame]:
         movies = accepted_movies(stages, movie_lines)
@@ -78,75 +76,37 @@ def ingest(stages: Stages, ratings_dir: str, movies_dir: str) -> Delivery:
     (ratings, movies), quarantine = concurrently(
         stages.spark, accept, lambda: quarantine_lines(stages, ratings=rating_lines, movies=movie_lines)
     )
-    reconciliation = stages.table(
-        "reconciliation",
-        lambda: _reconcile(read_lines(stages.spark.read, ratings_dir), rating_lines, quarantine, ratings),
-    )
+    reconciliation = stages.table("reconciliation", lambda: _reconcile(raw_lines, rating_lines, quarantine, ratings))
     return Delivery(ratings, movies, quarantine, reconciliation)
 
 
-def screen_rating_lines(lines: DataFrame) -> DataFrame:
-    """Parse the lines once and reduce them to one row for each accepted pair and each rejected text of a file.
-
-    ``n_lines`` counts the lines behind a row. Of a pair's ratings the latest stands, then the highest.
-    """
-    pair = [F.expr(f"if(reason IS NULL, {name}, NULL) AS {name}") for name in PAIR]
-    rejected = [F.expr(f"if(reason IS NULL, NULL, {name}) AS {name}") for name in ("path", "line")]
-    return (
-        parse_rating_lines(lines)
-        .groupBy(*pair, "reason", *rejected)
-        .agg(F.count("*").alias("n_lines"), F.expr("max(struct(rated_at, rating)) AS latest"))
-        .select(*PAIR, "latest.rating", "latest.rated_at", "reason", "path", "line", "n_lines")
-    )
-
-
-def screen_movie_lines(lines: DataFrame) -> DataFrame:
-    """One parsed and judged row for each distinct text of a file, with the number ``n_lines`` of its copies."""
-    return reject_conflicts(parse_movie_lines(lines.groupBy("path", "line").agg(F.count("*").alias("n_lines"))))
-
-
 def screened_movies(stages: Stages, movies_dir: str) -> DataFrame:
     return stages.table("screened/movies", lambda: screen_movie_lines(read_lines(stages.spark.read, movies_dir)))
 
 
 def accepted_movies(stages: Stages, movie_lines: DataFrame) -> DataFrame:
-    return stages.table("delivered_movies", lambda: movie_lines.where("reason IS NULL").select(MOVIE_COLUMNS).distinct())
+    return stages.table("delivered_movies", movie_lines.where("reason IS NULL").select(MOVIE_COLUMNS).distinct)
 
 
 def quarantine_lines(stages: Stages, **screened: DataFrame) -> DataFrame:
     """Store the rejected lines of each named source as ``quarantine``, and their numbers as ``quarantine_counts``."""
-
-    def rejected() -> DataFrame:
-        sources = (
-            lines.where("reason IS NOT NULL").select(
-                F.lit(source).alias("source"), file_name().alias("file_name"), "line", "reason", "n_lines"
-            )
-            for source, lines in screened.items()
-        )
-        lines = reduce(DataFrame.unionByName, sources)
-        return lines.groupBy("source", "file_name", "line", "reason").agg(F.sum("n_lines").alias("n_copies"))
-
-    quarantine = stages.table("quarantine", rejected)
-    stages.table("quarantine_counts", lambda: quarantine.groupBy("source", "reason").agg(F.sum("n_copies").alias("n_lines")))
+    columns = (file_name().alias("file_name"), "line", "reason", "n_lines")
+    sources = (lines.select(F.lit(source).alias("source"), *columns) for source, lines in screened.items())
+    rejected = reduce(DataFrame.unionByName, sources).where("reason IS NOT NULL")
+    distinct = rejected.groupBy("source", "file_name", "line", "reason").agg(F.sum("n_lines").alias("n_copies"))
+    quarantine = stages.table("quarantine", lambda: distinct)
+    counts = quarantine.groupBy("source", "reason").agg(F.sum("n_copies").alias("n_lines"))
+    stages.table("quarantine_counts", lambda: counts)
     return quarantine
 
 
-def _screen(stages: Stages, ratings_dir: str, movies_dir: str) -> list[DataFrame]:
-    return concurrently(
-        stages.spark,
-        lambda: stages.table("screened/ratings", lambda: screen_rating_lines(read_lines(stages.spark.read, ratings_dir))),
-        lambda: screened_movies(stages, movies_dir),
-    )
-
-
 def _reconcile(raw_lines: DataFrame, screened: DataFrame, quarantine: DataFrame, ratings: DataFrame) -> DataFrame:
     """Count the files afresh and hold the count against the tables as they were written."""
-    counts = raw_lines.agg(
-        F.count("*").alias("n_lines"),
-        quarantine.where("source = 'ratings'").agg(sum_or_zero("n_copies")).scalar().alias("n_rejected"),
-        screened.where("reason IS NULL").agg(sum_or_zero(F.col("n_lines") - 1)).scalar().alias("n_superseded"),
-        ratings.agg(F.count("*")).scalar().alias("n_ratings"),
+    n_lines, *fates = raw_lines.agg(
+        F.count("*"),
+        quarantine.where("source = 'ratings'").agg(sum_or_zero("n_copies")).scalar(),
+        screened.where("reason IS NULL").agg(sum_or_zero(F.col("n_lines") - 1)).scalar(),
+        ratings.agg(F.count("*")).scalar(),
     ).first()
-    require(counts.n_lines == counts.n_rejected + counts.n_superseded + counts.n_ratings, f"lines went astray: {counts}")
-    schema = "n_lines bigint, n_rejected bigint, n_superseded bigint, n_ratings bigint"
-    return small_table(ratings.sparkSession, [counts], schema)
+    require(n_lines == sum(fates), f"of {n_lines} lines, {fates} were rejected, superseded and written")
+    return small_table(ratings.sparkSession, [(n_lines, *fates)], RECONCILIATION)

@@ -34,10 +34,10 @@ def merge_movies(spark: SparkSession, data_dir: str, movies_dir: str, output_dir
     stages = Stages.for_inputs(spark, output_dir, movies_dir)
     catalogue = StoredTable(spark, f"{output_dir}/merged_movies")
     with scratch_scope(spark):
-        lines = screened_movies(stages, movies_dir)
+        stored, lines = _current(catalogue, data_dir, "movies"), screened_movies(stages, movies_dir)
         merged, _ = concurrently(
             spark,
-            lambda: catalogue.write(upsert_movies(_current(catalogue, data_dir, "movies"), accepted_movies(stages, lines))),
+            lambda: catalogue.write(upsert_movies(stored, accepted_movies(stages, lines))),
             lambda: quarantine_lines(stages, movies=lines),
         )
     return merged

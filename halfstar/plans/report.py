@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently
 from halfstar.models.baselines import best_shrunk_movies, outstanding_movies
@@ -75,6 +76,9 @@ def _analysis(study: Study) -> Tables:
     """The evidence for and against each term, from train and test."""
     movies, parameters = study.movies, study.parameters
 
+    def centred_train() -> DataFrame:
+        return study.train.withColumn("rating", F.col("rating") - study.movie_sides.mu)
+
     def rate_smoothers() -> DataFrame:
         return rate_smoother_scores(study.train_and_test, movies, study.tuned_fit.baseline, parameters.as_of_year)
 
@@ -84,6 +88,8 @@ def _analysis(study: Study) -> Tables:
         "best_shrunk_movies": lambda: best_shrunk_movies(study.movie_sides, movies, study.movie_penalty),
         "movie_penalty_curve": lambda: study.movie_penalty_curve,
         "user_penalty_curve": lambda: study.user_penalty_curve,
+        "train_rate_trend": lambda: rate_trend(centred_train(), movies, parameters.as_of_year),
+        "train_weekly_trend": lambda: weekly_trend(centred_train()),
         "combination_scores": lambda: combination_scores(study.movie_sides, movies, parameters.min_genre_support),
         "genre_scores": lambda: genre_scores_on_mean(study.movie_sides, movies),
         "rate_smoothers": rate_smoothers,

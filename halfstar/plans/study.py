@@ -13,8 +13,7 @@ from halfstar.models.scoring import Scorer
 from halfstar.models.sides import MovieSides, movie_sides
 from halfstar.operators.splits import split_holdout, subset, train_and_test_rows
 from halfstar.parameters import ModelParameters, SplitParameters
-from halfstar.sources.tables import read_movies, read_ratings, table_path
-from halfstar.sources.text_files import RATING_COLUMNS
+from halfstar.sources.tables import RATING_COLUMNS, read_movies, read_ratings, table_path
 from halfstar.storage.stages import Stages
 
 

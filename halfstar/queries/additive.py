@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.models.evaluation import error_slices, support_sweep
+from halfstar.models.evaluation import error_slices, support_sweep, term_gains
+from halfstar.models.scoring import EFFECTS
 from halfstar.parameters import ModelParameters
 from halfstar.plans.drill import restart_drill
 from halfstar.plans.holdout import coverage_before_and_after_refit, score_tables
@@ -11,6 +12,7 @@ from halfstar.plans.models import fit_and_save, score_requests
 from halfstar.plans.study import Study
 from halfstar.queries import sql
 from halfstar.queries.baselines import BASELINE_SCORES
+from halfstar.sources.tables import PAIR
 from halfstar.storage.scratch import scratch_folder
 
 FINAL_MODEL = f"""{sql.HOLDOUT}, {sql.additive_model("final", "development")},
@@ -61,6 +63,33 @@ FROM predicted
 """
 
 
+def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows behind the headline figure: each holdout rating with its six terms and their sum."""
+    predictions = Study.of_tables(spark, data_dir).holdout_predictions
+    return predictions.select(*PAIR, "rating", "mu", *EFFECTS, "prediction")
+
+
+HOLDOUT_PREDICTIONS_SQL = f"""
+WITH {FINAL_MODEL} SELECT user_id, movie_id, rating, mu, b_i, b_u, b_r, b_d, b_g, prediction FROM predicted
+"""
+
+
+def holdout_term_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms earn their place. Unlike the leaderboard's steps, all are scored on the same holdout rows."""
+    return term_gains(Study.of_tables(spark, data_dir).holdout_predictions)
+
+
+HOLDOUT_TERM_GAINS_SQL = f"""
+WITH {FINAL_MODEL},
+terms(nth, term) AS (VALUES (1, 'b_i'), (2, 'b_u'), (3, 'b_r'), (4, 'b_d'), (5, 'b_g')),
+scored AS (SELECT rating, prediction, [mu, b_i, b_u, b_r, b_d, b_g] AS parts FROM predicted)
+SELECT term, count(rating) AS n_scored, {sql.rmse("rating - list_sum(parts[:nth])")} AS rmse_before,
+       {sql.rmse("rating - list_sum(parts[:nth + 1])")} AS rmse_after,
+       {sql.rmse("rating - prediction + parts[nth + 1]")} AS rmse_without
+FROM terms LEFT JOIN scored ON prediction IS NOT NULL GROUP BY term
+"""
+
+
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The RMSE of ten models, from the mean alone to the final one on the holdout."""
     return select_model(spark, data_dir, scratch_folder(spark, "leaderboard"))
@@ -95,7 +124,8 @@ HOLDOUT_COVERAGE_SQL = f"""
 WITH {FINAL_MODEL}, {sql.train_test_split("development")}, {sql.additive_model("early", "train")},
 {sql.model_terms("attempted", "early", "holdout")},
 gaps AS (
-    SELECT fitted_on, list_position([b_i IS NULL, b_u IS NULL, b_r IS NULL, b_d IS NULL, b_g IS NULL, true], true) AS gap
+    SELECT fitted_on,
+           list_position([b_i IS NULL, b_u IS NULL, b_r IS NULL, b_d IS NULL, b_g IS NULL, true], true) AS gap
     FROM (SELECT 'train' AS fitted_on, * FROM attempted UNION ALL SELECT 'development', * FROM predicted)
 ),
 fits(fitted_on) AS (VALUES ('train'), ('development'))

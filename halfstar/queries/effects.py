@@ -91,4 +91,6 @@ def joint_regularized_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def least_squares_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordinary least-squares fit of one effect for each movie and user."""
     output_dir = scratch_folder(spark, "least-squares")
-    return fit_joint_effects(spark, data_dir, output_dir, movie_penalty=0, user_penalty=0, tolerance=LEAST_SQUARES_TOLERANCE)
+    return fit_joint_effects(
+        spark, data_dir, output_dir, movie_penalty=0, user_penalty=0, tolerance=LEAST_SQUARES_TOLERANCE
+    )

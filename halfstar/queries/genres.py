@@ -117,19 +117,21 @@ WITH {sql.TRAIN_AND_TEST},
 train_mean AS (SELECT avg(rating) AS mu FROM train),
 fit_leftover AS (SELECT genres, rating - mu AS residual FROM train JOIN movies USING (movie_id), train_mean),
 entries AS MATERIALIZED (
-    FROM (SELECT user_id, movie_id, rating - mu AS residual, {PIECES} FROM test JOIN movies USING (movie_id), train_mean)
+    FROM (SELECT *, rating - mu AS residual, {PIECES} FROM test JOIN movies USING (movie_id), train_mean)
     JOIN ({GENRE_EFFECTS}) USING (genre)
 ),
 cases AS (
     SELECT if(grouping(user_id) = 1, 'movie', 'rating') AS grain, arg_min(residual, user_id) AS residual,
-           avg(duplicated_effect) AS duplicated_mean, avg(shared_effect) AS shared_mean, sum(shared_effect) AS shared_sum
+           avg(duplicated_effect) AS duplicated_mean, avg(shared_effect) AS shared_mean,
+           sum(shared_effect) AS shared_sum
     FROM entries GROUP BY GROUPING SETS ((movie_id, user_id), (movie_id))
 ),
 methods(method) AS (VALUES ('duplicated_mean'), ('shared_mean'), ('shared_sum')),
 grains(grain) AS (VALUES ('rating'), ('movie'))
 SELECT method, grain, count(effect) AS n_scored, {sql.rmse("residual - effect")} AS rmse
 FROM methods CROSS JOIN grains
-LEFT JOIN (UNPIVOT cases ON duplicated_mean, shared_mean, shared_sum INTO NAME method VALUE effect) USING (method, grain)
+LEFT JOIN (UNPIVOT cases ON duplicated_mean, shared_mean, shared_sum INTO NAME method VALUE effect)
+    USING (method, grain)
 GROUP BY method, grain
 """
 

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.operators.matrix import crosstab_cells, crosstab_columns, crosstab_wide, presence_grid, rating_vectors
+from halfstar.operators.matrix import (
+    BLOCK_WIDTH,
+    crosstab_cells,
+    crosstab_columns,
+    crosstab_wide,
+    presence_grid,
+    rating_blocks,
+    rating_vectors,
+)
 from halfstar.queries import sql
 from halfstar.queries.profiles import MOST_RATED_MOVIES_SQL
 from halfstar.sources.tables import read_movies, read_ratings
@@ -58,3 +66,16 @@ WITH {sql.RATED}
 SELECT user_id, count(*) AS n, list(movie_id ORDER BY movie_id) AS movie_ids, list(rating ORDER BY movie_id) AS stars
 FROM rated GROUP BY user_id
 """
+
+
+def user_rating_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole matrix in rows of bounded length, for when some user's full row would not fit in memory."""
+    return rating_blocks(read_ratings(spark, data_dir))
+
+
+USER_RATING_BLOCKS_SQL = f"""
+WITH {sql.RATED}
+SELECT user_id, (movie_id & -{BLOCK_WIDTH}) // {BLOCK_WIDTH} AS block, count(*) AS n,
+       list(movie_id ORDER BY movie_id) AS movie_ids, list(rating ORDER BY movie_id) AS stars
+FROM rated GROUP BY user_id, block
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.operators.sampling import bootstrap
-from halfstar.operators.splits import band_balance, split_holdout, split_train_test, stable_holdout
+from halfstar.operators.splits import band_balance, set_sizes, split_holdout, split_train_test, stable_holdout
 from halfstar.queries import sql
 from halfstar.sources.tables import PAIR, read_stars
 from halfstar.storage.scratch import materialize
@@ -46,6 +46,23 @@ def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 TRAIN_TEST_SPLIT_SQL = f"WITH {sql.TRAIN_AND_TEST} SELECT user_id, movie_id, rating, side, kept FROM sided"
 
 
+def split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many ratings, users and movies end up in each set after both splits, and how many are dropped."""
+    return set_sizes(read_stars(spark, data_dir))
+
+
+SPLIT_SIZES_SQL = f"""
+WITH {sql.HOLDOUT}, {sql.train_test_split("development")}
+SELECT subset, count(*) AS n_ratings, count(DISTINCT user_id) AS n_users, count(DISTINCT movie_id) AS n_movies,
+       avg(rating) AS mean_rating
+FROM (
+    SELECT user_id, movie_id, rating, if(kept, side, 'dropped_' || side) AS subset FROM sided
+    UNION ALL SELECT user_id, movie_id, rating, 'holdout' FROM holdout
+)
+GROUP BY subset
+"""
+
+
 def bootstrap_movie_resamples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty-five resamples of the rated movies; those that a resample misses can validate it."""
     movies = materialize(read_stars(spark, data_dir).select("movie_id").distinct())

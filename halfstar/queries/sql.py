@@ -170,7 +170,9 @@ def additive_model(
     FROM {name}_rows WHERE release_year < 2023 GROUP BY movie_id, release_year
 ),
 {neighbour_means(f"{name}_rate_means", f"{name}_rates", f"{name}_rates", neighbours[0])},
-{name}_rate AS MATERIALIZED (SELECT movie_id, n AS n_rate, knn AS b_r FROM {name}_rates JOIN {name}_rate_means USING (x)),
+{name}_rate AS MATERIALIZED (
+    SELECT movie_id, n AS n_rate, knn AS b_r FROM {name}_rates JOIN {name}_rate_means USING (x)
+),
 {name}_weeks AS MATERIALIZED (
     SELECT week, count(*) AS n, epoch(week) AS x, avg(residual - b_r) AS y
     FROM {name}_rows JOIN {name}_rate USING (movie_id) WHERE week IS NOT NULL GROUP BY week

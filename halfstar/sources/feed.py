@@ -3,25 +3,16 @@
 All deliveries of an event are equal in every column, ``received_at`` included.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from halfstar.functions.measures import on_scale
+from halfstar.functions.fields import rating_fault
 
 
 def valid_events(events: DataFrame) -> DataFrame:
     """The events that have a user, a movie, a time and a rating on the scale."""
-    return events.where(_fault().isNull())
+    return events.where(rating_fault().isNull())
 
 
 def invalid_events(events: DataFrame) -> DataFrame:
     """All other events, each once, with the first ``reason`` that applies."""
-    return events.withColumn("reason", _fault()).where("reason IS NOT NULL").distinct()
-
-
-def _fault() -> Column:
-    return (
-        F.when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
-        .when(~on_scale(), "bad_rating")
-        .when(F.isnull("rated_at"), "bad_time")
-    )
+    return events.withColumn("reason", rating_fault()).where("reason IS NOT NULL").distinct()

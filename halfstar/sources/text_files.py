@@ -6,21 +6,21 @@
 A file too large for one writer may come in parts, as a subfolder ``file_name=<name>``.
 """
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.functions.dates import from_epoch_seconds
-from halfstar.functions.fields import parse_decimal, parse_integer
-from halfstar.functions.measures import on_scale
+from halfstar.functions.fields import parse_decimal, parse_integer, rating_fault
 from halfstar.functions.titles import release_year, without_year
-from halfstar.operators.joins import lookup
-from halfstar.storage.scratch import materialize
+from halfstar.sources.tables import MOVIE_COLUMNS, RATING_COLUMNS
 
 FIELD_SEPARATOR = "::"
 LINES = "line string"
-RATING_COLUMNS = ["user_id", "movie_id", "rating", "rated_at"]
-MOVIE_COLUMNS = ["movie_id", "title", "release_year", "genres"]
+MOVIE_FIELDS = ["movie_id", "title", "genres"]
 
 # Ten digits of seconds reach the year 2286; anything longer is taken for milliseconds or worse.
 EPOCH_DIGITS = 10
@@ -52,45 +52,35 @@ def file_name(path: str = "path") -> Column:
     return F.when(folder != "", unescape(unescape(folder))).otherwise(unescape(F.substring_index(path, "/", -1)))
 
 
+def split_fields(lines: DataFrame, names: Sequence[str], separator: str = FIELD_SEPARATOR) -> DataFrame:
+    """Add the line's leading fields as text columns, null where it has too few, and their full count ``n_fields``."""
+    named = {name: F.get("_fields", index) for index, name in enumerate(names)}
+    fields = lines.withColumn("_fields", F.split("line", re.escape(separator)))
+    return fields.withColumns({**named, "n_fields": F.size("_fields")}).drop("_fields")
+
+
 def parse_rating_lines(lines: DataFrame) -> DataFrame:
     """Add the ``RATING_COLUMNS`` and the first ``reason`` for which the line is unusable, if any."""
-    parsed = _with_fields(lines).withColumns(
+    parsed = split_fields(lines, RATING_COLUMNS).withColumns(
         {
-            "user_id": parse_integer(F.get("fields", 0)),
-            "movie_id": parse_integer(F.get("fields", 1)),
-            "rating": parse_decimal(F.get("fields", 2)),
-            "rated_at": from_epoch_seconds(parse_integer(F.get("fields", 3), EPOCH_DIGITS)),
+            "user_id": parse_integer(F.col("user_id")),
+            "movie_id": parse_integer(F.col("movie_id")),
+            "rating": parse_decimal(F.col("rating")),
+            "rated_at": from_epoch_seconds(parse_integer(F.col("rated_at"), EPOCH_DIGITS)),
         }
     )
-    reason = (
-        F.when(F.size("fields") != 4, "field_count")
-        .when(F.isnull("user_id") | F.isnull("movie_id"), "bad_id")
-        .when(~on_scale(), "bad_rating")
-        .when(F.isnull("rated_at"), "bad_time")
-    )
-    return parsed.withColumn("reason", reason).drop("fields")
+    reason = F.when(F.col("n_fields") != len(RATING_COLUMNS), "field_count").otherwise(rating_fault())
+    return parsed.withColumn("reason", reason).drop("n_fields")
 
 
 def parse_movie_lines(lines: DataFrame) -> DataFrame:
     """Add the ``MOVIE_COLUMNS`` and the first ``reason`` for which the line on its own is unusable, if any."""
-    parsed = _with_fields(lines).withColumns(
+    parsed = split_fields(lines, MOVIE_FIELDS).withColumns(
         {
-            "movie_id": parse_integer(F.get("fields", 0)),
-            "title": without_year(F.get("fields", 1)),
-            "release_year": release_year(F.get("fields", 1)),
-            "genres": F.get("fields", 2),
+            "movie_id": parse_integer(F.col("movie_id")),
+            "title": without_year(F.col("title")),
+            "release_year": release_year(F.col("title")),
         }
     )
-    reason = F.when(F.size("fields") != 3, "field_count").when(F.isnull("movie_id"), "bad_id")
-    return parsed.withColumn("reason", reason).drop("fields")
-
-
-def reject_conflicts(movie_lines: DataFrame) -> DataFrame:
-    """Give the reason ``conflict`` to all parsed lines of a movie that is described in more than one way."""
-    texts = movie_lines.where("reason IS NULL").groupBy("movie_id").agg(F.expr("min(line) <> max(line) AS disputed"))
-    marked = lookup(movie_lines, movie_id=materialize(texts.where("disputed")))
-    return marked.withColumn("reason", F.expr("coalesce(reason, if(disputed, 'conflict', NULL))")).drop("disputed")
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("fields", F.split("line", FIELD_SEPARATOR))
+    reason = F.when(F.col("n_fields") != len(MOVIE_FIELDS), "field_count").when(F.isnull("movie_id"), "bad_id")
+    return parsed.withColumn("reason", reason).drop("n_fields")

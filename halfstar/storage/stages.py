@@ -1,6 +1,7 @@
 """Stored steps of a job, so that a rerun does only what is missing or out of date."""
 
 import hashlib
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
@@ -10,6 +11,8 @@ from halfstar import __version__
 from halfstar.storage.scratch import scratch_folder
 from halfstar.storage.stored import StoredTable, tag_of
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stages:
@@ -52,6 +55,7 @@ class Stages:
         part = table.newest_part()
         current = part is not None and tag_of(part) == self.fingerprint
         self.reused[self.prefix + name] = current
+        log.info("%s %s", "reusing" if current else "building", table.folder)
         return table.read([part]) if current else table.write(build(), self.fingerprint)
 
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from halfstar.concurrency import concurrently
-from halfstar.sources.tables import RATINGS
-from halfstar.sources.text_files import RATING_COLUMNS, file_name, parse_rating_lines, read_lines
+from halfstar.sources.tables import RATING_COLUMNS, RATINGS
+from halfstar.sources.text_files import file_name, parse_rating_lines, read_lines
 from halfstar.storage.scratch import materialize
 from halfstar.streaming.job import StreamJob, batch_tag, update
 

@@ -62,7 +62,8 @@ class MovieEffects(FeedJob):
             return (
                 with_movie_effects(totals, self.penalty)
                 .join(self.movies, "movie_id", "left")
-                .select(*added.columns, F.expr("total / n AS mean_rating"), "b_i", rating_rate(self.as_of_year).alias("rate"))
+                .withColumn("rate", rating_rate(self.as_of_year))
+                .selectExpr(*added.columns, "total / n AS mean_rating", "b_i", "rate")
             )
 
         update(self.effects, tag, change)
@@ -78,10 +79,8 @@ class ModelMonitor(FeedJob):
         super().__init__(spark, inbox, output_dir)
         self.scorer = Scorer(load_model(spark, model_dir), movies)
         self.scored_events = self.table("scored_events")
-        self.weeks = self.table(
-            "weekly_errors",
-            "week date, n_events bigint, n_complete bigint, total double, squares double, mean_error double, rmse double",
-        )
+        sums = "n_events bigint, n_complete bigint, total double, squares double"
+        self.weeks = self.table("weekly_errors", f"week date, {sums}, mean_error double, rmse double")
 
     def take(self, events: DataFrame, tag: str) -> None:
         scored = self.scorer.predict(events, missing_as_zero=True)

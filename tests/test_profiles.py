@@ -38,9 +38,8 @@ def test_distinct_counts_are_close_in_every_period(spark, data_dir):
 
 
 def test_distinct_counts_stay_close_far_beyond_the_size_of_a_sketch(spark):
-    ratings = spark.range(600_000).selectExpr(
-        "id div 2 * 4294967296 AS user_id", "id % 2 AS movie_id", "3D AS rating", "CAST(NULL AS timestamp_ntz) AS rated_at"
-    )
+    pairs = spark.range(600_000).selectExpr("id div 2 * 4294967296 AS user_id", "id % 2 AS movie_id")
+    ratings = pairs.selectExpr("*", "3D AS rating", "CAST(NULL AS timestamp_ntz) AS rated_at")
     assert_close_counts(distinct_counts_by_year(ratings).collect(), [("all", 600_000, 300_000, 2)])
 
 

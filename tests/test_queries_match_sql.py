@@ -1,28 +1,20 @@
 """Every query that has a SQL definition returns what DuckDB makes of that definition."""
 
-import importlib
-import pkgutil
+import inspect
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
-import halfstar.queries
+from halfstar.queries import all_queries
 from tests.datasets import DATASETS, write_tables
 from tests.support import AS_IF_LARGE, assert_matches_sql, session_settings
 
-
-def queries_with_sql() -> dict[str, tuple]:
-    found = {}
-    for module_info in pkgutil.iter_modules(halfstar.queries.__path__, "halfstar.queries."):
-        members = vars(importlib.import_module(module_info.name))
-        for name, query in members.items():
-            if callable(query) and f"{name.upper()}_SQL" in members:
-                found[name] = (query, members[f"{name.upper()}_SQL"])
-    return found
-
-
-QUERIES = queries_with_sql()
+QUERIES = {
+    name: (query, sql)
+    for name, query in all_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+}
 
 
 @pytest.fixture(scope="module", params=["sample", *DATASETS])

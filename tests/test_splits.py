@@ -4,7 +4,6 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
-import pytest
 from pyspark.sql import functions as F
 
 from halfstar.functions.draws import draw_order
@@ -95,4 +94,5 @@ def test_movie_resamples_do_not_depend_on_row_order(spark, sample_dir):
     resamples = bootstrap_movie_resamples(spark, sample_dir).collect()
     movies = read_stars(spark, sample_dir).select("movie_id").distinct().orderBy(F.desc("movie_id"))
     assert len(resamples) == 25 * movies.count()
-    assert_same_rows(resamples, [(*row, not row.times_drawn) for row in sampling.bootstrap(movies, "movie_id").collect()])
+    reordered = sampling.bootstrap(movies, "movie_id").collect()
+    assert_same_rows(resamples, [(*row, not row.times_drawn) for row in reordered])
