@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.dates import from_epoch_seconds, nearest_week
 from halfstar.functions.draws import draw_uniform, poisson_count
-from halfstar.functions.fields import parse_decimal, parse_integer
+from halfstar.functions.fields import on_scale, parse_decimal, parse_integer
 from halfstar.functions.genres import count_genres
-from halfstar.functions.measures import on_scale, percent_label, rating_rate
+from halfstar.functions.measures import percent_label, rating_rate
 from halfstar.functions.titles import release_year, without_article, without_year
 from halfstar.sources.tables import small_table
 
