@@ -26,6 +26,7 @@ from halfstar.smoothing.axis import attach_smoothed, build_axis
 from halfstar.smoothing.neighbours import chosen_neighbours, neighbour_means, tune_neighbours
 from halfstar.sources.tables import small_table, with_stars
 from halfstar.storage.scratch import materialize
+from halfstar.storage.sizes import fits_in_broadcast
 from halfstar.storage.stages import Stages
 from halfstar.storage.stored import StoredTable
 
@@ -138,13 +139,7 @@ class ModelFit:
 
     def four_term_residuals(self, rows: DataFrame) -> DataFrame:
         """Add ``genres`` and the ``residual`` after the mean, movie, user and rate terms; null if one is missing."""
-        terms = lookup(
-            rows,
-            user_id=self.user_effects.select("user_id", "b_u"),
-            movie_id=self.rate_effects.select("movie_id", "b_i", "b_r", "genres"),
-        )
-        residual = F.expr("rating - b_i - b_u - b_r") - double(self.mu)
-        return terms.select(*rows.columns, "genres", residual.alias("residual"))
+        return self._less_movie_terms(self._with_user_effects(rows))
 
     @shared_property
     def k_week(self) -> int:
@@ -173,11 +168,23 @@ class ModelFit:
 
         return self._store("genres", average)
 
+    def _with_user_effects(self, rows: DataFrame) -> DataFrame:
+        return lookup(rows, user_id=self.user_effects.select("user_id", "b_u"))
+
+    def _less_movie_terms(self, rows: DataFrame) -> DataFrame:
+        terms = lookup(rows, movie_id=self.rate_effects.select("movie_id", "b_i", "b_r", "genres"))
+        return terms.withColumn("residual", F.expr("rating - b_i - b_u - b_r") - double(self.mu))
+
+    @shared_property
+    def _ratings_with_b_u(self) -> DataFrame:
+        """Two passes read these rows, so they are written out if making them takes a shuffle."""
+        rows = self._with_user_effects(self.ratings)
+        return rows if fits_in_broadcast(self.user_effects.drop("n")) else materialize(rows)
+
     @shared_property
     def _rate_points(self) -> DataFrame:
-        rows = lookup(self.ratings, user_id=self.user_effects.select("user_id", "b_u"))
         points = (
-            totals_by(rows, "movie_id", value=F.expr("rating - b_u") - double(self.mu))
+            totals_by(self._ratings_with_b_u, "movie_id", value=F.expr("rating - b_u") - double(self.mu))
             .join(self.movie_effects.select("movie_id", "b_i"), "movie_id")
             .join(self.movies, "movie_id")
             .withColumn("x", rating_rate(self.parameters.as_of_year))
@@ -188,7 +195,7 @@ class ModelFit:
     @shared_property
     def _cells(self) -> DataFrame:
         """Totals of the four-term residuals by genres and week, which serve both of the remaining terms."""
-        residuals = self.four_term_residuals(self.ratings.where("rated_at IS NOT NULL"))
+        residuals = self._less_movie_terms(self._ratings_with_b_u.where("rated_at IS NOT NULL"))
         return materialize(totals_by(residuals, "genres", nearest_week("rated_at").alias("week"), value="residual"))
 
     @shared_property

@@ -58,7 +58,7 @@ def _score_smoothers(base: str, totals: DataFrame, rows: DataFrame) -> DataFrame
     """Smooth the train means of ``totals`` against ``x``, each an unweighted point, and score the test side."""
     totals = materialize(totals.where("x IS NOT NULL").selectExpr("x", "try_divide(total, n) AS y", *TEST_TOTALS))
     tested = totals.where("n_test > 0").groupBy("x").agg(*(F.sum(name).alias(name) for name in TEST_TOTALS))
-    scores = tested.join(smooth_three_ways(totals), "x").agg(
+    scores = tested.join(smooth_three_ways(totals), "x", "left").agg(
         sum_or_zero("n_test").alias("n_scored"),
         *(pooled_rmse(F.col(smoother)).alias(f"rmse_{smoother}") for smoother in SMOOTHERS),
     )

@@ -1,16 +1,17 @@
 """Movie and user effects fitted together, by ridge regression or, without penalties, ordinary least squares."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import double, shrunk_effect
 from halfstar.models.effects import Baseline, fit_baseline, fit_user_effects
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import repeated_lookup
 from halfstar.operators.totals import totals_by
 from halfstar.parameters import MOVIE_PENALTY, USER_PENALTY
-from halfstar.sources.tables import with_stars
+from halfstar.sources.tables import PAIR, with_stars
 from halfstar.storage.scratch import materialize, scratch_folder, scratch_scope
 from halfstar.storage.stored import StoredTable
 
@@ -44,46 +45,61 @@ def fit_jointly(
     """Minimise the squared residuals plus each penalty times its effects' squares, with the mean held fixed.
 
     The best user effects follow directly from any movie effects, which leaves a linear system in the movie effects
-    alone. It is solved by conjugate gradients, scaled by its diagonal and started from the one-pass baseline. An
-    iteration costs two passes over the ratings, like refitting both sides in turn, but far fewer are needed.
+    alone. It is solved by conjugate gradients, starting from the one-pass baseline. An iteration costs two passes over
+    the ratings, like refitting both sides in turn, but far fewer are needed.
     """
-    spark = ratings.sparkSession
-    ratings = with_stars(ratings)
     start = fit_baseline(ratings, movie_penalty, user_penalty)
-    states = StoredTable(spark, scratch_folder(spark, "joint-fit"))
-    diagonal = F.col("n") + float(movie_penalty)
-    gap = F.col("residual") / diagonal
+    pairs = with_stars(ratings).select(PAIR)
+    with repeated_lookup(pairs, "movie_id") as with_movies, repeated_lookup(pairs, "user_id") as with_users:
 
-    state = start.movies.join(_sum_over_raters(ratings, start.users), "movie_id")
-    state = states.write(state.selectExpr("movie_id", "n", "b_i", "-user_terms AS residual", "0D AS direction"))
-    energy, largest_gap = _progress(state, gap)
-    iterations, momentum = 0, 0.0
-    while largest_gap > tolerance and iterations < max_iterations:
-        state = state.withColumn("direction", gap + momentum * F.col("direction"))
-        with scratch_scope(spark):
-            rows = lookup(ratings, movie_id=state.select("movie_id", "direction"))
-            moved = totals_by(rows, "user_id", value="direction")
-            response = materialize(moved.select("user_id", shrunk_effect(user_penalty).alias("b_u")))
-            state = state.join(_sum_over_raters(ratings, response), "movie_id")
-            state = states.write(state.withColumn("change", diagonal * F.col("direction") - F.col("user_terms")))
-        states.release_superseded()
+        def with_raters_effects(movies: DataFrame, users: DataFrame) -> DataFrame:
+            sums = with_users(users.select("user_id", "b_u")).groupBy("movie_id").agg(F.sum("b_u").alias("raters"))
+            return movies.join(sums, "movie_id")
 
-        step = energy / state.selectExpr("sum(direction * change)").first()[0]
-        advanced = (f"b_i + {step}D * direction AS b_i", f"residual - {step}D * change AS residual")
-        state = state.selectExpr("movie_id", "n", "direction", *advanced)
-        previous_energy, (energy, largest_gap) = energy, _progress(state, gap)
-        iterations, momentum = iterations + 1, energy / previous_energy
+        def multiply(state: DataFrame) -> DataFrame:
+            """How far the movies' residuals fall if their effects move by ``direction`` and all users adjust."""
+            moved = totals_by(with_movies(state.select("movie_id", "direction")), "user_id", value="direction")
+            adjustments = materialize(moved.select("user_id", shrunk_effect(user_penalty).alias("b_u")))
+            return with_raters_effects(state, adjustments).withColumn("change", F.expr("diagonal * direction - raters"))
 
-    movies = state.select("movie_id", "n", "b_i")
+        system = with_raters_effects(start.movies, start.users).selectExpr(
+            "movie_id", "n", "b_i AS solution", "-raters AS residual", f"n + {float(movie_penalty)}D AS diagonal"
+        )
+        solved, iterations, largest_gap = _conjugate_gradients(system, multiply, tolerance, max_iterations)
+
+    movies = solved.selectExpr("movie_id", "n", "solution AS b_i")
     users = materialize(fit_user_effects(ratings, start.mu, movies, user_penalty))
     return JointFit(Baseline(start.mu, movies, users), iterations, largest_gap, largest_gap <= tolerance)
 
 
-def _sum_over_raters(ratings: DataFrame, users: DataFrame) -> DataFrame:
-    rows = lookup(ratings, user_id=users.select("user_id", "b_u"))
-    return rows.groupBy("movie_id").agg(F.sum("b_u").alias("user_terms"))
+def _conjugate_gradients(
+    system: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float, max_iterations: int
+) -> tuple[DataFrame, int, float]:
+    """Improve ``solution`` until no ``residual / diagonal`` exceeds the tolerance.
+
+    ``multiply`` adds the product of the matrix and ``direction`` as ``change``. Returned are the last state, the
+    number of iterations and the largest such ratio.
+    """
+
+    def progress(state: DataFrame) -> tuple[float, float]:
+        energy, gap = state.selectExpr("sum(residual * residual / diagonal)", "max(abs(residual / diagonal))").first()
+        return energy or 0.0, gap or 0.0
 
+    spark = system.sparkSession
+    states = StoredTable(spark, scratch_folder(spark, "solver"))
+    state = states.write(system).withColumn("direction", F.lit(0.0))
+    energy, largest_gap = progress(state)
+    iterations, momentum = 0, 0.0
+    while largest_gap > tolerance and iterations < max_iterations:
+        state = state.withColumn("direction", F.expr(f"residual / diagonal + {momentum}D * direction"))
+        with scratch_scope(spark):
+            state = states.write(multiply(state).select(*state.columns, "change"))
+        states.release_superseded()
 
-def _progress(state: DataFrame, gap: Column) -> tuple[float, float]:
-    energy, largest_gap = state.agg(F.sum(gap * F.col("residual")), F.max(F.abs(gap))).first()
-    return energy or 0.0, largest_gap or 0.0
+        step = energy / state.selectExpr("sum(direction * change)").first()[0]
+        advanced = {"solution": f"solution + {step}D * direction", "residual": f"residual - {step}D * change"}
+        state = state.withColumns({name: F.expr(value) for name, value in advanced.items()}).drop("change")
+        previous_energy = energy
+        energy, largest_gap = progress(state)
+        iterations, momentum = iterations + 1, energy / previous_energy
+    return state, iterations, largest_gap

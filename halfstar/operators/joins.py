@@ -1,6 +1,12 @@
 """Many-to-one joins that hold up when the looked-up table is large and a few keys own most rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
+from functools import cache
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.storage.sizes import fits_in_broadcast
@@ -19,17 +25,41 @@ def lookup(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     small enough it is broadcast and the rows do not move. Otherwise both sides are shuffled, with the rows of every
     frequent key spread over all partitions.
     """
-    large = [key for key, table in tables.items() if not fits_in_broadcast(table)]
-    hot_keys = _frequent_values(rows, large) if large else {}
-    ids = [name for name in rows.columns if name.endswith("_id")]
+    saltings = _plan_salting(rows, [key for key, table in tables.items() if not fits_in_broadcast(table)])
     for key, table in tables.items():
-        if key in large:
-            rows = _salted_join(rows, table, key, hot_keys[key], ids)
+        if salting := saltings.get(key):
+            rows = salting.join(salting.spread(rows), table)
         else:
             rows = rows.join(F.broadcast(table), key, "left")
     return rows
 
 
+@contextmanager
+def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """``lookup`` for an iteration that joins the same rows to a new table each time.
+
+    If the tables are too large to broadcast, the rows are salted, partitioned and sorted just once and cached until
+    the block ends, so that only the tables are shuffled. Spark recomputes any cached partition that is lost.
+    """
+    with ExitStack() as cleanup:
+
+        @cache
+        def laid_out() -> tuple[_Salting, DataFrame]:
+            salting = _plan_salting(rows, [key])[key]
+            spread = salting.spread(rows).repartition(_shuffle_partitions(rows), key, "_salt")
+            cached = spread.sortWithinPartitions(key, "_salt").persist(StorageLevel.DISK_ONLY)
+            cleanup.callback(cached.unpersist)
+            return salting, cached
+
+        def attach(table: DataFrame) -> DataFrame:
+            if fits_in_broadcast(table):
+                return rows.join(F.broadcast(table), key, "left")
+            salting, cached = laid_out()
+            return salting.join(cached, table)
+
+        yield attach
+
+
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating, followed by its movie's details; these are null for a movie that is not listed."""
     details = [name for name in movies.columns if name != "movie_id"]
@@ -40,26 +70,42 @@ def outer_join(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataF
     """A full outer join of two tables with unique keys that does not shuffle ``stored`` if ``incoming`` is small."""
     if not fits_in_broadcast(incoming):
         return stored.join(incoming, keys, "full")
+    # These are some of the incoming keys, so the same check covers them.
     shared_keys = stored.select(keys).join(F.broadcast(incoming), keys, "left_semi")
     only_incoming = incoming.join(F.broadcast(shared_keys), keys, "left_anti")
     return stored.join(F.broadcast(incoming), keys, "left").unionByName(only_incoming, allowMissingColumns=True)
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+@dataclass(frozen=True)
+class _Salting:
+    """Rows with a hot or null key get one of ``n_salts`` salts, and the table's hot rows are copied to all of them."""
+
+    key: str
+    is_hot: Column
+    n_salts: int
+
+    def spread(self, rows: DataFrame) -> DataFrame:
+        # The input partition splits even identical rows. Unlike a random salt, this is the same in a retried task.
+        ids = [name for name in rows.columns if name.endswith("_id")]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(self.n_salts))
+        return rows.withColumn("_salt", F.when(self.is_hot | F.isnull(self.key), salt).otherwise(0))
 
+    def join(self, spread: DataFrame, table: DataFrame) -> DataFrame:
+        salts = F.sequence(F.lit(0), F.when(self.is_hot, self.n_salts - 1).otherwise(0))
+        return spread.join(table.withColumn("_salt", F.explode(salts)), [self.key, "_salt"], "left").drop("_salt")
 
-def _frequent_values(rows: DataFrame, keys: list[str]) -> dict[str, list]:
-    """For each key, at most ``1 / share`` values, among them all that fill over a quarter of a partition."""
-    share = max(MIN_HOT_SHARE, 0.25 / _shuffle_partitions(rows))
-    return dict(zip(keys, rows.freqItems(keys, share).first()))
 
+def _plan_salting(rows: DataFrame, keys: list[str]) -> dict[str, _Salting]:
+    """One pass finds, for each key, at most ``1 / share`` values, among them all that fill a quarter of a partition."""
+    if not keys:
+        return {}
+    partitions = _shuffle_partitions(rows)
+    share = max(MIN_HOT_SHARE, 0.25 / partitions)
+    return {
+        key: _Salting(key, F.col(key).isin(frequent), max(partitions, MIN_SALTS))
+        for key, frequent in zip(keys, rows.freqItems(keys, share).first())
+    }
 
-def _salted_join(rows: DataFrame, table: DataFrame, key: str, hot_values: list, ids: list[str]) -> DataFrame:
-    # The input partition splits even identical rows. Unlike a random salt, this one is the same when a task is retried.
-    salts = max(_shuffle_partitions(rows), MIN_SALTS)
-    spread = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(salts))
-    hot = F.col(key).isin([value for value in hot_values if value is not None])
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))))
-    salted = rows.withColumn("_salt", F.when(hot | F.isnull(key), spread).otherwise(0))
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -33,7 +33,6 @@ def rating_changes(stored: DataFrame, earlier_events: DataFrame | None, events:
     """The valid events that become their pair's current rating, each with the ``replaced_rating`` if there was one.
 
     The rule is that of ``upsert_ratings`` applied to all events at once, so it does not matter how they are batched.
-    Only the pairs that ``events`` touches are shuffled.
     """
     known = stored.selectExpr(*PAIR, "struct(rated_at, true AS stored, 0L AS event_id, rating) AS old")
     as_event = "struct(rated_at, false AS stored, event_id, rating)"

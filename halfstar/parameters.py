@@ -69,9 +69,9 @@ class ModelParameters:
 class FactorParameters:
     """Settings of the latent-factor model: the length of its vectors, their ridge penalty and the baseline's."""
 
-    rank: int = 8
-    factor_penalty: float = 8.0
-    iterations: int = 5
+    rank: int = 6
+    factor_penalty: float = 7.0
+    iterations: int = 4
     movie_penalty: float = MOVIE_PENALTY
     user_penalty: float = USER_PENALTY
     seed: int = SEED

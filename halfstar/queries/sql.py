@@ -147,7 +147,7 @@ def smoother_scores(name: str, base: str, terms: str) -> str:
     SELECT '{base}' AS base, (SELECT count(*) FROM test) AS n_total, count(*) AS n_scored,
            {rmse("residual - intercept - slope * x")} AS rmse_linear, {rmse("residual - loess")} AS rmse_loess,
            {rmse("residual - knn")} AS rmse_knn, least(rmse_linear, rmse_loess, rmse_knn) AS rmse_best
-    FROM {name}_tested JOIN {name}_fits USING (x) JOIN {name}_means USING (x), {name}_line
+    FROM {name}_tested LEFT JOIN {name}_fits USING (x) LEFT JOIN {name}_means USING (x), {name}_line
 )"""
 
 

@@ -1,6 +1,8 @@
+import re
+
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, outer_join
+from halfstar.operators.joins import lookup, outer_join, repeated_lookup
 from halfstar.storage import sizes
 from halfstar.storage.scratch import materialize
 from tests.support import assert_same_rows, physical_plan, session_settings
@@ -35,6 +37,14 @@ def test_hot_and_null_keys_are_spread_over_partitions(spark, as_if_large):
     assert max(loads) < sum(loads) / 10
 
 
+def test_a_repeated_lookup_shuffles_only_the_table(spark, as_if_large):
+    rows, table = skewed_rows(spark), squares(spark)
+    with repeated_lookup(rows, "key") as attach:
+        assert_same_rows(attach(table).collect(), rows.join(table, "key", "left").collect())
+        steps = re.findall(r"- (Exchange|InMemoryTableScan|Scan parquet)", physical_plan(attach(table.limit(10))))
+    assert steps[0] == "InMemoryTableScan"
+
+
 def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, monkeypatch):
     monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", 1_000_000)
     repetitive = materialize(spark.range(5000).selectExpr("id", "array(repeat('x', 1000)) AS texts"))
