@@ -136,8 +136,10 @@ def test_user_vectors_solve_their_ridge_regressions(spark, as_if_large):
         assert user.vector == pytest.approx(np.linalg.solve(design.T @ design + 0.01 * np.eye(3), design.T @ target))
 
 
-def test_pruned_retrieval_matches_scoring_every_pair(spark, monkeypatch):
+@pytest.mark.parametrize("shelf_size", [4, 100])
+def test_pruned_retrieval_matches_scoring_every_pair(spark, monkeypatch, shelf_size):
     monkeypatch.setattr(retrieval, "USERS_PER_TILE", 16)
+    monkeypatch.setattr(retrieval, "RUN_LENGTH", 16)
     draw = random.Random(4)
 
     def vector(scale):
@@ -162,7 +164,8 @@ def test_pruned_retrieval_matches_scoring_every_pair(spark, monkeypatch):
     )
     ratings = small_table(spark, [(*pair, 3.0) for pair in rated], STARS)
     catalogue = small_table(spark, list(zip(listed)), "movie_id bigint")
-    assert_same_rows(retrieval.best_unrated_by_taste(ratings, catalogue, model, shelf_size=4).collect(), expected)
+    recommended = retrieval.best_unrated_by_taste(ratings, catalogue, model, shelf_size=shelf_size)
+    assert_same_rows(recommended.collect(), expected)
 
 
 def test_recommendations_by_taste_are_complete_listed_and_unrated(spark, data_dir):
