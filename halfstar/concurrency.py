@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
-from functools import cached_property
+from functools import cache, cached_property
 from threading import Lock
 from typing import Any
 
@@ -24,6 +24,17 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list:
         return [future.result() for future in futures]
 
 
+def once(compute: Callable[[], Any]) -> Callable[[], Any]:
+    """A function that computes its value on the first call, while concurrent callers wait for that value."""
+    lock, cached = Lock(), cache(compute)
+
+    def value() -> Any:
+        with lock:
+            return cached()
+
+    return value
+
+
 class shared_property(cached_property):
     """A cached property that is computed only once even if concurrent steps ask for it at the same time."""
 

@@ -1,16 +1,16 @@
 """From raw files to the four data sets on which models are built and judged."""
 
-from functools import cache, partial, reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import concurrently
+from halfstar.concurrency import concurrently, once
 from halfstar.operators.joins import enrich
 from halfstar.operators.splits import split_holdout, split_train_test, subset
 from halfstar.parameters import SplitParameters
 from halfstar.plans.checks import require
-from halfstar.plans.ingest import ingest
+from halfstar.plans.ingest import Delivery, ingest
 from halfstar.sources.tables import PAIR, RATING_COLUMNS
 from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.stages import Stages
@@ -26,18 +26,7 @@ def prepare_datasets(
     stages = Stages.for_inputs(spark, output_dir, ratings_dir, movies_dir)
     with scratch_scope(spark):
         delivery = ingest(stages, ratings_dir, movies_dir)
-        stages = stages.given(splits=splits).within("datasets")
-        sets: dict[str, DataFrame] = {}
-        outer = cache(lambda: split_holdout(delivery.ratings.select(RATING_COLUMNS), splits))
-        inner = cache(lambda: split_train_test(sets["development"].select(RATING_COLUMNS), splits))
-
-        def build(name: str) -> DataFrame:
-            rows = inner().where(INNER_SETS[name]) if name in INNER_SETS else subset(outer(), name)
-            return enrich(rows.select(RATING_COLUMNS), delivery.movies)
-
-        for name in ("development", "holdout", *INNER_SETS):
-            sets[name] = stages.table(name, partial(build, name))
-
+        sets = _write_sets(delivery, stages.given(splits=splits).within("datasets"), splits)
     labelled = reduce(
         DataFrame.unionByName,
         (sets[name].select(*PAIR, "rating", F.lit(name).alias("subset")) for name in ("holdout", *INNER_SETS)),
@@ -62,3 +51,19 @@ def verify_datasets(ratings: DataFrame, labelled: DataFrame, development: DataFr
     passed = concurrently(ratings.sparkSession, *(rows.isEmpty for rows in violations.values()))
     for problem, holds in zip(violations, passed):
         require(holds, problem)
+
+
+def _write_sets(delivery: Delivery, stages: Stages, splits: SplitParameters) -> dict[str, DataFrame]:
+    """Only the ratings are split; movie details are added as each set is written."""
+    sets: dict[str, DataFrame] = {}
+    outer = once(lambda: split_holdout(delivery.ratings.select(RATING_COLUMNS), splits))
+    inner = once(lambda: split_train_test(sets["development"].select(RATING_COLUMNS), splits))
+
+    def build(name: str) -> DataFrame:
+        rows = inner().where(INNER_SETS[name]) if name in INNER_SETS else subset(outer(), name)
+        return enrich(rows.select(RATING_COLUMNS), delivery.movies)
+
+    for names in (("development", "holdout"), INNER_SETS):
+        writes = (partial(stages.table, name, partial(build, name)) for name in names)
+        sets.update(zip(names, concurrently(stages.spark, *writes)))
+    return sets
