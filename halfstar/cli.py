@@ -66,8 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     for name, job in (BATCH_JOBS | STREAMS).items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.splitlines()[0], description=description)
+        command = commands.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
         for parameter in _parameters(job):
             _add_option(command, parameter.name, parameter.default)
         command.set_defaults(run=partial(_run_stream if name in STREAMS else _call, job))
@@ -75,14 +74,23 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument("--interval", help="look for files this often, e.g. '1 minute'; default: once")
             command.add_argument("--files-per-batch", type=int)
 
-    command = commands.add_parser("query", help="Run a ready-made analysis on the stored tables.")
-    command.add_argument("name", choices=sorted(all_queries()), metavar="NAME", help="one of %(choices)s")
+    command = commands.add_parser(
+        "query",
+        help="Run a ready-made analysis on the stored tables.",
+        epilog="\n".join(f"{name}\n    {_summary(query)}" for name, query in all_queries().items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    command.add_argument("name", choices=list(all_queries()), metavar="NAME", help="one of the analyses below")
     command.add_argument("--data-dir", required=True)
     command.add_argument("--output-dir", help="write the whole result under this folder")
     command.set_defaults(run=_run_query)
     return parser
 
 
+def _summary(job: Callable) -> str:
+    return inspect.getdoc(job).splitlines()[0].replace("``", "'")
+
+
 def _parameters(job: Callable) -> list[inspect.Parameter]:
     return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
 

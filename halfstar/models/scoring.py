@@ -1,5 +1,7 @@
 """Predicting ratings with a fitted six-term model."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -54,12 +56,15 @@ class Scorer:
         added = ("genres", "movie_support", "user_support", double(self.mu).alias("mu"), *EFFECTS)
         return terms.select(*rows.columns, *added)
 
-    def predict(self, rows: DataFrame, time: str = "rated_at", missing_as_zero: bool = False) -> DataFrame:
-        """``attach`` the terms and add their unclipped sum, ``prediction``, and whether they are ``complete``.
+    def predict(
+        self, rows: DataFrame, time: str = "rated_at", effects: Sequence[str] = EFFECTS, missing_as_zero: bool = False
+    ) -> DataFrame:
+        """``attach`` the terms, and add the unclipped sum of ``mu`` and the chosen effects as ``prediction``.
 
-        A row that lacks a term has no prediction, unless missing terms are to count as zero.
+        A row is ``complete`` if it has all of those. Any other has no prediction, unless missing effects count as zero.
         """
-        effects = [f"coalesce({effect}, 0)" if missing_as_zero else effect for effect in EFFECTS]
+        strict = " + ".join(["mu", *effects])
+        lenient = " + ".join(["mu", *(f"coalesce({effect}, 0)" for effect in effects)])
         return self.attach(rows, time).selectExpr(
-            "*", f"mu + {' + '.join(effects)} AS prediction", f"isnotnull({' + '.join(EFFECTS)}) AS complete"
+            "*", f"{lenient if missing_as_zero else strict} AS prediction", f"isnotnull({strict}) AS complete"
         )

@@ -34,7 +34,8 @@ class MovieEffectState:
         return self._states.latest()
 
     def apply(self, events: DataFrame, archive: DataFrame) -> DataFrame:
-        """Take in a batch of valid events. Of the archive, only the rows of the batch's pairs are needed."""
+        """Take in a batch of valid events, after ``start``. Of the archive, only the batch's pairs are needed."""
+        state = self.current()
         earlier = self._changes.read_all() if self._changes.newest_part() else None
         self._changes.write(rating_changes(archive, earlier, events), "batch")
 
@@ -43,7 +44,7 @@ class MovieEffectState:
         shifts = self._changes.read(parts[:n_pending]).selectExpr(
             "movie_id", "if(replaced_rating IS NULL, 1L, 0L) AS n", "rating - coalesce(replaced_rating, 0) AS total"
         )
-        totals = add_up(self.current().select(shifts.columns).unionByName(shifts), "movie_id")
+        totals = add_up(state.select(shifts.columns).unionByName(shifts), "movie_id")
         return self._states.write(with_movie_effects(totals, self.penalty), str(len(parts)))
 
 

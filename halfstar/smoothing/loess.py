@@ -53,7 +53,7 @@ def local_fits(axis: DataFrame, span: Fraction = DEFAULT_SPAN) -> DataFrame:
     )
     lines = _fit_lines(lookup(_covering_blocks(places.where("high - low >= 2"), every_level), block=blocks))
     return places.join(lines, "x", "left").selectExpr(
-        "x", "coalesce(intercept + slope * try_divide(x - closest_x, h), closest_mean) AS loess"
+        "x", "coalesce(intercept + slope * (x - closest_x), closest_mean) AS loess"
     )
 
 
@@ -134,28 +134,22 @@ def _covering_blocks(places: DataFrame, every_level: str) -> DataFrame:
 
 
 def _fit_lines(pieces: DataFrame) -> DataFrame:
-    """Add up each ``x``'s blocks and solve for its line, which is measured from the closest point in units of ``h``.
+    """Add up each ``x``'s blocks and solve for its line, whose intercept is at the closest point.
 
-    Within a block, ``t`` is the distance from its origin in those units, and ``x`` lies at ``t = a``. The weight is
-    then the cube of the cubic ``1 - side * (t - a)^3``.
+    A point that lies ``t`` beyond its block's origin weighs the cube of ``1 - side * (t / h - a)^3``, a cubic in ``t``.
     """
-    cubic = ["1 + side * a * a * a", "-3 * side * a * a", "3 * side * a", "-side"]
+    cubic = ["1 + side * a * a * a", "-3 * side * a * a / h", "3 * side * a / h / h", "-side / h / h / h"]
 
     def weighted(name: str, power: int) -> str:
         return " + ".join(f"c{k} * {name}{k + power}" for k in range(WEIGHT_DEGREE + 1))
 
     moments = (
-        pieces.selectExpr("*", "(x - origin) / h AS a", "(origin - closest_x) / h AS shift")
+        pieces.withColumn("a", F.expr("(x - origin) / h"))
         .selectExpr("*", *(f"{coefficient} AS p{k}" for k, coefficient in enumerate(cubic)))
+        .selectExpr("*", *(f"{_coefficient_of_cube(k)} AS c{k}" for k in range(WEIGHT_DEGREE + 1)))
         .selectExpr(
             "x",
-            "shift",
-            *(f"{_coefficient_of_cube(k)} AS c{k}" for k in range(WEIGHT_DEGREE + 1)),
-            *(f"{name}{k} / pow(h, {k}) AS {name}{k}" for name in POWERS for k in POWERS[name]),
-        )
-        .selectExpr(
-            "x",
-            "shift",
+            "origin - closest_x AS shift",
             *(f"{weighted('weight', power)} AS w{power}" for power in range(3)),
             *(f"{weighted('total', power)} AS y{power}" for power in range(2)),
         )

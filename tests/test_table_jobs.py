@@ -1,11 +1,10 @@
 """Restarting and repeating the jobs that work on stored tables."""
 
-from dataclasses import replace
-
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models.additive import TERMS, ModelFit, load_model
+from halfstar.models.scoring import Scorer
 from halfstar.parameters import ModelParameters
 from halfstar.plans.merge import merge_feed
 from halfstar.plans.models import fit_and_save, score_requests
@@ -14,7 +13,7 @@ from halfstar.plans.study import Study, stages_for_tables
 from halfstar.queries.additive import SCORE_WITH_SAVED_MODEL_SQL
 from halfstar.queries.updates import REFRESH_MOVIE_EFFECTS_SQL
 from halfstar.sources.feed import valid_events
-from halfstar.sources.tables import read_movies, read_ratings, read_table
+from halfstar.sources.tables import PAIR, read_movies, read_ratings, read_table, with_stars
 from halfstar.storage.stored import StoredTable
 from tests.datasets import awkward, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
@@ -40,7 +39,7 @@ def test_a_changed_parameter_recomputes_its_own_stage_and_those_after_it(spark,
 def test_a_saved_model_scores_without_the_ratings_and_outlasts_an_unfinished_refit(spark, data_dir, tmp_path):
     model_dir = f"{tmp_path}/model"
     fit_and_save(spark, data_dir, model_dir)
-    harsher = replace(ModelParameters(), movie_penalty=50.0)
+    harsher = ModelParameters(movie_penalty=50.0)
     stages = stages_for_tables(spark, data_dir, model_dir)
     ModelFit(read_ratings(spark, data_dir), read_movies(spark, data_dir), harsher, stages).user_effects.count()
 
@@ -51,6 +50,14 @@ def test_a_saved_model_scores_without_the_ratings_and_outlasts_an_unfinished_ref
     assert_matches_sql(predictions, SCORE_WITH_SAVED_MODEL_SQL, data_dir)
 
 
+def test_a_prediction_from_chosen_effects_needs_no_others(spark, data_dir):
+    ratings, movies = with_stars(read_ratings(spark, data_dir)), read_movies(spark, data_dir)
+    fit = ModelFit(ratings, movies)
+    predictions = Scorer(fit.model, movies).predict(ratings, effects=("b_i", "b_u"))
+    expected = fit.baseline.attach(ratings).selectExpr(*PAIR, "mu + b_i + b_u", "true")
+    assert_same_rows(predictions.select(*PAIR, "prediction", "complete").collect(), expected.collect())
+
+
 def test_a_stopped_or_repeated_merge_ends_with_the_same_ratings(spark, data_dir, tmp_path):
     first = merge_feed(spark, data_dir, str(tmp_path)).collect()
     assert {row.outcome for row in first} == {"inserted", "updated", "kept"}
