@@ -119,7 +119,7 @@ def local_fits(name: str, points: str, places: str, span: str = "0.5") -> str:
     FROM (SELECT DISTINCT x AS x0 FROM {places} WHERE x IS NOT NULL), {points}
 ),
 {name}_weights AS MATERIALIZED (
-    SELECT *, if(d < h, pow(1 - pow(d / h, 3), 3), 0) AS w, x - x0 AS u
+    SELECT *, if(d < h, pow(1 - pow(d / h, 3), 3), 0) AS w
     FROM {name}_pairs JOIN (
         SELECT x0, min(d) AS closest, max(d) AS h FROM {name}_pairs
         WHERE nth <= (SELECT greatest(1, floor({span} * count(*))) FROM {points}) GROUP BY x0
@@ -128,9 +128,11 @@ def local_fits(name: str, points: str, places: str, span: str = "0.5") -> str:
 {name} AS MATERIALIZED (
     SELECT x0 AS x,
            if(count(DISTINCT x) FILTER (d < h) < 2, avg(y) FILTER (d = closest),
-              (sum(w * u * u) * sum(w * y) - sum(w * u) * sum(w * u * y))
-              / (sum(w) * sum(w * u * u) - pow(sum(w * u), 2))) AS loess
-    FROM {name}_weights GROUP BY x0
+              mean_y + (x0 - mean_x) * sum(w * (x - mean_x) * (y - mean_y)) / sum(w * pow(x - mean_x, 2))) AS loess
+    FROM {name}_weights JOIN (
+        SELECT x0, sum(w * x) / sum(w) AS mean_x, sum(w * y) / sum(w) AS mean_y FROM {name}_weights GROUP BY x0
+    ) USING (x0)
+    GROUP BY x0, mean_x, mean_y
 )"""
 
 

@@ -10,11 +10,13 @@ BROADCAST_LIMIT_BYTES = 128 * 2**20
 def fits_in_broadcast(table: DataFrame) -> bool:
     """Whether a stored table is within the session's broadcast threshold or, measured, within the limit above.
 
-    Nothing fits in a session that has broadcasting turned off.
+    In a session that has broadcasting turned off, only rows that are written into the plan itself still fit.
     """
     threshold, size = _setting_in_bytes(table, "spark.sql.autoBroadcastJoinThreshold"), _planned_bytes(table)
-    if threshold < 0 or size > max(threshold, BROADCAST_LIMIT_BYTES):
+    if size > max(threshold, BROADCAST_LIMIT_BYTES):
         return False
+    if threshold < 0:
+        return _optimized_plan(table).nodeName() == "LocalRelation"
     return size <= threshold or _decoded_bytes(table) <= BROADCAST_LIMIT_BYTES
 
 
@@ -34,7 +36,11 @@ def _setting_in_bytes(table: DataFrame, name: str) -> int:
 
 def _planned_bytes(table: DataFrame) -> int:
     """The optimizer's figure. It starts from the size of the files and assumes that no step removes rows."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return int(_optimized_plan(table).stats().sizeInBytes())
+
+
+def _optimized_plan(table: DataFrame):
+    return table._jdf.queryExecution().optimizedPlan()
 
 
 def _decoded_bytes(table: DataFrame) -> int:
