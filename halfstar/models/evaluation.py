@@ -1,12 +1,13 @@
-"""Judging the six-term model on ratings that it has not seen."""
+"""Judging the six-term model on ratings that it has not seen. The inputs come from a ``Scorer``."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.functions.measures import percent_label, rmse
+from halfstar.functions.measures import percent_label, rmse, root_mean, sum_or_zero
 from halfstar.models.scoring import EFFECTS
+from halfstar.operators.totals import aggregate_to_rows
 
 # What a row is counted under when the effect is the first that it lacks.
 GAPS = {"b_i": "no_movie", "b_u": "no_user", "b_r": "no_rate", "b_d": "no_week", "b_g": "no_genres"}
@@ -16,18 +17,16 @@ SUPPORT_LEVELS = (1, 10, 100, 1000, 10_000)
 
 def cumulative_scores(terms: DataFrame) -> DataFrame:
     """For each ``last_term``, the score of the model that ends with it, over the rows that have all its terms."""
-    scores = []
-    for count, effect in enumerate(EFFECTS, 1):
-        error = F.expr(f"rating - (mu + {' + '.join(EFFECTS[:count])})")
-        scores.append(
-            F.struct(
-                F.lit(effect).alias("last_term"),
-                F.count("*").alias("n_total"),
-                F.count(error).alias("n_scored"),
-                rmse(error).alias("rmse"),
-            )
-        )
-    return terms.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+
+    def score(effects: Sequence[str]) -> dict[str, Column]:
+        return {
+            "last_term": F.lit(effects[-1]),
+            "n_total": F.count("*"),
+            "n_scored": F.count(_error(effects)),
+            "rmse": rmse(_error(effects)),
+        }
+
+    return aggregate_to_rows(terms, (score(EFFECTS[: index + 1]) for index in range(len(EFFECTS))))
 
 
 def term_gains(predictions: DataFrame) -> DataFrame:
@@ -37,20 +36,16 @@ def term_gains(predictions: DataFrame) -> DataFrame:
     score of the whole model with only this term left out, and nothing refitted.
     """
 
-    def score(effects: Sequence[str]) -> Column:
-        return rmse(F.expr(" - ".join(["rating", "mu", *effects])))
-
-    gains = (
-        F.struct(
-            F.lit(effect).alias("term"),
-            F.count("*").alias("n_scored"),
-            score(EFFECTS[:index]).alias("rmse_before"),
-            score(EFFECTS[: index + 1]).alias("rmse_after"),
-            score(EFFECTS[:index] + EFFECTS[index + 1 :]).alias("rmse_without"),
-        )
-        for index, effect in enumerate(EFFECTS)
-    )
-    return predictions.where("prediction IS NOT NULL").agg(F.array(*gains).alias("gains")).select(F.inline("gains"))
+    def gain(index: int) -> dict[str, Column]:
+        return {
+            "term": F.lit(EFFECTS[index]),
+            "n_scored": F.count("*"),
+            "rmse_before": rmse(_error(EFFECTS[:index])),
+            "rmse_after": rmse(_error(EFFECTS[: index + 1])),
+            "rmse_without": rmse(_error(EFFECTS[:index] + EFFECTS[index + 1 :])),
+        }
+
+    return aggregate_to_rows(predictions.where("prediction IS NOT NULL"), map(gain, range(len(EFFECTS))))
 
 
 def coverage(terms: DataFrame) -> DataFrame:
@@ -89,25 +84,27 @@ def support_sweep(terms: DataFrame, genre_effects: DataFrame, levels: Sequence[i
     The genre term comes last and is not shrunk, so one model fitted with a minimum of 1 stands for all levels.
     ``rmse_scored`` is over rows whose combination has the support; ``rmse_eligible`` adds the others with no effect.
     """
-    errors = (
-        terms.selectExpr("genres", "b_g", "rating - (mu + b_i + b_u + b_r + b_d) AS error")
-        .groupBy("genres")
-        .agg(
-            F.count("error").alias("n_rows"),
-            F.expr("sum(error * error) AS squares_without"),
-            F.expr("sum((error - b_g) * (error - b_g)) AS squares_with"),
-        )
-    )
-    results = ", ".join(
-        f"""struct(
-            {level} AS min_support,
-            count_if(n >= {level}) AS n_combinations,
-            coalesce(sum(if(n >= {level}, n_rows, 0)), 0) AS n_scored,
-            sqrt(try_divide(sum(if(n >= {level}, squares_with, 0)), sum(if(n >= {level}, n_rows, 0)))) AS rmse_scored,
-            coalesce(sum(n_rows), 0) AS n_eligible,
-            sqrt(try_divide(sum(if(n >= {level}, squares_with, squares_without)), sum(n_rows))) AS rmse_eligible
-        )"""
-        for level in levels
+    with_genres, without_genres = _error(EFFECTS), _error(EFFECTS[:-1])
+    errors = terms.groupBy("genres").agg(
+        F.count(without_genres).alias("n_rows"),
+        F.sum(without_genres * without_genres).alias("squares_without"),
+        F.sum(with_genres * with_genres).alias("squares_with"),
     )
-    combinations = errors.join(genre_effects.select("genres", "n"), "genres", "full")
-    return combinations.selectExpr(f"array({results}) AS levels").selectExpr("inline(levels)")
+
+    def outcome(level: int) -> dict[str, Column]:
+        supported = F.col("n") >= level
+        n_scored, squares = sum_or_zero(F.when(supported, F.col("n_rows"))), F.when(supported, F.col("squares_with"))
+        return {
+            "min_support": F.lit(level),
+            "n_combinations": F.count_if(supported),
+            "n_scored": n_scored,
+            "rmse_scored": root_mean(F.sum(squares), n_scored),
+            "n_eligible": sum_or_zero("n_rows"),
+            "rmse_eligible": root_mean(F.sum(squares.otherwise(F.col("squares_without"))), F.sum("n_rows")),
+        }
+
+    return aggregate_to_rows(errors.join(genre_effects.select("genres", "n"), "genres", "full"), map(outcome, levels))
+
+
+def _error(effects: Sequence[str]) -> Column:
+    return F.expr(" - ".join(["rating", "mu", *effects]))

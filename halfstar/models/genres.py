@@ -1,10 +1,10 @@
 """Models of the genre effect: by whole combination, or by single genre.
 
-Single genres are split off the totals of a combination, so the work does not grow with the number of ratings.
+Single genres are split off the totals of a combination, so no rating is ever copied for each of its genres.
 
 Scores come at two grains. ``rating`` scores every test rating, like all other scores here. ``movie`` scores each
 movie once, against the rating of its lowest user id, and counts a summed effect once for each of its test ratings.
-That grain is kept for comparison with studies that report it; its figures cannot be compared with the others.
+Its figures grow with a movie's popularity, so they cannot be compared with those of the other grain.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from halfstar.models.scoring import Scorer
 from halfstar.models.sides import SIDE_TOTALS, MovieSides, side_totals
 from halfstar.operators.genres import with_genres
 from halfstar.operators.joins import lookup
-from halfstar.operators.totals import add_up, mean_rating, totals_by
+from halfstar.operators.totals import add_up, aggregate_to_rows, mean_rating, totals_by
 from halfstar.parameters import MIN_GENRE_SUPPORT
 from halfstar.storage.scratch import materialize
 
@@ -58,8 +58,8 @@ def genre_scores_on_mean(sides: MovieSides, movies: DataFrame) -> DataFrame:
     for method in ("duplicated_mean", "shared_mean", "shared_sum"):
         movie_effect = F.expr(f"n_test * {method}" if method == "shared_sum" else method)
         movie_error = F.col("first_test_rating") - sides.mu - movie_effect
-        scores += _grain_scores(sides.mu + F.col(method), movie_error, F.lit(method).alias("method"))
-    return lookup(totals, genres=effects).agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+        scores += _grain_scores(sides.mu + F.col(method), movie_error, method=F.lit(method))
+    return aggregate_to_rows(lookup(totals, genres=effects), scores)
 
 
 def genre_scores_on_five_terms(test: DataFrame, fit: ModelFit) -> DataFrame:
@@ -78,8 +78,7 @@ def genre_scores_on_five_terms(test: DataFrame, fit: ModelFit) -> DataFrame:
     tested = materialize(tested)
     effects = _combine(tested, genre_effects_on_five_terms(fit))
     scores = _grain_scores(F.col("shared_sum"), F.expr("first_error + n_test * shared_sum"))
-    used = lookup(tested, genres=effects).where("shared_sum IS NOT NULL")
-    return used.agg(F.array(*scores).alias("scores")).select(F.inline("scores"))
+    return aggregate_to_rows(lookup(tested, genres=effects).where("shared_sum IS NOT NULL"), scores)
 
 
 def _single_genre_effects(totals: DataFrame, centre: Column) -> DataFrame:
@@ -113,10 +112,9 @@ def _combine(rows: DataFrame, effects: DataFrame) -> DataFrame:
     return materialize(combined.where("all_known"))
 
 
-def _grain_scores(prediction: Column, movie_error: Column, *labels: Column) -> list[Column]:
-    """Aggregates over one row for each movie: a struct of ``grain``, ``n_scored`` and ``rmse`` for each grain."""
-    grains = {"rating": (sum_or_zero("n_test"), pooled_rmse(prediction)), "movie": (F.count("*"), rmse(movie_error))}
+def _grain_scores(prediction: Column, movie_error: Column, **labels: Column) -> list[dict[str, Column]]:
+    """The aggregates, over one row for each movie, that score a prediction at each grain."""
     return [
-        F.struct(*labels, F.lit(grain).alias("grain"), n_scored.alias("n_scored"), score.alias("rmse"))
-        for grain, (n_scored, score) in grains.items()
+        labels | {"grain": F.lit("rating"), "n_scored": sum_or_zero("n_test"), "rmse": pooled_rmse(prediction)},
+        labels | {"grain": F.lit("movie"), "n_scored": F.count("*"), "rmse": rmse(movie_error)},
     ]

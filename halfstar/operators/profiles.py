@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from halfstar.functions.dates import nearest_week
 from halfstar.functions.genres import count_genres
 from halfstar.functions.measures import movie_age, rating_rate, sum_or_zero
+from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import first_rows, top_with_ties
-from halfstar.operators.totals import mean_rating, totals_by
+from halfstar.operators.totals import aggregate_to_rows, mean_rating, totals_by
 from halfstar.parameters import AS_OF_YEAR, MIN_GENRE_SUPPORT
 from halfstar.sources.tables import PAIR, with_stars
 from halfstar.storage.scratch import materialize_few
@@ -102,31 +103,28 @@ def input_checks(
 ) -> DataFrame:
     """For each reason why a model term could not use a rating, how many rows and movies it concerns."""
     failing_rows = {
-        "null_rating": "n_rows - n_stars",
-        "null_time": "n_rows - n_times",
+        "null_rating": "n_rows - n",
+        "null_time": "n_rows - n_dated",
         "unlisted_movie": "if(listed, 0, n_rows)",
         "null_year": "if(listed AND release_year IS NULL, n_rows, 0)",
         "no_age": f"if(release_year >= {as_of_year}, n_rows, 0)",
         "null_genres": "if(listed AND genres IS NULL, n_rows, 0)",
-        "any": "n_rows",
+        "rare_genres": f"if(support < {min_support}, n_rows, 0)",
     }
-    per_movie = ratings.groupBy("movie_id").agg(
-        F.count("*").alias("n_rows"), F.count("rating").alias("n_stars"), F.count("rated_at").alias("n_times")
+    counts = ratings.groupBy("movie_id").agg(
+        F.count("*").alias("n_rows"), F.count("rating").alias("n"), F.count("rated_at").alias("n_dated")
     )
-    per_combination = (
-        per_movie.join(movies.withColumn("listed", F.lit(True)), "movie_id", "left")
-        .groupBy("genres")
-        .agg(
-            F.expr(f"genres IS NOT NULL AND sum(n_stars) < {min_support} AS rare"),
-            *(F.expr(f"sum({rows}) AS {check}_rows") for check, rows in failing_rows.items()),
-            *(F.expr(f"count_if({rows} > 0) AS {check}_movies") for check, rows in failing_rows.items()),
-        )
-        .selectExpr("*", "if(rare, any_rows, 0) AS rare_genres_rows", "if(rare, any_movies, 0) AS rare_genres_movies")
-    )
-    checks = [check for check in [*failing_rows, "rare_genres"] if check != "any"]
-    results = ", ".join(
-        f"struct('{check}' AS check_name, coalesce(sum({check}_rows), 0) AS n_rows,"
-        f" coalesce(sum({check}_movies), 0) AS n_movies, sum({check}_rows) / sum(any_rows) AS share)"
-        for check in checks
-    )
-    return per_combination.selectExpr(f"array({results}) AS checks").selectExpr("inline(checks)")
+    catalogue = movies.selectExpr("movie_id", "release_year", "genres", "true AS listed")
+    per_movie = materialize(counts.join(catalogue, "movie_id", "left"))
+    supports = per_movie.groupBy("genres").agg(F.sum("n").alias("support"))
+
+    def tally(check: str) -> dict[str, Column]:
+        failing = F.expr(failing_rows[check])
+        return {
+            "check_name": F.lit(check),
+            "n_rows": sum_or_zero(failing),
+            "n_movies": F.count_if(failing > 0),
+            "share": F.sum(failing) / F.sum("n_rows"),
+        }
+
+    return aggregate_to_rows(lookup(per_movie, genres=supports), map(tally, failing_rows))

@@ -1,5 +1,7 @@
 """Counts and sums per key. They are combined before any shuffle, so a popular key costs no more than another."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ def add_up(totals: DataFrame, *keys: Column | str) -> DataFrame:
     return totals.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
 
 
+def aggregate_to_rows(rows: DataFrame, results: Iterable[dict[str, Column]]) -> DataFrame:
+    """One output row for each set of named aggregates, all from a single pass, and also if there is no input."""
+    structs = (F.struct(*(value.alias(name) for name, value in result.items())) for result in results)
+    return rows.agg(F.array(*structs).alias("results")).select(F.inline("results"))
+
+
 def mean_rating(ratings: DataFrame) -> Column:
     """The mean of all ratings, as a scalar subquery."""
     return ratings.agg(F.avg("rating")).scalar()

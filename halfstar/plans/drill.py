@@ -32,7 +32,7 @@ class _StoppingStages(Stages):
     def table(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if self.prefix + name != self.stop_in:
             return super().table(name, build)
-        location = StoredTable(self.spark, self.location(name)).claim_part(self.fingerprint)
+        location = StoredTable(self.spark, self.location(name)).next_part(self.fingerprint)
         build().write.option(SUCCESS_MARKER_OPTION, False).parquet(location)
         raise _Stopped
 

@@ -43,8 +43,9 @@ def score_files(
         study = Study(delivery.ratings, delivery.movies, stages, parameters, splits)
         score, chosen = study.holdout_score, study.final_model.parameters
     summary = score.select(
-        *(delivery.reconciliation.select(name).scalar().alias(name) for name in ("n_lines", "n_ratings")),
-        *("n_development", "n_holdout", "n_scored", "mu"),
+        delivery.reconciliation.select("n_lines").scalar().alias("n_lines"),
+        delivery.reconciliation.select("n_ratings").scalar().alias("n_ratings"),
+        *score.drop("rmse").columns,
         F.lit(chosen.rate_neighbours[0]).alias("k_rate"),
         F.lit(chosen.week_neighbours[0]).alias("k_week"),
         "rmse",

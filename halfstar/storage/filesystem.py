@@ -20,7 +20,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    # Fetching the paths as one string takes a single call into the JVM, however many batches a stream has left.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(entry.rpartition("/")[2] for entry in listing.split("\n") if entry)
 
 
 class OwnedFolder:

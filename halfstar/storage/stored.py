@@ -29,7 +29,6 @@ class StoredTable:
         self.folder = folder
         self.schema = schema
         self._written: list[OwnedFolder] = []
-        self._known_names: list[str] | None = None
 
     def parts(self, tag: str | None = None) -> Iterator[str]:
         """The names of the finished parts, newest first; only those with the tag if one is given."""
@@ -53,20 +52,18 @@ class StoredTable:
     def read_all(self) -> DataFrame:
         return self.read(list(self.parts()))
 
-    def claim_part(self, tag: str) -> str:
+    def next_part(self, tag: str) -> str:
         """The location of a new part. Its number follows those of all parts, finished or not."""
-        # Being the only writer, this object need not list the folder again, however many batches a stream adds.
-        names = self._known_names = self._names()
+        names = self._names()
         number = int(PART_NAME.fullmatch(names[-1])["number"]) + 1 if names else 1
         name = f"{number:08d}-{tag}"
         if not PART_NAME.fullmatch(name):
             raise ValueError(f"a tag consists of letters, digits, '_', '.' and '-', unlike {tag!r}")
-        names.append(name)
         return f"{self.folder}/{name}"
 
     def write(self, rows: DataFrame, tag: str = "full") -> DataFrame:
         """Add a part and return its rows, read back."""
-        part = OwnedFolder(self.spark, self.claim_part(tag))
+        part = OwnedFolder(self.spark, self.next_part(tag))
         rows.write.option(SUCCESS_MARKER_OPTION, True).parquet(part.location)
         self._written.append(part)
         return read_back(self.spark, part.location, rows.schema)
@@ -81,4 +78,4 @@ class StoredTable:
             self._written.pop(0).remove()
 
     def _names(self) -> list[str]:
-        return self._known_names or [name for name in list_names(self.spark, self.folder) if PART_NAME.fullmatch(name)]
+        return [name for name in list_names(self.spark, self.folder) if PART_NAME.fullmatch(name)]

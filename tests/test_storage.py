@@ -64,6 +64,14 @@ def test_only_parts_of_the_same_run_are_released(spark, tmp_path):
     assert list(table.parts()) == ["00000004-c", "00000001-earlier"]
 
 
+def test_writers_may_take_turns(spark, tmp_path):
+    first, second = StoredTable(spark, f"{tmp_path}/a, b"), StoredTable(spark, f"{tmp_path}/a, b")
+    first.write(spark.range(1))
+    for writer in (second, first):
+        writer.write(writer.latest().selectExpr("id + 1 AS id"))
+    assert ids(second.latest()) == [2]
+
+
 def test_an_unwritten_table_is_empty_only_if_its_schema_is_known(spark, tmp_path):
     assert StoredTable(spark, f"{tmp_path}/none", "id bigint").latest().dtypes == [("id", "bigint")]
     with pytest.raises(FileNotFoundError):
