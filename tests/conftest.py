@@ -7,19 +7,22 @@ from pyspark.sql import SparkSession
 from halfstar.session import build_session
 from tests.support import AS_IF_LARGE, session_settings
 
-# Tests run thousands of tiny jobs, for which the JVM's quick compiler is the faster one.
-LOCAL_SETTINGS = {
-    "spark.master": "local[*]",
-    "spark.sql.shuffle.partitions": "8",
-    "spark.sql.codegen.cache.maxEntries": "5000",
-    "spark.driver.memory": "6g",
+LOCAL_SETTINGS = {"spark.master": "local[*]", "spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"}
+
+# The tests run thousands of tiny jobs. These settings lower the fixed cost of each and leave the plans as they are.
+LOW_OVERHEAD = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = build_session("halfstar-tests", LOCAL_SETTINGS)
+    session = build_session("halfstar-tests", LOCAL_SETTINGS | LOW_OVERHEAD)
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
