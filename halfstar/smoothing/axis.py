@@ -11,15 +11,20 @@ from halfstar.storage.scratch import materialize
 from halfstar.storage.sizes import fits_in_broadcast
 
 
-def build_axis(places: DataFrame) -> DataFrame:
-    """Line up rows of ``x`` and ``y``. Values are wanted at every ``x``; the rows that have a ``y`` are the points.
+def build_axis(places: DataFrame, at_points: bool = True) -> DataFrame:
+    """Line up rows of ``x`` and ``y``. Those with a ``y`` are the points; the others only ask for a smoothed value.
 
-    Rows that share an ``x`` become one, so a crowd of equal values costs no more than a single one. See ``order_axis``
-    for the columns.
+    Values are wanted at the points too, unless ``at_points`` is off. Rows that share an ``x`` become one, so a crowd of
+    equal values costs no more than a single one. See ``order_axis`` for the columns.
     """
     entries = places.where("x IS NOT NULL").selectExpr("double(x) AS x", "double(y) AS y")
-    collapsed = entries.groupBy("x").agg(F.count("y").alias("weight"), F.expr("coalesce(sum(y), 0D) AS total"))
-    return order_axis(collapsed.withColumn("wanted", F.lit(True)))
+    return order_axis(
+        entries.groupBy("x").agg(
+            F.count("y").alias("weight"),
+            F.expr("coalesce(sum(y), 0D) AS total"),
+            F.bool_or(F.isnull("y") | at_points).alias("wanted"),
+        )
+    )
 
 
 def order_axis(places: DataFrame, by: Sequence[str] = ()) -> DataFrame:

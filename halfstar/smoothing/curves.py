@@ -36,5 +36,5 @@ def trend_curve(points: DataFrame, n: int = TREND_POINTS, span: Fraction = TREND
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
         .selectExpr("step", f"first_x + step * (last_x - first_x) / {max(n - 1, 1)} AS x")
     )
-    axis = build_axis(points.unionByName(grid.select("x"), allowMissingColumns=True))
+    axis = build_axis(points.unionByName(grid.select("x"), allowMissingColumns=True), at_points=False)
     return grid.join(local_fits(axis, span), "x").selectExpr("step", "x", "loess AS trend")
