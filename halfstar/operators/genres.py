@@ -21,8 +21,7 @@ def with_genres(per_movie: DataFrame, movies: DataFrame) -> DataFrame:
 def explode_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row for each rating and single genre of its movie; a rating without genres keeps one row, at place 0."""
     return (
-        lookup(with_stars(ratings), movie_id=movies.select("movie_id", "genres"))
-        .withColumn("pieces", split_genres())
+        lookup(with_stars(ratings), movie_id=movies.select("movie_id", split_genres().alias("pieces")))
         .withColumn("genre_count", F.expr("coalesce(array_size(pieces), 0)"))
         .select(*PAIR, "rating", "genre_count", F.posexplode_outer("pieces").alias("index", "genre"))
         .selectExpr(*PAIR, "coalesce(index + 1, 0) AS place", "genre", "genre_count", "rating")

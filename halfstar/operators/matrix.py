@@ -12,6 +12,9 @@ from halfstar.parameters import SEED
 from halfstar.sources.tables import PAIR, small_table, with_stars
 from halfstar.storage.scratch import materialize
 
+# Up to this many columns, a cross table takes one aggregation; more, which only ties can cause, take a join.
+FEW_COLUMNS = 64
+
 # The side of the square in which sparsity is shown.
 SAMPLE_SIZE = 100
 
@@ -27,10 +30,16 @@ def crosstab_columns(ratings: DataFrame, movies: DataFrame, k: int = TOP_MOVIES)
 
 def crosstab_cells(ratings: DataFrame, columns: DataFrame) -> DataFrame:
     """One row for each column and each user who rated any of the columns' movies; a gap has a null rating."""
-    rated = _ratings_of(ratings, columns)
-    every_column = F.explode(F.sequence(F.lit(1), F.lit(columns.count()).cast("bigint")))
-    cells = lookup(rated.select("user_id").distinct().withColumn("column", every_column), column=columns)
-    return cells.join(rated, PAIR, "left").select(*PAIR, "heading", "rating")
+    rated, n_columns = _ratings_of(ratings, columns).drop("movie_id"), columns.count()
+    if 0 < n_columns <= FEW_COLUMNS:
+        row = ", ".join(f"{column}L, max(if(column = {column}, rating, NULL))" for column in range(1, n_columns + 1))
+        rows = rated.groupBy("user_id").agg(F.expr(f"map({row}) AS row"))
+        cells = rows.select("user_id", F.explode("row").alias("column", "rating"))
+    else:
+        every_column = F.expr(f"explode(sequence(1L, {n_columns}L))")
+        blanks = rated.select("user_id").distinct().withColumn("column", every_column)
+        cells = blanks.join(rated, ["user_id", "column"], "left")
+    return lookup(cells, column=columns).select(*PAIR, "heading", "rating")
 
 
 def crosstab_wide(ratings: DataFrame, columns: DataFrame) -> DataFrame:
@@ -97,4 +106,4 @@ def rating_vectors(ratings: DataFrame) -> DataFrame:
 
 def _ratings_of(ratings: DataFrame, columns: DataFrame) -> DataFrame:
     marked = lookup(with_stars(ratings), movie_id=columns.select("movie_id", "column"))
-    return marked.where("column IS NOT NULL").select(*PAIR, "rating")
+    return marked.where("column IS NOT NULL").select(*PAIR, "column", "rating")

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.histograms import value_histogram
-from halfstar.operators.matrix import crosstab_columns, crosstab_wide, rating_blocks
+from halfstar.operators.matrix import FEW_COLUMNS, crosstab_cells, crosstab_columns, crosstab_wide, rating_blocks
 from halfstar.operators.sketches import distinct_counts_by_year
 from halfstar.queries.matrix import top_movie_crosstab
 from halfstar.queries.profiles import approx_activity_quantiles, approx_distinct_counts, approx_genre_audience
@@ -87,6 +87,14 @@ def test_the_wide_crosstab_has_the_cells_of_the_long_one(spark, data_dir, tmp_pa
     assert_same_rows(wide.unpivot("user_id", None, "column", "rating").collect(), named.collect())
 
 
+def test_a_crosstab_of_many_tied_movies_has_every_cell(spark):
+    movies = range(FEW_COLUMNS + 1)
+    ratings = small_table(spark, [(movie % 3, movie, 4.0) for movie in movies], STARS)
+    cells = crosstab_cells(ratings, crosstab_columns(ratings, small_table(spark, [], MOVIES)))
+    expected = [(user, movie, None, 4.0 if movie % 3 == user else None) for user in range(3) for movie in movies]
+    assert_same_rows(cells.collect(), expected)
+
+
 def test_too_many_tied_columns_come_as_sparse_rows(spark):
     ratings = small_table(spark, [(1, movie, 3.0) for movie in range(6)], STARS)
     with session_settings(spark, {"spark.sql.pivotMaxValues": "5"}):
