@@ -29,17 +29,16 @@ def upsert_movies(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     return _upsert(stored, delivered, ["movie_id"], changed)
 
 
-def rating_changes(stored: DataFrame, earlier_events: DataFrame | None, events: DataFrame) -> DataFrame:
+def rating_changes(stored: DataFrame, earlier_events: DataFrame, events: DataFrame) -> DataFrame:
     """The valid events that become their pair's current rating, each with the ``replaced_rating`` if there was one.
 
     The rule is that of ``upsert_ratings`` applied to all events at once, so it does not matter how they are batched.
     """
     known = stored.selectExpr(*PAIR, "struct(rated_at, true AS stored, 0L AS event_id, rating) AS old")
     as_event = "struct(rated_at, false AS stored, event_id, rating)"
-    if earlier_events is not None:
-        known = known.unionByName(earlier_events.selectExpr(*PAIR, f"{as_event} AS old"))
     return (
-        known.join(events.select(PAIR).distinct(), PAIR, "left_semi")
+        known.unionByName(earlier_events.selectExpr(*PAIR, f"{as_event} AS old"))
+        .join(events.select(PAIR).distinct(), PAIR, "left_semi")
         .unionByName(events.selectExpr(*PAIR, f"{as_event} AS new"), allowMissingColumns=True)
         .groupBy(*PAIR)
         .agg(F.max("old").alias("old"), F.max("new").alias("new"))

@@ -8,23 +8,25 @@ from halfstar.operators.totals import add_up, totals_by
 from halfstar.operators.upserts import rating_changes
 from halfstar.parameters import MOVIE_PENALTY
 from halfstar.sources.feed import valid_events
-from halfstar.sources.tables import PAIR, read_ratings, read_table
+from halfstar.sources.tables import PAIR, RATINGS, read_ratings, read_table
 from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.stored import StoredTable, tag_of
 
+CHANGES = f"{RATINGS}, event_id bigint, replaced_rating double"
+
 
 class MovieEffectState:
     """Each movie's ``n``, ``total`` and ``b_i``, stored after every batch, and the log of changed ratings behind them.
 
     A batch first appends its changes to the log; events that are already reflected there change nothing, so a batch
     applied twice counts once. A state is tagged with the number of log parts it includes, so one that a crash left
-    behind catches up with the next batch.
+    behind catches up with the next batch. A folder belongs to the one archive that it was started from.
     """
 
     def __init__(self, spark: SparkSession, folder: str, penalty: float = MOVIE_PENALTY) -> None:
         self.penalty = penalty
         self._states = StoredTable(spark, f"{folder}/movie_effects")
-        self._changes = StoredTable(spark, f"{folder}/rating_changes")
+        self._changes = StoredTable(spark, f"{folder}/rating_changes", CHANGES)
 
     def start(self, archive: DataFrame) -> DataFrame:
         """The state fitted on the archive; it is fitted only the first time."""
@@ -36,8 +38,7 @@ class MovieEffectState:
     def apply(self, events: DataFrame, archive: DataFrame) -> DataFrame:
         """Take in a batch of valid events, after ``start``. Of the archive, only the batch's pairs are needed."""
         state = self.current()
-        earlier = self._changes.read_all() if self._changes.newest_part() else None
-        self._changes.write(rating_changes(archive, earlier, events), "batch")
+        self._changes.write(rating_changes(archive, self._changes.read_all(), events), "batch")
 
         parts = list(self._changes.parts())
         n_pending = len(parts) - int(tag_of(self._states.newest_part()))
