@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from halfstar.models import retrieval
 from halfstar.models.effects import fit_baseline, plain_and_shrunk_movie_effects, plain_and_shrunk_user_effects
-from halfstar.models.factors import FactorModel, fit_factors
+from halfstar.models.factors import FactorModel, fit_factors, load_factors, save_factors
 from halfstar.models.joint import fit_jointly
 from halfstar.models.uncertainty import rmse_interval
 from halfstar.operators.splits import mark_test_rows
@@ -136,6 +136,20 @@ def test_user_vectors_solve_their_ridge_regressions(spark, as_if_large):
         assert user.vector == pytest.approx(np.linalg.solve(design.T @ design + 0.01 * np.eye(3), design.T @ target))
 
 
+def test_saved_factors_are_not_mixed_with_those_of_an_unfinished_save(spark, tmp_path):
+    def model(taste):
+        users = small_table(spark, [(1, 0.5, taste)], "user_id bigint, b_u double, vector array<double>")
+        movies = small_table(spark, [(2, -1.0, [1.0, 2.0])], "movie_id bigint, b_i double, vector array<double>")
+        return FactorModel(3.0, users, movies)
+
+    save_factors(model([0.25, 0.5]), str(tmp_path))
+    save_factors(model([9.0, 9.0]), str(tmp_path))
+    max(tmp_path.glob("movie_vectors/*/_SUCCESS")).unlink()
+    pairs = small_table(spark, [(1, 2), (7, 2)], "user_id bigint, movie_id bigint")
+    predictions = load_factors(spark, str(tmp_path)).predict(pairs)
+    assert_same_rows(predictions.collect(), [(1, 2, 2.5, 3.75), (7, 2, None, None)])
+
+
 @pytest.mark.parametrize("shelf_size", [4, 100])
 def test_pruned_retrieval_matches_scoring_every_pair(spark, monkeypatch, shelf_size):
     monkeypatch.setattr(retrieval, "USERS_PER_TILE", 16)

@@ -1,7 +1,7 @@
 """Every stream is stopped by a failure in the middle of a batch, and must still end where a batch job would."""
 
 import random
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -13,7 +13,7 @@ from halfstar.storage.stored import StoredTable
 from halfstar.streaming.files import RatingFileLoader
 from halfstar.streaming.ratings import EnrichedEvents, LatestRatings
 from halfstar.streaming.summaries import ModelMonitor, MovieEffects, WeeklyMeans
-from tests.datasets import awkward, write_tables
+from tests.datasets import WEDNESDAY_NOON, awkward, write_tables
 from tests.support import assert_same_rows, run_sql
 
 WEEK = sql.week("rated_at")
@@ -113,6 +113,22 @@ def test_a_stream_that_has_seen_nothing_has_an_empty_result(spark, tmp_path):
     assert (result.columns, result.count()) == (["week", "n", "mean_rating"], 0)
 
 
+def test_a_running_stream_takes_files_as_they_come_and_keeps_few_versions(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    job = WeeklyMeans(spark, f"{tmp_path}/inbox", f"{tmp_path}/out")
+    stream = job.start(interval="100 milliseconds")
+    try:
+        for number in range(1, 4):
+            events = [(event, 1, 1, float(event), WEDNESDAY_NOON, WEDNESDAY_NOON) for event in range(1, number + 1)]
+            write_tables(tmp_path / "staging", {str(number): RATING_FEED}, **{str(number): events})
+            (tmp_path / "staging" / f"{number}.parquet").rename(tmp_path / "inbox" / f"{number}.parquet")
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_same_rows(job.result().collect(), [(date(2020, 1, 5), 3, 2.0)])
+    assert len(list(job.weeks.parts())) == 2
+
+
 def test_every_line_of_every_file_is_loaded_once(spark, tmp_path):
     def loader():
         return RatingFileLoader(spark, str(inbox), f"{tmp_path}/out")
