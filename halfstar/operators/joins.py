@@ -6,32 +6,39 @@ from dataclasses import dataclass
 from functools import cache
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.storage.sizes import fits_in_broadcast
+from halfstar.storage.sizes import fits_in_broadcast, shuffle_partitions
 
-# The smallest share of the rows for which Spark's frequent-items sketch can look.
-MIN_HOT_SHARE = 1e-4
+# A key is split into salts of a quarter of an even partition each, but of no fewer rows than this.
+SALTS_PER_PARTITION = 4
+MIN_ROWS_PER_SALT = 100
 
-# With few partitions, more salts than partitions even out the load.
-MIN_SALTS = 64
+_ROW_COUNT = "_n_rows"
 
 
 def lookup(rows: DataFrame, **tables: DataFrame) -> DataFrame:
     """Left-join each table on the key column that names it, as in ``lookup(ratings, movie_id=movies)``.
 
     A table holds each key at most once and should be stored or materialized, so that its size is known. If it is
-    small enough it is broadcast and the rows do not move. Otherwise both sides are shuffled, with the rows of every
-    frequent key spread over all partitions.
+    small enough it is broadcast and the rows do not move. Otherwise both sides are shuffled, and a key's rows are
+    spread over as many tasks as their number calls for. Counting them takes a pass unless the table is ``counted``.
     """
-    saltings = _plan_salting(rows, [key for key, table in tables.items() if not fits_in_broadcast(table)])
+    joined = rows
     for key, table in tables.items():
-        if salting := saltings.get(key):
-            rows = salting.join(salting.spread(rows), table)
+        values = table.drop(_ROW_COUNT)
+        if fits_in_broadcast(values):
+            joined = joined.join(F.broadcast(values), key, "left")
         else:
-            rows = rows.join(F.broadcast(table), key, "left")
-    return rows
+            salting = Salting.of_counts(table, key, _ROW_COUNT) if _ROW_COUNT in table.columns else Salting.of(rows, key)
+            joined = salting.join(salting.spread(joined), values)
+    return joined
+
+
+def counted(table: DataFrame, n: str = "n") -> DataFrame:
+    """Tell ``lookup`` that the table's column ``n`` holds about how many of the rows have each key. It is not joined."""
+    return table.withColumnRenamed(n, _ROW_COUNT)
 
 
 @contextmanager
@@ -44,9 +51,9 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
     with ExitStack() as cleanup:
 
         @cache
-        def laid_out() -> tuple[_Salting, DataFrame]:
-            salting = _plan_salting(rows, [key])[key]
-            spread = salting.spread(rows).repartition(_shuffle_partitions(rows), key, "_salt")
+        def laid_out() -> tuple[Salting, DataFrame]:
+            salting = Salting.of(rows, key)
+            spread = salting.spread(rows).repartition(shuffle_partitions(rows.sparkSession), key, "_salt")
             cached = spread.sortWithinPartitions(key, "_salt").persist(StorageLevel.DISK_ONLY)
             cleanup.callback(cached.unpersist)
             return salting, cached
@@ -60,6 +67,11 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         yield attach
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored table, marked for broadcast if its size allows it."""
+    return F.broadcast(table) if fits_in_broadcast(table) else table
+
+
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating, followed by its movie's details; these are null for a movie that is not listed."""
     details = [name for name in movies.columns if name != "movie_id"]
@@ -77,35 +89,49 @@ def outer_join(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataF
 
 
 @dataclass(frozen=True)
-class _Salting:
-    """Rows with a hot or null key get one of ``n_salts`` salts, and the table's hot rows are copied to all of them."""
+class Salting:
+    """How the rows of frequent keys are split, and the copies of a table's rows that meet the parts.
+
+    ``hot`` gives ``_n_salts`` for each key that needs more than one, or is None if no key does. Such a key fills
+    more than one salt, so there are fewer than ``SALTS_PER_PARTITION`` of them for each shuffle partition, and they
+    add no more rows than that to a table.
+    """
 
     key: str
-    is_hot: Column
-    n_salts: int
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, rows: DataFrame, key: str) -> "Salting":
+        return cls.of_counts(rows.groupBy(key).agg(F.count("*").alias(_ROW_COUNT)), key, _ROW_COUNT)
+
+    @classmethod
+    def of_counts(cls, counts: DataFrame, key: str, n: str = "n") -> "Salting":
+        """From a table that gives the number ``n`` of rows with each key."""
+        spark = counts.sparkSession
+        even_salt = counts.agg(F.sum(n)).scalar() / (SALTS_PER_PARTITION * shuffle_partitions(spark))
+        n_salts = F.ceil(F.col(n) / F.greatest(even_salt, F.lit(MIN_ROWS_PER_SALT))).cast("int")
+        frequent = counts.where(F.col(n) > MIN_ROWS_PER_SALT).select(key, n_salts.alias("_n_salts"))
+        hot = frequent.where("_n_salts > 1").toArrow()
+        return cls(key, spark.createDataFrame(hot, frequent.schema) if len(hot) else None)
 
     def spread(self, rows: DataFrame) -> DataFrame:
+        """Add ``_salt``. Rows without a key match nothing, so they are spread freely."""
         # The input partition splits even identical rows. Unlike a random salt, this is the same in a retried task.
         ids = [name for name in rows.columns if name.endswith("_id")]
-        salt = F.pmod(F.hash(F.spark_partition_id(), *ids), F.lit(self.n_salts))
-        return rows.withColumn("_salt", F.when(self.is_hot | F.isnull(self.key), salt).otherwise(0))
-
-    def join(self, spread: DataFrame, table: DataFrame) -> DataFrame:
-        salts = F.sequence(F.lit(0), F.when(self.is_hot, self.n_salts - 1).otherwise(0))
-        return spread.join(table.withColumn("_salt", F.explode(salts)), [self.key, "_salt"], "left").drop("_salt")
-
-
-def _plan_salting(rows: DataFrame, keys: list[str]) -> dict[str, _Salting]:
-    """One pass finds, for each key, at most ``1 / share`` values, among them all that fill a quarter of a partition."""
-    if not keys:
-        return {}
-    partitions = _shuffle_partitions(rows)
-    share = max(MIN_HOT_SHARE, 0.25 / partitions)
-    return {
-        key: _Salting(key, F.col(key).isin(frequent), max(partitions, MIN_SALTS))
-        for key, frequent in zip(keys, rows.freqItems(keys, share).first())
-    }
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        draw = F.spark_partition_id().cast("bigint") + F.hash(self.key, *ids)
+        salt = F.when(F.isnull(self.key), draw).otherwise(F.pmod(draw, "_n_salts"))
+        return self.with_salt_count(rows).select(*rows.columns, salt.alias("_salt"))
+
+    def copies(self, table: DataFrame) -> DataFrame:
+        """Each row of the table once for every ``_salt`` of its key."""
+        salts = F.expr("explode(sequence(0L, _n_salts - 1)) AS _salt")
+        return self.with_salt_count(table).select(*table.columns, salts)
+
+    def join(self, spread: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
+        return spread.join(self.copies(table), [self.key, "_salt"], how).drop("_salt")
+
+    def with_salt_count(self, rows: DataFrame) -> DataFrame:
+        """Add ``_n_salts``."""
+        if self.hot is None:
+            return rows.withColumn("_n_salts", F.lit(1))
+        return rows.join(F.broadcast(self.hot), self.key, "left").fillna({"_n_salts": 1})

@@ -1,5 +1,7 @@
 """The few folder operations that jobs need, on any file system Spark can reach."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 SUCCESS_MARKER_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
@@ -20,10 +22,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     system, path = _resolve(spark, folder)
     if not system.exists(path):
         return []
-    # Fetching the paths as one string takes a single call into the JVM, however many batches a stream has left.
-    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
-    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
-    return sorted(entry.rpartition("/")[2] for entry in listing.split("\n") if entry)
+    return sorted(status.getPath().getName() for status in system.listStatus(path))
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> str:
+    """Create a new file and return its full address."""
+    system, path = _resolve(spark, location)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+    return system.makeQualified(path).toUri().toString()
 
 
 class OwnedFolder:

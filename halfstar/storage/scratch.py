@@ -44,7 +44,7 @@ def read_back(spark: SparkSession, folder: str, schema: StructType) -> DataFrame
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """An unused location that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
-    return f"{_scope.get() or _application_folder(spark)}/{name}-{uuid4().hex}"
+    return f"{_scope.get() or application_folder(spark)}/{name}-{uuid4().hex}"
 
 
 @contextmanager
@@ -59,7 +59,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def application_folder(spark: SparkSession) -> str:
+    """The scratch folder that lasts until the application ends."""
     root = _shared_root(spark)
     key = (spark.sparkContext.applicationId, root)
     if key not in _application_folders:

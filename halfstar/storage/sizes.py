@@ -1,37 +1,57 @@
 """Size checks, behind which small tables take shortcuts that large ones must not."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DatetimeType, NumericType
+import re
 
-# The most that a table may take up, once decoded, to be sent to every executor.
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, DatetimeType, NumericType
+
+# The most that a table may take up, once decoded, to be sent to every executor or handled by a single task.
 BROADCAST_LIMIT_BYTES = 128 * 2**20
+ONE_TASK_LIMIT_BYTES = 32 * 2**20
+
+FIXED_WIDTH_TYPES = (NumericType, BooleanType, DatetimeType)
+BYTE_SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<unit>[kmgtp]?)b?")
+BYTE_UNITS = ["", "k", "m", "g", "t", "p"]
+
+REMEMBERED_SIZES = 1000
+_measured: dict[tuple, int] = {}
 
 
 def fits_in_broadcast(table: DataFrame) -> bool:
-    """Whether a stored table is within the session's broadcast threshold or, measured, within the limit above.
+    """Whether a stored table is small enough to be sent to every executor.
 
-    In a session that has broadcasting turned off, only rows that are written into the plan itself still fit.
+    Strings and arrays can shrink a thousandfold on disk, so a table that has any is always measured. In a session
+    that has broadcasting turned off, only rows that are written into the plan itself still fit.
     """
-    threshold, size = _setting_in_bytes(table, "spark.sql.autoBroadcastJoinThreshold"), _planned_bytes(table)
+    threshold = setting_in_bytes(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
+    size = _planned_bytes(table)
     if size > max(threshold, BROADCAST_LIMIT_BYTES):
         return False
+    if _is_in_plan(table):
+        return True
     if threshold < 0:
-        return _optimized_plan(table).nodeName() == "LocalRelation"
-    return size <= threshold or _decoded_bytes(table) <= BROADCAST_LIMIT_BYTES
+        return False
+    return (size <= threshold and _is_fixed_width(table)) or _decoded_bytes(table) <= BROADCAST_LIMIT_BYTES
 
 
 def is_below_one_partition(table: DataFrame) -> bool:
     """Whether the table is so small, a megabyte by default, that Spark would merge any shuffle of it into one task."""
+    spark = table.sparkSession
     switches = ("spark.sql.adaptive.enabled", "spark.sql.adaptive.coalescePartitions.enabled")
-    merges = all(table.sparkSession.conf.get(switch).lower() == "true" for switch in switches)
-    smallest = _setting_in_bytes(table, "spark.sql.adaptive.coalescePartitions.minPartitionSize")
-    return merges and _planned_bytes(table) <= smallest
+    if any(spark.conf.get(switch).lower() != "true" for switch in switches):
+        return False
+    if _planned_bytes(table) > setting_in_bytes(spark, "spark.sql.adaptive.coalescePartitions.minPartitionSize"):
+        return False
+    return _is_fixed_width(table) or _is_in_plan(table) or _decoded_bytes(table) <= ONE_TASK_LIMIT_BYTES
 
 
-def _setting_in_bytes(table: DataFrame, name: str) -> int:
-    spark = table.sparkSession
-    value = spark.conf.get(name)
-    return -1 if value.startswith("-") else getattr(spark._jvm, "org.apache.spark.util.Utils").byteStringAsBytes(value)
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def setting_in_bytes(spark: SparkSession, name: str) -> int:
+    size = BYTE_SIZE.fullmatch(spark.conf.get(name).strip().lower())
+    return int(size["number"]) * 1024 ** BYTE_UNITS.index(size["unit"])
 
 
 def _planned_bytes(table: DataFrame) -> int:
@@ -39,19 +59,38 @@ def _planned_bytes(table: DataFrame) -> int:
     return int(_optimized_plan(table).stats().sizeInBytes())
 
 
+def _is_in_plan(table: DataFrame) -> bool:
+    return _optimized_plan(table).nodeName() == "LocalRelation"
+
+
 def _optimized_plan(table: DataFrame):
     return table._jdf.queryExecution().optimizedPlan()
 
 
+def _is_fixed_width(table: DataFrame) -> bool:
+    return all(isinstance(field.dataType, FIXED_WIDTH_TYPES) for field in table.schema)
+
+
 def _decoded_bytes(table: DataFrame) -> int:
-    row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
-    return table.selectExpr(f"coalesce(sum(8L + {row_bytes}), 0)").first()[0]
+    """The size of the values, measured once for each plan over the same files."""
+    identity = (table.semanticHash(), _planned_bytes(table), table.schema.json())
+    size = _measured.get(identity)
+    if size is None:
+        row_bytes = " + ".join(_value_bytes(f"`{field.name}`", field.dataType) for field in table.schema)
+        size = table.selectExpr(f"coalesce(sum(8L + {row_bytes}), 0)").first()[0]
+        if len(_measured) >= REMEMBERED_SIZES:
+            _measured.clear()
+        _measured[identity] = size
+    return size
 
 
 def _value_bytes(value: str, kind: DataType) -> str:
-    if isinstance(kind, (NumericType, BooleanType, DatetimeType)):
+    if isinstance(kind, FIXED_WIDTH_TYPES):
         return "8"
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, FIXED_WIDTH_TYPES):
+        return f"coalesce(24 + 8L * array_size({value}), 8)"
     if isinstance(kind, ArrayType):
         element = _value_bytes("element", kind.elementType)
         return f"coalesce(aggregate({value}, 24L, (so_far, element) -> so_far + {element}), 8)"
-    return f"16 + coalesce(octet_length(string({value})), 0)"
+    content = value if isinstance(kind, BinaryType) else f"string({value})"
+    return f"16 + coalesce(octet_length({content}), 0)"

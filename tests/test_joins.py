@@ -2,7 +2,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import lookup, outer_join, repeated_lookup
+from halfstar.operators.joins import Salting, counted, lookup, outer_join, repeated_lookup
 from halfstar.storage import sizes
 from halfstar.storage.scratch import materialize
 from tests.support import assert_same_rows, physical_plan, session_settings
@@ -26,7 +26,7 @@ def test_a_small_table_is_broadcast_and_the_rows_stay_put(spark):
 def test_a_large_table_gives_the_rows_of_a_plain_join(spark, as_if_large):
     rows, table = skewed_rows(spark), squares(spark)
     joined = lookup(rows, key=table)
-    assert "Broadcast" not in physical_plan(joined)
+    assert "SortMergeJoin" in physical_plan(joined)
     assert_same_rows(joined.collect(), rows.join(table, "key", "left").collect())
 
 
@@ -45,12 +45,27 @@ def test_a_repeated_lookup_shuffles_only_the_table(spark, as_if_large):
     assert steps[0] == "InMemoryTableScan"
 
 
-def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(sizes, "BROADCAST_LIMIT_BYTES", 1_000_000)
-    repetitive = materialize(spark.range(5000).selectExpr("id", "array(repeat('x', 1000)) AS texts"))
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1kb"}):
-        assert sizes.fits_in_broadcast(squares(spark))
-        assert not sizes.fits_in_broadcast(repetitive)
+def test_salts_follow_the_real_counts_however_many_partitions_there_are(spark):
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
+        salting = Salting.of(skewed_rows(spark), "key")
+    assert salting.copies(squares(spark)).count() == 5000 + 79
+    assert salting.spread(skewed_rows(spark)).where("key = 7").select("_salt").distinct().count() == 32
+
+
+def test_a_counted_table_spares_the_pass_over_the_rows(spark, as_if_large):
+    unreadable = spark.range(10).selectExpr("if(id < 0, id, raise_error('read too early')) AS key")
+    table = counted(squares(spark).withColumn("n", F.expr("if(key = 7, 8000, 1)")))
+    assert lookup(unreadable, key=table).columns == ["key", "square"]
+    rows = skewed_rows(spark)
+    assert_same_rows(lookup(rows, key=table).collect(), rows.join(squares(spark), "key", "left").collect())
+
+
+def test_a_table_that_is_small_only_on_disk_takes_no_shortcut(spark, tmp_path):
+    spark.range(0, 100_000, 1, 8).selectExpr("id", "repeat('x', 10000) AS title").write.parquet(f"{tmp_path}/movies")
+    assert sum(path.stat().st_size for path in tmp_path.rglob("*.parquet")) < 2**20
+    gigabyte = spark.read.parquet(f"{tmp_path}/movies")
+    assert not sizes.fits_in_broadcast(gigabyte) and not sizes.is_below_one_partition(gigabyte)
+    assert sizes.fits_in_broadcast(gigabyte.select("id")) and sizes.is_below_one_partition(gigabyte.select("id"))
 
 
 def test_outer_join_with_a_small_side_needs_no_shuffle(spark):
