@@ -1,21 +1,31 @@
 """The text operators applied to the tables of a data folder, with plain SQL definitions where SQL can give one."""
 
 from fractions import Fraction
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import read_documents
+from halfstar.llm.corpus import WORD, read_conversations, read_documents, read_pages
+from halfstar.llm.extraction import extract_articles
 from halfstar.llm.hash_index import find_exact_copies
+from halfstar.llm.jaccard import find_near_copies
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import assess_quality
+from halfstar.llm.quotations import build_conversations
+from halfstar.llm.repeated_lines import remove_repeated_lines
 from halfstar.llm.repeated_spans import find_repeated_spans
+from halfstar.llm.suffix_tree import SuffixTree
 from halfstar.llm.tokenizing import tokenizer_file
 from halfstar.llm.unigram import UnigramModel, decode_documents, encode_documents
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+_LOWERED = f"""
+    SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents
+"""
+
 
 def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens that all mix the sources alike."""
@@ -24,6 +34,21 @@ def mixture_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without its site's template."""
+    return extract_articles(read_pages(spark, data_dir))
+
+
+def quotation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages, without their quotes, in conversations that follow who quotes whom."""
+    return build_conversations(read_conversations(spark, data_dir))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the runs of two or more lines that occur earlier in the corpus."""
+    return remove_repeated_lines(read_documents(spark, data_dir))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is too short or repetitive by those alone, and the rules' verdict."""
     return (
@@ -42,11 +67,8 @@ def exact_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_exact_copies(read_documents(spark, data_dir))
 
 
-EXACT_DEDUP_SQL = """
-WITH lowered AS (
-    SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
-    FROM documents
-)
+EXACT_DEDUP_SQL = f"""
+WITH lowered AS ({_LOWERED})
 SELECT doc_id, max(doc_id) OVER copies AS keep_id, count(*) OVER copies AS group_size,
        doc_id = max(doc_id) OVER copies AS kept, sha256(text) AS text_sha256
 FROM lowered WINDOW copies AS (PARTITION BY text)
@@ -67,3 +89,41 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_repeated_spans(read_documents(spark, data_dir)).selectExpr(
         "doc_id", "n_bytes", "n_removed", "bigint(size(spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
     )
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of each document, where those that share 85% of their four-word shingles are linked."""
+    return find_near_copies(read_documents(spark, data_dir), 4, Fraction(85, 100)).drop("kept")
+
+
+JACCARD_COMPONENTS_SQL = f"""
+WITH RECURSIVE lowered AS ({_LOWERED}),
+worded AS (SELECT doc_id, regexp_extract_all(text, '{WORD}') AS words FROM lowered),
+shingles AS (
+    SELECT DISTINCT doc_id, array_to_string(words[start:start + 3], ' ') AS shingle
+    FROM (SELECT *, unnest(range(1, greatest(len(words) - 2, 2))) AS start FROM worded WHERE len(words) > 0)
+),
+sizes AS (SELECT doc_id, count(shingle) AS n FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id),
+links AS (
+    SELECT pair.doc_id, other_id
+    FROM (
+        SELECT a.doc_id, b.doc_id AS other_id, count(*) AS n_shared
+        FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+    ) pair
+    JOIN sizes a ON a.doc_id = pair.doc_id JOIN sizes b ON b.doc_id = other_id
+    WHERE 100 * n_shared >= 85 * (a.n + b.n - n_shared)
+),
+reached(doc_id, other_id) AS (
+    SELECT doc_id, doc_id FROM sizes
+    UNION SELECT reached.doc_id, links.other_id FROM reached JOIN links ON links.doc_id = reached.other_id
+)
+SELECT doc_id, n AS n_shingles, min(other_id) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+"""
+
+
+def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a suffix tree, and under single words, that a seventh was held out from."""
+    documents = read_documents(spark, data_dir)
+    held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
+    scores = SuffixTree.train(documents.where(~held_out)).score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
