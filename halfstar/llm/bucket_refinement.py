@@ -17,13 +17,13 @@ def shared_buckets(content: np.ndarray, bounds: np.ndarray, depth: int) -> tuple
     ``content`` holds several texts between ``bounds``, and a suffix ends with its text.
     """
     n_bits = len(content).bit_length()
-    suffixes = np.arange(len(content))
-    room = (np.repeat(bounds[1:], np.diff(bounds)) - suffixes).astype(np.int32)
+    room = (np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(content))).astype(np.int32)
     pointers = np.zeros(len(content), np.int32)
 
     sorted_to = min(depth, (63 - n_bits) // 8)
     q_grams = (eight_bytes(content, ">") >> (64 - 8 * sorted_to)).view(np.int64)
-    suffixes, keys = _sort(suffixes, q_grams, 8 * sorted_to, n_bits)
+    suffixes = np.flatnonzero(room >= sorted_to)
+    suffixes, keys = _sort(suffixes, q_grams[suffixes], 8 * sorted_to, n_bits)
     opens = changes(keys)
     buckets = _run_starts(opens)
     while True:

@@ -24,7 +24,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the rows named in a column by their components."""
     renamed = labels.select(F.col("row_id").alias(column), F.col("component").alias("_label"))
-    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return rows.join(renamed, column, "left").withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
 def _ordered(links: DataFrame) -> DataFrame:
