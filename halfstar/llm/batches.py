@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from halfstar.llm.arrays import byte_view, group_bounds, spans_of_size
 from halfstar.storage.filesystem import write_file
 from halfstar.storage.scratch import application_folder
 
@@ -60,64 +61,6 @@ def whole_groups(batches: Batches, key: str) -> Iterator[tuple[pa.RecordBatch, n
         yield joined(open_group)
 
 
-def spans_of_size(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
-    """Group the items between consecutive bounds into index ranges that span at most ``size``, or one item."""
-    first = 0
-    while first < len(bounds) - 1:
-        end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1)
-        yield first, end
-        first = end
-
-
-def byte_view(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of strings or binaries end to end, without a copy, and the bounds between them, from 0."""
-    if not len(values):
-        return np.empty(0, np.uint8), np.zeros(1, np.int64)
-    is_large = pa.types.is_large_string(values.type) or pa.types.is_large_binary(values.type)
-    _, offsets, content = values.buffers()
-    bounds = np.frombuffer(offsets, np.int64 if is_large else np.int32, values.offset + len(values) + 1)
-    bounds = bounds[values.offset :].astype(np.int64)
-    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
-
-
-def binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """The bytes of the values between consecutive bounds, as one binary each."""
-    buffers = [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
-
-
-def lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
-    """The values between consecutive bounds, as one list each."""
-    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
-
-
-def bounds_of(lengths: np.ndarray | list[int]) -> np.ndarray:
-    """Where items of these lengths begin when laid end to end, followed by where the last one ends."""
-    bounds = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=bounds[1:], dtype=np.int64)
-    return bounds
-
-
-def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of ``range(start, start + length)`` for every start, end to end."""
-    bounds = bounds_of(lengths)
-    return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
-
-
-def changes(*columns: np.ndarray) -> np.ndarray:
-    """True for the first row and for each that differs from the row before it."""
-    changed = np.zeros(len(columns[0]), bool)
-    changed[:1] = True
-    for column in columns:
-        changed[1:] |= column[1:] != column[:-1]
-    return changed
-
-
-def group_bounds(*columns: np.ndarray) -> np.ndarray:
-    """Where each run of equal rows begins, followed by the number of rows."""
-    return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
-
-
 def _supply_package(spark: SparkSession) -> None:
     """Send this package to the executors, once for each application, so that they need no installation of it."""
     context = spark.sparkContext

@@ -7,7 +7,7 @@ keys of the next refinement, so its offset can be twice as large. A suffix that
 
 import numpy as np
 
-from halfstar.llm.batches import changes
+from halfstar.llm.arrays import changes
 from halfstar.llm.hashing import eight_bytes
 
 

@@ -12,11 +12,14 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 
-from halfstar.llm.batches import group_bounds
+from halfstar.llm.arrays import group_bounds
 
 # The paper's coefficient for the cost of a binary search against that of a heap operation.
 PROBE_COST = 0.0085
 
+# Sets, each with the number of lists that it is on.
+Finds = Iterator[tuple[int, int]]
+
 
 class InvertedLists:
     """For each token, the ascending numbers of the sets that hold it."""
@@ -30,7 +33,7 @@ class InvertedLists:
         # Raised by its list's number, each posting is greater than all before it, so one search serves many lists.
         self._raised = np.repeat(np.arange(len(self._tokens)) * n_sets, np.diff(self._bounds)) + sets[order]
 
-    def search(self, query: np.ndarray, required: int, next_wanted: Callable[[int], int]) -> Iterator[tuple[int, int]]:
+    def search(self, query: np.ndarray, required: int, next_wanted: Callable[[int], int]) -> Finds:
         """Each wanted set with at least ``required`` of the query's tokens, and how many, in ascending order.
 
         ``next_wanted(n)`` names the first set from ``n`` on that is still of interest, or ``n_sets`` if none is. It
@@ -49,9 +52,9 @@ class InvertedLists:
             if count >= required:
                 yield candidate, int(count)
 
-    def _merge_skip(self, lists: np.ndarray, required: int, next_wanted: Callable[[int], int]) -> Iterator[tuple[int, int]]:
-        postings = self._postings
-        heap = [(postings[at], at, end) for at, end in zip(self._bounds[lists].tolist(), self._bounds[lists + 1].tolist())]
+    def _merge_skip(self, lists: np.ndarray, required: int, next_wanted: Callable[[int], int]) -> Finds:
+        postings, starts, ends = self._postings, self._bounds[lists].tolist(), self._bounds[lists + 1].tolist()
+        heap = [(postings[at], at, end) for at, end in zip(starts, ends)]
         heapify(heap)
         while len(heap) >= required:
             least, popped = heap[0][0], []

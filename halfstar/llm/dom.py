@@ -6,7 +6,7 @@ blocks it has, is one leaf. Pages of one template thus have the same tree whatev
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from html import unescape
@@ -19,7 +19,9 @@ TEXT = "#text"
 MAX_DEPTH = 100
 
 # HTML elements by kind: containers, blocks of running text, those without content, and those whose content is no text.
-CONTAINERS = set("article aside center details div fieldset figure footer form h1 header main nav section table td".split())
+CONTAINERS = set(
+    "article aside center details div fieldset figure footer form h1 header main nav section table td".split()
+)
 FLOW_BLOCKS = set(
     "address blockquote br caption dd dl dt figcaption h2 h3 h4 h5 h6 hgroup hr legend li ol option p pre summary "
     "tbody tfoot th thead tr ul".split()
@@ -28,7 +30,14 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = "iframe noembed noframes noscript script style template textarea title".split()
 
 # The open elements that a start tag ends.
-ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # The tags, and the words in a class, id or role, by which pages mark what is not their article.
 FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg".split())
@@ -159,7 +168,9 @@ class _Builder:
         """Close the element and all that is open inside it. An inline element never closes a block."""
         if _is_block(tag):
             self.end_block()
-        if not self._open[tag] or (not _is_block(tag) and self._innermost(lambda name: name == tag or _is_block(name)) != tag):
+        if not self._open[tag]:
+            return
+        if not _is_block(tag) and self._innermost(lambda name: name == tag or _is_block(name)) != tag:
             return
         closed = None
         while closed != tag:
@@ -168,7 +179,7 @@ class _Builder:
             closed, _ = self._stack.pop()
             self._open[closed] -= 1
 
-    def _innermost(self, test) -> str | None:
+    def _innermost(self, test: Callable[[str], bool]) -> str | None:
         return next((name for name, _ in reversed(self._stack) if test(name)), None)
 
 

@@ -5,7 +5,7 @@ merged in two steps, which keeps a host with a large share of the pages out of a
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,8 +34,9 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
     def merge() -> DataFrame:
         by_task = map_batches(hosted, _fold_pages, WRAPPERS).withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-        by_group = map_batches(by_task.repartition("host", "group").sortWithinPartitions("host"), _fold_wrappers, WRAPPERS)
-        return map_batches(by_group.repartition("host").sortWithinPartitions("host"), _finish_wrappers, WRAPPERS)
+        grouped = by_task.repartition("host", "group").sortWithinPartitions("host")
+        gathered = map_batches(grouped, _fold_wrappers, WRAPPERS).repartition("host").sortWithinPartitions("host")
+        return map_batches(gathered, partial(_fold_wrappers, finish=True), WRAPPERS)
 
     return stored_result(pages.sparkSession, merge)
 
@@ -54,7 +55,8 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     empty table gives an empty result.
     """
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), _host(), or_empty("html").alias("html"))
+    names = F.col("page_id").cast("bigint"), F.col("url").cast("string")
+    rows = pages.select(*names, _host(), or_empty("html").alias("html"))
     wrapped = lookup(rows, host=counted(wrappers, "n_pages"))
     texts = map_batches(wrapped, _extract, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
@@ -77,8 +79,11 @@ def _fold(trees: Iterable[tuple[str, Slot]], finish: bool = False) -> Iterator[C
         if finish:
             for wrapper in wrappers.values():
                 wrapper.finish()
-        merged = wrappers.values()
-        return {"host": list(wrappers), "n_pages": [each.n for each in merged], "wrapper": [each.to_json() for each in merged]}
+        return {
+            "host": list(wrappers),
+            "n_pages": [wrapper.n for wrapper in wrappers.values()],
+            "wrapper": [wrapper.to_json() for wrapper in wrappers.values()],
+        }
 
     for host, tree in trees:
         if host not in wrappers and len(wrappers) == OPEN_HOSTS:
@@ -96,10 +101,6 @@ def _fold_wrappers(batches: Batches, finish: bool = False) -> Iterator[Columns]:
     return _fold(((host, Slot.from_json(wrapper)) for host, wrapper in _pairs(batches, "wrapper")), finish)
 
 
-def _finish_wrappers(batches: Batches) -> Iterator[Columns]:
-    return _fold_wrappers(batches, finish=True)
-
-
 def _extract(batches: Batches) -> Iterator[Columns]:
     load = lru_cache(OPEN_HOSTS)(lambda wrapper: Slot.from_json(wrapper) if wrapper else Slot("body"))
     for batch in slices(batches, "html", BATCH_BYTES):

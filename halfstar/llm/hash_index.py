@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import ascii_lower, numbered, or_empty, without_rows, workspace
-from halfstar.operators.joins import Salting, broadcast_if_small
+from halfstar.operators.joins import Salting
 from halfstar.storage.scratch import materialize, scratch_folder
 from halfstar.storage.sizes import shuffle_partitions
 from halfstar.storage.stored import StoredTable, tag_of
@@ -132,9 +132,10 @@ def _route(texts: DataFrame, directory: DataFrame) -> DataFrame:
 def _deal_to_owners(routed: DataFrame, salting: Salting) -> DataFrame:
     """Send each bucket to its ``owner``. A key with too many rows for one task ``is_shared`` with the next owners."""
     n_owners = shuffle_partitions(routed.sparkSession)
-    owner = F.expr(f"int((shiftright(bucket * {n_owners}, depth) + _salt) % {n_owners})")
-    dealt = salting.with_salt_count(salting.spread(routed)).withColumns({"owner": owner, "is_shared": F.col("_n_salts") > 1})
-    return dealt.select("row_id", "doc_id", "text", "bucket", "key", "owner", "is_shared").repartitionById(n_owners, "owner")
+    owner = F.expr(f"int((shiftright(bucket * {n_owners}, depth) + _salt) % {n_owners}) AS owner")
+    salted = salting.with_salt_count(salting.spread(routed))
+    dealt = salted.select("row_id", "doc_id", "text", "bucket", "key", owner, F.expr("_n_salts > 1 AS is_shared"))
+    return dealt.repartitionById(n_owners, "owner")
 
 
 def _form_chains(owned: DataFrame) -> DataFrame:
@@ -147,7 +148,8 @@ def _form_chains(owned: DataFrame) -> DataFrame:
         F.count("*").over(equal_texts).alias("group_size"),
         F.max(F.struct("row_id", "doc_id")).over(equal_texts).alias("keeper"),
     )
-    return linked.select("*", _digest()).withColumn("text", F.expr("if(is_shared AND row_id = keeper.row_id, text, NULL)"))
+    text_to_compare = F.expr("if(is_shared AND row_id = keeper.row_id, text, NULL)")
+    return linked.select("*", _digest()).withColumn("text", text_to_compare)
 
 
 def _reconcile_owners(chains: DataFrame) -> DataFrame:
@@ -159,12 +161,10 @@ def _reconcile_owners(chains: DataFrame) -> DataFrame:
         F.sum("group_size").over(equal_texts).alias("group_size"),
         F.max("keeper").over(equal_texts).alias("keeper"),
     )
-    merged = materialize(chains.where("text IS NOT NULL").select("key", "owner", "link", whole.alias("whole")))
-    return (
-        chains.join(broadcast_if_small(merged), ["key", "owner", "link"], "left")
-        .withColumn("whole", F.coalesce("whole", F.struct("link", "group_size", "keeper")))
-        .selectExpr(
-            *("row_id", "doc_id", "bucket", "key", "whole.link", "text_sha256"),
-            *("whole.keeper.doc_id AS keep_id", "whole.group_size", "row_id = whole.keeper.row_id AS kept"),
-        )
+    merged = chains.where("text IS NOT NULL").select("key", "owner", "link", whole.alias("whole"))
+    shared = chains.where("is_shared").join(merged, ["key", "owner", "link"])
+    alone = chains.where("NOT is_shared").withColumn("whole", F.struct("link", "group_size", "keeper"))
+    return alone.unionByName(shared).selectExpr(
+        *("row_id", "doc_id", "bucket", "key", "whole.link", "text_sha256"),
+        *("whole.keeper.doc_id AS keep_id", "whole.group_size", "row_id = whole.keeper.row_id AS kept"),
     )

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from halfstar.llm.batches import bounds_of, byte_view, ranges
+from halfstar.llm.arrays import bounds_of, byte_view, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN_GAMMA = np.uint64(0x9E3779B97F4A7C15)
@@ -46,11 +46,13 @@ def _fingerprints(chunks: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -
     """Add up a hash of each eight-byte chunk of a word, keyed by the number of bytes from there to the word's end."""
 
     def chunk_hashes(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
-        return mix((chunks[positions] & _LOW_BYTES[np.minimum(remaining, 8)]) + remaining.view(np.uint64) * GOLDEN_GAMMA)
+        in_word = chunks[positions] & _LOW_BYTES[np.minimum(remaining, 8)]
+        return mix(in_word + remaining.view(np.uint64) * GOLDEN_GAMMA)
 
     hashes = chunk_hashes(starts, lengths)
     long = np.flatnonzero(lengths > 8)
     n_more = (lengths[long] - 1) // 8
     words, skipped = np.repeat(long, n_more), 8 * ranges(1, n_more)
-    hashes[long] += np.add.reduceat(chunk_hashes(starts[words] + skipped, lengths[words] - skipped), bounds_of(n_more)[:-1])
+    later_hashes = chunk_hashes(starts[words] + skipped, lengths[words] - skipped)
+    hashes[long] += np.add.reduceat(later_hashes, bounds_of(n_more)[:-1])
     return hashes

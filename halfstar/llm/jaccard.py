@@ -25,7 +25,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Batches, Columns, bounds_of, changes, lists, map_batches, slices, whole_groups
+from halfstar.llm.arrays import bounds_of, changes, lists
+from halfstar.llm.batches import Batches, Columns, map_batches, slices, whole_groups
 from halfstar.llm.components import connected_components, relabel
 from halfstar.llm.corpus import numbered, stored_result, without_rows
 from halfstar.llm.divide_skip import InvertedLists
@@ -115,12 +116,13 @@ def _summarize(shingle_words: int, threshold: Fraction, batches: Batches) -> Ite
     for batch in slices(batches, "text", BATCH_BYTES):
         sets = _shingle_sets(batch["text"], shingle_words)
         sizes = [len(each) for each in sets]
+        lengths = [size - ceil(threshold * size) + ceil(PREFIX_SURPLUS * size) for size in sizes]
         yield {
             "row_id": batch["row_id"],
             "doc_id": batch["doc_id"],
             "size": sizes,
             "digest": [blake2b(each, digest_size=16).digest() for each in sets],
-            "prefix": _as_lists([each[: n - ceil(threshold * n) + ceil(PREFIX_SURPLUS * n)] for each, n in zip(sets, sizes)]),
+            "prefix": _as_lists([each[:length] for each, length in zip(sets, lengths)]),
         }
 
 
@@ -139,7 +141,8 @@ def _equal_sets(sets: DataFrame) -> DataFrame:
     """Each row whose set an earlier row has too, with the first such row as its ``component``."""
     filled = sets.where("size > 0").select("row_id", "digest")
     classes = filled.groupBy("digest").agg(F.min("row_id").alias("component"), F.count("*").alias("n"))
-    return filled.join(materialize(classes.where("n > 1")), "digest").where("row_id > component").select("row_id", "component")
+    members = filled.join(materialize(classes.where("n > 1")), "digest")
+    return members.where("row_id > component").select("row_id", "component")
 
 
 def _screen(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -154,7 +157,8 @@ def _screen(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _rank_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     """Each row's ``size`` and those ``shingles`` that others have too, from the shortest list to the longest."""
-    sets = materialize(map_batches(texts, partial(_list_shingles, shingle_words), "row_id bigint, shingles array<bigint>"))
+    schema = "row_id bigint, shingles array<bigint>"
+    sets = materialize(map_batches(texts, partial(_list_shingles, shingle_words), schema))
     postings = sets.select("row_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     lengths = materialize(postings.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1"))
     salting = Salting.of_counts(lengths, "shingle")
@@ -172,12 +176,13 @@ def _cells(profiles: DataFrame, threshold: Fraction) -> DataFrame:
     share = threshold / (1 + threshold)
     postings = (
         profiles.where(_reaches(F.size("shingles"), threshold, "size"))
-        .select("row_id", "size", F.size("shingles").alias("n_lists"), F.posexplode("shingles").alias("rank", "shingle"))
+        .selectExpr("row_id", "size", "size(shingles) AS n_lists", "posexplode(shingles) AS (rank, shingle)")
         .selectExpr("row_id", "size", "shingle", "n_lists - rank AS rest")
         .where(_reaches("rest", threshold, "size"))
         .withColumn("is_indexed", _reaches("rest", 2 * share, "size"))
     )
-    heads = postings.where("is_indexed").groupBy("shingle").agg(F.min("row_id").alias("cell"), F.min("size").alias("least"))
+    indexed = postings.where("is_indexed").groupBy("shingle")
+    heads = indexed.agg(F.min("row_id").alias("cell"), F.min("size").alias("least"))
     can_link = (F.col("size") >= F.col("least")) & _reaches("rest", share, F.expr("size + least"))
     members = postings.join(materialize(heads), "shingle").where(can_link)
     return materialize(members.groupBy("cell", "row_id", "size").agg(F.bool_or("is_indexed").alias("is_indexed")))
@@ -188,20 +193,19 @@ def _search_cells(members: DataFrame, profiles: DataFrame, threshold: Fraction)
     cells = materialize(_count_blocks(members, "n_blocks").where("n > 1").drop("n"))
     # Dealt twice and differently, the blocks of a large cell overlap enough to connect what is densely linked.
     blocks = F.explode(F.array_distinct(F.array(_block(0, "n_blocks"), _block(1, "n_blocks"))))
-    dealt = members.join(cells, "cell").withColumn("block", blocks)
-    tasks = dealt.selectExpr("xxhash64(cell, block) AS task", "row_id", "is_indexed", "row_id AS component", "row_id AS side")
+    dealt = members.join(cells, "cell").withColumn("component", F.col("row_id"))
+    tasks = dealt.withColumn("block", blocks).selectExpr("*", "xxhash64(cell, block) AS task", "row_id AS side")
     labels = connected_components(_search(tasks, profiles, threshold))
-
-    large = cells.where("n_blocks > 1")
-    if not large.count():
+    if not cells.where("n_blocks > 1").count():
         return labels
-    hosts = materialize(relabel(members.join(large, "cell").withColumn("component", F.col("row_id")), "component", labels))
-    largest = hosts.groupBy("cell", "component").count().groupBy("cell").agg(F.max_by("component", "count").alias("component"))
-    guests = materialize(hosts.join(materialize(largest), ["cell", "component"], "left_anti"))
-    if not guests.count():
+
+    hosts = materialize(relabel(dealt.where("n_blocks > 1"), "component", labels))
+    sizes = hosts.groupBy("cell", "component").count()
+    largest = materialize(sizes.groupBy("cell").agg(F.max_by("component", "count").alias("component")))
+    guests = materialize(hosts.join(largest, ["cell", "component"], "left_anti"))
+    if not guests.count() or not (links := _search(_visits(hosts, guests), profiles, threshold)).count():
         return labels
-    links = _search(_visits(hosts, guests), profiles, threshold)
-    return connected_components(links.unionByName(labels.withColumnRenamed("component", "other_id"))) if links.count() else labels
+    return connected_components(links.unionByName(labels.withColumnRenamed("component", "other_id")))
 
 
 def _count_blocks(members: DataFrame, name: str) -> DataFrame:
@@ -223,7 +227,7 @@ def _visits(hosts: DataFrame, guests: DataFrame) -> DataFrame:
     at_home, visiting = (
         rows.join(parties, "cell")
         .select("*", block.alias("block"), party.alias("party"))
-        .selectExpr("xxhash64(cell, block, party) AS task", "row_id", "is_indexed", "component", f"{side}L AS side")
+        .selectExpr("*", "xxhash64(cell, block, party) AS task", f"{side}L AS side")
         for side, (rows, block, party) in enumerate(sides)
     )
     return at_home.unionByName(visiting)
@@ -231,7 +235,8 @@ def _visits(hosts: DataFrame, guests: DataFrame) -> DataFrame:
 
 def _search(tasks: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """In each ``task``, enough links to connect all members of different ``side`` and ``component`` that link."""
-    gathered = tasks.join(profiles, "row_id").repartition(shuffle_partitions(tasks.sparkSession), "task")
+    filled = tasks.select("task", "row_id", "is_indexed", "component", "side").join(profiles, "row_id")
+    gathered = filled.repartition(shuffle_partitions(tasks.sparkSession), "task")
     ordered = gathered.sortWithinPartitions("task", "size", "row_id")
     return materialize(map_batches(ordered, partial(_search_blocks, threshold), "row_id bigint, other_id bigint"))
 
@@ -254,8 +259,9 @@ def _spanning_links(block: pa.RecordBatch, threshold: Fraction) -> Iterator[tupl
     share = threshold / (1 + threshold)
 
     def unconnected(query: int) -> list[int]:
-        is_open = is_indexed & (components != components[query]) & (sides != sides[query])
-        return [*np.flatnonzero(is_open[:query] & (sizes[:query] >= ceil(threshold * int(sizes[query])))).tolist(), len(block)]
+        is_large_enough = sizes >= ceil(threshold * int(sizes[query]))
+        is_open = is_indexed & is_large_enough & (components != components[query]) & (sides != sides[query])
+        return [*np.flatnonzero(is_open[:query]).tolist(), len(block)]
 
     def next_wanted(member: int) -> int:
         return wanted[bisect_left(wanted, member)]

@@ -15,7 +15,8 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Batches, Columns, binaries, bounds_of, byte_view, group_bounds, lists, map_batches, ranges, slices
+from halfstar.llm.arrays import binaries, bounds_of, byte_view, group_bounds, lists, ranges
+from halfstar.llm.batches import Batches, Columns, map_batches, slices
 from halfstar.llm.corpus import or_empty, stored_result
 from halfstar.llm.round_robin import Schedule
 from halfstar.llm.tokenizing import batch_tokenizer
@@ -73,7 +74,8 @@ def pack_documents(
     tokens = stored_result(spark, lambda: map_batches(texts, tokenize, schema))
 
     sources = _largest_sources(tokens) if weights is None else sorted(name for name in weights if name is not None)
-    queued = tokens.withColumn("queue", F.coalesce(F.array_position(F.lit(sources).cast("array<string>"), F.col("source")), F.lit(0)))
+    own_queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
+    queued = tokens.withColumn("queue", F.coalesce(own_queue, F.lit(0)))
     sizes = dict(queued.groupBy("queue").sum("doc_tokens").collect())
     totals = [sizes.get(queue, 0) for queue in range(len(sources) + 1)]
     shares = totals if weights is None else [weights.get(name, 0) for name in [None, *sources]]
@@ -121,7 +123,7 @@ def _line_up(queued: DataFrame) -> DataFrame:
     shard_start = F.sum("n").over(Window.partitionBy("queue").orderBy("shard")) - F.col("n")
     in_shard = Window.partitionBy("queue", "shard").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     position = F.col("shard_start") + F.sum("doc_tokens").over(in_shard) - F.col("doc_tokens")
-    started = sharded.join(shards.select("queue", "shard", shard_start.alias("shard_start")), ["queue", "shard"], "left")
+    started = sharded.join(shards.withColumn("shard_start", shard_start), ["queue", "shard"], "left")
     return started.select("doc_id", "source", "queue", position.alias("position"), "ids")
 
 

@@ -43,7 +43,8 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
         later = F.lead("rank", half).over(Window.partitionBy("row_id").orderBy("position"))
         paired = ranked.withColumn("right", F.when(F.col("length") > half, later).otherwise(END))
         paired = materialize(paired.withColumnRenamed("rank", "left"))
-        levels.append(rank_in_order(paired.groupBy("left", "right").agg(F.max("length").alias("longest")), "left", "right"))
+        pairs = paired.groupBy("left", "right").agg(F.max("length").alias("longest"))
+        levels.append(rank_in_order(pairs, "left", "right"))
         ranked = paired.join(levels[-1].drop("longest"), ["left", "right"]).drop("left", "right")
         n_before, (n_ranks, longest) = n_ranks, levels[-1].agg(F.count("*"), F.max("longest")).first()
         if n_ranks in (0, n_before) or longest <= 2 * half:

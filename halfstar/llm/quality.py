@@ -140,8 +140,8 @@ def _count_repeated_words(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_equal_neighbour)["start"])
 
     def covered(repeated: Column) -> Column:
-        fresh = F.transform(repeated, lambda start, index: F.least(F.lit(REPEAT_WINDOW), start - F.get(repeated, index - 1)))
-        return F.aggregate(fresh, F.lit(0), lambda total, n: total + n)
+        steps = F.transform(repeated, lambda start, index: start - F.get(repeated, index - 1))
+        return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(REPEAT_WINDOW)))
 
     hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
     windows = F.transform(starts, lambda start: F.struct(window(start).alias("words"), start.alias("start")))

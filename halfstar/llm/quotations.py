@@ -40,7 +40,8 @@ def build_conversations(messages: DataFrame, part_messages: int = PART_MESSAGES)
     spark = messages.sparkSession
     fields = [F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn")]
     variant = F.xxhash64("role", F.isnull("role"), or_empty("text")).alias("variant")
-    posts = messages.select(F.struct(*fields, variant).alias("message"), "role", _parse(or_empty("text")).alias("lines"))
+    message = F.struct(*fields, variant).alias("message")
+    posts = messages.select(message, "role", _parse(or_empty("text")).alias("lines"))
     places = stored_result(spark, lambda: _follow_replies(materialize(_link(posts))))
 
     own_lines = F.filter("lines", lambda line: line["level"] == 0)["body"]
@@ -51,7 +52,8 @@ def build_conversations(messages: DataFrame, part_messages: int = PART_MESSAGES)
         .join(places, "message", "left")
         .withColumns({"head": F.coalesce("head", "message"), "position": F.coalesce("position", F.lit(0))})
     )
-    in_order = F.sort_array(F.collect_list(F.struct("position", "parent", F.struct("message.turn", "role", "content").alias("said"))))
+    said = F.struct("message.turn", "role", "content").alias("said")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "parent", said)))
     return (
         placed.groupBy("head", F.expr(f"position div {part_messages}").alias("part"))
         .agg(in_order.alias("posts"))
@@ -83,7 +85,8 @@ def _parse(text: Column) -> Column:
     def without_attributions(lines: Column) -> Column:
         def is_kept(line: Column, index: Column) -> Column:
             following, after = F.get(lines, index + 1), F.get(lines, index + 2)
-            next_level = F.greatest(following["level"], F.when(F.trim(following["body"]) == "", after["level"]), F.lit(0))
+            past_blank_line = F.when(F.trim(following["body"]) == "", after["level"])
+            next_level = F.greatest(following["level"], past_blank_line, F.lit(0))
             return ~((next_level > line["level"]) & line["body"].rlike(ATTRIBUTION))
 
         return F.filter(lines, is_kept)
@@ -121,7 +124,8 @@ def _link(posts: DataFrame) -> DataFrame:
         .groupBy("message", F.xxhash64("message.conv_id", "normal").alias("passage"), F.expr("level > 0 AS is_quoted"))
         .agg(F.min("level").alias("level"), F.max(F.length("normal")).alias("length"))
     )
-    originals = passages.where("NOT is_quoted").groupBy("passage").agg(F.min("message").alias("parent"), F.count("*").alias("n"))
+    writers = passages.where("NOT is_quoted").groupBy("passage")
+    originals = writers.agg(F.min("message").alias("parent"), F.count("*").alias("n"))
     support = (
         passages.where("is_quoted")
         .join(materialize(originals), "passage")

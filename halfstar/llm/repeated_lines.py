@@ -36,8 +36,9 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
     def later_copies() -> DataFrame:
         return merge_spans(_later_copies(build_suffix_array(_line_ids(rows, min_lines)), min_lines))
 
-    cut = F.inline(F.transform(F.array(F.split("text", "\n")), _without_spans))
-    return with_spans(rows, stored_result(rows.sparkSession, later_copies)).select("doc_id", "spans", cut).select(
+    marked = with_spans(rows, stored_result(rows.sparkSession, later_copies))
+    cut = marked.select("doc_id", "spans", F.inline(F.transform(F.array(F.split("text", "\n")), _without_spans)))
+    return cut.select(
         "doc_id",
         "n_lines",
         total_length(F.col("spans")).alias("n_removed"),
@@ -55,9 +56,9 @@ def _line_ids(rows: DataFrame, min_lines: int) -> DataFrame:
     salting = Salting.of_counts(ids, "digest")
     repeated = salting.join(salting.spread(lines), ids.selectExpr("digest", "rank AS symbol"), "inner")
 
-    stretch = Window.partitionBy("row_id", "stretch")
+    in_order, stretch = Window.partitionBy("row_id").orderBy("position"), Window.partitionBy("row_id", "stretch")
     return (
-        repeated.withColumn("stretch", F.col("position") - F.row_number().over(Window.partitionBy("row_id").orderBy("position")))
+        repeated.withColumn("stretch", F.col("position") - F.row_number().over(in_order))
         .withColumns({"n_lines": F.count("*").over(stretch), "last": F.max("position").over(stretch)})
         .where(F.col("n_lines") >= min_lines)
         .selectExpr("row_id", "position", "symbol", "last - position + 1 AS length")
@@ -84,10 +85,12 @@ def _without_spans(lines: Column) -> Column:
 
     def cut(filled: Column) -> Column:
         def among_all_lines(span: Column) -> Column:
-            return F.struct(F.get(filled, span["start"]).alias("start"), (F.get(filled, span["end"] - 1) + 1).alias("end"))
+            start, end = F.get(filled, span["start"]), F.get(filled, span["end"] - 1) + 1
+            return F.struct(start.alias("start"), end.alias("end"))
 
         removed = F.transform("spans", among_all_lines)
         kept = map_gaps(removed, F.size(lines), lambda start, end: F.slice(lines, start + 1, end - start))
-        return F.struct(F.size(filled).cast("bigint").alias("n_lines"), F.concat_ws("\n", F.flatten(kept)).alias("text"))
+        text = F.concat_ws("\n", F.flatten(kept))
+        return F.struct(F.size(filled).cast("bigint").alias("n_lines"), text.alias("text"))
 
     return let(F.array_compact(F.transform(lines, lambda line, index: F.when(line.rlike(WORD), index))), cut)

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Batches, Columns, binaries, bounds_of, byte_view, group_bounds, map_batches, ranges, slices, spans_of_size, whole_groups
+from halfstar.llm.arrays import binaries, bounds_of, byte_view, group_bounds, ranges, spans_of_size
+from halfstar.llm.batches import Batches, Columns, map_batches, slices, whole_groups
 from halfstar.llm.bucket_refinement import shared_buckets
 from halfstar.llm.corpus import WORD, let, numbered, stored_result
 from halfstar.llm.hashing import GOLDEN_GAMMA, eight_bytes, mix
@@ -70,7 +71,8 @@ def remove_repeated_spans(documents: DataFrame, min_bytes: int = MIN_BYTES) -> D
         row = row.withField("n_chars", F.length("rest").cast(documents.schema["n_chars"].dataType))
     rest = F.explode(F.array(F.when(is_changed, _remainder("row.text", whole_characters=True)))).alias("rest")
     cut = _with_repeats(documents, min_bytes).select("row", "spans", rest)
-    return cut.where(~is_changed | F.col("rest").rlike(WORD)).select(F.when(is_changed, row).otherwise(F.col("row")).alias("row")).select("row.*")
+    left = cut.where(~is_changed | F.col("rest").rlike(WORD))
+    return left.withColumn("row", F.when(is_changed, row).otherwise(F.col("row"))).select("row.*")
 
 
 def _with_repeats(documents: DataFrame, width: int) -> DataFrame:
@@ -180,11 +182,15 @@ def _refine_parts(width: int, batches: Batches) -> Iterator[Columns]:
             firsts, lengths = _marked_spans(marked, bounds, width)
             runs = np.searchsorted(bounds, firsts, "right") - 1
             in_document = starts[runs] + firsts - bounds[runs]
-            spanned = binaries(content[ranges(firsts, lengths)], bounds_of(lengths)) if with_content else pa.nulls(len(runs))
+            spanned = pa.nulls(len(runs))
+            if with_content:
+                spanned = binaries(content[ranges(firsts, lengths)], bounds_of(lengths))
             yield {"row_id": row_ids[runs], "start": in_document, "end": in_document + lengths, "content": spanned}
 
 
-def _later_suffixes(content: np.ndarray, bounds: np.ndarray, row_ids: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+def _later_suffixes(
+    content: np.ndarray, bounds: np.ndarray, row_ids: np.ndarray, starts: np.ndarray, width: int
+) -> np.ndarray:
     """The positions of the windows that equal an earlier one, among the runs between the bounds."""
     base, bounds = bounds[0], bounds - bounds[0]
     suffixes, buckets = shared_buckets(content[base : base + bounds[-1]], bounds, width)

@@ -65,7 +65,8 @@ class Schedule:
         """Resume each of the rounds from its carried deficits and play it as far as the queue's turn."""
         phases = np.searchsorted(self.first_rounds, rounds, "right") - 1
         quanta = self.quanta[phases]
-        covered, deficits = np.divmod(self.credits[phases] + (rounds - self.first_rounds[phases])[:, None] * quanta, UNIT)
+        credits = self.credits[phases] + (rounds - self.first_rounds[phases])[:, None] * quanta
+        covered, deficits = np.divmod(credits, UNIT)
         sent = np.minimum(covered, self.totals)
         sending = np.minimum((deficits + quanta) // UNIT, self.totals - sent)
         place = sent.sum(axis=1) + sending[:, :queue].sum(axis=1)

@@ -23,7 +23,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Batches, Columns, bounds_of, lists, map_batches, slices
+from halfstar.llm.arrays import bounds_of, lists
+from halfstar.llm.batches import Batches, Columns, map_batches, slices
 from halfstar.llm.corpus import numbered, or_empty, stored_result, workspace
 from halfstar.llm.hashing import MIX_FIRST, word_fingerprints
 from halfstar.sources.tables import small_table
@@ -73,14 +74,14 @@ class SuffixTree:
     def train(
         cls, documents: DataFrame, parameters: TreeParameters = TreeParameters(), folder: str | None = None
     ) -> "SuffixTree":
-        """Learn from every row's whole ``text``, a null one being empty, and store the model in ``folder`` or scratch."""
+        """Learn from every whole ``text``, a null one being empty, and store the model in ``folder`` or scratch."""
         spark = documents.sparkSession
         folder = folder or scratch_folder(spark, "tree")
         with workspace(spark):
             states, transitions = _grow(documents.select(or_empty("text").alias("text")), parameters)
             stored = StoredTable(spark, f"{folder}/states")
-            retained = F.broadcast(stored.write(states).select("context"))
-            StoredTable(spark, f"{folder}/transitions").write(transitions.join(retained, "context"), stored.newest_part())
+            retained = transitions.join(F.broadcast(stored.write(states).select("context")), "context")
+            StoredTable(spark, f"{folder}/transitions").write(retained, stored.newest_part())
         return cls.load(spark, folder)
 
     @classmethod
@@ -102,7 +103,7 @@ class SuffixTree:
         def build() -> DataFrame:
             states = self.states.select("context", "depth", "n", "log_backoff").toArrow().to_pandas()
             root = states[states.depth == 0].iloc[0]
-            keyed = self.transitions.selectExpr("context ^ symbol AS key", "log_gain", "n", f"context = {ROOT} AS at_root")
+            keyed = self.transitions.selectExpr("*", "context ^ symbol AS key", f"context = {ROOT} AS at_root")
             is_resident = F.col("n") >= _least_resident_count(self.transitions)
             resident = keyed.where(is_resident).select("key", "log_gain").toArrow().to_pandas()
             walk = partial(_score, documents.sparkSession.sparkContext.broadcast((states, resident)))
@@ -155,10 +156,10 @@ def _grow(texts: DataFrame, parameters: TreeParameters) -> tuple[DataFrame, Data
         described = small_table(spark, contexts, "context bigint, parent bigint, context_count bigint")
         transitions, tested = _smooth_and_test(counts, described, levels[-1], parameters)
         levels.append(transitions)
-        for state in tested.collect():
-            candidates.append((state.context, state.parent, depth, state.context_count, state.log_backoff, state.divergence))
-            if state.diverges:
-                diverging.add(state.context)
+        for context, parent, *figures, diverges in tested.drop("backoff").collect():
+            candidates.append((context, parent, depth, *figures))
+            if diverges:
+                diverging.add(context)
 
     for context, parent, *_ in reversed(candidates):
         if context in diverging:
@@ -180,7 +181,7 @@ def _smooth_and_test(
     own = (F.col("n") - parameters.discount) / F.col("context_count")
     shares = materialize(frequent.withColumn("own", own).join(inherited, ["parent", "symbol"]))
     backoffs = materialize(shares.groupBy("context").agg((1 - F.sum("own")).alias("backoff")))
-    smoothed = shares.join(F.broadcast(backoffs), "context").withColumn("probability", F.expr("own + backoff * inherited"))
+    smoothed = shares.join(F.broadcast(backoffs), "context").selectExpr("*", "own + backoff * inherited AS probability")
 
     divergence = F.expr("sum(probability * ln(probability / inherited)) + backoff * (1 - sum(inherited)) * ln(backoff)")
     diverges = (divergence >= parameters.min_divergence) & (divergence * F.col("context_count") > F.count("*"))

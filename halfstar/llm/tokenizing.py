@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
-from halfstar.llm.batches import binaries, bounds_of, byte_view, ranges
+from halfstar.llm.arrays import binaries, bounds_of, byte_view, ranges
 
 # Ids end to end, and the bounds between those of each text.
 Encoded = tuple[np.ndarray, np.ndarray]
@@ -64,7 +64,7 @@ class BatchTokenizer:
         self._added_tokens = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._merger = None
         if ranks := _byte_level_ranks(json.loads(definition)):
-            self._merger = tiktoken.Encoding("words", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+            self._merger = tiktoken.Encoding("", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
             self._token_lengths = np.zeros(self.n_ids, np.int64)
             self._token_lengths[list(ranks.values())] = [len(token) for token in ranks]
 
@@ -79,7 +79,8 @@ class BatchTokenizer:
 
     def _encode_words(self, words: pa.Array) -> Encoded:
         words = words.view(pa.string())
-        plain = pc.and_(pc.match_substring_regex(words, PLAIN_WORD), pc.less(pc.binary_length(words), LONGEST_PLAIN_WORD))
+        short = pc.less_equal(pc.binary_length(words), LONGEST_PLAIN_WORD)
+        plain = pc.and_(short, pc.match_substring_regex(words, PLAIN_WORD))
         for token in self._added_tokens:
             plain = pc.and_not(plain, pc.match_substring(words, token))
         plain_ids, plain_bounds = self._encode_plain(words.filter(plain))

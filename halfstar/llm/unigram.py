@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from halfstar.llm.batches import Batches, Columns, binaries, bounds_of, byte_view, group_bounds, lists, map_batches, ranges, slices, spans_of_size
+from halfstar.llm.arrays import binaries, bounds_of, byte_view, group_bounds, lists, ranges, spans_of_size
+from halfstar.llm.batches import Batches, Columns, map_batches, slices
 from halfstar.llm.corpus import or_empty
 from halfstar.llm.double_array import DoubleArrayTrie
 from halfstar.llm.tokenizing import Encoded, encode_by_words
@@ -181,5 +182,6 @@ def _decode(model: Broadcast, batches: Batches) -> Iterator[Columns]:
         bounds = bounds_of(pc.list_value_length(batch["piece_ids"]).fill_null(0).to_numpy())
         for first, end in spans_of_size(bounds, DECODED_IDS):
             piece_ids = batch["piece_ids"][first:end]
-            texts = model.value.decode(piece_ids.flatten().fill_null(-1).to_numpy(), bounds[first : end + 1] - bounds[first])
+            ids = piece_ids.flatten().fill_null(-1).to_numpy()
+            texts = model.value.decode(ids, bounds[first : end + 1] - bounds[first])
             yield {"doc_id": batch["doc_id"][first:end], "piece_ids": piece_ids, "text": texts}

@@ -15,8 +15,10 @@ from halfstar.llm.dom import Node
 # A template slot shows at most this many different texts on all of a site's pages, as a rotating notice does.
 MAX_TEMPLATE_VALUES = 64
 
-# A wrapper takes up no more slots than this. A node that has none is judged on its own page alone.
+# A wrapper takes up no more slots than this, and of a longer row of siblings only this many at either end, where a
+# template frames it. A node without a slot is judged on its own page alone.
 MAX_SLOTS = 1000
+OUTER_SIBLINGS = 32
 
 # Text that is mostly links is navigation.
 LINK_SHARE = 0.7
@@ -40,7 +42,8 @@ class Slot:
 
         def convert(node: Node) -> Slot:
             pages = {page} if node.blocks else set()
-            return cls(node.label, 1, len(node.text), set(node.values), pages, [convert(each) for each in node.children])
+            children = [convert(child) for child in _outer(node.children)]
+            return cls(node.label, 1, len(node.text), set(node.values), pages, children)
 
         return convert(root)
 
@@ -53,7 +56,8 @@ class Slot:
 
     def to_json(self) -> str:
         def convert(slot: Slot) -> list:
-            return [slot.label, slot.n, slot.chars, sorted(slot.values), sorted(slot.pages), [*map(convert, slot.children)]]
+            children = [convert(child) for child in slot.children]
+            return [slot.label, slot.n, slot.chars, sorted(slot.values), sorted(slot.pages), children]
 
         return json.dumps(convert(self), separators=(",", ":"))
 
@@ -111,10 +115,11 @@ def match_trees(slot: Slot, node: Node | Slot) -> Match:
 
     ``best[j]`` is the score and the matches of the slot's children so far against the node's first ``j`` children.
     """
-    best: list[tuple[int, tuple[Match, ...]]] = [(0, ())] * (len(node.children) + 1)
+    children = _outer(node.children) if isinstance(node, Node) else node.children
+    best: list[tuple[int, tuple[Match, ...]]] = [(0, ())] * (len(children) + 1)
     for mine in slot.children:
         row = [best[0]]
-        for j, theirs in enumerate(node.children):
+        for j, theirs in enumerate(children):
             choice = row[j] if row[j][0] > best[j + 1][0] else best[j + 1]
             if mine.label == theirs.label:
                 match = match_trees(mine, theirs)
@@ -132,8 +137,9 @@ def article_text(root: Node, wrapper: Slot) -> str:
     varying = [leaf for leaf in leaves if leaf not in slots or not leaf.values <= slots[leaf].values]
     in_article = {leaf for leaf in leaves if any(node.kind.is_article for node in leaf.ancestors())}
     # A marked article in which nothing varies has been published twice; it is still the article.
-    content = [leaf for leaf in varying if leaf in in_article] or [leaf for leaf in leaves if leaf in in_article] or varying
-    prose = [leaf for leaf in content if not _is_links(leaf)] or (content if in_article else [])
+    marked = [leaf for leaf in varying if leaf in in_article] or [leaf for leaf in leaves if leaf in in_article]
+    content = marked or varying
+    prose = [leaf for leaf in content if not _is_links(leaf)] or marked
     if not prose:
         return ""
 
@@ -148,6 +154,10 @@ def article_text(root: Node, wrapper: Slot) -> str:
     return " ".join(leaf.text for leaf in leaves if leaf in kept)
 
 
+def _outer(siblings: list[Node]) -> list[Node]:
+    return siblings[:OUTER_SIBLINGS] + siblings[OUTER_SIBLINGS:][-OUTER_SIBLINGS:]
+
+
 def _main_region(weights: Counter[Node]) -> list[Node]:
     """The marked article around the container with the most content.
 
@@ -159,7 +169,8 @@ def _main_region(weights: Counter[Node]) -> list[Node]:
     while node.parent:
         is_named = node.label != node.kind.tag or node.kind.tag == "section"
         region = [each for each in node.parent.children if each.label == node.label] if is_named else [node]
-        if node.kind.tag != "h1" and 2 * sum(weights[each] for part in region for each in part.walk()) > weights.total():
+        weight = sum(weights[each] for part in region for each in part.walk())
+        if node.kind.tag != "h1" and 2 * weight > weights.total():
             return region
         node = node.parent
     return [node]

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from halfstar.llm import queries, repeated_spans
-from halfstar.llm.batches import bounds_of, group_bounds
+from halfstar.llm.arrays import bounds_of, group_bounds
 from halfstar.llm.bucket_refinement import shared_buckets
 from halfstar.llm.corpus import read_documents
 from halfstar.llm.repeated_spans import find_repeated_spans, remove_repeated_spans
