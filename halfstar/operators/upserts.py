@@ -1,25 +1,58 @@
 """Deciding which rating of a pair, or which description of a movie, is the current one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.operators.joins import outer_join
 from halfstar.sources.tables import PAIR
+from halfstar.storage.log import LogTable, Upkeep
 from halfstar.storage.scratch import materialize
 
+# Of a pair's events, the one that is greatest in these columns is current.
+EVENT_ORDER = ["rated_at", "event_id", "rating"]
+
+
+class PairTable(LogTable):
+    """A log of upserts. A part has a pair at most once, and its row that is greatest in ``order`` is current.
+
+    ``order`` names all the columns but those of the pair.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, order: list[str], upkeep: Upkeep = Upkeep()
+    ) -> None:
+        super().__init__(spark, folder, schema, upkeep)
+        self.order = order
+
+    def condense(self, rows: DataFrame) -> DataFrame:
+        return _greatest(rows, self.order).select(*PAIR, "greatest.*").select(rows.columns)
+
+    def current(self) -> DataFrame:
+        """Each pair's current row. The oldest part, which is the large one, is not shuffled if the others are small."""
+        parts = self.live_parts()
+        base = self.read(parts[-1:])
+        if len(parts) < 2:
+            return base
+        changes = materialize(_greatest(self.read(parts[:-1]), self.order))
+        both = outer_join(base.select(*PAIR, F.struct(*self.order).alias("stored")), changes, PAIR)
+        return both.withColumn("row", F.greatest("stored", "greatest")).select(*PAIR, "row.*").select(base.columns)
+
 
 def latest_events(events: DataFrame) -> DataFrame:
     """Each pair's valid event with the latest ``rated_at``, then the highest ``event_id``.
 
     Repeats and order of arrival make no difference, and the result can be fed in again with more events.
     """
-    latest = events.groupBy(*PAIR).agg(F.expr("max(struct(rated_at, event_id, rating)) AS latest"))
-    return latest.select(*PAIR, "latest.event_id", "latest.rating", "latest.rated_at")
+    return _greatest(events, EVENT_ORDER).select(*PAIR, "greatest.event_id", "greatest.rating", "greatest.rated_at")
 
 
 def upsert_ratings(stored: DataFrame, events: DataFrame) -> DataFrame:
     """Apply valid events to stored ratings. A stored rating gives way only if its time is missing or earlier."""
-    winners = materialize(latest_events(events).drop("event_id"))
+    return apply_ratings(stored, materialize(latest_events(events).drop("event_id")))
+
+
+def apply_ratings(stored: DataFrame, winners: DataFrame) -> DataFrame:
+    """``upsert_ratings`` for a stored table with one new rating for each of its pairs."""
     return _upsert(stored, winners, PAIR, "rated_at IS NULL OR rated_at < new_rated_at")
 
 
@@ -47,6 +80,10 @@ def rating_changes(stored: DataFrame, earlier_events: DataFrame, events: DataFra
     )
 
 
+def _greatest(rows: DataFrame, order: list[str]) -> DataFrame:
+    return rows.groupBy(*PAIR).agg(F.max(F.struct(*order)).alias("greatest"))
+
+
 def _upsert(stored: DataFrame, incoming: DataFrame, keys: list[str], replaces: str) -> DataFrame:
     """One row for each key with its ``outcome``: ``inserted``, ``updated`` where ``replaces`` holds, or ``kept``."""
     values = [name for name in incoming.columns if name not in keys]

@@ -1,32 +1,44 @@
 """Upserting new ratings and movies into stored copies of the tables.
 
-The copy in the output folder starts from the table in the data folder, which is never changed. Each merge writes a
-new version that counts only once it is complete, so a stopped merge leaves the previous one in force.
+The copy in the output folder starts from the table in the data folder, which is never changed. What a merge writes
+counts only once it is complete, so a stopped merge leaves the copy as it was.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.concurrency import concurrently
-from halfstar.operators.upserts import upsert_movies, upsert_ratings
+from halfstar.operators.upserts import PairTable, apply_ratings, upsert_movies, upsert_ratings
 from halfstar.plans.ingest import accepted_movies, quarantine_lines, screened_movies
 from halfstar.sources.feed import invalid_events, valid_events
-from halfstar.sources.tables import read_table
+from halfstar.sources.tables import RATING_COLUMNS, RATINGS, read_movies, read_ratings, read_table
+from halfstar.storage.log import Upkeep
 from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.stages import Stages
 from halfstar.storage.stored import StoredTable
 
 
-def merge_feed(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Upsert the feed's valid events into the stored ratings and quarantine the others."""
+def merged_ratings(spark: SparkSession, output_dir: str, upkeep: Upkeep = Upkeep()) -> PairTable:
+    """The copy that ``merge_feed`` keeps; its ``current()`` gives the ratings."""
+    return PairTable(spark, f"{output_dir}/merged_ratings", RATINGS, ["rated_at", "rating"], upkeep)
+
+
+def merge_feed(spark: SparkSession, data_dir: str, output_dir: str, upkeep: Upkeep = Upkeep()) -> DataFrame:
+    """Upsert the feed's valid events into the stored ratings and quarantine the others.
+
+    The ratings are copied once. After that a merge writes only the pairs that it changes.
+    """
     feed = read_table(spark, data_dir, "rating_feed")
-    ratings = StoredTable(spark, f"{output_dir}/merged_ratings")
+    copy = merged_ratings(spark, output_dir, upkeep)
+    before = copy.current() if copy.live_parts() else copy.append(read_ratings(spark, data_dir), "archive")
+
+    def write_changes() -> DataFrame:
+        changed = upsert_ratings(before, valid_events(feed)).where("outcome <> 'kept'")
+        return copy.append(changed.select(RATING_COLUMNS), "changes")
+
+    quarantine = StoredTable(spark, f"{output_dir}/invalid_events")
     with scratch_scope(spark):
-        merged, _ = concurrently(
-            spark,
-            lambda: ratings.write(upsert_ratings(_current(ratings, data_dir, "ratings"), valid_events(feed))),
-            lambda: StoredTable(spark, f"{output_dir}/invalid_events").write(invalid_events(feed)),
-        )
-    return merged
+        changes, _ = concurrently(spark, write_changes, lambda: quarantine.write(invalid_events(feed)))
+    return apply_ratings(before, changes)
 
 
 def merge_movies(spark: SparkSession, data_dir: str, movies_dir: str, output_dir: str) -> DataFrame:
@@ -34,14 +46,11 @@ def merge_movies(spark: SparkSession, data_dir: str, movies_dir: str, output_dir
     stages = Stages.for_inputs(spark, output_dir, movies_dir)
     catalogue = StoredTable(spark, f"{output_dir}/merged_movies")
     with scratch_scope(spark):
-        stored, lines = _current(catalogue, data_dir, "movies"), screened_movies(stages, movies_dir)
+        stored = catalogue.latest() if catalogue.newest_part() else read_movies(spark, data_dir)
+        lines = screened_movies(stages, movies_dir)
         merged, _ = concurrently(
             spark,
             lambda: catalogue.write(upsert_movies(stored, accepted_movies(stages, lines))),
             lambda: quarantine_lines(stages, movies=lines),
         )
     return merged
-
-
-def _current(copy: StoredTable, data_dir: str, name: str) -> DataFrame:
-    return copy.latest() if copy.newest_part() else read_table(copy.spark, data_dir, name)

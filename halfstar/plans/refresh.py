@@ -1,16 +1,18 @@
 """Keeping movie effects up to date as ratings arrive or change, without refitting on the archive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently
 from halfstar.models.effects import with_movie_effects
 from halfstar.operators.totals import add_up, totals_by
-from halfstar.operators.upserts import rating_changes
+from halfstar.operators.upserts import EVENT_ORDER, PairTable, rating_changes
 from halfstar.parameters import MOVIE_PENALTY
 from halfstar.sources.feed import valid_events
-from halfstar.sources.tables import PAIR, RATINGS, read_ratings, read_table
+from halfstar.sources.tables import PAIR, RATINGS, read_ratings, read_table, table_path
 from halfstar.storage.scratch import materialize, scratch_scope
-from halfstar.storage.stored import StoredTable, tag_of
+from halfstar.storage.stages import Stages
+from halfstar.storage.stored import StoredTable, number_of, tag_of
 
 CHANGES = f"{RATINGS}, event_id bigint, replaced_rating double"
 
@@ -18,54 +20,73 @@ CHANGES = f"{RATINGS}, event_id bigint, replaced_rating double"
 class MovieEffectState:
     """Each movie's ``n``, ``total`` and ``b_i``, stored after every batch, and the log of changed ratings behind them.
 
+    The fingerprint of ``stages`` must stand for the archive. Each archive and penalty has a subfolder of its own, so
+    changing either starts afresh.
+
     A batch first appends its changes to the log; events that are already reflected there change nothing, so a batch
-    applied twice counts once. A state is tagged with the number of log parts it includes, so one that a crash left
-    behind catches up with the next batch. A folder belongs to the one archive that it was started from.
+    applied twice counts once. A state is tagged with the last log part that it includes and with its batch, so one
+    that a crash left behind catches up with the next batch.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, penalty: float = MOVIE_PENALTY) -> None:
+    def __init__(self, stages: Stages, penalty: float = MOVIE_PENALTY) -> None:
+        folder = stages.location(stages.given(penalty=float(penalty)).fingerprint)
         self.penalty = penalty
-        self._states = StoredTable(spark, f"{folder}/movie_effects")
-        self._changes = StoredTable(spark, f"{folder}/rating_changes", CHANGES)
+        self._states = StoredTable(stages.spark, f"{folder}/movie_effects")
+        self._changes = PairTable(stages.spark, f"{folder}/rating_changes", CHANGES, [*EVENT_ORDER, "replaced_rating"])
 
     def start(self, archive: DataFrame) -> DataFrame:
         """The state fitted on the archive; it is fitted only the first time."""
-        return self._states.write_once(with_movie_effects(totals_by(archive, "movie_id"), self.penalty), "0")
+        return self._states.write_once(with_movie_effects(totals_by(archive, "movie_id"), self.penalty), "0.archive")
 
     def current(self) -> DataFrame:
         return self._states.latest()
 
-    def apply(self, events: DataFrame, archive: DataFrame) -> DataFrame:
+    def finished_batches(self) -> set[str]:
+        return {tag_of(part).partition(".")[2] for part in self._states.parts()}
+
+    def apply(self, events: DataFrame, archive: DataFrame, batch: str = "batch") -> DataFrame:
         """Take in a batch of valid events, after ``start``. Of the archive, only the batch's pairs are needed."""
-        state = self.current()
-        self._changes.write(rating_changes(archive, self._changes.read_all(), events), "batch")
+        self._catch_up()
+        self._changes.append(rating_changes(archive, self._changes.read_all(), events), batch)
+        self._catch_up()
+        return self.current()
 
-        parts = list(self._changes.parts())
-        n_pending = len(parts) - int(tag_of(self._states.newest_part()))
-        shifts = self._changes.read(parts[:n_pending]).selectExpr(
-            "movie_id", "if(replaced_rating IS NULL, 1L, 0L) AS n", "rating - coalesce(replaced_rating, 0) AS total"
-        )
-        totals = add_up(state.select(shifts.columns).unionByName(shifts), "movie_id")
-        return self._states.write(with_movie_effects(totals, self.penalty), str(len(parts)))
+    def _catch_up(self) -> None:
+        last_included = int(tag_of(self._states.newest_part()).partition(".")[0])
+        if pending := self._changes.batches_after(last_included):
+            shifts = self._changes.read(pending).selectExpr(
+                "movie_id", "bigint(replaced_rating IS NULL) AS n", "rating - coalesce(replaced_rating, 0) AS total"
+            )
+            totals = add_up(self.current().select(shifts.columns).unionByName(shifts), "movie_id")
+            tag = f"{number_of(pending[0])}.{tag_of(pending[0])}"
+            self._states.write(with_movie_effects(totals, self.penalty), tag)
 
 
 def refresh_effects(spark: SparkSession, data_dir: str, output_dir: str, penalty: float = MOVIE_PENALTY) -> DataFrame:
-    """Apply the feed month by month as it was received; return each movie's count and effect before and after."""
+    """Apply the feed month by month as it was received; return each movie's count and effect before and after.
+
+    A rerun skips the months whose events are as they were. The feed may only grow: no event is ever taken back.
+    """
     archive = read_ratings(spark, data_dir)
     events = valid_events(read_table(spark, data_dir, "rating_feed"))
-    state = MovieEffectState(spark, output_dir, penalty)
-    with scratch_scope(spark):
-        before, touched, months = concurrently(
-            spark,
-            lambda: state.start(archive),
-            lambda: materialize(archive.join(events.select(PAIR).distinct(), PAIR, "left_semi")),
-            events.selectExpr("string(trunc(date(received_at), 'month'))").distinct().collect,
-        )
-        for (month,) in sorted(months):
-            start = f"TIMESTAMP_NTZ '{month}'"
-            state.apply(events.where(f"received_at >= {start} AND received_at < {start} + INTERVAL 1 MONTH"), touched)
+    state = MovieEffectState(Stages.for_inputs(spark, output_dir, table_path(data_dir, "ratings")), penalty)
+    before, months = concurrently(spark, lambda: state.start(archive), lambda: _monthly_batches(events))
+    if pending := sorted(months.keys() - state.finished_batches()):
+        with scratch_scope(spark):
+            pairs = events.where(" OR ".join(months[batch] for batch in pending)).select(PAIR).distinct()
+            touched = materialize(archive.join(pairs, PAIR, "left_semi"))
+            for batch in pending:
+                state.apply(events.where(months[batch]), touched, batch)
     return (
         state.current()
         .join(before.selectExpr("movie_id", "n AS n_before", "b_i AS b_i_before"), "movie_id", "left")
         .selectExpr("movie_id", "coalesce(n_before, 0) AS n_before", "b_i_before", "n AS n_after", "b_i AS b_i_after")
     )
+
+
+def _monthly_batches(events: DataFrame) -> dict[str, str]:
+    """The condition that selects each month of receipt, under a name that changes whenever its events do."""
+    digest = F.md5(F.sum(F.xxhash64("event_id").cast("decimal(38, 0)")).cast("string"))
+    months = events.groupBy(F.expr("string(trunc(date(received_at), 'month'))")).agg(digest).collect()
+    in_month = "(received_at >= TIMESTAMP_NTZ '{0}' AND received_at < TIMESTAMP_NTZ '{0}' + INTERVAL 1 MONTH)"
+    return {f"{month}.{contents}": in_month.format(month) for month, contents in months}

@@ -1,5 +1,6 @@
 """The few folder operations that jobs need, on any file system Spark can reach."""
 
+import re
 from contextlib import closing
 
 from pyspark.sql import SparkSession
@@ -25,6 +26,25 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(path))
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth whose names begin with ``_`` or ``.``, which Spark's readers pass over."""
+
+    def matches(pattern: str):
+        system, path = _resolve(spark, pattern)
+        return system.globStatus(path) or []
+
+    found, parents = [], re.sub(r"[][{}*?\\]", r"\\\g<0>", folder)
+    while matches(f"{parents}/*"):
+        found += [status.getPath().toString() for status in matches(f"{parents}/[_.]*")]
+        parents += "/*"
+    return found
+
+
+def size_of(spark: SparkSession, location: str) -> int:
+    system, path = _resolve(spark, location)
+    return system.getContentSummary(path).getLength()
+
+
 def write_file(spark: SparkSession, location: str, content: bytes) -> str:
     """Create a new file and return its full address."""
     system, path = _resolve(spark, location)

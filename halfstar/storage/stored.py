@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,12 +16,16 @@ def tag_of(part: str) -> str:
     return PART_NAME.fullmatch(part)["tag"]
 
 
+def number_of(part: str) -> int:
+    return int(PART_NAME.fullmatch(part)["number"])
+
+
 class StoredTable:
     """A folder of Parquet parts named ``<number>-<tag>``.
 
     Every write goes to a new part, which counts only once Spark has left its ``_SUCCESS`` marker in it. Nothing is
     overwritten, so readers never see half a write. The tag says what a part was made from, which lets a job
-    recognise work it has already done. A table is read either as versions (``latest``) or as a log (``read_all``).
+    recognise work it has already done. Each part is a version of the whole table, and the last one is in force.
     One job at a time may write to it. With a declared ``schema`` it reads as empty before the first write.
     """
 
@@ -33,7 +38,7 @@ class StoredTable:
     def parts(self, tag: str | None = None) -> Iterator[str]:
         """The names of the finished parts, newest first; only those with the tag if one is given."""
         for name in reversed(self._names()):
-            if tag in (None, tag_of(name)) and exists(self.spark, f"{self.folder}/{name}/_SUCCESS"):
+            if tag in (None, tag_of(name)) and self._is_finished(name):
                 yield name
 
     def newest_part(self, tag: str | None = None) -> str | None:
@@ -49,13 +54,19 @@ class StoredTable:
         part = self.newest_part(tag)
         return self.read([part] if part else [])
 
-    def read_all(self) -> DataFrame:
-        return self.read(list(self.parts()))
+    def live_parts(self) -> list[str]:
+        """The names of the parts that are in force, newest first."""
+        return list(islice(self.parts(), 1))
+
+    def superseded(self) -> list[str]:
+        """The locations of the older parts, finished or not, that are no longer in force and may be expired."""
+        live = self.live_parts()
+        return [f"{self.folder}/{name}" for name in self._names() if live and name < live[0] and name not in live]
 
     def next_part(self, tag: str) -> str:
         """The location of a new part. Its number follows those of all parts, finished or not."""
         names = self._names()
-        number = int(PART_NAME.fullmatch(names[-1])["number"]) + 1 if names else 1
+        number = number_of(names[-1]) + 1 if names else 1
         name = f"{number:08d}-{tag}"
         if not PART_NAME.fullmatch(name):
             raise ValueError(f"a tag consists of letters, digits, '_', '.' and '-', unlike {tag!r}")
@@ -77,5 +88,8 @@ class StoredTable:
         while len(self._written) > keep:
             self._written.pop(0).remove()
 
+    def _is_finished(self, name: str) -> bool:
+        return exists(self.spark, f"{self.folder}/{name}/_SUCCESS")
+
     def _names(self) -> list[str]:
         return [name for name in list_names(self.spark, self.folder) if PART_NAME.fullmatch(name)]

@@ -11,6 +11,7 @@ from halfstar.functions.dates import nearest_week
 from halfstar.sources.feed import invalid_events, valid_events
 from halfstar.sources.tables import RATING_FEED
 from halfstar.storage.filesystem import list_names
+from halfstar.storage.log import Upkeep
 from halfstar.storage.scratch import materialize
 from halfstar.streaming.job import StreamJob, batch_tag
 
@@ -23,9 +24,9 @@ class FeedJob(StreamJob):
     first delivery, so a batch reads only the stretch of that table that its own events point to.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
-        super().__init__(spark, inbox, output_dir)
-        self.quarantine = self.table("invalid_events", f"{RATING_FEED}, reason string")
+    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, upkeep: Upkeep = Upkeep()) -> None:
+        super().__init__(spark, inbox, output_dir, upkeep)
+        self.quarantine = self.log("invalid_events", f"{RATING_FEED}, reason string")
         self._receipts = f"{output_dir}/receipts"
 
     @abstractmethod
@@ -40,7 +41,7 @@ class FeedJob(StreamJob):
         concurrently(
             self.spark,
             lambda: self.take(valid_events(events), tag),
-            lambda: self.quarantine.write_once(invalid_events(events), tag),
+            lambda: self.quarantine.append_once(invalid_events(events), tag),
             lambda: self._record(events, batch_id),
         )
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamReader
 from halfstar.concurrency import concurrently
 from halfstar.sources.tables import RATING_COLUMNS, RATINGS
 from halfstar.sources.text_files import file_name, parse_rating_lines, read_lines
+from halfstar.storage.log import Upkeep
 from halfstar.storage.scratch import materialize
 from halfstar.streaming.job import StreamJob, batch_tag, update
 
@@ -19,10 +20,10 @@ ACCOUNTS = (
 class RatingFileLoader(StreamJob):
     """Appends accepted lines to a typed table and the others to a quarantine, and keeps an account of every file."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
-        super().__init__(spark, inbox, output_dir)
-        self.ratings = self.table("ratings", RATINGS)
-        self.quarantine = self.table("quarantine", "file_name string, line string, reason string")
+    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, upkeep: Upkeep = Upkeep()) -> None:
+        super().__init__(spark, inbox, output_dir, upkeep)
+        self.ratings = self.log("ratings", RATINGS)
+        self.quarantine = self.log("quarantine", "file_name string, line string, reason string")
         self.accounts = self.table("file_accounts", ACCOUNTS)
 
     def read(self, reader: DataStreamReader) -> DataFrame:
@@ -43,8 +44,8 @@ class RatingFileLoader(StreamJob):
         added = _balance(entries, "path").withColumn("file_name", file_name()).drop("path")
         concurrently(
             self.spark,
-            lambda: self.ratings.write_once(lines.where("reason IS NULL").select(RATING_COLUMNS), tag),
-            lambda: self.quarantine.write_once(rejected, tag),
+            lambda: self.ratings.append_once(lines.where("reason IS NULL").select(RATING_COLUMNS), tag),
+            lambda: self.quarantine.append_once(rejected, tag),
             lambda: update(self.accounts, tag, lambda accounts: _balance(accounts.unionByName(added), "file_name")),
         )
 

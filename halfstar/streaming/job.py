@@ -6,6 +6,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from halfstar.storage.log import LogTable, Upkeep
 from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.stored import StoredTable
 
@@ -17,10 +18,12 @@ class StreamJob(ABC):
     each table recognises by its tag whether it has taken that batch in, so nothing is lost or doubled.
     """
 
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, upkeep: Upkeep = Upkeep()) -> None:
         self.spark = spark
         self.inbox = inbox
         self.output_dir = output_dir
+        self.upkeep = upkeep
+        self._tables: list[StoredTable] = []
 
     def start(self, interval: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
         """Look for files at an interval such as ``"1 minute"``; without one, take what is there and stop."""
@@ -53,8 +56,21 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as of the last finished batch; empty before the first."""
 
-    def table(self, name: str, schema: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", schema)
+    def superseded(self) -> list[str]:
+        """The folders that the job no longer needs. It never removes those of earlier runs; their owner may."""
+        return [location for table in self._tables for location in table.superseded()]
+
+    def table(self, name: str, schema: str) -> StoredTable:
+        """A table that every batch replaces."""
+        return self.own(StoredTable(self.spark, f"{self.output_dir}/{name}", schema))
+
+    def log(self, name: str, schema: str | None = None) -> LogTable:
+        """A table that every batch adds to."""
+        return self.own(LogTable(self.spark, f"{self.output_dir}/{name}", schema, self.upkeep))
+
+    def own[Table: StoredTable](self, table: Table) -> Table:
+        self._tables.append(table)
+        return table
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):

@@ -4,28 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from halfstar.functions.dates import nearest_week
 from halfstar.operators.joins import enrich
-from halfstar.operators.upserts import latest_events
+from halfstar.operators.upserts import EVENT_ORDER, PairTable, latest_events
 from halfstar.sources.tables import RATINGS
+from halfstar.storage.log import Upkeep
 from halfstar.streaming.feed import FeedJob
 
-# The table of current ratings is rewritten whole once this many batches have been laid over it.
-BATCHES_PER_SNAPSHOT = 50
-SNAPSHOT = ".snapshot"
-
 
 class EnrichedEvents(FeedJob):
     """Appends every valid event to a table, with its week and its movie's details."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, movies: DataFrame) -> None:
-        super().__init__(spark, inbox, output_dir)
+    def __init__(
+        self, spark: SparkSession, inbox: str, output_dir: str, movies: DataFrame, upkeep: Upkeep = Upkeep()
+    ) -> None:
+        super().__init__(spark, inbox, output_dir, upkeep)
         self.movies = movies
-        self.events = self.table(
+        self.events = self.log(
             "enriched_events", f"event_id bigint, {RATINGS}, week date, title string, release_year int, genres string"
         )
 
     def take(self, events: DataFrame, tag: str) -> None:
         dated = events.drop("received_at").withColumn("week", nearest_week("rated_at"))
-        self.events.write_once(enrich(dated, self.movies), tag)
+        self.events.append_once(enrich(dated, self.movies), tag)
 
     def result(self) -> DataFrame:
         return self.events.read_all()
@@ -34,33 +33,16 @@ class EnrichedEvents(FeedJob):
 class LatestRatings(FeedJob):
     """Keeps each user's current rating of each movie; an older rating that arrives later replaces nothing.
 
-    A batch writes only its own winners, and reading settles them against the last snapshot. So an upsert costs as
-    much as the batch, not as much as the table.
+    A batch writes only its own winners, so an upsert costs as much as the batch, not as much as the table.
     """
 
-    def __init__(
-        self, spark: SparkSession, inbox: str, output_dir: str, batches_per_snapshot: int = BATCHES_PER_SNAPSHOT
-    ) -> None:
-        super().__init__(spark, inbox, output_dir)
-        self.batches_per_snapshot = batches_per_snapshot
-        self.ratings = self.table(
-            "latest_ratings", "user_id bigint, movie_id bigint, event_id bigint, rating double, rated_at timestamp_ntz"
-        )
+    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, upkeep: Upkeep = Upkeep()) -> None:
+        super().__init__(spark, inbox, output_dir, upkeep)
+        schema = "user_id bigint, movie_id bigint, event_id bigint, rating double, rated_at timestamp_ntz"
+        self.ratings = self.own(PairTable(spark, f"{output_dir}/latest_ratings", schema, EVENT_ORDER, upkeep))
 
     def take(self, events: DataFrame, tag: str) -> None:
-        self.ratings.write_once(latest_events(events), tag)
-        if len(self._live_parts()) > self.batches_per_snapshot:
-            self.ratings.write(self.result(), tag + SNAPSHOT)
-            self.ratings.release_superseded(keep=self.batches_per_snapshot + 2)
+        self.ratings.append_once(latest_events(events), tag)
 
     def result(self) -> DataFrame:
-        return latest_events(self.ratings.read(self._live_parts()))
-
-    def _live_parts(self) -> list[str]:
-        """The last snapshot and the batches after it."""
-        parts = []
-        for part in self.ratings.parts():
-            parts.append(part)
-            if part.endswith(SNAPSHOT):
-                break
-        return parts
+        return self.ratings.current()

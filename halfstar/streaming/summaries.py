@@ -10,6 +10,7 @@ from halfstar.models.effects import with_movie_effects
 from halfstar.models.scoring import Scorer
 from halfstar.operators.totals import add_up, totals_by
 from halfstar.parameters import AS_OF_YEAR, MOVIE_PENALTY
+from halfstar.storage.log import Upkeep
 from halfstar.streaming.feed import FeedJob
 from halfstar.streaming.job import update
 
@@ -17,8 +18,8 @@ from halfstar.streaming.job import update
 class WeeklyMeans(FeedJob):
     """Keeps the number and mean of the ratings of each week."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str) -> None:
-        super().__init__(spark, inbox, output_dir)
+    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, upkeep: Upkeep = Upkeep()) -> None:
+        super().__init__(spark, inbox, output_dir, upkeep)
         self.weeks = self.table("weekly_means", "week date, n bigint, total double, mean_rating double")
 
     def take(self, events: DataFrame, tag: str) -> None:
@@ -45,8 +46,9 @@ class MovieEffects(FeedJob):
         movies: DataFrame,
         penalty: float = MOVIE_PENALTY,
         as_of_year: int = AS_OF_YEAR,
+        upkeep: Upkeep = Upkeep(),
     ) -> None:
-        super().__init__(spark, inbox, output_dir)
+        super().__init__(spark, inbox, output_dir, upkeep)
         self.movies = movies
         self.penalty = penalty
         self.as_of_year = as_of_year
@@ -75,17 +77,25 @@ class MovieEffects(FeedJob):
 class ModelMonitor(FeedJob):
     """Scores arriving ratings with a saved model, and keeps its coverage, bias and RMSE for each week."""
 
-    def __init__(self, spark: SparkSession, inbox: str, output_dir: str, movies: DataFrame, model_dir: str) -> None:
-        super().__init__(spark, inbox, output_dir)
+    def __init__(
+        self,
+        spark: SparkSession,
+        inbox: str,
+        output_dir: str,
+        movies: DataFrame,
+        model_dir: str,
+        upkeep: Upkeep = Upkeep(),
+    ) -> None:
+        super().__init__(spark, inbox, output_dir, upkeep)
         self.scorer = Scorer(load_model(spark, model_dir), movies)
-        self.scored_events = self.table("scored_events")
+        self.scored_events = self.log("scored_events")
         sums = "n_events bigint, n_complete bigint, total double, squares double"
         self.weeks = self.table("weekly_errors", f"week date, {sums}, mean_error double, rmse double")
 
     def take(self, events: DataFrame, tag: str) -> None:
         scored = self.scorer.predict(events, missing_as_zero=True)
         scored = scored.withColumns({"week": nearest_week("rated_at"), "error": F.expr("rating - prediction")})
-        added = self.scored_events.write_once(scored, tag).selectExpr(
+        added = self.scored_events.append_once(scored, tag).selectExpr(
             "week", "1L AS n_events", "bigint(complete) AS n_complete", "error AS total", "error * error AS squares"
         )
 

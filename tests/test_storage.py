@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark import SparkContext
 
 from halfstar.concurrency import concurrently
 from halfstar.storage.filesystem import OwnedFolder
+from halfstar.storage.log import LogTable, Upkeep
 from halfstar.storage.scratch import materialize, scratch_folder, scratch_scope
 from halfstar.storage.stages import Stages
 from halfstar.storage.stored import StoredTable
@@ -43,7 +45,7 @@ def test_an_existing_folder_can_never_be_owned(spark, tmp_path):
 
 
 def test_a_half_written_part_is_ignored_and_left_alone(spark, tmp_path):
-    table = StoredTable(spark, str(tmp_path))
+    table = LogTable(spark, str(tmp_path))
     table.write(spark.range(1), "first")
     table.write(spark.range(5), "second")
     (tmp_path / "00000002-second" / "_SUCCESS").unlink()
@@ -64,6 +66,35 @@ def test_only_parts_of_the_same_run_are_released(spark, tmp_path):
     assert list(table.parts()) == ["00000004-c", "00000001-earlier"]
 
 
+def test_a_log_stays_in_few_parts_over_restarts_and_leaves_its_large_part_alone(spark, tmp_path):
+    def restarted():
+        return LogTable(spark, str(tmp_path), "id bigint", Upkeep(max_parts=4, retained_parts=0))
+
+    log = restarted()
+    log.append(spark.range(100, 50_000, 1, 1), "large")
+    for batch in range(12):
+        log = restarted() if batch % 5 == 0 else log
+        for _ in range(2):
+            log.append_once(spark.range(batch, batch + 1, 1, 1), f"batch-{batch}")
+        assert len(log.live_parts()) <= 4
+    assert ids(restarted().read_all()) == [*range(12), *range(100, 50_000)]
+    assert log.live_parts()[-1] == "00000001-large"
+    assert {Path(part).name for part in log.superseded()} | set(log.live_parts()) == set(os.listdir(tmp_path))
+    assert 0 < len(log.superseded()) <= 6
+
+
+@pytest.mark.parametrize("unfinished", [["*-last"], ["*-last", "*-merged-*"]], ids=["after", "during"])
+def test_a_stop_around_a_merge_loses_and_doubles_nothing(spark, tmp_path, unfinished):
+    log = LogTable(spark, str(tmp_path), "id bigint", Upkeep(max_parts=2))
+    for number, tag in enumerate(["first", "second", "last"]):
+        log.append_once(spark.range(number, number + 1), tag)
+    for part in unfinished:
+        next(tmp_path.glob(f"{part}/_SUCCESS")).unlink()
+    assert ids(log.read_all()) == [0, 1]
+    log.append_once(spark.range(2, 3), "last")
+    assert ids(log.read_all()) == [0, 1, 2]
+
+
 def test_writers_may_take_turns(spark, tmp_path):
     first, second = StoredTable(spark, f"{tmp_path}/a, b"), StoredTable(spark, f"{tmp_path}/a, b")
     first.write(spark.range(1))

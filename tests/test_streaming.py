@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from halfstar.plans.models import fit_and_save
 from halfstar.queries import sql
 from halfstar.sources.tables import RATING_FEED, read_movies
+from halfstar.storage.log import Upkeep
 from halfstar.storage.stored import StoredTable
 from halfstar.streaming.files import RatingFileLoader
 from halfstar.streaming.ratings import EnrichedEvents, LatestRatings
@@ -62,19 +63,20 @@ def replay(spark, data_dir, tmp_path):
 def test_every_event_ends_up_once_either_enriched_or_quarantined(spark, data_dir, replay):
     job = replay(
         EnrichedEvents,
-        [read_movies(spark, data_dir)],
+        [read_movies(spark, data_dir), Upkeep(max_parts=2, retained_parts=0)],
         f"""SELECT event_id, user_id, movie_id, rating, rated_at, {WEEK}, title, release_year, genres
             FROM events LEFT JOIN movies USING (movie_id)""",
     )
     handled = [row.event_id for table in (job.result(), job.quarantine.read_all()) for row in table.collect()]
     assert sorted(handled) == sorted({event[0] for event in awkward()["rating_feed"]})
+    assert len(job.events.live_parts()) == 2 and job.superseded()
 
 
-@pytest.mark.parametrize("batches_per_snapshot", [1, 50])
-def test_the_latest_rating_wins_whenever_it_arrives(replay, batches_per_snapshot):
+@pytest.mark.parametrize("max_parts", [2, 50])
+def test_the_latest_rating_wins_whenever_it_arrives(replay, max_parts):
     replay(
         LatestRatings,
-        [batches_per_snapshot],
+        [Upkeep(max_parts)],
         """SELECT user_id, movie_id, event_id, rating, rated_at FROM events
            QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC) = 1""",
     )
