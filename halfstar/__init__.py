@@ -1,3 +1,3 @@
 """Profile, split, model and score user-movie ratings with Spark DataFrames."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -19,7 +19,7 @@ from halfstar.functions.dates import nearest_week
 from halfstar.functions.measures import double, rating_rate
 from halfstar.models.effects import Baseline, fit_movie_effects, fit_user_effects
 from halfstar.models.trends import fill_weeks
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import Counted, counted, lookup
 from halfstar.operators.totals import add_up, totals_by
 from halfstar.parameters import ModelParameters
 from halfstar.smoothing.axis import attach_smoothed, build_axis
@@ -69,7 +69,7 @@ class ModelFit:
     """The fit of the model, term by term. A term is fitted when it is first asked for, and stored in ``stages``.
 
     A term that is found there with the same inputs and parameters is read instead, so a stopped fit resumes. The
-    stages' fingerprint must stand for ``ratings`` and ``movies``. The whole fit reads the ratings five times.
+    stages' fingerprint must stand for ``ratings`` and ``movies``. The whole fit reads the ratings four times.
     """
 
     def __init__(
@@ -103,7 +103,8 @@ class ModelFit:
 
     @shared_property
     def mean(self) -> DataFrame:
-        return self._store("mu", lambda: self.ratings.selectExpr("count(*) AS n", "avg(rating) AS mu"))
+        overall = ("coalesce(sum(n), 0) AS n", "sum(total) / sum(n) AS mu")
+        return self._store("mu", lambda: self._movie_totals.selectExpr(*overall))
 
     @shared_property
     def mu(self) -> float | None:
@@ -111,7 +112,8 @@ class ModelFit:
 
     @shared_property
     def movie_effects(self) -> DataFrame:
-        return self._store("movie", lambda: fit_movie_effects(self.ratings, self.mu, self.parameters.movie_penalty))
+        penalty = self.parameters.movie_penalty
+        return self._store("movie", lambda: fit_movie_effects(self._movie_totals, self.mu, penalty))
 
     @shared_property
     def user_effects(self) -> DataFrame:
@@ -169,12 +171,17 @@ class ModelFit:
         return self._store("genres", average)
 
     def _with_user_effects(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, user_id=self.user_effects.select("user_id", "b_u"))
+        return lookup(rows, user_id=counted(self.user_effects))
 
     def _less_movie_terms(self, rows: DataFrame) -> DataFrame:
-        terms = lookup(rows, movie_id=self.rate_effects.select("movie_id", "b_i", "b_r", "genres"))
+        effects = Counted(self.rate_effects.select("movie_id", "b_i", "b_r", "genres"), self.movie_effects)
+        terms = lookup(rows, movie_id=effects)
         return terms.withColumn("residual", F.expr("rating - b_i - b_u - b_r") - double(self.mu))
 
+    @shared_property
+    def _movie_totals(self) -> DataFrame:
+        return materialize(totals_by(self.ratings, "movie_id"))
+
     @shared_property
     def _ratings_with_b_u(self) -> DataFrame:
         """Two passes read these rows, so they are written out if making them takes a shuffle."""
@@ -216,8 +223,21 @@ class ModelFit:
         return chosen_neighbours(trials)
 
 
+def publish_version(spark: SparkSession, folder: str, version: str) -> None:
+    """Make the finished model in the subfolder ``version`` the one that ``load_model`` gives for the folder."""
+    if not StoredTable(spark, f"{folder}/{version}/manifest").newest_part():
+        raise FileNotFoundError(f"no finished model in {folder}/{version}")
+    StoredTable(spark, f"{folder}/published").write(small_table(spark, [(version,)], "version string"))
+
+
 def load_model(spark: SparkSession, folder: str) -> AdditiveModel:
-    """The last model whose fit in the folder was finished. Tables of a later, unfinished fit are not mixed in."""
+    """The folder's published version, or without one the last model whose fit in the folder was finished.
+
+    Tables of a later, unfinished fit are not mixed in.
+    """
+    published = StoredTable(spark, f"{folder}/published")
+    if published.newest_part():
+        folder = f"{folder}/{published.latest().first().version}"
     settings, tags = map(json.loads, StoredTable(spark, f"{folder}/manifest").latest().first())
     settings = {name: tuple(value) if isinstance(value, list) else value for name, value in settings.items()}
     tables = {term: StoredTable(spark, f"{folder}/{term}").latest(tag) for term, tag in tags.items()}

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import double, shrunk_effect
-from halfstar.operators.joins import lookup
-from halfstar.operators.totals import mean_rating, totals_by
+from halfstar.operators.joins import counted, lookup
+from halfstar.operators.totals import overall_mean, totals_by
 from halfstar.parameters import MOVIE_PENALTY, USER_PENALTY
 from halfstar.sources.tables import with_stars
 from halfstar.storage.scratch import materialize
@@ -34,19 +34,20 @@ class Baseline:
 def fit_baseline(
     ratings: DataFrame, movie_penalty: float = MOVIE_PENALTY, user_penalty: float = USER_PENALTY
 ) -> Baseline:
-    mu = ratings.agg(F.avg("rating")).first()[0]
-    movies = materialize(fit_movie_effects(ratings, mu, movie_penalty))
+    totals = materialize(totals_by(ratings, "movie_id"))
+    mu = totals.selectExpr("sum(total) / sum(n)").first()[0]
+    movies = fit_movie_effects(totals, mu, movie_penalty)
     return Baseline(mu, movies, materialize(fit_user_effects(ratings, mu, movies, user_penalty)))
 
 
-def fit_movie_effects(ratings: DataFrame, mu: float | None, penalty: float) -> DataFrame:
-    """For each rated movie, ``n`` and ``b_i = sum(rating - mu) / (n + penalty)``."""
-    return totals_by(ratings, "movie_id").select("movie_id", "n", shrunk_effect(penalty, double(mu)).alias("b_i"))
+def fit_movie_effects(totals: DataFrame, mu: float | None, penalty: float) -> DataFrame:
+    """From each movie's totals, ``n`` and ``b_i = sum(rating - mu) / (n + penalty)``."""
+    return totals.select("movie_id", "n", shrunk_effect(penalty, double(mu)).alias("b_i"))
 
 
 def fit_user_effects(ratings: DataFrame, mu: float | None, movie_effects: DataFrame, penalty: float) -> DataFrame:
     """For each user, ``n`` and ``b_u = sum(rating - mu - b_i) / (n + penalty)``."""
-    rows = lookup(ratings, movie_id=movie_effects.select("movie_id", "b_i"))
+    rows = lookup(ratings, movie_id=counted(movie_effects.select("movie_id", "n", "b_i")))
     totals = totals_by(rows, "user_id", value=F.expr("rating - b_i"))
     return totals.select("user_id", "n", shrunk_effect(penalty, double(mu)).alias("b_u"))
 
@@ -59,8 +60,8 @@ def with_movie_effects(totals: DataFrame, penalty: float = MOVIE_PENALTY) -> Dat
 def plain_and_shrunk_movie_effects(ratings: DataFrame, penalty: float = MOVIE_PENALTY) -> DataFrame:
     """Each movie's effect without a penalty, ``b_i``, beside its effect with one, ``b_i_reg``."""
     mu = F.col("mu")
-    totals = totals_by(ratings, "movie_id").withColumn("mu", mean_rating(ratings))
-    return totals.select(
+    totals = totals_by(ratings, "movie_id")
+    return totals.withColumn("mu", overall_mean(totals)).select(
         "movie_id", "mu", "n", shrunk_effect(0, mu).alias("b_i"), shrunk_effect(penalty, mu).alias("b_i_reg")
     )
 
@@ -70,9 +71,9 @@ def plain_and_shrunk_user_effects(
 ) -> DataFrame:
     """Each user's plain effect after plain movie effects, ``b_u``, and shrunk after shrunk, ``b_u_reg``."""
     movies = materialize(plain_and_shrunk_movie_effects(ratings, movie_penalty))
-    means = movies.selectExpr("movie_id", "mu + b_i AS plain_mean", "mu + b_i_reg AS shrunk_mean")
+    means = movies.selectExpr("movie_id", "n", "mu + b_i AS plain_mean", "mu + b_i_reg AS shrunk_mean")
     return (
-        lookup(with_stars(ratings), movie_id=means)
+        lookup(with_stars(ratings), movie_id=counted(means))
         .groupBy("user_id")
         .agg(
             F.count("*").alias("n"),
@@ -85,9 +86,9 @@ def plain_and_shrunk_user_effects(
 
 def effect_series(ratings: DataFrame) -> DataFrame:
     """The plain movie effects, plain user effects and raw user means, as rows of ``series`` and ``value``."""
-    movies = materialize(plain_and_shrunk_movie_effects(ratings).selectExpr("movie_id", "b_i", "mu + b_i AS mean"))
+    movies = materialize(plain_and_shrunk_movie_effects(ratings).selectExpr("movie_id", "n", "b_i", "mu + b_i AS mean"))
     users = (
-        lookup(with_stars(ratings), movie_id=movies.drop("b_i"))
+        lookup(with_stars(ratings), movie_id=counted(movies.drop("b_i")))
         .groupBy("user_id")
         .agg(F.expr("avg(rating - mean) AS user_effect"), F.avg("rating").alias("user_mean"))
         .unpivot([], ["user_effect", "user_mean"], "series", "value")

@@ -17,7 +17,7 @@ from halfstar.models.scoring import Scorer
 from halfstar.models.sides import SIDE_TOTALS, MovieSides, side_totals
 from halfstar.operators.genres import with_genres
 from halfstar.operators.joins import lookup
-from halfstar.operators.totals import add_up, aggregate_to_rows, mean_rating, totals_by
+from halfstar.operators.totals import add_up, aggregate_to_rows, overall_mean, totals_by
 from halfstar.parameters import MIN_GENRE_SUPPORT
 from halfstar.storage.scratch import materialize
 
@@ -42,7 +42,8 @@ def genre_effects_on_mean(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     ``duplicated_effect`` gives a rating's whole residual to each of its genres; ``shared_effect`` divides it.
     """
-    return _single_genre_effects(with_genres(totals_by(ratings, "movie_id"), movies), mean_rating(ratings))
+    totals = materialize(totals_by(ratings, "movie_id"))
+    return _single_genre_effects(with_genres(totals, movies), overall_mean(totals))
 
 
 def genre_effects_on_five_terms(fit: ModelFit) -> DataFrame:

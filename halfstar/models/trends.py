@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from halfstar.functions.dates import midnight_seconds
 from halfstar.operators.profiles import movie_rates, weekly_means
-from halfstar.operators.totals import mean_rating
+from halfstar.operators.totals import overall_mean, totals_by
 from halfstar.parameters import AS_OF_YEAR
 from halfstar.smoothing.axis import attach_smoothed
 from halfstar.smoothing.curves import smooth_three_ways, trend_curve
@@ -13,7 +13,10 @@ from halfstar.storage.scratch import materialize
 
 def rate_points(ratings: DataFrame, movies: DataFrame, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """A materialized point for each movie that has a rate: ``x`` is the rate and ``y`` its mean of ``rating - mu``."""
-    rates = movie_rates(ratings, movies, as_of_year).where("rate IS NOT NULL").withColumn("mu", mean_rating(ratings))
+    # The join implies this filter. Stating it first lets the mean share the shuffle of the rates.
+    ratings = ratings.where("movie_id IS NOT NULL")
+    mu = overall_mean(totals_by(ratings, "movie_id"))
+    rates = movie_rates(ratings, movies, as_of_year).where("rate IS NOT NULL").withColumn("mu", mu)
     return materialize(rates.selectExpr("movie_id", "rate AS x", "mean_rating - mu AS y"))
 
 

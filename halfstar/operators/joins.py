@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from functools import cache
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -15,32 +16,37 @@ from halfstar.storage.sizes import fits_in_broadcast, shuffle_partitions
 SALTS_PER_PARTITION = 4
 MIN_ROWS_PER_SALT = 100
 
-_ROW_COUNT = "_n_rows"
 
+class Counted(NamedTuple):
+    """A table for ``lookup``, with one whose column ``n`` tells about how many of the rows have each key."""
 
-def lookup(rows: DataFrame, **tables: DataFrame) -> DataFrame:
+    table: DataFrame
+    counts: DataFrame
+
+
+def counted(table: DataFrame, n: str = "n") -> Counted:
+    """A table that has the counts in a column of its own, which is not joined."""
+    return Counted(table.drop(n), table.withColumnRenamed(n, "n"))
+
+
+def lookup(rows: DataFrame, **tables: DataFrame | Counted) -> DataFrame:
     """Left-join each table on the key column that names it, as in ``lookup(ratings, movie_id=movies)``.
 
     A table holds each key at most once and should be stored or materialized, so that its size is known. If it is
     small enough it is broadcast and the rows do not move. Otherwise both sides are shuffled, and a key's rows are
-    spread over as many tasks as their number calls for. Counting them takes a pass unless the table is ``counted``.
+    spread over as many tasks as their number calls for. Counting them takes a pass unless the table is ``Counted``.
     """
     joined = rows
-    for key, table in tables.items():
-        values = table.drop(_ROW_COUNT)
-        if fits_in_broadcast(values):
-            joined = joined.join(F.broadcast(values), key, "left")
+    for key, given in tables.items():
+        table, counts = given if isinstance(given, Counted) else (given, None)
+        if fits_in_broadcast(table):
+            joined = joined.join(F.broadcast(table), key, "left")
         else:
-            salting = Salting.of_counts(table, key, _ROW_COUNT) if _ROW_COUNT in table.columns else Salting.of(rows, key)
-            joined = salting.join(salting.spread(joined), values)
+            salting = Salting.of(rows, key) if counts is None else Salting.of_counts(counts, key)
+            joined = salting.join(salting.spread(joined), table)
     return joined
 
 
-def counted(table: DataFrame, n: str = "n") -> DataFrame:
-    """Tell ``lookup`` that the table's column ``n`` holds about how many of the rows have each key. It is not joined."""
-    return table.withColumnRenamed(n, _ROW_COUNT)
-
-
 @contextmanager
 def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """``lookup`` for an iteration that joins the same rows to a new table each time.
@@ -67,11 +73,6 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
         yield attach
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """A stored table, marked for broadcast if its size allows it."""
-    return F.broadcast(table) if fits_in_broadcast(table) else table
-
-
 def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every rating, followed by its movie's details; these are null for a movie that is not listed."""
     details = [name for name in movies.columns if name != "movie_id"]
@@ -102,15 +103,15 @@ class Salting:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> "Salting":
-        return cls.of_counts(rows.groupBy(key).agg(F.count("*").alias(_ROW_COUNT)), key, _ROW_COUNT)
+        return cls.of_counts(rows.groupBy(key).agg(F.count("*").alias("n")), key)
 
     @classmethod
-    def of_counts(cls, counts: DataFrame, key: str, n: str = "n") -> "Salting":
+    def of_counts(cls, counts: DataFrame, key: str) -> "Salting":
         """From a table that gives the number ``n`` of rows with each key."""
         spark = counts.sparkSession
-        even_salt = counts.agg(F.sum(n)).scalar() / (SALTS_PER_PARTITION * shuffle_partitions(spark))
-        n_salts = F.ceil(F.col(n) / F.greatest(even_salt, F.lit(MIN_ROWS_PER_SALT))).cast("int")
-        frequent = counts.where(F.col(n) > MIN_ROWS_PER_SALT).select(key, n_salts.alias("_n_salts"))
+        even_salt = counts.agg(F.sum("n")).scalar() / (SALTS_PER_PARTITION * shuffle_partitions(spark))
+        n_salts = F.ceil(F.col("n") / F.greatest(even_salt, F.lit(MIN_ROWS_PER_SALT))).cast("int")
+        frequent = counts.where(F.col("n") > MIN_ROWS_PER_SALT).select(key, n_salts.alias("_n_salts"))
         hot = frequent.where("_n_salts > 1").toArrow()
         return cls(key, spark.createDataFrame(hot, frequent.schema) if len(hot) else None)
 

@@ -11,7 +11,7 @@ from halfstar.functions.genres import count_genres
 from halfstar.functions.measures import movie_age, rating_rate, sum_or_zero
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import first_rows, top_with_ties
-from halfstar.operators.totals import aggregate_to_rows, mean_rating, totals_by
+from halfstar.operators.totals import aggregate_to_rows, overall_mean, totals_by
 from halfstar.parameters import AS_OF_YEAR, MIN_GENRE_SUPPORT
 from halfstar.sources.tables import PAIR, with_stars
 from halfstar.storage.scratch import materialize, materialize_few
@@ -76,18 +76,18 @@ def movie_rates(ratings: DataFrame, movies: DataFrame, as_of_year: int = AS_OF_Y
 
 def user_totals(ratings: DataFrame) -> DataFrame:
     """For each user, the number and mean of their ratings and their summed distance from the overall mean."""
-    return (
-        totals_by(ratings, "user_id")
-        .withColumn("mu", mean_rating(ratings))
-        .selectExpr("user_id", "n", "total / n AS mean_rating", "total - n * mu AS residual_sum")
-    )
+    totals = totals_by(ratings, "user_id")
+    with_mean = totals.withColumn("mu", overall_mean(totals))
+    return with_mean.selectExpr("user_id", "n", "total / n AS mean_rating", "total - n * mu AS residual_sum")
 
 
 def weekly_means(ratings: DataFrame) -> DataFrame:
     """For each week with ratings, their number and mean, and the mean's distance from the overall mean."""
+    totals = totals_by(ratings, nearest_week("rated_at").alias("week"))
+    # Undated ratings count for the mean. A filter on the week alone would move into the scan and cost a second one.
     return (
-        totals_by(ratings.where("rated_at IS NOT NULL"), nearest_week("rated_at").alias("week"))
-        .withColumn("mu", mean_rating(ratings))
+        totals.where("week IS NOT NULL OR n = 0")
+        .withColumn("mu", overall_mean(totals))
         .selectExpr("week", "n", "total / n AS mean_rating", "total / n - mu AS mean_residual")
     )
 

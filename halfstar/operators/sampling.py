@@ -9,7 +9,7 @@ from halfstar.functions.draws import draw_index, draw_order
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import number_rows
 from halfstar.parameters import RESAMPLES, SEED
-from halfstar.storage.scratch import materialize, materialize_few
+from halfstar.storage.scratch import materialize_few
 
 # A group with more rows than this is never sorted whole.
 LARGE_GROUP_ROWS = 10_000
@@ -25,45 +25,38 @@ def pick_share(rows: DataFrame, group: str, draw: Column, share: Fraction) -> Da
     """Add ``picked``, true for the ``ceil(share * n)`` of each group's ``n`` rows that have the lowest draws.
 
     ``draw`` is a ``draw_order`` over the key of the rows. Ordinary groups are ranked by a window; large ones are
-    left to ``pick_share_of_large_groups``.
+    never shuffled, but compared with the draw that ``find_cuts`` finds.
     """
     sizes = rows.groupBy(group).agg(F.count("*").alias("group_size"))
     sizes = materialize_few(sizes.where(F.col("group_size") > LARGE_GROUP_ROWS))
     if sizes.isEmpty():
         return _pick_by_rank(rows, group, draw, share)
-    sized = lookup(rows, **{group: sizes})
-    ordinary = sized.where("group_size IS NULL").select(rows.columns)
-    large = sized.where("group_size IS NOT NULL").select(rows.columns)
-    return _pick_by_rank(ordinary, group, draw, share).unionByName(
-        pick_share_of_large_groups(large, group, sizes, draw, share)
-    )
+    with_cuts = lookup(rows, **{group: find_cuts(rows, group, sizes, draw, share)})
+    ordinary = with_cuts.where("_cut IS NULL").select(rows.columns)
+    large = with_cuts.where("_cut IS NOT NULL").select(*rows.columns, (draw <= F.col("_cut")).alias("picked"))
+    return _pick_by_rank(ordinary, group, draw, share).unionByName(large)
 
 
-def pick_share_of_large_groups(
-    rows: DataFrame, group: str, sizes: DataFrame, draw: Column, share: Fraction
-) -> DataFrame:
-    """``pick_share`` without shuffling the groups, given ``sizes`` with the ``group_size`` of each.
+def find_cuts(rows: DataFrame, group: str, sizes: DataFrame, draw: Column, share: Fraction) -> DataFrame:
+    """The ``_cut``, or last draw that ``pick_share`` picks, of each group that has a ``group_size`` in ``sizes``.
 
-    Draws are uniform, so the last one picked lies in a narrow bracket around ``share``. Rows below the bracket are
-    picked and rows above it are not; only those inside, a few times the square root of the group's size, are ranked.
-    Counting proves that every bracket holds its cut; if one does not, the pass is repeated with wider brackets.
+    Draws are uniform, so the cut lies in a narrow bracket around ``share``. One pass counts the draws below the bracket
+    and keeps those inside, a few times the square root of the group's size; only these are sorted. If a bracket turns
+    out not to hold its cut, the pass is repeated with wider ones.
     """
-    deviations = BRACKET_DEVIATIONS
+    n_groups, deviations = sizes.count(), BRACKET_DEVIATIONS
     while True:
-        screened = materialize(_screen(rows, group, _brackets(sizes, group, share, deviations), draw))
-        tallies = screened.groupBy(group).agg(
-            (_quota(F.count("*"), share) - F.count_if("picked")).alias("_owed"), F.count("_draw").alias("_open")
-        )
-        tallies = materialize_few(tallies)
-        if tallies.where("_owed NOT BETWEEN 0 AND _open").isEmpty():
-            break
+        drawn = lookup(rows, **{group: _brackets(sizes, group, share, deviations)}).where("_quota IS NOT NULL")
+        # A generator keeps the optimizer from computing the draw once more in the filter.
+        near = drawn.withColumn("_draw", F.explode(F.array(draw))).where("_draw <= _high")
+        counts = near.groupBy(group, "_quota", F.expr("if(_draw < _low, NULL, _draw) AS _cut")).count()
+        ranked = counts.withColumn("_rank", F.sum("count").over(Window.partitionBy(group).orderBy("_cut")))
+        reaches_quota = "_cut IS NOT NULL AND _rank >= _quota AND _rank - count < _quota"
+        cuts = materialize_few(ranked.where(reaches_quota).select(group, "_cut"))
+        if cuts.count() == n_groups:
+            return cuts
         deviations *= 4
 
-    rank = F.row_number().over(Window.partitionBy(group).orderBy("_draw"))
-    ranked = lookup(screened.where("picked IS NULL"), **{group: tallies})
-    ranked = materialize(ranked.select(*rows.columns, (rank <= F.col("_owed")).alias("picked")))
-    return screened.where("picked IS NOT NULL").drop("_draw").unionByName(ranked)
-
 
 def sample_keys(rows: DataFrame, key: str, n: int, seed: int = SEED) -> list:
     """``n`` distinct values of the key in the order drawn, each equally likely however many rows it has."""
@@ -108,14 +101,4 @@ def _brackets(sizes: DataFrame, group: str, share: Fraction, deviations: float)
     size = F.col("group_size")
     margin = deviations * F.sqrt(float(share * (1 - share)) / size) + deviations**2 / size
     low, high = as_draw(float(share) - margin), as_draw(float(share) + margin)
-    return sizes.select(group, low.alias("_low"), high.alias("_high"))
-
-
-def _screen(rows: DataFrame, group: str, brackets: DataFrame, draw: Column) -> DataFrame:
-    """Decide ``picked`` outside the brackets; inside them leave it null and keep the draw."""
-    return (
-        lookup(rows, **{group: brackets})
-        .withColumn("_draw", draw)
-        .withColumn("picked", F.expr("CASE WHEN _draw < _low THEN true WHEN _draw > _high THEN false END"))
-        .select(*rows.columns, "picked", F.expr("if(picked IS NULL, _draw, NULL)").alias("_draw"))
-    )
+    return sizes.select(group, low.alias("_low"), high.alias("_high"), _quota(size, share).alias("_quota"))

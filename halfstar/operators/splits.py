@@ -6,11 +6,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import concurrently
 from halfstar.functions.draws import draw_index, draw_order
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import exact_quantiles
-from halfstar.operators.sampling import pick_share, pick_share_of_large_groups
+from halfstar.operators.sampling import find_cuts, pick_share
 from halfstar.parameters import SplitParameters
 from halfstar.sources.tables import PAIR, small_table, with_stars
 from halfstar.storage.scratch import materialize
@@ -101,7 +100,11 @@ def set_sizes(ratings: DataFrame, parameters: SplitParameters = SplitParameters(
     inner = split_train_test(materialize(subset(outer, "development")), parameters)
     label = F.expr("concat(if(kept, '', 'dropped_'), if(is_test, 'test', 'train'))")
     holdout = outer.where("subset = 'holdout'")
-    labelled = inner.withColumn("subset", label).unionByName(holdout, allowMissingColumns=True)
+    return describe_subsets(inner.withColumn("subset", label).unionByName(holdout, allowMissingColumns=True))
+
+
+def describe_subsets(labelled: DataFrame) -> DataFrame:
+    """The numbers of ratings, users and movies, and the mean rating, of each ``subset``."""
     return labelled.groupBy("subset").agg(
         F.count("*").alias("n_ratings"),
         F.count_distinct("user_id").alias("n_users"),
@@ -111,28 +114,26 @@ def set_sizes(ratings: DataFrame, parameters: SplitParameters = SplitParameters(
 
 
 def _split_bands(ratings: DataFrame, bands: list[Band], parameters: SplitParameters) -> DataFrame:
-    spark = ratings.sparkSession
+    """One pass finds each band's cut and one the users and movies that lose every rating.
+
+    The result reads the ratings in place. Only if those users and movies are too many to broadcast are the picked
+    ratings stored and shuffled.
+    """
     band = sum(((F.col("rating") > lower.high).cast("int") for lower in bands[:-1]), F.lit(1))
-    sizes = small_table(spark, [(each.band, each.n) for each in bands], "band int, group_size bigint")
+    banded = ratings.withColumn("band", band)
+    sizes = small_table(ratings.sparkSession, [(each.band, each.n) for each in bands], "band int, group_size bigint")
     draw = draw_order(parameters.holdout_seed, *PAIR)
-    drawn = pick_share_of_large_groups(ratings.withColumn("band", band), "band", sizes, draw, parameters.holdout_share)
-
-    users, movies = concurrently(
-        spark,
-        lambda: _wholly_picked(drawn, "user_id", "unseen_user"),
-        lambda: _wholly_picked(drawn, "movie_id", "unseen_movie"),
-    )
-    columns = [*ratings.columns, "band"]
-    picked = (
-        lookup(drawn.where("picked"), user_id=users, movie_id=movies)
-        .withColumn("moved_back", F.expr("coalesce(unseen_user, unseen_movie, false)"))
-        .select(*columns, F.expr("if(moved_back, 'development', 'holdout') AS subset"), "moved_back")
-    )
-    unpicked = drawn.where("NOT picked").select(
-        *columns, F.lit("development").alias("subset"), F.lit(False).alias("moved_back")
-    )
-    return unpicked.unionByName(picked)
-
-
-def _wholly_picked(drawn: DataFrame, key: str, flag: str) -> DataFrame:
-    return materialize(drawn.groupBy(key).agg(F.bool_and("picked").alias(flag)).where(flag))
+    cuts = [cut for _, cut in sorted(find_cuts(banded, "band", sizes, draw, parameters.holdout_share).collect())]
+    drawn = banded.withColumn("picked", draw <= F.get(F.lit(cuts).cast("array<string>"), F.col("band") - 1))
+
+    by_either = drawn.groupingSets([["user_id"], ["movie_id"]], *PAIR)
+    unseen = materialize(by_either.agg(F.bool_and("picked").alias("unseen")).where("unseen"))
+    flags = {key: unseen.where(F.isnotnull(key)).select(key, F.col("unseen").alias(f"unseen_{key}")) for key in PAIR}
+    if all(map(fits_in_broadcast, flags.values())):
+        flagged = lookup(drawn, **flags)
+    else:
+        picked = lookup(materialize(drawn.where("picked")), **flags)
+        flagged = picked.unionByName(drawn.where("NOT picked"), allowMissingColumns=True)
+    moved_back = F.expr("picked AND coalesce(unseen_user_id, unseen_movie_id, false)")
+    side = F.when(F.col("picked") & ~moved_back, "holdout").otherwise("development")
+    return flagged.select(*banded.columns, side.alias("subset"), moved_back.alias("moved_back"))

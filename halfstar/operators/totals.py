@@ -24,9 +24,9 @@ def aggregate_to_rows(rows: DataFrame, results: Iterable[dict[str, Column]]) ->
     return rows.agg(F.array(*structs).alias("results")).select(F.inline("results"))
 
 
-def mean_rating(ratings: DataFrame) -> Column:
-    """The mean of all ratings, as a scalar subquery."""
-    return ratings.agg(F.avg("rating")).scalar()
+def overall_mean(totals: DataFrame) -> Column:
+    """The mean behind rows of ``n`` and ``total``, as a scalar subquery that shares the totals' shuffle."""
+    return totals.selectExpr("sum(total) / sum(n)").scalar()
 
 
 def activity(ratings: DataFrame) -> DataFrame:

@@ -60,7 +60,7 @@ def describe_build(study: Study) -> DataFrame:
     def row(table: DataFrame, stage: str, kept: bool, figure: str, n_rows: str = "count(*)") -> DataFrame:
         return table.selectExpr(f"'{stage}'", str(kept), n_rows, figure).toDF("stage", "reused", "n_rows", "figure")
 
-    split = row(study.holdout, "split", reused["split/development"] and reused["split/holdout"], "double(NULL)")
+    split = row(study.holdout, "split", reused["split"], "double(NULL)")
     terms = [
         row(tables[term].where("n > 0"), term, reused[f"model/{term}"], f"sqrt(avg({effect} * {effect}))")
         for term, (_, effect) in TERMS.items()

@@ -37,6 +37,7 @@ class Study:
         self.spark = stages.spark
         self.parameters = parameters
         self.splits = splits
+        self._stages = stages
         self._outer = stages.given(holdout_share=splits.holdout_share, holdout_seed=splits.holdout_seed)
         self._inner = self._outer.given(test_share=splits.test_share, test_seed=splits.test_seed)
         self._final = self._outer.given(parameters=parameters)
@@ -55,17 +56,21 @@ class Study:
         stages = stages_for_tables(spark, data_dir, output_dir) if output_dir else Stages.temporary(spark)
         return cls(read_ratings(spark, data_dir), read_movies(spark, data_dir), stages, parameters, splits)
 
+    def with_parameters(self, parameters: ModelParameters) -> "Study":
+        """A study of other parameters that finds this one's stored split and curves."""
+        return Study(self.ratings, self.movies, self._stages, parameters, self.splits)
+
     @shared_property
     def _split(self) -> DataFrame:
-        return split_holdout(self.ratings, self.splits)
+        return self._outer.table("split", lambda: split_holdout(self.ratings, self.splits))
 
-    @shared_property
+    @property
     def development(self) -> DataFrame:
-        return self._outer.table("split/development", lambda: subset(self._split, "development"))
+        return subset(self._split, "development")
 
-    @shared_property
+    @property
     def holdout(self) -> DataFrame:
-        return self._outer.table("split/holdout", lambda: subset(self._split, "holdout"))
+        return subset(self._split, "holdout")
 
     @shared_property
     def train_and_test(self) -> DataFrame:

@@ -48,7 +48,8 @@ def test_a_repeated_lookup_shuffles_only_the_table(spark, as_if_large):
 def test_salts_follow_the_real_counts_however_many_partitions_there_are(spark):
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2000"}):
         salting = Salting.of(skewed_rows(spark), "key")
-    assert salting.copies(squares(spark)).count() == 5000 + 79
+    # Key 7 has 8001 rows, which make 81 salts; no other key of the table has more than one row.
+    assert salting.copies(squares(spark)).count() == 5000 + 80
     assert salting.spread(skewed_rows(spark)).where("key = 7").select("_salt").distinct().count() == 32
 
 

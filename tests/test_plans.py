@@ -35,10 +35,11 @@ def shuffled_columns(plan):
 
 
 @pytest.mark.parametrize("name", ["week_effect_smoothers", "top_movie_crosstab", "recommend_top_movies"])
-def test_pairings_are_equi_joins_and_nothing_is_broadcast_unchecked(plans_of, as_if_large, name):
+def test_pairings_are_equi_joins_and_only_hot_keys_are_broadcast_unchecked(plans_of, as_if_large, name):
     for plan in plans_of(name):
         assert not NEVER.search(plan)
-        assert "BroadcastExchange" not in plan
+        broadcasts = re.findall(r"^\(\d+\) BroadcastExchange\n(.*)", plan, re.MULTILINE)
+        assert all("_n_salts" in columns for columns in broadcasts)
 
 
 def test_fitting_shuffles_totals_but_never_ratings(plans_of):
@@ -47,11 +48,22 @@ def test_fitting_shuffles_totals_but_never_ratings(plans_of):
     assert not any("rating" in columns for columns in shuffles)
 
 
-def test_the_holdout_split_shuffles_only_the_undecided_ratings(spark, plans_of):
+def test_the_holdout_split_neither_shuffles_nor_stores_ratings(spark, plans_of):
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        plans = plans_of("holdout_split")
-    (ranking,) = (plan for plan in plans if any("rating" in columns for columns in shuffled_columns(plan)))
-    assert "PushedFilters: [IsNull(picked)]" in ranking
+        unseen_keys, result = plans_of("holdout_split")
+    assert not any("rating" in columns for columns in shuffled_columns(unseen_keys))
+    assert not shuffled_columns(result) and result.count("ratings.parquet") == 1
+
+
+@pytest.mark.parametrize("name", ["movie_effects", "user_rating_totals", "weekly_mean_rating"])
+def test_the_overall_mean_takes_no_scan_of_its_own(spark, sample_dir, name):
+    result = all_queries()[name](spark, sample_dir)
+    result.collect()
+    assert "ReusedExchange" in physical_plan(result)
+
+
+def test_ordinary_users_are_shuffled_once_into_their_vectors(plans_of):
+    assert len(shuffled_columns(plans_of("user_rating_vectors")[-1])) == 1
 
 
 def test_profiles_read_only_the_columns_they_need(plans_of):
