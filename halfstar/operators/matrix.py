@@ -1,6 +1,6 @@
 """Views of the ratings as a user-by-movie matrix. The dense matrix itself is never built."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.titles import without_article
@@ -8,13 +8,17 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import number_rows
 from halfstar.operators.profiles import TOP_MOVIES, most_rated
 from halfstar.operators.sampling import sample_keys
+from halfstar.operators.totals import totals_by
 from halfstar.parameters import SEED
 from halfstar.sources.tables import PAIR, small_table, with_stars
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, materialize_few
 
 # Up to this many columns, a cross table takes one aggregation; more, which only ties can cause, take a join.
 FEW_COLUMNS = 64
 
+# Spark cannot plan a table of many more columns than this.
+MAX_WIDE_COLUMNS = 100_000
+
 # The side of the square in which sparsity is shown.
 SAMPLE_SIZE = 100
 
@@ -42,18 +46,19 @@ def crosstab_cells(ratings: DataFrame, columns: DataFrame) -> DataFrame:
     return lookup(cells, column=columns).select(*PAIR, "heading", "rating")
 
 
-def crosstab_wide(ratings: DataFrame, columns: DataFrame) -> DataFrame:
+def crosstab_wide(ratings: DataFrame, columns: DataFrame, users: Column | None = None) -> DataFrame:
     """The same table with one row for each user and a column ``movie_<id>`` for each movie.
 
-    If ties make for more columns than Spark allows in a pivot, the ratings come as ``rating_vectors`` instead.
+    ``users`` is a condition on ``user_id`` for showing only some. Each column's comment is its movie's heading.
     """
-    limit = int(ratings.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    ids = [row.movie_id for row in columns.orderBy("column").select("movie_id").limit(limit + 1).collect()]
-    if len(ids) > limit:
-        return rating_vectors(_ratings_of(ratings, columns))
-    rated = with_stars(ratings).where(F.col("movie_id").isin(ids))
-    wide = rated.groupBy("user_id").pivot("movie_id", ids).max("rating")
-    return wide.toDF("user_id", *(f"movie_{movie_id}" for movie_id in ids))
+    if (n_columns := columns.count()) > MAX_WIDE_COLUMNS:
+        raise ValueError(f"{n_columns} movies tie for the top, too many for a column each; use crosstab_cells")
+    headings = dict(columns.orderBy("column").select("movie_id", "heading").collect())
+    chosen = ratings if users is None else ratings.where(users)
+    rated = with_stars(chosen).where(F.col("movie_id").isin(list(headings)))
+    wide = rated.groupBy("user_id").pivot("movie_id", list(headings)).max("rating")
+    named = (wide[str(each)].alias(f"movie_{each}", metadata={"comment": headings[each] or ""}) for each in headings)
+    return wide.select("user_id", *named)
 
 
 def presence_grid(ratings: DataFrame, size: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
@@ -79,31 +84,37 @@ def rating_blocks(ratings: DataFrame, width: int = BLOCK_WIDTH) -> DataFrame:
 
     No row holds more than ``width`` ratings, however active the user.
     """
-    block = F.expr(f"movie_id div {width} - if(movie_id % {width} < 0, 1, 0)").alias("block")
-    cells = F.expr("sort_array(collect_list(struct(movie_id, rating))) AS cells")
-    return (
-        with_stars(ratings)
-        .groupBy("user_id", block)
-        .agg(F.count("*").alias("n"), cells)
-        .selectExpr("user_id", "block", "n", "cells.movie_id AS movie_ids", "cells.rating AS stars")
-    )
+    block = F.expr(f"movie_id div {width} - if(movie_id % {width} < 0, 1, 0)")
+    return _sparse_rows(ratings.withColumn("block", block), "user_id", "block")
 
 
-def rating_vectors(ratings: DataFrame) -> DataFrame:
+def rating_vectors(ratings: DataFrame, large_user: int = BLOCK_WIDTH) -> DataFrame:
     """One sparse row for each user, in ascending order of movie.
 
-    An active user's ratings are sorted block by block in many tasks, and only the packed blocks are joined up. The
-    row still has to fit in memory; ``rating_blocks`` has no such limit.
+    Ordinary users are shuffled once. The ratings of one with more than ``large_user`` are sorted block by block in many
+    tasks, and only the packed blocks are joined up. The row still has to fit in memory; ``rating_blocks`` has no such
+    limit.
     """
+    large = materialize_few(totals_by(ratings, "user_id").where(F.col("n") > large_user).select("user_id", "n"))
+    if large.isEmpty():
+        return _sparse_rows(ratings, "user_id")
+    sized = lookup(ratings.select(*PAIR, "rating"), user_id=large)
     blocks = F.expr("sort_array(collect_list(struct(block, movie_ids, stars))) AS blocks")
     return (
-        rating_blocks(ratings)
+        rating_blocks(sized.where("n IS NOT NULL"))
         .groupBy("user_id")
         .agg(F.sum("n").alias("n"), blocks)
         .selectExpr("user_id", "n", "flatten(blocks.movie_ids) AS movie_ids", "flatten(blocks.stars) AS stars")
+        .unionByName(_sparse_rows(sized.where("n IS NULL"), "user_id"))
     )
 
 
+def _sparse_rows(ratings: DataFrame, *keys: str) -> DataFrame:
+    cells = F.expr("sort_array(collect_list(struct(movie_id, rating))) AS cells")
+    rows = with_stars(ratings).groupBy(*keys).agg(F.count("*").alias("n"), cells)
+    return rows.selectExpr(*keys, "n", "cells.movie_id AS movie_ids", "cells.rating AS stars")
+
+
 def _ratings_of(ratings: DataFrame, columns: DataFrame) -> DataFrame:
     marked = lookup(with_stars(ratings), movie_id=columns.select("movie_id", "column"))
     return marked.where("column IS NOT NULL").select(*PAIR, "column", "rating")

@@ -19,11 +19,15 @@ from halfstar.storage.stored import StoredTable
 
 
 def top_movie_crosstab(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Users against the most rated movies, one row for each cell. The wide form is written to ``crosstab_wide``."""
+    """Users against the most rated movies, one row for each cell.
+
+    The wide form is written to ``crosstab_wide``, and the headings of its columns to ``crosstab_headings``.
+    """
     ratings = read_ratings(spark, data_dir)
     columns = crosstab_columns(ratings, read_movies(spark, data_dir))
     output_dir = output_dir or scratch_folder(spark, "crosstab")
     StoredTable(spark, f"{output_dir}/crosstab_wide").write(crosstab_wide(ratings, columns))
+    StoredTable(spark, f"{output_dir}/crosstab_headings").write(columns)
     return crosstab_cells(ratings, columns)
 
 

@@ -2,7 +2,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.operators.histograms import value_histogram
-from halfstar.operators.matrix import FEW_COLUMNS, crosstab_cells, crosstab_columns, crosstab_wide, rating_blocks
+from halfstar.operators.matrix import (
+    FEW_COLUMNS,
+    crosstab_cells,
+    crosstab_columns,
+    crosstab_wide,
+    rating_blocks,
+    rating_vectors,
+)
 from halfstar.operators.sketches import distinct_counts_by_year
 from halfstar.queries.matrix import top_movie_crosstab
 from halfstar.queries.profiles import approx_activity_quantiles, approx_distinct_counts, approx_genre_audience
@@ -95,8 +102,20 @@ def test_a_crosstab_of_many_tied_movies_has_every_cell(spark):
     assert_same_rows(cells.collect(), expected)
 
 
-def test_too_many_tied_columns_come_as_sparse_rows(spark):
-    ratings = small_table(spark, [(1, movie, 3.0) for movie in range(6)], STARS)
+def test_every_tied_movie_gets_a_headed_column_whatever_the_pivot_limit(spark, monkeypatch):
+    ratings = small_table(spark, [(user, movie, 3.0) for user in (1, 2) for movie in range(6)], STARS)
+    columns = crosstab_columns(ratings, small_table(spark, [(5, "Ferry, The", None, None)], MOVIES))
     with session_settings(spark, {"spark.sql.pivotMaxValues": "5"}):
-        wide = crosstab_wide(ratings, crosstab_columns(ratings, small_table(spark, [], MOVIES)))
-    assert_same_rows(wide.collect(), [(1, 6, list(range(6)), [3.0] * 6)])
+        wide = crosstab_wide(ratings, columns, F.col("user_id") < 2)
+    assert_same_rows(wide.collect(), [(1, *[3.0] * 6)])
+    assert wide.schema["movie_5"].metadata == {"comment": "Ferry"}
+
+    monkeypatch.setattr("halfstar.operators.matrix.MAX_WIDE_COLUMNS", 5)
+    with pytest.raises(ValueError, match="6 movies tie"):
+        crosstab_wide(ratings, columns)
+
+
+def test_large_users_get_the_same_vectors_through_blocks(spark):
+    ratings = small_table(spark, [(1, 2**40, 1.0), (1, -1, 2.0), (1, 5, 3.0), (2, 5, 4.0), (2, 6, None)], STARS)
+    expected = [(1, 3, [-1, 5, 2**40], [2.0, 3.0, 1.0]), (2, 1, [5], [4.0])]
+    assert_same_rows(rating_vectors(ratings, large_user=2).collect(), expected)
