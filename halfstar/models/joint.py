@@ -16,7 +16,9 @@ from halfstar.storage.scratch import materialize, scratch_folder, scratch_scope
 from halfstar.storage.stored import StoredTable
 
 TOLERANCE = 5e-5
-MAX_ITERATIONS = 500
+
+# Exact arithmetic needs at most one iteration for each movie. That many and these more without progress are a stall.
+STALL_MARGIN = 20
 
 
 @dataclass(frozen=True)
@@ -40,13 +42,16 @@ def fit_jointly(
     movie_penalty: float = MOVIE_PENALTY,
     user_penalty: float = USER_PENALTY,
     tolerance: float = TOLERANCE,
-    max_iterations: int = MAX_ITERATIONS,
+    max_iterations: int | None = None,
 ) -> JointFit:
     """Minimise the squared residuals plus each penalty times its effects' squares, with the mean held fixed.
 
     The best user effects follow directly from any movie effects, which leaves a linear system in the movie effects
     alone. It is solved by conjugate gradients, starting from the one-pass baseline. An iteration costs two passes over
     the ratings, like refitting both sides in turn, but far fewer are needed.
+
+    The fit runs until the tolerance is met. It ends without having ``converged`` only at the caller's own
+    ``max_iterations``, or if rounding error stalls it.
     """
     start = fit_baseline(ratings, movie_penalty, user_penalty)
     pairs = with_stars(ratings).select(PAIR)
@@ -73,7 +78,7 @@ def fit_jointly(
 
 
 def _conjugate_gradients(
-    system: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float, max_iterations: int
+    system: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float, max_iterations: int | None
 ) -> tuple[DataFrame, int, float]:
     """Improve ``solution`` until no ``residual / diagonal`` exceeds the tolerance.
 
@@ -90,16 +95,22 @@ def _conjugate_gradients(
     state = states.write(system).withColumn("direction", F.lit(0.0))
     energy, largest_gap = progress(state)
     iterations, momentum = 0, 0.0
-    while largest_gap > tolerance and iterations < max_iterations:
+    least_energy, last_progress, patience = energy, 0, state.count() + STALL_MARGIN
+    while largest_gap > tolerance and iterations != max_iterations and iterations - last_progress <= patience:
         state = state.withColumn("direction", F.expr(f"residual / diagonal + {momentum}D * direction"))
         with scratch_scope(spark):
             state = states.write(multiply(state).select(*state.columns, "change"))
         states.release_superseded()
 
-        step = energy / state.selectExpr("sum(direction * change)").first()[0]
+        curvature = state.selectExpr("sum(direction * change)").first()[0]
+        if not (energy > 0 and curvature > 0):
+            break
+        step = energy / curvature
         advanced = {"solution": f"solution + {step}D * direction", "residual": f"residual - {step}D * change"}
         state = state.withColumns({name: F.expr(value) for name, value in advanced.items()}).drop("change")
         previous_energy = energy
         energy, largest_gap = progress(state)
         iterations, momentum = iterations + 1, energy / previous_energy
+        if energy < least_energy:
+            least_energy, last_progress = energy, iterations
     return state, iterations, largest_gap
