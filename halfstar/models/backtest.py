@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.measures import pooled_rmse, root_mean, shrunk_effect, squared_error
 from halfstar.models.sides import side_totals
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import counted, lookup
 from halfstar.operators.totals import totals_by
 from halfstar.parameters import MOVIE_PENALTY, USER_PENALTY
-from halfstar.sources.tables import small_table, with_stars
+from halfstar.sources.tables import PAIR, small_table, with_stars
 from halfstar.storage.scratch import materialize
 
 FOLDS = "fold int, rating_year int, n_train bigint, mu double, n_test bigint, test_total double, test_squares double"
@@ -45,16 +45,17 @@ def backtest_by_year(
         for year, mu in zip(years, means)
     )
     movies = totals_by(dated, "movie_id", "year").groupBy("movie_id")
-    movies = movies.agg(F.expr(f"CAST(array({past_effects}) AS array<double>) AS effects"))
+    movies = movies.agg(F.expr(f"CAST(array({past_effects}) AS array<double>) AS effects"), F.sum("n").alias("n"))
 
-    # A rating tests the fold of its own year and trains all later ones.
+    # A rating tests the fold of its own year, and trains those later ones in which its user has ratings to test.
+    own_fold = F.array_position(F.lit(years).cast("array<int>"), F.col("year")).cast("int") - 1
+    rows = dated.select(*PAIR, "rating", own_fold.alias("own_fold"))
+    users = rows.groupBy("user_id").agg(F.collect_set("own_fold").alias("tested"), F.count("*").alias("n"))
     per_user = (
-        lookup(dated, movie_id=materialize(movies))
-        .select("user_id", "rating", "year", F.posexplode("effects").alias("fold", "b_i"))
-        .withColumn("fold_year", F.get(F.lit(years).cast("array<int>"), "fold"))
-        .where("year <= fold_year")
-        .withColumn("mu", F.get(F.lit(means).cast("array<double>"), "fold"))
-        .selectExpr("*", "year = fold_year AS is_test", "rating - mu - coalesce(b_i, 0) AS residual")
+        lookup(rows, user_id=counted(materialize(users)), movie_id=counted(materialize(movies)))
+        .withColumn("fold", F.expr("explode(filter(tested, fold -> fold >= greatest(own_fold, 0)))"))
+        .withColumns({"mu": F.get(F.lit(means).cast("array<double>"), "fold"), "b_i": F.get("effects", "fold")})
+        .selectExpr("*", "fold = own_fold AS is_test", "rating - mu - coalesce(b_i, 0) AS residual")
         .groupBy("user_id", "fold")
         .agg(*side_totals("residual"), F.expr("count_if(is_test AND b_i IS NULL) AS n_new_movies"))
     )
