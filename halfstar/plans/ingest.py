@@ -12,7 +12,7 @@ from halfstar.operators.joins import enrich
 from halfstar.plans.checks import require
 from halfstar.sources.screening import rejected_rating_lines, screen_movie_lines, screen_rating_lines
 from halfstar.sources.tables import MOVIE_COLUMNS, RATING_COLUMNS, small_table
-from halfstar.sources.text_files import file_name, read_lines, read_movie_files, read_rating_files
+from halfstar.sources.text_files import file_name, read_delivery, read_movie_files, read_rating_files
 from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.stages import Stages
 
@@ -49,7 +49,7 @@ def validate_files(spark: SparkSession, ratings_dir: str, movies_dir: str, outpu
     """Write the unusable lines of a delivery with their reasons, and how many each reason has."""
     stages = Stages.for_inputs(spark, output_dir, ratings_dir, movies_dir)
     with scratch_scope(spark):
-        rating_lines = rejected_rating_lines(read_lines(spark.read, ratings_dir))
+        rating_lines = rejected_rating_lines(read_delivery(spark, ratings_dir))
         return quarantine_lines(stages, ratings=rating_lines, movies=screened_movies(stages, movies_dir))
 
 
@@ -61,7 +61,7 @@ def ingest_files(spark: SparkSession, ratings_dir: str, movies_dir: str, output_
 
 def ingest(stages: Stages, ratings_dir: str, movies_dir: str) -> Delivery:
     """The steps of ``ingest_files``, for jobs that go on from there. Fails if the line counts do not add up."""
-    raw_lines = read_lines(stages.spark.read, ratings_dir)
+    raw_lines = read_delivery(stages.spark, ratings_dir)
     rating_lines, movie_lines = concurrently(
         stages.spark,
         lambda: stages.table("screened/ratings", lambda: screen_rating_lines(raw_lines)),
@@ -81,7 +81,7 @@ def ingest(stages: Stages, ratings_dir: str, movies_dir: str) -> Delivery:
 
 
 def screened_movies(stages: Stages, movies_dir: str) -> DataFrame:
-    return stages.table("screened/movies", lambda: screen_movie_lines(read_lines(stages.spark.read, movies_dir)))
+    return stages.table("screened/movies", lambda: screen_movie_lines(read_delivery(stages.spark, movies_dir)))
 
 
 def accepted_movies(stages: Stages, movie_lines: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Every table and chart series of a study's report, from the raw files."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +16,7 @@ from halfstar.operators.genres import combination_error_bars, genre_counts, genr
 from halfstar.operators.histograms import activity_histogram, value_histogram
 from halfstar.operators.matrix import crosstab_cells, crosstab_columns, presence_grid
 from halfstar.operators.profiles import movie_rates, preview, summarize, weekly_means
+from halfstar.operators.splits import describe_subsets
 from halfstar.parameters import ModelParameters, SplitParameters
 from halfstar.plans.holdout import coverage_before_and_after_refit
 from halfstar.plans.ingest import ingest
@@ -82,13 +83,21 @@ def _analysis(study: Study) -> Tables:
     def rate_smoothers() -> DataFrame:
         return rate_smoother_scores(study.train_and_test, movies, study.tuned_fit.baseline, parameters.as_of_year)
 
+    def set_sizes() -> DataFrame:
+        sets = {"development": study.development, "holdout": study.holdout, "train": study.train, "test": study.test}
+        labelled = (rows.withColumn("subset", F.lit(name)) for name, rows in sets.items())
+        return describe_subsets(reduce(DataFrame.unionByName, labelled))
+
     return {
+        "set_sizes": set_sizes,
         "effect_histograms": lambda: value_histogram(effect_series(study.train)),
         "outstanding_movies": lambda: outstanding_movies(study.movie_sides, movies),
         "best_shrunk_movies": lambda: best_shrunk_movies(study.movie_sides, movies, study.movie_penalty),
         "movie_penalty_curve": lambda: study.movie_penalty_curve,
         "user_penalty_curve": lambda: study.user_penalty_curve,
+        "train_rate_scatter": lambda: movie_rates(centred_train(), movies, parameters.as_of_year),
         "train_rate_trend": lambda: rate_trend(centred_train(), movies, parameters.as_of_year),
+        "train_weekly_scatter": lambda: weekly_means(centred_train()),
         "train_weekly_trend": lambda: weekly_trend(centred_train()),
         "combination_scores": lambda: combination_scores(study.movie_sides, movies, parameters.min_genre_support),
         "genre_scores": lambda: genre_scores_on_mean(study.movie_sides, movies),

@@ -3,9 +3,12 @@
     user::movie::stars::epoch seconds        7::42::3.5::946684800
     movie::title (year)::genres              42::Harbor, The (1994)::Drama|Mystery
 
-A file too large for one writer may come in parts, as a subfolder ``file_name=<name>``.
+A file too large for one writer may come in parts, as a subfolder ``file_name=<name>``. Files and folders whose
+names begin with ``_`` or ``.`` are not read; batch jobs log a warning for each. A byte-order mark is dropped at the
+start of a file. Anywhere else it is part of its field, so a line that begins with one has an unreadable id.
 """
 
+import logging
 import re
 from collections.abc import Sequence
 
@@ -17,6 +20,9 @@ from halfstar.functions.dates import from_epoch_seconds
 from halfstar.functions.fields import parse_decimal, parse_integer, rating_fault
 from halfstar.functions.titles import release_year, without_year
 from halfstar.sources.tables import MOVIE_COLUMNS, RATING_COLUMNS
+from halfstar.storage.filesystem import hidden_entries
+
+log = logging.getLogger(__name__)
 
 FIELD_SEPARATOR = "::"
 LINES = "line string"
@@ -32,14 +38,22 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     return lines.selectExpr("_metadata.file_path AS path", "line")
 
 
+def read_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """``read_lines`` for a batch job, with a warning for everything in the folder that is passed over."""
+    for entry in hidden_entries(spark, folder):
+        if not entry.endswith(("/_SUCCESS", ".crc")):
+            log.warning("%s is not read, because its name begins with '_' or '.'", entry)
+    return read_lines(spark.read, folder)
+
+
 def read_rating_files(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row for each line; a field that is missing or unreadable is null."""
-    return parse_rating_lines(read_lines(spark.read, folder)).select(RATING_COLUMNS)
+    return parse_rating_lines(read_delivery(spark, folder)).select(RATING_COLUMNS)
 
 
 def read_movie_files(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row for each line, with the release year moved out of the title."""
-    return parse_movie_lines(read_lines(spark.read, folder)).select(MOVIE_COLUMNS)
+    return parse_movie_lines(read_delivery(spark, folder)).select(MOVIE_COLUMNS)
 
 
 def file_name(path: str = "path") -> Column:

@@ -169,7 +169,25 @@ def test_the_report_is_written_once_and_only_a_damaged_table_is_redone(spark, cl
     assert not any(row.reused for row in contents)
     assert (sizes["leaderboard"], sizes["movie_penalty_curve"], sizes["weekly_trend"]) == (10, 101, 80)
 
+    sets = {row.subset: row for row in stored(spark, tmp_path, "report/analysis/set_sizes").collect()}
+    for name, row in sets.items():
+        figures = f"WITH {sql.HOLDOUT}, {sql.train_test_split('development')} SELECT count(*), avg(rating) FROM {name}"
+        assert_same_rows([(row.n_ratings, row.mean_rating)], run_sql(figures, clean[2])[1])
+    board = stored(spark, tmp_path, "report/results/leaderboard").orderBy("step").collect()
+    assert [row.n_total for row in board] == [sets["test"].n_ratings] * 9 + [sets["holdout"].n_ratings]
+    for name in ("train_rate_scatter", "train_weekly_scatter"):
+        totals = stored(spark, tmp_path, f"report/analysis/{name}").selectExpr("sum(n)", "sum(n * mean_rating)")
+        assert_same_rows(totals.collect(), [(sets["train"].n_ratings, 0.0)])
+
     next(tmp_path.glob("report/data/summary/*/_SUCCESS")).unlink()
     again = build_report(spark, clean[0], clean[1], str(tmp_path)).collect()
     assert [row.table_name for row in again if not row.reused] == ["summary"]
     assert {row.table_name: row.n_rows for row in again} == sizes
+
+
+def test_files_that_spark_passes_over_are_reported(spark, tmp_path, caplog):
+    folder = write_files(tmp_path / "ratings", {"a.dat": ["1::2::3::4"], "_b.dat": ["5::6::3::4"], "_SUCCESS": []})
+    write_files(tmp_path / "ratings" / "more", {".c.dat": ["7::8::3::4"]})
+    assert load_ratings(spark, folder, f"{tmp_path}/out").count() == 1
+    reported = [record.args[0].rpartition("/")[2] for record in caplog.records if "not read" in record.msg]
+    assert reported == ["_b.dat", ".c.dat"]
