@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.plans import datasets, drill, holdout, ingest, leaderboard, merge, models, refresh, report
+from halfstar.plans import datasets, drill, holdout, ingest, leaderboard, merge, models, publish, refresh, report
 from halfstar.queries import all_queries
 from halfstar.session import build_session
 from halfstar.sources.tables import read_movies
@@ -28,11 +28,14 @@ BATCH_JOBS = {
     "score-files": holdout.score_files,
     "report": report.build_report,
     "score-tables": holdout.score_tables,
+    "score-tuned": holdout.tune_and_score,
+    "retrain": publish.retrain_and_publish,
     "leaderboard": leaderboard.select_model,
     "restart-drill": drill.restart_drill,
     "fit": models.fit_and_save,
     "predict": models.score_requests,
     "fit-joint": models.fit_joint_effects,
+    "tune-factors": models.tune_factors,
     "fit-factors": models.evaluate_factors,
     "recommend": models.recommend_by_taste,
     "merge-feed": merge.merge_feed,
@@ -101,6 +104,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument("--data-dir", required=True, help="the folder of the movies table")
     elif default is inspect.Parameter.empty:
         command.add_argument(flag, required=True)
+    elif default is None:
+        command.add_argument(flag, type=int, help="default: no limit")
     elif is_dataclass(default):
         for field in fields(default):
             _add_option(command, field.name, getattr(default, field.name))

@@ -56,9 +56,10 @@ def penalty_surface(rows: DataFrame, movies: MovieSides, grid: Sequence[int] = J
     )
 
 
-def best_penalty(curve: DataFrame) -> float:
-    """The penalty that a curve marks as best, or its smallest if nothing could be scored."""
-    return min(curve.collect(), key=lambda point: (not point.best, point.penalty)).penalty
+def best_penalty(curve: DataFrame, default: float | None = None) -> float:
+    """The penalty that a curve marks as best. If nothing could be scored it is the default, or else the smallest."""
+    point = min(curve.collect(), key=lambda point: (not point.best, point.penalty))
+    return point.penalty if point.best or default is None else default
 
 
 def _user_variants(rows: DataFrame, movies: MovieSides, movie_penalties: list[float]) -> DataFrame:

@@ -1,10 +1,16 @@
-"""For every user, the unrated movies that the baseline predicts to be best."""
+"""For every user, the unrated movies that the baseline predicts to be best, and how good such lists are."""
 
-from pyspark.sql import DataFrame, Window
+import math
+from dataclasses import replace
+from functools import partial, reduce
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.concurrency import concurrently
 from halfstar.functions.measures import double
-from halfstar.models.effects import Baseline
+from halfstar.models.effects import Baseline, fit_baseline
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import number_rows
 from halfstar.parameters import RECOMMENDATIONS
@@ -14,19 +20,27 @@ from halfstar.storage.scratch import materialize
 # The ranking is cut into pages whose movies fit the bits of one integer.
 PAGE = 64
 
+# The fewest stars with which a user likes a movie.
+LIKED = 4.0
+
+# The column of the baseline's movies by which each method ranks them.
+METHODS = {"model": "b_i", "popular": "n"}
+
 
-def best_unrated(ratings: DataFrame, movies: DataFrame, baseline: Baseline, k: int = RECOMMENDATIONS) -> DataFrame:
+def best_unrated(
+    ratings: DataFrame, movies: DataFrame, baseline: Baseline, k: int = RECOMMENDATIONS, by: str = "b_i"
+) -> DataFrame:
     """Each user's ``k`` best listed movies that they have not rated, with ``place`` and ``prediction``.
 
     The baseline ranks movies alike for everyone, so a user gets the first ``k`` of one list that they have not
     taken already. For nearly all users those are on its first page. Only users who rated most of that page are
-    followed further down, as far as it takes.
+    followed further down, as far as it takes. With ``by="n"`` the best movies are the most rated ones.
     """
     if not 1 <= k <= PAGE:
         raise ValueError(f"from 1 to {PAGE} recommendations can be made for a user")
     ratings = with_stars(ratings).select(*PAIR)
     candidates = baseline.movies.join(movies, "movie_id", "left_semi")
-    ranked = number_rows(candidates, [F.desc("b_i"), "movie_id"], "rank")
+    ranked = number_rows(candidates, [F.desc(by), "movie_id"], "rank")
     ranked = materialize(ranked.selectExpr("rank - 1 AS slot", "movie_id", "b_i"))
     first_page = ranked.where(F.col("slot") < PAGE)
 
@@ -49,6 +63,39 @@ def best_unrated(ratings: DataFrame, movies: DataFrame, baseline: Baseline, k: i
     return chosen.select("user_id", "place", "movie_id", prediction.alias("prediction"))
 
 
+def score_lists(development: DataFrame, holdout: DataFrame, movies: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
+    """For each of the ``METHODS``, how well its lists from development find the movies liked in the holdout.
+
+    The ``n_users`` who like any are judged. ``n_hits`` counts the liked movies on their lists, and ``n_movies`` the
+    different movies there. Precision, recall and normalised discounted cumulative gain are averaged over the users.
+    """
+    liked = holdout.where(F.col("rating") >= LIKED).select(*PAIR, F.lit(True).alias("is_hit"))
+    judged = materialize(liked.groupBy("user_id").agg(F.count("*").alias("n_liked")))
+    n_users = F.lit(judged.count()).cast("bigint")
+    baseline = fit_baseline(development)
+    baseline = replace(baseline, users=materialize(baseline.users.join(judged, "user_id", "left_semi")))
+    best_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, k + 1))))
+
+    def mean_over_users(share_of_hit: Column) -> Column:
+        return F.try_divide(F.coalesce(F.sum(F.when(F.col("is_hit"), share_of_hit)), F.lit(0.0)), n_users)
+
+    def score(method: str) -> DataFrame:
+        lists = best_unrated(development, movies, baseline, k, METHODS[method])
+        gain = 1 / F.log2(F.col("place") + 1) / F.get(best_gains, F.least("n_liked", F.lit(k)).cast("int") - 1)
+        marked = lists.join(liked, PAIR, "left").join(judged, "user_id")
+        return marked.agg(
+            F.lit(method).alias("method"),
+            n_users.alias("n_users"),
+            F.count("is_hit").alias("n_hits"),
+            F.count_distinct("movie_id").alias("n_movies"),
+            mean_over_users(F.lit(1 / k)).alias("mean_precision"),
+            mean_over_users(1 / F.col("n_liked")).alias("mean_recall"),
+            mean_over_users(gain).alias("mean_ndcg"),
+        )
+
+    return reduce(DataFrame.unionByName, concurrently(movies.sparkSession, *(partial(score, name) for name in METHODS)))
+
+
 def _taken(ratings: DataFrame, ranked: DataFrame, *carried: str) -> DataFrame:
     """For each user and page on which they rated a movie, the rated movies as the bits of ``taken``."""
     return (

@@ -1,11 +1,14 @@
 """The production run: hold out some ratings, fit the six-term model on the rest, and score it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently
 from halfstar.models.additive import ModelFit
 from halfstar.models.evaluation import coverage
+from halfstar.models.penalties import best_penalty
 from halfstar.models.scoring import Scorer
 from halfstar.parameters import NEIGHBOUR_CHOICES, ModelParameters, SplitParameters
 from halfstar.plans.ingest import ingest
@@ -23,11 +26,43 @@ def score_tables(
     parameters: ModelParameters = ModelParameters(),
     splits: SplitParameters = SplitParameters(),
 ) -> DataFrame:
-    """Split the stored ratings; write both sides, the model, the holdout predictions and the score."""
+    """Split the stored ratings; write the split, the model, the holdout predictions and the score."""
     with scratch_scope(spark):
         return Study.of_tables(spark, data_dir, output_dir, parameters, splits).holdout_score
 
 
+def tune_and_score(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    parameters: ModelParameters = ModelParameters(),
+    splits: SplitParameters = SplitParameters(),
+) -> DataFrame:
+    """Tune both penalties on train and test, refit on all of development with them, and score the holdout.
+
+    Written are both penalty curves, the model, the holdout predictions and the ``tuned_score``. The penalties in
+    ``parameters`` are used only if a search has no rating to score.
+    """
+    with scratch_scope(spark):
+        return tuned_score(Study.of_tables(spark, data_dir, output_dir, parameters, splits))
+
+
+def tuned_score(study: Study) -> DataFrame:
+    tuned = replace(
+        study.parameters,
+        movie_penalty=best_penalty(study.movie_penalty_curve, float(study.parameters.movie_penalty)),
+        user_penalty=best_penalty(study.user_penalty_curve, float(study.parameters.user_penalty)),
+    )
+    score = study.with_parameters(tuned).holdout_score
+
+    def summary() -> DataFrame:
+        n_train, n_test = study.train_and_test.selectExpr("count_if(NOT is_test)", "count_if(is_test)").first()
+        penalties = (f"{tuned.movie_penalty}D AS movie_penalty", f"{tuned.user_penalty}D AS user_penalty")
+        return score.selectExpr(*penalties, f"{n_train}L AS n_train", f"{n_test}L AS n_test", "*")
+
+    return study.results.table("tuned_score", summary)
+
+
 def score_files(
     spark: SparkSession,
     ratings_dir: str,

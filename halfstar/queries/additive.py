@@ -6,15 +6,18 @@ from halfstar.models.evaluation import error_slices, support_sweep, term_gains
 from halfstar.models.scoring import EFFECTS
 from halfstar.parameters import ModelParameters
 from halfstar.plans.drill import restart_drill
-from halfstar.plans.holdout import coverage_before_and_after_refit, score_tables
+from halfstar.plans.holdout import coverage_before_and_after_refit, score_tables, tune_and_score
 from halfstar.plans.leaderboard import select_model
 from halfstar.plans.models import fit_and_save, score_requests
+from halfstar.plans.publish import retrain_and_publish
 from halfstar.plans.study import Study
 from halfstar.queries import sql
 from halfstar.queries.baselines import BASELINE_SCORES
 from halfstar.sources.tables import PAIR
 from halfstar.storage.scratch import scratch_folder
 
+RETRAINING_CUTOFF = "2022-12-01 00:00:00"
+
 FINAL_MODEL = f"""{sql.HOLDOUT}, {sql.additive_model("final", "development")},
 {sql.model_terms("predicted", "final", "holdout")}"""
 
@@ -96,6 +99,7 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TUNED_PENALTIES = ("(FROM best_movie)", "(FROM best_user)")
+CHOSEN_PENALTIES = ("(SELECT movie_penalty FROM chosen)", "(SELECT user_penalty FROM chosen)")
 EXTENDED_METHODS = [f"mu+b_i_reg+b_u_reg+{terms}" for terms in ("b_r", "b_r+b_d", "b_r+b_d+b_g")]
 
 MODEL_LEADERBOARD_SQL = f"""
@@ -115,6 +119,54 @@ FROM board, best_movie, best_user
 """
 
 
+def tuned_holdout_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The holdout RMSE of the six-term model with the penalties that train and test choose."""
+    return tune_and_score(spark, data_dir, scratch_folder(spark, "tuned-score"))
+
+
+TUNED_HOLDOUT_SCORE_SQL = f"""
+WITH {sql.HOLDOUT}, {sql.train_test_split("development")}, {sql.PENALTY_CURVES},
+chosen AS MATERIALIZED (
+    SELECT if((SELECT max(n_scored) FROM movie_curve) > 0, movie_penalty, 2.3) AS movie_penalty,
+           if((SELECT max(n_scored) FROM user_curve) > 0, user_penalty, 4.8) AS user_penalty
+    FROM best_movie, best_user
+),
+{sql.additive_model("fit", "development", penalties=CHOSEN_PENALTIES)},
+{sql.model_terms("predicted", "fit", "holdout")},
+score AS (
+    SELECT (SELECT count(*) FROM train) AS n_train, (SELECT count(*) FROM test) AS n_test,
+           (SELECT count(*) FROM development) AS n_development, count(*) AS n_holdout, count(prediction) AS n_scored,
+           (SELECT mu FROM fit_mu) AS mu, {sql.rmse("rating - prediction")} AS rmse
+    FROM predicted
+)
+FROM chosen, score
+"""
+
+
+def retrain_and_publish_model(spark: SparkSession, data_dir: str, cutoff: str = RETRAINING_CUTOFF) -> DataFrame:
+    """Whether a model refitted with the feed up to the cutoff predicts the later events better, and so is published."""
+    return retrain_and_publish(spark, data_dir, scratch_folder(spark, "served-model"), cutoff)
+
+
+RETRAIN_AND_PUBLISH_MODEL_SQL = f"""
+WITH {sql.RATED}, {sql.VALID_EVENTS},
+early AS (FROM events WHERE received_at < '{RETRAINING_CUTOFF}'), {sql.merged_ratings("early")},
+refitted AS (FROM merged WHERE rating IS NOT NULL),
+trial AS (FROM events ANTI JOIN merged USING (user_id, movie_id) WHERE received_at >= '{RETRAINING_CUTOFF}'),
+{sql.additive_model("old", "rated")}, {sql.model_terms("old_terms", "old", "trial")},
+{sql.additive_model("new", "refitted")}, {sql.model_terms("new_terms", "new", "trial")},
+models(model, n_fitted) AS (SELECT 'current', count(*) FROM rated UNION ALL SELECT 'candidate', count(*) FROM refitted),
+terms AS (SELECT 'current' AS model, * FROM old_terms UNION ALL SELECT 'candidate', * FROM new_terms),
+trials AS (
+    SELECT model, n_fitted, count(event_id) AS n_trial, count(prediction) AS n_complete,
+           {sql.rmse(f"rating - ({sql.ZERO_FILLED_PREDICTION})")} AS rmse
+    FROM models LEFT JOIN terms USING (model) GROUP BY model, n_fitted
+)
+SELECT trials.*, (trials.model = 'candidate') = coalesce(round(new.rmse, 9) < round(old.rmse, 9), false) AS published
+FROM trials, trials AS old, trials AS new WHERE old.model = 'current' AND new.model = 'candidate'
+"""
+
+
 def holdout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the final model is refitted on all of development: how much more of the holdout it can then score."""
     return coverage_before_and_after_refit(Study.of_tables(spark, data_dir))

@@ -24,6 +24,26 @@ def rmse(error: str) -> str:
     return f"sqrt(avg(pow({error}, 2)))"
 
 
+def merged_ratings(events: str) -> str:
+    """``merged``: the ratings after the events have been applied, each with its ``outcome``."""
+    return f"""
+winners AS (
+    FROM {events} QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC) = 1
+),
+decided AS (
+    SELECT user_id, movie_id, stored.rating AS old_rating, stored.rated_at AS old_time,
+           winners.rating AS new_rating, winners.rated_at AS new_time,
+           CASE WHEN stored.user_id IS NULL THEN 'inserted'
+                WHEN new_time > coalesce(old_time, '-infinity') THEN 'updated' ELSE 'kept' END AS outcome
+    FROM ratings AS stored FULL JOIN winners USING (user_id, movie_id)
+),
+merged AS MATERIALIZED (
+    SELECT user_id, movie_id, if(outcome = 'kept', old_rating, new_rating) AS rating,
+           if(outcome = 'kept', old_time, new_time) AS rated_at, outcome
+    FROM decided
+)"""
+
+
 def holdout_split(source: str) -> str:
     """``split``, ``development`` and ``holdout``."""
     return f"""

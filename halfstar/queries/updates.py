@@ -13,22 +13,7 @@ def merge_rating_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_feed(spark, data_dir, scratch_folder(spark, "merged-ratings"))
 
 
-MERGE_RATING_FEED_SQL = f"""
-WITH {sql.VALID_EVENTS},
-winners AS (
-    FROM events QUALIFY row_number() OVER (PARTITION BY user_id, movie_id ORDER BY rated_at DESC, event_id DESC) = 1
-),
-decided AS (
-    SELECT user_id, movie_id, stored.rating AS old_rating, stored.rated_at AS old_time,
-           winners.rating AS new_rating, winners.rated_at AS new_time,
-           CASE WHEN stored.user_id IS NULL THEN 'inserted'
-                WHEN new_time > coalesce(old_time, '-infinity') THEN 'updated' ELSE 'kept' END AS outcome
-    FROM ratings AS stored FULL JOIN winners USING (user_id, movie_id)
-)
-SELECT user_id, movie_id, if(outcome = 'kept', old_rating, new_rating) AS rating,
-       if(outcome = 'kept', old_time, new_time) AS rated_at, outcome
-FROM decided
-"""
+MERGE_RATING_FEED_SQL = f"WITH {sql.VALID_EVENTS}, {sql.merged_ratings('events')} SELECT * FROM merged"
 
 
 def refresh_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +22,8 @@ def refresh_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESH_MOVIE_EFFECTS_SQL = f"""
-WITH {sql.RATED}, merged AS MATERIALIZED (FROM ({MERGE_RATING_FEED_SQL}) WHERE rating IS NOT NULL),
-{sql.baseline("old", "rated")}, {sql.baseline("new", "merged")}
+WITH {sql.RATED}, refitted AS MATERIALIZED (FROM ({MERGE_RATING_FEED_SQL}) WHERE rating IS NOT NULL),
+{sql.baseline("old", "rated")}, {sql.baseline("new", "refitted")}
 SELECT movie_id, coalesce(old_movie.n_movie, 0) AS n_before, old_movie.b_i AS b_i_before,
        new_movie.n_movie AS n_after, new_movie.b_i AS b_i_after
 FROM new_movie LEFT JOIN old_movie USING (movie_id)

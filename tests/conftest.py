@@ -34,6 +34,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The smallest of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name a folder of sample data")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 

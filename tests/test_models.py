@@ -6,22 +6,24 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from halfstar.models import retrieval
+from halfstar.models import retrieval, similarity
 from halfstar.models.effects import fit_baseline, plain_and_shrunk_movie_effects, plain_and_shrunk_user_effects
 from halfstar.models.factors import FactorModel, fit_factors, load_factors, save_factors
 from halfstar.models.joint import fit_jointly
 from halfstar.models.uncertainty import rmse_interval
 from halfstar.operators.splits import mark_test_rows
 from halfstar.parameters import FactorParameters, ModelParameters
-from halfstar.plans.models import evaluate_factors
+from halfstar.plans.checks import DataCheckError
+from halfstar.plans.models import evaluate_factors, fit_joint_effects, tune_and_refit, tune_factors
 from halfstar.queries import sql
 from halfstar.queries.baselines import rmse_confidence_interval
 from halfstar.queries.effects import joint_regularized_effects, least_squares_effects
-from halfstar.queries.recommendations import factorize_residuals, recommend_by_factors
+from halfstar.queries.recommendations import SIMILAR_MOVIES_SQL, recommend_by_factors, similar_movies
 from halfstar.queries.smoothers import tune_rate_neighbours, tune_week_neighbours
 from halfstar.sources.tables import read_ratings, small_table
+from halfstar.storage.stored import StoredTable
 from tests.datasets import awkward, write_tables
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 STARS = "user_id bigint, movie_id bigint, rating double"
 SIX_RATINGS = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 3, 2.0), (3, 1, 4.5), (3, 2, 2.5), (4, 4, None)]
@@ -37,6 +39,10 @@ def data_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward())
 
 
+def stored(spark, folder, name):
+    return StoredTable(spark, f"{folder}/{name}").latest()
+
+
 def root_mean_square(values):
     return math.sqrt(statistics.fmean(value**2 for value in values))
 
@@ -85,6 +91,14 @@ def test_least_squares_solves_a_chain_and_says_so_only_when_it_has(spark):
     assert fit.baseline.residuals(ratings).where("abs(residual) > 1e-7").isEmpty()
 
 
+def test_an_unconverged_fit_writes_its_report_and_no_effects(spark, data_dir, tmp_path):
+    with pytest.raises(DataCheckError, match="not converged"):
+        fit_joint_effects(spark, data_dir, str(tmp_path), tolerance=1e-12, max_iterations=1)
+    report = stored(spark, tmp_path, "convergence").first()
+    assert (report.converged, report.iterations) == (False, 1) and report.largest_gap > 1e-12
+    assert not (tmp_path / "joint_effects").exists()
+
+
 def test_the_rmse_interval_is_near_the_normal_one(spark, sample_dir):
     squares = [(rating - baseline) ** 2 for *_, rating, baseline in run_sql(TEST_BASELINES_SQL, sample_dir)[1]]
     rmse = math.sqrt(statistics.fmean(squares))
@@ -107,11 +121,30 @@ def test_neighbour_tuning_marks_the_least_error(spark, data_dir, query):
     assert [trial.chosen for trial in trials] == [True, False, False]
 
 
-def test_factors_beat_the_baseline_on_test_ratings(spark, sample_dir):
-    rows = factorize_residuals(spark, sample_dir).collect()
+def test_points_are_refitted_with_the_chosen_count(spark, tmp_path):
+    rows = [(n, float(n * n), float(n)) for n in range(30)]
+    trials = tune_and_refit(small_table(spark, rows, "id bigint, x double, y double"), "id", str(tmp_path))
+    k = trials.where("chosen").first().k
+    smoothed = dict(stored(spark, tmp_path, "smoothed").select("id", "knn").collect())
+    assert (smoothed[0], smoothed[29]) == pytest.approx(((k - 1) / 2, 29 - (k - 1) / 2))
+
+
+def test_setting_active_users_aside_changes_no_similarity(spark, data_dir, as_if_large, monkeypatch):
+    monkeypatch.setattr(similarity, "CHUNK_RATINGS", 4)
+    result = similar_movies(spark, data_dir)
+    assert not result.isEmpty()
+    assert_matches_sql(result, SIMILAR_MOVIES_SQL, data_dir)
+
+
+def test_factors_beat_the_baseline_on_test_ratings(spark, sample_dir, tmp_path):
+    rows = evaluate_factors(spark, sample_dir, str(tmp_path)).collect()
     assert_same_rows([row[:4] for row in rows], run_sql(TEST_BASELINES_SQL, sample_dir)[1])
     with_factors = root_mean_square(row.rating - row.prediction for row in rows)
-    assert with_factors < 0.98 * root_mean_square(row.rating - row.baseline for row in rows)
+    without = root_mean_square(row.rating - row.baseline for row in rows)
+    assert with_factors < 0.98 * without
+    assert_same_rows(stored(spark, tmp_path, "factor_score").collect(), [(len(rows), without, with_factors)])
+    losses = [row.rmse for row in stored(spark, tmp_path, "training_loss").orderBy("round").collect()]
+    assert len(losses) == FactorParameters().iterations + 1 and losses[-1] < losses[0]
 
 
 def test_test_ratings_do_not_influence_factor_predictions(spark, data_dir, tmp_path):
@@ -123,6 +156,8 @@ def test_test_ratings_do_not_influence_factor_predictions(spark, data_dir, tmp_p
         for folder in (data_dir, spoiled_dir)
     )
     assert_same_rows(tampered, honest)
+    trials = (tune_factors(spark, folder, str(tmp_path), (2,), (5.0,)).collect() for folder in (data_dir, spoiled_dir))
+    assert_same_rows(*trials)
 
 
 def test_user_vectors_solve_their_ridge_regressions(spark, as_if_large):
@@ -134,6 +169,8 @@ def test_user_vectors_solve_their_ridge_regressions(spark, as_if_large):
         own = [row for row in residuals if row.user_id == user.user_id]
         design, target = np.array([traits[row.movie_id] for row in own]), [row.residual for row in own]
         assert user.vector == pytest.approx(np.linalg.solve(design.T @ design + 0.01 * np.eye(3), design.T @ target))
+    errors = [row.rating - row.prediction for row in model.predict(ratings.dropna()).collect()]
+    assert model.training_rmse[-1] == pytest.approx(root_mean_square(errors))
 
 
 def test_saved_factors_are_not_mixed_with_those_of_an_unfinished_save(spark, tmp_path):
@@ -182,6 +219,16 @@ def test_pruned_retrieval_matches_scoring_every_pair(spark, monkeypatch, shelf_s
     assert_same_rows(recommended.collect(), expected)
 
 
+def test_a_shelf_that_reaches_no_bar_gets_no_visit_and_no_copy(spark):
+    users = [(1, [], 0, 1.0), (2, [], 1, 2.5), (3, [], 1, 9.0)]
+    shelves = [(1, [1.0, 2.0]), (2, [0.5, 2.0]), (3, [2.0, 3.0])]
+    bounds = small_table(spark, shelves, "shelf bigint, bounds array<double>")
+    visitors = small_table(spark, users, "user_id bigint, vector array<double>, level int, bar double")
+    visits, copies = retrieval.plan_visits(visitors, bounds.select("shelf"), bounds)
+    assert_same_rows(visits.select("user_id", "shelf", "tile").collect(), [(1, 1, 0), (1, 3, 0), (2, 3, 0)])
+    assert_same_rows(copies.select("shelf", "tile").collect(), [(1, 0), (3, 0)])
+
+
 def test_recommendations_by_taste_are_complete_listed_and_unrated(spark, data_dir):
     tables = awkward()
     rated = {(user, movie) for user, movie, stars, _ in tables["ratings"] if stars is not None}

@@ -1,21 +1,27 @@
 """Restarting and repeating the jobs that work on stored tables."""
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models.additive import TERMS, ModelFit, load_model
 from halfstar.models.scoring import Scorer
+from halfstar.operators.splits import split_holdout
 from halfstar.parameters import ModelParameters
-from halfstar.plans.merge import merge_feed
+from halfstar.plans.holdout import tuned_score
+from halfstar.plans.merge import merge_feed, merged_ratings
 from halfstar.plans.models import fit_and_save, score_requests
-from halfstar.plans.refresh import MovieEffectState
+from halfstar.plans.publish import retrain_and_publish
+from halfstar.plans.refresh import MovieEffectState, refresh_effects
 from halfstar.plans.study import Study, stages_for_tables
 from halfstar.queries.additive import SCORE_WITH_SAVED_MODEL_SQL
 from halfstar.queries.updates import REFRESH_MOVIE_EFFECTS_SQL
 from halfstar.sources.feed import valid_events
-from halfstar.sources.tables import PAIR, read_movies, read_ratings, read_table, with_stars
+from halfstar.sources.tables import PAIR, RATING_FEED, read_movies, read_ratings, read_table, with_stars
+from halfstar.storage.stages import Stages
 from halfstar.storage.stored import StoredTable
-from tests.datasets import awkward, write_tables
+from tests.datasets import WEDNESDAY_NOON, awkward, write_tables
 from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -61,10 +67,14 @@ def test_a_prediction_from_chosen_effects_needs_no_others(spark, data_dir):
 def test_a_stopped_or_repeated_merge_ends_with_the_same_ratings(spark, data_dir, tmp_path):
     first = merge_feed(spark, data_dir, str(tmp_path)).collect()
     assert {row.outcome for row in first} == {"inserted", "updated", "kept"}
-    next(tmp_path.glob("merged_ratings/*/_SUCCESS")).unlink()
+    max(tmp_path.glob("merged_ratings/*/_SUCCESS")).unlink()
     assert_same_rows(merge_feed(spark, data_dir, str(tmp_path)).collect(), first)
     assert_same_rows(merge_feed(spark, data_dir, str(tmp_path)).collect(), [(*row[:4], "kept") for row in first])
 
+    copy = merged_ratings(spark, str(tmp_path))
+    assert_same_rows(copy.current().collect(), [row[:4] for row in first])
+    assert copy.read(copy.live_parts()[:-1]).count() == sum(row.outcome != "kept" for row in first)
+
     feed = read_table(spark, data_dir, "rating_feed").distinct()
     quarantined = StoredTable(spark, f"{tmp_path}/invalid_events").latest()
     assert quarantined.count() == feed.count() - valid_events(feed).count() > 0
@@ -74,15 +84,67 @@ def test_refreshing_survives_any_batching_a_repeat_and_a_crash(spark, data_dir,
     archive = read_ratings(spark, data_dir)
     events = valid_events(read_table(spark, data_dir, "rating_feed"))
     late, middle, early = (events.where(F.col("event_id").between(low, low + 149)) for low in (300, 150, 0))
-    state = MovieEffectState(spark, str(tmp_path))
+    state = MovieEffectState(Stages(spark, str(tmp_path)))
     state.start(archive)
     state.apply(late, archive)
     state.apply(early, archive)
     # The changes of that batch were logged, but its state was not finished.
-    max(tmp_path.glob("movie_effects/*/_SUCCESS")).unlink()
+    max(tmp_path.glob("*/movie_effects/*/_SUCCESS")).unlink()
 
-    restarted = MovieEffectState(spark, str(tmp_path))
+    restarted = MovieEffectState(Stages(spark, str(tmp_path)))
     restarted.apply(middle, archive)
     final = restarted.apply(late, archive).select("movie_id", "n", "b_i")
     _, expected = run_sql(f"SELECT movie_id, n_after, b_i_after FROM ({REFRESH_MOVIE_EFFECTS_SQL})", data_dir)
     assert_same_rows(final.collect(), expected)
+
+
+def test_a_rerun_skips_finished_months_and_follows_a_changed_archive_penalty_or_feed(spark, tmp_path):
+    def refreshed(penalty):
+        return refresh_effects(spark, f"{tmp_path}/tables", f"{tmp_path}/out", penalty).collect()
+
+    ratings, feed = [(1, 1, 5.0, None), (1, 2, 1.0, None)], [(1, 2, 1, 3.0, WEDNESDAY_NOON, WEDNESDAY_NOON)]
+    write_tables(tmp_path / "tables", ratings=ratings, rating_feed=feed)
+    assert_same_rows(refreshed(1), [(1, 1, 1.0, 2, 2 / 3), (2, 1, -1.0, 1, -1.0)])
+    written = set(tmp_path.rglob("*"))
+    assert_same_rows(refreshed(1), [(1, 1, 1.0, 2, 2 / 3), (2, 1, -1.0, 1, -1.0)])
+    assert set(tmp_path.rglob("*")) == written
+    assert_same_rows(refreshed(3), [(1, 1, 0.5, 2, 0.4), (2, 1, -0.5, 1, -0.5)])
+
+    feed.append((2, 2, 2, 3.0, WEDNESDAY_NOON, WEDNESDAY_NOON))
+    write_tables(tmp_path / "tables", {"rating_feed": RATING_FEED}, rating_feed=feed)
+    assert_same_rows(refreshed(3), [(1, 1, 0.5, 2, 0.4), (2, 1, -0.5, 2, -0.4)])
+    write_tables(tmp_path / "tables", ratings=[*ratings, (1, 3, 3.0, None)], rating_feed=feed)
+    assert_same_rows(refreshed(3), [(1, 1, 0.5, 2, 0.4), (2, 1, -0.5, 2, -0.4), (3, 1, 0.0, 1, 0.0)])
+
+
+def test_holdout_ratings_change_neither_tuned_penalty_and_the_model_is_saved(spark, data_dir, tmp_path, monkeypatch):
+    honest = tuned_score(Study.of_tables(spark, data_dir, str(tmp_path))).first()
+    saved = load_model(spark, f"{tmp_path}/model").parameters
+    assert (saved.movie_penalty, saved.user_penalty) == honest[:2]
+    for name in ("movie_penalty", "user_penalty"):
+        assert StoredTable(spark, f"{tmp_path}/{name}_curve").latest().where("best").first().penalty == honest[name]
+
+    def spoiled_split(*arguments):
+        return split_holdout(*arguments).withColumn("rating", F.expr("if(subset = 'holdout', 0.5D, rating)"))
+
+    monkeypatch.setattr("halfstar.plans.study.split_holdout", spoiled_split)
+    tampered = tuned_score(Study.of_tables(spark, data_dir)).first()
+    assert tampered[:-1] == honest[:-1] and tampered.rmse > honest.rmse
+
+
+def test_only_a_finished_and_better_model_is_published(spark, tmp_path, monkeypatch):
+    def retrain(cutoff):
+        comparison = retrain_and_publish(spark, data_dir, f"{tmp_path}/model", cutoff)
+        return [row.model for row in comparison.collect() if row.published]
+
+    def served_mean():
+        return load_model(spark, f"{tmp_path}/model").tables["mu"].first().mu
+
+    feed = [(day, day, day, 5.0, WEDNESDAY_NOON, datetime(2022, 7, day)) for day in (2, 3, 4)]
+    data_dir = write_tables(tmp_path / "tables", ratings=[(1, 1, 1.0, None)], rating_feed=feed)
+    assert (retrain("2022-07-03"), served_mean()) == (["candidate"], 3.0)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr("halfstar.models.additive.fill_weeks", lambda weeks: 1 / 0)
+        retrain("2022-07-04")
+    assert served_mean() == 3.0
+    assert (retrain("2022-07-01"), served_mean()) == (["current"], 1.0)
