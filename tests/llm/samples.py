@@ -17,12 +17,17 @@ CLASHING_NAMES = (
 ).split()
 
 # A null text, an empty one, a blank one, a null id, a repeated row, and two texts under one id.
-ODD_ROWS = [(901, None), (902, ""), (903, " \n\t"), (None, "no id"), (904, "twice"), (904, "twice"), (905, "a"), (905, "b")]
+ODD_ROWS = [(901, None), (902, ""), (903, " \n\t"), (None, "no id"), *[(904, "twice")] * 2, (905, "a"), (905, "b")]
+
+SYLLABLES = ["ka", "lo", "mi", "ré", "sun", "tor", "vi", "ße", "na", "pel"]
 
 
 def documents(spark: SparkSession, rows: Sequence[tuple], partitions: int = 3) -> DataFrame:
     """Rows of ``doc_id``, ``text`` and perhaps ``source``, as a table of documents with extra columns that clash."""
-    full = [(doc_id, text, None, next(iter(source), None), None if text is None else len(text)) for doc_id, text, *source in rows]
+    full = [
+        (doc_id, text, None, source[0] if source else None, None if text is None else len(text))
+        for doc_id, text, *source in rows
+    ]
     return with_clashes(small_table(spark, full, DOCUMENTS).repartition(partitions))
 
 
@@ -42,7 +47,7 @@ def prose(seed: object, n_words: int) -> str:
     def word() -> str:
         if draw.random() < 0.3:
             return draw.choice(["the", "of", "and", "to", "with"])
-        return "".join(draw.choices(["ka", "lo", "mi", "ré", "sun", "tor", "vi", "ße", "na", "pel"], k=draw.randint(2, 4)))
+        return "".join(draw.choices(SYLLABLES, k=draw.randint(2, 4)))
 
     return " ".join(word() for _ in range(n_words))
 

@@ -16,6 +16,8 @@ from halfstar.sources.tables import small_table
 from tests.llm.samples import prose, with_clashes
 from tests.support import assert_same_rows
 
+FRAGMENTS = "<div> </div> <p> </p> <a> </a> <li> <td> <tr> <h1> <article> <nav> </b> < x y".split()
+
 
 def site_texts(pages):
     wrapper = Slot("body")
@@ -29,7 +31,8 @@ def unmarked_page(n):
     """No tag or class tells the parts apart, one is optional, and the template has more text than the article."""
     optional = f"<div>{prose(('offer', n % 2), 50)}</div>" if n % 3 else ""
     story = f"<h1>Story {n}</h1><p>{prose(n, 12)}<p>The end.</p><div>Tell a friend</div>"
-    return f"<div><h1>The Site</h1>{prose('about', 80)}</div>{optional}<div>{story}</div><div>{prose('terms', 200)}</div>"
+    about, terms = prose("about", 80), prose("terms", 200)
+    return f"<div><h1>The Site</h1>{about}</div>{optional}<div>{story}</div><div>{terms}</div>"
 
 
 def unmarked_text(n):
@@ -42,21 +45,22 @@ def unmarked_text(n):
         ("<p>a <b>b</b>c<br>d\n\te</p><P>f&amp;amp;&#233;&nbsp;&lt;p&gt; 1 < 2", "a bc d e f&amp;é <p> 1 < 2"),
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">y<script>open', "y"),
         ("<nav>menu</nav><div class='ad-slot'>buy</div><p>text<aside>more</aside><footer>legal", "text"),
-        ("<article><header><h1>Head</h1>by A</header><p>body<form>join</form><p hidden>no<p>on</article>out", "Head body on"),
-        ("<main><article><p>short</article><div id=comments><article>a far longer remark</article></div></main>", "short"),
+        ("<article><header><h1>a</h1>by X</header><p>b<form>join</form><p hidden>no<p>c</article>out", "a b c"),
+        ("<main><article><p>short</article><div id=comments><article>a longer remark</article></div></main>", "short"),
         ("<form><div class='with-sidebar'><h1>Head</h1><p>all of the page</div></form>", "Head all of the page"),
         ("<article><p>a<ul><li>b<li class=promo>x<li>c</ul><table><tr><td>d<td>e</table></article>", "a b c d e"),
         ("<div>" * 5000 + "deep" + "</div>" * 4000 + "<p>er", "deep er"),
+        ("<article>" + "<div>wide</div>" * 20_000, " ".join(["wide"] * 20_000)),
         ("<div><a href=1>only</a> <a href=2>links</a></div>", ""),
     ],
-    ids=["inline", "raw", "furniture", "article", "comments", "wrapped", "lists", "deep", "links"],
+    ids=["inline", "raw", "furniture", "article", "comments", "wrapped", "lists", "deep", "wide", "links"],
 )
 def test_a_single_page(html, text):
     assert site_texts([html]) == [text]
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from("<div> </div> <p> </p> <a> </a> <li> <td> <tr> <h1> <article> <nav> </b> < x y".split())).map("".join), max_size=4))
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=4))
 def test_any_markup_is_read(pages):
     assert all(text == " ".join(text.split()) for text in site_texts(pages))
 
@@ -82,8 +86,9 @@ def test_wrappers_merged_across_partitions_serve_odd_rows_and_later_pages(spark,
         return with_clashes(small_table(spark, rows, PAGES).repartition(7))
 
     long = prose(0, 100_000)
-    cases = [((n, f"https://{'NEWS' if n % 2 else 'news'}.example.org:80/{n}", unmarked_page(n)), unmarked_text(n)) for n in range(400)]
-    cases += [((None, None, "<p>No address"), "No address"), ((1, "http://news.example.org", None), ""), ((2, "", ""), "")]
+    sites = ["https://news.example.org", "http://NEWS.example.org:80"]
+    cases = [((n, f"{sites[n % 2]}/{n}", unmarked_page(n)), unmarked_text(n)) for n in range(400)]
+    cases += [((None, None, "<p>No address"), "No address"), ((1, sites[0], None), ""), ((2, "", ""), "")]
     cases += [((3, "http://lone.example.org", f"<p>{long}"), long)] * 2
     wrappers = induce_wrappers(table([row for row, _ in cases]))
     assert_same_rows(wrappers.select("host", "n_pages").collect(), [("news.example.org", 401), ("lone.example.org", 2)])

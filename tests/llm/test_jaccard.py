@@ -32,21 +32,23 @@ def plain_groups(rows, n, threshold):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.tuples(TOKENS, st.booleans()), min_size=1, max_size=20), TOKENS, st.integers(1, 8), st.sampled_from([0, 1]))
+@given(st.lists(st.tuples(TOKENS, st.booleans()), min_size=1), TOKENS, st.integers(1, 8), st.sampled_from([0, 1]))
 def test_divide_skip_finds_exactly_the_wanted_sets_on_enough_lists(flagged, query, required, probe_cost):
     postings = np.array([(token, number) for number, (tokens, _) in enumerate(flagged) for token in tokens])
     wanted = [number for number, (_, is_wanted) in enumerate(flagged) if is_wanted]
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr("halfstar.llm.divide_skip.PROBE_COST", probe_cost)
         index = InvertedLists(postings[:, 0], postings[:, 1], len(flagged))
-        found = list(index.search(np.array(list(query)), required, lambda n: [*wanted, len(flagged)][bisect_left(wanted, n)]))
+        stops = [*wanted, len(flagged)]
+        found = list(index.search(np.array(list(query)), required, lambda n: stops[bisect_left(stops, n)]))
     overlaps = [(number, len(flagged[number][0] & query)) for number in wanted]
     assert found == [each for each in overlaps if each[1] >= required]
 
 
 def test_components_of_a_shuffled_path_and_a_star(spark):
     path = random.Random(0).sample(range(40), 40)
-    links = small_table(spark, [*pairwise(path), *((199, n) for n in range(100, 199))], "row_id bigint, other_id bigint")
+    star = [(199, n) for n in range(100, 199)]
+    links = small_table(spark, [*pairwise(path), *star], "row_id bigint, other_id bigint")
     expected = [*((n, 0) for n in range(1, 40)), *((n, 100) for n in range(101, 200))]
     assert_same_rows(connected_components(links).collect(), expected)
 
@@ -57,10 +59,12 @@ def test_thresholds_chains_short_texts_and_odd_rows_match_brute_force(spark):
 
     on_the_threshold, just_below = [run(0, 20), run(0, 17)], [run(100, 19), run(100, 16)]
     chain = [run(1000 + 5 * step, 100) for step in (3, 0, 2, 4, 1)]
-    short = ["One two", "one\tTWO ", "one two three", "É", "é", "abcdefghijklmnopq", "abcdefghijklmnopr", "a\0", "x " * 50, "x " * 4]
+    short = ["One two", "one\tTWO ", "one two three", "É", "é", "a\0", "x " * 50, "x " * 4]
+    short += ["abcdefghijklmnopq", "abcdefghijklmnopr"]
     long = [prose(0, 40_000), edited(prose(0, 40_000), 100, 0)]
     rows = [*enumerate([*on_the_threshold, *just_below, *chain, *short, *long]), *ODD_ROWS]
-    assert_same_rows(find_near_copies(documents(spark, rows), 4, 0.85).collect(), plain_groups(rows, 4, Fraction(85, 100)))
+    groups = find_near_copies(documents(spark, rows), 4, 0.85)
+    assert_same_rows(groups.collect(), plain_groups(rows, 4, Fraction(85, 100)))
 
 
 @pytest.mark.parametrize("n, threshold", [(1, Fraction(2, 3)), (5, Fraction(4, 5))])

@@ -18,7 +18,8 @@ from halfstar.llm.tokenizing import BatchTokenizer, batch_tokenizer, tokenizer_f
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, session_settings
 
-AWKWARD_PIECES = [" ", " ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "'s", "'", "a", "The", "é", "1", ".", "日本", "<|endoftext|>"]
+WHITE_SPACE = [" ", " ", "  ", "\n", "\t", "\xa0", "\u2003", "\x1c"]
+AWKWARD_PIECES = [*WHITE_SPACE, "'s", "'", "a", "The", "é", "1", ".", "日本", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -60,7 +60,8 @@ def test_a_value_on_the_threshold_passes_and_kept_rows_are_unchanged(spark):
 
 def test_a_language_without_a_list_is_not_asked_for_stop_words(spark):
     table = documents(spark, [(1, " ".join(f"sana{n}" for n in range(60)))])
-    assert [assess_quality(table.withColumn("lang", F.lit(lang))).first().kept for lang in ("fi", "en")] == [True, False]
+    verdicts = [assess_quality(table.withColumn("lang", F.lit(lang))).first().kept for lang in ("fi", "en")]
+    assert verdicts == [True, False]
 
 
 def test_the_sample_is_judged_in_one_projection_and_clean_documents_stay(spark, sample_dir):
@@ -72,6 +73,7 @@ def test_the_sample_is_judged_in_one_projection_and_clean_documents_stay(spark,
     verdicts = {row.doc_id: row for row in result.collect()}
     texts = read_documents(spark, sample_dir).select("doc_id", "text").collect()
     assert_same_rows([row[:6] for row in verdicts.values()], [plain_counts(*row) for row in texts])
-    labels = [row for row in spark.read.parquet(f"{sample_dir}/labels.parquet").collect() if not verdicts[row.doc_id].base_failed]
+    labelled = spark.read.parquet(f"{sample_dir}/labels.parquet").collect()
+    labels = [row for row in labelled if not verdicts[row.doc_id].base_failed]
     assert all(verdicts[row.doc_id].kept for row in labels if row.quality)
     assert sum(verdicts[row.doc_id].kept == row.quality for row in labels) >= 0.95 * len(labels)

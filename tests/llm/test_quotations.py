@@ -14,7 +14,8 @@ def conversations(spark, rows, **options):
 
 
 def outline(result):
-    return [(row.conv_id, row.reply_to_turn, [(each.turn, each.content) for each in row.messages]) for row in result.collect()]
+    rows = result.collect()
+    return [(row.conv_id, row.reply_to_turn, [(each.turn, each.content) for each in row.messages]) for row in rows]
 
 
 def test_interleaved_posts_are_sorted_into_conversations_without_quotes(spark):
@@ -29,8 +30,10 @@ def test_interleaved_posts_are_sorted_into_conversations_without_quotes(spark):
         "> Said only later.\nToo early.",
         "Said only later.",
     ]
-    rows = [(1, turn, "user", text) for turn, text in enumerate(posts)] + [(2, 9, "user", "> In late winter.\nOther topic.")]
-    pears = [(0, posts[0]), (2, "In late winter."), (4, "Why then?"), (6, "The sap is down, so 3 > 2.\nShe wrote:\nnothing more")]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(posts)]
+    rows.append((2, 9, "user", "> In late winter.\nOther topic."))
+    last_word = "The sap is down, so 3 > 2.\nShe wrote:\nnothing more"
+    pears = [(0, posts[0]), (2, "In late winter."), (4, "Why then?"), (6, last_word)]
     expected = [
         (1, None, pears),
         (1, None, [(1, posts[1]), (3, "Try the market.")]),
@@ -45,7 +48,8 @@ def test_interleaved_posts_are_sorted_into_conversations_without_quotes(spark):
 def test_a_long_chain_comes_in_parts_and_a_much_quoted_post_in_branches(spark, as_if_large):
     chain = [(1, n, "user", f"> Thanks. Point number {n - 1}.\nThanks. Point number {n}.") for n in range(25)]
     star = [(2, n, "user", f"> The announcement.\nReply {n}." if n else "The announcement.") for n in range(300)]
-    result = conversations(spark, chain + star, part_messages=10).select("conv_id", "part", "reply_to_turn", "messages.turn")
+    result = conversations(spark, chain + star, part_messages=10)
+    result = result.select("conv_id", "part", "reply_to_turn", "messages.turn")
     parts = [(1, 0, None, [*range(10)]), (1, 1, 9, [*range(10, 20)]), (1, 2, 19, [*range(20, 25)])]
     assert_same_rows(result.collect(), [*parts, (2, 0, None, [0, 1]), *((2, 0, 0, [n]) for n in range(2, 300))])
 

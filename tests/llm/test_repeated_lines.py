@@ -43,7 +43,8 @@ def test_the_suffix_array_is_sorted_and_its_common_prefixes_exact(spark, as_if_l
 @pytest.mark.parametrize("min_lines", [1, 3])
 def test_random_runs_and_odd_rows_match_brute_force(spark, min_lines):
     draw = random.Random(min_lines)
-    rows = [(n, "\n".join(draw.choices(["a", "b", "c", "a ", "", " \t", f"only {n}"], k=draw.randrange(16)))) for n in range(80)]
+    common = ["a", "b", "c", "a ", "", " \t"]
+    rows = [(n, "\n".join(draw.choices([*common, f"only {n}"], k=draw.randrange(16)))) for n in range(80)]
     very_long = "\n".join(f"line {n}" if n % 1000 else "a\nb\nc" for n in range(30_000))
     rows += [(80, "x\n" * 7), (81, very_long), (82, "p\nq\nr"), (82, "p\nq\nr"), *ODD_ROWS]
     assert_same_rows(remove_repeated_lines(documents(spark, rows), min_lines).collect(), plain_dedup(rows, min_lines))

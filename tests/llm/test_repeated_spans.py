@@ -27,12 +27,13 @@ def plain_dedup(rows, width):
                 removed[start : start + width] = b"x" * width
             seen.add(content[start : start + width])
         spans = [match.span() for match in re.finditer(b"x+", removed)]
-        yield doc_id, len(content), spans, removed.count(b"x"), bytes(byte for byte, gone in zip(content, removed) if not gone)
+        kept = bytes(byte for byte, gone in zip(content, removed) if not gone)
+        yield doc_id, len(content), spans, removed.count(b"x"), kept
 
 
 def assert_like_plain(spark, rows, width):
     found = find_repeated_spans(documents(spark, rows), width).collect()
-    as_plain = [(row.doc_id, row.n_bytes, [*map(tuple, row.spans)], row.n_removed, bytes(row.kept_bytes)) for row in found]
+    as_plain = [(*row[:2], [*map(tuple, row.spans)], row.n_removed, bytes(row.kept_bytes)) for row in found]
     assert_same_rows(as_plain, plain_dedup(rows, width))
 
 
@@ -53,9 +54,10 @@ def test_planted_repeats_and_odd_rows_match_brute_force(spark):
     texts = [
         *(f"{prose(n, 30)} {passage} {prose(-n, 30)}" for n in range(1, 4)),
         *(f"<{plain[:100]}>", f"[{plain[:100]}]", f"({plain[:99]})", plain[:50], plain[50:100]),
-        *("z" * 100, "y" * 101, "ab" * 400, "w" * 200_000, prose("long", 30_000), edited(prose("long", 30_000), 300, 0)),
+        *("z" * 100, "y" * 101, "ab" * 400, "w" * 200_000),
+        *(prose("long", 30_000), edited(prose("long", 30_000), 300, 0)),
     ]
-    assert_like_plain(spark, [*enumerate(texts), (50, prose(5, 40)), (50, prose(5, 40)), (None, passage), *ODD_ROWS], 100)
+    assert_like_plain(spark, [*enumerate(texts), *[(50, prose(5, 40))] * 2, (None, passage), *ODD_ROWS], 100)
 
 
 @pytest.mark.parametrize("width", [3, 24])
@@ -67,7 +69,8 @@ def test_buckets_refined_in_parts_lose_no_repeat(spark, as_if_large, monkeypatch
     def noise():
         return "".join(draw.choices("abcdé", k=draw.randrange(40)))
 
-    assert_like_plain(spark, [(n, f"{noise()}a notice that is on every page{noise()}") for n in range(-100, 100)], width)
+    rows = [(n, f"{noise()}a notice that is on every page{noise()}") for n in range(-100, 100)]
+    assert_like_plain(spark, rows, width)
 
 
 def test_removal_keeps_texts_valid_and_clean_rows_as_they_are(spark):
@@ -75,12 +78,13 @@ def test_removal_keeps_texts_valid_and_clean_rows_as_they_are(spark):
     table = documents(spark, [(1, f"é{shared}é"), (2, f"a ũ{shared}è b"), (3, f" {shared}\n"), *ODD_ROWS])
     cleaned = remove_repeated_spans(table, 10)
     assert cleaned.dtypes == table.dtypes
-    expected = [(2, "a  b", None, None, 4, *row[5:]) if row.doc_id == 2 else row for row in table.collect() if row.doc_id != 3]
+    left = [row for row in table.collect() if row.doc_id != 3]
+    expected = [(2, "a  b", None, None, 4, *row[5:]) if row.doc_id == 2 else row for row in left]
     assert_same_rows(cleaned.collect(), expected)
     assert remove_repeated_spans(documents(spark, [])).count() == 0
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
     expected = plain_dedup(read_documents(spark, sample_dir).select("doc_id", "text").collect(), 100)
-    digests = [(doc_id, n, n_removed, len(spans), sha256(kept).hexdigest()) for doc_id, n, spans, n_removed, kept in expected]
+    digests = [(doc_id, n, gone, len(spans), sha256(kept).hexdigest()) for doc_id, n, spans, gone, kept in expected]
     assert_same_rows(queries.suffix_array_dedup(spark, sample_dir).collect(), digests)

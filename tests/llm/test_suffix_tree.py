@@ -31,7 +31,8 @@ def plain_tree(texts, parameters):
     for context in sorted(filter(None, counts), key=len):
         if (total := counts[context].total()) < max(parameters.min_context_count, parameters.min_context_share * n):
             continue
-        own = {token: (c - parameters.discount) / total for token, c in counts[context].items() if c >= parameters.min_transition_count}
+        frequent = {token: c for token, c in counts[context].items() if c >= parameters.min_transition_count}
+        own = {token: (c - parameters.discount) / total for token, c in frequent.items()}
         parent, backoff = shares[context[1:]], 1 - sum(own.values())
         shares[context] = {token: own.get(token, 0) + backoff * share for token, share in parent.items()}
         assert sum(shares[context].values()) == pytest.approx(1)
@@ -43,7 +44,8 @@ def plain_tree(texts, parameters):
 
 def plain_score(n, tree, doc_id, text):
     tokens = [token if token in tree[()] else UNKNOWN for token in tokens_of(text)]
-    states = [next(each for start in range(max(0, at - 3), at + 1) if (each := tuple(tokens[start:at])) in tree) for at in range(len(tokens))]
+    histories = [tuple(tokens[max(0, at - 3) : at]) for at in range(len(tokens))]
+    states = [next(history[start:] for start in range(4) if history[start:] in tree) for history in histories]
     base = sum(math.log10(tree[()][token]) for token in tokens)
     score = sum(math.log10(tree[state][token]) for state, token in zip(states, tokens))
     return doc_id, len(tokens), len(tokens) - tokens.count(UNKNOWN), n, base, score, sum(map(len, states)) / len(tokens)

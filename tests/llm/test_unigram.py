@@ -17,7 +17,8 @@ from halfstar.sources.tables import small_table
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 
-TEXTS = st.lists(st.sampled_from([" ", "  ", "\n", "the", "ing", "é", "日", "🦩", "<s>", "\0"]) | st.text(max_size=4)).map("".join)
+FRAGMENTS = [" ", "  ", "\n", "the", "ing", "é", "日", "🦩", "<s>", "\0"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=4)).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -49,10 +50,10 @@ def unigram_file(model, tmp_path_factory):
 @given(st.sets(st.text("abé\0", min_size=1, max_size=4).map(str.encode)), st.text("abé\0").map(str.encode))
 def test_the_trie_finds_every_key_at_every_position(keys, content):
     values = {key: value for value, key in enumerate(keys)}
-    starts = np.arange(len(content))
-    matches = DoubleArrayTrie.build(values).prefixes(np.frombuffer(content, np.uint8), starts, starts * 0 + len(content))
+    starts, limits = np.arange(len(content)), np.full(len(content), len(content))
+    matches = DoubleArrayTrie.build(values).prefixes(np.frombuffer(content, np.uint8), starts, limits)
     found = {(start, length, value) for length, at, ids in matches for start, value in zip(at, ids)}
-    assert found == {(start, len(key), values[key]) for start in starts for key in keys if content.startswith(key, start)}
+    assert found == {(at, len(key), values[key]) for at in starts for key in keys if content.startswith(key, at)}
 
 
 @settings(deadline=None, max_examples=200)
