@@ -8,6 +8,7 @@ import json
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import takewhile
 from typing import NamedTuple
 
 from halfstar.llm.dom import Node
@@ -23,6 +24,9 @@ OUTER_SIBLINGS = 32
 # Text that is mostly links is navigation.
 LINK_SHARE = 0.7
 
+# The words by which a header says that it is the article's and not the site's.
+ARTICLE_WORDS = ("article", "entry", "post", "story")
+
 
 @dataclass(eq=False)
 class Slot:
@@ -149,8 +153,10 @@ def article_text(root: Node, wrapper: Slot) -> str:
     region = _main_region(weights)
     inside = {node for part in region for node in part.walk()}
     kept = {leaf for leaf in content if leaf in inside and (leaf.parent in weights or not _is_links(leaf))}
-    headlines = [leaf for leaf in leaves if leaf.parent.kind.tag == "h1"]
-    kept.update([leaf for leaf in headlines if leaf in inside] or _headline_before(varying, inside))
+    # Two articles may share a headline, so one that stands with content is never template.
+    with_content = {node for part in region if not kept.isdisjoint(part.walk()) for node in part.walk()}
+    headlines = [leaf for leaf in leaves if leaf.parent.kind.tag == "h1" and leaf in with_content]
+    kept.update(headlines or _lead_in(marked or varying, inside, region[0].parent))
     return " ".join(leaf.text for leaf in leaves if leaf in kept)
 
 
@@ -159,26 +165,32 @@ def _outer(siblings: list[Node]) -> list[Node]:
 
 
 def _main_region(weights: Counter[Node]) -> list[Node]:
-    """The marked article around the container with the most content.
+    """The article element around the container with the most content.
 
-    Without such a mark it is that container and its siblings of the same name, widened until it holds half of all.
+    Without one it is that container and its like among its siblings, widened until it holds a headline or half of all
+    the content.
     """
     ((node, _),) = weights.most_common(1)
-    if article := next((each for each in (node, *node.ancestors()) if each.kind.is_article), None):
+    if article := next((each for each in (node, *node.ancestors()) if each.kind.tag == "article"), None):
         return [article]
-    while node.parent:
-        is_named = node.label != node.kind.tag or node.kind.tag == "section"
-        region = [each for each in node.parent.children if each.label == node.label] if is_named else [node]
-        weight = sum(weights[each] for part in region for each in part.walk())
-        if node.kind.tag != "h1" and 2 * weight > weights.total():
+    while node.parent and not node.kind.is_article:
+        is_paragraph = sum(len(each.blocks) for each in node.walk()) == 1
+        repeats = is_paragraph or node.label != node.kind.tag or node.kind.tag == "section"
+        region = [each for each in node.parent.children if each.label == node.label] if repeats else [node]
+        inside = [each for part in region for each in part.walk()]
+        has_headline = any(each.kind.tag == "h1" for each in inside)
+        if node.kind.tag != "h1" and (has_headline or 2 * sum(weights[each] for each in inside) > weights.total()):
             return region
         node = node.parent
     return [node]
 
 
-def _headline_before(varying: list[Node], region: set[Node]) -> list[Node]:
-    first = next((index for index, leaf in enumerate(varying) if leaf in region), 0)
-    return [leaf for leaf in varying[:first] if leaf.parent.kind.tag == "h1" and not _is_links(leaf)][-1:]
+def _lead_in(varying: list[Node], inside: set[Node], frame: Node | None) -> list[Node]:
+    """The last headline before a region and, if both are within one frame, all that stands between them."""
+    before = [leaf for leaf in takewhile(lambda leaf: leaf not in inside, varying) if not _is_links(leaf)]
+    headlines = [index for index, leaf in enumerate(before) if leaf.parent.kind.tag == "h1"]
+    lead_in = before[headlines[-1] :] if headlines else []
+    return lead_in if lead_in and frame and frame.parent and frame in lead_in[0].ancestors() else lead_in[:1]
 
 
 def _is_links(leaf: Node) -> bool:
@@ -195,7 +207,7 @@ def _unmarked_leaves(root: Node) -> list[Node]:
         elif not node.kind.is_furniture or _wraps_article(node, root):
             for child in node.children:
                 visit(child, in_article or node.kind.is_article)
-        elif in_article and node.kind.is_header:
+        elif node.kind.is_header and (in_article or any(word in node.label for word in ARTICLE_WORDS)):
             leaves.extend(each for each in node.walk() if each.blocks and each.parent.kind.tag == "h1")
 
     visit(root, False)

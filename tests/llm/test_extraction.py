@@ -76,6 +76,28 @@ def test_constant_and_rotating_nodes_become_template_and_varying_slots_content()
     assert site_texts([unmarked_page(0), unmarked_page(3)]) == [unmarked_text(0), unmarked_text(3)]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div class=a><h1>{title}</h1><p>{lead}<p>{body}</div><div class=b>{remarks}</div>",
+        "<main><div class=a><h1>{title}</h1><p>{lead}<p>{body}</div><div class=b>{remarks}</div></main>",
+        "<div class=a><h1>{title}</h1><div class=b>{lead}</div><div class=c>{body}</div></div><div>{teaser}</div>",
+        "<div class=a><h1>{title}</h1><div>{lead}</div><div>{body}</div></div><div class=b>{teaser}</div>",
+        "<table><tr><td>{teaser}<td><h1>{title}</h1>{lead}<br>{body}<td>{remarks}</table>",
+        "<header><h1>Site</h1></header><div><div class=post-header><h1>{title}</h1></div><p>{lead}<p>{body}</div>",
+    ],
+    ids=["blocks", "main", "lead", "paragraphs", "table", "headers"],
+)
+def test_unmarked_remarks_and_teasers_vary_too_but_lie_outside_the_article(layout):
+    pages, texts = [], []
+    for n in range(8):
+        parts = {"title": f"Story {n}", "lead": prose(("lead", n), 10), "body": prose(n, 5 + 40 * n)}
+        remarks = "".join(f"<div class=r>{prose((n, reader), 40)}</div>" for reader in range(n))
+        pages.append(layout.format(**parts, remarks=remarks, teaser=prose(("teaser", n), 30)))
+        texts.append(" ".join(parts.values()))
+    assert site_texts(pages) == texts
+
+
 def test_copies_of_a_page_keep_their_article():
     assert site_texts([f"<nav>{n}</nav><div><p>Same story</div>" for n in range(5)]) == ["Same story"] * 5
     assert site_texts([f"<div>Visitor {n}</div><article>Same story</article>" for n in range(5)]) == ["Same story"] * 5
