@@ -67,9 +67,12 @@ class ModelParameters:
 
 @dataclass(frozen=True)
 class FactorParameters:
-    """Settings of the latent-factor model: the length of its vectors, their ridge penalty and the baseline's."""
+    """Settings of the latent-factor model: the length of its vectors, their ridge penalty and the baseline's.
 
-    rank: int = 6
+    ``tune_factors`` chooses the first two for other data.
+    """
+
+    rank: int = 8
     factor_penalty: float = 7.0
     iterations: int = 4
     movie_penalty: float = MOVIE_PENALTY
