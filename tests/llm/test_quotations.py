@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import CONVERSATIONS
+from halfstar.llm import queries
+from halfstar.llm.corpus import CONVERSATIONS, read_conversations
 from halfstar.llm.quotations import build_conversations, chat_text
 from halfstar.sources.tables import small_table
 from tests.llm.samples import prose, with_clashes
@@ -73,3 +74,8 @@ def test_nulls_ties_repeats_and_very_long_texts(spark):
     chat = result.where("conv_id IS NULL").select(chat_text(F.col("messages"))).first()[0]
     assert chat == "<|unknown|>\nNo ids.<|end|>\n<|user|>\nFound.<|end|>\n"
     assert conversations(spark, []).count() == 0
+
+
+def test_the_query_keeps_every_message(spark, sample_dir):
+    messages = queries.quotation_threads(spark, sample_dir).select("conv_id", F.inline("messages"))
+    assert_same_rows(messages.collect(), read_conversations(spark, sample_dir).collect())

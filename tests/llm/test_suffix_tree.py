@@ -62,7 +62,8 @@ def chain_text(seed, length):
 def test_scores_match_plain_python_wherever_the_transitions_are_kept(spark, as_if_large, monkeypatch, tmp_path):
     training = [*((n, chain_text(n, 5 * n)) for n in range(60)), *ODD_ROWS]
     n, expected = plain_tree([text for _, text in training], TreeParameters())
-    assert ("a", "b") in expected and ("d", "d") not in expected
+    # No third word back tells anything, so few of the 121 such contexts pass the test by chance.
+    assert ("a", "b") in expected and Counter(map(len, expected))[3] < 12
 
     SuffixTree.train(documents(spark, training), folder=f"{tmp_path}/tree")
     tree = SuffixTree.load(spark, f"{tmp_path}/tree")
