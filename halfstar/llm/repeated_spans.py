@@ -99,19 +99,24 @@ def _later_windows(rows: DataFrame, width: int) -> DataFrame:
             return reduce(DataFrame.unionByName, found)
 
 
-def _refine_level(texts: DataFrame, width: int, q: int, level: int) -> DataFrame:
-    """Spans of later windows, and with their ``content`` the spans of windows that still have to meet."""
+def _shared_runs(texts: DataFrame, width: int, q: int) -> DataFrame:
+    """For each text the ``runs`` that are not alone in their bucket, each with the bucket's number of parts."""
     schema = "row_id bigint, start int, bucket bigint, skip int, n_windows int"
     runs = materialize(map_batches(texts, partial(_initial_buckets, width, q), schema))
     shared = materialize(runs.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     salting = Salting.of_counts(shared, "bucket")
     n_parts = F.ceil(F.col("n") / max(4, PART_BYTES // (2 * width))).alias("n_parts")
-    wanted = (
+    return (
         salting.join(salting.spread(runs), shared, "inner")
         .repartition("row_id", "start")
         .groupBy("row_id", "start")
         .agg(F.collect_list(F.struct("bucket", "skip", "n_windows", n_parts)).alias("runs"))
     )
+
+
+def _refine_level(texts: DataFrame, width: int, q: int, level: int) -> DataFrame:
+    """Spans of later windows, and with their ``content`` the spans of windows that still have to meet."""
+    wanted = stored_result(texts.sparkSession, partial(_shared_runs, texts, width, q))
     fetched = texts.join(wanted, ["row_id", "start"]).select("row_id", "start", "content", F.inline("runs"))
     parts = fetched.selectExpr(
         f"xxhash64(bucket, pmod(xxhash64({level}, row_id, start + skip), n_parts)) AS part",
