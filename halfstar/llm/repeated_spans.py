@@ -33,7 +33,8 @@ from halfstar.storage.sizes import shuffle_partitions
 
 MIN_BYTES = 100
 
-# A bucket is refined in parts of about this many bytes at most.
+# A bucket is refined in parts of a quarter of an even partition, but of at least these runs and at most these bytes.
+MIN_PART_RUNS = 100
 PART_BYTES = 800_000
 
 # Long texts are handled in overlapping chunks of this many windows, and texts in batches of about this many bytes.
@@ -105,7 +106,9 @@ def _shared_runs(texts: DataFrame, width: int, q: int) -> DataFrame:
     runs = materialize(map_batches(texts, partial(_initial_buckets, width, q), schema))
     shared = materialize(runs.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     salting = Salting.of_counts(shared, "bucket")
-    n_parts = F.ceil(F.col("n") / max(4, PART_BYTES // (2 * width))).alias("n_parts")
+    even_share = (shared.agg(F.sum("n")).first()[0] or 0) // shuffle_partitions(texts.sparkSession)
+    part_runs = min(max(MIN_PART_RUNS, even_share // 4), max(4, PART_BYTES // (2 * width)))
+    n_parts = F.ceil(F.col("n") / part_runs).alias("n_parts")
     return (
         salting.join(salting.spread(runs), shared, "inner")
         .repartition("row_id", "start")
