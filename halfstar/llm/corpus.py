@@ -4,9 +4,11 @@ Every row is a document of its own, also if its ``doc_id`` is null or repeated.
 nulls first; rows that tie are put in an arbitrary order that is the same in every run. A null text is an empty one.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from string import ascii_lowercase, ascii_uppercase
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,11 @@ CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-# What holds while an operator works through its intermediate tables. Each step reads written tables only, so its
-# shuffle files can go when it ends. Skewed joins are always split, and small Arrow batches keep Python workers small.
+# What holds while an operator works through its intermediate tables. These grow with the corpus, so none is broadcast
+# unasked, and skewed joins are always split. Each step reads written tables only, so its shuffle files can go when it
+# ends. Small Arrow batches keep the Python workers small.
 WORKING_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -31,6 +35,10 @@ WORKING_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
 }
 
+# For each session, the settings that each of its open workspaces found.
+_open_workspaces: defaultdict[SparkSession, list[dict[str, str]]] = defaultdict(list)
+_settings_lock = Lock()
+
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(DOCUMENTS).parquet(table_path(data_dir, "documents"))
@@ -77,8 +85,11 @@ def numbered(documents: DataFrame) -> DataFrame:
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The input rows behind ``numbered`` rows, except for those whose ``row_id`` is in ``dropped``."""
-    return rows.join(dropped.select("row_id"), "row_id", "left_anti").select("row.*")
+    """The input rows behind ``numbered`` rows, except for those whose ``row_id`` is in ``dropped``.
+
+    A hash join spares the texts a sort.
+    """
+    return rows.join(dropped.select("row_id").hint("shuffle_hash"), "row_id", "left_anti").select("row.*")
 
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
@@ -92,13 +103,18 @@ def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFr
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[None]:
-    """A scratch scope with the ``WORKING_SETTINGS``, after which the session's own settings are back."""
-    before = {name: spark.conf.get(name) for name in WORKING_SETTINGS}
-    try:
-        for name, value in WORKING_SETTINGS.items():
+    """A scratch scope with the ``WORKING_SETTINGS``. The session's own are back when its last workspace ends."""
+
+    def apply(settings: dict[str, str]) -> None:
+        for name, value in settings.items():
             spark.conf.set(name, value)
+
+    with _settings_lock:
+        _open_workspaces[spark].append({name: spark.conf.get(name) for name in WORKING_SETTINGS})
+        apply(WORKING_SETTINGS)
+    try:
         with scratch_scope(spark):
             yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _settings_lock:
+            apply(_open_workspaces[spark].pop())

@@ -21,8 +21,9 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
 
 def with_spans(rows: DataFrame, merged: DataFrame) -> DataFrame:
-    """Add each row's ``spans``, which are empty if it has none."""
-    return rows.join(merged, "row_id", "left").withColumn("spans", F.coalesce("spans", F.array()))
+    """Add each row's ``spans``, which are empty if it has none. A hash join spares the texts a sort."""
+    joined = rows.join(merged.hint("shuffle_hash"), "row_id", "left")
+    return joined.withColumn("spans", F.coalesce("spans", F.array()))
 
 
 def total_length(spans: Column) -> Column:
