@@ -39,7 +39,7 @@ SHINGLE_WORDS = 5
 THRESHOLD = Fraction(4, 5)
 
 # The screening prefix is longer than the shortest possible by this share of the set, and must share as much more.
-PREFIX_SURPLUS = Fraction(1, 20)
+PREFIX_SURPLUS = Fraction(1, 10)
 
 # A block holds about this many shingles, with each document counting for some more so that their number is bounded.
 BLOCK_SHINGLES = 2**18
