@@ -41,7 +41,9 @@ THRESHOLD = Fraction(4, 5)
 # The screening prefix is longer than the shortest possible by this share of the set, and must share as much more.
 PREFIX_SURPLUS = Fraction(1, 10)
 
-# A block holds about this many shingles, with each document counting for some more so that their number is bounded.
+# A block holds a quarter of an even partition's shingles, within these limits. Each document counts for some more than
+# it has, so that their number is bounded too.
+MIN_BLOCK_SHINGLES = 2**15
 BLOCK_SHINGLES = 2**18
 DOCUMENT_WEIGHT = 512
 
@@ -190,7 +192,9 @@ def _cells(profiles: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _search_cells(members: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
     """The components of all links between members of one cell."""
-    cells = materialize(_count_blocks(members, "n_blocks").where("n > 1").drop("n"))
+    even_share = (members.agg(_weight()).first()[0] or 0) // shuffle_partitions(members.sparkSession)
+    block_size = min(BLOCK_SHINGLES, max(MIN_BLOCK_SHINGLES, even_share // 4))
+    cells = materialize(_count_blocks(members, block_size, "n_blocks").where("n > 1").drop("n"))
     # Dealt twice and differently, the blocks of a large cell overlap enough to connect what is densely linked.
     blocks = F.explode(F.array_distinct(F.array(_block(0, "n_blocks"), _block(1, "n_blocks"))))
     dealt = members.join(cells, "cell").withColumn("component", F.col("row_id"))
@@ -203,13 +207,17 @@ def _search_cells(members: DataFrame, profiles: DataFrame, threshold: Fraction)
     sizes = hosts.groupBy("cell", "component").count()
     largest = materialize(sizes.groupBy("cell").agg(F.max_by("component", "count").alias("component")))
     guests = materialize(hosts.join(largest, ["cell", "component"], "left_anti"))
-    if not guests.count() or not (links := _search(_visits(hosts, guests), profiles, threshold)).count():
+    if not guests.count() or not (links := _search(_visits(hosts, guests, block_size), profiles, threshold)).count():
         return labels
     return connected_components(links.unionByName(labels.withColumnRenamed("component", "other_id")))
 
 
-def _count_blocks(members: DataFrame, name: str) -> DataFrame:
-    n_blocks = F.least(F.count("*"), F.ceil(F.sum(F.col("size") + DOCUMENT_WEIGHT) / BLOCK_SHINGLES))
+def _weight() -> Column:
+    return F.sum(F.col("size") + DOCUMENT_WEIGHT)
+
+
+def _count_blocks(members: DataFrame, block_size: int, name: str) -> DataFrame:
+    n_blocks = F.least(F.count("*"), F.ceil(_weight() / block_size))
     return members.groupBy("cell").agg(F.count("*").alias("n"), n_blocks.alias(name))
 
 
@@ -217,9 +225,9 @@ def _block(seed: int, n_blocks: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.col(n_blocks))
 
 
-def _visits(hosts: DataFrame, guests: DataFrame) -> DataFrame:
+def _visits(hosts: DataFrame, guests: DataFrame, block_size: int) -> DataFrame:
     """A task for each party of guests in each block of hosts of the same cell."""
-    parties = materialize(_count_blocks(guests, "n_parties").drop("n"))
+    parties = materialize(_count_blocks(guests, block_size, "n_parties").drop("n"))
     sides = (
         (hosts, _block(0, "n_blocks"), F.expr("explode(sequence(0L, n_parties - 1))")),
         (guests, F.expr("explode(sequence(0L, n_blocks - 1))"), _block(0, "n_parties")),
