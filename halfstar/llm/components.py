@@ -10,11 +10,12 @@ def connected_components(links: DataFrame) -> DataFrame:
     """``row_id`` and ``component``, the smallest row that it reaches, for each row that reaches a smaller one.
 
     ``links`` joins ``row_id`` and ``other_id``. In every round each row hooks onto its smallest neighbour and the
-    trees that result are contracted, which takes a number of rounds logarithmic in the size of a component.
+    trees that result are contracted, which takes a number of rounds logarithmic in the size of a component. Every join
+    is with a stored table, so that Spark can split the rows that point to one hub over many tasks.
     """
     edges, labels = _ordered(links), None
     while True:
-        roots = _follow_to_roots(edges.groupBy("row_id").agg(F.min("other_id").alias("component")))
+        roots = _follow_to_roots(materialize(edges.groupBy("row_id").agg(F.min("other_id").alias("component"))))
         labels = roots if labels is None else materialize(relabel(labels, "component", roots).unionByName(roots))
         edges = materialize(_ordered(relabel(relabel(edges, "row_id", roots), "other_id", roots)).distinct())
         if not edges.count():
