@@ -1,18 +1,13 @@
-"""Near-duplicate groups from an exact Jaccard self-join of word shingles, by T-occurrence search.
+"""Near duplicates from an exact Jaccard self-join of word shingles, by T-occurrence search.
 
 1. Documents with the same set of shingles are represented by the first of them.
 2. A prefix of each set, in hash order, proves for most documents that they share too little to link with any.
-3. The others are indexed in full. Two sets that link are together on one of their shortest inverted lists, so each
-   document goes to a *cell* for each of those. Lists with the same first member share a cell.
-4. In a cell, every document is searched for by DivideSkip, skipping those that it is already connected with.
-5. A cell too large for one task is searched in blocks. Then the members that are still outside its largest component
-   are searched for in all of its blocks. No link that joins two components is lost, yet a large group of near copies
-   costs about as many searches as it has members.
+3. The others are indexed in full, and each one's inverted lists are put in order of length.
+4. ``cell_search`` brings together the documents that share a short list, and searches for each by DivideSkip.
 
 Shingles are compared by 64-bit fingerprints.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
@@ -22,18 +17,17 @@ from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import bounds_of, changes, lists
-from halfstar.llm.batches import Batches, Columns, map_batches, slices, whole_groups
-from halfstar.llm.components import connected_components, relabel
+from halfstar.llm.batches import Batches, Columns, map_batches, slices
+from halfstar.llm.cell_search import CellSearch, reaches
+from halfstar.llm.components import relabel
 from halfstar.llm.corpus import numbered, stored_result, without_rows
-from halfstar.llm.divide_skip import InvertedLists
 from halfstar.llm.hashing import GOLDEN_GAMMA, word_fingerprints
 from halfstar.operators.joins import Salting
 from halfstar.storage.scratch import materialize
-from halfstar.storage.sizes import shuffle_partitions
 
 SHINGLE_WORDS = 5
 THRESHOLD = Fraction(4, 5)
@@ -41,12 +35,6 @@ THRESHOLD = Fraction(4, 5)
 # The screening prefix is longer than the shortest possible by this share of the set, and must share as much more.
 PREFIX_SURPLUS = Fraction(1, 10)
 
-# A block holds a quarter of an even partition's shingles, within these limits. Each document counts for some more than
-# it has, so that their number is bounded too.
-MIN_BLOCK_SHINGLES = 2**15
-BLOCK_SHINGLES = 2**18
-DOCUMENT_WEIGHT = 512
-
 BATCH_BYTES = 2**20
 
 
@@ -63,7 +51,7 @@ def find_near_copies(
     null or repeated ``doc_id`` are documents like any other, null being the smallest id. Other columns are ignored,
     and an empty table gives an empty result.
     """
-    return _group(numbered(documents), shingle_words, threshold).drop("row_id")
+    return _group(numbered(documents), shingle_words, _exact(threshold)).drop("row_id")
 
 
 def drop_near_copies(
@@ -71,21 +59,36 @@ def drop_near_copies(
 ) -> DataFrame:
     """The rows that ``find_near_copies`` keeps, with all their columns."""
     rows = numbered(documents)
-    return without_rows(rows, _group(rows, shingle_words, threshold).where("NOT kept"))
+    return without_rows(rows, _group(rows, shingle_words, _exact(threshold)).where("NOT kept"))
 
 
-def _group(rows: DataFrame, shingle_words: int, threshold: Fraction | float) -> DataFrame:
-    threshold = Fraction(threshold).limit_denominator(10**6)
-    if shingle_words < 1 or not 0 < threshold <= 1:
-        raise ValueError("expected at least one word to a shingle, and a threshold above 0 and up to 1")
+def find_links(
+    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: Fraction | float = THRESHOLD
+) -> DataFrame:
+    """The links behind ``find_near_copies``: ``doc_id``, an earlier ``other_id`` and their ``similarity``.
+
+    A document whose set an earlier one has too is linked to the first of those only. Between these first documents
+    every link is listed, which for a large group of near copies costs far more than finding its component.
+    """
 
     def build() -> DataFrame:
-        schema = "row_id bigint, doc_id bigint, size bigint, digest binary, prefix array<bigint>"
-        sets = materialize(map_batches(rows.drop("row"), partial(_summarize, shingle_words, threshold), schema))
-        copies = materialize(_equal_sets(sets))
-        hopeful = materialize(_screen(sets, threshold).join(copies, "row_id", "left_anti"))
-        profiles = _rank_shingles(rows.select("row_id", "text").join(hopeful, "row_id", "left_semi"), shingle_words)
-        linked = _search_cells(_cells(profiles, threshold), profiles, threshold)
+        sets, copies, search = _prepare(numbered(documents), shingle_words, _exact(threshold))
+        links = search.links().unionByName(copies.selectExpr("row_id", "component AS other_id", "1D AS similarity"))
+        others = sets.selectExpr("row_id AS other_id", "doc_id AS other")
+        named = links.join(sets, "row_id").join(others, "other_id")
+        return named.selectExpr("doc_id", "other AS other_id", "similarity")
+
+    return stored_result(documents.sparkSession, build)
+
+
+def _exact(threshold: Fraction | float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _group(rows: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
+    def build() -> DataFrame:
+        sets, copies, search = _prepare(rows, shingle_words, threshold)
+        linked = search.components()
         labels = linked.unionByName(relabel(copies, "component", linked))
         named = labels.join(sets.selectExpr("row_id AS component", "doc_id AS component_id"), "component")
         return sets.join(named, "row_id", "left").selectExpr(
@@ -96,6 +99,18 @@ def _group(rows: DataFrame, shingle_words: int, threshold: Fraction | float) ->
     return stored_result(rows.sparkSession, build)
 
 
+def _prepare(rows: DataFrame, shingle_words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, CellSearch]:
+    """A summary of every row's set, the rows that another represents, and the search among those that may link."""
+    if shingle_words < 1 or not 0 < threshold <= 1:
+        raise ValueError("expected at least one word to a shingle, and a threshold above 0 and up to 1")
+    schema = "row_id bigint, doc_id bigint, size bigint, digest binary, prefix array<bigint>"
+    sets = materialize(map_batches(rows.drop("row"), partial(_summarize, shingle_words, threshold), schema))
+    copies = materialize(_equal_sets(sets))
+    hopeful = materialize(_screen(sets, threshold).join(copies, "row_id", "left_anti"))
+    texts = rows.select("row_id", "text").join(hopeful.hint("shuffle_hash"), "row_id", "left_semi")
+    return sets, copies, CellSearch(_rank_shingles(texts, shingle_words), threshold)
+
+
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """The ascending, distinct fingerprints of each text's shingles."""
     words, bounds = word_fingerprints(texts)
@@ -133,12 +148,6 @@ def _list_shingles(shingle_words: int, batches: Batches) -> Iterator[Columns]:
         yield {"row_id": batch["row_id"], "shingles": _as_lists(_shingle_sets(batch["text"], shingle_words))}
 
 
-def _reaches(count: Column | str, share: Fraction, size: Column | str) -> Column:
-    """Whether ``count >= share * size``, in whole numbers."""
-    count, size = (F.col(value) if isinstance(value, str) else value for value in (count, size))
-    return count.cast("bigint") * share.denominator >= size.cast("bigint") * share.numerator
-
-
 def _equal_sets(sets: DataFrame) -> DataFrame:
     """Each row whose set an earlier row has too, with the first such row as its ``component``."""
     filled = sets.where("size > 0").select("row_id", "digest")
@@ -153,7 +162,7 @@ def _screen(sets: DataFrame, threshold: Fraction) -> DataFrame:
     owners = prefixes.groupBy("shingle").agg(F.min("row_id").alias("row_id"), F.count("*").alias("n"))
     unshared = owners.where("n = 1").groupBy("row_id").agg(F.count("*").alias("n_unshared"))
     measured = sets.where("size > 0").select("row_id", "size", F.size("prefix").alias("length"))
-    enough = _reaches(F.expr("length - coalesce(n_unshared, 0)"), PREFIX_SURPLUS * threshold, "size")
+    enough = reaches(F.expr("length - coalesce(n_unshared, 0)"), PREFIX_SURPLUS * threshold, "size")
     return measured.join(unshared, "row_id", "left").where(enough).select("row_id")
 
 
@@ -167,120 +176,3 @@ def _rank_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
     shared = salting.join(salting.spread(postings), lengths, "inner").repartition("row_id")
     by_length = F.sort_array(F.collect_list(F.struct("n", "shingle")))["shingle"]
     return materialize(shared.groupBy("row_id", "size").agg(by_length.alias("shingles")))
-
-
-def _cells(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members of each ``cell``. One that ``is_indexed`` there can be the smaller set of a link.
-
-    If a list is the first that two sets share, their overlap is at most the ``rest`` of either's lists. A link needs
-    an overlap of ``t / (1 + t)`` times the sum of the two sizes.
-    """
-    share = threshold / (1 + threshold)
-    postings = (
-        profiles.where(_reaches(F.size("shingles"), threshold, "size"))
-        .selectExpr("row_id", "size", "size(shingles) AS n_lists", "posexplode(shingles) AS (rank, shingle)")
-        .selectExpr("row_id", "size", "shingle", "n_lists - rank AS rest")
-        .where(_reaches("rest", threshold, "size"))
-        .withColumn("is_indexed", _reaches("rest", 2 * share, "size"))
-    )
-    indexed = postings.where("is_indexed").groupBy("shingle")
-    heads = indexed.agg(F.min("row_id").alias("cell"), F.min("size").alias("least"))
-    can_link = (F.col("size") >= F.col("least")) & _reaches("rest", share, F.expr("size + least"))
-    members = postings.join(materialize(heads), "shingle").where(can_link)
-    return materialize(members.groupBy("cell", "row_id", "size").agg(F.bool_or("is_indexed").alias("is_indexed")))
-
-
-def _search_cells(members: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The components of all links between members of one cell."""
-    even_share = (members.agg(_weight()).first()[0] or 0) // shuffle_partitions(members.sparkSession)
-    block_size = min(BLOCK_SHINGLES, max(MIN_BLOCK_SHINGLES, even_share // 4))
-    cells = materialize(_count_blocks(members, block_size, "n_blocks").where("n > 1").drop("n"))
-    # Dealt twice and differently, the blocks of a large cell overlap enough to connect what is densely linked.
-    blocks = F.explode(F.array_distinct(F.array(_block(0, "n_blocks"), _block(1, "n_blocks"))))
-    dealt = members.join(cells, "cell").withColumn("component", F.col("row_id"))
-    tasks = dealt.withColumn("block", blocks).selectExpr("*", "xxhash64(cell, block) AS task", "row_id AS side")
-    labels = connected_components(_search(tasks, profiles, threshold))
-    if not cells.where("n_blocks > 1").count():
-        return labels
-
-    hosts = materialize(relabel(dealt.where("n_blocks > 1"), "component", labels))
-    sizes = hosts.groupBy("cell", "component").count()
-    largest = materialize(sizes.groupBy("cell").agg(F.max_by("component", "count").alias("component")))
-    guests = materialize(hosts.join(largest, ["cell", "component"], "left_anti"))
-    if not guests.count() or not (links := _search(_visits(hosts, guests, block_size), profiles, threshold)).count():
-        return labels
-    return connected_components(links.unionByName(labels.withColumnRenamed("component", "other_id")))
-
-
-def _weight() -> Column:
-    return F.sum(F.col("size") + DOCUMENT_WEIGHT)
-
-
-def _count_blocks(members: DataFrame, block_size: int, name: str) -> DataFrame:
-    n_blocks = F.least(F.count("*"), F.ceil(_weight() / block_size))
-    return members.groupBy("cell").agg(F.count("*").alias("n"), n_blocks.alias(name))
-
-
-def _block(seed: int, n_blocks: str) -> Column:
-    return F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.col(n_blocks))
-
-
-def _visits(hosts: DataFrame, guests: DataFrame, block_size: int) -> DataFrame:
-    """A task for each party of guests in each block of hosts of the same cell."""
-    parties = materialize(_count_blocks(guests, block_size, "n_parties").drop("n"))
-    sides = (
-        (hosts, _block(0, "n_blocks"), F.expr("explode(sequence(0L, n_parties - 1))")),
-        (guests, F.expr("explode(sequence(0L, n_blocks - 1))"), _block(0, "n_parties")),
-    )
-    at_home, visiting = (
-        rows.join(parties, "cell")
-        .select("*", block.alias("block"), party.alias("party"))
-        .selectExpr("*", "xxhash64(cell, block, party) AS task", f"{side}L AS side")
-        for side, (rows, block, party) in enumerate(sides)
-    )
-    return at_home.unionByName(visiting)
-
-
-def _search(tasks: DataFrame, profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """In each ``task``, enough links to connect all members of different ``side`` and ``component`` that link."""
-    filled = tasks.select("task", "row_id", "is_indexed", "component", "side").join(profiles, "row_id")
-    gathered = filled.repartition(shuffle_partitions(tasks.sparkSession), "task")
-    ordered = gathered.sortWithinPartitions("task", "size", "row_id")
-    return materialize(map_batches(ordered, partial(_search_blocks, threshold), "row_id bigint, other_id bigint"))
-
-
-def _search_blocks(threshold: Fraction, batches: Batches) -> Iterator[Columns]:
-    for batch, bounds in whole_groups(batches, "task"):
-        links = [link for first, end in pairwise(bounds) for link in _spanning_links(batch[first:end], threshold)]
-        yield {"row_id": [link[0] for link in links], "other_id": [link[1] for link in links]}
-
-
-def _spanning_links(block: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[int, int]]:
-    """Search for each member, in order of size, among the indexed members before it."""
-    row_ids, sizes, sides = (block[name].to_numpy() for name in ("row_id", "size", "side"))
-    components, is_indexed = block["component"].to_numpy().copy(), block["is_indexed"].to_numpy(zero_copy_only=False)
-    if not is_indexed.any():
-        return
-    shingles, bounds = block["shingles"].flatten().to_numpy(), bounds_of(block["shingles"].value_lengths().to_numpy())
-    members = np.repeat(np.arange(len(block)), np.diff(bounds))
-    index = InvertedLists(shingles[is_indexed[members]], members[is_indexed[members]], len(block))
-    share = threshold / (1 + threshold)
-
-    def unconnected(query: int) -> list[int]:
-        is_large_enough = sizes >= ceil(threshold * int(sizes[query]))
-        is_open = is_indexed & is_large_enough & (components != components[query]) & (sides != sides[query])
-        return [*np.flatnonzero(is_open[:query]).tolist(), len(block)]
-
-    def next_wanted(member: int) -> int:
-        return wanted[bisect_left(wanted, member)]
-
-    for query in range(1, len(block)):
-        wanted = unconnected(query)
-        if wanted[0] > query:
-            continue
-        required = ceil(share * int(sizes[query] + sizes[wanted[0]]))
-        for found, overlap in index.search(shingles[bounds[query] : bounds[query + 1]], required, next_wanted):
-            if overlap >= share * int(sizes[query] + sizes[found]):
-                yield row_ids[query], row_ids[found]
-                components[components == components[query]] = components[found]
-                wanted = unconnected(query)

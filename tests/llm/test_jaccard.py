@@ -8,10 +8,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import jaccard, queries
+from halfstar.llm import cell_search, queries
 from halfstar.llm.components import connected_components
 from halfstar.llm.divide_skip import InvertedLists
-from halfstar.llm.jaccard import drop_near_copies, find_near_copies
+from halfstar.llm.jaccard import drop_near_copies, find_links, find_near_copies
 from halfstar.sources.tables import small_table
 from tests.llm.samples import ODD_ROWS, documents, edited, prose, words_of
 from tests.support import assert_matches_sql, assert_same_rows
@@ -69,7 +69,7 @@ def test_thresholds_chains_short_texts_and_odd_rows_match_brute_force(spark):
 
 @pytest.mark.parametrize("n, threshold", [(1, Fraction(2, 3)), (5, Fraction(4, 5))])
 def test_cells_searched_in_blocks_lose_no_link(spark, as_if_large, monkeypatch, n, threshold):
-    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 4 * jaccard.DOCUMENT_WEIGHT)
+    monkeypatch.setattr(cell_search, "BLOCK_SHINGLES", 4 * cell_search.DOCUMENT_WEIGHT)
     draw = random.Random(n)
     family = [edited(prose("family", 70), draw.randrange(4), seed) for seed in range(120)]
     sparse = [" ".join(draw.sample("abcdefghijklmnopqr", draw.randint(4, 8))) for _ in range(200)]
@@ -78,6 +78,17 @@ def test_cells_searched_in_blocks_lose_no_link(spark, as_if_large, monkeypatch,
     assert_same_rows(find_near_copies(documents(spark, rows), n, threshold).collect(), plain_groups(rows, n, threshold))
 
 
+def test_every_link_between_different_sets_is_listed_and_copies_point_to_the_first(spark, monkeypatch):
+    monkeypatch.setattr(cell_search, "BLOCK_SHINGLES", 8 * cell_search.DOCUMENT_WEIGHT)
+    draw = random.Random(0)
+    sets = [frozenset(draw.sample("abcdefghij", draw.randint(3, 9))) for _ in range(150)]
+    firsts = sorted({sets.index(each) for each in sets})
+    expected = [(at, sets.index(each), 1.0) for at, each in enumerate(sets) if at not in firsts]
+    expected += [(b, a, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(firsts, 2)]
+    links = find_links(documents(spark, [(at, " ".join(each)) for at, each in enumerate(sets)]), 1, 0.75)
+    assert_same_rows(links.collect(), [link for link in expected if link[2] >= 0.75])
+
+
 def test_an_empty_table_has_no_groups(spark):
     table = documents(spark, [])
     kept = drop_near_copies(table)
