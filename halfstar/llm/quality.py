@@ -5,6 +5,9 @@ described by Rae et al., "Scaling Language Models" (2021).
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
+from string import whitespace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +17,9 @@ from halfstar.llm.corpus import WORD, let, or_empty
 
 SYMBOL = r"[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦▪]\s"
-ELLIPSIS_LINE = r"(\.\.\.|…)\s*\z"
+ELLIPSES = ("...", "…")
+
+# The number of words in a repeated run; a power of two.
 REPEAT_WINDOW = 8
 
 # The commonest function words of each language.
@@ -116,7 +121,7 @@ def _counts(text: Column, language: Column, stop_words: Mapping[str, Sequence[st
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(BULLET_LINE))),
-            "n_ellipsis_lines": F.size(F.filter(lines, lambda line: line.rlike(ELLIPSIS_LINE))),
+            "n_ellipsis_lines": F.size(F.filter(lines, _trails_off)),
         }
         return F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
 
@@ -125,6 +130,23 @@ def _counts(text: Column, language: Column, stop_words: Mapping[str, Sequence[st
     return let(all_words, lambda words: let(filled_lines, lambda lines: count(words, lines)))
 
 
+def _trails_off(line: Column) -> Column:
+    trimmed = F.rtrim(line, F.lit(whitespace))
+    return reduce(or_, map(trimmed.endswith, ELLIPSES))
+
+
+def _window_hashes(hashes: Column, width: int = 1) -> Column:
+    """From a hash of each run of ``width`` words, one of each window. Every step doubles the width."""
+    if width == REPEAT_WINDOW:
+        return hashes
+
+    def doubled(runs: Column) -> Column:
+        halves = (F.slice(runs, start, F.size(runs) - width) for start in (1, width + 1))
+        return F.zip_with(*halves, lambda first, second: first.bitwiseXOR(F.shiftleft(second, width)))
+
+    return _window_hashes(let(hashes, doubled), 2 * width)
+
+
 def _count_repeated_words(words: Column) -> Column:
     """Sort the windows to find equal ones, unless their hashes already prove that all of them differ."""
     n_windows = F.size(words) - (REPEAT_WINDOW - 1)
@@ -143,7 +165,7 @@ def _count_repeated_words(words: Column) -> Column:
         steps = F.transform(repeated, lambda start, index: start - F.get(repeated, index - 1))
         return F.aggregate(steps, F.lit(0), lambda total, step: total + F.least(step, F.lit(REPEAT_WINDOW)))
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
+    hashes = _window_hashes(F.transform(words, lambda word: F.xxhash64(word)))
     windows = F.transform(starts, lambda start: F.struct(window(start).alias("words"), start.alias("start")))
     return (
         F.when(n_windows < 2, 0)
