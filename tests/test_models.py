@@ -129,10 +129,15 @@ def test_points_are_refitted_with_the_chosen_count(spark, tmp_path):
     assert (smoothed[0], smoothed[29]) == pytest.approx(((k - 1) / 2, 29 - (k - 1) / 2))
 
 
-def test_setting_active_users_aside_changes_no_similarity(spark, data_dir, as_if_large, monkeypatch):
+def test_setting_active_users_aside_changes_no_similarity(spark, tmp_path, as_if_large, monkeypatch):
     monkeypatch.setattr(similarity, "CHUNK_RATINGS", 4)
+    tables, niche = awkward(), (5001, 5002)
+    # None of the active users has rated these two movies.
+    tables["movies"] += [(movie, "Niche", 2000, "Drama") for movie in niche]
+    tables["ratings"] += [(user, movie, 1.0 + user % 5, None) for user in range(6000, 6020) for movie in niche]
+    data_dir = write_tables(tmp_path, **tables)
     result = similar_movies(spark, data_dir)
-    assert not result.isEmpty()
+    assert {row.movie_id for row in result.collect()} > set(niche)
     assert_matches_sql(result, SIMILAR_MOVIES_SQL, data_dir)
 
 
