@@ -27,7 +27,6 @@ from halfstar.llm.bucket_refinement import shared_buckets
 from halfstar.llm.corpus import WORD, let, numbered, stored_result
 from halfstar.llm.hashing import GOLDEN_GAMMA, eight_bytes, mix
 from halfstar.llm.spans import map_gaps, merge_spans, total_length, with_spans
-from halfstar.operators.joins import Salting
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sizes import shuffle_partitions
 
@@ -101,16 +100,18 @@ def _later_windows(rows: DataFrame, width: int) -> DataFrame:
 
 
 def _shared_runs(texts: DataFrame, width: int, q: int) -> DataFrame:
-    """For each text the ``runs`` that are not alone in their bucket, each with the bucket's number of parts."""
+    """For each text the ``runs`` that are not alone in their bucket, each with the bucket's number of parts.
+
+    Both sides of the join are stored, so Spark splits the runs of a hot bucket over many tasks.
+    """
     schema = "row_id bigint, start int, bucket bigint, skip int, n_windows int"
     runs = materialize(map_batches(texts, partial(_initial_buckets, width, q), schema))
     shared = materialize(runs.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
-    salting = Salting.of_counts(shared, "bucket")
     even_share = (shared.agg(F.sum("n")).first()[0] or 0) // shuffle_partitions(texts.sparkSession)
     part_runs = min(max(MIN_PART_RUNS, even_share // 4), max(4, PART_BYTES // (2 * width)))
     n_parts = F.ceil(F.col("n") / part_runs).alias("n_parts")
     return (
-        salting.join(salting.spread(runs), shared, "inner")
+        runs.join(shared, "bucket")
         .repartition("row_id", "start")
         .groupBy("row_id", "start")
         .agg(F.collect_list(F.struct("bucket", "skip", "n_windows", n_parts)).alias("runs"))
