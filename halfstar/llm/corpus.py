@@ -24,13 +24,15 @@ CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 WORD = r"[^\x20\x09-\x0D]+"
 
 # What holds while an operator works through its intermediate tables. These grow with the corpus, so none is broadcast
-# unasked, and skewed joins are always split. Each step reads written tables only, so its shuffle files can go when it
-# ends. Small Arrow batches keep the Python workers small.
+# unasked, and skewed joins are always split. Their narrow rows compress so well that a megabyte is too much to leave to
+# one task. Each step reads written tables only, so its shuffle files can go when it ends. Small Arrow batches keep the
+# Python workers small.
 WORKING_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(2**17),
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
 }
