@@ -13,8 +13,11 @@ from halfstar.storage.scratch import materialize
 
 QUOTE_MARKS = r"\A[ \t]*>[> \t]*"
 ATTRIBUTION = r"(?iU)\A.{0,200}\b(wrote|writes|schrieb|a écrit|escribió)\b.{0,80}:\s*\z"
-SENTENCE_BREAK = r"(?<=[.!?])\s+|\n\s*\n"
-NOT_A_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]+"
+SENTENCE_END = r"[.!?](?=\s)"
+
+# Normalised text holds only letters, digits, line feeds, and a form feed after each sentence.
+SENTENCE_BREAK = "\f"
+IGNORED = r"[^\p{L}\p{N}\n\f]+"
 
 # A conversation is written in parts of at most this many messages.
 PART_MESSAGES = 256
@@ -111,15 +114,28 @@ def _blocks(lines: Column) -> Column:
     return let(F.array_compact(F.transform(lines, start_of_block)), between)
 
 
+def _normalised_passages(block: Column) -> Column:
+    """A block's sentences and its lines, each reduced to its letters and digits in lower case.
+
+    Sentences are found in a quote that was wrapped anew, even within a word, and lines in one that stops in
+    mid-sentence. The block is normalised once and then cut both ways.
+    """
+
+    def cut(normal: Column) -> Column:
+        unwrapped = F.replace(F.replace(normal, F.lit("\n\n"), F.lit(SENTENCE_BREAK)), F.lit("\n"))
+        lines = F.split(F.replace(normal, F.lit(SENTENCE_BREAK)), "\n")
+        return F.array_union(F.split(unwrapped, SENTENCE_BREAK), lines)
+
+    # Spaces go first, by a plain replacement, which leaves the pattern few matches.
+    unspaced = F.replace(F.regexp_replace(block, SENTENCE_END, SENTENCE_BREAK), F.lit(" "))
+    return let(F.regexp_replace(F.lower(unspaced), IGNORED, ""), cut)
+
+
 def _link(posts: DataFrame) -> DataFrame:
     """The ``parent`` of each ``message`` that quotes an earlier one."""
-    # Sentences are found in a quote that was wrapped anew, and lines in one that stops in mid-sentence.
-    cuts = F.array_union(F.split("block", SENTENCE_BREAK), F.split("block", "\n"))
-    normal = F.trim(F.regexp_replace(F.lower("cut"), NOT_A_LETTER_OR_DIGIT, " "))
     passages = materialize(
         posts.select("message", F.inline(let(F.col("lines"), _blocks)))
-        .select("message", "level", F.explode(cuts).alias("cut"))
-        .select("message", "level", F.explode(F.array(normal)).alias("normal"))
+        .select("message", "level", F.explode(_normalised_passages(F.col("block"))).alias("normal"))
         .where("normal <> ''")
         .groupBy("message", F.xxhash64("message.conv_id", "normal").alias("passage"), F.expr("level > 0 AS is_quoted"))
         .agg(F.min("level").alias("level"), F.max(F.length("normal")).alias("length"))

@@ -46,6 +46,17 @@ def test_interleaved_posts_are_sorted_into_conversations_without_quotes(spark):
     assert_same_rows(outline(conversations(spark, rows)), expected)
 
 
+def test_a_quote_is_found_if_wrapped_within_words_but_not_by_a_piece_of_an_address(spark):
+    posts = [
+        "Opening hours\n \nThe greenhouse closes\nat 5.30 on weekdays. Or else see www.garden.example",
+        "> The green-\n> house closes at 5.30 on week-\n> days.\nToo early.",
+        "> Or else see www.orchard.example\nUnrelated.",
+    ]
+    expected = [(1, None, [(0, posts[0]), (1, "Too early.")]), (1, None, [(2, "Unrelated.")])]
+    rows = [(1, turn, "user", text) for turn, text in enumerate(posts)]
+    assert_same_rows(outline(conversations(spark, rows)), expected)
+
+
 def test_a_long_chain_comes_in_parts_and_a_much_quoted_post_in_branches(spark, as_if_large):
     chain = [(1, n, "user", f"> Thanks. Point number {n - 1}.\nThanks. Point number {n}.") for n in range(25)]
     star = [(2, n, "user", f"> The announcement.\nReply {n}." if n else "The announcement.") for n in range(300)]
