@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,7 @@ from halfstar.llm.arrays import bounds_of, lists
 from halfstar.llm.batches import Batches, Columns, map_batches, slices
 from halfstar.llm.corpus import numbered, or_empty, stored_result, workspace
 from halfstar.llm.hashing import MIX_FIRST, word_fingerprints
+from halfstar.llm.key_filter import KeyFilter
 from halfstar.sources.tables import small_table
 from halfstar.storage.scratch import materialize, scratch_folder
 from halfstar.storage.stored import StoredTable, tag_of
@@ -34,9 +36,13 @@ from halfstar.storage.stored import StoredTable, tag_of
 ROOT = 0
 END_SYMBOL = MIX_FIRST
 
-# At most this many of the most frequent transitions are sent to every executor. The others are found by a join.
+# At most this many of the most frequent states and transitions are sent to every executor. A join finds the others.
+RESIDENT_STATES = 2**18
 RESIDENT_TRANSITIONS = 2**20
 
+# That join is made for one part of the keys after another, so that only one part's shuffle is on disk at a time.
+JOIN_PARTS = 4
+
 BATCH_BYTES = 2**22
 
 STATES = "context bigint, parent bigint, depth int, n bigint, log_backoff double, divergence double"
@@ -44,14 +50,13 @@ STATES = "context bigint, parent bigint, depth int, n bigint, log_backoff double
 
 @dataclass(frozen=True)
 class TreeParameters:
-    """``min_context_share`` is the least share of all tokens that must follow a candidate context.
+    """Every context that occurs ``min_context_count`` times is a candidate, whatever the size of the corpus.
 
-    A level therefore has at most ``1 / min_context_share`` states. Their transitions, each seen at least
-    ``min_transition_count`` times, and the vocabulary at the root grow with the corpus. ``min_divergence`` is in nats.
+    The states, their transitions, each seen at least ``min_transition_count`` times, and the vocabulary at the root
+    therefore all grow with the corpus. ``min_divergence`` is in nats.
     """
 
     max_depth: int = 3
-    min_context_share: float = 1e-4
     min_context_count: int = 20
     min_transition_count: int = 2
     min_divergence: float = 0.02
@@ -80,8 +85,8 @@ class SuffixTree:
         with workspace(spark):
             states, transitions = _grow(documents.select(or_empty("text").alias("text")), parameters)
             stored = StoredTable(spark, f"{folder}/states")
-            retained = transitions.join(F.broadcast(stored.write(states).select("context")), "context")
-            StoredTable(spark, f"{folder}/transitions").write(retained, stored.newest_part())
+            stored.write(states)
+            StoredTable(spark, f"{folder}/transitions").write(transitions, stored.newest_part())
         return cls.load(spark, folder)
 
     @classmethod
@@ -101,23 +106,23 @@ class SuffixTree:
         """
 
         def build() -> DataFrame:
-            states = self.states.select("context", "depth", "n", "log_backoff").toArrow().to_pandas()
-            root = states[states.depth == 0].iloc[0]
-            keyed = self.transitions.selectExpr("*", "context ^ symbol AS key", f"context = {ROOT} AS at_root")
-            is_resident = F.col("n") >= _least_resident_count(self.transitions)
-            resident = keyed.where(is_resident).select("key", "log_gain").toArrow().to_pandas()
-            walk = partial(_score, documents.sparkSession.sparkContext.broadcast((states, resident)))
+            root = self.states.where("depth = 0").first()
+            states = self.states.where("depth > 0").selectExpr(
+                "context AS key", "n", "log_backoff AS term", "false AS at_root", "true AS is_state"
+            )
+            transitions = self.transitions.selectExpr(
+                "context ^ symbol AS key", "n", "log_gain AS term", f"context = {ROOT} AS at_root", "false AS is_state"
+            )
+            backoffs, other_states = _split(states, RESIDENT_STATES)
+            gains, other_transitions = _split(transitions, RESIDENT_TRANSITIONS)
+            model = documents.sparkSession.sparkContext.broadcast((backoffs, gains))
+            walk = partial(_score, model, self.states.agg(F.max("depth")).first()[0])
             schema = (
                 "row_id bigint, doc_id bigint, n_tokens bigint, n_known bigint, n_steps bigint, "
-                "base_gain double, context_gain double, missing array<bigint>"
-            )
+                "base_gain double, context_gain double"
+            ) + "".join(f", missing_{part} array<bigint>" for part in range(JOIN_PARTS))
             sums = materialize(map_batches(numbered(documents).drop("row"), walk, schema))
-            found = sums.select("row_id", F.explode("missing").alias("key")).join(keyed.where(~is_resident), "key")
-            more = found.groupBy("row_id").agg(
-                F.count_if("at_root").alias("more_known"),
-                F.expr("sum(log_gain) FILTER (WHERE at_root) AS more_base"),
-                F.expr("sum(log_gain) FILTER (WHERE NOT at_root) AS more_context"),
-            )
+            more = _sum_missing(sums, other_states.unionByName(other_transitions))
             base = F.col("n_tokens") * float(root.log_backoff) + F.expr("base_gain + coalesce(more_base, 0)")
             return sums.join(more, "row_id", "left").select(
                 "doc_id",
@@ -126,82 +131,123 @@ class SuffixTree:
                 F.lit(int(root.n)).cast("bigint").alias("train_tokens"),
                 base.alias("base_score"),
                 (base + F.expr("context_gain + coalesce(more_context, 0)")).alias("score"),
-                F.expr("n_steps / n_tokens AS mean_depth"),
+                F.expr("(n_steps + coalesce(more_steps, 0)) / n_tokens AS mean_depth"),
             )
 
         return stored_result(documents.sparkSession, build)
 
 
+class _Terms(NamedTuple):
+    """What executors hold of a table: the ``key`` and ``term`` of its resident rows, and a filter of the other keys."""
+
+    resident: pd.DataFrame
+    others: KeyFilter
+
+
 def _grow(texts: DataFrame, parameters: TreeParameters) -> tuple[DataFrame, DataFrame]:
-    """The retained states, and the transitions of all candidates."""
+    """The retained states and their transitions."""
     spark = texts.sparkSession
-    counts = materialize(_count_transitions(texts, [ROOT], 0))
+    counts = materialize(_count_transitions(texts, None, 0))
     n_tokens, n_symbols = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     n_shares = n_tokens + n_symbols + 1
-    levels = [counts.selectExpr("*", f"(n + 1) / {n_shares} AS probability", "log10(n + 1) AS log_gain")]
-    candidates, diverging = [(ROOT, None, 0, n_tokens, -math.log10(n_shares), 0.0)], {ROOT}
+    root = small_table(spark, [(ROOT, None, 0, n_tokens, -math.log10(n_shares), 0.0)], STATES)
+    at_root = counts.selectExpr("*", f"(n + 1) / {n_shares} AS probability", "log10(n + 1) AS log_gain")
 
-    least_count = max(parameters.min_context_count, parameters.min_context_share * n_tokens)
+    levels, transitions = [], at_root
+    is_candidate = (F.col("n") >= parameters.min_context_count) & (F.col("symbol") != int(END_SYMBOL.view(np.int64)))
     for depth in range(1, parameters.max_depth + 1):
-        parent_of = {state[0]: state[1] for state in candidates}
-        frequent = levels[-1].where(F.col("n") >= least_count).select("context", "symbol", "n").collect()
-        contexts = [
-            (_extended(context, symbol), _extended(parent_of[context], symbol) if depth > 1 else ROOT, n)
-            for context, symbol, n in frequent
-            if symbol != END_SYMBOL.view(np.int64)
-        ]
-        if not contexts:
+        parent = _extended("parent") if depth > 1 else F.lit(ROOT).cast("bigint")
+        described = _extended("context").alias("context"), parent.alias("parent"), F.lit(depth).alias("depth")
+        candidates = materialize(transitions.where(is_candidate).select(*described, F.col("n").alias("context_count")))
+        if candidates.isEmpty():
             break
-        counts = _count_transitions(texts, [context for context, _, _ in contexts], depth)
-        described = small_table(spark, contexts, "context bigint, parent bigint, context_count bigint")
-        transitions, tested = _smooth_and_test(counts, described, levels[-1], parameters)
-        levels.append(transitions)
-        for context, parent, *figures, diverges in tested.drop("backoff").collect():
-            candidates.append((context, parent, depth, *figures))
-            if diverges:
-                diverging.add(context)
-
-    for context, parent, *_ in reversed(candidates):
-        if context in diverging:
-            diverging.add(parent)
-    retained = [state for state in candidates if state[0] in diverging]
-    return small_table(spark, retained, STATES), reduce(DataFrame.unionByName, levels)
+        wanted = spark.sparkContext.broadcast(KeyFilter.of(candidates, "context"))
+        counts = _count_transitions(texts, wanted, depth)
+        transitions, tested = _smooth_and_test(counts, candidates, transitions, parameters)
+        wanted.unpersist()
+        levels.append((tested, transitions))
+
+    states, kept = [root], [at_root]
+    ancestors = small_table(spark, [], "context bigint, is_ancestor boolean")
+    for tested, transitions in reversed(levels):
+        retained = tested.join(ancestors, "context", "left").where("diverges OR is_ancestor")
+        states.append(materialize(retained.select(root.columns)))
+        kept.append(transitions.join(states[-1], "context", "left_semi").select(at_root.columns))
+        ancestors = states[-1].selectExpr("parent AS context", "true AS is_ancestor").distinct()
+    return reduce(DataFrame.unionByName, states), reduce(DataFrame.unionByName, kept)
 
 
 def _smooth_and_test(
-    counts: DataFrame, contexts: DataFrame, parents: DataFrame, parameters: TreeParameters
+    counts: DataFrame, candidates: DataFrame, parents: DataFrame, parameters: TreeParameters
 ) -> tuple[DataFrame, DataFrame]:
     """One level's transitions, and its states with whether each ``diverges`` from its parent.
 
     The test is on the Kullback-Leibler divergence. It must reach ``min_divergence``, and over all occurrences of the
     context it must gain more than one nat for each transition that it takes (Akaike's criterion).
     """
+    frequent = materialize(counts.where(F.col("n") >= parameters.min_transition_count))
+    totals = frequent.groupBy("context").agg(F.sum("n").alias("n_taken"), F.count("*").alias("n_transitions"))
+    backoff = 1 - (F.col("n_taken") - parameters.discount * F.col("n_transitions")) / F.col("context_count")
+    contexts = materialize(candidates.join(totals, "context").withColumn("backoff", backoff))
+
     inherited = parents.selectExpr("context AS parent", "symbol", "probability AS inherited")
-    frequent = counts.where(F.col("n") >= parameters.min_transition_count).join(F.broadcast(contexts), "context")
     own = (F.col("n") - parameters.discount) / F.col("context_count")
-    shares = materialize(frequent.withColumn("own", own).join(inherited, ["parent", "symbol"]))
-    backoffs = materialize(shares.groupBy("context").agg((1 - F.sum("own")).alias("backoff")))
-    smoothed = shares.join(F.broadcast(backoffs), "context").selectExpr("*", "own + backoff * inherited AS probability")
-
-    divergence = F.expr("sum(probability * ln(probability / inherited)) + backoff * (1 - sum(inherited)) * ln(backoff)")
-    diverges = (divergence >= parameters.min_divergence) & (divergence * F.col("context_count") > F.count("*"))
-    states = smoothed.groupBy("context", "parent", "context_count", "backoff").agg(
-        F.log10("backoff").alias("log_backoff"), divergence.alias("divergence"), diverges.alias("diverges")
-    )
     gain = "log10(probability / (backoff * inherited)) AS log_gain"
-    return smoothed.selectExpr("context", "symbol", "n", "probability", gain), states
+    smoothed = materialize(
+        frequent.join(contexts, "context")
+        .join(inherited, ["parent", "symbol"])
+        .withColumn("probability", own + F.col("backoff") * F.col("inherited"))
+        .selectExpr("context", "parent", "symbol", "n", "inherited", "probability", gain)
+    )
+
+    sums = smoothed.groupBy("context").agg(
+        F.expr("sum(probability * ln(probability / inherited)) AS own_part"), F.expr("1 - sum(inherited) AS unseen")
+    )
+    divergence = F.expr("own_part + backoff * unseen * ln(backoff)")
+    pays = divergence * F.col("context_count") > F.col("n_transitions")
+    states = contexts.join(sums, "context").select(
+        *("context", "parent", "depth", F.col("context_count").alias("n"), F.log10("backoff").alias("log_backoff")),
+        divergence.alias("divergence"),
+        ((divergence >= parameters.min_divergence) & pays).alias("diverges"),
+    )
+    return smoothed.drop("inherited"), states
 
 
-def _count_transitions(texts: DataFrame, contexts: list[int], depth: int) -> DataFrame:
-    counts = map_batches(texts, partial(_count, contexts, depth), "context bigint, symbol bigint, n bigint")
+def _count_transitions(texts: DataFrame, wanted: Broadcast | None, depth: int) -> DataFrame:
+    """The counts of all the contexts of a depth that pass the ``wanted`` filter, if there is one."""
+    counts = map_batches(texts, partial(_count, wanted, depth), "context bigint, symbol bigint, n bigint")
     return counts.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
 
 
-def _least_resident_count(transitions: DataFrame) -> Column:
-    """The least power of two that at most ``RESIDENT_TRANSITIONS`` transitions reach."""
-    sizes = sorted(transitions.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True)
+def _split(terms: DataFrame, n_resident: int) -> tuple[_Terms, DataFrame]:
+    """What is sent to the executors, and the rows that are left to a join."""
+    is_resident = F.col("n") >= _least_resident_count(terms, n_resident)
+    resident, others = terms.where(is_resident).select("key", "term"), terms.where(~is_resident)
+    return _Terms(resident.toArrow().to_pandas(), KeyFilter.of(others, "key")), others
+
+
+def _sum_missing(sums: DataFrame, others: DataFrame) -> DataFrame:
+    """For each ``row_id``, what the states and transitions that are not resident add to its sums."""
+
+    def sum_part(part: int) -> DataFrame:
+        asked = sums.select("row_id", F.explode(f"missing_{part}").alias("key"))
+        found = asked.join(others.where(F.pmod("key", JOIN_PARTS) == part).hint("shuffle_hash"), "key")
+        return found.groupBy("row_id").agg(
+            F.count_if("at_root").alias("more_known"),
+            F.count_if("is_state").alias("more_steps"),
+            F.expr("sum(term) FILTER (WHERE at_root) AS more_base"),
+            F.expr("sum(term) FILTER (WHERE NOT at_root) AS more_context"),
+        )
+
+    parts = reduce(DataFrame.unionByName, [materialize(sum_part(part)) for part in range(JOIN_PARTS)])
+    return parts.groupBy("row_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
+
+
+def _least_resident_count(terms: DataFrame, n_resident: int) -> Column:
+    """The least power of two that the counts of at most ``n_resident`` rows reach."""
+    sizes = sorted(terms.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
-    return F.lit(next((2**bits for (bits, _), total in zip(sizes, totals) if total > RESIDENT_TRANSITIONS), 1))
+    return F.lit(next((2**bits for (bits, _), total in zip(sizes, totals) if total > n_resident), 1))
 
 
 def _extend(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
@@ -210,8 +256,9 @@ def _extend(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
     return (joined << 1 | joined >> 63).view(np.int64)
 
 
-def _extended(context: int, symbol: int) -> int:
-    return int(_extend(np.array([context]), np.array([symbol]))[0])
+def _extended(context: str) -> Column:
+    """``_extend`` for a column of contexts and the column ``symbol``."""
+    return F.expr(f"shiftleft({context} ^ symbol, 1) | shiftrightunsigned({context} ^ symbol, 63)")
 
 
 def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -227,27 +274,27 @@ def _contexts(symbols: np.ndarray, depth: int) -> np.ndarray:
     return contexts
 
 
-def _count(wanted: list[int], depth: int, batches: Batches) -> Iterator[Columns]:
-    states = pd.Index(wanted)
+def _count(wanted: Broadcast | None, depth: int, batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, "text", BATCH_BYTES):
         symbols, _ = _symbols(batch["text"])
         contexts = _contexts(symbols, depth)
-        at = np.flatnonzero(states.get_indexer(contexts) >= 0)
+        at = np.flatnonzero(wanted.value.may_hold(contexts)) if wanted else np.arange(len(symbols))
         codes, keys = pd.factorize(contexts[at] ^ symbols[at])
         examples = np.empty(len(keys), np.int64)
         examples[codes] = at
         yield {"context": contexts[examples], "symbol": symbols[examples], "n": np.bincount(codes)}
 
 
-def _score(model: Broadcast, batches: Batches) -> Iterator[Columns]:
+def _score(model: Broadcast, max_depth: int, batches: Batches) -> Iterator[Columns]:
     """Walk each token from the root down to its longest state, adding the backoff and any gain at every step.
 
-    The keys of the transitions that are not resident are returned as ``missing``.
+    The keys of the states and transitions that may exist but are not resident are returned as missing, and the
+    walk goes on. If such a context is no state, then neither is any below it, so the join adds nothing for them.
     """
-    states, resident = model.value
-    state_index, log_backoffs = pd.Index(states.context), states.log_backoff.to_numpy()
-    # A key that is not found has index -1, and so a gain of zero.
-    key_index, log_gains = pd.Index(resident.key), np.append(resident.log_gain, 0.0)
+    backoffs, gains = model.value
+    # A key that is not found has index -1, and so a term of zero.
+    state_index, log_backoffs = pd.Index(backoffs.resident.key), np.append(backoffs.resident.term, 0.0)
+    key_index, log_gains = pd.Index(gains.resident.key), np.append(gains.resident.term, 0.0)
     for batch in slices(batches, "text", BATCH_BYTES // 4):
         symbols, bounds = _symbols(batch["text"])
         texts = np.repeat(np.arange(len(batch)), np.diff(bounds))
@@ -255,23 +302,34 @@ def _score(model: Broadcast, batches: Batches) -> Iterator[Columns]:
         found = key_index.get_indexer(symbols)
         sums = {"n_known": per_text(texts[found >= 0]), "base_gain": per_text(texts, log_gains[found])}
         n_steps, context_gain = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-        missing, askers, at = [symbols[found < 0]], [texts[found < 0]], np.arange(len(symbols))
-        for depth in range(1, states.depth.max() + 1):
+        open_gain = (found < 0) & gains.others.may_hold(symbols)
+        missing, askers, at = [symbols[open_gain]], [texts[open_gain]], np.arange(len(symbols))
+        for depth in range(1, max_depth + 1):
             contexts = _contexts(symbols, depth)
             state = state_index.get_indexer(contexts[at])
-            at, state = at[state >= 0], state[state >= 0]
+            open_state = (state < 0) & backoffs.others.may_hold(contexts[at])
+            n_steps += per_text(texts[at[state >= 0]])
+            context_gain += per_text(texts[at], log_backoffs[state])
+            missing.append(contexts[at[open_state]])
+            askers.append(texts[at[open_state]])
+
+            at = at[(state >= 0) | open_state]
             keys = contexts[at] ^ symbols[at]
             found = key_index.get_indexer(keys)
-            n_steps += per_text(texts[at])
-            context_gain += per_text(texts[at], log_backoffs[state] + log_gains[found])
-            missing.append(keys[found < 0])
-            askers.append(texts[at[found < 0]])
-        askers = np.concatenate(askers)
+            open_gain = (found < 0) & gains.others.may_hold(keys)
+            context_gain += per_text(texts[at], log_gains[found])
+            missing.append(keys[open_gain])
+            askers.append(texts[at[open_gain]])
+        missing, askers = np.concatenate(missing), np.concatenate(askers)
+        parts = missing % JOIN_PARTS
+        for part in range(JOIN_PARTS):
+            at = np.flatnonzero(parts == part)
+            by_text = at[np.argsort(askers[at], kind="stable")]
+            sums[f"missing_{part}"] = lists(missing[by_text], bounds_of(per_text(askers[at])))
         yield sums | {
             "row_id": batch["row_id"],
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),
             "n_steps": n_steps,
             "context_gain": context_gain,
-            "missing": lists(np.concatenate(missing)[np.argsort(askers, kind="stable")], bounds_of(per_text(askers))),
         }

@@ -3,9 +3,10 @@ import random
 from collections import Counter, defaultdict
 from zlib import crc32
 
+import numpy as np
 import pytest
 
-from halfstar.llm import queries, suffix_tree
+from halfstar.llm import key_filter, queries, suffix_tree
 from halfstar.llm.corpus import read_documents
 from halfstar.llm.suffix_tree import SuffixTree, TreeParameters
 from tests.llm.samples import ODD_ROWS, documents, words_of
@@ -29,7 +30,7 @@ def plain_tree(texts, parameters):
     shares = {(): {token: (counts[()][token] + 1) / (n + len(counts[()]) + 1) for token in [*counts[()], UNKNOWN]}}
     retained = {()}
     for context in sorted(filter(None, counts), key=len):
-        if (total := counts[context].total()) < max(parameters.min_context_count, parameters.min_context_share * n):
+        if (total := counts[context].total()) < parameters.min_context_count:
             continue
         frequent = {token: c for token, c in counts[context].items() if c >= parameters.min_transition_count}
         own = {token: (c - parameters.discount) / total for token, c in frequent.items()}
@@ -74,6 +75,32 @@ def test_scores_match_plain_python_wherever_the_transitions_are_kept(spark, as_i
         assert_same_rows(tree.score(documents(spark, rows)).collect(), [plain_score(n, expected, *row) for row in rows])
 
 
+def test_a_context_needs_the_same_count_in_a_corpus_of_any_size(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "RESIDENT_STATES", 100)
+    n_words, n_copies = 12_000, 20
+    text = " ".join(f"w{n}" for n in range(n_words))
+    tree = SuffixTree.train(documents(spark, [(n, text) for n in range(n_copies)]))
+    assert dict(tree.states.groupBy("depth").count().collect()) == {0: 1, 1: n_words}
+
+    at_root, own = (n_copies + 1) / ((n_copies + 1) * (n_words + 1) + 1), (n_copies - 0.9) / n_copies
+    scored = tree.score(documents(spark, [(0, text)])).first()
+    assert scored.score == pytest.approx(math.log10(at_root) + n_words * math.log10(own + (1 - own) * at_root))
+    assert scored.mean_depth == pytest.approx(n_words / (n_words + 1))
+
+
+def test_scores_are_the_same_with_full_filters_and_joined_states(spark, monkeypatch):
+    monkeypatch.setattr(key_filter.KeyFilter, "of", lambda table, key: key_filter.KeyFilter(np.array([-1])))
+    monkeypatch.setattr(suffix_tree, "RESIDENT_TRANSITIONS", 12)
+    rows = [*((n, chain_text(n, 5 * n)) for n in range(60)), *((60 + n, "p x y p q x y q") for n in range(30))]
+    n, expected = plain_tree([text for _, text in rows], TreeParameters())
+    assert ("p", "x", "y") in expected
+
+    tree = SuffixTree.train(documents(spark, rows))
+    for resident in (0, 8):
+        monkeypatch.setattr(suffix_tree, "RESIDENT_STATES", resident)
+        assert_same_rows(tree.score(documents(spark, rows)).collect(), [plain_score(n, expected, *row) for row in rows])
+
+
 def test_empty_tables(spark):
     tree = SuffixTree.train(documents(spark, []))
     assert tree.score(documents(spark, [])).count() == 0
