@@ -45,7 +45,7 @@ def quotation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of two or more lines that occur earlier in the corpus."""
+    """Each document without the lines, alone or in runs, that occur earlier in the corpus."""
     return remove_repeated_lines(read_documents(spark, data_dir))
 
 

@@ -15,7 +15,7 @@ from halfstar.operators.joins import Salting
 from halfstar.operators.ordering import running_sums
 from halfstar.storage.scratch import materialize
 
-MIN_LINES = 2
+MIN_LINES = 1
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:

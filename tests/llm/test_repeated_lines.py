@@ -50,10 +50,17 @@ def test_random_runs_and_odd_rows_match_brute_force(spark, min_lines):
     assert_same_rows(remove_repeated_lines(documents(spark, rows), min_lines).collect(), plain_dedup(rows, min_lines))
 
 
+def test_the_query_removes_a_lone_boilerplate_line_and_a_copied_one_line_document(spark, tmp_path):
+    rows = [(1, "a\nSubscribe now\nb"), (2, "c\nSubscribe now\nd"), (3, "Just one line"), (4, "Just one line")]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = [(1, 3, 0, 0, rows[0][1]), (2, 3, 1, 1, "c\nd"), (3, 1, 0, 0, "Just one line"), (4, 1, 1, 1, "")]
+    assert_same_rows(queries.line_dedup(spark, str(tmp_path)).collect(), expected)
+
+
 def test_an_empty_table_gives_an_empty_result(spark):
     assert remove_repeated_lines(documents(spark, [])).count() == 0
 
 
 def test_the_query_matches_brute_force(spark, sample_dir):
     rows = read_documents(spark, sample_dir).select("doc_id", "text").collect()
-    assert_same_rows(queries.line_dedup(spark, sample_dir).collect(), plain_dedup(rows, 2))
+    assert_same_rows(queries.line_dedup(spark, sample_dir).collect(), plain_dedup(rows, 1))
