@@ -1,7 +1,8 @@
 """The main text of web pages, by wrappers that are induced from all the pages of each host.
 
 Wrappers can be merged, so every task folds its pages into one for each host and only those are shuffled. They are
-merged in two steps, which keeps a host with a large share of the pages out of any single task.
+merged in two steps, which keeps a host with a large share of the pages out of any single task. What a wrapper has
+no room for is judged by counting, for every host, place and text, the pages that show it; only hashes are shuffled.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import Batches, Columns, map_batches, slices
 from halfstar.llm.corpus import or_empty, stored_result
 from halfstar.llm.dom import parse
-from halfstar.llm.wrappers import Slot, article_text
+from halfstar.llm.wrappers import OpenLeaf, Slot, article_text, open_leaves
 from halfstar.operators.joins import counted, lookup
+from halfstar.storage.scratch import materialize
 
 HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
@@ -46,7 +48,8 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
 
     The wrappers are induced from these pages unless they are given. The text leaves out the host's template, what the
     markup names as menus, headers, footers, sidebars, notices, adverts, forms or comments, and all scripts and styles.
-    Its blocks are joined in page order by single spaces.
+    Its blocks are joined in page order by single spaces. Template that the wrappers do not hold is found by counts over
+    these pages, also if the wrappers are given.
 
     Null HTML is empty, and a page without an article has an empty text. A page of any length or depth is read whole,
     and broken markup as a browser would roughly mend it. A page whose URL is null or names no host, or whose host has
@@ -57,11 +60,31 @@ def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> Dat
     wrappers = induce_wrappers(pages) if wrappers is None else wrappers
     names = F.col("page_id").cast("bigint"), F.col("url").cast("string")
     rows = pages.select(*names, _host(), or_empty("html").alias("html"))
-    wrapped = lookup(rows, host=counted(wrappers, "n_pages"))
-    texts = map_batches(wrapped, _extract, "page_id bigint, url string, text string")
+    wrapped = lookup(rows, host=counted(wrappers, "n_pages")).withColumn("page_key", F.xxhash64("host", "html"))
+    constant = stored_result(pages.sparkSession, partial(_constant_leaves, wrapped))
+    texts = map_batches(lookup(wrapped, page_key=constant), _extract, "page_id bigint, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
+def _constant_leaves(wrapped: DataFrame) -> DataFrame:
+    """For each ``page_key`` that has any, the numbers of the open leaves that are template, as ``constant``.
+
+    A text is template if it fills a place on most of the pages that have the place. So is all of a place that shows at
+    most half as many texts as pages, as a rotating notice does, except for what a marked article alone says there.
+    """
+    hosted = wrapped.where("host IS NOT NULL").select("page_key", "host", "html", "wrapper")
+    schema = "page_key bigint, host string, page bigint, number int, in_article boolean, place string, text string"
+    hashes = {"place": F.xxhash64("host", "place"), "text": F.xxhash64("text")}
+    leaves = materialize(map_batches(hosted, _list_leaves, schema).withColumns(hashes).drop("host"))
+    n_pages, rotates = F.count_distinct("page"), F.expr("2 * count(DISTINCT text) <= count(DISTINCT page) AS rotates")
+    places = materialize(leaves.groupBy("place").agg(n_pages.alias("n_pages"), rotates))
+    recurring = leaves.groupBy("place", "text").agg(n_pages.alias("n")).where("n > 1")
+    template = materialize(recurring.join(places, "place").where("rotates OR 2 * (n - 1) >= n_pages"))
+    by_text = leaves.join(template, ["place", "text"], "left_semi")
+    constant = by_text.unionByName(leaves.where("NOT in_article").join(places.where("rotates"), "place", "left_semi"))
+    return constant.groupBy("page_key").agg(F.collect_set("number").alias("constant"))
+
+
 def _host() -> Column:
     return F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host")
 
@@ -101,9 +124,25 @@ def _fold_wrappers(batches: Batches, finish: bool = False) -> Iterator[Columns]:
     return _fold(((host, Slot.from_json(wrapper)) for host, wrapper in _pairs(batches, "wrapper")), finish)
 
 
+def _load(wrapper: str | None) -> Slot:
+    return Slot.from_json(wrapper) if wrapper else Slot("body")
+
+
+def _list_leaves(batches: Batches) -> Iterator[Columns]:
+    load = lru_cache(OPEN_HOSTS)(_load)
+    for batch in slices(batches, "html", BATCH_BYTES):
+        leaves = [
+            (page["page_key"], page["host"], *leaf)
+            for page in batch.to_pylist()
+            for leaf in open_leaves(parse(page["html"]), load(page["wrapper"]))
+        ]
+        if leaves:
+            yield dict(zip(("page_key", "host", *OpenLeaf._fields), map(list, zip(*leaves))))
+
+
 def _extract(batches: Batches) -> Iterator[Columns]:
-    load = lru_cache(OPEN_HOSTS)(lambda wrapper: Slot.from_json(wrapper) if wrapper else Slot("body"))
+    load = lru_cache(OPEN_HOSTS)(_load)
     for batch in slices(batches, "html", BATCH_BYTES):
-        pages = zip(batch["html"].to_pylist(), batch["wrapper"].to_pylist())
-        texts = [article_text(parse(html), load(wrapper)) for html, wrapper in pages]
+        pages = zip(*(batch[name].to_pylist() for name in ("html", "wrapper", "constant")))
+        texts = [article_text(parse(html), load(wrapper), constant or ()) for html, wrapper, constant in pages]
         yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts}

@@ -2,22 +2,25 @@
 
 Each *slot* of the wrapper gathers what the aligned nodes hold. A slot whose text is constant, or recurs across
 different pages, is template. The slots that vary are content, and the article is the region where most of it lies.
+
+A wrapper travels with every page, so its size is bounded. The leaves that it does not know to be template are listed
+by ``open_leaves``, to be judged by exact counts over all of the site's pages.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from itertools import takewhile
 from typing import NamedTuple
 
 from halfstar.llm.dom import Node
 
-# A template slot shows at most this many different texts on all of a site's pages, as a rotating notice does.
+# A slot remembers at most this many different texts. If it shows more, its leaves are open.
 MAX_TEMPLATE_VALUES = 64
 
 # A wrapper takes up no more slots than this, and of a longer row of siblings only this many at either end, where a
-# template frames it. A node without a slot is judged on its own page alone.
+# template frames it. A leaf without a slot is open, and is compared with those that have the same label path.
 MAX_SLOTS = 1000
 OUTER_SIBLINGS = 32
 
@@ -114,6 +117,16 @@ class Match(NamedTuple):
             yield from child.pairs()
 
 
+class OpenLeaf(NamedTuple):
+    """A leaf with its page's fingerprint and its ``number`` there. Its ``place`` is its slot or else its label path."""
+
+    page: int
+    number: int
+    in_article: bool
+    place: str
+    text: str
+
+
 def match_trees(slot: Slot, node: Node | Slot) -> Match:
     """The largest alignment of two trees that keeps labels, parents and order. An equal text counts as one more node.
 
@@ -134,12 +147,28 @@ def match_trees(slot: Slot, node: Node | Slot) -> Match:
     return Match(slot, node, best[-1][0] + 1 + (not slot.values.isdisjoint(node.values)), best[-1][1])
 
 
-def article_text(root: Node, wrapper: Slot) -> str:
-    """The text of a page's content slots within its main region, and its headline, given the finished wrapper."""
+def open_leaves(root: Node, wrapper: Slot) -> Iterator[OpenLeaf]:
+    """The leaves that are not template by the wrapper. Pages that differ only in marked furniture are the same page."""
+    slots = dict(match_trees(wrapper, root).pairs())
+    places = {slot: str(number) for number, slot in enumerate(wrapper.walk())}
+    leaves = _unmarked_leaves(root)
+    page = hash(tuple(value for leaf in leaves for value in leaf.values))
+    for number, leaf in enumerate(leaves):
+        if _is_open(leaf, slots):
+            place = places[slots[leaf]] if leaf in slots else " ".join(node.label for node in leaf.ancestors())
+            yield OpenLeaf(page, number, _is_in_article(leaf), place, leaf.text)
+
+
+def article_text(root: Node, wrapper: Slot, constant: Iterable[int] = ()) -> str:
+    """The text of a page's content slots within its main region, and its headline, given the finished wrapper.
+
+    ``constant`` has the numbers of the open leaves that turned out to be template.
+    """
     slots = dict(match_trees(wrapper, root).pairs())
     leaves = _unmarked_leaves(root)
-    varying = [leaf for leaf in leaves if leaf not in slots or not leaf.values <= slots[leaf].values]
-    in_article = {leaf for leaf in leaves if any(node.kind.is_article for node in leaf.ancestors())}
+    template = {leaves[number] for number in constant}
+    varying = [leaf for leaf in leaves if _is_open(leaf, slots) and leaf not in template]
+    in_article = {leaf for leaf in leaves if _is_in_article(leaf)}
     # A marked article in which nothing varies has been published twice; it is still the article.
     marked = [leaf for leaf in varying if leaf in in_article] or [leaf for leaf in leaves if leaf in in_article]
     content = marked or varying
@@ -160,6 +189,14 @@ def article_text(root: Node, wrapper: Slot) -> str:
     return " ".join(leaf.text for leaf in leaves if leaf in kept)
 
 
+def _is_open(leaf: Node, slots: dict[Node, Slot]) -> bool:
+    return leaf not in slots or not leaf.values <= slots[leaf].values
+
+
+def _is_in_article(leaf: Node) -> bool:
+    return any(node.kind.is_article for node in leaf.ancestors())
+
+
 def _outer(siblings: list[Node]) -> list[Node]:
     return siblings[:OUTER_SIBLINGS] + siblings[OUTER_SIBLINGS:][-OUTER_SIBLINGS:]
 

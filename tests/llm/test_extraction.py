@@ -11,7 +11,7 @@ from halfstar.llm import queries
 from halfstar.llm.corpus import PAGES, read_pages
 from halfstar.llm.dom import parse
 from halfstar.llm.extraction import extract_articles, induce_wrappers
-from halfstar.llm.wrappers import Slot, article_text, match_trees
+from halfstar.llm.wrappers import MAX_SLOTS, Slot, article_text, match_trees
 from halfstar.sources.tables import small_table
 from tests.llm.samples import prose, with_clashes
 from tests.support import assert_same_rows
@@ -121,6 +121,34 @@ def test_wrappers_merged_across_partitions_serve_odd_rows_and_later_pages(spark,
     assert extract_articles(table([])).count() == 0
 
 
+def test_template_is_found_beyond_what_a_wrapper_holds(spark):
+    def notice(seed):
+        return f"<div class=b>{prose(('notice', seed), 80)}</div>"
+
+    def grid(depth):
+        return f"<div>{grid(depth - 1)}</div>" * 4 if depth else ""
+
+    crowd, gaps = "".join(f"<div class=x{name}>{grid(3)}</div>" for name in "abcdefghijklm"), "<figure></figure>" * 40
+    assert crowd.count("<div") > MAX_SLOTS
+    sites = {
+        "mostly-constant": [notice(n if n < 70 else "usual") for n in range(300)],
+        "rotating": [notice(n % 70) for n in range(210)],
+        "wide": [gaps + notice(0) + gaps] * 4,
+        "crowded": [crowd + notice(0)] * 4,
+    }
+    cases = [
+        ((n, f"//{site}.example.org", f"{frame}<div class=a>{prose(n, 12)}</div>"), prose(n, 12))
+        for site, frames in sites.items()
+        for n, frame in enumerate(frames)
+    ]
+    for n in range(300):
+        body = prose(n, 12) if n < 70 else "Log in to read on"
+        html = f"<article><h1>Story {n}</h1><p>{body}</article>"
+        cases.append(((n, "//walled.example.org", html), f"Story {n} {body}" if n < 70 else f"Story {n}"))
+    result = extract_articles(small_table(spark, [row for row, _ in cases], PAGES).repartition(3))
+    assert_same_rows(result.collect(), [(*row[:2], text, len(text)) for row, text in cases])
+
+
 def test_the_query_gives_the_text_of_each_article_element(spark, sample_dir):
     def article(html):
         return " ".join(unescape(re.sub("<[^>]*>", " ", re.search("(?s)<article>.*</article>", html)[0])).split())
