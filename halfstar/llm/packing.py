@@ -26,7 +26,7 @@ WINDOW = 2048
 END_ID = 1
 PAD_ID = 0
 
-# The schedule has a row and a column for each queue, so this bounds its size.
+# The schedule has a row and a column for each queue. Unless weights name them, only this many sources get their own.
 MAX_QUEUES = 256
 
 SHARDS_PER_PARTITION = 4
@@ -51,15 +51,16 @@ def pack_documents(
 
     ``weights`` gives each source's target share of the tokens. Sources that it does not name, and a null source,
     share one queue with the weight of the key None, or else zero. No token is dropped: when a source runs dry the
-    others fill its share, and sources of weight zero come last. Without weights, the largest ``MAX_QUEUES`` sources
-    and the rest are mixed as they occur in the whole corpus, so that all last until the end.
+    others fill its share, and sources of weight zero come last. Without weights, the sources are mixed as they occur
+    in the whole corpus, so that all last until the end, and those after the largest ``MAX_QUEUES`` share a queue. Each
+    source in a shared queue is spread evenly over it, and so keeps its share as nearly as whole documents allow.
 
     Every row is packed, whatever its length and also if it is repeated or its id null. Each ends with ``end_id``,
     which is all there is to a null or empty text. The result depends on neither row order nor partitioning; other
     columns are ignored, and an empty table gives no pieces.
     """
-    if weights is not None and (len(weights) > MAX_QUEUES or any(weight < 0 for weight in weights.values())):
-        raise ValueError(f"expected at most {MAX_QUEUES} weights, none of them negative")
+    if weights is not None and any(weight < 0 for weight in weights.values()):
+        raise ValueError("weights must not be negative")
     spark = documents.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     stored_type = np.min_scalar_type(max(batch_tokenizer(definition).n_ids - 1, end_id))
@@ -80,7 +81,7 @@ def pack_documents(
     totals = [sizes.get(queue, 0) for queue in range(len(sources) + 1)]
     shares = totals if weights is None else [weights.get(name, 0) for name in [None, *sources]]
     return map_batches(
-        _line_up(queued),
+        _line_up(_interleave_shared(queued), "queue").select("doc_id", "source", "queue", "position", "ids"),
         partial(_cut, Schedule.plan(totals, shares, window), window, stored_type),
         "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
         "sequence_id bigint, offset bigint, token_bytes binary",
@@ -115,16 +116,32 @@ def _largest_sources(tokens: DataFrame) -> list[str]:
     return sorted(row.source for row in sizes.orderBy(F.desc("n"), "source").limit(MAX_QUEUES).collect())
 
 
-def _line_up(queued: DataFrame) -> DataFrame:
-    """Add ``position``: the tokens ahead of a document in its queue. A shard is a range of the draws."""
-    shard_bits = (SHARDS_PER_PARTITION * shuffle_partitions(queued.sparkSession)).bit_length()
-    sharded = queued.withColumn("shard", F.shiftright("draw", 64 - shard_bits))
-    shards = sharded.groupBy("queue", "shard").agg(F.sum("doc_tokens").alias("n"))
-    shard_start = F.sum("n").over(Window.partitionBy("queue").orderBy("shard")) - F.col("n")
-    in_shard = Window.partitionBy("queue", "shard").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+def _interleave_shared(queued: DataFrame) -> DataFrame:
+    """In the shared queue, make each ``draw`` tell how far through the tokens of its own source the document lies.
+
+    That is taken at a random point of the document, so that sources of few documents do not all meet in the middle.
+    """
+    shared = queued.where("queue = 0").withColumn("member", F.xxhash64("source"))
+    totals = shared.groupBy("member").agg(F.sum("doc_tokens").alias("total"))
+    if totals.count() < 2:
+        return queued
+    within = F.xxhash64("draw") / 2.0**64 + 0.5
+    progress = (F.col("position") + within * F.col("doc_tokens")) / F.col("total")
+    draw = F.shiftleft(F.least(F.floor(progress * 2**53), F.lit(2**53 - 1)) - 2**52, 11)
+    spread = _line_up(shared, "member").join(totals, "member").withColumn("draw", draw).select(queued.columns)
+    return queued.where("queue > 0").unionByName(stored_result(queued.sparkSession, lambda: spread))
+
+
+def _line_up(rows: DataFrame, line: str) -> DataFrame:
+    """Add ``position``: the tokens ahead of a document with the same ``line``. A shard is a range of the draws."""
+    shard_bits = (SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
+    sharded = rows.withColumn("shard", F.shiftright("draw", 64 - shard_bits))
+    shards = sharded.groupBy(line, "shard").agg(F.sum("doc_tokens").alias("n"))
+    shard_start = F.sum("n").over(Window.partitionBy(line).orderBy("shard")) - F.col("n")
+    in_shard = Window.partitionBy(line, "shard").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     position = F.col("shard_start") + F.sum("doc_tokens").over(in_shard) - F.col("doc_tokens")
-    started = sharded.join(shards.withColumn("shard_start", shard_start), ["queue", "shard"], "left")
-    return started.select("doc_id", "source", "queue", position.alias("position"), "ids")
+    started = sharded.join(shards.withColumn("shard_start", shard_start), [line, "shard"], "left")
+    return started.select(*rows.columns, position.alias("position"))
 
 
 def _cut(schedule: Schedule, window: int, stored_type: np.dtype, batches: Batches) -> Iterator[Columns]:

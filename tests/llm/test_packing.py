@@ -122,6 +122,27 @@ def test_odd_rows_and_more_sources_than_queues_are_packed_and_assembled(spark, p
     assert [each for row in sequences for each in row.input_ids] == stream + [0] * (-len(stream) % 2048)
 
 
+def test_sources_that_share_a_queue_keep_their_shares(spark, path, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
+    sizes = {"a": 200, "b": 100, None: 100}
+    rows = [(n, "one two three", source) for n, source in enumerate(Counter(sizes | {"large": 300}).elements())]
+    pieces = pack_documents(documents(spark, rows), path, window=64).orderBy("sequence_id", "offset").collect()
+    assert_packs(pieces, rows, tokenizer, 64)
+
+    so_far = Counter()
+    for piece in (piece for piece in pieces if piece.source in sizes):
+        so_far[piece.source] += piece.length / piece.doc_tokens
+        assert all(abs(so_far[source] - so_far.total() * size / 400) <= 2 for source, size in sizes.items())
+
+
+def test_any_number_of_sources_can_have_weights(spark, path, tokenizer):
+    weights = {f"source{n}": 1 + n % 2 for n in range(300)}
+    rows = [(n, "one two three", source) for n, source in enumerate(weights)]
+    pieces = pack_documents(documents(spark, rows), path, weights, window=450).collect()
+    assert_packs(pieces, rows, tokenizer, 450)
+    assert {piece.source: piece.length for piece in pieces if piece.sequence_id == 0} == weights
+
+
 def test_an_empty_table_has_no_pieces_and_a_power_of_two_no_padding(spark, path):
     assert pack_documents(documents(spark, []), path).count() == 0
     four_ends = pack_documents(documents(spark, [(n, None) for n in range(4)]), path)
