@@ -10,7 +10,7 @@ from halfstar.llm import queries
 from halfstar.session import build_session
 from halfstar.storage.stored import StoredTable
 
-JOBS = {name: job for name, job in vars(queries).items() if inspect.getmodule(job) is queries and callable(job)}
+JOBS = {name: job for name, job in vars(queries).items() if inspect.getmodule(job) is queries and name[0] != "_"}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

@@ -19,6 +19,8 @@ from halfstar.storage.scratch import materialize, read_back, scratch_folder, scr
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
+BENCHMARK = "item_id bigint, text string"
+EMBEDDINGS = "vec_id bigint, embedding array<float>, label int"
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,6 +56,14 @@ def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CONVERSATIONS).parquet(table_path(data_dir, "conversations"))
 
 
+def read_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(BENCHMARK).parquet(table_path(data_dir, "benchmark"))
+
+
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spark.read.schema(EMBEDDINGS).parquet(table_path(data_dir, "embeddings"))
+
+
 def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

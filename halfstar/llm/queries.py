@@ -6,10 +6,12 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import WORD, read_conversations, read_documents, read_pages
+from halfstar.llm.corpus import WORD, read_benchmark, read_conversations, read_documents, read_embeddings, read_pages
 from halfstar.llm.extraction import extract_articles
 from halfstar.llm.hash_index import find_exact_copies
 from halfstar.llm.jaccard import find_near_copies
+from halfstar.llm.lexical_search import TERM, search
+from halfstar.llm.mixing import Corpus
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import assess_quality
 from halfstar.llm.quotations import build_conversations
@@ -18,10 +20,17 @@ from halfstar.llm.repeated_spans import find_repeated_spans
 from halfstar.llm.suffix_tree import SuffixTree
 from halfstar.llm.tokenizing import tokenizer_file
 from halfstar.llm.unigram import UnigramModel, decode_documents, encode_documents
+from halfstar.llm.vector_codes import Codebooks
+from halfstar.operators.joins import counted, lookup
+from halfstar.operators.ordering import number_rows
+from halfstar.storage.scratch import materialize
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# The sources, in order of their names, take these weights in turn.
+SOURCE_WEIGHTS = [5, 2, 1]
+
 _LOWERED = f"""
     SELECT doc_id, translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}') AS text FROM documents
 """
@@ -127,3 +136,53 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.expr("crc32(string(doc_id)) % 7 <=> 2")
     scores = SuffixTree.train(documents.where(~held_out)).score(documents)
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def ranked_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each benchmark item, the ten documents that match its terms best."""
+    return search(read_documents(spark, data_dir), read_benchmark(spark, data_dir))
+
+
+def _terms_sql(table: str, name: str) -> str:
+    lowered = f"translate(text, '{ascii_uppercase}', '{ascii_lowercase}')"
+    terms = f"SELECT {name}, unnest(regexp_extract_all({lowered}, '{TERM}')) AS term FROM {table}"
+    return f"SELECT {name}, term, count(*) AS tf FROM ({terms}) GROUP BY ALL"
+
+
+RANKED_SEARCH_SQL = f"""
+WITH postings AS ({_terms_sql("documents", "doc_id")}),
+asked AS ({_terms_sql("benchmark", "item_id")}),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+corpus AS (SELECT count(*) AS n_documents, sum(n) AS n_terms FROM lengths),
+relative_lengths AS (SELECT doc_id, 25 + 75 * n * n_documents // n_terms AS m FROM lengths, corpus),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * n_documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, n_documents
+),
+scores AS (
+    SELECT item_id, doc_id, sum(asked.tf * w * (1000000000 * p.tf // (1000 * p.tf + 8 * m)))::BIGINT AS score
+    FROM asked JOIN weights USING (term) JOIN postings p USING (term) JOIN relative_lengths USING (doc_id) GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words a mix takes that is as large as the corpus and reads no source over 3 times."""
+    corpus = Corpus.measure(read_documents(spark, data_dir))
+    sources = number_rows(corpus.sources, [F.asc_nulls_last("source")], "place")
+    weight = F.lit(SOURCE_WEIGHTS)[((F.col("place") - 1) % len(SOURCE_WEIGHTS)).cast("int")]
+    return corpus.mix(sources.select("source", weight.alias("weight"))).repetitions()
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's 16-byte code with its error, and the error of all the embeddings with its label."""
+    vectors = read_embeddings(spark, data_dir)
+    books = Codebooks.train(vectors)
+    label_key = F.coalesce(F.col("label").cast("string"), F.lit(""))
+    codes = materialize(books.encode(vectors, keep=("label",))).withColumn("label_key", label_key)
+    labels = materialize(codes.groupBy("label_key").agg(F.sum("error").alias("label_error"), F.count("*").alias("n")))
+    return lookup(codes, label_key=counted(labels)).selectExpr(
+        "vec_id", "lower(hex(code)) AS code", "error", "label_error", f"'{books.sha256}' AS codebooks_sha256", "label"
+    )

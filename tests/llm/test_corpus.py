@@ -30,6 +30,6 @@ def test_the_sessions_settings_are_back_after_a_failure_in_nested_workspaces(spa
 
 
 def test_the_command_line_writes_a_jobs_result(spark, sample_dir, tmp_path):
-    assert len(command_line.JOBS) == 10
+    assert len(command_line.JOBS) == 13
     command_line.main(["quality_rules", "--data-dir", sample_dir, "--output-dir", str(tmp_path)])
     assert StoredTable(spark, f"{tmp_path}/quality_rules").latest().count() == read_documents(spark, sample_dir).count()
