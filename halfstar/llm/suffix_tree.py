@@ -1,51 +1,39 @@
 """A probabilistic suffix tree (Ron, Singer and Tishby, 1996) over words, and the scoring of texts by it.
 
-The symbols are the words, with A to Z in lower case, and an end of text. A *state* is a context of up to
-``max_depth`` words. Its parent is the same context without the oldest word, and the root is the empty context. The
-tree grows one level for each pass over the corpus: frequent contexts become candidates, and a candidate is retained if
-its next symbol is distributed differently enough from its parent's, or if one of its descendants is retained.
+A *state* is a context of up to ``max_depth`` words. Its parent is the same context without the oldest word, and the
+root is the empty context. The tree grows one level for each pass over the corpus: frequent contexts become candidates,
+and a candidate is retained if its next symbol is distributed differently enough from its parent's, or if one of its
+descendants is retained.
 
 The root gives each symbol ``(c + 1) / (N + V + 1)``, which leaves one share for all unknown words. Every other state
 takes ``discount`` off each of its counts, and spreads what that frees, its *backoff*, as its parent does. A symbol is
-scored in the state of the longest suffix of what precedes it. Words and contexts are known by 64-bit fingerprints.
+scored in the state of the longest suffix of what precedes it.
+
+That probability is the product of the backoffs of the states from the root down, and of the symbol's *gain* in each.
+A backoff does not depend on the symbol, so it is charged one token early, to the n-gram that spells its state. All
+that a token adds to a score then belongs to the n-grams that end with it, and ``ngram_sums`` fetches it in one lookup.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import accumulate
-from typing import NamedTuple
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import bounds_of, lists
-from halfstar.llm.batches import Batches, Columns, map_batches, slices
 from halfstar.llm.corpus import numbered, or_empty, stored_result, workspace
-from halfstar.llm.hashing import MIX_FIRST, word_fingerprints
-from halfstar.llm.key_filter import KeyFilter
+from halfstar.llm.ngram_sums import sum_terms
+from halfstar.llm.ngrams import END_SYMBOL, ROOT, count_symbols, count_transitions, extended
 from halfstar.sources.tables import small_table
 from halfstar.storage.scratch import materialize, scratch_folder
 from halfstar.storage.stored import StoredTable, tag_of
 
-ROOT = 0
-END_SYMBOL = MIX_FIRST
-
-# At most this many of the most frequent states and transitions are sent to every executor. A join finds the others.
-RESIDENT_STATES = 2**18
-RESIDENT_TRANSITIONS = 2**20
-
-# That join is made for one part of the keys after another, so that only one part's shuffle is on disk at a time.
-JOIN_PARTS = 4
-
-BATCH_BYTES = 2**22
+# At most this many of the most frequent states and transitions are sent to every executor. The others are sharded.
+RESIDENT_STATES = 2**17
+RESIDENT_TRANSITIONS = 2**18
 
-STATES = "context bigint, parent bigint, depth int, n bigint, log_backoff double, divergence double"
+STATES = "context bigint, parent bigint, path array<bigint>, depth int, n bigint, log_backoff double, divergence double"
 
 
 @dataclass(frozen=True)
@@ -67,9 +55,10 @@ class TreeParameters:
 class SuffixTree:
     """A stored model.
 
-    ``states`` has each retained ``context`` with its ``parent``, ``depth``, count ``n``, ``log_backoff`` and
-    ``divergence``. ``transitions`` has a ``context`` and a ``symbol``, their count ``n``, the smoothed ``probability``,
-    and ``log_gain``: by how much that exceeds the backoff's share of it. Logarithms are to base 10.
+    ``states`` has each retained ``context`` with its ``parent``, the ``path`` of contexts from the root down to it, its
+    ``depth``, count ``n``, ``log_backoff`` and ``divergence``. ``transitions`` has a ``context`` with its ``path`` and
+    a ``symbol``, their count ``n``, the smoothed ``probability``, and ``log_gain``: by how much that exceeds the
+    backoff's share of it. Words and contexts are known by 64-bit fingerprints, and logarithms are to base 10.
     """
 
     states: DataFrame
@@ -79,7 +68,11 @@ class SuffixTree:
     def train(
         cls, documents: DataFrame, parameters: TreeParameters = TreeParameters(), folder: str | None = None
     ) -> "SuffixTree":
-        """Learn from every whole ``text``, a null one being empty, and store the model in ``folder`` or scratch."""
+        """Learn from every ``text``, and store the model in ``folder`` or scratch.
+
+        A null or empty text is just its end, a text of any length is read whole, and a repeated row counts each time.
+        Nothing is ranked, so there are no ties. Other columns are ignored, and an empty table gives the root alone.
+        """
         spark = documents.sparkSession
         folder = folder or scratch_folder(spark, "tree")
         with workspace(spark):
@@ -108,71 +101,60 @@ class SuffixTree:
         def build() -> DataFrame:
             root = self.states.where("depth = 0").first()
             states = self.states.where("depth > 0").selectExpr(
-                "context AS key", "n", "log_backoff AS term", "false AS at_root", "true AS is_state"
+                "n", "slice(path, 2, depth) AS suffixes", "log_backoff AS term", "false AS at_root", "true AS is_state"
             )
-            transitions = self.transitions.selectExpr(
-                "context ^ symbol AS key", "n", "log_gain AS term", f"context = {ROOT} AS at_root", "false AS is_state"
+            transitions = self.transitions.withColumn("suffixes", _suffixes()).selectExpr(
+                "n", "suffixes", "log_gain AS term", f"context = {ROOT} AS at_root", "false AS is_state"
             )
-            backoffs, other_states = _split(states, RESIDENT_STATES)
-            gains, other_transitions = _split(transitions, RESIDENT_TRANSITIONS)
-            model = documents.sparkSession.sparkContext.broadcast((backoffs, gains))
-            walk = partial(_score, model, self.states.agg(F.max("depth")).first()[0])
-            schema = (
-                "row_id bigint, doc_id bigint, n_tokens bigint, n_known bigint, n_steps bigint, "
-                "base_gain double, context_gain double"
-            ) + "".join(f", missing_{part} array<bigint>" for part in range(JOIN_PARTS))
-            sums = materialize(map_batches(numbered(documents).drop("row"), walk, schema))
-            more = _sum_missing(sums, other_states.unionByName(other_transitions))
-            base = F.col("n_tokens") * float(root.log_backoff) + F.expr("base_gain + coalesce(more_base, 0)")
-            return sums.join(more, "row_id", "left").select(
+            # One bar for both keeps the two roles of an n-gram together, and its suffixes resident if it is.
+            bar = max(_resident_count(states, RESIDENT_STATES), _resident_count(transitions, RESIDENT_TRANSITIONS))
+            ngrams, is_resident = states.unionByName(transitions), F.col("n") >= bar
+            resident, others = ngrams.where(is_resident).drop("n"), ngrams.where(~is_resident).drop("n")
+            max_length = self.states.agg(F.max("depth")).first()[0] + 1
+            base = F.col("n_tokens") * float(root.log_backoff) + F.col("base_gain")
+            return sum_terms(numbered(documents).drop("row"), resident, others, max_length).select(
                 "doc_id",
                 "n_tokens",
-                F.expr("n_known + coalesce(more_known, 0) AS n_known"),
+                F.col("n_known").cast("bigint"),
                 F.lit(int(root.n)).cast("bigint").alias("train_tokens"),
                 base.alias("base_score"),
-                (base + F.expr("context_gain + coalesce(more_context, 0)")).alias("score"),
-                F.expr("(n_steps + coalesce(more_steps, 0)) / n_tokens AS mean_depth"),
+                (base + F.col("context_gain")).alias("score"),
+                F.expr("n_steps / n_tokens AS mean_depth"),
             )
 
         return stored_result(documents.sparkSession, build)
 
 
-class _Terms(NamedTuple):
-    """What executors hold of a table: the ``key`` and ``term`` of its resident rows, and a filter of the other keys."""
-
-    resident: pd.DataFrame
-    others: KeyFilter
-
-
 def _grow(texts: DataFrame, parameters: TreeParameters) -> tuple[DataFrame, DataFrame]:
     """The retained states and their transitions."""
     spark = texts.sparkSession
-    counts = materialize(_count_transitions(texts, None, 0))
+    counts = materialize(count_symbols(texts))
     n_tokens, n_symbols = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     n_shares = n_tokens + n_symbols + 1
-    root = small_table(spark, [(ROOT, None, 0, n_tokens, -math.log10(n_shares), 0.0)], STATES)
-    at_root = counts.selectExpr("*", f"(n + 1) / {n_shares} AS probability", "log10(n + 1) AS log_gain")
+    root = small_table(spark, [(ROOT, None, [ROOT], 0, n_tokens, -math.log10(n_shares), 0.0)], STATES)
+    at_root = counts.selectExpr(
+        "*", f"(n + 1) / {n_shares} AS probability", "log10(n + 1) AS log_gain", f"array({ROOT}L) AS path"
+    )
 
-    levels, transitions = [], at_root
-    is_candidate = (F.col("n") >= parameters.min_context_count) & (F.col("symbol") != int(END_SYMBOL.view(np.int64)))
+    is_candidate = (F.col("n") >= parameters.min_context_count) & (F.col("symbol") != END_SYMBOL)
+    levels, transitions, spelling = [], at_root, at_root.where(is_candidate)
     for depth in range(1, parameters.max_depth + 1):
-        parent = _extended("parent") if depth > 1 else F.lit(ROOT).cast("bigint")
-        described = _extended("context").alias("context"), parent.alias("parent"), F.lit(depth).alias("depth")
-        candidates = materialize(transitions.where(is_candidate).select(*described, F.col("n").alias("context_count")))
+        paths = spelling.select(F.array_prepend(_suffixes(), F.lit(ROOT).cast("bigint")).alias("path"), "n")
+        described = f"path[{depth}] AS context", f"path[{depth - 1}] AS parent", f"{depth} AS depth"
+        candidates = materialize(paths.selectExpr("*", *described))
         if candidates.isEmpty():
             break
-        wanted = spark.sparkContext.broadcast(KeyFilter.of(candidates, "context"))
-        counts = _count_transitions(texts, wanted, depth)
+        counts = materialize(count_transitions(texts, n_tokens, candidates, depth, parameters.min_transition_count))
         transitions, tested = _smooth_and_test(counts, candidates, transitions, parameters)
-        wanted.unpersist()
         levels.append((tested, transitions))
+        spelling = transitions.where(is_candidate).join(candidates.select("context", "path"), "context")
 
     states, kept = [root], [at_root]
     ancestors = small_table(spark, [], "context bigint, is_ancestor boolean")
     for tested, transitions in reversed(levels):
         retained = tested.join(ancestors, "context", "left").where("diverges OR is_ancestor")
         states.append(materialize(retained.select(root.columns)))
-        kept.append(transitions.join(states[-1], "context", "left_semi").select(at_root.columns))
+        kept.append(transitions.join(states[-1].select("context", "path"), "context"))
         ancestors = states[-1].selectExpr("parent AS context", "true AS is_ancestor").distinct()
     return reduce(DataFrame.unionByName, states), reduce(DataFrame.unionByName, kept)
 
@@ -185,151 +167,42 @@ def _smooth_and_test(
     The test is on the Kullback-Leibler divergence. It must reach ``min_divergence``, and over all occurrences of the
     context it must gain more than one nat for each transition that it takes (Akaike's criterion).
     """
-    frequent = materialize(counts.where(F.col("n") >= parameters.min_transition_count))
-    totals = frequent.groupBy("context").agg(F.sum("n").alias("n_taken"), F.count("*").alias("n_transitions"))
-    backoff = 1 - (F.col("n_taken") - parameters.discount * F.col("n_transitions")) / F.col("context_count")
+    totals = counts.groupBy("context").agg(F.sum("n").alias("n_taken"), F.count("*").alias("n_transitions"))
+    backoff = 1 - (F.col("n_taken") - parameters.discount * F.col("n_transitions")) / F.col("n")
     contexts = materialize(candidates.join(totals, "context").withColumn("backoff", backoff))
 
+    shares = contexts.selectExpr("context", "parent", "n AS context_count", "backoff")
     inherited = parents.selectExpr("context AS parent", "symbol", "probability AS inherited")
     own = (F.col("n") - parameters.discount) / F.col("context_count")
     gain = "log10(probability / (backoff * inherited)) AS log_gain"
     smoothed = materialize(
-        frequent.join(contexts, "context")
-        .join(inherited, ["parent", "symbol"])
+        counts.join(shares.hint("shuffle_hash"), "context")
+        .join(inherited, ["symbol", "parent"])
         .withColumn("probability", own + F.col("backoff") * F.col("inherited"))
-        .selectExpr("context", "parent", "symbol", "n", "inherited", "probability", gain)
+        .selectExpr("context", "symbol", "n", "inherited", "probability", gain)
     )
 
     sums = smoothed.groupBy("context").agg(
         F.expr("sum(probability * ln(probability / inherited)) AS own_part"), F.expr("1 - sum(inherited) AS unseen")
     )
     divergence = F.expr("own_part + backoff * unseen * ln(backoff)")
-    pays = divergence * F.col("context_count") > F.col("n_transitions")
+    pays = divergence * F.col("n") > F.col("n_transitions")
     states = contexts.join(sums, "context").select(
-        *("context", "parent", "depth", F.col("context_count").alias("n"), F.log10("backoff").alias("log_backoff")),
+        *candidates.columns,
+        F.log10("backoff").alias("log_backoff"),
         divergence.alias("divergence"),
         ((divergence >= parameters.min_divergence) & pays).alias("diverges"),
     )
     return smoothed.drop("inherited"), states
 
 
-def _count_transitions(texts: DataFrame, wanted: Broadcast | None, depth: int) -> DataFrame:
-    """The counts of all the contexts of a depth that pass the ``wanted`` filter, if there is one."""
-    counts = map_batches(texts, partial(_count, wanted, depth), "context bigint, symbol bigint, n bigint")
-    return counts.groupBy("context", "symbol").agg(F.sum("n").alias("n"))
-
-
-def _split(terms: DataFrame, n_resident: int) -> tuple[_Terms, DataFrame]:
-    """What is sent to the executors, and the rows that are left to a join."""
-    is_resident = F.col("n") >= _least_resident_count(terms, n_resident)
-    resident, others = terms.where(is_resident).select("key", "term"), terms.where(~is_resident)
-    return _Terms(resident.toArrow().to_pandas(), KeyFilter.of(others, "key")), others
-
-
-def _sum_missing(sums: DataFrame, others: DataFrame) -> DataFrame:
-    """For each ``row_id``, what the states and transitions that are not resident add to its sums."""
-
-    def sum_part(part: int) -> DataFrame:
-        asked = sums.select("row_id", F.explode(f"missing_{part}").alias("key"))
-        found = asked.join(others.where(F.pmod("key", JOIN_PARTS) == part).hint("shuffle_hash"), "key")
-        return found.groupBy("row_id").agg(
-            F.count_if("at_root").alias("more_known"),
-            F.count_if("is_state").alias("more_steps"),
-            F.expr("sum(term) FILTER (WHERE at_root) AS more_base"),
-            F.expr("sum(term) FILTER (WHERE NOT at_root) AS more_context"),
-        )
+def _suffixes() -> Column:
+    """The keys of a transition's symbol alone, and after more and more of its context."""
+    return F.transform("path", lambda context: extended(context, F.col("symbol")))
 
-    parts = reduce(DataFrame.unionByName, [materialize(sum_part(part)) for part in range(JOIN_PARTS)])
-    return parts.groupBy("row_id").agg(*(F.sum(name).alias(name) for name in parts.columns[1:]))
 
-
-def _least_resident_count(terms: DataFrame, n_resident: int) -> Column:
+def _resident_count(ngrams: DataFrame, n_resident: int) -> int:
     """The least power of two that the counts of at most ``n_resident`` rows reach."""
-    sizes = sorted(terms.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True)
+    sizes = sorted(ngrams.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True)
     totals = accumulate(size for _, size in sizes)
-    return F.lit(next((2**bits for (bits, _), total in zip(sizes, totals) if total > n_resident), 1))
-
-
-def _extend(contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    """The fingerprint of each context followed by a symbol."""
-    joined = (contexts ^ symbols).view(np.uint64)
-    return (joined << 1 | joined >> 63).view(np.int64)
-
-
-def _extended(context: str) -> Column:
-    """``_extend`` for a column of contexts and the column ``symbol``."""
-    return F.expr(f"shiftleft({context} ^ symbol, 1) | shiftrightunsigned({context} ^ symbol, 63)")
-
-
-def _symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    words, bounds = word_fingerprints(texts)
-    return np.insert(words, bounds[1:], END_SYMBOL).view(np.int64), bounds + np.arange(len(bounds))
-
-
-def _contexts(symbols: np.ndarray, depth: int) -> np.ndarray:
-    """The context of each symbol. One that reaches back into another text holds an end, as no state does."""
-    contexts = np.full(len(symbols), ROOT)
-    for _ in range(depth):
-        contexts = np.roll(_extend(contexts, symbols), 1)
-    return contexts
-
-
-def _count(wanted: Broadcast | None, depth: int, batches: Batches) -> Iterator[Columns]:
-    for batch in slices(batches, "text", BATCH_BYTES):
-        symbols, _ = _symbols(batch["text"])
-        contexts = _contexts(symbols, depth)
-        at = np.flatnonzero(wanted.value.may_hold(contexts)) if wanted else np.arange(len(symbols))
-        codes, keys = pd.factorize(contexts[at] ^ symbols[at])
-        examples = np.empty(len(keys), np.int64)
-        examples[codes] = at
-        yield {"context": contexts[examples], "symbol": symbols[examples], "n": np.bincount(codes)}
-
-
-def _score(model: Broadcast, max_depth: int, batches: Batches) -> Iterator[Columns]:
-    """Walk each token from the root down to its longest state, adding the backoff and any gain at every step.
-
-    The keys of the states and transitions that may exist but are not resident are returned as missing, and the
-    walk goes on. If such a context is no state, then neither is any below it, so the join adds nothing for them.
-    """
-    backoffs, gains = model.value
-    # A key that is not found has index -1, and so a term of zero.
-    state_index, log_backoffs = pd.Index(backoffs.resident.key), np.append(backoffs.resident.term, 0.0)
-    key_index, log_gains = pd.Index(gains.resident.key), np.append(gains.resident.term, 0.0)
-    for batch in slices(batches, "text", BATCH_BYTES // 4):
-        symbols, bounds = _symbols(batch["text"])
-        texts = np.repeat(np.arange(len(batch)), np.diff(bounds))
-        per_text = partial(np.bincount, minlength=len(batch))
-        found = key_index.get_indexer(symbols)
-        sums = {"n_known": per_text(texts[found >= 0]), "base_gain": per_text(texts, log_gains[found])}
-        n_steps, context_gain = np.zeros(len(batch), np.int64), np.zeros(len(batch))
-        open_gain = (found < 0) & gains.others.may_hold(symbols)
-        missing, askers, at = [symbols[open_gain]], [texts[open_gain]], np.arange(len(symbols))
-        for depth in range(1, max_depth + 1):
-            contexts = _contexts(symbols, depth)
-            state = state_index.get_indexer(contexts[at])
-            open_state = (state < 0) & backoffs.others.may_hold(contexts[at])
-            n_steps += per_text(texts[at[state >= 0]])
-            context_gain += per_text(texts[at], log_backoffs[state])
-            missing.append(contexts[at[open_state]])
-            askers.append(texts[at[open_state]])
-
-            at = at[(state >= 0) | open_state]
-            keys = contexts[at] ^ symbols[at]
-            found = key_index.get_indexer(keys)
-            open_gain = (found < 0) & gains.others.may_hold(keys)
-            context_gain += per_text(texts[at], log_gains[found])
-            missing.append(keys[open_gain])
-            askers.append(texts[at[open_gain]])
-        missing, askers = np.concatenate(missing), np.concatenate(askers)
-        parts = missing % JOIN_PARTS
-        for part in range(JOIN_PARTS):
-            at = np.flatnonzero(parts == part)
-            by_text = at[np.argsort(askers[at], kind="stable")]
-            sums[f"missing_{part}"] = lists(missing[by_text], bounds_of(per_text(askers[at])))
-        yield sums | {
-            "row_id": batch["row_id"],
-            "doc_id": batch["doc_id"],
-            "n_tokens": np.diff(bounds),
-            "n_steps": n_steps,
-            "context_gain": context_gain,
-        }
+    return next((2**bits for (bits, _), total in zip(sizes, totals) if total > n_resident), 1)

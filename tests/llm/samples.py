@@ -13,7 +13,8 @@ from halfstar.sources.tables import small_table
 # Names that the operators use for columns of their own.
 CLASHING_NAMES = (
     "row row_id kept key bucket n count size spans start end rest content position rank component counts failed_rules "
-    "queue shard draw ids host wrapper message lines score _salt terms block weight target cut source_key epoch code error"
+    "queue shard draw ids host wrapper message lines score _salt "
+    "terms block weight target cut source_key epoch code error"
 ).split()
 
 # A null text, an empty one, a blank one, a null id, a repeated row, and two texts under one id.

@@ -6,7 +6,7 @@ from zlib import crc32
 import numpy as np
 import pytest
 
-from halfstar.llm import key_filter, queries, suffix_tree
+from halfstar.llm import key_filter, ngram_sums, ngrams, queries, suffix_tree
 from halfstar.llm.corpus import read_documents
 from halfstar.llm.suffix_tree import SuffixTree, TreeParameters
 from tests.llm.samples import ODD_ROWS, documents, words_of
@@ -101,6 +101,31 @@ def test_scores_are_the_same_with_full_filters_and_joined_states(spark, monkeypa
         assert_same_rows(tree.score(documents(spark, rows)).collect(), [plain_score(n, expected, *row) for row in rows])
 
 
+def test_many_shards_and_lanes_give_the_same_scores_for_at_most_one_request_a_token(spark, monkeypatch):
+    for name, value in {"SHARD_NGRAMS": 2, "MIN_SHARDS": 1, "LANE_REQUESTS": 300}.items():
+        monkeypatch.setattr(ngram_sums, name, value)
+    for name, value in {"SHARD_TOKENS": 200, "LISTED_CONTEXTS": 3}.items():
+        monkeypatch.setattr(ngrams, name, value)
+    monkeypatch.setattr(suffix_tree, "RESIDENT_TRANSITIONS", 12)
+    requests, deliver = Counter(), ngram_sums.deliver
+
+    def count_and_deliver(packets, *order):
+        size = ngram_sums._Router(None, 4, 1).request_record.itemsize
+        for packet in packets.where("asks = 1").collect():
+            requests[packet.shard] += len(packet.records) // size
+        return deliver(packets, *order)
+
+    monkeypatch.setattr(ngram_sums, "deliver", count_and_deliver)
+    training = [*((n, chain_text(n, 5 * n)) for n in range(60)), *((60 + n, "p x y p q x y q") for n in range(30))]
+    n, expected = plain_tree([text for _, text in training], TreeParameters())
+    # Half of these tokens are one word that the model has never seen, and so all ask the same shard.
+    rows = [*training, *((100 + n, chain_text(n, 40).replace(" ", " unseen ")) for n in range(200))]
+    scores = SuffixTree.train(documents(spark, training)).score(documents(spark, rows)).collect()
+    assert_same_rows(scores, [plain_score(n, expected, *row) for row in rows])
+    assert requests.total() <= sum(row.n_tokens for row in scores)
+    assert max(requests.values()) < 2 * 300
+
+
 def test_empty_tables(spark):
     tree = SuffixTree.train(documents(spark, []))
     assert tree.score(documents(spark, [])).count() == 0
