@@ -35,6 +35,34 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Iterable[Columns]
     return rows.mapInArrow(run, fields)
 
 
+def map_rows(rows: DataFrame, function: Callable[[Iterable[dict]], Iterable[dict]], schema: str) -> DataFrame:
+    """``mapInArrow`` for a function from a task's rows to other rows, all as dictionaries.
+
+    Results are passed on whenever the function has moved to another batch, so they take no more room than their input.
+    """
+    _supply_package(rows.sparkSession)
+    fields = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(fields)
+
+    def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        results, is_due = [], False
+
+        def read() -> Iterator[dict]:
+            nonlocal is_due
+            for batch in batches:
+                yield from batch.to_pylist()
+                is_due = True
+
+        for result in function(read()):
+            results.append(result)
+            if is_due:
+                yield pa.RecordBatch.from_pylist(results, arrow_schema)
+                results, is_due = [], False
+        yield pa.RecordBatch.from_pylist(results, arrow_schema)
+
+    return rows.mapInArrow(run, fields)
+
+
 def slices(batches: Batches, column: str, max_bytes: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds at most ``max_bytes`` in a string or binary column, or else a single row."""
     for batch in batches:

@@ -1,29 +1,26 @@
-"""A forgiving parser from HTML to the tree of a page's layout.
+"""A forgiving parser from HTML to the tree of a page's containers, of any depth.
 
-Containers become nodes. Paragraphs, list items and inline markup do not: the text between two containers, however many
-blocks it has, is one leaf. Pages of one template thus have the same tree whatever the length of their articles.
+Paragraphs, list items and inline markup become no elements: the text between two containers, however many blocks it
+has, is one leaf. Pages of one template thus have the same tree whatever the length of their articles.
 """
 
 import re
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections import defaultdict
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
 from html import unescape
 from typing import NamedTuple
-from zlib import crc32
 
-TEXT = "#text"
+from halfstar.llm.marks import Kind, Mark, classify
 
-# Elements below this depth are merged into their ancestor, as browsers do. Their text is kept.
-MAX_DEPTH = 100
+TEXT = "#text"
 
 # HTML elements by kind: containers, blocks of running text, those without content, and those whose content is no text.
 CONTAINERS = set(
-    "article aside center details div fieldset figure footer form h1 header main nav section table td".split()
+    "article aside center details dialog div fieldset figure footer form h1 header main menu nav section "
+    "table td".split()
 )
-FLOW_BLOCKS = set(
-    "address blockquote br caption dd dl dt figcaption h2 h3 h4 h5 h6 hgroup hr legend li ol option p pre summary "
+BLOCKS = CONTAINERS.union(
+    "address blockquote br caption dd dl dt figcaption h2 h3 h4 h5 h6 hgroup hr legend li ol p pre summary "
     "tbody tfoot th thead tr ul".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -39,74 +36,35 @@ ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 
-# The tags, and the words in a class, id or role, by which pages mark what is not their article.
-FURNITURE_TAGS = set("aside button dialog footer form header menu nav select svg".split())
-FURNITURE_WORDS = set(
-    "ad ads adsbygoogle advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary "
-    "consent contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice "
-    "pagination popup promo related replies share sidebar social sponsor sponsored subscribe".split()
-)
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 MARKUP = re.compile(
     rf"<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|({'|'.join(RAW)})(?=[\s/>]){_ATTRIBUTES}(?<!/)>.*?(?:</\1\s*>|\Z)"
     rf"|(/?)([a-z][^\s/>]*+)({_ATTRIBUTES})>?)",
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
-ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+
+# Eight significant digits are beyond Unicode already, and Python refuses to read thousands.
+LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
-class Kind(NamedTuple):
-    """What an element's tag and attributes say. Only nodes with the same ``label`` can be aligned."""
+class Block(NamedTuple):
+    """A run of text, with the tag of the innermost block element around it."""
 
     tag: str
-    label: str
-    is_article: bool = False
-    is_furniture: bool = False
-    is_header: bool = False
+    text: str
 
 
-@dataclass(eq=False)
-class Node:
+@dataclass(eq=False, slots=True)
+class Element:
     kind: Kind
-    parent: "Node | None" = None
-    children: list["Node"] = field(default_factory=list)
-    blocks: list[str] = field(default_factory=list)
+    parent: "Element | None" = None
+    blocks: list[Block] = field(default_factory=list)
+    n_links: int = 0
     link_chars: int = 0
 
-    @property
-    def label(self) -> str:
-        return self.kind.label
-
-    @cached_property
-    def text(self) -> str:
-        return " ".join(self.blocks)
-
-    @cached_property
-    def values(self) -> set[int]:
-        """The checksum of a leaf's text."""
-        return {crc32(self.text.encode())} if self.blocks else set()
-
-    def walk(self) -> Iterator["Node"]:
-        """This node and all below it, in page order."""
-        waiting = [self]
-        while waiting:
-            node = waiting.pop()
-            yield node
-            waiting += reversed(node.children)
-
-    def ancestors(self) -> Iterator["Node"]:
-        node = self
-        while node := node.parent:
-            yield node
 
-    def add(self, kind: Kind) -> "Node":
-        self.children.append(Node(kind, self))
-        return self.children[-1]
-
-
-def parse(html: str) -> Node:
-    """The layout of a page, with character references decoded and white space in each block made one space."""
+def parse(html: str) -> list[Element]:
+    """The root and all elements in page order, with references decoded and white space in a block made one space."""
     builder, position = _Builder(), 0
     for markup in MARKUP.finditer(html):
         if markup.start() > position:
@@ -116,87 +74,76 @@ def parse(html: str) -> Node:
         if is_end:
             builder.end(tag.lower())
         elif tag:
-            builder.start(_classify(tag.lower(), attributes), attributes.endswith("/"))
+            builder.start(classify(tag.lower(), attributes), attributes.endswith("/"))
     builder.add_text(html[position:])
     builder.end_block()
-    return builder.root
+    return builder.elements
+
+
+class _Open(NamedTuple):
+    """An open tag, the element that takes its text, and where on the stack its innermost block is."""
+
+    tag: str
+    element: Element
+    block: int
+    is_muted: bool
 
 
 class _Builder:
-    """The open elements, each with the node that takes its text, and the text of the current block."""
+    """The open tags and the text of the current block. Inline furniture, such as a button, just mutes its text."""
 
     def __init__(self) -> None:
-        self.root = Node(Kind("body", "body"))
-        self._stack: list[tuple[str, Node]] = [("", self.root)]
-        self._open: Counter[str] = Counter()
+        self.elements = [Element(Kind("body", "body"))]
+        self._stack = [_Open("", self.elements[0], 0, False)]
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
-        self._link_chars = 0
+        self._n_links = self._link_chars = 0
 
     def add_text(self, raw: str) -> None:
-        self._pieces.append(unescape(raw))
-        if self._open["a"]:
-            self._link_chars += len(self._pieces[-1].strip())
+        if not self._stack[-1].is_muted:
+            self._pieces.append(unescape(LONG_REFERENCE.sub(r"&#\1", raw)) if "&" in raw else raw)
+            if self._places["a"]:
+                self._link_chars += len(self._pieces[-1].strip())
 
     def end_block(self) -> None:
-        if self._pieces and (block := " ".join("".join(self._pieces).split())):
-            node = self._stack[-1][1]
-            leaf = node.children[-1] if node.children and node.children[-1].blocks else node.add(Kind(TEXT, TEXT))
-            leaf.blocks.append(block)
+        if self._pieces and (text := " ".join("".join(self._pieces).split())):
+            top = self._stack[-1]
+            if not (self.elements[-1].blocks and self.elements[-1].parent is top.element):
+                self.elements.append(Element(Kind(TEXT, TEXT), top.element))
+            leaf = self.elements[-1]
+            leaf.blocks.append(Block(self._stack[top.block].tag, text))
+            leaf.n_links += self._n_links
             leaf.link_chars += self._link_chars
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._n_links, self._link_chars = [], 0, 0
 
     def start(self, kind: Kind, closes_itself: bool) -> None:
-        tag = kind.tag
-        if _is_block(tag):
+        tag, is_block = kind.tag, kind.tag in BLOCKS
+        if is_block:
             self.end_block()
-            if tag != "br" and self._open["p"]:
+            if tag != "br" and self._places["p"][-1:] > self._places["button"][-1:]:
                 self.end("p")
-            while tag in ENDED_BY and (innermost := self._innermost(_is_block)) in ENDED_BY[tag]:
+            while (innermost := self._stack[self._stack[-1].block].tag) in ENDED_BY.get(tag, ()):
                 self.end(innermost)
-        if tag in VOID or tag in ("html", "head", "body") or (closes_itself and tag != "a" and not _is_block(tag)):
+        if tag in VOID or tag in ("html", "head", "body") or (closes_itself and tag != "a" and not is_block):
             return
-        node = self._stack[-1][1]
-        if (tag in CONTAINERS or kind.is_furniture or kind.is_article) and len(self._stack) < MAX_DEPTH:
+        _, element, block, is_muted = self._stack[-1]
+        if tag in CONTAINERS or kind.is_article or (is_block and kind.mark):
             self.end_block()
-            node = node.add(kind)
-        elif tag not in ("a", "span") and not _is_block(tag) and not self._open[tag]:
-            return
-        self._stack.append((tag, node))
-        self._open[tag] += 1
+            self.elements.append(element := Element(kind, element))
+        self._n_links += tag == "a"
+        self._places[tag].append(len(self._stack))
+        is_muted |= not is_block and kind.mark == Mark.TAGGED
+        self._stack.append(_Open(tag, element, len(self._stack) if is_block else block, is_muted))
 
     def end(self, tag: str) -> None:
-        """Close the element and all that is open inside it. An inline element never closes a block."""
-        if _is_block(tag):
+        """Close the tag and all that is open inside it. Inline markup closes no block, unless that ends its muting."""
+        if tag in BLOCKS:
             self.end_block()
-        if not self._open[tag]:
-            return
-        if not _is_block(tag) and self._innermost(lambda name: name == tag or _is_block(name)) != tag:
+        if not self._places[tag]:
             return
-        closed = None
-        while closed != tag:
-            if self._stack[-1][1] is not self._stack[-2][1]:
+        place = self._places[tag][-1]
+        if tag in BLOCKS or place > self._stack[-1].block or self._stack[place].is_muted:
+            if self._stack[-1].element is not self._stack[place - 1].element:
                 self.end_block()
-            closed, _ = self._stack.pop()
-            self._open[closed] -= 1
-
-    def _innermost(self, test: Callable[[str], bool]) -> str | None:
-        return next((name for name, _ in reversed(self._stack) if test(name)), None)
-
-
-def _is_block(tag: str) -> bool:
-    return tag in FLOW_BLOCKS or tag in CONTAINERS
-
-
-@lru_cache(maxsize=4096)
-def _classify(tag: str, attributes: str) -> Kind:
-    values = {name: "".join(value) for name, *value in ATTRIBUTE.findall(attributes.lower())}
-    names = [name for key in ("id", "class", "role") for name in re.sub(r"[0-9]+", "", values.get(key, "")).split()]
-    words = {word for name in names for word in re.findall(r"[a-z]+", name)}
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return Kind(
-        tag,
-        ".".join([tag, *names[:1]]),
-        tag in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articlebody",
-        tag in FURNITURE_TAGS or is_hidden or not words.isdisjoint(FURNITURE_WORDS),
-        tag == "header" or "header" in words,
-    )
+            while len(self._stack) > place:
+                self._places[self._stack.pop().tag].pop()

@@ -1,148 +1,220 @@
 """The main text of web pages, by wrappers that are induced from all the pages of each host.
 
-Wrappers can be merged, so every task folds its pages into one for each host and only those are shuffled. They are
-merged in two steps, which keeps a host with a large share of the pages out of any single task. What a wrapper has
-no room for is judged by counting, for every host, place and text, the pages that show it; only hashes are shuffled.
+1. Every page is parsed once. Its texts are stored, and only its layout goes on.
+2. A host's layouts are aligned in small groups, whose wrappers are merged in rounds. Groups and their order follow from
+   the layouts alone, so no task gets a large host, and no wrapper depends on how the rows lie.
+3. The wrapper gives every leaf a place, and Spark counts which texts each place shows on how many pages.
+4. Each layout's article is chosen by these counts. The numbers of its leaves are all that is joined to the texts.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.batches import Batches, Columns, map_batches, slices
-from halfstar.llm.corpus import or_empty, stored_result
-from halfstar.llm.dom import parse
-from halfstar.llm.wrappers import OpenLeaf, Slot, article_text, open_leaves
+from halfstar.llm.batches import map_rows
+from halfstar.llm.corpus import or_empty, stored_result, workspace
+from halfstar.llm.layouts import fingerprint, leaves_of, outline, read_layout
+from halfstar.llm.main_region import Evidence, article_leaves
+from halfstar.llm.wrappers import Slot
 from halfstar.operators.joins import counted, lookup
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, scratch_folder
+from halfstar.storage.stored import StoredTable, tag_of
 
 HOST = r"^\s*(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:\s]*)"
 
-# The tasks' wrappers of a host are first merged in this many groups.
-MERGE_GROUPS = 64
+# About this many layouts, or wrappers, are merged into one at a time.
+GROUP_SIZE = 64
 
-# A task passes on the wrappers that it holds when they are for this many hosts.
-OPEN_HOSTS = 256
+GROUP = ["host", "group"]
+PARSED = "page_id bigint, url string, host string, layout string, texts array<string>, unmarked array<int>"
+TREES = "host string, group bigint, n_groups bigint, n_pages bigint, wrapper string"
+PLACED = "host string, key binary, page bigint, leaves array<struct<place bigint, text bigint, n_chars bigint>>"
 
-BATCH_BYTES = 2**21
-WRAPPERS = "host string, n_pages bigint, wrapper string"
 
+class Wrappers(NamedTuple):
+    """What has been learned about the hosts, which can be kept to extract their later pages.
 
-def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """For each ``host``: ``n_pages`` and its ``wrapper`` as JSON. The table can be kept to extract later pages."""
-    hosted = pages.select(_host(), or_empty("html").alias("html")).where("host IS NOT NULL")
+    ``trees`` has each ``host`` with ``n_pages`` and its ``wrapper`` as JSON. ``places`` has the ``Evidence`` on each
+    ``place``, and ``template`` that on each constant ``filling`` of a place with a text.
+    """
+
+    trees: DataFrame
+    places: DataFrame
+    template: DataFrame
 
-    def merge() -> DataFrame:
-        by_task = map_batches(hosted, _fold_pages, WRAPPERS).withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
-        grouped = by_task.repartition("host", "group").sortWithinPartitions("host")
-        gathered = map_batches(grouped, _fold_wrappers, WRAPPERS).repartition("host").sortWithinPartitions("host")
-        return map_batches(gathered, partial(_fold_wrappers, finish=True), WRAPPERS)
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Wrappers":
+        """The wrappers that were last finished in the folder."""
+        *others, last = (StoredTable(spark, f"{folder}/{name}") for name in cls._fields)
+        newest = last.latest()
+        return cls(*(table.latest(tag_of(last.newest_part())) for table in others), newest)
 
-    return stored_result(pages.sparkSession, merge)
 
+def induce_wrappers(pages: DataFrame, folder: str | None = None) -> Wrappers:
+    """Learn from all the pages that name a host, and store the result in ``folder`` or scratch.
+
+    Rows are read as ``extract_articles`` reads them, and an empty table gives no wrappers.
+    """
+    spark = pages.sparkSession
+    folder, tag = folder or scratch_folder(spark, "wrappers"), uuid4().hex
+    with workspace(spark):
+        wrappers, _ = _induce(_layouts(_parse(pages).where("host IS NOT NULL")))
+        for name, table in wrappers._asdict().items():
+            StoredTable(spark, f"{folder}/{name}").write(table, tag)
+    return Wrappers.load(spark, folder)
 
-def extract_articles(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
+
+def extract_articles(pages: DataFrame, wrappers: Wrappers | None = None) -> DataFrame:
     """For every row: ``page_id``, ``url``, the article's ``text`` and its ``n_chars``.
 
     The wrappers are induced from these pages unless they are given. The text leaves out the host's template, what the
     markup names as menus, headers, footers, sidebars, notices, adverts, forms or comments, and all scripts and styles.
-    Its blocks are joined in page order by single spaces. Template that the wrappers do not hold is found by counts over
-    these pages, also if the wrappers are given.
+    A class or id never removes inline text or the article itself, and is overruled where the host's pages show that
+    their content lies under it. Blocks are joined in page order by single spaces.
 
     Null HTML is empty, and a page without an article has an empty text. A page of any length or depth is read whole,
-    and broken markup as a browser would roughly mend it. A page whose URL is null or names no host, or whose host has
-    no other page, is judged by its own markup and text; of two regions with equal text the first is taken. Copies of
-    a page never make its article look constant. Null and repeated ids pass through, other columns are ignored, and an
-    empty table gives an empty result.
+    broken markup as a browser would roughly mend it, and a reference beyond Unicode as U+FFFD. A page whose URL is null
+    or names no host, or whose host has no other page, is judged by its own markup and text; of two regions with equal
+    text the first is taken. Copies of a page never make its article look constant. Null and repeated ids pass through,
+    other columns are ignored, and an empty table gives an empty result.
     """
-    wrappers = induce_wrappers(pages) if wrappers is None else wrappers
-    names = F.col("page_id").cast("bigint"), F.col("url").cast("string")
-    rows = pages.select(*names, _host(), or_empty("html").alias("html"))
-    wrapped = lookup(rows, host=counted(wrappers, "n_pages")).withColumn("page_key", F.xxhash64("host", "html"))
-    constant = stored_result(pages.sparkSession, partial(_constant_leaves, wrapped))
-    texts = map_batches(lookup(wrapped, page_key=constant), _extract, "page_id bigint, url string, text string")
-    return texts.withColumn("n_chars", F.length("text").cast("bigint"))
-
-
-def _constant_leaves(wrapped: DataFrame) -> DataFrame:
-    """For each ``page_key`` that has any, the numbers of the open leaves that are template, as ``constant``.
-
-    A text is template if it fills a place on most of the pages that have the place. So is all of a place that shows at
-    most half as many texts as pages, as a rotating notice does, except for what a marked article alone says there.
+    spark = pages.sparkSession
+    parsed = stored_result(spark, partial(_parse, pages))
+
+    def choose() -> DataFrame:
+        layouts = _layouts(parsed)
+        known, leaves = _induce(layouts) if wrappers is None else (wrappers, _placed_leaves(layouts, wrappers.trees))
+        judged = layouts.join(_evidence(leaves, known), "key").select("key", "layout", "evidence")
+        return map_rows(judged, _choose_leaves, "key binary, chosen array<int>")
+
+    chosen = lookup(parsed.withColumn("key", _layout_key()), key=stored_result(spark, choose))
+    text = F.expr("concat_ws(' ', transform(coalesce(chosen, unmarked), leaf -> texts[leaf])) AS text")
+    return chosen.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def _parse(pages: DataFrame) -> DataFrame:
+    host = F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host")
+    html = F.make_valid_utf8(or_empty("html")).alias("html")
+    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), host, html)
+    return map_rows(rows, _outline_pages, PARSED)
+
+
+def _layout_key() -> Column:
+    return F.unhex(F.md5(F.concat_ws(" ", "host", "layout")))
+
+
+def _layouts(parsed: DataFrame) -> DataFrame:
+    """Each different ``layout`` of a ``host`` with its ``key`` and ``n_pages``, in one of the host's ``n_groups``."""
+    layouts = materialize(parsed.groupBy("host", "layout").agg(F.count("*").alias("n_pages")))
+    hosts = layouts.groupBy("host").agg(F.count("*").alias("n"), F.ceil(F.count("*") / GROUP_SIZE).alias("n_groups"))
+    keyed = lookup(layouts, host=counted(materialize(hosts))).withColumn("key", _layout_key())
+    return materialize(keyed.withColumn("group", F.expr("coalesce(pmod(xxhash64(key), n_groups), xxhash64(key))")))
+
+
+def _induce(layouts: DataFrame) -> tuple[Wrappers, DataFrame]:
+    """The wrappers, and the leaves that they were learned from."""
+    trees = _merge_trees(layouts.where("host IS NOT NULL"))
+    leaves = _placed_leaves(layouts, trees)
+    places = leaves.groupBy("site", "place").agg(
+        *(F.count("*").alias("n"), F.sum("n_chars").alias("n_chars")),
+        *(F.count_distinct("page").alias("n_pages"), F.count_distinct("filling").alias("n_texts")),
+    )
+    places = materialize(
+        places.withColumn("rotates", F.expr("2 * n_texts <= n_pages")).withColumn(
+            "content", F.expr("if(rotates OR n_pages = 1, 0, n_chars div n * n_texts)")
+        )
+    )
+    sites = materialize(places.groupBy("site").agg(F.sum("content").alias("site_content")))
+    described = places.join(sites, "site").selectExpr(
+        "place", "n", "n_chars / n AS weight", "content / greatest(site_content, 1) AS share", "rotates"
+    )
+    n_showing = F.count_distinct("page").alias("n_showing")
+    fillings = leaves.groupBy("place", "filling").agg(F.count("*").alias("n"), n_showing)
+    recurring = materialize(fillings.where("n_showing > 1")).join(places.drop("n"), "place")
+    template = recurring.where("rotates OR 2 * (n_showing - 1) >= n_pages").select("filling", "n", "n_showing")
+    return Wrappers(trees, materialize(described), materialize(template)), leaves
+
+
+def _merge_trees(layouts: DataFrame) -> DataFrame:
+    pending = layouts.selectExpr(*GROUP, "n_groups", "n_pages", "key AS turn", "layout")
+    finished = []
+    while True:
+        merged = materialize(map_rows(pending.repartition(*GROUP).sortWithinPartitions(*GROUP, "turn"), _merge, TREES))
+        finished.append(merged.where("n_groups = 1").select("host", "n_pages", "wrapper"))
+        pending = merged.where("n_groups > 1").selectExpr(
+            *("host", f"group div {GROUP_SIZE} AS group", f"ceil(n_groups / {GROUP_SIZE}) AS n_groups"),
+            *("n_pages", "group AS turn", "wrapper"),
+        )
+        if pending.isEmpty():
+            return reduce(DataFrame.unionByName, finished)
+
+
+def _placed_leaves(layouts: DataFrame, trees: DataFrame) -> DataFrame:
+    """Each leaf by its layout's ``key`` and its ``number``. A page without a host is a ``site`` of its own.
+
+    A wrapper is sent once to each group of its host, where it comes before the layouts.
     """
-    hosted = wrapped.where("host IS NOT NULL").select("page_key", "host", "html", "wrapper")
-    schema = "page_key bigint, host string, page bigint, number int, in_article boolean, place string, text string"
-    hashes = {"place": F.xxhash64("host", "place"), "text": F.xxhash64("text")}
-    leaves = materialize(map_batches(hosted, _list_leaves, schema).withColumns(hashes).drop("host"))
-    n_pages, rotates = F.count_distinct("page"), F.expr("2 * count(DISTINCT text) <= count(DISTINCT page) AS rotates")
-    places = materialize(leaves.groupBy("place").agg(n_pages.alias("n_pages"), rotates))
-    recurring = leaves.groupBy("place", "text").agg(n_pages.alias("n")).where("n > 1")
-    template = materialize(recurring.join(places, "place").where("rotates OR 2 * (n - 1) >= n_pages"))
-    by_text = leaves.join(template, ["place", "text"], "left_semi")
-    constant = by_text.unionByName(leaves.where("NOT in_article").join(places.where("rotates"), "place", "left_semi"))
-    return constant.groupBy("page_key").agg(F.collect_set("number").alias("constant"))
-
-
-def _host() -> Column:
-    return F.nullif(F.lower(F.regexp_extract("url", HOST, 1)), F.lit("")).alias("host")
-
-
-def _pairs(batches: Batches, column: str) -> Iterator[tuple[str, str]]:
-    for batch in slices(batches, column, BATCH_BYTES):
-        yield from zip(batch["host"].to_pylist(), batch[column].to_pylist())
-
-
-def _fold(trees: Iterable[tuple[str, Slot]], finish: bool = False) -> Iterator[Columns]:
-    """Merge the trees of each host. One that comes in a single run of the input comes out once."""
-    wrappers: dict[str, Slot] = {}
-
-    def flushed() -> Columns:
-        if finish:
-            for wrapper in wrappers.values():
-                wrapper.finish()
-        return {
-            "host": list(wrappers),
-            "n_pages": [wrapper.n for wrapper in wrappers.values()],
-            "wrapper": [wrapper.to_json() for wrapper in wrappers.values()],
-        }
-
-    for host, tree in trees:
-        if host not in wrappers and len(wrappers) == OPEN_HOSTS:
-            yield flushed()
-            wrappers.clear()
-        wrappers.setdefault(host, Slot(tree.label)).absorb(tree)
-    yield flushed()
-
-
-def _fold_pages(batches: Batches) -> Iterator[Columns]:
-    return _fold((host, Slot.of_page(parse(html))) for host, html in _pairs(batches, "html"))
-
-
-def _fold_wrappers(batches: Batches, finish: bool = False) -> Iterator[Columns]:
-    return _fold(((host, Slot.from_json(wrapper)) for host, wrapper in _pairs(batches, "wrapper")), finish)
-
-
-def _load(wrapper: str | None) -> Slot:
-    return Slot.from_json(wrapper) if wrapper else Slot("body")
-
-
-def _list_leaves(batches: Batches) -> Iterator[Columns]:
-    load = lru_cache(OPEN_HOSTS)(_load)
-    for batch in slices(batches, "html", BATCH_BYTES):
-        leaves = [
-            (page["page_key"], page["host"], *leaf)
-            for page in batch.to_pylist()
-            for leaf in open_leaves(parse(page["html"]), load(page["wrapper"]))
-        ]
-        if leaves:
-            yield dict(zip(("page_key", "host", *OpenLeaf._fields), map(list, zip(*leaves))))
-
-
-def _extract(batches: Batches) -> Iterator[Columns]:
-    load = lru_cache(OPEN_HOSTS)(_load)
-    for batch in slices(batches, "html", BATCH_BYTES):
-        pages = zip(*(batch[name].to_pylist() for name in ("html", "wrapper", "constant")))
-        texts = [article_text(parse(html), load(wrapper), constant or ()) for html, wrapper, constant in pages]
-        yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
+    copies = layouts.select(GROUP).distinct().join(trees, "host").select(*GROUP, "wrapper")
+    both = copies.unionByName(layouts.select(*GROUP, "key", "layout"), allowMissingColumns=True)
+    placed = map_rows(both.repartition(*GROUP).sortWithinPartitions(*GROUP, "key"), _place, PLACED)
+    leaves = placed.selectExpr("key", "page", "xxhash64(coalesce(host, hex(key))) AS site", "posexplode(leaves)")
+    return materialize(
+        leaves.selectExpr(
+            *("key", "pos AS number", "site", "page", "col.n_chars"),
+            *("xxhash64(site, col.place) AS place", "xxhash64(site, col.place, col.text) AS filling"),
+        )
+    )
+
+
+def _evidence(leaves: DataFrame, known: Wrappers) -> DataFrame:
+    """For each ``key`` the ``evidence`` on its leaves in order. One at a place never seen stands for itself."""
+    seen = lookup(leaves, place=counted(known.places), filling=counted(known.template))
+    evidence = F.expr(
+        "struct(number, coalesce(weight, n_chars) AS weight, coalesce(share, 0) AS share, "
+        "coalesce(rotates, false) AS rotates, coalesce(n_showing, 0) AS n_showing)"
+    )
+    return seen.groupBy("key").agg(F.sort_array(F.collect_list(evidence)).alias("evidence"))
+
+
+def _outline_pages(pages: Iterable[dict]) -> Iterator[dict]:
+    for page in pages:
+        yield outline(page.pop("html"))._asdict() | page
+
+
+def _merge(rows: Iterable[dict]) -> Iterator[dict]:
+    def tree(row: dict) -> Slot:
+        return Slot.from_json(row["wrapper"]) if "wrapper" in row else Slot.of_page(read_layout(row["layout"])[0])
+
+    for _, members in groupby(rows, itemgetter(*GROUP)):
+        members = list(members)
+        wrapper = reduce(Slot.absorb, map(tree, members), Slot("body"))
+        yield members[0] | {"n_pages": sum(each["n_pages"] for each in members), "wrapper": wrapper.to_json()}
+
+
+def _place(rows: Iterable[dict]) -> Iterator[dict]:
+    for _, members in groupby(rows, itemgetter(*GROUP)):
+        wrapper = Slot("body")
+        for row in members:
+            if row["wrapper"]:
+                wrapper = Slot.from_json(row["wrapper"])
+                continue
+            nodes = read_layout(row["layout"])
+            places, leaves = wrapper.places(nodes), leaves_of(nodes)
+            described = [(places[leaf], leaf.value, leaf.n_chars) for leaf in leaves]
+            yield {"host": row["host"], "key": row["key"], "page": fingerprint(leaves), "leaves": described}
+
+
+def _choose_leaves(rows: Iterable[dict]) -> Iterator[dict]:
+    """The leaves of each article. A layout whose article is just its unmarked leaves needs no row."""
+    for row in rows:
+        nodes = read_layout(row["layout"])
+        leaves, fields = leaves_of(nodes), itemgetter(*Evidence._fields)
+        kept = article_leaves(nodes, {leaf: Evidence(*fields(seen)) for leaf, seen in zip(leaves, row["evidence"])})
+        if kept != {leaf for leaf in leaves if not leaf.under_mark}:
+            yield {"key": row["key"], "chosen": [number for number, leaf in enumerate(leaves) if leaf in kept]}

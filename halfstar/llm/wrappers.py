@@ -1,92 +1,67 @@
-"""A site's wrapper: the trees of its pages aligned into one by simple tree matching (Yang, 1991).
+"""A site's wrapper: the layouts of its pages aligned into one tree by simple tree matching (Yang, 1991).
 
-Each *slot* of the wrapper gathers what the aligned nodes hold. A slot whose text is constant, or recurs across
-different pages, is template. The slots that vary are content, and the article is the region where most of it lies.
-
-A wrapper travels with every page, so its size is bounded. The leaves that it does not know to be template are listed
-by ``open_leaves``, to be judged by exact counts over all of the site's pages.
+The wrapper's *slots* give every leaf of every page a *place*, so that the leaves which play the same part on different
+pages can be compared. Its size is bounded. A node that it has no slot for is placed by its label under its parent's
+place, and is then treated like any other.
 """
 
 import json
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
-from itertools import takewhile
 from typing import NamedTuple
 
-from halfstar.llm.dom import Node
-
-# A slot remembers at most this many different texts. If it shows more, its leaves are open.
-MAX_TEMPLATE_VALUES = 64
+from halfstar.llm.layouts import Node, hash_of
 
-# A wrapper takes up no more slots than this, and of a longer row of siblings only this many at either end, where a
-# template frames it. A leaf without a slot is open, and is compared with those that have the same label path.
+# A wrapper takes up no more slots than this, down to this depth, and of a longer row of siblings only this many at
+# either end, where a template frames it.
 MAX_SLOTS = 1000
+MAX_DEPTH = 64
 OUTER_SIBLINGS = 32
 
-# Text that is mostly links is navigation.
-LINK_SHARE = 0.7
-
-# The words by which a header says that it is the article's and not the site's.
-ARTICLE_WORDS = ("article", "entry", "post", "story")
+# A stored slot remembers so many of the texts that recur in it. They only help to align later pages.
+REMEMBERED_TEXTS = 32
 
 
 @dataclass(eq=False)
 class Slot:
-    """``values`` and ``pages`` are the different texts and pages seen, up to as many as decide ``is_template``."""
+    """``values`` counts the hashes of the texts that were aligned with the slot."""
 
     label: str
-    n: int = 0
-    chars: int = 0
-    values: set[int] = field(default_factory=set)
-    pages: set[int] = field(default_factory=set)
+    values: Counter[int] = field(default_factory=Counter)
     children: list["Slot"] = field(default_factory=list)
 
     @classmethod
-    def of_page(cls, root: Node) -> "Slot":
-        """The slots of a single page. Pages that differ only in marked furniture count as the same page."""
-        page = hash(tuple(value for leaf in _unmarked_leaves(root) for value in leaf.values)) % 2**32
-
-        def convert(node: Node) -> Slot:
-            pages = {page} if node.blocks else set()
-            children = [convert(child) for child in _outer(node.children)]
-            return cls(node.label, 1, len(node.text), set(node.values), pages, children)
-
-        return convert(root)
+    def of_page(cls, node: Node, depth: int = 0) -> "Slot":
+        children = _outer(node.children) if depth < MAX_DEPTH else []
+        return cls(node.label, Counter(node.values), [cls.of_page(child, depth + 1) for child in children])
 
     @classmethod
     def from_json(cls, text: str) -> "Slot":
-        def convert(label: str, n: int, chars: int, values: list, pages: list, children: list) -> Slot:
-            return cls(label, n, chars, set(values), set(pages), [convert(*each) for each in children])
+        def convert(label: str, values: list, children: list) -> Slot:
+            return cls(label, Counter(dict(values)), [convert(*each) for each in children])
 
         return convert(*json.loads(text))
 
     def to_json(self) -> str:
         def convert(slot: Slot) -> list:
-            children = [convert(child) for child in slot.children]
-            return [slot.label, slot.n, slot.chars, sorted(slot.values), sorted(slot.pages), children]
+            recurring = [(value, n) for value, n in slot.values.most_common(REMEMBERED_TEXTS) if n > 1]
+            return [slot.label, recurring, [convert(child) for child in slot.children]]
 
         return json.dumps(convert(self), separators=(",", ":"))
 
-    @property
-    def is_template(self) -> bool:
-        """Whether there are few texts, each on two different pages or more on average."""
-        return 0 < len(self.values) <= min(MAX_TEMPLATE_VALUES, len(self.pages) / 2)
-
     def walk(self) -> Iterator["Slot"]:
         yield self
         for child in self.children:
             yield from child.walk()
 
-    def absorb(self, other: "Slot") -> None:
+    def absorb(self, other: "Slot") -> "Slot":
         """Merge another wrapper of the site into this one. Its unaligned slots are inserted where they stood."""
         room = MAX_SLOTS - sum(1 for _ in self.walk())
 
         def merge(mine: Slot, theirs: Slot, aligned: tuple[Match, ...]) -> None:
             nonlocal room
-            mine.n, mine.chars = mine.n + theirs.n, mine.chars + theirs.chars
-            _add_up_to(mine.values, theirs.values, MAX_TEMPLATE_VALUES + 1)
-            _add_up_to(mine.pages, theirs.pages, 2 * MAX_TEMPLATE_VALUES)
+            mine.values.update(theirs.values)
             matches, place = {each.node: each for each in aligned}, 0
             for child in theirs.children:
                 if child in matches:
@@ -98,11 +73,16 @@ class Slot:
                     merge(mine.children[place - 1], child, ())
 
         merge(self, other, match_trees(self, other).children)
+        return self
 
-    def finish(self) -> None:
-        """Forget all but what extraction needs: only template slots keep their ``values``."""
-        for slot in self.walk():
-            slot.values, slot.pages = slot.values if slot.is_template else set(), set()
+    def places(self, nodes: list[Node]) -> dict[Node, int]:
+        """The place of each of a page's nodes: the number of its slot, or else a hash of where it hangs."""
+        numbers = {slot: number for number, slot in enumerate(self.walk())}
+        places = {node: numbers[slot] for node, slot in match_trees(self, nodes[0]).pairs()}
+        for node in nodes:
+            if node not in places:
+                places[node] = hash_of(f"{places[node.parent]} {node.label}")
+        return places
 
 
 class Match(NamedTuple):
@@ -117,16 +97,6 @@ class Match(NamedTuple):
             yield from child.pairs()
 
 
-class OpenLeaf(NamedTuple):
-    """A leaf with its page's fingerprint and its ``number`` there. Its ``place`` is its slot or else its label path."""
-
-    page: int
-    number: int
-    in_article: bool
-    place: str
-    text: str
-
-
 def match_trees(slot: Slot, node: Node | Slot) -> Match:
     """The largest alignment of two trees that keeps labels, parents and order. An equal text counts as one more node.
 
@@ -144,125 +114,9 @@ def match_trees(slot: Slot, node: Node | Slot) -> Match:
                     choice = best[j][0] + match.score, (*best[j][1], match)
             row.append(choice)
         best = row
-    return Match(slot, node, best[-1][0] + 1 + (not slot.values.isdisjoint(node.values)), best[-1][1])
-
-
-def open_leaves(root: Node, wrapper: Slot) -> Iterator[OpenLeaf]:
-    """The leaves that are not template by the wrapper. Pages that differ only in marked furniture are the same page."""
-    slots = dict(match_trees(wrapper, root).pairs())
-    places = {slot: str(number) for number, slot in enumerate(wrapper.walk())}
-    leaves = _unmarked_leaves(root)
-    page = hash(tuple(value for leaf in leaves for value in leaf.values))
-    for number, leaf in enumerate(leaves):
-        if _is_open(leaf, slots):
-            place = places[slots[leaf]] if leaf in slots else " ".join(node.label for node in leaf.ancestors())
-            yield OpenLeaf(page, number, _is_in_article(leaf), place, leaf.text)
-
-
-def article_text(root: Node, wrapper: Slot, constant: Iterable[int] = ()) -> str:
-    """The text of a page's content slots within its main region, and its headline, given the finished wrapper.
-
-    ``constant`` has the numbers of the open leaves that turned out to be template.
-    """
-    slots = dict(match_trees(wrapper, root).pairs())
-    leaves = _unmarked_leaves(root)
-    template = {leaves[number] for number in constant}
-    varying = [leaf for leaf in leaves if _is_open(leaf, slots) and leaf not in template]
-    in_article = {leaf for leaf in leaves if _is_in_article(leaf)}
-    # A marked article in which nothing varies has been published twice; it is still the article.
-    marked = [leaf for leaf in varying if leaf in in_article] or [leaf for leaf in leaves if leaf in in_article]
-    content = marked or varying
-    prose = [leaf for leaf in content if not _is_links(leaf)] or marked
-    if not prose:
-        return ""
-
-    weights = Counter()
-    for leaf in prose:
-        weights[leaf.parent] += slots[leaf].chars / slots[leaf].n if leaf in slots else len(leaf.text)
-    region = _main_region(weights)
-    inside = {node for part in region for node in part.walk()}
-    kept = {leaf for leaf in content if leaf in inside and (leaf.parent in weights or not _is_links(leaf))}
-    # Two articles may share a headline, so one that stands with content is never template.
-    with_content = {node for part in region if not kept.isdisjoint(part.walk()) for node in part.walk()}
-    headlines = [leaf for leaf in leaves if leaf.parent.kind.tag == "h1" and leaf in with_content]
-    kept.update(headlines or _lead_in(marked or varying, inside, region[0].parent))
-    return " ".join(leaf.text for leaf in leaves if leaf in kept)
-
-
-def _is_open(leaf: Node, slots: dict[Node, Slot]) -> bool:
-    return leaf not in slots or not leaf.values <= slots[leaf].values
-
-
-def _is_in_article(leaf: Node) -> bool:
-    return any(node.kind.is_article for node in leaf.ancestors())
+    has_equal_text = not slot.values.keys().isdisjoint(node.values)
+    return Match(slot, node, best[-1][0] + 1 + has_equal_text, best[-1][1])
 
 
 def _outer(siblings: list[Node]) -> list[Node]:
     return siblings[:OUTER_SIBLINGS] + siblings[OUTER_SIBLINGS:][-OUTER_SIBLINGS:]
-
-
-def _main_region(weights: Counter[Node]) -> list[Node]:
-    """The article element around the container with the most content.
-
-    Without one it is that container and its like among its siblings, widened until it holds a headline or half of all
-    the content.
-    """
-    ((node, _),) = weights.most_common(1)
-    if article := next((each for each in (node, *node.ancestors()) if each.kind.tag == "article"), None):
-        return [article]
-    while node.parent and not node.kind.is_article:
-        is_paragraph = sum(len(each.blocks) for each in node.walk()) == 1
-        repeats = is_paragraph or node.label != node.kind.tag or node.kind.tag == "section"
-        region = [each for each in node.parent.children if each.label == node.label] if repeats else [node]
-        inside = [each for part in region for each in part.walk()]
-        has_headline = any(each.kind.tag == "h1" for each in inside)
-        if node.kind.tag != "h1" and (has_headline or 2 * sum(weights[each] for each in inside) > weights.total()):
-            return region
-        node = node.parent
-    return [node]
-
-
-def _lead_in(varying: list[Node], inside: set[Node], frame: Node | None) -> list[Node]:
-    """The last headline before a region and, if both are within one frame, all that stands between them."""
-    before = [leaf for leaf in takewhile(lambda leaf: leaf not in inside, varying) if not _is_links(leaf)]
-    headlines = [index for index, leaf in enumerate(before) if leaf.parent.kind.tag == "h1"]
-    lead_in = before[headlines[-1] :] if headlines else []
-    return lead_in if lead_in and frame and frame.parent and frame in lead_in[0].ancestors() else lead_in[:1]
-
-
-def _is_links(leaf: Node) -> bool:
-    return leaf.link_chars > LINK_SHARE * len(leaf.text)
-
-
-def _unmarked_leaves(root: Node) -> list[Node]:
-    """The leaves outside marked furniture. Comments and adverts vary as articles do, so only marks can tell them."""
-    leaves = []
-
-    def visit(node: Node, in_article: bool) -> None:
-        if node.blocks:
-            leaves.append(node)
-        elif not node.kind.is_furniture or _wraps_article(node, root):
-            for child in node.children:
-                visit(child, in_article or node.kind.is_article)
-        elif node.kind.is_header and (in_article or any(word in node.label for word in ARTICLE_WORDS)):
-            leaves.extend(each for each in node.walk() if each.blocks and each.parent.kind.tag == "h1")
-
-    visit(root, False)
-    return leaves
-
-
-def _wraps_article(node: Node, root: Node) -> bool:
-    """Whether a mark is only about layout, as on a form around the whole page or a "with-sidebar" column."""
-    tags = {each.kind.tag for each in node.walk()}
-    if "main" in tags or ("h1" in tags and "article" in tags):
-        return True
-    return "h1" in tags and not node.kind.is_header and 2 * _n_chars(node) > _n_chars(root)
-
-
-def _n_chars(node: Node) -> int:
-    return sum(len(each.text) for each in node.walk())
-
-
-def _add_up_to(mine: set[int], theirs: set[int], limit: int) -> None:
-    if len(mine) < limit:
-        mine.update(sorted(theirs - mine)[: limit - len(mine)])

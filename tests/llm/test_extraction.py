@@ -2,29 +2,81 @@
 
 import re
 from html import unescape
+from itertools import combinations
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from halfstar.llm import queries
+from halfstar.llm import extraction, queries
 from halfstar.llm.corpus import PAGES, read_pages
-from halfstar.llm.dom import parse
-from halfstar.llm.extraction import extract_articles, induce_wrappers
-from halfstar.llm.wrappers import MAX_SLOTS, Slot, article_text, match_trees
+from halfstar.llm.extraction import Wrappers, extract_articles, induce_wrappers
+from halfstar.llm.layouts import leaves_of, outline, read_layout
+from halfstar.llm.main_region import Evidence, article_leaves
+from halfstar.llm.wrappers import MAX_SLOTS, Slot, match_trees
 from halfstar.sources.tables import small_table
 from tests.llm.samples import prose, with_clashes
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, session_settings
 
 FRAGMENTS = "<div> </div> <p> </p> <a> </a> <li> <td> <tr> <h1> <article> <nav> </b> < x y".split()
+FRAGMENTS += ["<header>", "<form>", "<svg>", "</svg>", "<p class=ad>"]
+TAGS = st.sampled_from(["div", "section"])
+TREES = st.recursive(
+    st.sampled_from(["", "x", "y"]),
+    lambda inner: st.lists(st.builds("<{0}>{1}</{0}>".format, TAGS, inner), max_size=4).map("".join),
+)
 
-
-def site_texts(pages):
-    wrapper = Slot("body")
-    for html in pages:
-        wrapper.absorb(Slot.of_page(parse(html)))
-    wrapper.finish()
-    return [article_text(parse(html), Slot.from_json(wrapper.to_json())) for html in pages]
+# Pages that are judged alone, each with its text.
+LONE_PAGES = {
+    "inline": ("<p>a <b>b</b>c<br>d\n\te</p><P>f&amp;amp;&#233;&nbsp;&lt;p&gt; 1 < 2", "a bc d e f&amp;é <p> 1 < 2"),
+    "raw": ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">y<script>open', "y"),
+    "furniture": ("<nav>menu</nav><div class='ad-slot'>buy</div><p>text<aside>more</aside><footer>legal", "text"),
+    "article": ("<article><header><h1>a</h1>by X</header><p>b<form>join</form><p hidden>no<p>c</article>out", "a b c"),
+    "comments": ("<main><article><p>short</article><div id=comments><article>a longer remark</article></div>", "short"),
+    "wrapped": ("<form><div class='with-sidebar'><h1>Head</h1><p>all of the page</div></form>", "Head all of the page"),
+    "lists": ("<article><p>a<ul><li>b<li class=promo>x<li>c</ul><table><tr><td>d<td>e</table></article>", "a b c d e"),
+    "deep": ("<div>" * 5000 + "deep" + "</div>" * 4000 + "<p>er", "deep er"),
+    "wide": ("<article>" + "<div>wide</div>" * 20_000, " ".join(["wide"] * 20_000)),
+    "links": ("<div><a href=1>only</a> <a href=2>links</a></div>", ""),
+    "deep-marks": (
+        "<div>" * 5000 + "<nav>Home About</nav><article>Story.</article><div id=comments>First!</div><footer>Legal",
+        "Story.",
+    ),
+    "topic": ('<article class="post tag-cookies"><h2>Baking</h2><p>Use butter.</article>', "Baking Use butter."),
+    "named-article": ('<article class="sponsored"><h2>Tea</h2><p>Drink it.<p class=ad>Buy</article>', "Tea Drink it."),
+    "named-remark": ("<article>Story.</article><article class=comment>A much longer remark.</article>", "Story."),
+    "sections": (
+        '<article><h2 class="section-header">One</h2><section id="related-work">Two</section>'
+        "<div class=section-header>Three</div><div class=relatedPosts>x</div><div class=acme-comments>y</div>",
+        "One Two Three",
+    ),
+    "named-inline": (
+        'It closed at <span class="share-price">41 euros</span> <i class=ad>today</i>.',
+        "It closed at 41 euros today.",
+    ),
+    "muted-inline": ("<p>Un<span hidden>x</span>bro<svg><text>y</text></svg>ken<button><div>z</button>", "Unbroken"),
+    "lead": ("<article><header><h2>Title</h2><p>Lead.</p></header><p>Body.</article>", "Title Lead. Body."),
+    "linked-cells": (
+        "<article>See<table><td><a>one</a></table><div><a>two</a></div><div><a>Home</a> <a>Up</a></div></article>",
+        "See one two",
+    ),
+    "references": (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000}; &#{'0' * 20};", "� A � �"),
+    "no-article": (f"<div class=sidebar>{prose(0, 100)}</div><div class=cookie-banner>Accept</div>", ""),
+}
+
+# Unmarked remarks and teasers vary too, but lie outside the article.
+STORY_LAYOUTS = {
+    "blocks": "<div class=a><h1>{title}</h1><p>{lead}<p>{body}</div><div class=b>{remarks}</div>",
+    "main": "<main><div class=a><h1>{title}</h1><p>{lead}<p>{body}</div><div class=b>{remarks}</div></main>",
+    "parts": "<div class=a><h1>{title}</h1><div class=b>{lead}</div><div class=c>{body}</div></div><div>{teaser}</div>",
+    "paragraphs": "<div class=a><h1>{title}</h1><div>{lead}</div><div>{body}</div></div><div class=b>{teaser}</div>",
+    "table": "<table><tr><td>{teaser}<td><h1>{title}</h1>{lead}<br>{body}<td>{remarks}</table>",
+    "heads": "<header><h1>Site</h1></header><div><div class=post-header><h1>{title}</h1></div><p>{lead}<p>{body}</div>",
+}
+
+
+def tree(html):
+    return read_layout(outline(html).layout)[0]
 
 
 def unmarked_page(n):
@@ -32,121 +84,153 @@ def unmarked_page(n):
     optional = f"<div>{prose(('offer', n % 2), 50)}</div>" if n % 3 else ""
     story = f"<h1>Story {n}</h1><p>{prose(n, 12)}<p>The end.</p><div>Tell a friend</div>"
     about, terms = prose("about", 80), prose("terms", 200)
-    return f"<div><h1>The Site</h1>{about}</div>{optional}<div>{story}</div><div>{terms}</div>"
-
-
-def unmarked_text(n):
-    return f"Story {n} {prose(n, 12)} The end."
-
-
-@pytest.mark.parametrize(
-    "html, text",
-    [
-        ("<p>a <b>b</b>c<br>d\n\te</p><P>f&amp;amp;&#233;&nbsp;&lt;p&gt; 1 < 2", "a bc d e f&amp;é <p> 1 < 2"),
-        ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>x --><p title="a>b">y<script>open', "y"),
-        ("<nav>menu</nav><div class='ad-slot'>buy</div><p>text<aside>more</aside><footer>legal", "text"),
-        ("<article><header><h1>a</h1>by X</header><p>b<form>join</form><p hidden>no<p>c</article>out", "a b c"),
-        ("<main><article><p>short</article><div id=comments><article>a longer remark</article></div></main>", "short"),
-        ("<form><div class='with-sidebar'><h1>Head</h1><p>all of the page</div></form>", "Head all of the page"),
-        ("<article><p>a<ul><li>b<li class=promo>x<li>c</ul><table><tr><td>d<td>e</table></article>", "a b c d e"),
-        ("<div>" * 5000 + "deep" + "</div>" * 4000 + "<p>er", "deep er"),
-        ("<article>" + "<div>wide</div>" * 20_000, " ".join(["wide"] * 20_000)),
-        ("<div><a href=1>only</a> <a href=2>links</a></div>", ""),
-    ],
-    ids=["inline", "raw", "furniture", "article", "comments", "wrapped", "lists", "deep", "wide", "links"],
-)
-def test_a_single_page(html, text):
-    assert site_texts([html]) == [text]
+    html = f"<div><h1>The Site</h1>{about}</div>{optional}<div>{story}</div><div>{terms}</div>"
+    return html, f"Story {n} {prose(n, 12)} The end."
 
 
-@settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS)).map("".join), max_size=4))
-def test_any_markup_is_read(pages):
-    assert all(text == " ".join(text.split()) for text in site_texts(pages))
+def story_page(layout, n):
+    parts = {"title": f"Story {n}", "lead": prose(("lead", n), 10), "body": prose(n, 5 + 40 * n)}
+    remarks = "".join(f"<div class=r>{prose((n, reader), 40)}</div>" for reader in range(n))
+    return layout.format(**parts, remarks=remarks, teaser=prose(("teaser", n), 30)), " ".join(parts.values())
 
 
-def test_simple_tree_matching_keeps_order_and_parents():
-    wrapper = Slot.of_page(parse("<header></header><div><section></section><figure></figure></div><footer></footer>"))
-    match = match_trees(wrapper, parse("<section></section><div><figure></figure></div><footer></footer><header>"))
-    assert [node.label for node, _ in match.pairs()] == ["body", "div", "figure", "footer"]
+def framed_pages(frames):
+    return [(f"{frame}<div class=a>{prose(n, 12)}</div>", prose(n, 12)) for n, frame in enumerate(frames)]
 
 
-def test_constant_and_rotating_nodes_become_template_and_varying_slots_content():
-    assert site_texts([unmarked_page(n) for n in range(200)]) == [unmarked_text(n) for n in range(200)]
-    assert site_texts([unmarked_page(0), unmarked_page(3)]) == [unmarked_text(0), unmarked_text(3)]
+def notice(seed):
+    return f"<div class=b>{prose(('notice', seed), 80)}</div>"
 
 
-@pytest.mark.parametrize(
-    "layout",
-    [
-        "<div class=a><h1>{title}</h1><p>{lead}<p>{body}</div><div class=b>{remarks}</div>",
-        "<main><div class=a><h1>{title}</h1><p>{lead}<p>{body}</div><div class=b>{remarks}</div></main>",
-        "<div class=a><h1>{title}</h1><div class=b>{lead}</div><div class=c>{body}</div></div><div>{teaser}</div>",
-        "<div class=a><h1>{title}</h1><div>{lead}</div><div>{body}</div></div><div class=b>{teaser}</div>",
-        "<table><tr><td>{teaser}<td><h1>{title}</h1>{lead}<br>{body}<td>{remarks}</table>",
-        "<header><h1>Site</h1></header><div><div class=post-header><h1>{title}</h1></div><p>{lead}<p>{body}</div>",
-    ],
-    ids=["blocks", "main", "lead", "paragraphs", "table", "headers"],
-)
-def test_unmarked_remarks_and_teasers_vary_too_but_lie_outside_the_article(layout):
-    pages, texts = [], []
-    for n in range(8):
-        parts = {"title": f"Story {n}", "lead": prose(("lead", n), 10), "body": prose(n, 5 + 40 * n)}
-        remarks = "".join(f"<div class=r>{prose((n, reader), 40)}</div>" for reader in range(n))
-        pages.append(layout.format(**parts, remarks=remarks, teaser=prose(("teaser", n), 30)))
-        texts.append(" ".join(parts.values()))
-    assert site_texts(pages) == texts
+def crowd(names):
+    def grid(depth):
+        return f"<div>{grid(depth - 1)}</div>" * 4 if depth else ""
 
+    return "".join(f"<div class=x{name}>{grid(3)}</div>" for name in names)
+
+
+def sites():
+    """The pages of each host, with their texts."""
+    body, gaps = prose("body", 15), "<figure></figure>" * 40
+    assert crowd("abcdefghijklm").count("<div") > MAX_SLOTS
+    walled = [(f"<article><h1>Story {n}</h1><p>{prose(n, 12)}", f"Story {n} {prose(n, 12)}") for n in range(70)]
+    walled += [(f"<article><h1>Story {n}</h1><p>Log in to read on", f"Story {n}") for n in range(70, 300)]
+    gazette = f"{notice(0)}<div class=notice><p class=notice-text>{{}}<div class=ad>{{}}</div></div>"
+    recipe = "<article><p>{}<div><h2>Needs</h2></div><table><td>Salt<td>{}</table><div>Tell a friend</div></article>"
+    return {
+        **{name: [page] for name, page in LONE_PAGES.items()},
+        **{name: [story_page(layout, n) for n in range(8)] for name, layout in STORY_LAYOUTS.items()},
+        "unmarked": [unmarked_page(n) for n in range(200)],
+        "unmarked-pair": [unmarked_page(0), unmarked_page(3)],
+        "copies": [(f"<nav>{n}</nav><p class=ad>{n}<div><p>Same story</div>", "Same story") for n in range(5)],
+        "marked-copies": [(f"<div>Visitor {n}</div><article>Same story</article>", "Same story") for n in range(5)],
+        "mostly-constant": framed_pages(notice(n if n < 70 else "usual") for n in range(300)),
+        "rotating": framed_pages(notice(n % 70) for n in range(210)),
+        "wide-frame": framed_pages([gaps + notice(0) + gaps] * 4),
+        "deep-frame": framed_pages(["<div>" * 500 + notice(0)] * 4),
+        "crowded-frame": framed_pages([crowd("abcdefghijklm") + notice(0)] * 4),
+        "walled": walled,
+        "shared-body": [(f"<article><h1>Head {n}</h1><p>{body}</article>", f"Head {n} {body}") for n in range(2)],
+        "shared-block": [(f"<div><h1>Head {n}</h1><p>{body}</div>{notice(0)}", f"Head {n} {body}") for n in range(2)],
+        "syndicated": [(f"<article><h1>Head {n}</h1>{prose(0, 90)}", f"Head {n} {prose(0, 90)}") for n in range(40)],
+        "overruled": [(gazette.format(prose(n, 60), n), prose(n, 60)) for n in range(5)],
+        "long-sidebars": framed_pages(f"<div class=sidebar>{prose(-n, 300)}</div>" for n in range(1, 6)),
+        "only-remarks": [(f"<h1>Clip {n}</h1><div class=comments>{prose(n, 99)}</div>", f"Clip {n}") for n in range(5)],
+        "cells": [(recipe.format(prose(n, 20), n % 2), f"{prose(n, 20)} Needs Salt {n % 2}") for n in range(12)],
+    }
 
-def test_copies_of_a_page_keep_their_article():
-    assert site_texts([f"<nav>{n}</nav><div><p>Same story</div>" for n in range(5)]) == ["Same story"] * 5
-    assert site_texts([f"<div>Visitor {n}</div><article>Same story</article>" for n in range(5)]) == ["Same story"] * 5
 
+SITES = sites()
 
-def test_wrappers_merged_across_partitions_serve_odd_rows_and_later_pages(spark, as_if_large):
-    def table(rows):
-        return with_clashes(small_table(spark, rows, PAGES).repartition(7))
 
-    long = prose(0, 100_000)
-    sites = ["https://news.example.org", "http://NEWS.example.org:80"]
-    cases = [((n, f"{sites[n % 2]}/{n}", unmarked_page(n)), unmarked_text(n)) for n in range(400)]
-    cases += [((None, None, "<p>No address"), "No address"), ((1, sites[0], None), ""), ((2, "", ""), "")]
-    cases += [((3, "http://lone.example.org", f"<p>{long}"), long)] * 2
-    wrappers = induce_wrappers(table([row for row, _ in cases]))
-    assert_same_rows(wrappers.select("host", "n_pages").collect(), [("news.example.org", 401), ("lone.example.org", 2)])
+def pages(spark, rows, partitions=7):
+    return with_clashes(small_table(spark, rows, PAGES).repartition(partitions))
 
-    cases.append(((500, "//news.example.org/new", unmarked_page(500)), unmarked_text(500)))
-    result = extract_articles(table([row for row, _ in cases]), wrappers)
-    assert_same_rows(result.collect(), [(*row[:2], text, len(text)) for row, text in cases])
-    assert extract_articles(table([])).count() == 0
 
+@pytest.fixture(scope="module")
+def extracted(spark):
+    rows = [(n, f"//{name}", html) for name, site in SITES.items() for n, (html, _) in enumerate(site)]
+    return extract_articles(pages(spark, rows)).orderBy("page_id").collect()
 
-def test_template_is_found_beyond_what_a_wrapper_holds(spark):
-    def notice(seed):
-        return f"<div class=b>{prose(('notice', seed), 80)}</div>"
 
-    def grid(depth):
-        return f"<div>{grid(depth - 1)}</div>" * 4 if depth else ""
+@pytest.mark.parametrize("name", SITES)
+def test_each_page_gives_its_whole_article_and_nothing_else(extracted, name):
+    assert [row.text for row in extracted if row.url == f"//{name}"] == [text for _, text in SITES[name]]
 
-    crowd, gaps = "".join(f"<div class=x{name}>{grid(3)}</div>" for name in "abcdefghijklm"), "<figure></figure>" * 40
-    assert crowd.count("<div") > MAX_SLOTS
-    sites = {
-        "mostly-constant": [notice(n if n < 70 else "usual") for n in range(300)],
-        "rotating": [notice(n % 70) for n in range(210)],
-        "wide": [gaps + notice(0) + gaps] * 4,
-        "crowded": [crowd + notice(0)] * 4,
-    }
-    cases = [
-        ((n, f"//{site}.example.org", f"{frame}<div class=a>{prose(n, 12)}</div>"), prose(n, 12))
-        for site, frames in sites.items()
-        for n, frame in enumerate(frames)
-    ]
-    for n in range(300):
-        body = prose(n, 12) if n < 70 else "Log in to read on"
-        html = f"<article><h1>Story {n}</h1><p>{body}</article>"
-        cases.append(((n, "//walled.example.org", html), f"Story {n} {body}" if n < 70 else f"Story {n}"))
-    result = extract_articles(small_table(spark, [row for row, _ in cases], PAGES).repartition(3))
-    assert_same_rows(result.collect(), [(*row[:2], text, len(text)) for row, text in cases])
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from(FRAGMENTS)).map("".join), st.randoms())
+def test_any_markup_is_read_whatever_the_evidence(html, draw):
+    layout, texts, unmarked = outline(html)
+    nodes = read_layout(layout)
+    leaves = leaves_of(nodes)
+    assert all(text == " ".join(text.split()) for text in texts)
+    assert unmarked == [number for number, leaf in enumerate(leaves) if not leaf.under_mark]
+    evidence = {leaf: Evidence(*map(draw.choice, ([1, 900], [0, 1], [False, True], [0, 2, 99]))) for leaf in leaves}
+    assert article_leaves(nodes, evidence) <= set(leaves)
+
+
+def test_simple_tree_matching_keeps_order_and_parents():
+    wrapper = Slot.of_page(tree("<header></header><div><section></section><figure></figure></div><footer></footer>"))
+    match = match_trees(wrapper, tree("<section></section><div><figure></figure></div><footer></footer><header>"))
+    assert [node.label for node, _ in match.pairs()] == ["body", "div", "figure", "footer"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(TREES, TREES)
+def test_simple_tree_matching_equals_trying_every_alignment(one, other):
+    def worth(a, b):
+        return 1 + bool(set(a.values) & set(b.values))
+
+    def exhaustive(a, b):
+        return worth(a, b) + max(
+            sum(map(exhaustive, mine, theirs))
+            for size in range(len(a.children) + 1)
+            for mine in combinations(a.children, size)
+            for theirs in combinations(b.children, size)
+            if [each.label for each in mine] == [each.label for each in theirs]
+        )
+
+    match = match_trees(Slot.of_page(tree(one)), tree(other))
+    assert match.score == sum(worth(*pair) for pair in match.pairs()) == exhaustive(tree(one), tree(other))
+
+
+def test_stored_wrappers_serve_odd_rows_and_later_pages(spark, as_if_large, tmp_path):
+    long = prose(0, 100_000)
+    hosts = ["https://news.example.org", "http://NEWS.example.org:80"]
+    earlier = [(n, f"{hosts[n % 2]}/{n}", unmarked_page(n)[0]) for n in range(400)]
+    cases = [(None, None, "<p>No address", "No address"), (1, hosts[0], None, ""), (2, "", "", "")]
+    cases += [(3, "http://lone.example.org", f"<p>{long}", long)] * 2
+    induce_wrappers(pages(spark, [*earlier, *cases]), f"{tmp_path}/wrappers")
+    wrappers = Wrappers.load(spark, f"{tmp_path}/wrappers")
+    assert dict(wrappers.trees.select("host", "n_pages").collect()) == {"news.example.org": 401, "lone.example.org": 2}
+
+    cases += [(500, "//news.example.org/new", *unmarked_page(500)), (501, "//new.example.org", "<p>Hello", "Hello")]
+    result = extract_articles(pages(spark, cases), wrappers)
+    assert_same_rows(result.collect(), [(page_id, url, text, len(text)) for page_id, url, _, text in cases])
+
+
+def test_a_site_too_crowded_for_its_wrapper_comes_out_alike_however_its_rows_lie(spark, monkeypatch):
+    trees, merge_trees = [], extraction._merge_trees
+
+    def merge_and_record(layouts):
+        merged = merge_trees(layouts)
+        trees.append(merged.first().wrapper)
+        return merged
+
+    monkeypatch.setattr(extraction, "_merge_trees", merge_and_record)
+    monkeypatch.setattr(extraction, "GROUP_SIZE", 4)
+    site = framed_pages(crowd(name) + notice(0) for name in "abcdefghijklmnopqrst")
+    rows = [(n, "//crowded.example.org", html) for n, (html, _) in enumerate(site)]
+    for lying, partitions in ((rows, 5), (rows[::-1], 1)):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            result = extract_articles(pages(spark, lying, partitions)).orderBy("page_id").collect()
+        assert [row.text for row in result] == [text for _, text in site]
+    assert trees[0] == trees[1] and len(list(Slot.from_json(trees[0]).walk())) == MAX_SLOTS
+
+
+def test_an_empty_table_gives_an_empty_result(spark):
+    assert extract_articles(pages(spark, [])).count() == 0
 
 
 def test_the_query_gives_the_text_of_each_article_element(spark, sample_dir):
