@@ -14,7 +14,7 @@ from halfstar.llm.lexical_search import TERM, search
 from halfstar.llm.mixing import Corpus
 from halfstar.llm.packing import pack_documents
 from halfstar.llm.quality import assess_quality
-from halfstar.llm.quotations import build_conversations
+from halfstar.llm.quotations import format_chats
 from halfstar.llm.repeated_lines import remove_repeated_lines
 from halfstar.llm.repeated_spans import find_repeated_spans
 from halfstar.llm.suffix_tree import SuffixTree
@@ -49,8 +49,8 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quotation_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages, without their quotes, in conversations that follow who quotes whom."""
-    return build_conversations(read_conversations(spark, data_dir))
+    """Chat texts of the messages without their quotes, in conversations that follow who quotes whom."""
+    return format_chats(read_conversations(spark, data_dir))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

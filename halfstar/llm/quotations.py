@@ -1,40 +1,40 @@
 """Conversations rebuilt from what messages quote, using built-in functions only.
 
-A message's lines are parsed into quote levels by their leading ``>``. Its passages are normalised and hashed, and each
-quoted passage is joined to the message that first wrote it. The best supported of those messages is the one replied
-to. Following the replies gives conversations in which every message answers the one before it.
+A message is parsed into its own text and its nested quote levels. Their passages are normalised and hashed, and each
+quoted passage is joined to the message that wrote it. The best supported of those messages is the one replied to.
+Following the replies gives conversations in which every message answers the one before it.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import let, or_empty, stored_result
+from halfstar.llm.corpus import or_empty, stored_result
+from halfstar.llm.quotes import blocks_of, normalised, parts_of, passages_of, without_quotes
+from halfstar.operators.joins import Salting
+from halfstar.operators.ordering import running_sums
 from halfstar.storage.scratch import materialize
 
-QUOTE_MARKS = r"\A[ \t]*>[> \t]*"
-ATTRIBUTION = r"(?iU)\A.{0,200}\b(wrote|writes|schrieb|a écrit|escribió)\b.{0,80}:\s*\z"
-SENTENCE_END = r"[.!?](?=\s)"
-
-# Normalised text holds only letters, digits, line feeds, and a form feed after each sentence.
-SENTENCE_BREAK = "\f"
-IGNORED = r"[^\p{L}\p{N}\n\f]+"
-
 # A conversation is written in parts of at most this many messages.
 PART_MESSAGES = 256
 
+# What each character of a passage weighs. It is divided among the messages that wrote the passage.
+WHOLE_WEIGHT = 1000
+
 
 def build_conversations(messages: DataFrame, part_messages: int = PART_MESSAGES) -> DataFrame:
     """The messages without their quotes, as conversations in the order of reply.
 
     ``messages`` has ``conv_id``, the topic or list within which quotes are looked for; ``turn``, the order of posting;
     ``role``; and ``text``. A message replies to the earlier one that it quotes at the lowest level; of several, to the
-    one from which it quotes most, and then to the latest. A passage that several messages wrote counts for the first
-    of them, and for less. The first reply to a message continues its conversation. Every later reply, and every
-    message that quotes nothing known, begins a new one, so each message is in exactly one.
+    one from which it quotes most, and then to the latest. A passage that several messages wrote counts for less, and
+    for the latest of them before the quote. If the quote goes a level deeper, writers that answer the message quoted
+    there come first. The first reply to a message continues its conversation. Every later reply, and every message
+    that quotes nothing known, begins a new one, so each message is in exactly one.
 
     A row is one ``part`` of a conversation, from 0. It has ``conv_id``, a ``conversation`` id, ``first_turn``,
     ``reply_to_turn`` for what its first message answers, ``n_messages`` and ``messages`` of ``turn``, ``role`` and
-    ``content``. Quoted lines are removed, and so are lines such as "Kim wrote:" that introduce them.
+    ``content``. A quote is removed, with a line such as "Kim wrote:" that introduces it, if an earlier message wrote
+    any of it. Otherwise it stays, since it may be no quote at all, and so does fenced code.
 
     A null text is empty, a text of any length is kept whole, and a null role stays null. Null ``conv_id`` values are
     one topic, and a null turn comes first. A repeated row counts once; different rows with one turn are put in an
@@ -44,16 +44,15 @@ def build_conversations(messages: DataFrame, part_messages: int = PART_MESSAGES)
     fields = [F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn")]
     variant = F.xxhash64("role", F.isnull("role"), or_empty("text")).alias("variant")
     message = F.struct(*fields, variant).alias("message")
-    posts = messages.select(message, "role", _parse(or_empty("text")).alias("lines"))
-    places = stored_result(spark, lambda: _follow_replies(materialize(_link(posts))))
+    posts = messages.select(message, "role", or_empty("text").alias("text"))
+    places = stored_result(spark, lambda: _follow_replies(stored_result(spark, lambda: _link(posts))))
 
-    own_lines = F.filter("lines", lambda line: line["level"] == 0)["body"]
+    content = without_quotes(parts_of(F.col("text")), F.coalesce("found_quotes", F.array()))
     placed = (
-        posts.select("message", "role", F.btrim(F.concat_ws("\n", own_lines), F.lit("\n")).alias("content"))
-        .groupBy("message")
-        .agg(F.first("role").alias("role"), F.first("content").alias("content"))
+        posts.dropDuplicates(["message"])
         .join(places, "message", "left")
         .withColumns({"head": F.coalesce("head", "message"), "position": F.coalesce("position", F.lit(0))})
+        .withColumn("content", content)
     )
     said = F.struct("message.turn", "role", "content").alias("said")
     in_order = F.sort_array(F.collect_list(F.struct("position", "parent", said)))
@@ -67,6 +66,13 @@ def build_conversations(messages: DataFrame, part_messages: int = PART_MESSAGES)
     )
 
 
+def format_chats(messages: DataFrame) -> DataFrame:
+    """The rows of ``build_conversations``, with the messages as a list of their ``turns`` and as one ``chat`` text."""
+    conversations = build_conversations(messages)
+    turns = F.array_join("messages.turn", ",", "").alias("turns")
+    return conversations.select(*conversations.columns[:-1], turns, chat_text(F.col("messages")).alias("chat"))
+
+
 def chat_text(messages: Column, opening: str = "<|%s|>\n", closing: str = "<|end|>\n") -> Column:
     """A conversation's ``messages`` as one training text, each between an opening that names its role and a closing."""
 
@@ -77,79 +83,87 @@ def chat_text(messages: Column, opening: str = "<|%s|>\n", closing: str = "<|end
     return F.concat_ws("", F.transform(messages, rendered))
 
 
-def _parse(text: Column) -> Column:
-    """The quote ``level`` and the ``body`` of each line, without the lines that only introduce a quote."""
-
-    def parsed(line: Column) -> Column:
-        marks = F.regexp_extract(line, QUOTE_MARKS, 0)
-        body = F.substr(line, F.length(marks) + 1)
-        return F.struct(F.regexp_count(marks, F.lit(">")).alias("level"), body.alias("body"))
-
-    def without_attributions(lines: Column) -> Column:
-        def is_kept(line: Column, index: Column) -> Column:
-            following, after = F.get(lines, index + 1), F.get(lines, index + 2)
-            past_blank_line = F.when(F.trim(following["body"]) == "", after["level"])
-            next_level = F.greatest(following["level"], past_blank_line, F.lit(0))
-            return ~((next_level > line["level"]) & line["body"].rlike(ATTRIBUTION))
-
-        return F.filter(lines, is_kept)
-
-    return let(F.transform(F.split(text, r"\r?\n"), parsed), without_attributions)
-
-
-def _blocks(lines: Column) -> Column:
-    """The ``level`` and the text of each ``block`` of consecutive lines on one level."""
-
-    def between(starts: Column) -> Column:
-        def block(start: Column, index: Column) -> Column:
-            length = F.coalesce(F.get(starts, index + 1), F.size(lines)) - start
-            text = F.concat_ws("\n", F.slice(lines, start + 1, length)["body"])
-            return F.struct(F.get(lines, start)["level"].alias("level"), text.alias("block"))
-
-        return F.transform(starts, block)
-
-    def start_of_block(line: Column, index: Column) -> Column:
-        return F.when(~line["level"].eqNullSafe(F.get(lines, index - 1)["level"]), index)
-
-    return let(F.array_compact(F.transform(lines, start_of_block)), between)
-
-
-def _normalised_passages(block: Column) -> Column:
-    """A block's sentences and its lines, each reduced to its letters and digits in lower case.
-
-    Sentences are found in a quote that was wrapped anew, even within a word, and lines in one that stops in
-    mid-sentence. The block is normalised once and then cut both ways.
-    """
-
-    def cut(normal: Column) -> Column:
-        unwrapped = F.replace(F.replace(normal, F.lit("\n\n"), F.lit(SENTENCE_BREAK)), F.lit("\n"))
-        lines = F.split(F.replace(normal, F.lit(SENTENCE_BREAK)), "\n")
-        return F.array_union(F.split(unwrapped, SENTENCE_BREAK), lines)
-
-    # Spaces go first, by a plain replacement, which leaves the pattern few matches.
-    unspaced = F.replace(F.regexp_replace(block, SENTENCE_END, SENTENCE_BREAK), F.lit(" "))
-    return let(F.regexp_replace(F.lower(unspaced), IGNORED, ""), cut)
-
-
 def _link(posts: DataFrame) -> DataFrame:
-    """The ``parent`` of each ``message`` that quotes an earlier one."""
+    """The ``parent`` of each ``message`` that quotes an earlier one, and the numbers of its ``found_quotes``."""
     passages = materialize(
-        posts.select("message", F.inline(let(F.col("lines"), _blocks)))
-        .select("message", "level", F.explode(_normalised_passages(F.col("block"))).alias("normal"))
+        posts.select("message", F.inline(blocks_of(parts_of(F.col("text")))))
+        .withColumn("block", normalised(F.col("block")))
+        .select("message", "quote", "level", F.explode(passages_of(F.col("block"))).alias("normal"))
         .where("normal <> ''")
-        .groupBy("message", F.xxhash64("message.conv_id", "normal").alias("passage"), F.expr("level > 0 AS is_quoted"))
-        .agg(F.min("level").alias("level"), F.max(F.length("normal")).alias("length"))
+        .selectExpr(
+            *("message", "quote", "level", "bigint(length(normal)) AS length"),
+            "xxhash64(message.conv_id, message.conv_id IS NULL, normal) AS passage",
+        )
+    )
+    written = passages.where("level = 0").select("passage", "message")
+    quoted = _with_only_writers(passages)
+    sure = quoted.where("parent < message").withColumn("weight", F.col("length") * WHOLE_WEIGHT)
+    support = materialize(sure.groupBy("message", "level", "quote", "parent").agg(F.sum("weight").alias("weight")))
+
+    shared = quoted.where("parent IS NULL").drop("parent")
+    if not shared.isEmpty():
+        support = support.unionByName(_credit_shared(shared, written, support))
+    found_quotes = F.array_distinct(F.flatten(F.collect_list("quotes"))).alias("found_quotes")
+    return _sources(support).groupBy("message").agg(F.min_by("parent", "level").alias("parent"), found_quotes)
+
+
+def _with_only_writers(passages: DataFrame) -> DataFrame:
+    """The quoted passages that some message wrote, with that message as their ``parent`` unless several did."""
+    # Field by field, because Spark must sort to take the greatest of whole structs.
+    fields = passages.select("message.*").columns
+    of_writers = {name: F.when(F.col("level") == 0, F.col("message")[name]) for name in fields}
+    of_writers["identity"] = F.when(F.col("level") == 0, F.xxhash64("message"))
+    counts = passages.groupBy("passage").agg(
+        F.count_if(F.col("level") > 0).alias("n"),
+        F.min(of_writers["identity"]).alias("least_identity"),
+        *(F.max(value).alias(name) for name, value in of_writers.items()),
     )
-    writers = passages.where("NOT is_quoted").groupBy("passage")
-    originals = writers.agg(F.min("message").alias("parent"), F.count("*").alias("n"))
-    support = (
-        passages.where("is_quoted")
-        .join(materialize(originals), "passage")
-        .where("parent < message AND parent.conv_id <=> message.conv_id")
-        .groupBy("message", "parent", "level")
-        .agg(F.expr("sum(1000L * length div n) AS weight"))
+    only_writer = F.when(F.col("identity") == F.col("least_identity"), F.struct(*fields)).alias("parent")
+    originals = materialize(counts.where("n > 0 AND identity IS NOT NULL").select("passage", "n", only_writer))
+    salting = Salting.of_counts(originals, "passage")
+    return materialize(salting.join(salting.spread(passages.where("level > 0")), originals.drop("n"), "inner"))
+
+
+def _credit_shared(quoted: DataFrame, written: DataFrame, sure: DataFrame) -> DataFrame:
+    """The support from passages with several writers. A first guess at all links tells what each writer answers."""
+    writers = materialize(written.join(quoted.select("passage").distinct(), "passage").distinct())
+    counts = materialize(writers.groupBy("passage").count())
+    weighed = quoted.join(counts, "passage").withColumn("weight", F.expr(f"length * {WHOLE_WEIGHT}L div count"))
+    guessed = materialize(_latest_writers(weighed, writers, "passage").where("parent IS NOT NULL"))
+
+    by_level = Window.partitionBy("message").orderBy("level")
+    sources = _sources(sure.unionByName(guessed.select(sure.columns)))
+    neighbours = {"deeper": F.lead("parent").over(by_level), "is_answered": F.row_number().over(by_level) == 1}
+    sources = materialize(sources.withColumns(neighbours))
+    asked = guessed.withColumnRenamed("parent", "guess").join(
+        sources.selectExpr("message", "level", "deeper AS answered"), ["message", "level"]
+    )
+    answering = writers.join(sources.where("is_answered").selectExpr("message", "parent AS answered"), "message")
+    in_context = F.xxhash64("passage", F.col("answered").cast("string"))
+    credited = _latest_writers(*(rows.withColumn("context", in_context) for rows in (asked, answering)), "context")
+    return credited.withColumn("parent", F.coalesce("parent", "guess")).select(sure.columns)
+
+
+def _latest_writers(quoted: DataFrame, written: DataFrame, key: str) -> DataFrame:
+    """An as-of join: add as ``parent`` the last ``written`` message with the same key before each quoting one, if any.
+
+    Both tables are put in one order, and a running count of the writers names the last of them. That order is cut into
+    ranges wherever needed, so a key with very many rows is shared among tasks.
+    """
+    writers = written.select(key, "message", F.lit(1).alias("writes"))
+    both = quoted.withColumn("writes", F.lit(0)).unionByName(writers, allowMissingColumns=True)
+    counted = materialize(running_sums(materialize(both), [key, "message", "writes"], {"writer": F.col("writes")}))
+    parents = counted.where("writes = 1").select(key, "writer", F.col("message").alias("parent"))
+    return counted.where("writes = 0").join(parents, [key, "writer"], "left").drop("writer", "writes")
+
+
+def _sources(support: DataFrame) -> DataFrame:
+    """For each ``level`` of each ``message``, the best supported ``parent``, and the ``quotes`` with any support."""
+    totals = F.sum("weight").alias("weight"), F.collect_list("quote").alias("quotes")
+    candidates = support.repartition("message").groupBy("message", "level", "parent").agg(*totals)
+    return candidates.groupBy("message", "level").agg(
+        F.expr("max(struct(weight, parent)).parent AS parent"), F.flatten(F.collect_list("quotes")).alias("quotes")
     )
-    return support.groupBy("message").agg(F.expr("max(struct(-level, weight, parent)).parent AS parent"))
 
 
 def _follow_replies(links: DataFrame) -> DataFrame:

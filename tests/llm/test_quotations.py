@@ -1,5 +1,10 @@
 """All the messages here are made up for the tests."""
 
+import random
+import re
+from collections import Counter, defaultdict
+from itertools import groupby
+
 from pyspark.sql import functions as F
 
 from halfstar.llm import queries
@@ -19,6 +24,88 @@ def outline(result):
     return [(row.conv_id, row.reply_to_turn, [(each.turn, each.content) for each in row.messages]) for row in rows]
 
 
+def plain_passages(lines):
+    pieces = [*re.split(r"[.!?](?=\s)|\n\W*\n", "\n".join(lines) + "\n"), *lines]
+    return {re.sub(r"[\W_]", "", piece.lower()) for piece in pieces} - {""}
+
+
+def plain_runs(text):
+    """The alternating runs of own and quoted lines, each line with its level."""
+    levelled, in_code = [], False
+    for line in text.split("\n"):
+        in_code ^= line.startswith("```")
+        levelled.append((0 if in_code else re.match(r"( *>(?!=))*", line)[0].count(">"), line))
+    return [list(run) for _, run in groupby(levelled, lambda each: each[0] > 0)]
+
+
+def plain_conversations(conv_id, posts):
+    runs = [plain_runs(post) for post in posts]
+    own = [plain_passages([line * (level == 0) for run in each for level, line in run]) for each in runs]
+    credits, contents = [[] for _ in posts], []
+    for turn, each in enumerate(runs):
+        kept = []
+        for run in each:
+            n_before = len(credits[turn])
+            for level, block in groupby(run, lambda line: line[0]):
+                for passage in plain_passages([line for _, line in block]) if level else ():
+                    writers = [other for other, passages in enumerate(own) if passage in passages]
+                    if earlier := [other for other in writers if other < turn]:
+                        credits[turn].append((level, earlier, 1000 * len(passage) // len(writers)))
+            kept += [line for _, line in run if len(credits[turn]) == n_before]
+        contents.append("\n".join(kept).strip("\n"))
+
+    def sources(turn, choose):
+        weights = defaultdict(Counter)
+        for level, writers, weight in sorted(credits[turn]):
+            weights[level][choose(turn, level, writers)] += weight
+        return {level: max(each, key=lambda other: (each[other], other)) for level, each in weights.items()}
+
+    def in_context(turn, level, writers):
+        deeper = [source for other, source in guesses[turn].items() if other > level][:1]
+        return max([each for each in writers if deeper and [*guesses[each].values()][:1] == deeper] or writers)
+
+    guesses = [sources(turn, lambda *given: given[-1][-1]) for turn in range(len(posts))]
+    threads, open_ends = [], {}
+    for turn, content in enumerate(contents):
+        parent = next(iter(sources(turn, in_context).values()), None)
+        if parent not in open_ends:
+            threads.append((conv_id, parent, []))
+        open_ends[turn] = open_ends.pop(parent, threads[-1][-1])
+        open_ends[turn].append((turn, content))
+    return threads
+
+
+def random_posts(seed):
+    """Replies that quote some or all of any earlier post, with stock phrases, code and lines that look like quotes."""
+    draw, posts = random.Random(seed), []
+    stock = ["Try again.", "Thanks. It works!", "Thanks.", "```\n>>> print(1)\n> Try again.\n```", ">= 5 is the limit"]
+    for turn in range(25):
+        own = draw.choices([*stock, f"Note {turn}.", f"{prose((seed, turn), 6)}\n> lost {turn}"], k=draw.randint(1, 2))
+        lines = draw.choice(posts[-6:]).split("\n") if posts and draw.random() < 0.85 else []
+        quote = [f"> {line}" for line in lines[draw.choice([0, 0, -1, -3]) :]]
+        posts.append("\n".join(quote + own if draw.random() < 0.7 else own + quote))
+    return posts
+
+
+def test_random_threads_match_a_plain_linker(spark):
+    topics = {conv_id: random_posts(conv_id) for conv_id in range(30)}
+    rows = [(conv_id, turn, "user", post) for conv_id, posts in topics.items() for turn, post in enumerate(posts)]
+    expected = [thread for topic in topics.items() for thread in plain_conversations(*topic)]
+    assert_same_rows(outline(conversations(spark, rows)), expected)
+
+
+def test_a_stock_phrase_is_traced_by_the_deeper_quote_or_else_to_its_latest_writer(spark):
+    opening = ["It fails.", "> It fails.\nTry again.", "> Try again.\nStill broken.", "> Still broken.\nTry again."]
+    endings = ["> > Still broken.\n> Try again.\nFixed.", "> Try again.\nFixed.", "> > It fails.\n> Try again.\nNo."]
+    code = "Look:\n````python\n>>> print(1)\n```\n> It fails.\n````\n>= 5 is the limit\n>>> 2\n~~~\n> It fails."
+    topics = [*([*opening, ending] for ending in endings), ["It fails.", code]]
+    rows = [(conv_id, turn, "user", post) for conv_id, posts in enumerate(topics) for turn, post in enumerate(posts)]
+    said = list(enumerate(["It fails.", "Try again.", "Still broken.", "Try again."]))
+    expected = [(conv_id, None, [*said, (4, "Fixed.")]) for conv_id in (0, 1)]
+    expected += [(2, None, said), (2, 1, [(4, "No.")]), (3, None, said[:1]), (3, None, [(1, code)])]
+    assert_same_rows(outline(conversations(spark, rows)), expected)
+
+
 def test_interleaved_posts_are_sorted_into_conversations_without_quotes(spark):
     posts = [
         "How do I prune a pear tree? It is ten years old.",
@@ -39,9 +126,9 @@ def test_interleaved_posts_are_sorted_into_conversations_without_quotes(spark):
         (1, None, pears),
         (1, None, [(1, posts[1]), (3, "Try the market.")]),
         (1, 0, [(5, "Leave it alone.")]),
-        (1, None, [(7, "Too early.")]),
+        (1, None, [(7, posts[7])]),
         (1, None, [(8, posts[8])]),
-        (2, None, [(9, "Other topic.")]),
+        (2, None, [(9, rows[-1][-1])]),
     ]
     assert_same_rows(outline(conversations(spark, rows)), expected)
 
@@ -52,7 +139,7 @@ def test_a_quote_is_found_if_wrapped_within_words_but_not_by_a_piece_of_an_addre
         "> The green-\n> house closes at 5.30 on week-\n> days.\nToo early.",
         "> Or else see www.orchard.example\nUnrelated.",
     ]
-    expected = [(1, None, [(0, posts[0]), (1, "Too early.")]), (1, None, [(2, "Unrelated.")])]
+    expected = [(1, None, [(0, posts[0]), (1, "Too early.")]), (1, None, [(2, posts[2])])]
     rows = [(1, turn, "user", text) for turn, text in enumerate(posts)]
     assert_same_rows(outline(conversations(spark, rows)), expected)
 
@@ -87,6 +174,8 @@ def test_nulls_ties_repeats_and_very_long_texts(spark):
     assert conversations(spark, []).count() == 0
 
 
-def test_the_query_keeps_every_message(spark, sample_dir):
-    messages = queries.quotation_threads(spark, sample_dir).select("conv_id", F.inline("messages"))
-    assert_same_rows(messages.collect(), read_conversations(spark, sample_dir).collect())
+def test_the_query_renders_every_message(spark, sample_dir):
+    turns = read_conversations(spark, sample_dir).collect()
+    expected = [(row.conv_id, str(row.turn), f"<|{row.role}|>\n{row.text}<|end|>\n") for row in turns]
+    chats = queries.quotation_threads(spark, sample_dir)
+    assert_same_rows(chats.select("conv_id", "turns", "chat").collect(), expected)
