@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from halfstar.sources.tables import table_path
 from halfstar.storage.scratch import materialize, read_back, scratch_folder, scratch_scope
+from halfstar.storage.sizes import fits_in_broadcast
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 PAGES = "page_id bigint, url string, html string"
@@ -99,9 +100,11 @@ def numbered(documents: DataFrame) -> DataFrame:
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
     """The input rows behind ``numbered`` rows, except for those whose ``row_id`` is in ``dropped``.
 
-    A hash join spares the texts a sort.
+    No text moves if those ids are few enough to broadcast. Otherwise a hash join at least spares the texts a sort.
     """
-    return rows.join(dropped.select("row_id").hint("shuffle_hash"), "row_id", "left_anti").select("row.*")
+    ids = materialize(dropped.select("row_id"))
+    strategy = "broadcast" if fits_in_broadcast(ids) else "shuffle_hash"
+    return rows.join(ids.hint(strategy), "row_id", "left_anti").select("row.*")
 
 
 def stored_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:

@@ -4,6 +4,8 @@ A text's *key* is its hash. The leading bits of a key select a slot of the *dire
 range of keys with a common prefix. An overfull bucket is split in two, for which the directory doubles (Fagin et al.,
 "Extendible Hashing", 1979). Each task owns a run of buckets. It sorts the texts of each key by their bytes and so
 forms the key's *chain*, with one *link* for every different text. Equal hashes alone never make texts equal.
+
+A key that occurs once has nothing to be compared with, so its owner gets the text's digest and not the text.
 """
 
 from dataclasses import dataclass
@@ -25,6 +27,13 @@ MAX_DEPTH = 20
 # By default a bucket holds so many keys that every task owns about this many buckets or more.
 BUCKETS_PER_OWNER = 8
 
+# The repeated keys are flagged in a bitmap of at most this many 64-bit words, which is broadcast. A key that only
+# shares its bit with a repeated one sends its text needlessly, which changes no result.
+FLAG_WORDS = 2**22
+
+# A probe that needs more buckets than this reads them all, as it would touch nearly every file anyway.
+LISTED_BUCKETS = 1000
+
 
 @dataclass(frozen=True)
 class HashIndex:
@@ -55,11 +64,15 @@ class HashIndex:
     def find(self, documents: DataFrame) -> DataFrame:
         """For each of other documents its ``doc_id``, whether it ``is_known``, and the indexed copy's ``keep_id``.
 
-        The index holds no texts, so a link of the chain is recognised by its SHA-256.
+        The index holds no texts, so a link of the chain is recognised by its SHA-256. A few documents read only the
+        files that hold their buckets. Rows are read as ``find_exact_copies`` reads them.
         """
         texts = documents.select("doc_id", ascii_lower(or_empty("text")).alias("text"))
-        probes = _route(texts, self.directory).select("doc_id", "bucket", "key", _digest())
+        probes = materialize(_route(texts, self.directory).select("doc_id", "bucket", "key", _digest()))
         links = self.entries.where("kept").select("bucket", "key", "text_sha256", "keep_id", "kept")
+        buckets = [row.bucket for row in probes.select("bucket").distinct().limit(LISTED_BUCKETS + 1).collect()]
+        if len(buckets) <= LISTED_BUCKETS:
+            links = links.where(F.col("bucket").isin(buckets))
         found = probes.join(links, ["bucket", "key", "text_sha256"], "left")
         return found.select("doc_id", F.isnotnull("kept").alias("is_known"), "keep_id")
 
@@ -88,8 +101,10 @@ def _build(rows: DataFrame, folder: str | None, capacity: int | None, key_bits:
     with workspace(spark):
         keys = materialize(texts.groupBy(_key(key_bits)).agg(F.count("*").alias("n")))
         directory = directories.write(_grow_directory(keys, capacity, key_bits))
-        owned = _deal_to_owners(_route(texts, directory), Salting.of_counts(keys, "key"))
-        entries = _reconcile_owners(materialize(_form_chains(owned)))
+        routed = _keep_contested_texts(_route(texts, directory), keys)
+        chains = materialize(_form_chains(_deal_to_owners(routed, Salting.of_counts(keys, "key"))))
+        by_owner = _reconcile_owners(chains).repartitionById(shuffle_partitions(spark), "owner")
+        entries = by_owner.sortWithinPartitions("key").drop("owner")
         return HashIndex(directory, StoredTable(spark, f"{folder}/entries").write(entries, directories.newest_part()))
 
 
@@ -129,13 +144,21 @@ def _route(texts: DataFrame, directory: DataFrame) -> DataFrame:
     return slotted.join(F.broadcast(directory.select("slot", "bucket", "depth")), "slot", "left")
 
 
+def _keep_contested_texts(routed: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add each text's digest, and make the ``text`` null unless another row may have its key."""
+    word, bit = F.expr(f"shiftright(key, 6) % {FLAG_WORDS} AS word"), F.expr("shiftleft(1L, int(key % 64))")
+    flags = materialize(keys.where("n > 1").groupBy(word).agg(F.bit_or(bit).alias("flags")))
+    flagged = routed.select("*", word, _digest()).join(F.broadcast(flags), "word", "left")
+    return flagged.withColumn("text", F.when(F.col("flags").bitwiseAND(bit) != 0, F.col("text")))
+
+
 def _deal_to_owners(routed: DataFrame, salting: Salting) -> DataFrame:
     """Send each bucket to its ``owner``. A key with too many rows for one task ``is_shared`` with the next owners."""
     n_owners = shuffle_partitions(routed.sparkSession)
     owner = F.expr(f"int((shiftright(bucket * {n_owners}, depth) + _salt) % {n_owners}) AS owner")
     salted = salting.with_salt_count(salting.spread(routed))
-    dealt = salted.select("row_id", "doc_id", "text", "bucket", "key", owner, F.expr("_n_salts > 1 AS is_shared"))
-    return dealt.repartitionById(n_owners, "owner")
+    sent = "row_id", "doc_id", "text", "text_sha256", "bucket", "key"
+    return salted.select(*sent, owner, F.expr("_n_salts > 1 AS is_shared")).repartitionById(n_owners, "owner")
 
 
 def _form_chains(owned: DataFrame) -> DataFrame:
@@ -149,7 +172,7 @@ def _form_chains(owned: DataFrame) -> DataFrame:
         F.max(F.struct("row_id", "doc_id")).over(equal_texts).alias("keeper"),
     )
     text_to_compare = F.expr("if(is_shared AND row_id = keeper.row_id, text, NULL)")
-    return linked.select("*", _digest()).withColumn("text", text_to_compare)
+    return linked.withColumn("text", text_to_compare)
 
 
 def _reconcile_owners(chains: DataFrame) -> DataFrame:

@@ -1,9 +1,10 @@
 from collections import Counter, defaultdict
 from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 
-from halfstar.llm import queries
+from halfstar.llm import hash_index, queries
 from halfstar.llm.hash_index import HashIndex, drop_exact_copies, find_exact_copies
 from tests.llm.samples import ODD_ROWS, documents
 from tests.support import assert_matches_sql, assert_same_rows
@@ -53,6 +54,29 @@ def test_the_directory_doubles_until_no_bucket_is_overfull_and_can_be_probed(spa
     assert_same_rows(found.collect(), [(1, True, 1497), (2, False, None), (3, False, None)])
 
 
+def test_only_repeated_texts_travel_and_a_probe_reads_only_its_bucket(spark, as_if_large, monkeypatch, tmp_path):
+    sent, form_chains = Counter(), hash_index._form_chains
+
+    def record_and_form(owned):
+        sent.update(row.text for row in owned.collect())
+        return form_chains(owned)
+
+    monkeypatch.setattr(hash_index, "_form_chains", record_and_form)
+    index = HashIndex.build(documents(spark, CROWDED), f"{tmp_path}/index")
+    counts = Counter(text.lower() for _, text in CROWDED)
+    assert sent == Counter(text if counts[text] > 1 else None for text in counts.elements())
+
+    # The data of all other files is ruined on purpose; only their footers stay readable.
+    wanted = index.entries.where("doc_id = 1").first()
+    files = list(tmp_path.glob("index/entries/*/*.parquet"))
+    others = [path for path in files if wanted.bucket not in pq.read_table(path)["bucket"].to_pylist()]
+    assert len(others) == len(files) - 1 > 0
+    for path in others:
+        content, footer = path.read_bytes(), pq.read_metadata(path).serialized_size + 8
+        path.write_bytes(bytes(len(content) - footer) + content[-footer:])
+    assert_same_rows(index.find(documents(spark, [CROWDED[1]])).collect(), [(1, True, wanted.keep_id)])
+
+
 def test_dropping_leaves_one_whole_row_of_each_text(spark):
     table = documents(spark, ODD_ROWS)
     kept = drop_exact_copies(table)
