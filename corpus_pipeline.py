@@ -1,15 +1,17 @@
 """From raw documents to packed training sequences.
 
 Each stage takes all that the one before it kept. All but the last return documents with the columns that they came
-with; the last returns the pieces of the sequences. The operators' docstrings say what becomes of null, empty and
-repeated rows.
+with, whatever their names; the last returns the pieces of the sequences. Every stage reads texts of any length whole,
+and turns an empty table into an empty one.
 """
 
-from functools import partial
+import argparse
+import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.llm.corpus import read_documents, stored_result
+from halfstar.llm.corpus import read_documents
 from halfstar.llm.hash_index import drop_exact_copies
 from halfstar.llm.jaccard import drop_near_copies
 from halfstar.llm.packing import pack_documents
@@ -17,30 +19,49 @@ from halfstar.llm.quality import filter_quality
 from halfstar.llm.queries import PACKING_TOKENIZER
 from halfstar.llm.repeated_spans import remove_repeated_spans
 from halfstar.llm.tokenizing import tokenizer_file
+from halfstar.session import build_session
+from halfstar.sources.tables import table_path
+from halfstar.storage.scratch import scratch_folder, scratch_scope
+from halfstar.storage.stages import Stages
+from halfstar.storage.stored import StoredTable, tag_of
+
+log = logging.getLogger(__name__)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that fail a quality rule."""
+    """Drop the documents that fail a quality rule, as null and empty texts do. Each row is judged alone."""
     return filter_quality(docs)
 
 
 def dedup_exact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in the case of A to Z, keep the one with the largest id."""
+    """Of texts that differ only in the case of A to Z, keep the one with the largest id.
+
+    A null text equals an empty one, a null id is the smallest, and of repeated rows one stays.
+    """
     return drop_exact_copies(docs)
 
 
 def dedup_near(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by a Jaccard similarity of 0.8 on five-word shingles, keep the one with the smallest id."""
+    """Of each group linked by a Jaccard similarity of 0.8 on five-word shingles, keep the one with the smallest id.
+
+    A null or blank text links with nothing and stays, a null id is the smallest, and of repeated rows one stays.
+    """
     return drop_near_copies(docs)
 
 
 def dedup_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every string of 100 bytes or more that occurs earlier, and drop the documents that this empties."""
+    """Cut out every string of 100 bytes or more that occurs earlier, and drop the documents that this empties.
+
+    A null or empty text stays as it is, a null id comes first, and the second of two equal rows is a repeat.
+    """
     return remove_repeated_spans(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences of 2048 tokens, each of which mixes the sources as the whole corpus does."""
+    """Cut the documents into sequences of 2048 tokens, each of which mixes the sources as the whole corpus does.
+
+    Every row is packed, also a repeated one or one with a null id or source. A null or empty text is one end token.
+    """
     return pack_documents(docs, tokenizer_file(PACKING_TOKENIZER))
 
 
@@ -53,9 +74,39 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored_result(spark, partial(stage, spark, docs, sf_dir))
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, writing each result as Parquet and reading it again.
+
+    The tables go to ``output_dir``, or else to scratch that ends with the application. A run that finds a finished
+    stage there, made from the same files, goes on from that stage. It removes each table that it wrote itself as soon
+    as the next one is finished; what a stopped run left is never removed.
+    """
+    documents = table_path(sf_dir, "documents")
+    inputs = Stages.for_inputs(spark, output_dir or scratch_folder(spark, "pipeline"), documents)
+    version = inputs.given(stages=[name for name, _ in STAGES]).fingerprint
+    tables = [StoredTable(spark, inputs.location(name)) for name, _ in STAGES]
+    finished = [number for number, table in enumerate(tables, 1) if version in map(tag_of, table.live_parts())]
+    n_done = max(finished, default=0)
+
+    docs = tables[n_done - 1].latest() if n_done else read_documents(spark, sf_dir)
+    for number, (name, stage) in enumerate(STAGES[n_done:], n_done):
+        log.info("running stage %d of %d, %s", number + 1, len(STAGES), name)
+        with scratch_scope(spark):
+            docs = tables[number].write(stage(spark, docs, sf_dir), version)
+        if number:
+            tables[number - 1].release_superseded(keep=0)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Filter, deduplicate and pack documents. Run it again to resume.")
+    parser.add_argument("--data-dir", required=True)
+    parser.add_argument("--output-dir", required=True)
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session("halfstar corpus pipeline")
+    pieces = run(spark, options.data_dir, options.output_dir)
+    pieces.selectExpr("count_if(start = 0) AS n_documents", "count_if(offset = 0) AS n_sequences").show()
+
+
+if __name__ == "__main__":
+    main()
