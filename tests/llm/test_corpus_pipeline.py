@@ -3,6 +3,7 @@ import pytest
 import corpus_pipeline
 from halfstar.storage.scratch import materialize
 from tests.llm.samples import ODD_ROWS, documents, edited, prose
+from tests.support import assert_same_rows
 
 PASSAGE = prose("passage", 60)
 PLANTED = [
@@ -35,7 +36,39 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark):
     assert {piece.doc_id for piece in corpus_pipeline.pack(spark, docs, "").collect()} == set(left[-1])
 
 
-@pytest.mark.parametrize("rows, packed", [(PLANTED[:7], {2, 3, 4, 11}), ([], set())], ids=["planted", "empty"])
-def test_a_run_goes_from_a_folder_to_packed_pieces(spark, tmp_path, rows, packed):
-    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    assert {piece.doc_id for piece in corpus_pipeline.run(spark, str(tmp_path)).collect()} == packed
+def test_a_stopped_run_resumes_in_its_stage_with_equal_rows_and_releases_its_copies(spark, tmp_path, monkeypatch):
+    def watched(name, stage):
+        def run_stage(*arguments):
+            begun.append(name)
+            if len(begun) == stop_at:
+                raise InterruptedError
+            return stage(*arguments)
+
+        return name, run_stage
+
+    def stored():
+        return {path.parts[-3] for path in tmp_path.glob("out/*/*/_SUCCESS")}
+
+    names, begun, stop_at = [name for name, _ in corpus_pipeline.STAGES], [], 4
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [watched(*each) for each in corpus_pipeline.STAGES])
+    documents(spark, PLANTED[:7]).write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert stored() == {names[2]}
+
+    pieces = corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out").collect()
+    survivors = documents(spark, [row for row in PLANTED[:7] if row[0] in (2, 3, 4, 11)])
+    assert_same_rows(pieces, corpus_pipeline.pack(spark, survivors, "").collect())
+    corpus_pipeline.main(["--data-dir", str(tmp_path), "--output-dir", f"{tmp_path}/out"])
+    assert (begun, stored()) == (names[:4] + names[3:], {names[2], names[4]})
+
+    documents(spark, PLANTED[7:8]).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    stop_at = len(begun) + 1
+    with pytest.raises(InterruptedError):
+        corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out")
+    assert begun[-1] == names[0]
+
+
+def test_an_empty_folder_of_documents_gives_no_pieces(spark, tmp_path):
+    documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
