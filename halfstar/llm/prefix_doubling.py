@@ -2,19 +2,23 @@
 
 Each round ranks the suffixes by twice as many symbols as the last: by the pair of their own rank and that of the
 suffix which begins where that rank's symbols end. Equal pairs are counted before they are sorted, so a sequence that
-occurs very often is no burden to the sort. Only built-in functions are used.
+occurs very often is no burden to the sort.
+
+A suffix *retires* once no later round can move it (Dementiev et al., 2008). To let it keep its rank, a rank is a list:
+the first symbol, and one *step* for every round that the suffix took part in. Only built-in functions are used.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from halfstar.operators.joins import counted, lookup
 from halfstar.operators.ordering import number_rows
 from halfstar.storage.scratch import materialize
 
-# The rank of the empty sequence that follows a suffix.
-END = -1
+SUFFIX = ["row_id", "position", "length"]
 
 
 @dataclass(frozen=True)
@@ -22,58 +26,85 @@ class SuffixArray:
     """The suffixes in order, with equal ones sharing an entry.
 
     ``suffixes`` gives the ``rank`` of the suffix at each ``row_id`` and ``position``. ``entries`` has for each rank
-    its ``place`` from 1, the ``length`` and number ``n`` of its suffixes, the ``earliest`` of them, and ``lcp``: how
-    many symbols they have in common with the entry before.
+    its ``place`` from 1, the ``length`` and number ``n`` of its suffixes, and the ``earliest`` of them. ``lcp`` and
+    ``next_lcp`` say how many symbols they have in common with the entry before and with the one after.
     """
 
     suffixes: DataFrame
     entries: DataFrame
 
 
-def rank_in_order(rows: DataFrame, *order: str) -> DataFrame:
-    """Store the rows with a ``rank`` that rises with an order that has no ties. Ranks have gaps."""
-    return materialize(rows.orderBy(*order).withColumn("rank", F.monotonically_increasing_id()))
+def rank_in_order(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Store the rows with a number that rises, with gaps, in an order that has no ties."""
+    return materialize(rows.orderBy(order).withColumn(name, F.monotonically_increasing_id()))
 
 
 def build_suffix_array(symbols: DataFrame) -> SuffixArray:
     """Sort the suffixes of ``symbols``: ``row_id``, ``position``, ``symbol`` and the ``length`` of the suffix there."""
-    ranked, levels, n_ranks = symbols.withColumn("rank", F.col("symbol")), [], None
-    while True:
-        half = 2 ** len(levels)
-        later = F.lead("rank", half).over(Window.partitionBy("row_id").orderBy("position"))
-        paired = ranked.withColumn("right", F.when(F.col("length") > half, later).otherwise(END))
-        paired = materialize(paired.withColumnRenamed("rank", "left"))
-        pairs = paired.groupBy("left", "right").agg(F.max("length").alias("longest"))
-        levels.append(rank_in_order(pairs, "left", "right"))
-        ranked = paired.join(levels[-1].drop("longest"), ["left", "right"]).drop("left", "right")
-        n_before, (n_ranks, longest) = n_ranks, levels[-1].agg(F.count("*"), F.max("longest")).first()
-        if n_ranks in (0, n_before) or longest <= 2 * half:
-            break
-
-    suffixes = materialize(ranked)
-    distinct = suffixes.groupBy("rank", "symbol", "length").agg(
+    suffixes, steps = _sort_suffixes(symbols)
+    distinct = suffixes.groupBy("rank", "length").agg(
         F.count("*").alias("n"), F.min(F.struct("row_id", "position")).alias("earliest")
     )
     entries = materialize(number_rows(distinct, ["rank"], "place"))
-    entries = entries.join(_common_prefixes(entries, levels), "place", "left").fillna({"lcp": 0})
-    return SuffixArray(suffixes.select("row_id", "position", "rank"), materialize(entries.drop("symbol")))
+    both_sides = _common_prefixes(entries, steps).selectExpr("stack(2, place, lcp, 0, place - 1, 0, lcp)")
+    lcps = both_sides.toDF("place", "lcp", "next_lcp").groupBy("place")
+    lcps = lcps.agg(*(F.max(name).alias(name) for name in ("lcp", "next_lcp")))
+    return SuffixArray(suffixes.drop("length"), materialize(entries.join(lcps, "place", "left").fillna(0)))
 
 
-def _common_prefixes(entries: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """The ``lcp`` of the neighbours that begin with the same symbol, by walking down the halves of their ranks.
+def _sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every suffix with its ``rank``, and the rank of the ``right`` half behind each ``step`` of each ``round``."""
+    ranked = symbols.selectExpr(*SUFFIX, "array(symbol) AS rank", "true AS is_open")
+    retired, steps, n_open = [], [], None
+    while True:
+        half, this_round = 2 ** len(steps), len(steps) + 1
+        paired = materialize(_pair(ranked, half))
+        retired.append(paired.where(f"NOT is_open AND size(rank) = {this_round}"))
+        pairs = paired.where("is_open").selectExpr(*SUFFIX, "struct(rank AS left, right) AS pair", "right_is_open")
+        may_split = F.expr(f"count(*) > 1 AND max(length) > {2 * half} AND bool_or(right_is_open) AS is_open")
+        groups = rank_in_order(pairs.groupBy("pair").agg(F.count("*").alias("n"), may_split), "pair", "step")
+        steps.append(groups.selectExpr(f"{this_round} AS round", "step", "pair.right"))
+        ranked = lookup(pairs, pair=counted(groups)).selectExpr(
+            *SUFFIX, "array_append(pair.left, step) AS rank", "is_open"
+        )
+        # If a round splits no group, no later one will.
+        n_before, (n_groups, n_open) = n_open, groups.agg(F.count("*"), F.count_if("is_open")).first()
+        if n_groups == n_before or not n_open:
+            parts = [part.select(*SUFFIX, "rank") for part in (*retired, materialize(ranked))]
+            return reduce(DataFrame.union, parts), reduce(DataFrame.union, steps)
+        ranked = ranked.union(paired.where("NOT is_open AND is_needed").select(ranked.columns))
+
+
+def _pair(ranked: DataFrame, half: int) -> DataFrame:
+    """Give open suffixes the rank ``half`` symbols on. A retired one ``is_needed`` while an open one may reach it."""
+    in_order = Window.partitionBy("row_id").orderBy("position")
+    has_right = F.col("is_open") & (F.col("length") > half)
+    right, right_is_open = (F.first(name).over(in_order.rangeBetween(half, half)) for name in ("rank", "is_open"))
+    first_open = F.min(F.when(F.col("is_open"), F.col("position"))).over(in_order)
+    return ranked.withColumns(
+        {
+            "right": F.when(has_right, right).otherwise(F.array()),
+            "right_is_open": has_right & right_is_open,
+            "is_needed": F.col("position") - first_open >= 2 * half,
+        }
+    )
 
-    Where the left halves agree they are common and the right halves are compared next; otherwise the left ones are.
+
+def _common_prefixes(entries: DataFrame, steps: DataFrame) -> DataFrame:
+    """The ``lcp`` at each ``place`` that begins with the same symbol as the one before.
+
+    Two ranks that first differ in some round share its left half. What else they share is that of their right halves.
     """
-    previous = entries.selectExpr("place + 1 AS place", "symbol", "rank AS a")
-    pairs = entries.selectExpr("place", "symbol", "rank AS b", "0 AS lcp").join(previous, ["place", "symbol"])
-    for level in reversed(range(len(levels))):
+    previous = entries.selectExpr("place + 1 AS place", "rank AS a")
+    pairs = entries.selectExpr("place", "rank AS b", "0 AS lcp").join(previous, "place").where("a[0] = b[0]")
+    pairs, finished = materialize(pairs), []
+    while True:
+        pairs = pairs.withColumn("round", F.expr("int(array_position(zip_with(a, b, (x, y) -> x <=> y), false)) - 1"))
+        finished.append(pairs.where("round = 0").select("place", "lcp"))
+        pairs = pairs.where("round > 0")
+        if pairs.isEmpty():
+            return reduce(DataFrame.union, finished)
         for side in "ab":
-            halves = levels[level].selectExpr(f"rank AS {side}", f"left AS left_{side}", f"right AS right_{side}")
-            pairs = pairs.join(halves, side, "left")
-        # A pair that has reached an end goes on with keys that match nothing and do not pile up in one task.
-        pairs = pairs.selectExpr(
-            "place",
-            f"lcp + if(left_a = left_b, {2**level}, 0) AS lcp",
-            *(f"coalesce(if(left_a = left_b, right_{side}, left_{side}), {END} - place) AS {side}" for side in "ab"),
-        )
-    return pairs.select("place", "lcp")
+            halves = steps.withColumnRenamed("right", side)
+            pairs = pairs.withColumn("step", F.get(side, F.col("round"))).drop(side).join(halves, ["step", "round"])
+        pairs = materialize(pairs.selectExpr("place", "a", "b", "lcp + shiftleft(1, round - 1) AS lcp"))

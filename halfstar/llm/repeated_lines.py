@@ -2,7 +2,8 @@
 
 Each line becomes an id, and a suffix array is built over the documents' sequences of ids. Neighbouring entries with a
 long enough common prefix form an interval, whose suffixes all begin with the same maximal run of lines. The earliest
-of them is the original. A line that occurs only once can be in no repeat, so it just ends the suffixes before it.
+of them is the original. Intervals nest, and the innermost one around a suffix gives the longest repeated run that
+begins there. A line that occurs only once can be in no repeat, so it just ends the suffixes before it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.corpus import WORD, let, numbered, stored_result
 from halfstar.llm.prefix_doubling import SuffixArray, build_suffix_array, rank_in_order
 from halfstar.llm.spans import map_gaps, merge_spans, total_length, with_spans
-from halfstar.operators.joins import Salting
+from halfstar.operators.joins import Salting, counted, lookup
 from halfstar.operators.ordering import running_sums
 from halfstar.storage.scratch import materialize
 
@@ -19,11 +20,13 @@ MIN_LINES = 1
 
 
 def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
-    """For every row: ``doc_id``, ``n_lines``, the ``n_removed`` of them in ``n_runs`` runs, and the ``text`` left.
+    """For every row: ``doc_id``, ``n_lines``, ``n_removed`` of them in ``n_runs``, ``longest_run`` and ``text``.
 
     A line goes if it lies in a run of ``min_lines`` or more lines that also starts earlier: in an earlier document,
     or earlier in the same one, even if the two overlap. Lines end at line feeds and are told apart by 128 bits of
     their SHA-256. A line without a word is not counted and breaks no run; it goes only from the inside of one.
+    ``longest_run`` counts the lines of the document's longest run that also starts anywhere else, earlier or later. It
+    tells a copied document from one that is pieced together from boilerplate, and is 0 if below ``min_lines``.
 
     A null text is empty, and a text of any length is taken whole. Rows with a null or repeated ``doc_id`` are
     documents like any other, nulls coming first, so the second of two equal rows is a repeat. Other columns are
@@ -34,15 +37,19 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
     rows = numbered(documents)
 
     def later_copies() -> DataFrame:
-        return merge_spans(_later_copies(build_suffix_array(_line_ids(rows, min_lines)), min_lines))
+        repeats = materialize(_repeats(build_suffix_array(_line_ids(rows, min_lines)), min_lines))
+        longest = repeats.groupBy("row_id").agg(F.max("longest_run").alias("longest_run"))
+        return longest.join(merge_spans(repeats.where("is_later")), "row_id", "left")
 
+    carried = "doc_id", "spans", F.expr("coalesce(longest_run, 0L) AS longest_run")
     marked = with_spans(rows, stored_result(rows.sparkSession, later_copies))
-    cut = marked.select("doc_id", "spans", F.inline(F.transform(F.array(F.split("text", "\n")), _without_spans)))
+    cut = marked.select(*carried, F.inline(F.transform(F.array(F.split("text", "\n")), _without_spans)))
     return cut.select(
         "doc_id",
         "n_lines",
         total_length(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_runs"),
+        "longest_run",
         "text",
     )
 
@@ -52,9 +59,9 @@ def _line_ids(rows: DataFrame, min_lines: int) -> DataFrame:
     filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     lines = rows.select("row_id", F.posexplode(filled).alias("position", "line"))
     lines = materialize(lines.selectExpr("row_id", "position", "unhex(left(sha2(line, 256), 32)) AS digest"))
-    ids = rank_in_order(lines.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"), "digest")
+    ids = rank_in_order(lines.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"), "digest", "symbol")
     salting = Salting.of_counts(ids, "digest")
-    repeated = salting.join(salting.spread(lines), ids.selectExpr("digest", "rank AS symbol"), "inner")
+    repeated = salting.join(salting.spread(lines), ids.drop("n"), "inner")
 
     in_order, stretch = Window.partitionBy("row_id").orderBy("position"), Window.partitionBy("row_id", "stretch")
     return (
@@ -65,8 +72,8 @@ def _line_ids(rows: DataFrame, min_lines: int) -> DataFrame:
     )
 
 
-def _later_copies(array: SuffixArray, min_lines: int) -> DataFrame:
-    """The span of the run that an interval shares, at each of its suffixes but the earliest."""
+def _repeats(array: SuffixArray, min_lines: int) -> DataFrame:
+    """At each suffix in an interval: the span of the outermost one's run, and the ``longest_run`` of the innermost."""
     opens_interval = F.col("lcp") < min_lines
     entries = array.entries.where(F.col("length") >= min_lines)
     entries = materialize(running_sums(entries, ["place"], {"run": opens_interval.cast("int")}))
@@ -75,9 +82,15 @@ def _later_copies(array: SuffixArray, min_lines: int) -> DataFrame:
         F.min("earliest").alias("original"),
         F.sum("n").alias("n_copies"),
     )
-    run_of_rank = entries.select("run", "rank").join(materialize(runs.where("n_copies > 1")), "run")
-    copies = array.suffixes.join(run_of_rank, "rank").where("struct(row_id, position) > original")
-    return copies.selectExpr("row_id", "position AS start", "position + n_lines AS end")
+    innermost = "greatest(lcp, next_lcp, if(n > 1, length, 0)) AS longest_run"
+    runs = counted(materialize(runs.where("n_copies > 1")), "n_copies")
+    ranks = materialize(lookup(entries.selectExpr("run", "rank", "n", innermost), run=runs).where("n_lines > 0"))
+    return (
+        lookup(array.suffixes, rank=counted(ranks))
+        .where("n_lines > 0")
+        .withColumn("is_later", F.expr("struct(row_id, position) > original"))
+        .selectExpr("row_id", "position AS start", "position + n_lines AS end", "is_later", "longest_run")
+    )
 
 
 def _without_spans(lines: Column) -> Column:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
@@ -12,9 +13,23 @@ from tests.llm.samples import ODD_ROWS, documents, words_of
 from tests.support import assert_same_rows
 
 
+def plain_longest_runs(texts):
+    """Lengthen all runs line by line, for as long as they occur twice."""
+    lines = [tuple(line for line in (text or "").split("\n") if words_of(line)) for text in texts]
+    longest, length, starts = [0] * len(texts), 0, [(n, at) for n, each in enumerate(lines) for at in range(len(each))]
+    while starts:
+        length += 1
+        runs = {(n, at): lines[n][at : at + length] for n, at in starts if at + length <= len(lines[n])}
+        counts = Counter(runs.values())
+        starts = [start for start, run in runs.items() if counts[run] > 1]
+        for n, _ in starts:
+            longest[n] = length
+    return longest
+
+
 def plain_dedup(rows, min_lines):
-    seen = set()
-    for doc_id, text in sorted(rows, key=lambda row: (row[0] is not None, row[0])):
+    rows, seen = sorted(rows, key=lambda row: (row[0] is not None, row[0])), set()
+    for (doc_id, text), longest in zip(rows, plain_longest_runs([text for _, text in rows])):
         lines = (text or "").split("\n")
         filled, removed = [at for at, line in enumerate(lines) if words_of(line)], set()
         for start in range(len(filled) - min_lines + 1):
@@ -24,7 +39,8 @@ def plain_dedup(rows, min_lines):
             seen.add(run)
         gone = {at for n in removed for at in range(filled[n], filled[n + 1] if n + 1 in removed else filled[n] + 1)}
         kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
-        yield doc_id, len(filled), len(removed), sum(n - 1 not in removed for n in removed), kept
+        n_runs = sum(n - 1 not in removed for n in removed)
+        yield doc_id, len(filled), len(removed), n_runs, longest * (longest >= min_lines), kept
 
 
 def test_the_suffix_array_is_sorted_and_its_common_prefixes_exact(spark, as_if_large):
@@ -37,7 +53,11 @@ def test_the_suffix_array_is_sorted_and_its_common_prefixes_exact(spark, as_if_l
     suffixes = [tuple(rows[entry.earliest.row_id][entry.earliest.position :]) for entry in entries]
     assert suffixes == sorted({tuple(row[at:]) for row in rows for at in range(len(row))})
     assert [entry.lcp for entry in entries] == [len(commonprefix(pair)) for pair in zip([(), *suffixes], suffixes)]
+    assert [entry.next_lcp for entry in entries] == [*(entry.lcp for entry in entries[1:]), 0]
     assert sum(entry.n for entry in entries) == len(symbols)
+    # A rank has a step for each round. A suffix sees no round whose left half is longer than all that it shares.
+    shared = [max(entry.lcp, entry.next_lcp, entry.length * (entry.n > 1), 1) for entry in entries]
+    assert all(2 ** (len(entry.rank) - 2) <= length for entry, length in zip(entries, shared))
 
 
 @pytest.mark.parametrize("min_lines", [1, 3])
@@ -53,7 +73,7 @@ def test_random_runs_and_odd_rows_match_brute_force(spark, min_lines):
 def test_the_query_removes_a_lone_boilerplate_line_and_a_copied_one_line_document(spark, tmp_path):
     rows = [(1, "a\nSubscribe now\nb"), (2, "c\nSubscribe now\nd"), (3, "Just one line"), (4, "Just one line")]
     documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    expected = [(1, 3, 0, 0, rows[0][1]), (2, 3, 1, 1, "c\nd"), (3, 1, 0, 0, "Just one line"), (4, 1, 1, 1, "")]
+    expected = [(1, 3, 0, 0, 1, rows[0][1]), (2, 3, 1, 1, 1, "c\nd"), (3, 1, 0, 0, 1, rows[2][1]), (4, 1, 1, 1, 1, "")]
     assert_same_rows(queries.line_dedup(spark, str(tmp_path)).collect(), expected)
 
 
