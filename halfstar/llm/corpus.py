@@ -69,6 +69,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 
 
+def source_key() -> Column:
+    """A key to join on that is never null, and differs wherever ``source`` does."""
+    return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")).alias("source_key")
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and leave every other character as it is."""
     is_ascii = F.octet_length(text) == F.length(text)

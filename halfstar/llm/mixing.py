@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import WORD, numbered
+from halfstar.llm.corpus import WORD, numbered, source_key
 from halfstar.operators.joins import counted, lookup
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sizes import shuffle_partitions
@@ -56,8 +56,8 @@ class Corpus:
         """
         if budget < 0 or max_epochs <= 0 or not weights.where("NOT weight BETWEEN 0 AND 1e300").isEmpty():
             raise ValueError("expected a budget and finite weights that are not negative, and a positive max_epochs")
-        given = weights.groupBy(_source_key()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
-        weighted = self.sources.select("*", _source_key()).join(given, "source_key", "left").fillna({"weight": 0})
+        given = weights.groupBy(source_key()).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+        weighted = self.sources.select("*", source_key()).join(given, "source_key", "left").fillna({"weight": 0})
         capped = materialize(weighted.withColumn("cap", F.col("source_size") * float(max_epochs)))
         wanted = F.round("target").cast("bigint")
         epochs = _fill(capped, budget).withColumns(
@@ -66,7 +66,7 @@ class Corpus:
                 "remainder": wanted % F.greatest("source_size", F.lit(1)),
             }
         )
-        cuts = _cuts(self.sizes.select(_source_key(), _draw(seed), "size"), epochs.where("remainder > 0"))
+        cuts = _cuts(self.sizes.select(source_key(), _draw(seed), "size"), epochs.where("remainder > 0"))
         return Mixture(self, materialize(epochs.join(cuts, "source_key", "left")), seed)
 
 
@@ -95,15 +95,10 @@ class Mixture:
 
     def _with_copies(self, rows: DataFrame) -> DataFrame:
         plan = counted(self.plan.drop("source"), "n_documents")
-        planned = lookup(rows.select("*", _source_key(), _draw(self.seed)), source_key=plan)
+        planned = lookup(rows.select("*", source_key(), _draw(self.seed)), source_key=plan)
         return planned.withColumn("n_copies", F.expr("whole_epochs + if(draw <= cut, 1, 0)"))
 
 
-def _source_key() -> Column:
-    """A key that is never null, and differs wherever the sources do."""
-    return F.coalesce(F.concat(F.lit("+"), F.col("source").cast("string")), F.lit("")).alias("source_key")
-
-
 def _draw(seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "row_id"), 1).alias("draw")
 

@@ -2,11 +2,16 @@
 
 Each source is a queue of tokens, its documents in a seeded random order. Deficit round-robin merges the queues into
 one stream, which is cut into windows. A queue is spread over many tasks, so a large source is no bottleneck: all that
-a task needs is where its documents lie in their queue, and the schedule.
+a task needs is where its documents lie in their queue, and the schedules.
+
+Sources that have no weight of their own may be any number. They are merged in small groups, and those groups in
+groups again, each by a round-robin of its own. Every source thus carries its own deficit, and all that it needs to know
+is its *route*: the sizes of its neighbours on each level.
 """
 
+import math
 from collections.abc import Iterator, Mapping
-from functools import partial
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -17,18 +22,22 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import binaries, bounds_of, byte_view, group_bounds, lists, ranges
 from halfstar.llm.batches import Batches, Columns, map_batches, slices
-from halfstar.llm.corpus import or_empty, stored_result
-from halfstar.llm.round_robin import Schedule
+from halfstar.llm.corpus import or_empty, source_key, stored_result
+from halfstar.llm.round_robin import Runs, Schedule
 from halfstar.llm.tokenizing import batch_tokenizer
+from halfstar.operators.ordering import number_rows
+from halfstar.sources.tables import small_table
+from halfstar.storage.scratch import materialize
 from halfstar.storage.sizes import shuffle_partitions
 
 WINDOW = 2048
 END_ID = 1
 PAD_ID = 0
 
-# The schedule has a row and a column for each queue. Unless weights name them, only this many sources get their own.
-MAX_QUEUES = 256
+# How many queues are merged in one group.
+GROUP_QUEUES = 32
 
+SHARD = ["source_key", "shard"]
 SHARDS_PER_PARTITION = 4
 BATCH_BYTES = 2**22
 
@@ -50,17 +59,17 @@ def pack_documents(
     ``sequence_id`` and ``offset`` there, and ``token_bytes``: its ids as little-endian 32-bit numbers.
 
     ``weights`` gives each source's target share of the tokens. Sources that it does not name, and a null source,
-    share one queue with the weight of the key None, or else zero. No token is dropped: when a source runs dry the
-    others fill its share, and sources of weight zero come last. Without weights, the sources are mixed as they occur
-    in the whole corpus, so that all last until the end, and those after the largest ``MAX_QUEUES`` share a queue. Each
-    source in a shared queue is spread evenly over it, and so keeps its share as nearly as whole documents allow.
+    divide the weight of the key None, or else zero, in proportion to their sizes. No token is dropped: when a source
+    runs dry the others fill its share, and sources of weight zero come last. Without weights, the sources are thus
+    mixed as they occur in the whole corpus, and all last until the end.
 
     Every row is packed, whatever its length and also if it is repeated or its id null. Each ends with ``end_id``,
     which is all there is to a null or empty text. The result depends on neither row order nor partitioning; other
     columns are ignored, and an empty table gives no pieces.
     """
-    if weights is not None and any(weight < 0 for weight in weights.values()):
-        raise ValueError("weights must not be negative")
+    weights = weights or {}
+    if not all(0 <= weight < math.inf for weight in weights.values()):
+        raise ValueError("weights must be finite and not negative")
     spark = documents.sparkSession
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     stored_type = np.min_scalar_type(max(batch_tokenizer(definition).n_ids - 1, end_id))
@@ -74,15 +83,14 @@ def pack_documents(
     schema = "doc_id bigint, source string, draw bigint, doc_tokens bigint, ids binary"
     tokens = stored_result(spark, lambda: map_batches(texts, tokenize, schema))
 
-    sources = _largest_sources(tokens) if weights is None else sorted(name for name in weights if name is not None)
-    own_queue = F.array_position(F.lit(sources).cast("array<string>"), F.col("source"))
-    queued = tokens.withColumn("queue", F.coalesce(own_queue, F.lit(0)))
-    sizes = dict(queued.groupBy("queue").sum("doc_tokens").collect())
-    totals = [sizes.get(queue, 0) for queue in range(len(sources) + 1)]
-    shares = totals if weights is None else [weights.get(name, 0) for name in [None, *sources]]
+    named = sorted(name for name in weights if name is not None)
+    sources = stored_result(spark, partial(_route_sources, tokens, named))
+    sizes = dict(sources.groupBy("queue").sum("total").collect())
+    totals = [sizes.get(queue, 0) for queue in range(len(named) + 1)]
+    schedule = Schedule.plan(totals, [weights.get(name, 0) for name in [None, *named]], window)
     return map_batches(
-        _line_up(_interleave_shared(queued), "queue").select("doc_id", "source", "queue", "position", "ids"),
-        partial(_cut, Schedule.plan(totals, shares, window), window, stored_type),
+        _line_up(tokens, sources),
+        partial(_cut, schedule, window, stored_type),
         "doc_id bigint, source string, start bigint, length bigint, doc_tokens bigint, "
         "sequence_id bigint, offset bigint, token_bytes binary",
     )
@@ -91,7 +99,9 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, window: int = WINDOW, pad_id: int = PAD_ID) -> DataFrame:
     """One row for each sequence: ``sequence_id``, ``n_tokens``, ``piece_offsets``, ``doc_ids`` and ``input_ids``.
 
-    A short sequence is padded to ``window`` unless its length is a power of two.
+    A short sequence is padded to ``window`` unless its length is a power of two. The pieces are those of one run of
+    ``pack_documents`` with the same window, so none is null, empty, repeated or longer than that. A null ``doc_id``
+    stays null, other columns are ignored, and an empty table gives no sequences.
     """
     ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_bytes"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(F.sum("length").alias("n_tokens"), ordered)
@@ -111,64 +121,73 @@ def _tokenize(definition: Broadcast, end_id: int, stored_type: np.dtype, batches
         yield {name: batch[name] for name in ("doc_id", "source", "draw")} | {"doc_tokens": lengths, "ids": ended}
 
 
-def _largest_sources(tokens: DataFrame) -> list[str]:
-    sizes = tokens.where("source IS NOT NULL").groupBy("source").agg(F.sum("doc_tokens").alias("n"))
-    return sorted(row.source for row in sizes.orderBy(F.desc("n"), "source").limit(MAX_QUEUES).collect())
+def _route_sources(tokens: DataFrame, named: list[str]) -> DataFrame:
+    """For each ``source_key``: its ``total``, its number ``line``, and the ``route`` to its ``queue`` at the top.
 
+    Named sources are at the top themselves, from queue 1 on. All others are merged into queue 0.
+    """
+    queues = small_table(tokens.sparkSession, list(enumerate(named, 1)), "queue bigint, source string")
+    sizes = tokens.groupBy("source").agg(F.sum("doc_tokens").alias("total")).join(queues, "source", "left")
+    sizes = materialize(sizes.select(source_key(), "total", F.expr("coalesce(queue, 0) AS queue")))
+    numbered = number_rows(sizes, ["queue", F.desc("total"), "source_key"], "line")
+    lines = materialize(numbered.withColumn("line", F.col("line") - 1))
+    unnamed = lines.where("queue = 0")
+    return lines.join(_routes(unnamed, unnamed.count()), "line", "left")
+
+
+def _routes(lines: DataFrame, n_lines: int) -> DataFrame:
+    """The ``route`` of each ``line``, from 0: on every level, its ``queue`` in its group and the group's ``totals``."""
+    if n_lines <= 1:
+        return lines.selectExpr("line", "cast(array() AS array<struct<queue int, totals array<bigint>>>) AS route")
+    totals = F.sort_array(F.collect_list(F.struct("line", "total")))["total"].alias("totals")
+    groups = lines.groupBy(F.expr(f"line div {GROUP_QUEUES} AS group")).agg(totals, F.sum("total").alias("total"))
+    groups = materialize(groups.withColumnRenamed("group", "line"))
+    above = groups.join(_routes(groups, math.ceil(n_lines / GROUP_QUEUES)), "line")
+    return above.selectExpr("line", "route", "totals", "posexplode(totals) AS (queue, total)").selectExpr(
+        f"line * {GROUP_QUEUES} + queue AS line", "array_prepend(route, struct(queue, totals)) AS route"
+    )
 
-def _interleave_shared(queued: DataFrame) -> DataFrame:
-    """In the shared queue, make each ``draw`` tell how far through the tokens of its own source the document lies.
 
-    That is taken at a random point of the document, so that sources of few documents do not all meet in the middle.
-    """
-    shared = queued.where("queue = 0").withColumn("member", F.xxhash64("source"))
-    totals = shared.groupBy("member").agg(F.sum("doc_tokens").alias("total"))
-    if totals.count() < 2:
-        return queued
-    within = F.xxhash64("draw") / 2.0**64 + 0.5
-    progress = (F.col("position") + within * F.col("doc_tokens")) / F.col("total")
-    draw = F.shiftleft(F.least(F.floor(progress * 2**53), F.lit(2**53 - 1)) - 2**52, 11)
-    spread = _line_up(shared, "member").join(totals, "member").withColumn("draw", draw).select(queued.columns)
-    return queued.where("queue > 0").unionByName(stored_result(queued.sparkSession, lambda: spread))
-
-
-def _line_up(rows: DataFrame, line: str) -> DataFrame:
-    """Add ``position``: the tokens ahead of a document with the same ``line``. A shard is a range of the draws."""
-    shard_bits = (SHARDS_PER_PARTITION * shuffle_partitions(rows.sparkSession)).bit_length()
-    sharded = rows.withColumn("shard", F.shiftright("draw", 64 - shard_bits))
-    shards = sharded.groupBy(line, "shard").agg(F.sum("doc_tokens").alias("n"))
-    shard_start = F.sum("n").over(Window.partitionBy(line).orderBy("shard")) - F.col("n")
-    in_shard = Window.partitionBy(line, "shard").orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
+def _line_up(tokens: DataFrame, sources: DataFrame) -> DataFrame:
+    """Each document with its source's route and its ``position`` in the source. A shard is a range of the draws."""
+    shard_bits = (SHARDS_PER_PARTITION * shuffle_partitions(tokens.sparkSession)).bit_length()
+    sharded = tokens.select("*", source_key(), F.shiftright("draw", 64 - shard_bits).alias("shard"))
+    shards = sharded.groupBy(SHARD).agg(F.sum("doc_tokens").alias("n"))
+    shard_start = F.sum("n").over(Window.partitionBy("source_key").orderBy("shard")) - F.col("n")
+    in_shard = Window.partitionBy(SHARD).orderBy("draw", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     position = F.col("shard_start") + F.sum("doc_tokens").over(in_shard) - F.col("doc_tokens")
-    started = sharded.join(shards.withColumn("shard_start", shard_start), [line, "shard"], "left")
-    return started.select(*rows.columns, position.alias("position"))
+    started = sharded.join(shards.withColumn("shard_start", shard_start).join(sources, "source_key"), SHARD, "left")
+    return started.select("doc_id", "source", "line", "route", "queue", position.alias("position"), "ids")
+
+
+def _cut(top: Schedule, window: int, stored_type: np.dtype, batches: Batches) -> Iterator[Columns]:
+    """Take each run of neighbours in a source up its route, cutting it wherever a turn or a window ends."""
+    windows = Schedule.plan([top.totals.sum()], [1], window)
 
+    @lru_cache(maxsize=1024)
+    def group(*totals: int) -> Schedule:
+        """A round of a group is as long as the group's share of a window."""
+        return Schedule.plan(totals, totals, top.first_quantum(0) * sum(totals) / top.totals[0])
 
-def _cut(schedule: Schedule, window: int, stored_type: np.dtype, batches: Batches) -> Iterator[Columns]:
-    """Cut each run of neighbours in a queue wherever a document, a turn or a window begins."""
     for batch in slices(batches, "ids", BATCH_BYTES):
         content, bounds = byte_view(batch["ids"])
         ids, bounds = content.view(stored_type).astype(ID_TYPE), bounds // stored_type.itemsize
-        queues, shifts = batch["queue"].to_numpy(), batch["position"].to_numpy() - bounds[:-1]
-        cuts, places = [], []
-        for first, end in pairwise(group_bounds(queues, shifts)):
-            in_queue = bounds[first : end + 1] + shifts[first]
-            turns = schedule.turns(queues[first], in_queue[0], in_queue[-1])
-            room = -turns.place % window
-            starts = np.unique(np.concatenate([in_queue, turns.first, (turns.first + room)[room < turns.length]]))
-            starts = starts[(starts >= in_queue[0]) & (starts < in_queue[-1])]
-            turn = np.searchsorted(turns.first, starts, "right") - 1
-            cuts.append(starts - shifts[first])
-            places.append(turns.place[turn] + starts - turns.first[turn])
-
-        cuts = np.concatenate([*cuts, bounds[-1:]])
+        positions, placed = batch["position"].to_numpy(), []
+        for first, end in pairwise(group_bounds(batch["line"].to_numpy(), positions - bounds[:-1])):
+            runs = Runs(positions[first:end], np.diff(bounds[first : end + 1]))
+            for level in batch["route"][first].as_py() or []:
+                runs = group(*level["totals"]).place(level["queue"], runs)
+            placed.append(windows.place(0, top.place(batch["queue"][first].as_py(), runs)))
+
+        places, lengths = np.concatenate(placed, axis=1)
+        cuts = bounds_of(lengths)
         rows = np.searchsorted(bounds, cuts[:-1], "right") - 1
-        sequence_ids, offsets = np.divmod(np.concatenate(places), window)
+        sequence_ids, offsets = np.divmod(places, window)
         yield {
             "doc_id": batch["doc_id"].take(rows),
             "source": batch["source"].take(rows),
             "start": cuts[:-1] - bounds[rows],
-            "length": np.diff(cuts),
+            "length": lengths,
             "doc_tokens": np.diff(bounds)[rows],
             "sequence_id": sequence_ids,
             "offset": offsets,

@@ -1,80 +1,105 @@
 """Deficit round-robin (Shreedhar and Varghese, 1995) over queues of tokens, resumable at any round.
 
-In every round each queue's deficit grows by its quantum, which is its share of a window. The queue then sends as many
-whole tokens as the deficit covers and carries the rest into the next round. Quanta change only when a queue runs dry.
-The schedule records the state at those rounds, from which a task gets the deficits of any round without replaying
-the rounds before it. That is how deficits are carried across partitions.
+In every round each queue's credit grows by its quantum, which is its share of the round among the queues that are not
+yet dry. The queue then sends as many whole tokens as its credit covers; the fraction left is the deficit that it
+carries on. All quanta are in proportion to the weights, so a queue's credit is its weight times one common *clock*,
+which speeds up whenever a queue runs dry. From the clock a task gets the deficits of any round without replaying the
+rounds before it. That is how deficits are carried across partitions, in a schedule of a few numbers for each queue.
 """
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 
-# Credit is counted in whole 65,536ths of a token, so that all tasks agree exactly. This allows for 10^14 tokens.
-UNIT = 2**16
+from halfstar.llm.arrays import changes, ranges
 
-ROUNDS_AT_ONCE = 4096
+# Credit that falls short of a token by no more than this rounding error covers it.
+SLACK = 1e-9
 
+TURNS_AT_ONCE = 2**17
 
-class Turns(NamedTuple):
-    """Runs of one queue's tokens: where each begins in the queue, its length, and where it begins in the output."""
 
-    first: np.ndarray
-    length: np.ndarray
-    place: np.ndarray
+class Runs(NamedTuple):
+    """Runs of tokens in ascending order, by where they start in a queue or in the output."""
+
+    starts: np.ndarray
+    lengths: np.ndarray
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """For each phase of constant quanta: its first round, and each queue's credit until then and quantum in it."""
+    """From each of the ``first_rounds`` on, the clock runs from one of the ``clocks`` at one of the ``speeds``.
+
+    A queue that ``is_late`` gains its weight in every round after the clock has stopped.
+    """
 
     totals: np.ndarray
+    weights: np.ndarray
+    is_late: np.ndarray
     first_rounds: np.ndarray
-    credits: np.ndarray
-    quanta: np.ndarray
+    clocks: np.ndarray
+    speeds: np.ndarray
 
     @classmethod
-    def plan(cls, totals: list[int], weights: list[float], window: int) -> "Schedule":
-        """Serve queues of ``totals`` tokens by weight. A queue of weight zero waits until all others are dry."""
+    def plan(cls, totals: Sequence[int], weights: Sequence[float], round_tokens: float) -> "Schedule":
+        """Serve queues of ``totals`` tokens by weight. Those of weight zero wait for the others and then go by size."""
         totals, weights = np.array(totals, np.int64), np.array(weights, float)
-        credit, next_round = np.zeros_like(totals), 0
-        first_rounds, credits, quanta = [], [], []
-        while (owed := np.maximum(totals * UNIT - credit, 0)).any():
-            shares = weights * (owed > 0) if weights[owed > 0].any() else owed.astype(float)
-            quantum = np.ceil(shares / shares.sum() * window * UNIT).astype(np.int64)
-            quantum[quantum.argmax()] -= quantum.sum() - window * UNIT
-            first_rounds.append(next_round)
-            credits.append(credit)
-            quanta.append(quantum)
-            n_rounds = ((owed[quantum > 0] - 1) // quantum[quantum > 0]).min() + 1
-            credit, next_round = credit + n_rounds * quantum, next_round + n_rounds
-        return cls(totals, np.array(first_rounds), np.array(credits), np.array(quanta))
-
-    def turns(self, queue: int, begin: int, end: int) -> Turns:
-        """The turns in which a queue sends its tokens from ``begin`` up to ``end``."""
-        first_round, last_round = self._round_of(queue, np.array([begin, end - 1]))
-        if last_round - first_round < end - begin:
-            rounds = np.arange(first_round, last_round + 1)
-        else:
-            rounds = np.unique(self._round_of(queue, np.arange(begin, end)))
-        parts = [self._play(queue, rounds[at : at + ROUNDS_AT_ONCE]) for at in range(0, len(rounds), ROUNDS_AT_ONCE)]
-        return Turns(*map(np.concatenate, zip(*parts)))
-
-    def _play(self, queue: int, rounds: np.ndarray) -> Turns:
-        """Resume each of the rounds from its carried deficits and play it as far as the queue's turn."""
+        is_late = (weights == 0) | (totals == 0)
+        weights[is_late] = totals[is_late] * (round_tokens / max(1, totals[is_late].sum()))
+        drying = sorted(np.flatnonzero(~is_late), key=lambda queue: totals[queue] / weights[queue])
+        first_rounds, clocks, speeds = [0], [0.0], []
+        for queue, weight_left in zip(drying, np.cumsum(weights[drying[::-1]])[::-1]):
+            while (credit := weights[queue] * clocks[-1] + SLACK) < totals[queue]:
+                speeds.append(round_tokens / weight_left)
+                n_rounds = math.ceil((totals[queue] - credit) / (weights[queue] * speeds[-1]))
+                first_rounds.append(first_rounds[-1] + n_rounds)
+                clocks.append(clocks[-1] + n_rounds * speeds[-1])
+        return cls(totals, weights, is_late, np.array(first_rounds), np.array(clocks), np.array([*speeds, 0.0]))
+
+    def first_quantum(self, queue: int) -> float:
+        return self.weights[queue] * (1 if self.is_late[queue] else self.speeds[0])
+
+    def place(self, queue: int, runs: Runs) -> Runs:
+        """Where runs of a queue's tokens come to lie in the output. They are cut wherever a turn ends."""
+        rounds, step = self._rounds_around(queue, runs), 1 + TURNS_AT_ONCE // len(self.totals)
+        played = [self._play(queue, rounds[at : at + step]) for at in range(0, len(rounds), step)]
+        turn_starts, turn_ends, places = np.concatenate(played, axis=1)
+
+        ends = runs.starts + runs.lengths
+        first_turns = np.searchsorted(turn_starts, runs.starts, "right") - 1
+        n_turns = np.searchsorted(turn_starts, ends) - first_turns
+        turns = ranges(first_turns, n_turns)
+        starts = np.maximum(np.repeat(runs.starts, n_turns), turn_starts[turns])
+        ends = np.minimum(np.repeat(ends, n_turns), turn_ends[turns])
+        return Runs(places[turns] + starts - turn_starts[turns], ends - starts)
+
+    def _play(self, queue: int, rounds: np.ndarray) -> np.ndarray:
+        """For each of the rounds in which the queue sends: its turn's start and end in the queue, and its place."""
+        before, after = self._sent(rounds), self._sent(rounds + 1)
+        places = after[:, :queue].sum(axis=1) + before[:, queue:].sum(axis=1)
+        return np.array([before[:, queue], after[:, queue], places])[:, before[:, queue] < after[:, queue]]
+
+    def _sent(self, rounds: np.ndarray) -> np.ndarray:
+        """How many tokens each queue has sent before each of the rounds: all its credit but the deficit."""
         phases = np.searchsorted(self.first_rounds, rounds, "right") - 1
-        quanta = self.quanta[phases]
-        credits = self.credits[phases] + (rounds - self.first_rounds[phases])[:, None] * quanta
-        covered, deficits = np.divmod(credits, UNIT)
-        sent = np.minimum(covered, self.totals)
-        sending = np.minimum((deficits + quanta) // UNIT, self.totals - sent)
-        place = sent.sum(axis=1) + sending[:, :queue].sum(axis=1)
-        sends = sending[:, queue] > 0
-        return Turns(sent[sends, queue], sending[sends, queue], place[sends])
-
-    def _round_of(self, queue: int, positions: np.ndarray) -> np.ndarray:
-        """The round in which the queue's credit first covers the token at each position."""
-        needed = (positions + 1) * UNIT
-        phases = np.searchsorted(self.credits[:, queue], needed) - 1
-        return self.first_rounds[phases] + (needed - self.credits[phases, queue] - 1) // self.quanta[phases, queue]
+        clock = self.clocks[phases] + (rounds - self.first_rounds[phases]) * self.speeds[phases]
+        late_rounds = np.maximum(rounds - self.first_rounds[-1], 0)
+        credit = self.weights * np.where(self.is_late, late_rounds[:, None], clock[:, None]) + SLACK
+        return np.minimum(credit, self.totals).astype(np.int64)
+
+    def _rounds_around(self, queue: int, runs: Runs) -> np.ndarray:
+        """The rounds in which the runs are sent, and for fear of rounding errors those next to them."""
+
+        def round_of(positions: np.ndarray) -> np.ndarray:
+            time = (positions + 1 - SLACK) / self.weights[queue]
+            is_late, stop = self.is_late[queue], self.first_rounds[-1]
+            return (stop + time if is_late else np.interp(time, self.clocks, self.first_rounds)).astype(np.int64)
+
+        firsts, lasts = round_of(runs.starts), round_of(runs.starts + runs.lengths - 1)
+        if (lasts - firsts).sum() > runs.lengths.sum():
+            firsts = lasts = round_of(ranges(*runs))
+        rounds = np.sort(ranges(firsts - 1, lasts - firsts + 3))
+        return rounds[changes(rounds) & (rounds >= 0)]

@@ -1,5 +1,6 @@
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from pathlib import Path
 from zlib import crc32
 
@@ -11,9 +12,10 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from halfstar.llm import packing, queries
+from halfstar.llm.arrays import ranges
 from halfstar.llm.corpus import read_documents
 from halfstar.llm.packing import assemble_sequences, pack_documents
-from halfstar.llm.round_robin import UNIT, Schedule
+from halfstar.llm.round_robin import Runs, Schedule
 from halfstar.llm.tokenizing import BatchTokenizer, batch_tokenizer, tokenizer_file
 from tests.llm.samples import ODD_ROWS, documents, prose
 from tests.support import assert_same_rows, session_settings
@@ -67,26 +69,35 @@ def test_every_plain_character_and_other_kinds_of_tokenizer_are_encoded_alike(na
     assert split(*encoded) == [whole.encode(text, add_special_tokens=False).ids for text in texts]
 
 
-@pytest.mark.parametrize("seed", range(20))
+def plain_round_robin(totals, weights, window):
+    """The queue of every token of the output, from one unbroken loop in exact fractions."""
+    left, deficits = list(totals), [0] * len(totals)
+    while any(left):
+        shares = [weight if n else 0 for weight, n in zip(weights, left)]
+        shares = shares if any(shares) else [0 if weight else total for weight, total in zip(weights, totals)]
+        for queue, share in enumerate(shares):
+            deficits[queue] += Fraction(window * share, sum(shares))
+            while deficits[queue] >= 1 and left[queue]:
+                deficits[queue], left[queue] = deficits[queue] - 1, left[queue] - 1
+                yield queue
+
+
+@pytest.mark.parametrize("seed", range(40))
 def test_resuming_anywhere_matches_one_unbroken_round_robin(seed):
     draw = random.Random(seed)
-    totals = [draw.choice([0, 1, 40, 300]) for _ in range(5)]
-    schedule = Schedule.plan(totals, [draw.choice([0, 0.01, 1, 2.5]) for _ in totals], 16)
-    quanta_from = dict(zip(schedule.first_rounds.tolist(), schedule.quanta))
+    totals, window = [draw.choice([0, 1, 40, 300]) for _ in range(5)], draw.choice([Fraction(1, 3), 16])
+    weights = [draw.choice([0, Fraction(1, 100), 1, Fraction(5, 2)]) for _ in totals]
+    schedule, stream = Schedule.plan(totals, weights, float(window)), list(plain_round_robin(totals, weights, window))
+    for queue in set(stream):
+        places = [place for place, sender in enumerate(stream) if sender == queue]
+        alone = [schedule.place(queue, Runs(*np.array([[position], [1]]))) for position in range(totals[queue])]
+        assert [ranges(*runs).item() for runs in alone] == places
+        assert ranges(*schedule.place(queue, Runs(*np.array([[0], [totals[queue]]])))).tolist() == places
 
-    stream, deficits, sent, n_rounds = [], [0] * 5, [0] * 5, 0
-    while sent != totals:
-        quanta = quanta_from[max(first for first in quanta_from if first <= n_rounds)]
-        for queue, total in enumerate(totals):
-            deficits[queue] += quanta[queue]
-            while deficits[queue] >= UNIT and sent[queue] < total:
-                stream.append((queue, sent[queue]))
-                deficits[queue], sent[queue] = deficits[queue] - UNIT, sent[queue] + 1
-        n_rounds += 1
 
-    for place, (queue, position) in enumerate(stream):
-        turns = schedule.turns(queue, position, position + 1)
-        assert (turns.place + position - turns.first).tolist() == [place]
+def test_a_schedule_grows_in_proportion_to_its_queues():
+    schedule = Schedule.plan([1000 * n for n in range(1, 5001)], [1] * 5000, 2048)
+    assert len(schedule.first_rounds) > 4000 and all(part.size <= 5001 for part in vars(schedule).values())
 
 
 def test_every_window_holds_the_target_shares_across_partitions(spark, as_if_large, path, tokenizer):
@@ -110,8 +121,8 @@ def test_every_window_holds_the_target_shares_across_partitions(spark, as_if_lar
         assert_same_rows(pack_documents(documents(spark, rows[::-1], 1), path, weights, window=128).collect(), pieces)
 
 
-def test_odd_rows_and_more_sources_than_queues_are_packed_and_assembled(spark, path, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 2)
+def test_odd_rows_and_several_levels_of_groups_are_packed_and_assembled(spark, path, tokenizer, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_QUEUES", 2)
     rows = [*((n, prose(n, 30), f"source{n % 5}") for n in range(20)), (20, prose(0, 30_000), None), *ODD_ROWS]
     pieces = pack_documents(documents(spark, rows), path)
     collected = pieces.orderBy("sequence_id", "offset").collect()
@@ -122,17 +133,22 @@ def test_odd_rows_and_more_sources_than_queues_are_packed_and_assembled(spark, p
     assert [each for row in sequences for each in row.input_ids] == stream + [0] * (-len(stream) % 2048)
 
 
-def test_sources_that_share_a_queue_keep_their_shares(spark, path, tokenizer, monkeypatch):
-    monkeypatch.setattr(packing, "MAX_QUEUES", 1)
-    sizes = {"a": 200, "b": 100, None: 100}
-    rows = [(n, "one two three", source) for n, source in enumerate(Counter(sizes | {"large": 300}).elements())]
-    pieces = pack_documents(documents(spark, rows), path, window=64).orderBy("sequence_id", "offset").collect()
-    assert_packs(pieces, rows, tokenizer, 64)
+def test_each_of_a_thousand_sources_keeps_its_share_of_every_window(spark, as_if_large, path, tokenizer):
+    rows = [(n, "one" + " more" * (10 + n % 50), f"source{n}") for n in range(1000)]
+    rows += [(1000 + n, "one" + " more" * 60, None) for n in range(300)]
+    pieces = pack_documents(documents(spark, rows), path).collect()
+    assert_packs(pieces, rows, tokenizer, 2048)
 
-    so_far = Counter()
-    for piece in (piece for piece in pieces if piece.source in sizes):
-        so_far[piece.source] += piece.length / piece.doc_tokens
-        assert all(abs(so_far[source] - so_far.total() * size / 400) <= 2 for source, size in sizes.items())
+    windows, sizes, so_far = defaultdict(Counter), Counter(), Counter()
+    for piece in pieces:
+        windows[piece.sequence_id][piece.source] += piece.length
+        sizes[piece.source] += piece.length
+    quanta = {source: 2048 * size / sizes.total() for source, size in sizes.items()}
+    for n in range(len(windows) - 1):
+        so_far += windows[n]
+        # A source is never further off than its deficit and one turn, nor than all the deficits on its route.
+        errors = {source: abs(so_far[source] - (n + 1) * quantum) for source, quantum in quanta.items()}
+        assert all(error <= min(2 + quanta[source], 2 * packing.GROUP_QUEUES) for source, error in errors.items())
 
 
 def test_any_number_of_sources_can_have_weights(spark, path, tokenizer):
@@ -144,9 +160,11 @@ def test_any_number_of_sources_can_have_weights(spark, path, tokenizer):
 
 
 def test_an_empty_table_has_no_pieces_and_a_power_of_two_no_padding(spark, path):
-    assert pack_documents(documents(spark, []), path).count() == 0
+    nothing = pack_documents(documents(spark, []), path)
+    assert nothing.count() == assemble_sequences(nothing).count() == 0
     four_ends = pack_documents(documents(spark, [(n, None) for n in range(4)]), path)
-    assert assemble_sequences(four_ends).first().input_ids == [1, 1, 1, 1]
+    clashing = four_ends.selectExpr("*", "0 AS pieces", "0 AS n_tokens")
+    assert assemble_sequences(clashing).first().input_ids == [1, 1, 1, 1]
 
 
 def test_the_query_gives_the_checksum_of_each_piece(spark, sample_dir, tokenizer):
