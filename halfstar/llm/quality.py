@@ -74,7 +74,8 @@ def assess_quality(
 
     A null text is empty. A measure that is exactly on a threshold passes, and so does one without a value: a ratio
     over zero, or the stop words of a row whose ``lang`` names a language without a list. Rows are judged one by one
-    and at any length, so null ids, repeated rows and other columns make no difference.
+    and at any length, so null ids, repeated rows and other columns make no difference. An empty table gives an empty
+    result.
     """
     return _assessed(documents, rules, stop_words).select("row.doc_id", "counts.*", "failed_rules", "kept")
 

@@ -5,7 +5,6 @@ a marker, and every text gets one space in front. A character without a piece fa
 bytes. Nothing else is normalised, so decoding restores a text exactly, even one that contains the marker itself.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -39,7 +38,11 @@ DECODED_IDS = 2**19
 
 @dataclass(frozen=True)
 class UnigramModel:
-    """A vocabulary. The bytes that an id stands for lie in ``surfaces`` between its ``surface_bounds``."""
+    """A vocabulary. The bytes that an id stands for lie in ``surfaces`` between its ``surface_bounds``.
+
+    ``is_seam`` tells for every pair of bytes that no piece or character holds them side by side, so that every path
+    passes between them.
+    """
 
     trie: DoubleArrayTrie
     scores: np.ndarray
@@ -47,7 +50,7 @@ class UnigramModel:
     unknown_id: int
     surfaces: np.ndarray
     surface_bounds: np.ndarray
-    pieces_span_words: bool
+    is_seam: np.ndarray
 
     @classmethod
     def load(cls, path: str) -> "UnigramModel":
@@ -72,20 +75,24 @@ class UnigramModel:
 
         surface_of = {each: piece for piece, each in pieces.items()} | {file.unk_id(): UNKNOWN_TEXT.encode()}
         surface_of |= {each: bytes([byte]) for byte, each in enumerate(byte_ids)}
+        is_seam = np.ones((256, 256), bool)
+        is_seam[:, 0x80:0xC0] = False
+        for pair in {pair for piece in pieces for pair in pairwise(piece)}:
+            is_seam[pair] = False
         return cls(
             DoubleArrayTrie.build(pieces),
             scores,
             np.array(byte_ids, np.int32),
             file.unk_id(),
             *byte_view(pa.array([surface_of.get(each, b"") for each in ids])),
-            any(re.search(rb"[^ ] ", piece) for piece in pieces),
+            is_seam,
         )
 
     def encode(self, texts: pa.Array) -> Encoded:
         content, bounds = byte_view(texts)
         is_filled = np.diff(bounds) > 0
         content, bounds = np.insert(content, bounds[:-1][is_filled], SPACE), bounds + bounds_of(is_filled)
-        starts_word = (content[1:] == SPACE) & (content[:-1] != SPACE) & (not self.pieces_span_words)
+        starts_word = self.is_seam.take(content[:-1].astype(np.uint16) << 8 | content[1:])
         return encode_by_words(content, bounds, np.flatnonzero(starts_word) + 1, self._encode_words)
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
@@ -154,7 +161,8 @@ def encode_documents(documents: DataFrame, model: UnigramModel) -> DataFrame:
     """``doc_id`` and ``piece_ids`` for every row, without a shuffle. The model's size is fixed by its vocabulary.
 
     Texts of any length are encoded whole, and a null or empty one has no ids. Where two cuts score the same, the one
-    that ends in the longer piece is taken. Null ids and repeated rows pass through, and other columns are ignored.
+    that ends in the longer piece is taken. Null ids and repeated rows pass through, other columns are ignored, and an
+    empty table gives an empty result.
     """
     texts = documents.select(F.col("doc_id").cast("bigint"), or_empty("text").alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -165,7 +173,9 @@ def decode_documents(encoded: DataFrame, model: UnigramModel) -> DataFrame:
     """``doc_id``, ``piece_ids`` and the ``text`` that they spell.
 
     Null ``piece_ids`` give an empty text, and control ids no text. An id that is null or not in the vocabulary gives
-    ``UNKNOWN_TEXT``, and bytes that are not UTF-8 the replacement character.
+    ``UNKNOWN_TEXT``, and bytes that are not UTF-8 the replacement character. Rows of any length are decoded one by
+    one, also repeated ones and those with a null id. Other columns are dropped, even one that is named ``text``, and
+    an empty table gives an empty result.
     """
     ids = encoded.select(F.col("doc_id").cast("bigint"), F.col("piece_ids").cast("array<int>"))
     shared = encoded.sparkSession.sparkContext.broadcast(model)

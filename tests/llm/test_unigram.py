@@ -14,7 +14,7 @@ from halfstar.llm.double_array import DoubleArrayTrie
 from halfstar.llm.tokenizing import tokenizer_file
 from halfstar.llm.unigram import UnigramModel, decode_documents, encode_documents
 from halfstar.sources.tables import small_table
-from tests.llm.samples import ODD_ROWS, documents, prose
+from tests.llm.samples import ODD_ROWS, documents, prose, with_clashes
 from tests.support import assert_same_rows
 
 FRAGMENTS = [" ", "  ", "\n", "the", "ing", "é", "日", "🦩", "<s>", "\0"]
@@ -76,11 +76,36 @@ def test_odd_and_very_long_texts_come_back_exactly(spark, model):
 def test_control_unknown_and_broken_ids_are_decoded_as_stated(spark, model):
     letter, lone_lead = int(model.byte_ids[ord("a")]), int(model.byte_ids[0xC3])
     rows = [(1, None), (2, [1, letter, 2]), (3, [letter, None, 10**6, -1]), (4, [lone_lead])]
-    decoded = decode_documents(small_table(spark, rows, "doc_id bigint, piece_ids array<int>"), model)
+    encoded = with_clashes(small_table(spark, rows, "doc_id bigint, piece_ids array<int>"))
+    decoded = decode_documents(encoded.selectExpr("*", "'stale' AS text"), model)
     assert [row.text for row in decoded.orderBy("doc_id").collect()] == ["", "a", "a ⁇  ⁇  ⁇ ", "�"]
 
 
-def test_the_query_restores_every_document(spark, sample_dir):
+def test_words_are_searched_apart_whatever_stands_between_them(model, monkeypatch):
+    searched, encode_words = [], UnigramModel._encode_words
+    monkeypatch.setattr(UnigramModel, "_encode_words", lambda *given: searched.extend(given[1]) or encode_words(*given))
+    model.encode(pa.array([prose(0, 5000).replace(" ", "\n")]))
+    assert max(len(word.as_py()) for word in searched) < 20
+
+
+def test_the_query_matches_a_plain_viterbi_and_restores_every_document(spark, sample_dir, model):
+    file = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
+    ordinary = [n for n in range(len(file)) if not (file.is_byte(n) or file.is_control(n) or file.is_unknown(n))]
+    pieces = {file.id_to_piece(each).replace("▁", " "): each for each in ordinary}
+    scores, longest = model.scores.tolist(), max(map(len, pieces))
+
+    def best_score(text):
+        best = [0.0]
+        for end in range(1, len(text) + 1):
+            starts = [start for start in range(max(0, end - longest), end - 1) if text[start:end] in pieces]
+            best.append(max(best[at] + scores[pieces.get(text[at:end], model.unknown_id)] for at in [*starts, end - 1]))
+        return best[-1]
+
+    # A character that falls back to bytes is scored once, as unknown. Cuts that tie may differ, so scores are compared.
+    for byte, each in enumerate(model.byte_ids):
+        scores[each] = 0.0 if 0x80 <= byte < 0xC0 else scores[model.unknown_id]
     texts = read_documents(spark, sample_dir).collect()
-    digests = queries.unigram_pieces(spark, sample_dir).select("doc_id", "decoded_sha256")
-    assert_same_rows(digests.collect(), [(row.doc_id, sha256(row.text.encode()).hexdigest()) for row in texts])
+    expected = [(row.doc_id, best_score(f" {row.text}"), sha256(row.text.encode()).hexdigest()) for row in texts]
+    encoded = queries.unigram_pieces(spark, sample_dir).collect()
+    found = [(row.doc_id, sum(scores[each] for each in row.piece_ids), row.decoded_sha256) for row in encoded]
+    assert_same_rows(found, expected, 1e-12)
