@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from itertools import pairwise
+from operator import iadd
 
 import numpy as np
 import pandas as pd
@@ -19,53 +20,60 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from halfstar.llm.arrays import bounds_of, changes, group_bounds, ranges
+from halfstar.llm.arrays import binaries, bounds_of, changes, group_bounds, ranges
 from halfstar.llm.batches import Batches, Columns, map_batches, slices
 from halfstar.llm.hashing import mix
-from halfstar.llm.ngrams import ROOT, distinct, suffix_keys, symbols_of
-from halfstar.llm.packets import PACKETS, deliver, pack, unpack
+from halfstar.llm.ngrams import ROOT, distinct, suffix_keys, symbols_of, windows
+from halfstar.llm.packets import Packets, deliver, shard_order
 from halfstar.storage.scratch import materialize
 
 # Tokens are looked up in this many passes, by their symbol, so that only one pass's shuffle is on disk at a time.
-N_PASSES = 3
+N_PASSES = 2
 
 # A pass has at least so many shards, each with at most about so many n-grams, and a lane takes so many requests.
 MIN_SHARDS = 16
 SHARD_NGRAMS = 2**20
 LANE_REQUESTS = 2**23
 
-BATCH_BYTES = 2**20
+BATCH_BYTES = 2**19
 
 SUMS = ("n_known", "n_steps", "base_gain", "context_gain")
 TEXT_SUMS = "row_id bigint, " + ", ".join(f"{name} double" for name in SUMS)
 TOP_SUMS = f"{TEXT_SUMS}, doc_id bigint, n_tokens bigint, shard bigint"
-NGRAM_RECORD = np.dtype([("key", "<i8"), ("term", "<f8"), ("at_root", "?"), ("is_state", "?")])
+NGRAMS = Packets({"key": "<i8", "term": "<f8", "at_root": "?", "is_state": "?"})
+
+# A request names the most frequent symbols by two-byte codes. Code 0 stands for the next of those that are spelled out.
+REQUESTS = Packets({"row_id": "<i8", "n": "<u4", "codes": "<u2", "spelled": "<i8"})
+N_CODES = 2**16
 
 
 def sum_terms(texts: DataFrame, resident: DataFrame, others: DataFrame, max_length: int) -> DataFrame:
     """For each of the ``numbered`` texts: ``doc_id``, ``n_tokens`` and the ``SUMS``.
 
-    An n-gram has the keys of its ``suffixes`` from the shortest up to itself, a ``term``, and the flags ``at_root`` and
-    ``is_state``. ``n_known`` and ``n_steps`` count the occurrences of those with either flag. ``base_gain`` adds up the
-    terms at the root, and ``context_gain`` the rest. The caller bounds the number of ``resident`` n-grams.
+    An n-gram has its last ``symbol``, the keys of its ``suffixes`` from the shortest up to itself, a count ``n``, a
+    ``term``, and the flags ``at_root`` and ``is_state``. ``n_known`` and ``n_steps`` count the occurrences of those
+    with either flag. ``base_gain`` adds up the terms at the root, and ``context_gain`` the rest. The caller bounds the
+    number of ``resident`` n-grams.
     """
-    broadcast = texts.sparkSession.sparkContext.broadcast
+    broadcast, top = texts.sparkSession.sparkContext.broadcast, resident.toArrow()
+    by_count = top.filter(top["at_root"]).sort_by([("n", "descending")])["symbol"].to_numpy()
+    coded = broadcast(pd.Index(np.append(ROOT, by_count)[:N_CODES]))
     n_shards = max(MIN_SHARDS, others.count() // (N_PASSES * SHARD_NGRAMS) + 1)
-    router = _Router(broadcast(_Terms.of(_fields(resident.toArrow()))), max_length, n_shards)
-    at_top = materialize(map_batches(texts, router.sum_top, TOP_SUMS))
+    lookup = _Lookup(broadcast(_Terms.of(_fields(top))), coded, max_length, n_shards)
+    at_top = materialize(map_batches(texts, lookup.sum_top, TOP_SUMS))
 
     loads = at_top.where("shard IS NOT NULL").groupBy("shard").agg(F.sum("n_tokens").alias("n")).toArrow()
     n_lanes = np.ones(N_PASSES * n_shards, np.int64)
     n_lanes[loads["shard"].to_numpy()] += loads["n"].to_numpy() // LANE_REQUESTS
-    router = replace(router, lane_bounds=broadcast(bounds_of(n_lanes)))
+    lookup = replace(lookup, lane_bounds=broadcast(bounds_of(n_lanes)))
     totals = [F.sum(name).alias(name) for name in SUMS]
 
     def sum_branches(number: int) -> DataFrame:
-        ngrams = map_batches(others.where(f"pmod(suffixes[0], {N_PASSES}) = {number}"), router.send_ngrams, PACKETS)
-        requests = map_batches(texts.drop("doc_id"), partial(router.send_requests, number), PACKETS)
-        both = ngrams.withColumn("asks", F.lit(0)).unionByName(requests.withColumn("asks", F.lit(1)))
-        answers = map_batches(deliver(both, "asks"), partial(_answer, router.request_record), TEXT_SUMS)
-        return materialize(answers.groupBy("row_id").agg(*totals))
+        ngrams = others.where(F.pmod("symbol", N_PASSES) == number).drop("n")
+        offered = map_batches(ngrams, lookup.send_ngrams, NGRAMS.schema).withColumn("asks", F.lit(0))
+        asked = map_batches(texts.drop("doc_id"), partial(lookup.send_requests, number), REQUESTS.schema)
+        both = offered.unionByName(asked.withColumn("asks", F.lit(1)), allowMissingColumns=True)
+        return materialize(map_batches(deliver(both, "asks"), lookup.answer, TEXT_SUMS).groupBy("row_id").agg(*totals))
 
     parts = [at_top.where("shard IS NULL"), *map(sum_branches, range(N_PASSES))]
     whole = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy("row_id")
@@ -74,7 +82,7 @@ def sum_terms(texts: DataFrame, resident: DataFrame, others: DataFrame, max_leng
 
 @dataclass(frozen=True)
 class _Terms:
-    """Some of the n-grams in memory, with what each adds to each of the ``SUMS``."""
+    """Some of the n-grams in memory, with what each adds to each of the ``SUMS``. A last row of zeros is for none."""
 
     index: pd.Index
     addends: np.ndarray
@@ -84,45 +92,42 @@ class _Terms:
         codes, keys = pd.factorize(ngrams["key"])
         at_root, terms = ngrams["at_root"], ngrams["term"]
         addends = at_root, ngrams["is_state"], terms * at_root, terms * ~at_root
-        return cls(pd.Index(keys), np.array([np.bincount(codes, each, len(keys)) for each in addends], float))
+        summed = [np.bincount(codes, each, len(keys) + 1) for each in addends]
+        return cls(pd.Index(keys), np.stack(summed, axis=1, dtype=float))
 
-    def holds(self, keys: np.ndarray) -> np.ndarray:
-        return self.index.get_indexer(keys.ravel()).reshape(keys.shape) >= 0
+    def descend(self, keys: np.ndarray) -> np.ndarray:
+        """The row of each of the ``suffix_keys``, or -1, for a top of the tree: nothing is sought below a miss."""
+        rows, tokens = np.full(keys.shape, -1), np.arange(keys.shape[1])
+        for level_keys, level_rows in zip(keys, rows):
+            level_rows[tokens] = found = self.index.get_indexer(level_keys[tokens])
+            tokens = tokens[found >= 0]
+        return rows
 
-    def add_up(self, keys: np.ndarray, texts: np.ndarray, counts: np.ndarray) -> tuple[Columns, np.ndarray]:
-        """The sums by text of tokens that come in order of their texts, from 0, and which of the keys were found."""
-        found = self.index.get_indexer(keys.ravel()).reshape(keys.shape)
-        tokens, hits = np.nonzero(found >= 0)[1], found[found >= 0]
-        n_texts, texts, counts = texts[-1] + 1, texts[tokens], counts[tokens]
-        sums = (np.bincount(texts, addends[hits] * counts, n_texts).astype(float) for addends in self.addends)
-        return dict(zip(SUMS, sums)), found >= 0
+    def add_up(self, rows: np.ndarray, text_starts: np.ndarray, counts: np.ndarray | int = 1) -> dict:
+        by_token = reduce(iadd, (self.addends.take(level, axis=0) for level in rows))
+        return dict(zip(SUMS, np.add.reduceat(by_token.T * counts, text_starts, axis=1)))
 
 
 @dataclass(frozen=True)
-class _Router:
-    """The steps that need the ``top`` of the tree. Each shard has the lanes between two of the ``lane_bounds``."""
+class _Lookup:
+    """The steps that run in tasks. Each shard has the lanes between two of the ``lane_bounds``."""
 
     top: Broadcast
+    coded_symbols: Broadcast
     max_length: int
     n_shards: int
     lane_bounds: Broadcast | None = None
 
-    @property
-    def request_record(self) -> np.dtype:
-        """A key is sent as its difference from the one before, which stands for one word and so compresses well."""
-        return np.dtype([("row_id", "<i8"), ("n", "<u4"), ("differences", "<i8", (self.max_length,))])
-
     def sum_top(self, batches: Batches) -> Iterator[Columns]:
         """A row for each text with its sums at the top, and then one for each shard with the tokens left to it."""
-        loads = np.zeros(N_PASSES * self.n_shards, np.int64)
+        top, loads = self.top.value, np.zeros(N_PASSES * self.n_shards, np.int64)
         for batch in slices(batches, "text", BATCH_BYTES):
             symbols, bounds = symbols_of(batch["text"])
-            keys = suffix_keys(symbols, np.arange(len(symbols)), self.max_length)
-            texts = np.repeat(np.arange(len(batch)), np.diff(bounds))
-            sums, is_resident = self.top.value.add_up(keys, texts, np.ones(len(texts)))
-            np.add.at(loads, self._leaving(keys, is_resident)[1], 1)
+            keys = suffix_keys(windows(symbols, np.arange(len(symbols)), self.max_length))
+            rows = top.descend(keys)
+            np.add.at(loads, self._leaving(symbols, keys, rows)[1], 1)
             names = {name: batch[name] for name in ("row_id", "doc_id")}
-            yield sums | names | {"n_tokens": np.diff(bounds), "shard": [None] * len(batch)}
+            yield top.add_up(rows, bounds[:-1]) | names | {"n_tokens": np.diff(bounds), "shard": [None] * len(batch)}
         asked = np.flatnonzero(loads)
         no_text = dict.fromkeys(("row_id", "doc_id", *SUMS), [None] * len(asked))
         yield no_text | {"n_tokens": loads[asked], "shard": asked}
@@ -132,59 +137,69 @@ class _Router:
         for batch in filter(len, batches):
             keys = batch["suffixes"].flatten().to_numpy()
             starts = bounds_of(batch["suffixes"].value_lengths().to_numpy())[:-1]
-            n_resident = np.add.reduceat(self.top.value.holds(keys).astype(np.int64), starts)
-            shards = self._shards(keys[starts], keys[starts + n_resident])
+            n_resident = np.add.reduceat(self.top.value.index.get_indexer(keys) >= 0, starts, dtype=np.int64)
+            shards = self._shards(batch["symbol"].to_numpy(), keys[starts + n_resident])
             n_lanes = lane_bounds[shards + 1] - lane_bounds[shards]
-            copies = {name: np.repeat(values, n_lanes) for name, values in _fields(pa.table(batch)).items()}
-            yield pack(ranges(lane_bounds[shards], n_lanes), NGRAM_RECORD, **copies)
+            lanes = ranges(lane_bounds[shards], n_lanes)
+            order = shard_order(lanes)
+            copied = np.repeat(np.arange(len(batch)), n_lanes)[order]
+            yield NGRAMS.pack(lanes[order], **{name: each[copied] for name, each in _fields(pa.table(batch)).items()})
 
     def send_requests(self, number: int, batches: Batches) -> Iterator[Columns]:
         lane_bounds = self.lane_bounds.value
         for batch in slices(batches, "text", N_PASSES * BATCH_BYTES):
             symbols, bounds = symbols_of(batch["text"])
-            at = np.flatnonzero(suffix_keys(symbols, np.arange(len(symbols)), 1)[0] % N_PASSES == number)
-            keys, texts = suffix_keys(symbols, at, self.max_length), np.searchsorted(bounds, at, "right") - 1
-            different, counts = distinct(keys[-1] + texts)
-            keys, texts = keys.take(different, axis=1), texts[different]
-            is_resident = self.top.value.holds(keys)
-            asking, shards = self._leaving(keys, is_resident)
-
-            differences = np.where(is_resident, ROOT, keys).take(asking, axis=1)
-            differences[1:] ^= differences[:-1]
-            row_ids = batch["row_id"].to_numpy()[texts[asking]]
+            at = np.flatnonzero(symbols % N_PASSES == number)
+            row_ids = np.repeat(batch["row_id"].to_numpy(), np.diff(bounds))[at]
             draws = mix(row_ids.view(np.uint64)).view(np.int64)
-            lanes = lane_bounds[shards] + draws % (lane_bounds[shards + 1] - lane_bounds[shards])
-            yield pack(lanes, self.request_record, row_id=row_ids, n=counts[asking], differences=differences.T)
-
-    def _leaving(self, keys: np.ndarray, is_resident: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            keys = suffix_keys(windows(symbols, at, self.max_length))
+            leaving, shards = self._leaving(symbols[at], keys, self.top.value.descend(keys))
+            different, counts = distinct((keys[-1] ^ draws)[leaving])
+            asking, shards = leaving[different], shards[different]
+            lanes = lane_bounds[shards] + draws[asking] % (lane_bounds[shards + 1] - lane_bounds[shards])
+            order = shard_order(lanes)
+            asking, lanes = asking[order], lanes[order]
+
+            codes = self.coded_symbols.value.get_indexer(symbols).clip(0).astype(np.uint16)
+            codes = np.ascontiguousarray(windows(codes, at[asking], self.max_length).T)
+            requests, back = np.divmod(np.flatnonzero(codes == 0), self.max_length)
+            spelled = symbols.take(at[asking[requests]] - back, mode="wrap")
+            packets = REQUESTS.pack(lanes, row_id=row_ids[asking], n=counts[order], codes=codes)
+            yield packets | {"spelled": binaries(spelled, np.searchsorted(requests, group_bounds(lanes)))}
+
+    def answer(self, batches: Batches) -> Iterator[Columns]:
+        """Gather a lane's n-grams, which come first, and stream its requests past them."""
+        lane, offered, terms = None, [], None
+        for batch in batches:
+            lanes, asks = batch["shard"].to_numpy(), batch["asks"].to_numpy()
+            for first, end in pairwise(group_bounds(lanes, asks)):
+                if lanes[first] != lane:
+                    lane, offered, terms = lanes[first], [], None
+                if not asks[first]:
+                    offered.append(batch[first:end])
+                elif offered:
+                    terms = terms or _Terms.of(NGRAMS.unpack(pa.concat_batches(offered)))
+                    yield from map(partial(self._sum_requests, terms), slices([batch[first:end]], "codes", BATCH_BYTES))
+
+    def _sum_requests(self, terms: _Terms, packets: pa.RecordBatch) -> Columns:
+        requests = REQUESTS.unpack(packets)
+        symbols = self.coded_symbols.value.to_numpy().take(requests["codes"])
+        symbols[np.flatnonzero(requests["codes"] == 0)] = requests["spelled"]
+        keys = suffix_keys(symbols.reshape(-1, self.max_length).T)
+        rows = terms.index.get_indexer(keys.ravel()).reshape(keys.shape)
+        text_starts = np.flatnonzero(changes(requests["row_id"]))
+        return terms.add_up(rows, text_starts, requests["n"]) | {"row_id": requests["row_id"][text_starts]}
+
+    def _leaving(self, symbols: np.ndarray, keys: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens whose n-grams leave the top, and the shards of the branches that they enter."""
-        tokens = np.flatnonzero(~is_resident[-1])
-        return tokens, self._shards(keys[0, tokens], keys[is_resident.sum(axis=0)[tokens], tokens])
+        tokens = np.flatnonzero(rows[-1] < 0)
+        return tokens, self._shards(symbols[tokens], keys[(rows >= 0).sum(axis=0)[tokens], tokens])
 
-    def _shards(self, shortest: np.ndarray, branches: np.ndarray) -> np.ndarray:
-        return shortest % N_PASSES * self.n_shards + (branches >> 8) % self.n_shards
+    def _shards(self, symbols: np.ndarray, branches: np.ndarray) -> np.ndarray:
+        return symbols % N_PASSES * self.n_shards + (branches >> 8) % self.n_shards
 
 
 def _fields(ngrams: pa.Table) -> Columns:
     suffixes = ngrams["suffixes"].combine_chunks()
     keys = suffixes.flatten().to_numpy()[np.cumsum(suffixes.value_lengths().to_numpy()) - 1]
-    return {"key": keys} | {name: ngrams[name].to_numpy() for name in NGRAM_RECORD.names[1:]}
-
-
-def _answer(request_record: np.dtype, batches: Batches) -> Iterator[Columns]:
-    """Gather a lane's n-grams, which come first, and stream its requests past them."""
-    lane, ngrams, terms = None, [], None
-    for batch in batches:
-        lanes, asks = batch["shard"].to_numpy(), batch["asks"].to_numpy()
-        for first, end in pairwise(group_bounds(lanes, asks)):
-            if lanes[first] != lane:
-                lane, ngrams, terms = lanes[first], [], None
-            if not asks[first]:
-                ngrams.append(unpack(batch[first:end], NGRAM_RECORD))
-            elif ngrams:
-                terms = terms or _Terms.of(np.concatenate(ngrams))
-                requests = unpack(batch[first:end], request_record)
-                keys = np.bitwise_xor.accumulate(np.ascontiguousarray(requests["differences"].T))
-                opens_text = changes(requests["row_id"])
-                sums, _ = terms.add_up(keys, np.cumsum(opens_text) - 1, requests["n"].copy())
-                yield sums | {"row_id": requests["row_id"][opens_text]}
+    return {name: keys if name == "key" else ngrams[name].to_numpy() for name in NGRAMS.types}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import Batches, Columns, map_batches, slices, whole_groups
 from halfstar.llm.hashing import MIX_FIRST, word_fingerprints
 from halfstar.llm.key_filter import KeyFilter
-from halfstar.llm.packets import PACKETS, deliver, pack, unpack
+from halfstar.llm.packets import Packets, deliver, shard_order
 from halfstar.storage.sizes import shuffle_partitions
 
 # The key of the empty context, and the symbol that ends a text.
@@ -35,7 +35,7 @@ LISTED_CONTEXTS = 2**14
 BATCH_BYTES = 2**22
 
 COUNTS = "context bigint, symbol bigint, n bigint"
-COUNT_RECORD = np.dtype([("context", "<i8"), ("symbol", "<i8"), ("n", "<u4")])
+PARTIAL_COUNTS = Packets({"context": "<i8", "symbol": "<i8", "n": "<u4"})
 
 
 def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,11 +44,16 @@ def symbols_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words.view(np.int64), bounds[1:], END_SYMBOL), bounds + np.arange(len(bounds))
 
 
-def suffix_keys(symbols: np.ndarray, ends: np.ndarray, max_length: int) -> np.ndarray:
-    """The keys of the n-grams that end at some positions, with a row for each length from 1."""
-    keys, key = np.empty((max_length, len(ends)), np.uint64), np.uint64(ROOT)
-    for back in range(max_length):
-        symbol = symbols.take(ends - back, mode="wrap").view(np.uint64)
+def windows(values: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """The values at some positions, and in further rows those one, two and more places before."""
+    padded = np.concatenate([values.take(np.arange(-length, 0), mode="wrap"), values])
+    return np.array([padded[length - back :].take(ends) for back in range(length)])
+
+
+def suffix_keys(symbols: np.ndarray) -> np.ndarray:
+    """For ``windows`` of symbols, the keys of the n-grams that end there, with a row for each length from 1."""
+    keys, key = np.empty(symbols.shape, np.uint64), np.uint64(ROOT)
+    for back, symbol in enumerate(symbols.view(np.uint64)):
         keys[back] = key = key ^ (symbol << back + 1 | symbol >> 63 - back)
     return keys.view(np.int64)
 
@@ -83,7 +88,7 @@ def count_transitions(texts: DataFrame, n_tokens: int, contexts: DataFrame, dept
     listed = contexts.select("context", "n").orderBy(F.desc("n"), "context").limit(LISTED_CONTEXTS).toArrow()
     spreads = 1 + 4 * listed["n"].to_numpy() // (n_tokens // n_shards + 1)
     known = spark.sparkContext.broadcast((KeyFilter.of(contexts, "context"), listed["context"].to_numpy(), spreads))
-    packets = map_batches(texts, partial(_send_counts, known, n_shards, depth), PACKETS)
+    packets = map_batches(texts, partial(_send_counts, known, n_shards, depth), PARTIAL_COUNTS.schema)
     return map_batches(deliver(packets), partial(_add_counts, min_count), COUNTS)
 
 
@@ -98,21 +103,22 @@ def _send_counts(known: Broadcast, n_shards: int, depth: int, batches: Batches)
     listed = pd.Index(listed)
     for batch in slices(batches, "text", BATCH_BYTES):
         symbols, _ = symbols_of(batch["text"])
-        contexts = suffix_keys(symbols, np.arange(-1, len(symbols) - 1), depth)[-1]
+        contexts = np.roll(suffix_keys(windows(symbols, np.arange(len(symbols)), depth))[-1], 1)
         at = np.flatnonzero(wanted.may_hold(contexts))
         firsts, counts = distinct(contexts[at] ^ symbols[at])
-        # Equal contexts side by side are compressed to almost nothing.
         by_context = np.argsort(contexts[at[firsts]])
         contexts, symbols = (column[at[firsts[by_context]]] for column in (contexts, symbols))
         shards = (contexts % n_shards + symbols % spreads[listed.get_indexer(contexts)]) % n_shards
-        yield pack(shards, COUNT_RECORD, context=contexts, symbol=symbols, n=counts[by_context])
+        order = shard_order(shards)
+        fields = {"context": contexts[order], "symbol": symbols[order], "n": counts[by_context[order]]}
+        yield PARTIAL_COUNTS.pack(shards[order], **fields)
 
 
 def _add_counts(min_count: int, batches: Batches) -> Iterator[Columns]:
     for batch, bounds in whole_groups(batches, "shard"):
         for first, end in pairwise(bounds):
-            records = unpack(batch[first:end], COUNT_RECORD)
-            positions, counts = distinct(records["context"] ^ records["symbol"], records["n"])
-            frequent, counts = records[positions[counts >= min_count]], counts[counts >= min_count]
-            order = np.argsort(frequent["context"])
-            yield {"context": frequent["context"][order], "symbol": frequent["symbol"][order], "n": counts[order]}
+            contexts, symbols, counts = PARTIAL_COUNTS.unpack(batch[first:end]).values()
+            positions, counts = distinct(contexts ^ symbols, counts)
+            frequent, counts = positions[counts >= min_count], counts[counts >= min_count]
+            order = np.argsort(contexts[frequent])
+            yield {"context": contexts[frequent[order]], "symbol": symbols[frequent[order]], "n": counts[order]}

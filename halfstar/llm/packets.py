@@ -1,8 +1,11 @@
 """Shuffling small records in bulk. A *packet* is one row with all the records of a batch that go to one *shard*.
 
+Each field of the records is a binary column of its own, in which equal values side by side compress to almost nothing.
 A record's shard must follow from the record alone, so that a task which is run again sends it to the same place.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,22 +15,31 @@ from halfstar.llm.arrays import binaries, byte_view, group_bounds
 from halfstar.llm.batches import Columns
 from halfstar.storage.sizes import shuffle_partitions
 
-PACKETS = "shard bigint, records binary"
 
+class Packets(NamedTuple):
+    """A kind of packet, by the NumPy type of each field."""
+
+    types: dict[str, str]
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(["shard bigint", *(f"{name} binary" for name in self.types)])
+
+    def pack(self, shards: np.ndarray, **fields: np.ndarray) -> dict:
+        """The packets of records that are in ``shard_order``. A field has one value, or one row of them, for each."""
+        bounds, packed = group_bounds(shards), {}
+        for name, values in fields.items():
+            content = np.ascontiguousarray(values, self.types[name])
+            packed[name] = binaries(content.ravel(), bounds * content[:1].size)
+        return packed | {"shard": shards[bounds[:-1]]}
 
-def pack(shards: np.ndarray, layout: np.dtype, **fields: np.ndarray) -> Columns:
-    """The packets of the records with these fields, which keep their order within a shard."""
-    order = np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
-    records = np.empty(len(shards), layout)
-    for name, values in fields.items():
-        records[name] = values
-    bounds = group_bounds(shards[order])
-    content = binaries(records.take(order).view(np.uint8), bounds * layout.itemsize)
-    return {"shard": shards[order[bounds[:-1]]], "records": content}
+    def unpack(self, packets: pa.RecordBatch) -> Columns:
+        return {name: byte_view(packets[name])[0].view(kind) for name, kind in self.types.items()}
 
 
-def unpack(packets: pa.RecordBatch, layout: np.dtype) -> np.ndarray:
-    return byte_view(packets["records"])[0].view(layout)
+def shard_order(shards: np.ndarray) -> np.ndarray:
+    """The records by shard, and within a shard as they came."""
+    return np.argsort(shards.astype(np.min_scalar_type(shards.max(initial=0))), kind="stable")
 
 
 def deliver(packets: DataFrame, *order: str) -> DataFrame:

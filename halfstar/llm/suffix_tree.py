@@ -33,7 +33,10 @@ from halfstar.storage.stored import StoredTable, tag_of
 RESIDENT_STATES = 2**17
 RESIDENT_TRANSITIONS = 2**18
 
-STATES = "context bigint, parent bigint, path array<bigint>, depth int, n bigint, log_backoff double, divergence double"
+STATES = (
+    "context bigint, symbol bigint, parent bigint, path array<bigint>, depth int, "
+    "n bigint, log_backoff double, divergence double"
+)
 
 
 @dataclass(frozen=True)
@@ -55,10 +58,10 @@ class TreeParameters:
 class SuffixTree:
     """A stored model.
 
-    ``states`` has each retained ``context`` with its ``parent``, the ``path`` of contexts from the root down to it, its
-    ``depth``, count ``n``, ``log_backoff`` and ``divergence``. ``transitions`` has a ``context`` with its ``path`` and
-    a ``symbol``, their count ``n``, the smoothed ``probability``, and ``log_gain``: by how much that exceeds the
-    backoff's share of it. Words and contexts are known by 64-bit fingerprints, and logarithms are to base 10.
+    ``states`` has each retained ``context`` with its last ``symbol``, its ``parent``, the ``path`` of contexts from the
+    root down to it, its ``depth``, count ``n``, ``log_backoff`` and ``divergence``. ``transitions`` has a ``context``
+    with its ``path`` and a ``symbol``, their count ``n``, the smoothed ``probability``, and ``log_gain``: by how much
+    that exceeds the backoff's share of it. Words and contexts are 64-bit fingerprints, and logarithms are to base 10.
     """
 
     states: DataFrame
@@ -101,15 +104,16 @@ class SuffixTree:
         def build() -> DataFrame:
             root = self.states.where("depth = 0").first()
             states = self.states.where("depth > 0").selectExpr(
-                "n", "slice(path, 2, depth) AS suffixes", "log_backoff AS term", "false AS at_root", "true AS is_state"
+                *("n", "symbol", "slice(path, 2, depth) AS suffixes"),
+                *("log_backoff AS term", "false AS at_root", "true AS is_state"),
             )
             transitions = self.transitions.withColumn("suffixes", _suffixes()).selectExpr(
-                "n", "suffixes", "log_gain AS term", f"context = {ROOT} AS at_root", "false AS is_state"
+                "n", "symbol", "suffixes", "log_gain AS term", f"context = {ROOT} AS at_root", "false AS is_state"
             )
             # One bar for both keeps the two roles of an n-gram together, and its suffixes resident if it is.
             bar = max(_resident_count(states, RESIDENT_STATES), _resident_count(transitions, RESIDENT_TRANSITIONS))
             ngrams, is_resident = states.unionByName(transitions), F.col("n") >= bar
-            resident, others = ngrams.where(is_resident).drop("n"), ngrams.where(~is_resident).drop("n")
+            resident, others = ngrams.where(is_resident), ngrams.where(~is_resident)
             max_length = self.states.agg(F.max("depth")).first()[0] + 1
             base = F.col("n_tokens") * float(root.log_backoff) + F.col("base_gain")
             return sum_terms(numbered(documents).drop("row"), resident, others, max_length).select(
@@ -131,7 +135,7 @@ def _grow(texts: DataFrame, parameters: TreeParameters) -> tuple[DataFrame, Data
     counts = materialize(count_symbols(texts))
     n_tokens, n_symbols = counts.selectExpr("coalesce(sum(n), 0)", "count(*)").first()
     n_shares = n_tokens + n_symbols + 1
-    root = small_table(spark, [(ROOT, None, [ROOT], 0, n_tokens, -math.log10(n_shares), 0.0)], STATES)
+    root = small_table(spark, [(ROOT, None, None, [ROOT], 0, n_tokens, -math.log10(n_shares), 0.0)], STATES)
     at_root = counts.selectExpr(
         "*", f"(n + 1) / {n_shares} AS probability", "log10(n + 1) AS log_gain", f"array({ROOT}L) AS path"
     )
@@ -139,7 +143,7 @@ def _grow(texts: DataFrame, parameters: TreeParameters) -> tuple[DataFrame, Data
     is_candidate = (F.col("n") >= parameters.min_context_count) & (F.col("symbol") != END_SYMBOL)
     levels, transitions, spelling = [], at_root, at_root.where(is_candidate)
     for depth in range(1, parameters.max_depth + 1):
-        paths = spelling.select(F.array_prepend(_suffixes(), F.lit(ROOT).cast("bigint")).alias("path"), "n")
+        paths = spelling.select(F.array_prepend(_suffixes(), F.lit(ROOT).cast("bigint")).alias("path"), "symbol", "n")
         described = f"path[{depth}] AS context", f"path[{depth - 1}] AS parent", f"{depth} AS depth"
         candidates = materialize(paths.selectExpr("*", *described))
         if candidates.isEmpty():

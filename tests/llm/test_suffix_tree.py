@@ -110,9 +110,8 @@ def test_many_shards_and_lanes_give_the_same_scores_for_at_most_one_request_a_to
     requests, deliver = Counter(), ngram_sums.deliver
 
     def count_and_deliver(packets, *order):
-        size = ngram_sums._Router(None, 4, 1).request_record.itemsize
         for packet in packets.where("asks = 1").collect():
-            requests[packet.shard] += len(packet.records) // size
+            requests[packet.shard] += len(packet.row_id) // 8
         return deliver(packets, *order)
 
     monkeypatch.setattr(ngram_sums, "deliver", count_and_deliver)
