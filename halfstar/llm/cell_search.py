@@ -1,8 +1,6 @@
 """T-occurrence search spread over many tasks.
 
-Two sets that link are together on one of their shortest inverted lists, so a set goes to a *cell* for each of those.
-Lists with the same first member share a cell. A task builds the inverted lists of a cell's members and searches for
-each member by DivideSkip.
+A task builds the inverted lists of the members of one of the ``cells``, and searches for each member by DivideSkip.
 
 To find components, a search skips the members that it is already connected with. A cell too large for one task is
 searched in blocks, and then the members still outside its largest component are searched for in all of its blocks. No
@@ -23,6 +21,7 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import bounds_of
 from halfstar.llm.batches import Batches, Columns, map_batches, whole_groups
+from halfstar.llm.cells import cell_members, seat_members
 from halfstar.llm.components import connected_components, relabel
 from halfstar.llm.divide_skip import InvertedLists
 from halfstar.storage.scratch import materialize
@@ -48,11 +47,13 @@ class CellSearch:
         self._profiles = profiles
         self._threshold = threshold
         self._n_partitions = shuffle_partitions(profiles.sparkSession)
-        members = _cell_members(profiles, threshold)
-        even_share = (members.agg(_weight()).first()[0] or 0) // self._n_partitions
-        self._block_size = min(BLOCK_SHINGLES, max(MIN_BLOCK_SHINGLES, even_share // 4))
-        self._cells = materialize(self._count_blocks(members, "n_blocks").where("n > 1").drop("n"))
-        self._members = members.join(self._cells, "cell").withColumn("component", F.col("row_id"))
+        members = cell_members(profiles, threshold)
+        weight = F.col("size") + DOCUMENT_WEIGHT
+        even_share = (members.agg(F.sum(weight)).first()[0] or 0) // self._n_partitions
+        self._load = weight / min(BLOCK_SHINGLES, max(MIN_BLOCK_SHINGLES, even_share // 4))
+        n_blocks = F.least(F.count("*"), F.ceil(F.sum(self._load))).alias("n_blocks")
+        self._cells = materialize(members.groupBy("cell").agg(F.count("*").alias("n"), n_blocks).where("n > 1"))
+        self._members = members.join(self._cells.drop("n"), "cell").withColumn("component", F.col("row_id"))
 
     def components(self) -> DataFrame:
         """``row_id`` and ``component`` for each set that links connect with an earlier one."""
@@ -64,36 +65,30 @@ class CellSearch:
         if not self._cells.where("n_blocks > 1").count():
             return labels
 
-        hosts = materialize(relabel(self._members.where("n_blocks > 1"), "component", labels))
-        sizes = hosts.groupBy("cell", "component").count()
-        largest = materialize(sizes.groupBy("cell").agg(F.max_by("component", "count").alias("component")))
-        guests = materialize(hosts.join(largest, ["cell", "component"], "left_anti"))
-        if not guests.count() or not (links := self._search(self._visits(hosts, guests), skips_connected=True)).count():
+        visits = self._visits(relabel(self._members.where("n_blocks > 1"), "component", labels))
+        if not (links := self._search(visits, skips_connected=True)).count():
             return labels
         known = labels.withColumnRenamed("component", "other_id")
         return connected_components(known.unionByName(links.drop("similarity")))
 
     def links(self) -> DataFrame:
         """Every link once: ``row_id``, an earlier ``other_id`` and their ``similarity``."""
-        found = self._search(self._visits(self._members, self._members), skips_connected=False)
+        found = self._search(self._visits(self._members), skips_connected=False)
         ends = "greatest(row_id, other_id) AS row_id", "least(row_id, other_id) AS other_id"
         return found.selectExpr(*ends, "similarity").distinct()
 
-    def _count_blocks(self, members: DataFrame, name: str) -> DataFrame:
-        n_blocks = F.least(F.count("*"), F.ceil(_weight() / self._block_size))
-        return members.groupBy("cell").agg(F.count("*").alias("n"), n_blocks.alias(name))
-
-    def _visits(self, hosts: DataFrame, guests: DataFrame) -> DataFrame:
-        """A task for each party of guests in each block of hosts of the same cell."""
-        parties = materialize(self._count_blocks(guests, "n_parties").drop("n"))
+    def _visits(self, members: DataFrame) -> DataFrame:
+        """A task for each party of guests in each block of the same cell. In a cell of one block, all are at home."""
+        seats = seat_members(members.drop("n_blocks"), self._profiles, self._threshold, self._load)
+        guests = seats.where("is_guest AND n_blocks > 1")
         sides = (
-            (hosts, _block(0, "n_blocks"), F.expr("explode(sequence(0L, n_parties - 1))")),
+            (seats, _block(0, "n_blocks"), F.expr("explode(sequence(0L, n_parties - 1))")),
             (guests, F.expr("explode(sequence(0L, n_blocks - 1))"), _block(0, "n_parties")),
         )
         at_home, visiting = (
-            rows.join(parties, "cell")
-            .select("*", block.alias("block"), party.alias("party"))
-            .selectExpr("*", "xxhash64(cell, block, party) AS task", f"{side}L AS side")
+            rows.select("*", block.alias("block"), party.alias("party")).selectExpr(
+                "*", "xxhash64(cell, block, party) AS task", f"if(n_blocks = 1, row_id, {side}) AS side"
+            )
             for side, (rows, block, party) in enumerate(sides)
         )
         return at_home.unionByName(visiting)
@@ -106,37 +101,6 @@ class CellSearch:
         return materialize(map_batches(ordered, search, "row_id bigint, other_id bigint, similarity double"))
 
 
-def reaches(count: Column | str, share: Fraction, size: Column | str) -> Column:
-    """Whether ``count >= share * size``, in whole numbers."""
-    count, size = (F.col(value) if isinstance(value, str) else value for value in (count, size))
-    return count.cast("bigint") * share.denominator >= size.cast("bigint") * share.numerator
-
-
-def _cell_members(profiles: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members of each ``cell``. One that ``is_indexed`` there can be the smaller set of a link.
-
-    If a list is the first that two sets share, their overlap is at most the ``rest`` of either's lists. A link needs
-    an overlap of ``t / (1 + t)`` times the sum of the two sizes.
-    """
-    share = threshold / (1 + threshold)
-    postings = (
-        profiles.where(reaches(F.size("shingles"), threshold, "size"))
-        .selectExpr("row_id", "size", "size(shingles) AS n_lists", "posexplode(shingles) AS (rank, shingle)")
-        .selectExpr("row_id", "size", "shingle", "n_lists - rank AS rest")
-        .where(reaches("rest", threshold, "size"))
-        .withColumn("is_indexed", reaches("rest", 2 * share, "size"))
-    )
-    indexed = postings.where("is_indexed").groupBy("shingle")
-    heads = indexed.agg(F.min("row_id").alias("cell"), F.min("size").alias("least"))
-    can_link = (F.col("size") >= F.col("least")) & reaches("rest", share, F.expr("size + least"))
-    members = postings.join(materialize(heads), "shingle").where(can_link)
-    return materialize(members.groupBy("cell", "row_id", "size").agg(F.bool_or("is_indexed").alias("is_indexed")))
-
-
-def _weight() -> Column:
-    return F.sum(F.col("size") + DOCUMENT_WEIGHT)
-
-
 def _block(seed: int, n_blocks: str) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.col(n_blocks))
 

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import bounds_of, changes, lists
 from halfstar.llm.batches import Batches, Columns, map_batches, slices
-from halfstar.llm.cell_search import CellSearch, reaches
+from halfstar.llm.cell_search import CellSearch
+from halfstar.llm.cells import reaches
 from halfstar.llm.components import relabel
 from halfstar.llm.corpus import numbered, stored_result, without_rows
 from halfstar.llm.hashing import GOLDEN_GAMMA, word_fingerprints

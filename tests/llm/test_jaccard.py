@@ -78,6 +78,26 @@ def test_cells_searched_in_blocks_lose_no_link(spark, as_if_large, monkeypatch,
     assert_same_rows(find_near_copies(documents(spark, rows), n, threshold).collect(), plain_groups(rows, n, threshold))
 
 
+def test_searches_grow_about_as_the_fillings_of_a_template_do_and_lose_no_link(spark, monkeypatch):
+    def filling(seed):
+        """Any two that differ in at most one of the four gaps are linked."""
+        draw = random.Random(seed)
+        return " ".join(f"{prose(gap, 14)} gap{gap}-{draw.randrange(16)}" for gap in range(4)) + " and so on"
+
+    def count_and_search(self, tasks, skips_connected):
+        n_searched[-1] += tasks.count()
+        return search(self, tasks, skips_connected)
+
+    n_searched, search = [], cell_search.CellSearch._search
+    monkeypatch.setattr(cell_search.CellSearch, "_search", count_and_search)
+    monkeypatch.setattr(cell_search, "BLOCK_SHINGLES", 10 * cell_search.DOCUMENT_WEIGHT)
+    for n_fillings in (400, 1600):
+        n_searched.append(0)
+        rows = [(n, filling(n)) for n in range(n_fillings)]
+        assert_same_rows(find_near_copies(documents(spark, rows)).collect(), plain_groups(rows, 5, Fraction(4, 5)))
+    assert n_searched[1] < 6 * n_searched[0]
+
+
 def test_every_link_between_different_sets_is_listed_and_copies_point_to_the_first(spark, monkeypatch):
     monkeypatch.setattr(cell_search, "BLOCK_SHINGLES", 8 * cell_search.DOCUMENT_WEIGHT)
     draw = random.Random(0)
