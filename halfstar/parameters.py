@@ -25,6 +25,9 @@ RESAMPLES = 25
 # How many movies are recommended to a user.
 RECOMMENDATIONS = 10
 
+# The fewest users who must have rated two movies for their similarity to count.
+MIN_COMMON_USERS = 20
+
 # The seed of every draw except the holdout's.
 SEED = 2023
 
@@ -65,6 +68,19 @@ class ModelParameters:
             raise ValueError("tuning needs at least one resample")
 
 
+@dataclass(frozen=True)
+class NeighbourParameters:
+    """Settings of prediction from similar movies. ``damping`` is the weight of an imaginary residual of zero."""
+
+    n_neighbours: int = 10
+    min_common: int = MIN_COMMON_USERS
+    damping: float = 1.0
+
+    def __post_init__(self) -> None:
+        if self.n_neighbours < 1 or self.min_common < 1 or self.damping < 0:
+            raise ValueError("the numbers of neighbours and common users must be positive, the damping not negative")
+
+
 @dataclass(frozen=True)
 class FactorParameters:
     """Settings of the latent-factor model: the length of its vectors, their ridge penalty and the baseline's.

@@ -141,6 +141,16 @@ def test_setting_active_users_aside_changes_no_similarity(spark, tmp_path, as_if
     assert_matches_sql(result, SIMILAR_MOVIES_SQL, data_dir)
 
 
+def test_very_active_users_beyond_those_set_aside_are_paired_once_and_in_many_tasks(spark, tmp_path, as_if_large):
+    ratings = [(user, movie, 1.0 + hash((user, movie)) % 5, None) for user in range(25) for movie in range(600)]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=[(movie, "Film", 2000, "Drama") for movie in range(600)])
+    assert_matches_sql(similar_movies(spark, data_dir), SIMILAR_MOVIES_SQL, data_dir)
+
+    chunked = read_ratings(spark, data_dir).selectExpr("*", "rating AS residual", "movie_id % 9 chunk", "9L n_chunks")
+    tiles = similarity._tiles(chunked).groupBy("user_id", F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in tiles) == 25 * 45 and max(row["count"] for row in tiles) < 45 / 3
+
+
 def test_factors_beat_the_baseline_on_test_ratings(spark, sample_dir, tmp_path):
     rows = evaluate_factors(spark, sample_dir, str(tmp_path)).collect()
     assert_same_rows([row[:4] for row in rows], run_sql(TEST_BASELINES_SQL, sample_dir)[1])
