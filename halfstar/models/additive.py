@@ -230,6 +230,11 @@ def publish_version(spark: SparkSession, folder: str, version: str) -> None:
     StoredTable(spark, f"{folder}/published").write(small_table(spark, [(version,)], "version string"))
 
 
+def has_model(spark: SparkSession, folder: str) -> bool:
+    """Whether ``load_model`` finds a model in the folder."""
+    return any(StoredTable(spark, f"{folder}/{name}").newest_part() for name in ("published", "manifest"))
+
+
 def load_model(spark: SparkSession, folder: str) -> AdditiveModel:
     """The folder's published version, or without one the last model whose fit in the folder was finished.
 

@@ -1,5 +1,6 @@
 """The periodic retraining run: a refitted model is served only if it predicts the latest ratings better."""
 
+import logging
 from datetime import datetime
 from typing import NamedTuple
 
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently
 from halfstar.functions.measures import rmse
-from halfstar.models.additive import ModelFit, publish_version
+from halfstar.models.additive import AdditiveModel, ModelFit, has_model, load_model, publish_version
 from halfstar.models.scoring import Scorer
 from halfstar.operators.upserts import upsert_ratings
 from halfstar.parameters import ModelParameters
@@ -19,6 +20,8 @@ from halfstar.storage.scratch import materialize, scratch_scope
 from halfstar.storage.stages import Stages
 from halfstar.storage.stored import StoredTable
 
+log = logging.getLogger(__name__)
+
 COMPARISON = "model string, n_fitted bigint, n_trial bigint, n_complete bigint, rmse double, published boolean"
 
 # RMSEs that agree to this many decimals are tied, and the current model stays.
@@ -42,6 +45,9 @@ def retrain_and_publish(
     the ``candidate`` on those merged with the events. Both are tried on the later events whose user and movie neither
     has seen together, with missing terms as zero. Each is saved as a version of its own. The comparison is written
     next, and last the record of the version that ``load_model`` gives, so that is never a half-written one.
+
+    The comparison marks the better of the two as ``published``. If a model is in service already, it is tried on the
+    same events, and stays in service unless that one beats it. A run without trial events therefore changes nothing.
     """
     ratings, movies = read_ratings(spark, data_dir), read_movies(spark, data_dir)
     events = valid_events(read_table(spark, data_dir, "rating_feed"))
@@ -57,20 +63,31 @@ def retrain_and_publish(
         known_pairs = merged.select(PAIR).join(later.select(PAIR), PAIR, "left_semi")
         trial_events = materialize(later.join(known_pairs, PAIR, "left_anti"))
 
-        def fit_and_try(name: str, rows: DataFrame) -> Trial:
-            scorer = Scorer(ModelFit(rows, movies, parameters, inputs[name].within(versions[name])).model, movies)
+        def try_out(name: str, model: AdditiveModel) -> Trial:
+            scorer = Scorer(model, movies)
             predictions = scorer.predict(trial_events, missing_as_zero=True)
             scores = predictions.agg(F.count("*"), F.count_if("complete"), rmse(F.expr("rating - prediction")))
             return Trial(name, scorer.n_fitted, *scores.first())
 
-        trials = concurrently(spark, lambda: fit_and_try("current", ratings), lambda: fit_and_try("candidate", merged))
+        def fit_and_try(name: str, rows: DataFrame) -> Trial:
+            return try_out(name, ModelFit(rows, movies, parameters, inputs[name].within(versions[name])).model)
+
+        *trials, serving = concurrently(
+            spark,
+            lambda: fit_and_try("current", ratings),
+            lambda: fit_and_try("candidate", merged),
+            lambda: try_out("serving", load_model(spark, model_dir)) if has_model(spark, model_dir) else None,
+        )
 
     winner = _better(*trials)
     rows = [(*trial, trial is winner, versions[trial.model]) for trial in trials]
     comparison = StoredTable(spark, f"{model_dir}/comparison").write(
         small_table(spark, rows, f"{COMPARISON}, version string")
     )
-    publish_version(spark, model_dir, versions[winner.model])
+    if serving and serving.n_fitted and _better(serving, winner) is serving:
+        log.info("the model in service stays, with an RMSE of %s against %s", serving.rmse, winner.rmse)
+    else:
+        publish_version(spark, model_dir, versions[winner.model])
     return comparison.drop("version")
 
 

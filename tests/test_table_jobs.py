@@ -147,4 +147,7 @@ def test_only_a_finished_and_better_model_is_published(spark, tmp_path, monkeypa
         patch.setattr("halfstar.models.additive.fill_weeks", lambda weeks: 1 / 0)
         retrain("2022-07-04")
     assert served_mean() == 3.0
-    assert (retrain("2022-07-01"), served_mean()) == (["current"], 1.0)
+    # The old model wins both comparisons, the second for want of trial events, but never beats the one in service.
+    for cutoff in ("2022-07-01", "2022-08-01"):
+        assert (retrain(cutoff), served_mean()) == (["current"], 3.0)
+    assert (retrain("2022-07-04"), served_mean()) == (["candidate"], pytest.approx(11 / 3))
