@@ -22,8 +22,11 @@ class Baseline:
     users: DataFrame
 
     def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``mu``, ``b_i`` and ``b_u``; an effect is null for a movie or user that the fit did not see."""
-        terms = lookup(rows, movie_id=self.movies.drop("n"), user_id=self.users.drop("n"))
+        """Add ``mu``, ``b_i`` and ``b_u``; an effect is null for a movie or user that the fit did not see.
+
+        Frequent keys are split by their fitted counts, which suits the fitted ratings and any split of their kind.
+        """
+        terms = lookup(rows, movie_id=counted(self.movies), user_id=counted(self.users))
         return terms.select(*rows.columns, double(self.mu).alias("mu"), "b_i", "b_u")
 
     def residuals(self, ratings: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from halfstar.concurrency import concurrently
 from halfstar.functions.dates import nearest_week
 from halfstar.functions.measures import double
 from halfstar.models.additive import AdditiveModel
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import Counted, lookup
 from halfstar.storage.scratch import materialize
 
 EFFECTS = ("b_i", "b_u", "b_r", "b_d", "b_g")
@@ -19,9 +19,10 @@ class Scorer:
     """A model made ready to score any number of tables against one catalogue.
 
     The three terms that depend on the movie alone are merged into one table, so rows need one lookup for each key.
+    If the rows are ``like_fitted``, as a holdout is, their frequent keys are known from the model and not counted anew.
     """
 
-    def __init__(self, model: AdditiveModel, movies: DataFrame) -> None:
+    def __init__(self, model: AdditiveModel, movies: DataFrame, like_fitted: bool = False) -> None:
         tables = model.tables
         listed = lookup(movies.select("movie_id", "genres"), genres=tables["genres"].select("genres", "b_g"))
         per_movie = (
@@ -30,14 +31,18 @@ class Scorer:
             .join(tables["rate"].select("movie_id", "b_r"), "movie_id", "left")
             .join(listed, "movie_id", "full")
         )
-        self._users = tables["user"].selectExpr("user_id", "n AS user_support", "b_u")
-        self._weeks = tables["week"].selectExpr("week AS fitted_week", "b_d")
-        self._movies, mean, self._week_span = concurrently(
+        users = tables["user"].selectExpr("user_id", "n AS user_support", "b_u")
+        weeks = tables["week"].selectExpr("week AS fitted_week", "b_d")
+        stored_movies, mean, self._week_span = concurrently(
             movies.sparkSession,
             lambda: materialize(per_movie),
             tables["mu"].first,
             tables["week"].selectExpr("min(unix_date(week))", "max(unix_date(week))").first,
         )
+        self._tables = {"user_id": users, "movie_id": stored_movies, "fitted_week": weeks}
+        if like_fitted:
+            counts = tables["user"], tables["movie"], tables["week"].withColumnRenamed("week", "fitted_week")
+            self._tables = {key: Counted(table, each) for (key, table), each in zip(self._tables.items(), counts)}
         self.n_fitted: int = mean.n
         self.mu: float | None = mean.mu
 
@@ -50,9 +55,7 @@ class Scorer:
         first, last = (F.date_from_unix_date(F.lit(day).cast("int")) for day in self._week_span)
         week = F.when(F.isnotnull(time), F.greatest(first, F.least(last, nearest_week(time))))
         rows = rows.drop("genres")
-        terms = lookup(
-            rows.withColumn("fitted_week", week), user_id=self._users, movie_id=self._movies, fitted_week=self._weeks
-        )
+        terms = lookup(rows.withColumn("fitted_week", week), **self._tables)
         added = ("genres", "movie_support", "user_support", double(self.mu).alias("mu"), *EFFECTS)
         return terms.select(*rows.columns, *added)
 

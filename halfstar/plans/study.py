@@ -114,7 +114,7 @@ class Study:
 
     @shared_property
     def tuned_scorer(self) -> Scorer:
-        return Scorer(self.tuned_fit.model, self.movies)
+        return Scorer(self.tuned_fit.model, self.movies, like_fitted=True)
 
     @shared_property
     def final_model(self) -> AdditiveModel:
@@ -123,7 +123,7 @@ class Study:
 
     @shared_property
     def final_scorer(self) -> Scorer:
-        return Scorer(self.final_model, self.movies)
+        return Scorer(self.final_model, self.movies, like_fitted=True)
 
     @shared_property
     def holdout_predictions(self) -> DataFrame:
