@@ -9,7 +9,19 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from halfstar.plans import datasets, drill, holdout, ingest, leaderboard, merge, models, publish, refresh, report
+from halfstar.plans import (
+    blending,
+    datasets,
+    drill,
+    holdout,
+    ingest,
+    leaderboard,
+    merge,
+    models,
+    publish,
+    refresh,
+    report,
+)
 from halfstar.queries import all_queries
 from halfstar.session import build_session
 from halfstar.sources.tables import read_movies
@@ -37,6 +49,8 @@ BATCH_JOBS = {
     "fit-joint": models.fit_joint_effects,
     "tune-factors": models.tune_factors,
     "fit-factors": models.evaluate_factors,
+    "score-neighbours": blending.evaluate_neighbours,
+    "blend": blending.blend_models,
     "recommend": models.recommend_by_taste,
     "merge-feed": merge.merge_feed,
     "merge-movies": merge.merge_movies,
