@@ -2,7 +2,7 @@
 
 Each round ranks the suffixes by twice as many symbols as the last: by the pair of their own rank and that of the
 suffix which begins where that rank's symbols end. Equal pairs are counted before they are sorted, so a sequence that
-occurs very often is no burden to the sort.
+occurs very often is no burden to the sort. All joins are between stored tables, which lets Spark split their hot keys.
 
 A suffix *retires* once no later round can move it (Dementiev et al., 2008). To let it keep its rank, a rank is a list:
 the first symbol, and one *step* for every round that the suffix took part in. Only built-in functions are used.
@@ -14,7 +14,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.operators.joins import counted, lookup
 from halfstar.operators.ordering import number_rows
 from halfstar.storage.scratch import materialize
 
@@ -46,10 +45,10 @@ def build_suffix_array(symbols: DataFrame) -> SuffixArray:
         F.count("*").alias("n"), F.min(F.struct("row_id", "position")).alias("earliest")
     )
     entries = materialize(number_rows(distinct, ["rank"], "place"))
-    both_sides = _common_prefixes(entries, steps).selectExpr("stack(2, place, lcp, 0, place - 1, 0, lcp)")
-    lcps = both_sides.toDF("place", "lcp", "next_lcp").groupBy("place")
-    lcps = lcps.agg(*(F.max(name).alias(name) for name in ("lcp", "next_lcp")))
-    return SuffixArray(suffixes.drop("length"), materialize(entries.join(lcps, "place", "left").fillna(0)))
+    lcps = materialize(_common_prefixes(entries, steps))
+    for side in (lcps, lcps.selectExpr("place - 1 AS place", "lcp AS next_lcp")):
+        entries = entries.join(side, "place", "left")
+    return SuffixArray(suffixes.drop("length"), materialize(entries.fillna(0)))
 
 
 def _sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,16 +61,14 @@ def _sort_suffixes(symbols: DataFrame) -> tuple[DataFrame, DataFrame]:
         retired.append(paired.where(f"NOT is_open AND size(rank) = {this_round}"))
         pairs = paired.where("is_open").selectExpr(*SUFFIX, "struct(rank AS left, right) AS pair", "right_is_open")
         may_split = F.expr(f"count(*) > 1 AND max(length) > {2 * half} AND bool_or(right_is_open) AS is_open")
-        groups = rank_in_order(pairs.groupBy("pair").agg(F.count("*").alias("n"), may_split), "pair", "step")
+        groups = rank_in_order(pairs.groupBy("pair").agg(may_split), "pair", "step")
         steps.append(groups.selectExpr(f"{this_round} AS round", "step", "pair.right"))
-        ranked = lookup(pairs, pair=counted(groups)).selectExpr(
-            *SUFFIX, "array_append(pair.left, step) AS rank", "is_open"
-        )
+        ranked = pairs.join(groups, "pair").selectExpr(*SUFFIX, "array_append(pair.left, step) AS rank", "is_open")
         # If a round splits no group, no later one will.
         n_before, (n_groups, n_open) = n_open, groups.agg(F.count("*"), F.count_if("is_open")).first()
         if n_groups == n_before or not n_open:
-            parts = [part.select(*SUFFIX, "rank") for part in (*retired, materialize(ranked))]
-            return reduce(DataFrame.union, parts), reduce(DataFrame.union, steps)
+            parts = [part.select(*SUFFIX, "rank") for part in (*retired, ranked)]
+            return materialize(reduce(DataFrame.union, parts)), materialize(reduce(DataFrame.union, steps))
         ranked = ranked.union(paired.where("NOT is_open AND is_needed").select(ranked.columns))
 
 

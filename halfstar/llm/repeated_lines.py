@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.corpus import WORD, let, numbered, stored_result
 from halfstar.llm.prefix_doubling import SuffixArray, build_suffix_array, rank_in_order
 from halfstar.llm.spans import map_gaps, merge_spans, total_length, with_spans
-from halfstar.operators.joins import Salting, counted, lookup
+from halfstar.operators.joins import Salting
 from halfstar.operators.ordering import running_sums
 from halfstar.storage.scratch import materialize
 
@@ -41,15 +41,14 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
         longest = repeats.groupBy("row_id").agg(F.max("longest_run").alias("longest_run"))
         return longest.join(merge_spans(repeats.where("is_later")), "row_id", "left")
 
-    carried = "doc_id", "spans", F.expr("coalesce(longest_run, 0L) AS longest_run")
     marked = with_spans(rows, stored_result(rows.sparkSession, later_copies))
-    cut = marked.select(*carried, F.inline(F.transform(F.array(F.split("text", "\n")), _without_spans)))
-    return cut.select(
+    rest = F.inline(F.transform(F.array(F.split("text", "\n")), _without_spans))
+    return marked.select("doc_id", "spans", "longest_run", rest).select(
         "doc_id",
         "n_lines",
         total_length(F.col("spans")).alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_runs"),
-        "longest_run",
+        F.expr("coalesce(longest_run, 0L) AS longest_run"),
         "text",
     )
 
@@ -83,11 +82,9 @@ def _repeats(array: SuffixArray, min_lines: int) -> DataFrame:
         F.sum("n").alias("n_copies"),
     )
     innermost = "greatest(lcp, next_lcp, if(n > 1, length, 0)) AS longest_run"
-    runs = counted(materialize(runs.where("n_copies > 1")), "n_copies")
-    ranks = materialize(lookup(entries.selectExpr("run", "rank", "n", innermost), run=runs).where("n_lines > 0"))
+    ranks = entries.selectExpr("run", "rank", innermost).join(materialize(runs.where("n_copies > 1")), "run")
     return (
-        lookup(array.suffixes, rank=counted(ranks))
-        .where("n_lines > 0")
+        array.suffixes.join(ranks, "rank")
         .withColumn("is_later", F.expr("struct(row_id, position) > original"))
         .selectExpr("row_id", "position AS start", "position + n_lines AS end", "is_later", "longest_run")
     )
