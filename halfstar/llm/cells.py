@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from halfstar.storage.scratch import materialize
 
-# Visits by this many parties cost about as much as finding out whether the cell splits.
+# Visits by this many parties cost less than trying to split the cell. One that is mostly a single component is worth
+# trying only much later, because near copies stay together in the sub-cells too.
 MAX_PARTIES = 2
+MAX_PARTIES_AMONG_COPIES = 16
 
 MEMBER = ["cell", "row_id"]
 SEAT = [*MEMBER, "is_indexed", "component", "is_guest", "n_blocks", "n_parties"]
@@ -43,20 +45,22 @@ def seat_members(members: DataFrame, profiles: DataFrame, threshold: Fraction, l
 
     A member ``is_guest`` unless it is in its cell's largest ``component``. ``load`` is the share of a block it takes.
     """
-    seats, seated, postings = _seats(members.withColumn("matched", F.lit(0)), load), [], None
+    is_crowded = F.expr(f"n_parties > if(2 * n_parties > n_blocks, {MAX_PARTIES}, {MAX_PARTIES_AMONG_COPIES})")
+    seats, seated, bundles = _seats(members.withColumn("matched", F.lit(0)), load), [], None
     while True:
-        seated.append(seats.where(F.col("n_parties") <= MAX_PARTIES))
-        crowded = seats.where(F.col("n_parties") > MAX_PARTIES)
+        seated.append(seats.where(~is_crowded))
+        crowded = seats.where(is_crowded)
         if crowded.isEmpty():
             return reduce(DataFrame.union, (each.select(SEAT) for each in seated))
-        bundles = _bundle(_first_postings(crowded, profiles) if postings is None else _carry_over(postings, crowded))
+        postings = _first_postings(crowded, profiles) if bundles is None else _carry_over(bundles, crowded)
+        bundles = _bundle(materialize(postings))
         parts = _seats(_sub_cell_members(crowded, bundles, threshold), load)
 
         visits = F.expr("n_parties + if(is_guest, n_blocks, 0)")
         savings = crowded.select("cell", visits.alias("saved")).union(parts.select("parent", -visits))
         whole = materialize(savings.groupBy("cell").agg(F.sum("saved").alias("net")).where("net <= 0").drop("net"))
         seated.append(crowded.join(whole, "cell", "left_semi"))
-        seats, postings = materialize(parts.join(whole.toDF("parent"), "parent", "left_anti")), bundles
+        seats = materialize(parts.join(whole.toDF("parent"), "parent", "left_anti"))
 
 
 def _able_to_link(postings: DataFrame, key: str, threshold: Fraction) -> DataFrame:
