@@ -90,7 +90,10 @@ class _Open(NamedTuple):
 
 
 class _Builder:
-    """The open tags and the text of the current block. Inline furniture, such as a button, just mutes its text."""
+    """The open tags and the text of the current block. Inline furniture, such as a button, just mutes its text.
+
+    A custom element, which has a hyphen in its tag, is taken for inline markup unless it is marked as furniture.
+    """
 
     def __init__(self) -> None:
         self.elements = [Element(Kind("body", "body"))]
@@ -127,7 +130,7 @@ class _Builder:
         if tag in VOID or tag in ("html", "head", "body") or (closes_itself and tag != "a" and not is_block):
             return
         _, element, block, is_muted = self._stack[-1]
-        if tag in CONTAINERS or kind.is_article or (is_block and kind.mark):
+        if tag in CONTAINERS or kind.is_article or (kind.mark and (is_block or "-" in tag)):
             self.end_block()
             self.elements.append(element := Element(kind, element))
         self._n_links += tag == "a"
@@ -136,13 +139,13 @@ class _Builder:
         self._stack.append(_Open(tag, element, len(self._stack) if is_block else block, is_muted))
 
     def end(self, tag: str) -> None:
-        """Close the tag and all that is open inside it. Inline markup closes no block, unless that ends its muting."""
+        """Close the tag and all that is open inside it. Plain inline markup closes no block."""
         if tag in BLOCKS:
             self.end_block()
         if not self._places[tag]:
             return
         place = self._places[tag][-1]
-        if tag in BLOCKS or place > self._stack[-1].block or self._stack[place].is_muted:
+        if tag in BLOCKS or "-" in tag or place > self._stack[-1].block or self._stack[place].is_muted:
             if self._stack[-1].element is not self._stack[place - 1].element:
                 self.end_block()
             while len(self._stack) > place:

@@ -60,12 +60,15 @@ class Outline(NamedTuple):
 def outline(html: str) -> Outline:
     """Parse a page. Of what is surely furniture, only the outermost element is kept, to help the alignment."""
     elements = parse(html)
-    marks, numbers, is_marked = _marks(elements), {None: None}, {None: False}
+    n_chars = subtree_sums(elements, lambda each: sum(len(block.text) for block in each.blocks))
+    marks, numbers, is_marked = _marks(elements, n_chars), {None: None}, {None: False}
     rows, texts, unmarked = [], [], []
     for element in elements:
         kind, mark = element.kind, marks.get(element, Mark.NONE)
         # What stands loose in an article's header, beside its headings and paragraphs, is a byline or a date.
         blocks = [block for block in element.blocks if block.tag != "header"]
+        if element.blocks and not blocks and n_chars[element] == n_chars[element.parent]:
+            blocks = element.blocks
         if element.parent not in numbers or (kind.tag == TEXT and not blocks):
             continue
         if mark != Mark.TAGGED:
@@ -114,25 +117,40 @@ def subtree_sums[T: (Element, Node)](nodes: Sequence[T], value: Callable[[T], fl
     return sums
 
 
-def _marks(elements: list[Element]) -> dict[Element, Mark]:
+def _marks(elements: list[Element], n_chars: dict[Element, int]) -> dict[Element, Mark]:
     """The marks that stand. Those on the article's own header, or on the article or what wraps it, do not."""
-    n_chars = subtree_sums(elements, lambda each: sum(len(block.text) for block in each.blocks))
-    n_mains, n_articles, n_headlines = (
-        subtree_sums(elements, lambda each, tag=tag: each.kind.tag == tag) for tag in ("main", "article", "h1")
+    root = elements[0]
+    n_mains, n_headlines = (
+        subtree_sums(elements, lambda each, tag=tag: each.kind.tag == tag) for tag in ("main", "h1")
     )
-    marks, in_article, is_marked = {}, {elements[0]: False}, {elements[0]: False}
+
+    def fills_page(element: Element) -> bool:
+        return n_headlines[element] > 0 and 2 * n_chars[element] > n_chars[root] and not element.kind.is_header
+
+    marks, in_article, n_marks, surest = {}, {root: False}, {root: 0}, {root: Mark.NONE}
     for element in elements[1:]:
         kind, parent = element.kind, element.parent
         in_article[element] = in_article[parent] or kind.is_article
-        is_most_of_page = 2 * n_chars[element] > n_chars[elements[0]] and not kind.is_header
-        wraps_article = n_mains[element] or (n_headlines[element] and (n_articles[element] or is_most_of_page))
+        wraps_page = n_mains[element] or (kind.tag == "form" and fills_page(element))
         heads_article = kind.is_header and (in_article[parent] or kind.names_text or parent.kind.names_text)
-        if kind.mark and not wraps_article and not heads_article:
-            marks[element] = kind.mark
-        is_marked[element] = is_marked[parent] or element in marks
-
-    # A name makes an article element a comment or a teaser only beside another article, or a headline.
-    if not any(n_chars[each] and not is_marked[each] and each.kind.tag in ("article", "h1") for each in elements):
-        named = [each for each, mark in marks.items() if each.kind.is_article and mark != Mark.TAGGED]
-        marks.pop(max(named, key=n_chars.get, default=None), None)
+        marks[element] = Mark.NONE if wraps_page or heads_article else kind.mark
+        n_marks[element], surest[element] = n_marks[parent] + bool(marks[element]), max(surest[parent], marks[element])
+
+    # Beside an unmarked article or headline, whatever looks like one under a mark is a teaser or a comment.
+    unmarked = {each.kind.tag for each in elements if n_chars[each] and not n_marks[each]}
+    if "article" in unmarked:
+        return marks
+
+    def is_hidden_article(element: Element) -> bool:
+        is_only_named = element.kind.mark != Mark.TAGGED and surest[element.parent] <= Mark.NAMED
+        if "h1" in unmarked:
+            return element.kind.is_article and is_only_named and fills_page(element)
+        return (element.kind.is_article and (is_only_named or n_headlines[element] > 0)) or fills_page(element)
+
+    def likeness(element: Element) -> tuple:
+        return (1, -n_marks[element], n_chars[element]) if element.kind.is_article else (0, n_marks[element])
+
+    article = max(filter(is_hidden_article, elements[1:]), key=likeness, default=None)
+    while article:
+        marks[article], article = Mark.NONE, article.parent
     return marks

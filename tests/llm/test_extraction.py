@@ -61,6 +61,13 @@ LONE_PAGES = {
         "See one two",
     ),
     "references": (f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000}; &#{'0' * 20};", "� A � �"),
+    "teaser": ("<article><h1>T</h1>Story.</article><aside><article><h1>Next</h1>A far longer teaser.", "T Story."),
+    "headed-sidebar": ("<div><h1>T</h1>Story.</div><div class=sidebar><h1>About</h1>Most of the page.", "T Story."),
+    "headed-remark": ("<article>Story.<section id=comments><article><h1>Re</h1>A longer remark.", "Story."),
+    "named-frame": ("<form><div class=content-sidebar><article><h2>T</h2>Story.</article><p class=ad>x", "T Story."),
+    "open-header": ("<header><h1>Site</h1><nav>menu</nav><article><h1>T</h1>Story.</article>", "T Story."),
+    "custom": ("<article>A <x-price>1</x-price><x-list class=comments><p>remark</x-list><p>B</article>", "A 1 B"),
+    "bare-header": ("<article><header>Title</header><p>Body.</article>", "Title Body."),
     "no-article": (f"<div class=sidebar>{prose(0, 100)}</div><div class=cookie-banner>Accept</div>", ""),
 }
 
