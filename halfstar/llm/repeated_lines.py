@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.llm.corpus import WORD, let, numbered, stored_result
+from halfstar.llm.lcp_intervals import maximal_repeats
 from halfstar.llm.prefix_doubling import SuffixArray, build_suffix_array, rank_in_order
 from halfstar.llm.spans import map_gaps, merge_spans, total_length, with_spans
 from halfstar.operators.joins import Salting
@@ -53,10 +54,38 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
     )
 
 
+def find_repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> DataFrame:
+    """Every maximal repeated run: the ``doc_id`` and ``start`` of a copy, ``n_lines``, ``n_copies``, ``first_line``.
+
+    A run is maximal if one more line at either end would cost it a copy. So a footer is listed once and not line by
+    line, and a longer form of it that only some documents have gets a row of its own. Copies may overlap, and ``start``
+    counts the lines with a word from 0. Lines, nulls, long texts, repeated rows, other columns and an empty table are
+    treated as in ``remove_repeated_lines``.
+    """
+    if min_lines < 1:
+        raise ValueError("min_lines must be positive")
+    rows = numbered(documents)
+
+    def runs_by_row() -> DataFrame:
+        """No line stands for more than two runs, so the lists are bounded by their documents."""
+        run = F.expr("struct(bigint(position) AS start, bigint(depth) AS n_lines, n_copies)")
+        repeats = maximal_repeats(materialize(_line_ids(rows, min_lines)), min_lines)
+        return repeats.groupBy("row_id").agg(F.collect_list(run).alias("runs"))
+
+    def with_first_lines(lines: Column) -> Column:
+        return F.transform("runs", lambda run: run.withField("first_line", F.get(lines, run["start"].cast("int"))))
+
+    located = rows.join(stored_result(rows.sparkSession, runs_by_row).hint("shuffle_hash"), "row_id")
+    return located.select("doc_id", F.inline(let(_filled_lines(), with_first_lines)))
+
+
+def _filled_lines() -> Column:
+    return F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
+
+
 def _line_ids(rows: DataFrame, min_lines: int) -> DataFrame:
     """The id, as ``symbol``, of each line in a stretch of ``min_lines`` or more lines that all occur again."""
-    filled = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
-    lines = rows.select("row_id", F.posexplode(filled).alias("position", "line"))
+    lines = rows.select("row_id", F.posexplode(_filled_lines()).alias("position", "line"))
     lines = materialize(lines.selectExpr("row_id", "position", "unhex(left(sha2(line, 256), 32)) AS digest"))
     ids = rank_in_order(lines.groupBy("digest").agg(F.count("*").alias("n")).where("n > 1"), "digest", "symbol")
     salting = Salting.of_counts(ids, "digest")
