@@ -51,6 +51,8 @@ BATCH_JOBS = {
     "fit-factors": models.evaluate_factors,
     "score-neighbours": blending.evaluate_neighbours,
     "blend": blending.blend_models,
+    "fit-blend": blending.fit_and_save_blend,
+    "predict-blend": blending.answer_requests,
     "recommend": models.recommend_by_taste,
     "merge-feed": merge.merge_feed,
     "merge-movies": merge.merge_movies,
