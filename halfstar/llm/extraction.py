@@ -8,7 +8,7 @@
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.llm.batches import map_rows
-from halfstar.llm.corpus import or_empty, stored_result, workspace
+from halfstar.llm.corpus import or_empty
 from halfstar.llm.layouts import fingerprint, leaves_of, outline, read_layout
 from halfstar.llm.main_region import Evidence, article_leaves
+from halfstar.llm.workspace import stored_result, workspace
 from halfstar.llm.wrappers import Slot
 from halfstar.operators.joins import counted, lookup
 from halfstar.storage.scratch import materialize, scratch_folder
@@ -63,7 +64,7 @@ def induce_wrappers(pages: DataFrame, folder: str | None = None) -> Wrappers:
     """
     spark = pages.sparkSession
     folder, tag = folder or scratch_folder(spark, "wrappers"), uuid4().hex
-    with workspace(spark):
+    with workspace(pages) as [pages]:
         wrappers, _ = _induce(_layouts(_parse(pages).where("host IS NOT NULL")))
         for name, table in wrappers._asdict().items():
             StoredTable(spark, f"{folder}/{name}").write(table, tag)
@@ -84,16 +85,15 @@ def extract_articles(pages: DataFrame, wrappers: Wrappers | None = None) -> Data
     text the first is taken. Copies of a page never make its article look constant. Null and repeated ids pass through,
     other columns are ignored, and an empty table gives an empty result.
     """
-    spark = pages.sparkSession
-    parsed = stored_result(spark, partial(_parse, pages))
+    parsed = stored_result(_parse, pages)
 
-    def choose() -> DataFrame:
+    def choose(parsed: DataFrame) -> DataFrame:
         layouts = _layouts(parsed)
         known, leaves = _induce(layouts) if wrappers is None else (wrappers, _placed_leaves(layouts, wrappers.trees))
         judged = layouts.join(_evidence(leaves, known), "key").select("key", "layout", "evidence")
         return map_rows(judged, _choose_leaves, "key binary, chosen array<int>")
 
-    chosen = lookup(parsed.withColumn("key", _layout_key()), key=stored_result(spark, choose))
+    chosen = lookup(parsed.withColumn("key", _layout_key()), key=stored_result(choose, parsed))
     text = F.expr("concat_ws(' ', transform(coalesce(chosen, unmarked), leaf -> texts[leaf])) AS text")
     return chosen.select("page_id", "url", text).withColumn("n_chars", F.length("text").cast("bigint"))
 

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import ascii_lower, numbered, or_empty, without_rows, workspace
+from halfstar.llm.corpus import ascii_lower, numbered, or_empty, without_rows
+from halfstar.llm.workspace import workspace
 from halfstar.operators.joins import Salting
 from halfstar.storage.scratch import materialize, scratch_folder
 from halfstar.storage.sizes import shuffle_partitions
@@ -98,7 +99,7 @@ def _build(rows: DataFrame, folder: str | None, capacity: int | None, key_bits:
     folder = folder or scratch_folder(spark, "index")
     directories = StoredTable(spark, f"{folder}/directory")
     texts = rows.select("row_id", "doc_id", ascii_lower(F.col("text")).alias("text"))
-    with workspace(spark):
+    with workspace(texts) as [texts]:
         keys = materialize(texts.groupBy(_key(key_bits)).agg(F.count("*").alias("n")))
         directory = directories.write(_grow_directory(keys, capacity, key_bits))
         routed = _keep_contested_texts(_route(texts, directory), keys)

@@ -25,8 +25,9 @@ from halfstar.llm.batches import Batches, Columns, map_batches, slices
 from halfstar.llm.cell_search import CellSearch
 from halfstar.llm.cells import reaches
 from halfstar.llm.components import relabel
-from halfstar.llm.corpus import numbered, stored_result, without_rows
+from halfstar.llm.corpus import numbered, without_rows
 from halfstar.llm.hashing import GOLDEN_GAMMA, word_fingerprints
+from halfstar.llm.workspace import stored_result
 from halfstar.operators.joins import Salting
 from halfstar.storage.scratch import materialize
 
@@ -72,14 +73,14 @@ def find_links(
     every link is listed, which for a large group of near copies costs far more than finding its component.
     """
 
-    def build() -> DataFrame:
+    def build(documents: DataFrame) -> DataFrame:
         sets, copies, search = _prepare(numbered(documents), shingle_words, _exact(threshold))
         links = search.links().unionByName(copies.selectExpr("row_id", "component AS other_id", "1D AS similarity"))
         others = sets.selectExpr("row_id AS other_id", "doc_id AS other")
         named = links.join(sets, "row_id").join(others, "other_id")
         return named.selectExpr("doc_id", "other AS other_id", "similarity")
 
-    return stored_result(documents.sparkSession, build)
+    return stored_result(build, documents)
 
 
 def _exact(threshold: Fraction | float) -> Fraction:
@@ -87,7 +88,7 @@ def _exact(threshold: Fraction | float) -> Fraction:
 
 
 def _group(rows: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    def build() -> DataFrame:
+    def build(rows: DataFrame) -> DataFrame:
         sets, copies, search = _prepare(rows, shingle_words, threshold)
         linked = search.components()
         labels = linked.unionByName(relabel(copies, "component", linked))
@@ -97,7 +98,7 @@ def _group(rows: DataFrame, shingle_words: int, threshold: Fraction) -> DataFram
             *("if(component IS NULL, doc_id, component_id) AS component_id", "component IS NULL AS kept"),
         )
 
-    return stored_result(rows.sparkSession, build)
+    return stored_result(build, rows)
 
 
 def _prepare(rows: DataFrame, shingle_words: int, threshold: Fraction) -> tuple[DataFrame, DataFrame, CellSearch]:

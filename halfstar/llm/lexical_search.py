@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import binaries, bounds_of, byte_view
 from halfstar.llm.batches import Batches, Columns, map_batches, slices
-from halfstar.llm.corpus import ascii_lower, numbered, stored_result
+from halfstar.llm.corpus import ascii_lower, numbered
 from halfstar.llm.presence_masks import Segment
+from halfstar.llm.workspace import stored_result
 from halfstar.operators.ordering import running_sums
 from halfstar.sources.tables import small_table
 from halfstar.storage.scratch import materialize
@@ -77,7 +78,7 @@ def search(documents: DataFrame, items: DataFrame, k: int = 10, scoring: Bm25 =
     texts = numbered(documents).drop("row")
     blocks = _item_blocks(items)
     rankings = [
-        stored_result(spark, partial(_search_block, texts, blocks.where(F.col("block") == block), k, scoring))
+        stored_result(partial(_search_block, k=k, scoring=scoring), texts, blocks.where(F.col("block") == block))
         for (block,) in blocks.select("block").distinct().collect()
     ]
     return reduce(DataFrame.unionByName, rankings, small_table(spark, [], RANKING))

@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from halfstar.llm.arrays import binaries, bounds_of, byte_view, group_bounds, lists, ranges
 from halfstar.llm.batches import Batches, Columns, map_batches, slices
-from halfstar.llm.corpus import or_empty, source_key, stored_result
+from halfstar.llm.corpus import or_empty, source_key
 from halfstar.llm.round_robin import Runs, Schedule
 from halfstar.llm.tokenizing import batch_tokenizer
+from halfstar.llm.workspace import stored_result
 from halfstar.operators.ordering import number_rows
 from halfstar.sources.tables import small_table
 from halfstar.storage.scratch import materialize
@@ -81,10 +82,10 @@ def pack_documents(
     )
     tokenize = partial(_tokenize, spark.sparkContext.broadcast(definition), end_id, stored_type)
     schema = "doc_id bigint, source string, draw bigint, doc_tokens bigint, ids binary"
-    tokens = stored_result(spark, lambda: map_batches(texts, tokenize, schema))
+    tokens = stored_result(lambda texts: map_batches(texts, tokenize, schema), texts)
 
     named = sorted(name for name in weights if name is not None)
-    sources = stored_result(spark, partial(_route_sources, tokens, named))
+    sources = stored_result(lambda tokens: _route_sources(tokens, named), tokens)
     sizes = dict(sources.groupBy("queue").sum("total").collect())
     totals = [sizes.get(queue, 0) for queue in range(len(named) + 1)]
     schedule = Schedule.plan(totals, [weights.get(name, 0) for name in [None, *named]], window)

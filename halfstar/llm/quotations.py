@@ -8,8 +8,9 @@ Following the replies gives conversations in which every message answers the one
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import or_empty, stored_result
+from halfstar.llm.corpus import or_empty
 from halfstar.llm.quotes import blocks_of, normalised, parts_of, passages_of, without_quotes
+from halfstar.llm.workspace import stored_result
 from halfstar.operators.joins import Salting
 from halfstar.operators.ordering import running_sums
 from halfstar.storage.scratch import materialize
@@ -40,12 +41,11 @@ def build_conversations(messages: DataFrame, part_messages: int = PART_MESSAGES)
     one topic, and a null turn comes first. A repeated row counts once; different rows with one turn are put in an
     order that is the same in every run. Other columns are ignored, and an empty table gives an empty result.
     """
-    spark = messages.sparkSession
     fields = [F.col("conv_id").cast("bigint").alias("conv_id"), F.col("turn").cast("bigint").alias("turn")]
     variant = F.xxhash64("role", F.isnull("role"), or_empty("text")).alias("variant")
     message = F.struct(*fields, variant).alias("message")
     posts = messages.select(message, "role", or_empty("text").alias("text"))
-    places = stored_result(spark, lambda: _follow_replies(stored_result(spark, lambda: _link(posts))))
+    places = stored_result(lambda posts: _follow_replies(stored_result(_link, posts)), posts)
 
     content = without_quotes(parts_of(F.col("text")), F.coalesce("found_quotes", F.array()))
     placed = (

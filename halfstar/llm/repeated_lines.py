@@ -9,10 +9,11 @@ begins there. A line that occurs only once can be in no repeat, so it just ends
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import WORD, let, numbered, stored_result
+from halfstar.llm.corpus import WORD, let, numbered
 from halfstar.llm.lcp_intervals import maximal_repeats
 from halfstar.llm.prefix_doubling import SuffixArray, build_suffix_array, rank_in_order
 from halfstar.llm.spans import map_gaps, merge_spans, total_length, with_spans
+from halfstar.llm.workspace import stored_result
 from halfstar.operators.joins import Salting
 from halfstar.operators.ordering import running_sums
 from halfstar.storage.scratch import materialize
@@ -37,12 +38,12 @@ def remove_repeated_lines(documents: DataFrame, min_lines: int = MIN_LINES) -> D
         raise ValueError("min_lines must be positive")
     rows = numbered(documents)
 
-    def later_copies() -> DataFrame:
+    def later_copies(rows: DataFrame) -> DataFrame:
         repeats = materialize(_repeats(build_suffix_array(_line_ids(rows, min_lines)), min_lines))
         longest = repeats.groupBy("row_id").agg(F.max("longest_run").alias("longest_run"))
         return longest.join(merge_spans(repeats.where("is_later")), "row_id", "left")
 
-    marked = with_spans(rows, stored_result(rows.sparkSession, later_copies))
+    marked = with_spans(rows, stored_result(later_copies, rows))
     rest = F.inline(F.transform(F.array(F.split("text", "\n")), _without_spans))
     return marked.select("doc_id", "spans", "longest_run", rest).select(
         "doc_id",
@@ -66,7 +67,7 @@ def find_repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> Data
         raise ValueError("min_lines must be positive")
     rows = numbered(documents)
 
-    def runs_by_row() -> DataFrame:
+    def runs_by_row(rows: DataFrame) -> DataFrame:
         """No line stands for more than two runs, so the lists are bounded by their documents."""
         run = F.expr("struct(bigint(position) AS start, bigint(depth) AS n_lines, n_copies)")
         repeats = maximal_repeats(materialize(_line_ids(rows, min_lines)), min_lines)
@@ -75,7 +76,7 @@ def find_repeated_runs(documents: DataFrame, min_lines: int = MIN_LINES) -> Data
     def with_first_lines(lines: Column) -> Column:
         return F.transform("runs", lambda run: run.withField("first_line", F.get(lines, run["start"].cast("int"))))
 
-    located = rows.join(stored_result(rows.sparkSession, runs_by_row).hint("shuffle_hash"), "row_id")
+    located = rows.join(stored_result(runs_by_row, rows).hint("shuffle_hash"), "row_id")
     return located.select("doc_id", F.inline(let(_filled_lines(), with_first_lines)))
 
 

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import binaries, bounds_of, byte_view, group_bounds, ranges, spans_of_size
 from halfstar.llm.batches import Batches, Columns, map_batches, slices, whole_groups
 from halfstar.llm.bucket_refinement import shared_buckets
-from halfstar.llm.corpus import WORD, let, numbered, stored_result
+from halfstar.llm.corpus import WORD, let, numbered
 from halfstar.llm.hashing import GOLDEN_GAMMA, eight_bytes, mix
 from halfstar.llm.spans import map_gaps, merge_spans, total_length, with_spans
+from halfstar.llm.workspace import stored_result
 from halfstar.storage.scratch import materialize
 from halfstar.storage.sizes import shuffle_partitions
 
@@ -79,7 +80,7 @@ def _with_repeats(documents: DataFrame, width: int) -> DataFrame:
     if width < 1:
         raise ValueError("min_bytes must be positive")
     rows = numbered(documents)
-    return with_spans(rows, stored_result(rows.sparkSession, lambda: merge_spans(_later_windows(rows, width))))
+    return with_spans(rows, stored_result(lambda rows: merge_spans(_later_windows(rows, width)), rows))
 
 
 def _later_windows(rows: DataFrame, width: int) -> DataFrame:
@@ -92,7 +93,7 @@ def _later_windows(rows: DataFrame, width: int) -> DataFrame:
     )
     found = []
     for level, q in enumerate(chain([-(-width // 4), width - width // 8], repeat(width))):
-        verdicts = stored_result(rows.sparkSession, partial(_refine_level, texts, width, q, level))
+        verdicts = stored_result(partial(_refine_level, width=width, q=q, level=level), texts)
         found.append(verdicts.where("content IS NULL").select("row_id", "start", "end"))
         texts = verdicts.where("content IS NOT NULL").select("row_id", "start", "content")
         if not texts.count():
@@ -120,7 +121,7 @@ def _shared_runs(texts: DataFrame, width: int, q: int) -> DataFrame:
 
 def _refine_level(texts: DataFrame, width: int, q: int, level: int) -> DataFrame:
     """Spans of later windows, and with their ``content`` the spans of windows that still have to meet."""
-    wanted = stored_result(texts.sparkSession, partial(_shared_runs, texts, width, q))
+    wanted = stored_result(partial(_shared_runs, width=width, q=q), texts)
     fetched = texts.join(wanted, ["row_id", "start"]).select("row_id", "start", "content", F.inline("runs"))
     parts = fetched.selectExpr(
         f"xxhash64(bucket, pmod(xxhash64({level}, row_id, start + skip), n_parts)) AS part",

@@ -22,9 +22,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.llm.corpus import numbered, or_empty, stored_result, workspace
+from halfstar.llm.corpus import numbered, or_empty
 from halfstar.llm.ngram_sums import sum_terms
 from halfstar.llm.ngrams import END_SYMBOL, ROOT, count_symbols, count_transitions, extended
+from halfstar.llm.workspace import stored_result, workspace
 from halfstar.sources.tables import small_table
 from halfstar.storage.scratch import materialize, scratch_folder
 from halfstar.storage.stored import StoredTable, tag_of
@@ -78,7 +79,7 @@ class SuffixTree:
         """
         spark = documents.sparkSession
         folder = folder or scratch_folder(spark, "tree")
-        with workspace(spark):
+        with workspace(documents) as [documents]:
             states, transitions = _grow(documents.select(or_empty("text").alias("text")), parameters)
             stored = StoredTable(spark, f"{folder}/states")
             stored.write(states)
@@ -101,20 +102,21 @@ class SuffixTree:
         table gives an empty result, and a model that was trained on none scores every text 0.
         """
 
-        def build() -> DataFrame:
-            root = self.states.where("depth = 0").first()
-            states = self.states.where("depth > 0").selectExpr(
+        def build(documents: DataFrame, *tables: DataFrame) -> DataFrame:
+            tree = SuffixTree(*tables)
+            root = tree.states.where("depth = 0").first()
+            states = tree.states.where("depth > 0").selectExpr(
                 *("n", "symbol", "slice(path, 2, depth) AS suffixes"),
                 *("log_backoff AS term", "false AS at_root", "true AS is_state"),
             )
-            transitions = self.transitions.withColumn("suffixes", _suffixes()).selectExpr(
+            transitions = tree.transitions.withColumn("suffixes", _suffixes()).selectExpr(
                 "n", "symbol", "suffixes", "log_gain AS term", f"context = {ROOT} AS at_root", "false AS is_state"
             )
             # One bar for both keeps the two roles of an n-gram together, and its suffixes resident if it is.
             bar = max(_resident_count(states, RESIDENT_STATES), _resident_count(transitions, RESIDENT_TRANSITIONS))
             ngrams, is_resident = states.unionByName(transitions), F.col("n") >= bar
             resident, others = ngrams.where(is_resident), ngrams.where(~is_resident)
-            max_length = self.states.agg(F.max("depth")).first()[0] + 1
+            max_length = tree.states.agg(F.max("depth")).first()[0] + 1
             base = F.col("n_tokens") * float(root.log_backoff) + F.col("base_gain")
             return sum_terms(numbered(documents).drop("row"), resident, others, max_length).select(
                 "doc_id",
@@ -126,7 +128,7 @@ class SuffixTree:
                 F.expr("n_steps / n_tokens AS mean_depth"),
             )
 
-        return stored_result(documents.sparkSession, build)
+        return stored_result(build, documents, self.states, self.transitions)
 
 
 def _grow(texts: DataFrame, parameters: TreeParameters) -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,5 @@
-import pytest
-
 from halfstar.llm import __main__ as command_line
-from halfstar.llm.corpus import WORKING_SETTINGS, numbered, read_documents, workspace
+from halfstar.llm.corpus import numbered, read_documents
 from halfstar.storage.stored import StoredTable
 from tests.llm.samples import ODD_ROWS, documents
 
@@ -16,19 +14,6 @@ def test_null_and_repeated_ids_are_numbered_in_one_order_however_the_rows_lie(sp
     assert [doc_id for doc_id, _ in orders[0]] == [None, 901, 902, 903, 904, 904, 905, 905]
 
 
-def test_the_sessions_settings_are_back_after_a_failure_in_nested_workspaces(spark):
-    def settings():
-        return {name: spark.conf.get(name) for name in WORKING_SETTINGS}
-
-    before = settings()
-    with pytest.raises(InterruptedError), workspace(spark):
-        with workspace(spark):
-            pass
-        assert settings() == WORKING_SETTINGS
-        raise InterruptedError
-    assert settings() == before
-
-
 def test_the_command_line_writes_a_jobs_result(spark, sample_dir, tmp_path):
     assert len(command_line.JOBS) == 13
     command_line.main(["quality_rules", "--data-dir", sample_dir, "--output-dir", str(tmp_path)])
