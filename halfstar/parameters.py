@@ -85,16 +85,20 @@ class NeighbourParameters:
 class FactorParameters:
     """Settings of the latent-factor model: the length of its vectors, their ridge penalty and the baseline's.
 
-    ``tune_factors`` chooses the first two for other data.
+    A vector that is fitted on ``n`` ratings has the penalty ``factor_penalty + n * penalty_per_rating``.
+    ``tune_factors`` chooses the rank and these two for other data.
     """
 
     rank: int = 8
-    factor_penalty: float = 7.0
+    factor_penalty: float = 2.0
     iterations: int = 4
     movie_penalty: float = MOVIE_PENALTY
     user_penalty: float = USER_PENALTY
     seed: int = SEED
+    penalty_per_rating: float = 0.08
 
     def __post_init__(self) -> None:
         if self.rank < 1 or self.iterations < 1 or self.factor_penalty <= 0:
             raise ValueError("rank, iterations and the factor penalty must be positive")
+        if self.penalty_per_rating < 0:
+            raise ValueError("the penalty per rating must not be negative")

@@ -175,19 +175,35 @@ def test_test_ratings_do_not_influence_factor_predictions(spark, data_dir, tmp_p
     assert_same_rows(*trials)
 
 
-def test_user_vectors_solve_their_ridge_regressions(spark, as_if_large):
+@pytest.mark.parametrize("per_rating", [0, 0.03])
+def test_user_vectors_solve_their_ridge_regressions(spark, as_if_large, per_rating):
     ratings = small_table(spark, [(user + 2**40, movie, stars) for user, movie, stars in SIX_RATINGS], STARS)
-    model = fit_factors(ratings, FactorParameters(rank=3, factor_penalty=0.01, iterations=1))
+    parameters = FactorParameters(rank=3, factor_penalty=0.01, iterations=1, penalty_per_rating=per_rating)
+    model = fit_factors(ratings, parameters)
     traits = {row.movie_id: row.vector for row in model.movies.collect()}
     residuals = fit_baseline(ratings).residuals(ratings).collect()
     for user in model.users.collect():
         own = [row for row in residuals if row.user_id == user.user_id]
         design, target = np.array([traits[row.movie_id] for row in own]), [row.residual for row in own]
-        assert user.vector == pytest.approx(np.linalg.solve(design.T @ design + 0.01 * np.eye(3), design.T @ target))
+        ridge = (0.01 + per_rating * len(own)) * np.eye(3)
+        assert user.vector == pytest.approx(np.linalg.solve(design.T @ design + ridge, design.T @ target))
     errors = [row.rating - row.prediction for row in model.predict(ratings.dropna()).collect()]
     assert model.training_rmse[-1] == pytest.approx(root_mean_square(errors))
 
 
+def test_a_blockbuster_and_a_very_active_account_do_not_get_long_vectors_from_noise(spark):
+    draw = random.Random(5)
+    pairs = [*((user, 0) for user in range(1, 5000)), *((0, movie) for movie in range(1, 5000))]
+    ratings = small_table(spark, [(*pair, draw.randint(4, 9) / 2) for pair in pairs], STARS)
+
+    def greatest_affinity(parameters):
+        model = fit_factors(ratings, parameters)
+        user, movie = model.users.where("user_id = 0").first(), model.movies.where("movie_id = 0").first()
+        return np.linalg.norm(user.vector) * np.linalg.norm(movie.vector)
+
+    assert greatest_affinity(FactorParameters(penalty_per_rating=0)) > 4.5 > greatest_affinity(FactorParameters())
+
+
 def test_saved_factors_are_not_mixed_with_those_of_an_unfinished_save(spark, tmp_path):
     def model(taste):
         users = small_table(spark, [(1, 0.5, taste)], "user_id bigint, b_u double, vector array<double>")
