@@ -5,6 +5,8 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from typing import NamedTuple
+from uuid import uuid4
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,32 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+class Stage(NamedTuple):
+    n_tasks: int
+    shuffled_rows: int
+    shuffled_bytes: int
+    written_rows: int
+    written_bytes: int
+
+
+@contextmanager
+def measured_stages(spark: SparkSession) -> Iterator[list[Stage]]:
+    """A list that, once the block has ended, holds the stages that ran in it."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    for number in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            ran = core.statusStore().lastStageAttempt(number)
+            shuffled = ran.shuffleWriteRecords(), ran.shuffleWriteBytes()
+            stages.append(Stage(ran.numCompleteTasks(), *shuffled, ran.outputRecords(), ran.outputBytes()))
+
+
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of a DuckDB query over the Parquet tables of a folder."""
     connection = duckdb.connect()

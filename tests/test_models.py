@@ -23,7 +23,7 @@ from halfstar.queries.smoothers import tune_rate_neighbours, tune_week_neighbour
 from halfstar.sources.tables import read_ratings, small_table
 from halfstar.storage.stored import StoredTable
 from tests.datasets import awkward, write_tables
-from tests.support import assert_matches_sql, assert_same_rows, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, measured_stages, run_sql
 
 STARS = "user_id bigint, movie_id bigint, rating double"
 SIX_RATINGS = [(1, 1, 5.0), (1, 2, 3.0), (2, 1, 4.0), (2, 3, 2.0), (3, 1, 4.5), (3, 2, 2.5), (4, 4, None)]
@@ -272,3 +272,22 @@ def test_recommendations_by_taste_are_complete_listed_and_unrated(spark, data_di
         assert [pick.place for pick in picks] == list(range(1, min(10, len(unrated)) + 1))
         assert len({pick.movie_id for pick in picks} & unrated) == len(picks)
         assert [pick.prediction for pick in picks] == sorted((pick.prediction for pick in picks), reverse=True)
+
+
+def test_pairs_with_too_few_common_users_are_neither_shuffled_nor_stored(spark, tmp_path):
+    draw = random.Random(7)
+    lists = {user: [0, 1, *draw.sample(range(2, 3000), 300 if user < 19 else 150)] for user in range(600)}
+    ratings = [(user, movie, draw.randint(1, 10) / 2, None) for user, seen in lists.items() for movie in seen]
+    movies = [(movie, "Film", 2000, "Drama") for movie in range(3000)]
+    data_dir = write_tables(tmp_path, ratings=ratings, movies=movies)
+    with measured_stages(spark) as stages:
+        rows = similar_movies(spark, data_dir).collect()
+    assert_same_rows(rows, run_sql(SIMILAR_MOVIES_SQL, data_dir)[1])
+    assert max(stage.shuffled_rows + stage.written_rows for stage in stages) <= len(ratings)
+
+
+def test_sharing_a_movie_among_owners_changes_no_similarity(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(similarity, "OWNED_RATINGS", 64)
+    monkeypatch.setattr(similarity, "CHUNK_RATINGS", 16)
+    monkeypatch.setattr("halfstar.models.pair_sums.STEP_PAIRS", 100)
+    assert_matches_sql(similar_movies(spark, data_dir), SIMILAR_MOVIES_SQL, data_dir)
