@@ -19,14 +19,13 @@ from halfstar.functions.dates import nearest_week
 from halfstar.functions.measures import double, rating_rate
 from halfstar.models.effects import Baseline, fit_movie_effects, fit_user_effects
 from halfstar.models.trends import fill_weeks
-from halfstar.operators.joins import Counted, counted, lookup
+from halfstar.operators.joins import Counted, counted, is_broadcast, lookup
 from halfstar.operators.totals import add_up, totals_by
 from halfstar.parameters import ModelParameters
 from halfstar.smoothing.axis import attach_smoothed, build_axis
 from halfstar.smoothing.neighbours import chosen_neighbours, neighbour_means, tune_neighbours
 from halfstar.sources.tables import small_table, with_stars
 from halfstar.storage.scratch import materialize
-from halfstar.storage.sizes import fits_in_broadcast
 from halfstar.storage.stages import Stages
 from halfstar.storage.stored import StoredTable
 
@@ -186,7 +185,7 @@ class ModelFit:
     def _ratings_with_b_u(self) -> DataFrame:
         """Two passes read these rows, so they are written out if making them takes a shuffle."""
         rows = self._with_user_effects(self.ratings)
-        return rows if fits_in_broadcast(self.user_effects.drop("n")) else materialize(rows)
+        return rows if is_broadcast(self.user_effects.drop("n"), "user_id") else materialize(rows)
 
     @shared_property
     def _rate_points(self) -> DataFrame:

@@ -16,6 +16,10 @@ from halfstar.storage.sizes import fits_in_broadcast, shuffle_partitions
 SALTS_PER_PARTITION = 4
 MIN_ROWS_PER_SALT = 100
 
+# A table of users has a row for every few ratings. Broadcasting it spares little, and takes several times its size on
+# the driver for each query that uses it.
+USER_BROADCAST_LIMIT_BYTES = 8 * 2**20
+
 
 class Counted(NamedTuple):
     """A table for ``lookup``, with one whose column ``n`` tells about how many of the rows have each key."""
@@ -29,6 +33,11 @@ def counted(table: DataFrame, n: str = "n") -> Counted:
     return Counted(table.drop(n), table.withColumnRenamed(n, "n"))
 
 
+def is_broadcast(table: DataFrame, key: str) -> bool:
+    """Whether ``lookup`` sends the table to every executor and leaves the rows in place."""
+    return fits_in_broadcast(table, USER_BROADCAST_LIMIT_BYTES) if key == "user_id" else fits_in_broadcast(table)
+
+
 def lookup(rows: DataFrame, **tables: DataFrame | Counted) -> DataFrame:
     """Left-join each table on the key column that names it, as in ``lookup(ratings, movie_id=movies)``.
 
@@ -39,11 +48,11 @@ def lookup(rows: DataFrame, **tables: DataFrame | Counted) -> DataFrame:
     joined = rows
     for key, given in tables.items():
         table, counts = given if isinstance(given, Counted) else (given, None)
-        if fits_in_broadcast(table):
+        if is_broadcast(table, key):
             joined = joined.join(F.broadcast(table), key, "left")
         else:
             salting = Salting.of(rows, key) if counts is None else Salting.of_counts(counts, key)
-            joined = salting.join(salting.spread(joined), table)
+            joined = salting.join(salting.spread(joined), table, strategy="merge")
     return joined
 
 
@@ -65,7 +74,7 @@ def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame],
             return salting, cached
 
         def attach(table: DataFrame) -> DataFrame:
-            if fits_in_broadcast(table):
+            if is_broadcast(table, key):
                 return rows.join(F.broadcast(table), key, "left")
             salting, cached = laid_out()
             return salting.join(cached, table)
@@ -128,8 +137,10 @@ class Salting:
         salts = F.expr("explode(sequence(0L, _n_salts - 1)) AS _salt")
         return self.with_salt_count(table).select(*table.columns, salts)
 
-    def join(self, spread: DataFrame, table: DataFrame, how: str = "left") -> DataFrame:
-        return spread.join(self.copies(table), [self.key, "_salt"], how).drop("_salt")
+    def join(self, spread: DataFrame, table: DataFrame, how: str = "left", strategy: str | None = None) -> DataFrame:
+        """A ``strategy`` keeps Spark from broadcasting a table that is small only on disk."""
+        copies = self.copies(table)
+        return spread.join(copies.hint(strategy) if strategy else copies, [self.key, "_salt"], how).drop("_salt")
 
     def with_salt_count(self, rows: DataFrame) -> DataFrame:
         """Add ``_n_salts``."""

@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halfstar.concurrency import concurrently
+from halfstar.concurrency import concurrently, paced_for
 from halfstar.models.baselines import best_shrunk_movies, outstanding_movies
 from halfstar.models.comparisons import rate_smoother_scores, week_smoother_scores
 from halfstar.models.effects import effect_series
@@ -50,7 +50,8 @@ def build_report(
         # The results take longest, so they start first.
         sections = {"results": _results(study), "data": _data(study), "analysis": _analysis(study)}
         steps = [partial(write, section, *table) for section, tables in sections.items() for table in tables.items()]
-        contents = concurrently(spark, *steps)
+        with paced_for(delivery.ratings):
+            contents = concurrently(spark, *steps)
     return small_table(spark, contents, "section string, table_name string, n_rows bigint, reused boolean")
 
 

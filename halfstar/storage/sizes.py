@@ -10,6 +10,9 @@ from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DataType, Date
 BROADCAST_LIMIT_BYTES = 128 * 2**20
 ONE_TASK_LIMIT_BYTES = 32 * 2**20
 
+# From this size of its files on, a pass over a table keeps a small cluster busy by itself.
+LARGE_TABLE_BYTES = 128 * 2**20
+
 FIXED_WIDTH_TYPES = (NumericType, BooleanType, DatetimeType)
 BYTE_SIZE = re.compile(r"(?P<number>-?[0-9]+)(?P<unit>[kmgtp]?)b?")
 BYTE_UNITS = ["", "k", "m", "g", "t", "p"]
@@ -18,7 +21,7 @@ REMEMBERED_SIZES = 1000
 _measured: dict[tuple, int] = {}
 
 
-def fits_in_broadcast(table: DataFrame) -> bool:
+def fits_in_broadcast(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> bool:
     """Whether a stored table is small enough to be sent to every executor.
 
     Strings and arrays can shrink a thousandfold on disk, so a table that has any is always measured. In a session
@@ -26,13 +29,19 @@ def fits_in_broadcast(table: DataFrame) -> bool:
     """
     threshold = setting_in_bytes(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold")
     size = _planned_bytes(table)
-    if size > max(threshold, BROADCAST_LIMIT_BYTES):
+    if size > max(threshold, limit):
         return False
     if _is_in_plan(table):
         return True
     if threshold < 0:
         return False
-    return (size <= threshold and _is_fixed_width(table)) or _decoded_bytes(table) <= BROADCAST_LIMIT_BYTES
+    is_plainly_small = size <= threshold * limit / BROADCAST_LIMIT_BYTES and _is_fixed_width(table)
+    return is_plainly_small or _decoded_bytes(table) <= limit
+
+
+def is_large(table: DataFrame) -> bool:
+    """Whether a stored table takes up more than ``LARGE_TABLE_BYTES``."""
+    return _planned_bytes(table) > LARGE_TABLE_BYTES
 
 
 def is_below_one_partition(table: DataFrame) -> bool:
