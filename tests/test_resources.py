@@ -1,11 +1,38 @@
 """What the jobs shuffle, store, broadcast and hold in one task. All ratings are made up for the tests."""
 
+import random
 import threading
+from datetime import datetime, timedelta
+from pathlib import Path
+
+import pytest
 
 from halfstar.concurrency import concurrently, paced_for
 from halfstar.operators.joins import lookup
+from halfstar.plans import blending
 from halfstar.storage.scratch import materialize
-from tests.support import physical_plan
+from tests.datasets import write_tables
+from tests.support import measured_stages, physical_plan
+
+N_USERS, N_MOVIES, PER_USER = 600, 900, 60
+N_RATINGS = N_USERS * PER_USER
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    draw = random.Random(11)
+    ratings = [
+        (user, movie, draw.randint(1, 10) / 2, datetime(2010, 1, 1) + timedelta(seconds=draw.randrange(2 * 10**8)))
+        for user in range(N_USERS)
+        for movie in (0, 1, 2, *draw.sample(range(3, N_MOVIES), PER_USER - 3))
+    ]
+    movies = [(movie, "Film", 1980 + movie % 30, "Drama") for movie in range(N_MOVIES)]
+    return write_tables(tmp_path_factory.mktemp("tables"), ratings=ratings, movies=movies)
+
+
+def shuffle_files(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
 
 
 def test_a_long_table_of_users_is_not_broadcast(spark):
@@ -26,3 +53,11 @@ def test_steps_over_a_large_table_run_one_after_the_other(spark, monkeypatch):
     assert overlap()
     monkeypatch.setattr("halfstar.storage.sizes.LARGE_TABLE_BYTES", 100)
     assert not overlap()
+
+
+def test_predicting_from_neighbours_stores_no_rare_pairs_and_releases_its_shuffles(spark, data_dir, tmp_path):
+    before = shuffle_files(spark)
+    with measured_stages(spark) as stages:
+        assert blending.evaluate_neighbours(spark, data_dir, str(tmp_path)).sparkSession is spark
+    assert max(stage.shuffled_rows + stage.written_rows for stage in stages) <= N_RATINGS
+    assert len(shuffle_files(spark) - before) < sum(stage.n_tasks for stage in stages if stage.shuffled_rows) / 4
