@@ -4,10 +4,12 @@ import random
 import threading
 from datetime import datetime, timedelta
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from halfstar.concurrency import concurrently, paced_for
+from halfstar.models.neighbourhood import Neighbourhood
 from halfstar.operators.joins import lookup
 from halfstar.plans import blending
 from halfstar.storage.scratch import materialize
@@ -61,3 +63,26 @@ def test_predicting_from_neighbours_stores_no_rare_pairs_and_releases_its_shuffl
         assert blending.evaluate_neighbours(spark, data_dir, str(tmp_path)).sparkSession is spark
     assert max(stage.shuffled_rows + stage.written_rows for stage in stages) <= N_RATINGS
     assert len(shuffle_files(spark) - before) < sum(stage.n_tasks for stage in stages if stage.shuffled_rows) / 4
+
+
+@pytest.fixture
+def scratch_left_over(monkeypatch):
+    """For each fit of similar movies on ratings that count as large, the files that earlier fits still hold."""
+    files, left_over, fit = [], [], Neighbourhood.fit
+
+    def recording_fit(*arguments):
+        left_over.append([path for path in files if path is None or path.exists()])
+        files.append(None)
+        fitted = fit(*arguments)
+        files.remove(None)
+        files.extend(Path(urlparse(name).path) for name in fitted.rated.inputFiles())
+        return fitted
+
+    monkeypatch.setattr("halfstar.storage.sizes.LARGE_TABLE_BYTES", 100)
+    monkeypatch.setattr(Neighbourhood, "fit", recording_fit)
+    return left_over
+
+
+def test_a_blend_of_large_ratings_holds_the_scratch_of_one_fit_at_a_time(spark, data_dir, tmp_path, scratch_left_over):
+    assert blending.blend_models(spark, data_dir, str(tmp_path), rank=2, iterations=1).sparkSession is spark
+    assert scratch_left_over == [[], []]
