@@ -86,3 +86,8 @@ def scratch_left_over(monkeypatch):
 def test_a_blend_of_large_ratings_holds_the_scratch_of_one_fit_at_a_time(spark, data_dir, tmp_path, scratch_left_over):
     assert blending.blend_models(spark, data_dir, str(tmp_path), rank=2, iterations=1).sparkSession is spark
     assert scratch_left_over == [[], []]
+
+
+def test_saving_a_blend_holds_the_scratch_of_one_fit_at_a_time(spark, data_dir, tmp_path, scratch_left_over):
+    assert blending.fit_and_save_blend(spark, data_dir, str(tmp_path), rank=2, iterations=1).sparkSession is spark
+    assert scratch_left_over == [[], []]
