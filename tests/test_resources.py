@@ -9,16 +9,21 @@ from urllib.parse import urlparse
 import pytest
 
 from halfstar.concurrency import concurrently, paced_for
+from halfstar.models.factors import fit_factors
 from halfstar.models.neighbourhood import Neighbourhood
 from halfstar.operators.joins import lookup
+from halfstar.parameters import FactorParameters
 from halfstar.plans import blending
+from halfstar.sources.tables import read_ratings
 from halfstar.storage.scratch import materialize
 from tests.datasets import write_tables
-from tests.support import measured_stages, physical_plan
+from tests.support import AS_IF_LARGE, assert_same_rows, measured_stages, physical_plan, session_settings
 
 N_USERS, N_MOVIES, PER_USER = 600, 900, 60
 N_RATINGS = N_USERS * PER_USER
 
+UNMERGED = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
 
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
@@ -91,3 +96,29 @@ def test_a_blend_of_large_ratings_holds_the_scratch_of_one_fit_at_a_time(spark,
 def test_saving_a_blend_holds_the_scratch_of_one_fit_at_a_time(spark, data_dir, tmp_path, scratch_left_over):
     assert blending.fit_and_save_blend(spark, data_dir, str(tmp_path), rank=2, iterations=1).sparkSession is spark
     assert scratch_left_over == [[], []]
+
+
+@pytest.fixture(scope="module")
+def short_lists(spark):
+    """Four ratings by each of 20,000 users, in no order of theirs."""
+    columns = "id % 20000 AS user_id", "id div 20000 * 10 + pmod(hash(id), 10) AS movie_id"
+    return spark.range(0, 80_000, 1, 4).selectExpr(*columns, "1D + pmod(hash(id, 1), 5) AS rating")
+
+
+def test_the_normal_equations_of_users_are_not_shuffled(spark, short_lists):
+    with measured_stages(spark) as stages, session_settings(spark, UNMERGED):
+        fit_factors(short_lists, FactorParameters(iterations=1))
+    assert max(stage.shuffled_bytes for stage in stages) < 20_000 * 200
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_keeping_active_users_apart_changes_no_vector(spark, data_dir, monkeypatch, settings):
+    def vectors():
+        ratings = read_ratings(spark, data_dir).where("movie_id < user_id")
+        model = fit_factors(ratings, FactorParameters(rank=2, iterations=1))
+        return [(row.user_id, *row.vector) for row in model.users.collect()]
+
+    together = vectors()
+    monkeypatch.setattr("halfstar.operators.layout.ACTIVE_USER_RATINGS", 30)
+    with session_settings(spark, settings):
+        assert_same_rows(vectors(), together)
