@@ -1,5 +1,6 @@
 """Scoring each year's ratings with a baseline that knows only the years before it."""
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -7,14 +8,21 @@ from pyspark.sql import functions as F
 
 from halfstar.functions.measures import pooled_rmse, root_mean, shrunk_effect, squared_error
 from halfstar.models.sides import side_totals
-from halfstar.operators.joins import counted, lookup
+from halfstar.operators.joins import Counted, counted, lookup
 from halfstar.operators.totals import totals_by
 from halfstar.parameters import MOVIE_PENALTY, USER_PENALTY
 from halfstar.sources.tables import PAIR, small_table, with_stars
-from halfstar.storage.scratch import materialize
+from halfstar.storage.scratch import materialize, materialize_few
+from halfstar.storage.sizes import BROADCAST_LIMIT_BYTES, fits_in_broadcast, partitions_for
 
 FOLDS = "fold int, rating_year int, n_train bigint, mu double, n_test bigint, test_total double, test_squares double"
 
+# A task totals the users of about this many ratings.
+RATINGS_PER_TASK = 2**20
+
+# Several folds share a pass over the ratings while their movie effects take no more than this together.
+RUN_LIMIT_BYTES = BROADCAST_LIMIT_BYTES // 2
+
 
 class Fold(NamedTuple):
     """A year that has a past: the size and mean of that past, and the totals of the year's own ratings."""
@@ -34,43 +42,79 @@ def backtest_by_year(
     """One row for each year but the first, with the RMSE of the past's mean and of the past's baseline.
 
     A movie or user without earlier ratings has an effect of 0; ``n_cold`` counts the ratings that this concerns.
-    All years are fitted together: a movie carries one effect for each year, and users are totalled once.
+    All years are fitted together: a movie carries one effect for each year, and users are totalled once for each.
     """
     dated = with_stars(ratings).where("rated_at IS NOT NULL").withColumn("year", F.year("rated_at"))
     folds = _folds(dated)
     years, means = [fold.rating_year for fold in folds], [fold.mu for fold in folds]
 
-    past_effects = ", ".join(
+    past_effects = (
         f"sum(if(year < {year}, total - n * {mu}D, NULL)) / (sum(if(year < {year}, n, NULL)) + {float(movie_penalty)}D)"
         for year, mu in zip(years, means)
     )
-    movies = totals_by(dated, "movie_id", "year").groupBy("movie_id")
-    movies = movies.agg(F.expr(f"CAST(array({past_effects}) AS array<double>) AS effects"), F.sum("n").alias("n"))
+    effects = (F.expr(f"{effect} AS b_{fold}") for fold, effect in enumerate(past_effects))
+    movies = materialize(totals_by(dated, "movie_id", "year").groupBy("movie_id").agg(F.sum("n").alias("n"), *effects))
 
     # A rating tests the fold of its own year, and trains those later ones in which its user has ratings to test.
     own_fold = F.array_position(F.lit(years).cast("array<int>"), F.col("year")).cast("int") - 1
     rows = dated.select(*PAIR, "rating", own_fold.alias("own_fold"))
     users = rows.groupBy("user_id").agg(F.collect_set("own_fold").alias("tested"), F.count("*").alias("n"))
-    per_user = (
-        lookup(rows, user_id=counted(materialize(users)), movie_id=counted(materialize(movies)))
-        .withColumn("fold", F.expr("explode(filter(tested, fold -> fold >= greatest(own_fold, 0)))"))
-        .withColumns({"mu": F.get(F.lit(means).cast("array<double>"), "fold"), "b_i": F.get("effects", "fold")})
-        .selectExpr("*", "fold = own_fold AS is_test", "rating - mu - coalesce(b_i, 0) AS residual")
-        .groupBy("user_id", "fold")
-        .agg(*side_totals("residual"), F.expr("count_if(is_test AND b_i IS NULL) AS n_new_movies"))
+    rows = lookup(rows, user_id=counted(materialize(users)))
+    runs = _runs_of_folds(movies, len(folds))
+    if len(runs) == 1:
+        scores = _score(rows, movies, runs[0], folds, user_penalty)
+    else:
+        rows = materialize(rows)
+        parts = (materialize_few(_score(rows, movies, run, folds, user_penalty)) for run in runs)
+        scores = reduce(DataFrame.unionByName, parts)
+    rmse_mean = root_mean(squared_error(F.col("mu")), F.col("n_test")).alias("rmse_mean")
+    return scores.join(small_table(ratings.sparkSession, folds, FOLDS), "fold").select(
+        "rating_year", "n_train", "n_test", "n_cold", rmse_mean, "rmse_model"
+    )
+
+
+def _effects_in(movies: DataFrame, run: range) -> DataFrame:
+    return movies.select("movie_id", *(f"b_{fold}" for fold in run))
+
+
+def _runs_of_folds(movies: DataFrame, n_folds: int) -> list[range]:
+    """The folds in runs whose movie effects can be broadcast, or all in one if not even those of a single fold can."""
+    length = n_folds
+    while length > 1 and not fits_in_broadcast(_effects_in(movies, range(length)), RUN_LIMIT_BYTES):
+        length -= length // 2
+    if length == n_folds or not fits_in_broadcast(_effects_in(movies, range(length))):
+        return [range(n_folds)]
+    return [range(start, min(start + length, n_folds)) for start in range(0, n_folds, length)]
+
+
+def _score(rows: DataFrame, movies: DataFrame, run: range, folds: list[Fold], user_penalty: float) -> DataFrame:
+    """``n_cold`` and ``rmse_model`` for each ``fold`` of the run."""
+    effects = _effects_in(movies, run)
+    mu = F.get(F.lit([fold.mu for fold in folds]).cast("array<double>"), "fold")
+    b_i = F.get(F.array(*effects.columns[1:]).cast("array<double>"), F.col("fold") - run.start)
+    in_run = f"fold >= greatest(own_fold, {run.start}) AND fold < {run.stop}"
+    residuals = (
+        lookup(rows, movie_id=Counted(effects, movies))
+        .withColumn("fold", F.explode("tested"))
+        .where(in_run)
+        .withColumns({"mu": mu, "b_i": b_i, "is_test": F.expr("fold = own_fold")})
+        .withColumn("residual", F.expr("rating - mu - coalesce(b_i, 0)"))
+        .selectExpr("user_id", "fold", "is_test", "is_test AND b_i IS NULL AS is_new_movie", "residual")
     )
-    scores = (
-        per_user.where("n_test > 0")
+    if not fits_in_broadcast(effects):
+        # The join has scattered each user's ratings, so their partial totals would outweigh these narrow rows.
+        n_partitions = partitions_for(rows.sparkSession, sum(fold.n_test for fold in folds), RATINGS_PER_TASK)
+        residuals = residuals.repartition(n_partitions, "user_id", "fold")
+    return (
+        residuals.groupBy("user_id", "fold")
+        .agg(*side_totals("residual"), F.count_if("is_new_movie").alias("n_new_movies"))
+        .where("n_test > 0")
         .groupBy("fold")
         .agg(
             F.expr("sum(if(n = 0, n_test, n_new_movies)) AS n_cold"),
             pooled_rmse(F.when(F.col("n") > 0, shrunk_effect(user_penalty)).otherwise(0.0)).alias("rmse_model"),
         )
     )
-    rmse_mean = root_mean(squared_error(F.col("mu")), F.col("n_test")).alias("rmse_mean")
-    return scores.join(small_table(ratings.sparkSession, folds, FOLDS), "fold").select(
-        "rating_year", "n_train", "n_test", "n_cold", rmse_mean, "rmse_model"
-    )
 
 
 def _folds(dated: DataFrame) -> list[Fold]:

@@ -9,15 +9,25 @@ from urllib.parse import urlparse
 import pytest
 
 from halfstar.concurrency import concurrently, paced_for
+from halfstar.models.backtest import backtest_by_year
 from halfstar.models.factors import fit_factors
 from halfstar.models.neighbourhood import Neighbourhood
 from halfstar.operators.joins import lookup
 from halfstar.parameters import FactorParameters
 from halfstar.plans import blending
+from halfstar.queries.baselines import YEARLY_BACKTEST_SQL
 from halfstar.sources.tables import read_ratings
 from halfstar.storage.scratch import materialize
 from tests.datasets import write_tables
-from tests.support import AS_IF_LARGE, assert_same_rows, measured_stages, physical_plan, session_settings
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_same_rows,
+    measured_stages,
+    physical_plan,
+    session_settings,
+)
+from tests.test_plans import shuffled_columns
 
 N_USERS, N_MOVIES, PER_USER = 600, 900, 60
 N_RATINGS = N_USERS * PER_USER
@@ -122,3 +132,14 @@ def test_keeping_active_users_apart_changes_no_vector(spark, data_dir, monkeypat
     monkeypatch.setattr("halfstar.operators.layout.ACTIVE_USER_RATINGS", 30)
     with session_settings(spark, settings):
         assert_same_rows(vectors(), together)
+
+
+def test_the_backtest_shuffles_no_partial_totals_of_users(spark, data_dir, as_if_large):
+    shuffles = shuffled_columns(physical_plan(backtest_by_year(read_ratings(spark, data_dir))))
+    by_user_and_fold = [columns for columns in shuffles if {"user_id", "fold"} <= columns]
+    assert by_user_and_fold == [{"user_id", "fold", "is_test", "is_new_movie", "residual"}]
+
+
+def test_scoring_the_years_in_several_runs_changes_no_score(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("halfstar.models.backtest.RUN_LIMIT_BYTES", 36 * N_MOVIES)
+    assert_matches_sql(backtest_by_year(read_ratings(spark, data_dir)), YEARLY_BACKTEST_SQL, data_dir)
