@@ -183,8 +183,12 @@ class ModelFit:
 
     @shared_property
     def _ratings_with_b_u(self) -> DataFrame:
-        """Two passes read these rows, so they are written out if making them takes a shuffle."""
-        rows = self._with_user_effects(self.ratings)
+        """Two passes read these rows, so they are written out if making them takes a shuffle.
+
+        Neither pass needs the user or the exact time, which would be most of a row.
+        """
+        by_week = self.ratings.select("user_id", "movie_id", "rating", nearest_week("rated_at").alias("week"))
+        rows = self._with_user_effects(by_week).drop("user_id")
         return rows if is_broadcast(self.user_effects.drop("n"), "user_id") else materialize(rows)
 
     @shared_property
@@ -201,8 +205,8 @@ class ModelFit:
     @shared_property
     def _cells(self) -> DataFrame:
         """Totals of the four-term residuals by genres and week, which serve both of the remaining terms."""
-        residuals = self._less_movie_terms(self._ratings_with_b_u.where("rated_at IS NOT NULL"))
-        return materialize(totals_by(residuals, "genres", nearest_week("rated_at").alias("week"), value="residual"))
+        residuals = self._less_movie_terms(self._ratings_with_b_u.where("week IS NOT NULL"))
+        return materialize(totals_by(residuals, "genres", "week", value="residual"))
 
     @shared_property
     def _weeks(self) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.storage.scratch import materialize
 from halfstar.storage.sizes import fits_in_broadcast, shuffle_partitions
 
 # A key is split into salts of a quarter of an even partition each, but of no fewer rows than this.
@@ -20,6 +21,10 @@ MIN_ROWS_PER_SALT = 100
 # the driver for each query that uses it.
 USER_BROADCAST_LIMIT_BYTES = 8 * 2**20
 
+# A key sets two bits in one word of a Bloom filter. Once the filter stops growing it leaves more rows to the join.
+KEYS_PER_WORD = 8
+MAX_FILTER_WORDS = 2**21
+
 
 class Counted(NamedTuple):
     """A table for ``lookup``, with one whose column ``n`` tells about how many of the rows have each key."""
@@ -89,15 +94,31 @@ def enrich(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def outer_join(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
-    """A full outer join of two tables with unique keys that does not shuffle ``stored`` if ``incoming`` is small."""
+    """A full outer join of two tables with unique keys that does not shuffle ``stored`` if ``incoming`` is small.
+
+    Otherwise those stored rows are shuffled that pass a Bloom filter of the incoming keys.
+    """
     if not fits_in_broadcast(incoming):
-        return stored.join(incoming, keys, "full")
+        return _filtered_outer_join(stored, incoming, keys)
     # These are some of the incoming keys, so the same check covers them.
     shared_keys = stored.select(keys).join(F.broadcast(incoming), keys, "left_semi")
     only_incoming = incoming.join(F.broadcast(shared_keys), keys, "left_anti")
     return stored.join(F.broadcast(incoming), keys, "left").unionByName(only_incoming, allowMissingColumns=True)
 
 
+def _filtered_outer_join(stored: DataFrame, incoming: DataFrame, keys: list[str]) -> DataFrame:
+    n_words = min(incoming.count() // KEYS_PER_WORD + 1, MAX_FILTER_WORDS)
+    bits = "shiftleft(1L, int(_hash & 63)) | shiftleft(1L, int(shiftright(_hash, 6) & 63))"
+    place = {"_word": F.pmod(F.shiftright("_hash", 12), F.lit(n_words)), "_bits": F.expr(bits)}
+    probes, entries = (rows.withColumn("_hash", F.xxhash64(*keys)).withColumns(place) for rows in (stored, incoming))
+    words = materialize(entries.groupBy("_word").agg(F.bit_or("_bits").alias("_set")))
+    if stored.select(keys).dtypes != incoming.select(keys).dtypes or not fits_in_broadcast(words):
+        return stored.join(incoming, keys, "full")
+    probed, passes = probes.join(F.broadcast(words), "_word", "left"), F.expr("(coalesce(_set, 0) & _bits) = _bits")
+    joined = probed.where(passes).select(stored.columns).join(incoming, keys, "full")
+    return joined.unionByName(probed.where(~passes).select(stored.columns), allowMissingColumns=True)
+
+
 @dataclass(frozen=True)
 class Salting:
     """How the rows of frequent keys are split, and the copies of a table's rows that meet the parts.

@@ -17,6 +17,7 @@ from halfstar.plans.study import stages_for_tables
 from halfstar.sources.feed import valid_events
 from halfstar.sources.tables import PAIR, read_movies, read_ratings, read_table, small_table, table_path
 from halfstar.storage.scratch import materialize, scratch_scope
+from halfstar.storage.sizes import fits_in_broadcast
 from halfstar.storage.stages import Stages
 from halfstar.storage.stored import StoredTable
 
@@ -60,7 +61,10 @@ def retrain_and_publish(
     with scratch_scope(spark):
         merged = materialize(upsert_ratings(ratings, events.where(is_early)).drop("outcome"))
         later = materialize(events.where(~is_early).distinct())
-        known_pairs = merged.select(PAIR).join(later.select(PAIR), PAIR, "left_semi")
+        later_pairs = later.select(PAIR)
+        if fits_in_broadcast(later_pairs):
+            later_pairs = F.broadcast(later_pairs)
+        known_pairs = merged.select(PAIR).join(later_pairs, PAIR, "left_semi")
         trial_events = materialize(later.join(known_pairs, PAIR, "left_anti"))
 
         def try_out(name: str, model: AdditiveModel) -> Trial:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from halfstar.operators.joins import Salting, counted, lookup, outer_join, repeated_lookup
 from halfstar.storage import sizes
 from halfstar.storage.scratch import materialize
-from tests.support import assert_same_rows, physical_plan, session_settings
+from tests.support import assert_same_rows, measured_stages, physical_plan, session_settings
 
 
 def skewed_rows(spark):
@@ -74,3 +74,13 @@ def test_outer_join_with_a_small_side_needs_no_shuffle(spark):
     joined = outer_join(stored, squares(spark), ["key"])
     assert "hashpartitioning" not in physical_plan(joined)
     assert_same_rows(joined.collect(), stored.join(squares(spark), "key", "full").collect())
+
+
+def test_outer_join_with_a_large_side_shuffles_few_of_the_stored_rows(spark, monkeypatch):
+    monkeypatch.setattr("halfstar.operators.joins.fits_in_broadcast", lambda table: "square" not in table.columns)
+    stored = spark.range(4000, 54_000).selectExpr("nullif(id, 4500) AS key", "-id AS negative")
+    incoming = squares(spark)
+    with measured_stages(spark) as stages:
+        rows = outer_join(stored, incoming, ["key"]).collect()
+    assert sum(stage.shuffled_rows for stage in stages) < 20_000
+    assert_same_rows(rows, stored.join(incoming, "key", "full").collect())

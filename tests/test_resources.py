@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 
 from halfstar.concurrency import concurrently, paced_for
+from halfstar.models.additive import ModelFit
 from halfstar.models.backtest import backtest_by_year
 from halfstar.models.factors import fit_factors
 from halfstar.models.neighbourhood import Neighbourhood
@@ -16,7 +17,7 @@ from halfstar.operators.joins import lookup
 from halfstar.parameters import FactorParameters
 from halfstar.plans import blending
 from halfstar.queries.baselines import YEARLY_BACKTEST_SQL
-from halfstar.sources.tables import read_ratings
+from halfstar.sources.tables import read_movies, read_ratings
 from halfstar.storage.scratch import materialize
 from tests.datasets import write_tables
 from tests.support import (
@@ -143,3 +144,9 @@ def test_the_backtest_shuffles_no_partial_totals_of_users(spark, data_dir, as_if
 def test_scoring_the_years_in_several_runs_changes_no_score(spark, data_dir, monkeypatch):
     monkeypatch.setattr("halfstar.models.backtest.RUN_LIMIT_BYTES", 36 * N_MOVIES)
     assert_matches_sql(backtest_by_year(read_ratings(spark, data_dir)), YEARLY_BACKTEST_SQL, data_dir)
+
+
+def test_a_large_fit_stores_its_ratings_without_users_and_exact_times(spark, data_dir, as_if_large):
+    with measured_stages(spark) as stages:
+        assert ModelFit(read_ratings(spark, data_dir), read_movies(spark, data_dir)).week_effects.count()
+    assert max(stage.written_bytes for stage in stages) < 7 * N_RATINGS
