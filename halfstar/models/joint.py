@@ -3,16 +3,17 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import double, shrunk_effect
 from halfstar.models.effects import Baseline, fit_baseline, fit_user_effects
-from halfstar.operators.joins import repeated_lookup
+from halfstar.operators.joins import lookup
+from halfstar.operators.layout import laid_out_by_user
 from halfstar.operators.totals import totals_by
 from halfstar.parameters import MOVIE_PENALTY, USER_PENALTY
 from halfstar.sources.tables import PAIR, with_stars
-from halfstar.storage.scratch import materialize, scratch_folder, scratch_scope
+from halfstar.storage.scratch import materialize, materialize_few, scratch_folder, scratch_scope
 from halfstar.storage.stored import StoredTable
 
 TOLERANCE = 5e-5
@@ -47,27 +48,30 @@ def fit_jointly(
     """Minimise the squared residuals plus each penalty times its effects' squares, with the mean held fixed.
 
     The best user effects follow directly from any movie effects, which leaves a linear system in the movie effects
-    alone. It is solved by conjugate gradients, starting from the one-pass baseline. An iteration costs two passes over
-    the ratings, like refitting both sides in turn, but far fewer are needed.
+    alone. It is solved by conjugate gradients, starting from the one-pass baseline. An iteration costs one pass over
+    the ratings, which are laid out by user, and far fewer are needed than in refitting both sides in turn.
 
     The fit runs until the tolerance is met. It ends without having ``converged`` only at the caller's own
     ``max_iterations``, or if rounding error stalls it.
     """
     start = fit_baseline(ratings, movie_penalty, user_penalty)
     pairs = with_stars(ratings).select(PAIR)
-    with repeated_lookup(pairs, "movie_id") as with_movies, repeated_lookup(pairs, "user_id") as with_users:
+    with laid_out_by_user(pairs, start.users) as layout:
 
-        def with_raters_effects(movies: DataFrame, users: DataFrame) -> DataFrame:
-            sums = with_users(users.select("user_id", "b_u")).groupBy("movie_id").agg(F.sum("b_u").alias("raters"))
-            return movies.join(sums, "movie_id")
+        def with_raters_effects(movies: DataFrame, rows: DataFrame) -> DataFrame:
+            return movies.join(rows.groupBy("movie_id").agg(F.sum("b_u").alias("raters")), "movie_id")
 
         def multiply(state: DataFrame) -> DataFrame:
             """How far the movies' residuals fall if their effects move by ``direction`` and all users adjust."""
-            moved = totals_by(with_movies(state.select("movie_id", "direction")), "user_id", value="direction")
-            adjustments = materialize(moved.select("user_id", shrunk_effect(user_penalty).alias("b_u")))
-            return with_raters_effects(state, adjustments).withColumn("change", F.expr("diagonal * direction - raters"))
-
-        system = with_raters_effects(start.movies, start.users).selectExpr(
+            ordinary, active = layout.with_movies(state.select("movie_id", "direction"))
+            user, adjustment = Window.partitionBy("user_id"), shrunk_effect(user_penalty).alias("b_u")
+            moved = ordinary.withColumns({"n": F.count("direction").over(user), "total": F.sum("direction").over(user)})
+            of_active = materialize_few(totals_by(active, "user_id", value="direction").select("user_id", adjustment))
+            adjusted = moved.where("n > 0 AND user_id IS NOT NULL").select("movie_id", adjustment)
+            adjusted = adjusted.unionByName(lookup(layout.active, user_id=of_active).drop("user_id"))
+            return with_raters_effects(state, adjusted).withColumn("change", F.expr("diagonal * direction - raters"))
+
+        system = with_raters_effects(start.movies, layout.with_users(start.users.drop("n"))).selectExpr(
             "movie_id", "n", "b_i AS solution", "-raters AS residual", f"n + {float(movie_penalty)}D AS diagonal"
         )
         solved, iterations, largest_gap = _conjugate_gradients(system, multiply, tolerance, max_iterations)

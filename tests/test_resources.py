@@ -12,6 +12,7 @@ from halfstar.concurrency import concurrently, paced_for
 from halfstar.models.additive import ModelFit
 from halfstar.models.backtest import backtest_by_year
 from halfstar.models.factors import fit_factors
+from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbourhood import Neighbourhood
 from halfstar.operators.joins import lookup
 from halfstar.parameters import FactorParameters
@@ -150,3 +151,21 @@ def test_a_large_fit_stores_its_ratings_without_users_and_exact_times(spark, dat
     with measured_stages(spark) as stages:
         assert ModelFit(read_ratings(spark, data_dir), read_movies(spark, data_dir)).week_effects.count()
     assert max(stage.written_bytes for stage in stages) < 7 * N_RATINGS
+
+
+def test_an_iteration_of_the_joint_fit_moves_nothing_for_each_user(spark, short_lists):
+    def rows_moved(iterations):
+        with measured_stages(spark) as stages:
+            assert fit_jointly(short_lists, tolerance=0, max_iterations=iterations).iterations == iterations
+        return sum(stage.shuffled_rows + stage.written_rows for stage in stages)
+
+    assert rows_moved(2) - rows_moved(1) < 2000
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_keeping_active_users_apart_changes_no_joint_effect(spark, data_dir, monkeypatch, settings):
+    ratings = read_ratings(spark, data_dir).where("movie_id < user_id")
+    together = fit_jointly(ratings, max_iterations=2).effects().collect()
+    monkeypatch.setattr("halfstar.operators.layout.ACTIVE_USER_RATINGS", 30)
+    with session_settings(spark, settings):
+        assert_same_rows(fit_jointly(ratings, max_iterations=2).effects().collect(), together)
