@@ -10,10 +10,14 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import number_rows
 from halfstar.parameters import RESAMPLES, SEED
 from halfstar.storage.scratch import materialize_few
+from halfstar.storage.sizes import partitions_for
 
 # A group with more rows than this is never sorted whole.
 LARGE_GROUP_ROWS = 10_000
 
+# A task ranks about this many rows. With its draw a row takes ten times the bytes by which Spark sizes a partition.
+RANKED_ROWS = 2**20
+
 # How many standard deviations a group's last picked draw may stray from its expected place before a second pass.
 BRACKET_DEVIATIONS = 7.0
 
@@ -90,7 +94,10 @@ def _pick_by_rank(rows: DataFrame, group: str, draw: Column, share: Fraction) ->
     ordered = Window.partitionBy(group).orderBy("_draw")
     size = F.count("*").over(ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     picked = F.row_number().over(ordered) <= _quota(size, share)
-    return rows.repartition(group).withColumn("_draw", draw).select(*rows.columns, picked.alias("picked"))
+    n_rows = rows.count()
+    n_tasks = partitions_for(rows.sparkSession, n_rows, RANKED_ROWS)
+    dealt = rows.repartition(n_tasks, group) if n_rows > RANKED_ROWS else rows.repartition(group)
+    return dealt.withColumn("_draw", draw).select(*rows.columns, picked.alias("picked"))
 
 
 def _brackets(sizes: DataFrame, group: str, share: Fraction, deviations: float) -> DataFrame:

@@ -2,11 +2,13 @@
 
 import random
 import threading
+from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently, paced_for
 from halfstar.models.additive import ModelFit
@@ -15,6 +17,7 @@ from halfstar.models.factors import fit_factors
 from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbourhood import Neighbourhood
 from halfstar.operators.joins import lookup
+from halfstar.operators.splits import mark_test_rows
 from halfstar.parameters import FactorParameters
 from halfstar.plans import blending
 from halfstar.queries.baselines import YEARLY_BACKTEST_SQL
@@ -169,3 +172,11 @@ def test_keeping_active_users_apart_changes_no_joint_effect(spark, data_dir, mon
     monkeypatch.setattr("halfstar.operators.layout.ACTIVE_USER_RATINGS", 30)
     with session_settings(spark, settings):
         assert_same_rows(fit_jointly(ratings, max_iterations=2).effects().collect(), together)
+
+
+def test_no_task_ranks_many_more_ratings_than_its_share(spark, short_lists, monkeypatch):
+    expected = mark_test_rows(short_lists).collect()
+    monkeypatch.setattr("halfstar.operators.sampling.RANKED_ROWS", 2000)
+    marked = mark_test_rows(short_lists).withColumn("task", F.spark_partition_id()).collect()
+    assert max(Counter(row.task for row in marked).values()) < 3000
+    assert sorted(row[:-1] for row in marked) == sorted(map(tuple, expected))
