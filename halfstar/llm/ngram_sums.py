@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.arrays import binaries, bounds_of, changes, group_bounds, ranges
 from halfstar.llm.batches import Batches, Columns, map_batches, slices
 from halfstar.llm.hashing import mix
+from halfstar.llm.key_index import KeyIndex
 from halfstar.llm.ngrams import ROOT, distinct, suffix_keys, symbols_of, windows
 from halfstar.llm.packets import Packets, deliver, shard_order
 from halfstar.storage.scratch import materialize
@@ -57,7 +58,7 @@ def sum_terms(texts: DataFrame, resident: DataFrame, others: DataFrame, max_leng
     """
     broadcast, top = texts.sparkSession.sparkContext.broadcast, resident.toArrow()
     by_count = top.filter(top["at_root"]).sort_by([("n", "descending")])["symbol"].to_numpy()
-    coded = broadcast(pd.Index(np.append(ROOT, by_count)[:N_CODES]))
+    coded = broadcast(KeyIndex(np.append(ROOT, by_count)[:N_CODES]))
     n_shards = max(MIN_SHARDS, others.count() // (N_PASSES * SHARD_NGRAMS) + 1)
     lookup = _Lookup(broadcast(_Terms.of(_fields(top))), coded, max_length, n_shards)
     at_top = materialize(map_batches(texts, lookup.sum_top, TOP_SUMS))
@@ -84,7 +85,7 @@ def sum_terms(texts: DataFrame, resident: DataFrame, others: DataFrame, max_leng
 class _Terms:
     """Some of the n-grams in memory, with what each adds to each of the ``SUMS``. A last row of zeros is for none."""
 
-    index: pd.Index
+    index: KeyIndex
     addends: np.ndarray
 
     @classmethod
@@ -93,13 +94,13 @@ class _Terms:
         at_root, terms = ngrams["at_root"], ngrams["term"]
         addends = at_root, ngrams["is_state"], terms * at_root, terms * ~at_root
         summed = [np.bincount(codes, each, len(keys) + 1) for each in addends]
-        return cls(pd.Index(keys), np.stack(summed, axis=1, dtype=float))
+        return cls(KeyIndex(keys), np.stack(summed, axis=1, dtype=float))
 
     def descend(self, keys: np.ndarray) -> np.ndarray:
         """The row of each of the ``suffix_keys``, or -1, for a top of the tree: nothing is sought below a miss."""
         rows, tokens = np.full(keys.shape, -1), np.arange(keys.shape[1])
         for level_keys, level_rows in zip(keys, rows):
-            level_rows[tokens] = found = self.index.get_indexer(level_keys[tokens])
+            level_rows[tokens] = found = self.index.find(level_keys[tokens])
             tokens = tokens[found >= 0]
         return rows
 
@@ -137,7 +138,7 @@ class _Lookup:
         for batch in filter(len, batches):
             keys = batch["suffixes"].flatten().to_numpy()
             starts = bounds_of(batch["suffixes"].value_lengths().to_numpy())[:-1]
-            n_resident = np.add.reduceat(self.top.value.index.get_indexer(keys) >= 0, starts, dtype=np.int64)
+            n_resident = np.add.reduceat(self.top.value.index.find(keys) >= 0, starts, dtype=np.int64)
             shards = self._shards(batch["symbol"].to_numpy(), keys[starts + n_resident])
             n_lanes = lane_bounds[shards + 1] - lane_bounds[shards]
             lanes = ranges(lane_bounds[shards], n_lanes)
@@ -160,7 +161,7 @@ class _Lookup:
             order = shard_order(lanes)
             asking, lanes = asking[order], lanes[order]
 
-            codes = self.coded_symbols.value.get_indexer(symbols).clip(0).astype(np.uint16)
+            codes = self.coded_symbols.value.find(symbols).clip(0).astype(np.uint16)
             codes = np.ascontiguousarray(windows(codes, at[asking], self.max_length).T)
             requests, back = np.divmod(np.flatnonzero(codes == 0), self.max_length)
             spelled = symbols.take(at[asking[requests]] - back, mode="wrap")
@@ -183,10 +184,10 @@ class _Lookup:
 
     def _sum_requests(self, terms: _Terms, packets: pa.RecordBatch) -> Columns:
         requests = REQUESTS.unpack(packets)
-        symbols = self.coded_symbols.value.to_numpy().take(requests["codes"])
+        symbols = self.coded_symbols.value.keys.take(requests["codes"])
         symbols[np.flatnonzero(requests["codes"] == 0)] = requests["spelled"]
         keys = suffix_keys(symbols.reshape(-1, self.max_length).T)
-        rows = terms.index.get_indexer(keys.ravel()).reshape(keys.shape)
+        rows = terms.index.find(keys.ravel()).reshape(keys.shape)
         text_starts = np.flatnonzero(changes(requests["row_id"]))
         return terms.add_up(rows, text_starts, requests["n"]) | {"row_id": requests["row_id"][text_starts]}
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from halfstar.llm.batches import Batches, Columns, map_batches, slices, whole_groups
 from halfstar.llm.hashing import MIX_FIRST, word_fingerprints
 from halfstar.llm.key_filter import KeyFilter
+from halfstar.llm.key_index import KeyIndex
 from halfstar.llm.packets import Packets, deliver, shard_order
 from halfstar.storage.sizes import shuffle_partitions
 
@@ -92,6 +93,12 @@ def count_transitions(texts: DataFrame, n_tokens: int, contexts: DataFrame, dept
     return map_batches(deliver(packets), partial(_add_counts, min_count), COUNTS)
 
 
+def _alike_together(keys: np.ndarray) -> np.ndarray:
+    """An order by the keys' leading bits, in which they compress well. Sorting values is far faster than indexes."""
+    positions = 2 ** len(keys).bit_length() - 1
+    return np.sort(keys & ~positions | np.arange(len(keys))) & positions
+
+
 def _count_symbols(batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, "text", 2 * BATCH_BYTES):
         symbols, counts = np.unique(symbols_of(batch["text"])[0], return_counts=True)
@@ -100,17 +107,19 @@ def _count_symbols(batches: Batches) -> Iterator[Columns]:
 
 def _send_counts(known: Broadcast, n_shards: int, depth: int, batches: Batches) -> Iterator[Columns]:
     wanted, listed, spreads = known.value
-    listed = pd.Index(listed)
+    listed = KeyIndex(listed)
     for batch in slices(batches, "text", BATCH_BYTES):
         symbols, _ = symbols_of(batch["text"])
         contexts = np.roll(suffix_keys(windows(symbols, np.arange(len(symbols)), depth))[-1], 1)
         at = np.flatnonzero(wanted.may_hold(contexts))
         firsts, counts = distinct(contexts[at] ^ symbols[at])
-        by_context = np.argsort(contexts[at[firsts]])
-        contexts, symbols = (column[at[firsts[by_context]]] for column in (contexts, symbols))
-        shards = (contexts % n_shards + symbols % spreads[listed.get_indexer(contexts)]) % n_shards
-        order = shard_order(shards)
-        fields = {"context": contexts[order], "symbol": symbols[order], "n": counts[by_context[order]]}
+        at = at[firsts]
+        contexts, symbols = contexts[at], symbols[at]
+        shards = (contexts % n_shards + symbols % spreads[listed.find(contexts)]) % n_shards
+        shards = shards.astype(np.min_scalar_type(n_shards))
+        by_context = _alike_together(contexts)
+        order = by_context[shard_order(shards[by_context])]
+        fields = {"context": contexts.take(order), "symbol": symbols.take(order), "n": counts.take(order)}
         yield PARTIAL_COUNTS.pack(shards[order], **fields)
 
 
@@ -120,5 +129,5 @@ def _add_counts(min_count: int, batches: Batches) -> Iterator[Columns]:
             contexts, symbols, counts = PARTIAL_COUNTS.unpack(batch[first:end]).values()
             positions, counts = distinct(contexts ^ symbols, counts)
             frequent, counts = positions[counts >= min_count], counts[counts >= min_count]
-            order = np.argsort(contexts[frequent])
+            order = _alike_together(contexts[frequent])
             yield {"context": contexts[frequent[order]], "symbol": symbols[frequent[order]], "n": counts[order]}

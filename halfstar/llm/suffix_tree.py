@@ -105,18 +105,18 @@ class SuffixTree:
         def build(documents: DataFrame, *tables: DataFrame) -> DataFrame:
             tree = SuffixTree(*tables)
             root = tree.states.where("depth = 0").first()
+            max_length = tree.states.agg(F.max("depth")).first()[0] + 1
             states = tree.states.where("depth > 0").selectExpr(
                 *("n", "symbol", "slice(path, 2, depth) AS suffixes"),
                 *("log_backoff AS term", "false AS at_root", "true AS is_state"),
             )
-            transitions = tree.transitions.withColumn("suffixes", _suffixes()).selectExpr(
+            transitions = tree.transitions.withColumn("suffixes", _suffixes(max_length)).selectExpr(
                 "n", "symbol", "suffixes", "log_gain AS term", f"context = {ROOT} AS at_root", "false AS is_state"
             )
             # One bar for both keeps the two roles of an n-gram together, and its suffixes resident if it is.
             bar = max(_resident_count(states, RESIDENT_STATES), _resident_count(transitions, RESIDENT_TRANSITIONS))
             ngrams, is_resident = states.unionByName(transitions), F.col("n") >= bar
             resident, others = ngrams.where(is_resident), ngrams.where(~is_resident)
-            max_length = tree.states.agg(F.max("depth")).first()[0] + 1
             base = F.col("n_tokens") * float(root.log_backoff) + F.col("base_gain")
             return sum_terms(numbered(documents).drop("row"), resident, others, max_length).select(
                 "doc_id",
@@ -145,7 +145,8 @@ def _grow(texts: DataFrame, parameters: TreeParameters) -> tuple[DataFrame, Data
     is_candidate = (F.col("n") >= parameters.min_context_count) & (F.col("symbol") != END_SYMBOL)
     levels, transitions, spelling = [], at_root, at_root.where(is_candidate)
     for depth in range(1, parameters.max_depth + 1):
-        paths = spelling.select(F.array_prepend(_suffixes(), F.lit(ROOT).cast("bigint")).alias("path"), "symbol", "n")
+        path = F.array_prepend(_suffixes(depth), F.lit(ROOT).cast("bigint"))
+        paths = spelling.select(path.alias("path"), "symbol", "n")
         described = f"path[{depth}] AS context", f"path[{depth - 1}] AS parent", f"{depth} AS depth"
         candidates = materialize(paths.selectExpr("*", *described))
         if candidates.isEmpty():
@@ -183,7 +184,7 @@ def _smooth_and_test(
     gain = "log10(probability / (backoff * inherited)) AS log_gain"
     smoothed = materialize(
         counts.join(shares.hint("shuffle_hash"), "context")
-        .join(inherited, ["symbol", "parent"])
+        .join(inherited.hint("shuffle_hash"), ["symbol", "parent"])
         .withColumn("probability", own + F.col("backoff") * F.col("inherited"))
         .selectExpr("context", "symbol", "n", "inherited", "probability", gain)
     )
@@ -202,9 +203,13 @@ def _smooth_and_test(
     return smoothed.drop("inherited"), states
 
 
-def _suffixes() -> Column:
-    """The keys of a transition's symbol alone, and after more and more of its context."""
-    return F.transform("path", lambda context: extended(context, F.col("symbol")))
+def _suffixes(max_length: int) -> Column:
+    """The keys of a transition's symbol alone, and after more and more of its context.
+
+    They are spelled out one by one, because Spark generates no code for a step that has a lambda in it.
+    """
+    keys = (extended(F.get("path", depth), F.col("symbol")) for depth in range(max_length))
+    return F.slice(F.array(*keys), 1, F.size("path"))
 
 
 def _resident_count(ngrams: DataFrame, n_resident: int) -> int:
