@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from halfstar.concurrency import concurrently, paced_for
 from halfstar.models.additive import ModelFit
 from halfstar.models.backtest import backtest_by_year
-from halfstar.models.factors import fit_factors
+from halfstar.models.factors import FactorModel, fit_factors
 from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbourhood import Neighbourhood
+from halfstar.models.retrieval import best_unrated_by_taste
 from halfstar.operators.joins import lookup
 from halfstar.operators.splits import mark_test_rows
 from halfstar.parameters import FactorParameters
@@ -180,3 +181,14 @@ def test_no_task_ranks_many_more_ratings_than_its_share(spark, short_lists, monk
     marked = mark_test_rows(short_lists).withColumn("task", F.spark_partition_id()).collect()
     assert max(Counter(row.task for row in marked).values()) < 3000
     assert sorted(row[:-1] for row in marked) == sorted(map(tuple, expected))
+
+
+def test_users_whom_the_first_shelf_settles_are_stored_without_their_vectors(spark):
+    n_users, rank = 2000, 64
+    vector = f"transform(sequence(1, {rank}), i -> sin(hash(id, i))) AS vector"
+    users = materialize(spark.range(n_users).selectExpr("id AS user_id", "0D AS b_u", vector))
+    movies = materialize(spark.range(30).selectExpr("id AS movie_id", "0D AS b_i", vector))
+    ratings = users.selectExpr("user_id", "user_id % 30 AS movie_id", "3D AS rating")
+    with measured_stages(spark) as stages:
+        assert best_unrated_by_taste(ratings, movies, FactorModel(3.0, users, movies), k=1).count() == n_users
+    assert sum(stage.written_bytes for stage in stages) < n_users * rank * 8 / 2
