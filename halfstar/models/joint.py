@@ -1,15 +1,19 @@
 """Movie and user effects fitted together, by ridge regression or, without penalties, ordinary least squares."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import double, shrunk_effect
 from halfstar.models.effects import Baseline, fit_baseline, fit_user_effects
+from halfstar.operators.blocks import Batches, block_reader
 from halfstar.operators.joins import lookup
-from halfstar.operators.layout import laid_out_by_user
+from halfstar.operators.layout import in_user_blocks
 from halfstar.operators.totals import totals_by
 from halfstar.parameters import MOVIE_PENALTY, USER_PENALTY
 from halfstar.sources.tables import PAIR, with_stars
@@ -21,6 +25,8 @@ TOLERANCE = 5e-5
 # Exact arithmetic needs at most one iteration for each movie. That many and these more without progress are a stall.
 STALL_MARGIN = 20
 
+RATERS_EFFECTS = "movie_id bigint, b_u double"
+
 
 @dataclass(frozen=True)
 class JointFit:
@@ -56,22 +62,23 @@ def fit_jointly(
     """
     start = fit_baseline(ratings, movie_penalty, user_penalty)
     pairs = with_stars(ratings).select(PAIR)
-    with laid_out_by_user(pairs, start.users) as layout:
+    with in_user_blocks(pairs, start.users) as layout:
 
-        def with_raters_effects(movies: DataFrame, rows: DataFrame) -> DataFrame:
+        def with_raters_effects(movies: DataFrame, ordinary: DataFrame, active_users: DataFrame) -> DataFrame:
+            rows = ordinary.unionByName(lookup(layout.active, user_id=active_users).select("movie_id", "b_u"))
             return movies.join(rows.groupBy("movie_id").agg(F.sum("b_u").alias("raters")), "movie_id")
 
         def multiply(state: DataFrame) -> DataFrame:
             """How far the movies' residuals fall if their effects move by ``direction`` and all users adjust."""
-            ordinary, active = layout.with_movies(state.select("movie_id", "direction"))
-            user, adjustment = Window.partitionBy("user_id"), shrunk_effect(user_penalty).alias("b_u")
-            moved = ordinary.withColumns({"n": F.count("direction").over(user), "total": F.sum("direction").over(user)})
-            of_active = materialize_few(totals_by(active, "user_id", value="direction").select("user_id", adjustment))
-            adjusted = moved.where("n > 0 AND user_id IS NOT NULL").select("movie_id", adjustment)
-            adjusted = adjusted.unionByName(lookup(layout.active, user_id=of_active).drop("user_id"))
-            return with_raters_effects(state, adjusted).withColumn("change", F.expr("diagonal * direction - raters"))
-
-        system = with_raters_effects(start.movies, layout.with_users(start.users.drop("n"))).selectExpr(
+            directions = state.select("movie_id", "direction")
+            totals = totals_by(layout.active_with_movies(directions), "user_id", value="direction")
+            active = materialize_few(totals.select("user_id", shrunk_effect(user_penalty).alias("b_u")))
+            ordinary = layout.blocks_with_movies(directions).applyInArrow(_adjuster(user_penalty), RATERS_EFFECTS)
+            adjusted = with_raters_effects(state, ordinary, active)
+            return adjusted.withColumn("change", F.expr("diagonal * direction - raters"))
+
+        listed = layout.lists.selectExpr("explode(movie_ids) AS movie_id", "b_u")
+        system = with_raters_effects(start.movies, listed, layout.active_users).selectExpr(
             "movie_id", "n", "b_i AS solution", "-raters AS residual", f"n + {float(movie_penalty)}D AS diagonal"
         )
         solved, iterations, largest_gap = _conjugate_gradients(system, multiply, tolerance, max_iterations)
@@ -81,6 +88,20 @@ def fit_jointly(
     return JointFit(Baseline(start.mu, movies, users), iterations, largest_gap, largest_gap <= tolerance)
 
 
+def _adjuster(user_penalty: float) -> Callable[[Batches], Batches]:
+    """The task function that adjusts a block's users to the movies' ``direction`` and adds that up for each movie."""
+    read = block_reader()
+
+    def adjust(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = read(batches)
+        movies, counts = pd.Index(block["movie_id"]).get_indexer(block.pop("movie_ids")), block["n"]
+        effects = np.add.reduceat(block["direction"][movies], counts.cumsum() - counts) / (counts + user_penalty)
+        totals = np.bincount(movies, effects.repeat(counts))
+        yield pa.record_batch({"movie_id": block["movie_id"].astype(np.int64), "b_u": totals})
+
+    return adjust
+
+
 def _conjugate_gradients(
     system: DataFrame, multiply: Callable[[DataFrame], DataFrame], tolerance: float, max_iterations: int | None
 ) -> tuple[DataFrame, int, float]:

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.models.factors import fit_factors
+from halfstar.models.joint import fit_jointly
 from halfstar.operators.blocks import block_of
 from halfstar.parameters import FactorParameters
 from tests.support import AS_IF_LARGE, measured_stages, session_settings
@@ -64,3 +65,10 @@ def test_movie_vectors_solve_their_ridge_regressions(spark, monkeypatch):
         assert movie.vector == pytest.approx(np.linalg.solve(design.T @ design + ridge, design.T @ target))
     assert not rated
     assert after.training_rmse[:2] == pytest.approx(before.training_rmse)
+
+
+def test_an_iteration_of_the_joint_fit_moves_no_rating_if_the_movies_are_not_broadcast(spark, as_if_large):
+    def moved(iterations):
+        return rows_moved(spark, lambda: fit_jointly(ratings_of(spark, 20), tolerance=0, max_iterations=iterations))
+
+    assert 0 < moved(2) - moved(1) < N_USERS / 2
