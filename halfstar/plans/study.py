@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently, shared_property
+from halfstar.functions.dates import nearest_week
 from halfstar.functions.measures import double, rmse
 from halfstar.models.additive import AdditiveModel, ModelFit
 from halfstar.models.penalties import best_penalty, movie_penalty_curve, user_penalty_curve
@@ -74,7 +75,9 @@ class Study:
 
     @shared_property
     def train_and_test(self) -> DataFrame:
-        return train_and_test_rows(self.development, self.splits)
+        """Models tell times apart by the week only, so ``rated_at`` is rounded to it, which takes far fewer bytes."""
+        weekly = self.development.withColumn("rated_at", nearest_week("rated_at").cast("timestamp_ntz"))
+        return train_and_test_rows(weekly, self.splits)
 
     @property
     def train(self) -> DataFrame:

@@ -21,6 +21,7 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.splits import mark_test_rows
 from halfstar.parameters import FactorParameters
 from halfstar.plans import blending
+from halfstar.plans.study import Study
 from halfstar.queries.baselines import YEARLY_BACKTEST_SQL
 from halfstar.sources.tables import read_movies, read_ratings
 from halfstar.storage.scratch import materialize
@@ -192,3 +193,8 @@ def test_users_whom_the_first_shelf_settles_are_stored_without_their_vectors(spa
     with measured_stages(spark) as stages:
         assert best_unrated_by_taste(ratings, movies, FactorModel(3.0, users, movies), k=1).count() == n_users
     assert sum(stage.written_bytes for stage in stages) < n_users * rank * 8 / 2
+
+
+def test_a_study_stores_train_and_test_without_exact_times(spark, data_dir):
+    rows = Study.of_tables(spark, data_dir).train_and_test
+    assert sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles()) < 5 * N_RATINGS
