@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently
+from halfstar.functions.measures import sum_or_zero
 from halfstar.models.additive import ModelFit
 from halfstar.models.evaluation import coverage
 from halfstar.models.penalties import best_penalty
 from halfstar.models.scoring import Scorer
 from halfstar.parameters import NEIGHBOUR_CHOICES, ModelParameters, SplitParameters
 from halfstar.plans.ingest import ingest
-from halfstar.plans.study import Study
+from halfstar.plans.study import PenaltyStudy, Study
 from halfstar.storage.scratch import scratch_scope
 from halfstar.storage.stages import Stages
 
@@ -44,7 +45,7 @@ def tune_and_score(
     ``parameters`` are used only if a search has no rating to score.
     """
     with scratch_scope(spark):
-        return tuned_score(Study.of_tables(spark, data_dir, output_dir, parameters, splits))
+        return tuned_score(PenaltyStudy.of_tables(spark, data_dir, output_dir, parameters, splits))
 
 
 def tuned_score(study: Study) -> DataFrame:
@@ -56,7 +57,7 @@ def tuned_score(study: Study) -> DataFrame:
     score = study.with_parameters(tuned).holdout_score
 
     def summary() -> DataFrame:
-        n_train, n_test = study.train_and_test.selectExpr("count_if(NOT is_test)", "count_if(is_test)").first()
+        n_train, n_test = study.movie_sides.totals.agg(sum_or_zero("n"), sum_or_zero("n_test")).first()
         penalties = (f"{tuned.movie_penalty}D AS movie_penalty", f"{tuned.user_penalty}D AS user_penalty")
         return score.selectExpr(*penalties, f"{n_train}L AS n_train", f"{n_test}L AS n_test", "*")
 

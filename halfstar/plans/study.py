@@ -151,6 +151,14 @@ class Study:
         return self._final.table("score", score)
 
 
+class PenaltyStudy(Study):
+    """A study that only tunes the two penalties on train and test, and so splits those without their times."""
+
+    @shared_property
+    def train_and_test(self) -> DataFrame:
+        return train_and_test_rows(self.development.drop("rated_at"), self.splits)
+
+
 def stages_for_tables(spark: SparkSession, data_dir: str, output_dir: str) -> Stages:
     """Stages that hold for as long as the stored ratings and movies do not change."""
     return Stages.for_inputs(spark, output_dir, table_path(data_dir, "ratings"), table_path(data_dir, "movies"))

@@ -18,9 +18,10 @@ from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbourhood import Neighbourhood
 from halfstar.models.retrieval import best_unrated_by_taste
 from halfstar.operators.joins import lookup
-from halfstar.operators.splits import mark_test_rows
+from halfstar.operators.splits import mark_test_rows, train_and_test_rows
 from halfstar.parameters import FactorParameters
 from halfstar.plans import blending
+from halfstar.plans.holdout import tune_and_score
 from halfstar.plans.study import Study
 from halfstar.queries.baselines import YEARLY_BACKTEST_SQL
 from halfstar.sources.tables import read_movies, read_ratings
@@ -198,3 +199,15 @@ def test_users_whom_the_first_shelf_settles_are_stored_without_their_vectors(spa
 def test_a_study_stores_train_and_test_without_exact_times(spark, data_dir):
     rows = Study.of_tables(spark, data_dir).train_and_test
     assert sum(Path(urlparse(name).path).stat().st_size for name in rows.inputFiles()) < 5 * N_RATINGS
+
+
+def test_tuning_the_penalties_splits_once_and_without_times(spark, data_dir, tmp_path, monkeypatch):
+    split_columns = []
+
+    def recording_split(ratings, parameters):
+        split_columns.append(ratings.columns)
+        return train_and_test_rows(ratings, parameters)
+
+    monkeypatch.setattr("halfstar.plans.study.train_and_test_rows", recording_split)
+    assert tune_and_score(spark, data_dir, str(tmp_path)).first().n_scored
+    assert split_columns == [["user_id", "movie_id", "rating"]]
