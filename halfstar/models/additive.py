@@ -19,12 +19,12 @@ from halfstar.functions.dates import nearest_week
 from halfstar.functions.measures import double, rating_rate
 from halfstar.models.effects import Baseline, fit_movie_effects, fit_user_effects
 from halfstar.models.trends import fill_weeks
-from halfstar.operators.joins import Counted, counted, is_broadcast, lookup
-from halfstar.operators.totals import add_up, totals_by
+from halfstar.operators.joins import Counted, counted, lookup, streamed_lookup
+from halfstar.operators.totals import add_up, in_long_tasks, totals_by
 from halfstar.parameters import ModelParameters
 from halfstar.smoothing.axis import attach_smoothed, build_axis
 from halfstar.smoothing.neighbours import chosen_neighbours, neighbour_means, tune_neighbours
-from halfstar.sources.tables import small_table, with_stars
+from halfstar.sources.tables import PAIR, small_table, with_stars
 from halfstar.storage.scratch import materialize
 from halfstar.storage.stages import Stages
 from halfstar.storage.stored import StoredTable
@@ -68,7 +68,8 @@ class ModelFit:
     """The fit of the model, term by term. A term is fitted when it is first asked for, and stored in ``stages``.
 
     A term that is found there with the same inputs and parameters is read instead, so a stopped fit resumes. The
-    stages' fingerprint must stand for ``ratings`` and ``movies``. The whole fit reads the ratings four times.
+    stages' fingerprint must stand for ``ratings`` and ``movies``. The whole fit counts the ratings, reads them four
+    times and writes none of them.
     """
 
     def __init__(
@@ -117,7 +118,7 @@ class ModelFit:
     @shared_property
     def user_effects(self) -> DataFrame:
         penalty = self.parameters.user_penalty
-        return self._store("user", lambda: fit_user_effects(self.ratings, self.mu, self.movie_effects, penalty))
+        return self._store("user", lambda: fit_user_effects(self._rows, self.mu, self.movie_effects, penalty))
 
     @property
     def baseline(self) -> Baseline:
@@ -140,7 +141,9 @@ class ModelFit:
 
     def four_term_residuals(self, rows: DataFrame) -> DataFrame:
         """Add ``genres`` and the ``residual`` after the mean, movie, user and rate terms; null if one is missing."""
-        return self._less_movie_terms(self._with_user_effects(rows))
+        effects = Counted(self.rate_effects.select("movie_id", "b_i", "b_r", "genres"), self.movie_effects)
+        terms = lookup(rows, user_id=counted(self.user_effects), movie_id=effects)
+        return terms.withColumn("residual", F.expr("rating - b_i - b_u - b_r") - double(self.mu))
 
     @shared_property
     def k_week(self) -> int:
@@ -159,7 +162,8 @@ class ModelFit:
     def genre_residuals(self) -> DataFrame:
         """For each genre combination, the number ``n`` and the ``total`` of the residuals after five terms."""
         cells = lookup(self._cells.where("genres IS NOT NULL"), week=self.week_effects.select("week", "b_d"))
-        return add_up(cells.withColumn("total", F.expr("total - n * b_d")), "genres")
+        dated = self._totals_less_b_u.where("is_dated").join(self.rate_effects.select("movie_id", "genres"), "movie_id")
+        return _left_over(dated, cells.withColumn("total", F.expr("total + n * b_d")), "genres")
 
     @shared_property
     def genre_effects(self) -> DataFrame:
@@ -169,32 +173,41 @@ class ModelFit:
 
         return self._store("genres", average)
 
-    def _with_user_effects(self, rows: DataFrame) -> DataFrame:
-        return lookup(rows, user_id=counted(self.user_effects))
-
-    def _less_movie_terms(self, rows: DataFrame) -> DataFrame:
-        effects = Counted(self.rate_effects.select("movie_id", "b_i", "b_r", "genres"), self.movie_effects)
-        terms = lookup(rows, movie_id=effects)
-        return terms.withColumn("residual", F.expr("rating - b_i - b_u - b_r") - double(self.mu))
+    @shared_property
+    def _rows(self) -> DataFrame:
+        return in_long_tasks(self.ratings).select(*PAIR, "rating", nearest_week("rated_at").alias("week"))
 
     @shared_property
     def _movie_totals(self) -> DataFrame:
-        return materialize(totals_by(self.ratings, "movie_id"))
+        return materialize(totals_by(self._rows, "movie_id"))
 
     @shared_property
-    def _ratings_with_b_u(self) -> DataFrame:
-        """Two passes read these rows, so they are written out if making them takes a shuffle.
+    def _totals_less_b_u(self) -> DataFrame:
+        """Totals of ``rating - mu - b_u`` by ``movie_id`` and ``is_dated``, and by ``week`` and ``n_rates``.
 
-        Neither pass needs the user or the exact time, which would be most of a row.
+        They are all that the later terms need of the users, so the ratings meet their users once, also in a fit that
+        is resumed. ``n_rates`` is the number of rows that a movie gets in the rate term: one, or none without a rate.
         """
-        by_week = self.ratings.select("user_id", "movie_id", "rating", nearest_week("rated_at").alias("week"))
-        rows = self._with_user_effects(by_week).drop("user_id")
-        return rows if is_broadcast(self.user_effects.drop("n"), "user_id") else materialize(rows)
+
+        def add() -> DataFrame:
+            listed = self.movie_effects.join(self.movies, "movie_id", "left").groupBy("movie_id", "n")
+            exceptions = materialize(listed.agg(F.count(rating_rate(year)).alias("n_rates")).where("n_rates != 1"))
+            rows = streamed_lookup(self._rows.dropna(subset=PAIR), "user_id", counted(self.user_effects))
+            by_movie, by_week = ["movie_id", "is_dated"], ["week", "n_rates"]
+            return (
+                lookup(rows, movie_id=counted(exceptions))
+                .withColumns({"n_rates": F.expr("coalesce(n_rates, 1)"), "is_dated": F.isnotnull("week")})
+                .groupingSets([by_movie, by_week], *by_movie, *by_week)
+                .agg(F.count("*").alias("n"), F.sum(F.expr("rating - b_u") - double(self.mu)).alias("total"))
+            )
+
+        year = self.parameters.as_of_year
+        return self._stages["user"].given(as_of_year=year).table("totals_less_b_u", add)
 
     @shared_property
     def _rate_points(self) -> DataFrame:
         points = (
-            totals_by(self._ratings_with_b_u, "movie_id", value=F.expr("rating - b_u") - double(self.mu))
+            add_up(self._totals_less_b_u, "movie_id")
             .join(self.movie_effects.select("movie_id", "b_i"), "movie_id")
             .join(self.movies, "movie_id")
             .withColumn("x", rating_rate(self.parameters.as_of_year))
@@ -204,13 +217,16 @@ class ModelFit:
 
     @shared_property
     def _cells(self) -> DataFrame:
-        """Totals of the four-term residuals by genres and week, which serve both of the remaining terms."""
-        residuals = self._less_movie_terms(self._ratings_with_b_u.where("week IS NOT NULL"))
-        return materialize(totals_by(residuals, "genres", "week", value="residual"))
+        """Totals of the ratings' ``b_i + b_r`` by genres and week, which serve both of the remaining terms."""
+        effects = self.rate_effects.selectExpr("movie_id", "genres", "b_i + b_r AS effect")
+        dated = self._rows.dropna(subset=[*PAIR, "week"]).select("movie_id", "user_id", "week")
+        terms = streamed_lookup(dated, "movie_id", Counted(effects, self.movie_effects))
+        return materialize(totals_by(terms, "genres", "week", value="effect"))
 
     @shared_property
     def _weeks(self) -> DataFrame:
-        weeks = fill_weeks(add_up(self._cells, "week")).fillna(0, ["n"])
+        weekly = self._totals_less_b_u.where("n_rates > 0").withColumn("total", F.expr("n_rates * total"))
+        weeks = fill_weeks(_left_over(weekly, self._cells, "week")).fillna(0, ["n"])
         return materialize(weeks.selectExpr("week", "n", "x", "try_divide(total, n) AS y"))
 
     def _store(self, term: str, build: Callable[[], DataFrame]) -> DataFrame:
@@ -252,6 +268,12 @@ def load_model(spark: SparkSession, folder: str) -> AdditiveModel:
     return AdditiveModel(ModelParameters(**settings), tables)
 
 
+def _left_over(totals: DataFrame, explained: DataFrame, key: str) -> DataFrame:
+    """From two sets of totals over the same ratings, each key's ``n`` and the ``total`` that is not explained."""
+    whole = totals.groupBy(key).agg(F.sum("total").alias("whole"))
+    return add_up(explained, key).join(whole, key).selectExpr(key, "n", "whole - total AS total")
+
+
 def _term_stages(stages: Stages, parameters: ModelParameters) -> dict[str, Stages]:
     """A term depends on its own parameters and on those of the terms before it."""
     movie = stages.given(movie_penalty=float(parameters.movie_penalty))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.functions.measures import double, shrunk_effect
-from halfstar.operators.joins import counted, lookup
+from halfstar.operators.joins import counted, lookup, streamed_lookup
 from halfstar.operators.totals import overall_mean, totals_by
 from halfstar.parameters import MOVIE_PENALTY, USER_PENALTY
 from halfstar.sources.tables import with_stars
@@ -50,7 +50,7 @@ def fit_movie_effects(totals: DataFrame, mu: float | None, penalty: float) -> Da
 
 def fit_user_effects(ratings: DataFrame, mu: float | None, movie_effects: DataFrame, penalty: float) -> DataFrame:
     """For each user, ``n`` and ``b_u = sum(rating - mu - b_i) / (n + penalty)``."""
-    rows = lookup(ratings, movie_id=counted(movie_effects.select("movie_id", "n", "b_i")))
+    rows = streamed_lookup(ratings, "movie_id", counted(movie_effects.select("movie_id", "n", "b_i")))
     totals = totals_by(rows, "user_id", value=F.expr("rating - b_i"))
     return totals.select("user_id", "n", shrunk_effect(penalty, double(mu)).alias("b_u"))
 

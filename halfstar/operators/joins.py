@@ -10,8 +10,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from halfstar.functions.measures import sum_or_zero
+from halfstar.operators.totals import TOTALLED_ROWS
 from halfstar.storage.scratch import materialize
-from halfstar.storage.sizes import fits_in_broadcast, shuffle_partitions
+from halfstar.storage.sizes import fits_in_broadcast, partitions_for, shuffle_partitions
 
 # A key is split into salts of a quarter of an even partition each, but of no fewer rows than this.
 SALTS_PER_PARTITION = 4
@@ -21,6 +23,9 @@ MIN_ROWS_PER_SALT = 100
 # the driver for each query that uses it.
 USER_BROADCAST_LIMIT_BYTES = 8 * 2**20
 
+# A hash table cannot spill, so a task builds one of no more than about this many keys.
+HASHED_KEYS = 2**20
+
 # A key sets two bits in one word of a Bloom filter. Once the filter stops growing it leaves more rows to the join.
 KEYS_PER_WORD = 8
 MAX_FILTER_WORDS = 2**21
@@ -61,6 +66,22 @@ def lookup(rows: DataFrame, **tables: DataFrame | Counted) -> DataFrame:
     return joined
 
 
+def streamed_lookup(rows: DataFrame, key: str, given: Counted) -> DataFrame:
+    """``lookup`` for rows that are added up next, which calls for long tasks.
+
+    If the table is not broadcast, each task holds a bounded part of it and the rows stream past. They are never
+    sorted, so none is spilled however many a task gets.
+    """
+    spark, (table, counts) = rows.sparkSession, given
+    if is_broadcast(table, key):
+        return rows.join(F.broadcast(table), key, "left")
+    n_keys, n_rows = counts.agg(F.count("*"), sum_or_zero("n")).first()
+    n_tasks = max(partitions_for(spark, n_rows, TOTALLED_ROWS), partitions_for(spark, n_keys, HASHED_KEYS))
+    salting, keys = Salting.of_counts(counts, key), [key, "_salt"]
+    spread, copies = (side.repartition(n_tasks, *keys) for side in (salting.spread(rows), salting.copies(table)))
+    return spread.join(copies.hint("shuffle_hash"), keys, "left").drop("_salt")
+
+
 @contextmanager
 def repeated_lookup(rows: DataFrame, key: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """``lookup`` for an iteration that joins the same rows to a new table each time.

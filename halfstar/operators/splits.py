@@ -10,6 +10,7 @@ from halfstar.functions.draws import draw_index, draw_order
 from halfstar.operators.joins import lookup
 from halfstar.operators.ordering import exact_quantiles
 from halfstar.operators.sampling import find_cuts, pick_share
+from halfstar.operators.totals import in_long_tasks
 from halfstar.parameters import SplitParameters
 from halfstar.sources.tables import PAIR, small_table, with_stars
 from halfstar.storage.scratch import materialize
@@ -126,7 +127,7 @@ def _split_bands(ratings: DataFrame, bands: list[Band], parameters: SplitParamet
     cuts = [cut for _, cut in sorted(find_cuts(banded, "band", sizes, draw, parameters.holdout_share).collect())]
     drawn = banded.withColumn("picked", draw <= F.get(F.lit(cuts).cast("array<string>"), F.col("band") - 1))
 
-    by_either = drawn.groupingSets([["user_id"], ["movie_id"]], *PAIR)
+    by_either = in_long_tasks(drawn, sum(each.n for each in bands)).groupingSets([["user_id"], ["movie_id"]], *PAIR)
     unseen = materialize(by_either.agg(F.bool_and("picked").alias("unseen")).where("unseen"))
     flags = {key: unseen.where(F.isnotnull(key)).select(key, F.col("unseen").alias(f"unseen_{key}")) for key in PAIR}
     if all(map(fits_in_broadcast, flags.values())):

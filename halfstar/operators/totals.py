@@ -6,6 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from halfstar.sources.tables import with_stars
+from halfstar.storage.sizes import partitions_for
+
+# A task adds up about this many rows where their keys are many.
+TOTALLED_ROWS = 2**23
+
+
+def in_long_tasks(rows: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Have each task read about ``TOTALLED_ROWS`` of the stored rows, which are counted unless ``n_rows`` is given.
+
+    A task sends on a total for every key that it meets, so short tasks over a long catalogue combine next to nothing.
+    """
+    return rows.coalesce(partitions_for(rows.sparkSession, rows.count() if n_rows is None else n_rows, TOTALLED_ROWS))
 
 
 def totals_by(rows: DataFrame, *keys: Column | str, value: Column | str = "rating") -> DataFrame:

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from halfstar.concurrency import concurrently, paced_for
+from halfstar.functions.dates import nearest_week
 from halfstar.models.additive import ModelFit
 from halfstar.models.backtest import backtest_by_year
 from halfstar.models.factors import FactorModel, fit_factors
@@ -21,8 +22,10 @@ from halfstar.operators.joins import lookup
 from halfstar.operators.splits import mark_test_rows, train_and_test_rows
 from halfstar.parameters import FactorParameters
 from halfstar.plans import blending
+from halfstar.plans.drill import restart_drill
 from halfstar.plans.holdout import tune_and_score
 from halfstar.plans.study import Study
+from halfstar.queries.additive import RESUME_MODEL_BUILD_SQL
 from halfstar.queries.baselines import YEARLY_BACKTEST_SQL
 from halfstar.sources.tables import read_movies, read_ratings
 from halfstar.storage.scratch import materialize
@@ -211,3 +214,43 @@ def test_tuning_the_penalties_splits_once_and_without_times(spark, data_dir, tmp
     monkeypatch.setattr("halfstar.plans.study.train_and_test_rows", recording_split)
     assert tune_and_score(spark, data_dir, str(tmp_path)).first().n_scored
     assert split_columns == [["user_id", "movie_id", "rating"]]
+
+
+def test_a_resumed_build_brings_ratings_to_their_users_once_and_stores_only_the_split(
+    spark, data_dir, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("halfstar.operators.joins.USER_BROADCAST_LIMIT_BYTES", 0)
+    with measured_stages(spark) as stages:
+        assert_matches_sql(restart_drill(spark, data_dir, str(tmp_path)), RESUME_MODEL_BUILD_SQL, data_dir)
+    assert sum(stage.shuffled_rows > N_RATINGS / 2 for stage in stages) == 1
+    assert sum(stage.written_rows > N_RATINGS / 2 for stage in stages) == 1
+
+
+def test_ratings_in_many_short_parts_are_combined_before_their_totals_are_shuffled(spark, data_dir):
+    n_cores, n_movies = spark.sparkContext.defaultParallelism, 100
+    ids = spark.range(0, 20 * n_cores * n_movies, 1, 20 * n_cores)
+    columns = f"id div {n_movies} AS user_id", f"id % {n_movies} AS movie_id", "3D AS rating"
+    ratings = ids.selectExpr(*columns, "TIMESTAMP_NTZ '2020-01-01 00:00:00' AS rated_at")
+    with measured_stages(spark) as stages:
+        assert ModelFit(ratings, read_movies(spark, data_dir)).mu == 3
+    assert max(stage.shuffled_rows for stage in stages) <= n_cores * n_movies
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE])
+def test_terms_from_totals_equal_those_from_single_ratings_despite_null_and_repeated_keys(spark, data_dir, settings):
+    gaps = {
+        name: F.expr(f"if(pmod(hash(user_id, movie_id, '{name}'), 20) = 0, NULL, {name})")
+        for name in ("user_id", "movie_id", "rated_at")
+    }
+    ratings = read_ratings(spark, data_dir).withColumns(gaps)
+    details = "nullif(release_year, 1982) AS release_year", "string(nullif(movie_id % 4, 3)) AS genres"
+    movies = read_movies(spark, data_dir).where("movie_id % 11 != 1").selectExpr("movie_id", *details)
+    ratings, movies = (materialize(table.union(table.where("movie_id % 7 = 0"))) for table in (ratings, movies))
+    with session_settings(spark, settings):
+        fit = ModelFit(ratings, movies)
+        weeks, genres = fit.week_effects.where("n > 0").drop("b_d").collect(), fit.genre_residuals.collect()
+
+    rows = fit.four_term_residuals(ratings).withColumn("week", nearest_week("rated_at")).where("residual IS NOT NULL")
+    assert_same_rows(weeks, rows.dropna(subset="week").groupBy("week").agg(F.count("*"), F.avg("residual")).collect())
+    by_genres = rows.dropna(subset="genres").join(fit.week_effects, "week").groupBy("genres")
+    assert_same_rows(genres, by_genres.agg(F.count("*"), F.expr("sum(residual - b_d)")).collect())
