@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from halfstar.functions.measures import sum_or_zero
 from halfstar.operators.totals import TOTALLED_ROWS
 from halfstar.storage.scratch import materialize
-from halfstar.storage.sizes import fits_in_broadcast, partitions_for, shuffle_partitions
+from halfstar.storage.sizes import broadcast_share, fits_in_broadcast, partitions_for, shuffle_partitions
 
 # A key is split into salts of a quarter of an even partition each, but of no fewer rows than this.
 SALTS_PER_PARTITION = 4
@@ -70,11 +70,30 @@ def streamed_lookup(rows: DataFrame, key: str, given: Counted) -> DataFrame:
     """``lookup`` for rows that are added up next, which calls for long tasks.
 
     If the table is not broadcast, each task holds a bounded part of it and the rows stream past. They are never
-    sorted, so none is spilled however many a task gets.
+    sorted, so none is spilled however many a task gets. Except in a table of users, the most frequent keys are still
+    broadcast, and their rows stay in place; the rows are then read twice.
     """
+    if is_broadcast(given.table, key):
+        return rows.join(F.broadcast(given.table), key, "left")
+    frequent = None if key == "user_id" else _frequent_part(given, key)
+    if frequent is None:
+        return _hash_lookup(rows, key, given)
+    others = rows.join(F.broadcast(frequent), key, "left_anti")
+    return rows.join(F.broadcast(frequent), key).unionByName(_hash_lookup(others, key, given))
+
+
+def _frequent_part(given: Counted, key: str) -> DataFrame | None:
+    # The part is broadcast twice: to join its rows, and to set the others aside.
+    share = broadcast_share(given.table) / 2
+    if not share:
+        return None
+    cut = given.counts.agg(F.percentile_approx("n", 1 - share)).first()[0]
+    part = materialize(given.table.join(given.counts.where(F.col("n") > cut).hint("merge"), key, "left_semi"))
+    return part if fits_in_broadcast(part) else None
+
+
+def _hash_lookup(rows: DataFrame, key: str, given: Counted) -> DataFrame:
     spark, (table, counts) = rows.sparkSession, given
-    if is_broadcast(table, key):
-        return rows.join(F.broadcast(table), key, "left")
     n_keys, n_rows = counts.agg(F.count("*"), sum_or_zero("n")).first()
     n_tasks = max(partitions_for(spark, n_rows, TOTALLED_ROWS), partitions_for(spark, n_keys, HASHED_KEYS))
     salting, keys = Salting.of_counts(counts, key), [key, "_salt"]

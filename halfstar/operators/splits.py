@@ -84,7 +84,7 @@ def mark_test_rows(ratings: DataFrame, parameters: SplitParameters = SplitParame
 def split_train_test(ratings: DataFrame, parameters: SplitParameters = SplitParameters()) -> DataFrame:
     """Add ``is_test`` and ``kept``, which is true if the rating's movie is on both sides. Cheap to read again."""
     marked = materialize(mark_test_rows(ratings, parameters))
-    sides = marked.groupBy("movie_id").agg(F.expr("bool_or(is_test) AND NOT bool_and(is_test) AS kept"))
+    sides = in_long_tasks(marked).groupBy("movie_id").agg(F.expr("bool_or(is_test) AND NOT bool_and(is_test) AS kept"))
     one_sided = materialize(sides.where("NOT kept"))
     split = lookup(marked, movie_id=one_sided).select(*marked.columns, F.isnull("kept").alias("kept"))
     return split if fits_in_broadcast(one_sided) else materialize(split)

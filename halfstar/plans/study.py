@@ -76,8 +76,7 @@ class Study:
     @shared_property
     def train_and_test(self) -> DataFrame:
         """Models tell times apart by the week only, so ``rated_at`` is rounded to it, which takes far fewer bytes."""
-        weekly = self.development.withColumn("rated_at", nearest_week("rated_at").cast("timestamp_ntz"))
-        return train_and_test_rows(weekly, self.splits)
+        return train_and_test_rows(_rounded_to_weeks(self.development), self.splits)
 
     @property
     def train(self) -> DataFrame:
@@ -159,6 +158,18 @@ class PenaltyStudy(Study):
         return train_and_test_rows(self.development.drop("rated_at"), self.splits)
 
 
+class WeeklyStudy(Study):
+    """A study whose results show no exact times, and which so stores development and holdout with their weeks too."""
+
+    @shared_property
+    def _split(self) -> DataFrame:
+        return self._outer.table("weekly_split", lambda: _rounded_to_weeks(split_holdout(self.ratings, self.splits)))
+
+
 def stages_for_tables(spark: SparkSession, data_dir: str, output_dir: str) -> Stages:
     """Stages that hold for as long as the stored ratings and movies do not change."""
     return Stages.for_inputs(spark, output_dir, table_path(data_dir, "ratings"), table_path(data_dir, "movies"))
+
+
+def _rounded_to_weeks(ratings: DataFrame) -> DataFrame:
+    return ratings.withColumn("rated_at", nearest_week("rated_at").cast("timestamp_ntz"))

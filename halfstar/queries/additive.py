@@ -10,7 +10,7 @@ from halfstar.plans.holdout import coverage_before_and_after_refit, score_tables
 from halfstar.plans.leaderboard import select_model
 from halfstar.plans.models import fit_and_save, score_requests
 from halfstar.plans.publish import retrain_and_publish
-from halfstar.plans.study import Study
+from halfstar.plans.study import Study, WeeklyStudy
 from halfstar.queries import sql
 from halfstar.queries.baselines import BASELINE_SCORES
 from halfstar.sources.tables import PAIR
@@ -169,7 +169,7 @@ FROM trials, trials AS old, trials AS new WHERE old.model = 'current' AND new.mo
 
 def holdout_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the final model is refitted on all of development: how much more of the holdout it can then score."""
-    return coverage_before_and_after_refit(Study.of_tables(spark, data_dir))
+    return coverage_before_and_after_refit(WeeklyStudy.of_tables(spark, data_dir))
 
 
 HOLDOUT_COVERAGE_SQL = f"""

@@ -39,6 +39,13 @@ def fits_in_broadcast(table: DataFrame, limit: int = BROADCAST_LIMIT_BYTES) -> b
     return is_plainly_small or _decoded_bytes(table) <= limit
 
 
+def broadcast_share(table: DataFrame) -> float:
+    """About what share of a stored table's rows fits in a broadcast; none if the session has that turned off."""
+    if setting_in_bytes(table.sparkSession, "spark.sql.autoBroadcastJoinThreshold") < 0:
+        return 0.0
+    return BROADCAST_LIMIT_BYTES / max(_decoded_bytes(table), BROADCAST_LIMIT_BYTES)
+
+
 def is_large(table: DataFrame) -> bool:
     """Whether a stored table takes up more than ``LARGE_TABLE_BYTES``."""
     return _planned_bytes(table) > LARGE_TABLE_BYTES

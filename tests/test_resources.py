@@ -18,14 +18,14 @@ from halfstar.models.factors import FactorModel, fit_factors
 from halfstar.models.joint import fit_jointly
 from halfstar.models.neighbourhood import Neighbourhood
 from halfstar.models.retrieval import best_unrated_by_taste
-from halfstar.operators.joins import lookup
+from halfstar.operators.joins import counted, lookup, streamed_lookup
 from halfstar.operators.splits import mark_test_rows, train_and_test_rows
 from halfstar.parameters import FactorParameters
 from halfstar.plans import blending
 from halfstar.plans.drill import restart_drill
 from halfstar.plans.holdout import tune_and_score
 from halfstar.plans.study import Study
-from halfstar.queries.additive import RESUME_MODEL_BUILD_SQL
+from halfstar.queries.additive import HOLDOUT_COVERAGE_SQL, RESUME_MODEL_BUILD_SQL, holdout_coverage
 from halfstar.queries.baselines import YEARLY_BACKTEST_SQL
 from halfstar.sources.tables import read_movies, read_ratings
 from halfstar.storage.scratch import materialize
@@ -254,3 +254,20 @@ def test_terms_from_totals_equal_those_from_single_ratings_despite_null_and_repe
     assert_same_rows(weeks, rows.dropna(subset="week").groupBy("week").agg(F.count("*"), F.avg("residual")).collect())
     by_genres = rows.dropna(subset="genres").join(fit.week_effects, "week").groupBy("genres")
     assert_same_rows(genres, by_genres.agg(F.count("*"), F.expr("sum(residual - b_d)")).collect())
+
+
+def test_coverage_stores_no_exact_times(spark, data_dir):
+    with measured_stages(spark) as stages:
+        assert_matches_sql(holdout_coverage(spark, data_dir), HOLDOUT_COVERAGE_SQL, data_dir)
+    assert max(stage.written_bytes for stage in stages) < 5 * N_RATINGS
+
+
+def test_the_ratings_of_popular_movies_stay_in_place_if_the_catalogue_is_too_long_to_broadcast(spark, monkeypatch):
+    rows = spark.range(0, 10_000, 1, 4).selectExpr("id AS user_id", "nullif(if(id < 500, id, id % 20), 30) AS movie_id")
+    movies = rows.where("movie_id != 40").groupBy("movie_id").agg(F.count("*").alias("n"))
+    movies = materialize(movies.withColumn("b_i", F.sin("movie_id")))
+    expected = rows.join(movies.drop("n"), "movie_id", "left").collect()
+    monkeypatch.setattr("halfstar.operators.joins.is_broadcast", lambda table, key: False)
+    with measured_stages(spark) as stages:
+        assert_same_rows(streamed_lookup(rows, "movie_id", counted(movies)).collect(), expected)
+    assert max(stage.shuffled_rows for stage in stages) < 1000
